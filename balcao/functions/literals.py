@@ -1,0 +1,44 @@
+"""Python values and column names as safely escaped SQL."""
+
+from collections.abc import Collection
+from datetime import date, datetime
+from decimal import Decimal
+
+Scalar = str | bool | int | float | Decimal | date | datetime | None
+
+
+def literal(value: Scalar) -> str:
+    """A SQL constant equal to `value`. Datetimes are taken as UTC without a zone."""
+    match value:
+        case None:
+            return "NULL"
+        case bool() | int():
+            return str(value).upper()
+        case float():
+            return f"CAST('{value!r}' AS DOUBLE)"
+        case Decimal():
+            return f"{value:f}BD"
+        case datetime():
+            return f"TIMESTAMP_NTZ '{value.isoformat()}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case str():
+            # Spark would substitute ${name} from its settings even inside quotes.
+            escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B")
+            return f"'{escaped}'"
+    raise TypeError(f"no SQL literal for {type(value).__name__}")
+
+
+def quoted(name: str) -> str:
+    """A column or table name that may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def one_of(column: str, values: Collection[Scalar]) -> str:
+    """Whether `column` is among `values`; false for no values."""
+    return f"{column} IN ({', '.join(map(literal, values))})" if values else "FALSE"
+
+
+def picked(column: str, values: Collection[Scalar]) -> str:
+    """A pick list as dashboards use it: choosing nothing means choosing everything."""
+    return one_of(column, values) if values else "TRUE"

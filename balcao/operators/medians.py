@@ -1,0 +1,53 @@
+"""Quantiles of groups that may be far too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from balcao.operators.frames import as_rows, project, summarise
+from balcao.operators.joins import lookup
+
+# `percentile_approx` misses a rank by at most the group's size over this number.
+_ACCURACY = 10_000
+
+
+def percentiles(
+    rows: DataFrame, group: str, value: str, points: Sequence[int], **aggregates: str
+) -> DataFrame:
+    """One row per group and `percentil`, with a value of the group within 0.01% of that rank.
+
+    `aggregates` are exact figures about the group, taken in the same pass.
+    """
+    fractions = ", ".join(f"{point / 100}D" for point in points)
+    sketch = f"percentile_approx({value}, array({fractions}), {_ACCURACY})"
+    records = [{"percentil": f"{point:d}", value: f"_found[{i}]"} for i, point in enumerate(points)]
+    groups = summarise(rows, group, _found=sketch, **aggregates)
+    return project(groups.selectExpr("*", as_rows(records)), group, "percentil", *aggregates, value)
+
+
+def lower_medians(rows: DataFrame, group: str, value: str, spread_by: Sequence[str]) -> DataFrame:
+    """The exact `median` of each non-null group: the lower middle value for an even count.
+
+    Spark's own `median` gathers a whole group in one task. Here a sketch first finds two values
+    that are sure to enclose the median. Moving everything outside onto them leaves the median as
+    it is and about one distinct value in a thousand, which are then counted off in order.
+    """
+    margin = 3 / _ACCURACY
+    sketch = f"percentile_approx({value}, array({0.5 - margin}D, {0.5 + margin}D), {_ACCURACY})"
+    # In a small group the margin is less than one rank, so the extremes have to serve.
+    bounds = summarise(
+        rows, group, _bounds=f"IF(count(*) < {_ACCURACY}, array(min({value}), max({value})), {sketch})"
+    )
+    counts = summarise(
+        lookup(rows, bounds, group, "inner", spread_by=spread_by),
+        group,
+        f"least(greatest({value}, _bounds[0]), _bounds[1]) AS median",
+        _rows="count(*)",
+    )
+    counted = project(
+        counts,
+        "*",
+        _upto=f"sum(_rows) OVER (PARTITION BY {group} ORDER BY median)",
+        _middle=f"(sum(_rows) OVER (PARTITION BY {group}) + 1) DIV 2",
+    )
+    return project(counted.where("_upto - _rows < _middle AND _middle <= _upto"), group, "median")
