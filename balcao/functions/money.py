@@ -57,3 +57,8 @@ def percent(part: str, whole: str, decimals: int) -> str:
 def percent_gap(price: str, base: str) -> str:
     """How far `price` lies above `base` in percentage points, so 10 means 10% dearer."""
     return amount(f"try_divide(100 * ({price} - {base}), {base})")
+
+
+def in_reais(value: str) -> str:
+    """An amount as Brazilians write it, such as R$ 1.234,50."""
+    return f"'R$ ' || translate(format_number({value}, 2), ',.', '.,')"

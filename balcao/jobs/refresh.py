@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from enum import Enum
 from functools import partial
@@ -16,9 +17,9 @@ from balcao.jobs.screening import set_aside, store_tallies
 from balcao.operators.expectations import Meter, Tally
 from balcao.operators.frames import summarise, union_all
 from balcao.operators.schemas import conform
-from balcao.plans.declarations import WAVES, Declaration, SilverDeclaration
+from balcao.plans.declarations import GOLD, SILVER, Declaration, SilverDeclaration
 from balcao.plans.tables import Tables
-from balcao.session import run_together
+from balcao.session import run_together, side_by_side
 from balcao.sources.warehouse import Table, Version, Warehouse
 
 log = logging.getLogger(__name__)
@@ -78,23 +79,24 @@ class Refresh:
     run: Run = field(default_factory=Run)
 
     def build_all(self) -> dict[str, Outcome]:
-        """Build all ten tables, each from the stored ones below it."""
-        outcomes: dict[str, Outcome] = {}
-        stored: dict[str, DataFrame] = {}
-
-        def advance(table: Declaration) -> None:
-            if all(need in stored for need in table.needs):
-                outcome = self.build(table, {need: stored[need] for need in table.needs})
+        """Build all ten tables, each as soon as the tables it needs are stored."""
+        tables = (*SILVER, *GOLD)
+        builds: dict[str, Future[Outcome]] = {}
+
+        def when_ready(table: Declaration) -> Outcome:
+            needs = {need: builds[need].result().version for need in table.needs}
+            if all(needs.values()):
+                stored = {need: self.warehouse[need].read(built) for need, built in needs.items()}
+                outcome = self.build(table, stored)
             else:
                 outcome = self._skip(table)
-            if outcome.version:
-                stored[table.name] = self.warehouse[table.name].read(outcome.version)
-            outcomes[table.name] = outcome
             log.info("%s: %s", table.name, outcome.status.name.lower())
+            return outcome
 
-        for wave in WAVES:
-            run_together(self.warehouse.spark, *(partial(advance, table) for table in wave))
-        return {table.name: outcomes[table.name] for wave in WAVES for table in wave}
+        with side_by_side(self.warehouse.spark, len(tables)) as start:
+            for table in tables:
+                builds[table.name] = start(partial(when_ready, table))
+        return {name: build.result() for name, build in builds.items()}
 
     def build(self, table: Declaration, stored: Mapping[str, DataFrame]) -> Outcome:
         """Build one table, unless this run already has. Needs not in `stored` are derived."""

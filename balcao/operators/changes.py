@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from balcao.operators.dedupe import keep_greatest
 from balcao.operators.frames import project
-from balcao.operators.joins import join_null_safe
+from balcao.operators.joins import join_on_key
 
 SIGN = "_sinal"
 
@@ -45,15 +45,15 @@ def upsert_changes(
     Args:
         stored: The table as it is, one row per key.
         incoming: New versions, any number per key.
-        key: The columns that identify a row; null is a value.
+        key: The columns that identify a row, as for `join_on_key`.
         precedence: Columns that order the versions of a key, nulls lowest.
         derived: Expressions for stored columns that `incoming` lacks. They may use the struct
             `_old`, which holds the replaced row and is null for a new key.
     """
     columns = stored.columns
     best = keep_greatest(incoming, key, precedence)
-    rivals = join_null_safe(stored, best.select(*key), key, "left_semi")
-    pairs = join_null_safe(best, project(rivals, *key, _old="struct(*)"), key, "left")
+    rivals = join_on_key(stored, best.select(*key), key, "left_semi")
+    pairs = join_on_key(best, project(rivals, *key, _old="struct(*)"), key, "left")
     new_rank = ", ".join(precedence)
     old_rank = ", ".join(f"_old.{column} AS {column}" for column in precedence)
     winners = pairs.where(f"_old IS NULL OR struct({new_rank}) > struct({old_rank})")
@@ -78,7 +78,7 @@ def add_to_totals(stored: DataFrame, deltas: DataFrame, key: Sequence[str], coun
 
     A row whose column `count` falls to 0 stands for nothing any more, and leaves the table.
     """
-    pairs = join_null_safe(deltas, project(stored, *key, _old="struct(*)"), key, "left")
+    pairs = join_on_key(deltas, project(stored, *key, _old="struct(*)"), key, "left")
     new = {
         name: name if name in key else f"CAST(coalesce(_old.{name}, 0) + {name} AS {kind})"
         for name, kind in stored.dtypes

@@ -1,35 +1,50 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.functions.literals import Scalar, one_of, quoted
+from balcao.functions.literals import Scalar, literal, one_of, quoted
 from balcao.operators.frames import project, summarise
 
-# A key is hot from this share of the rows, so at most 1,000 keys can be.
-HOT_SHARE = 0.001
+# No key below this share of the rows is split, so at most 1,000 keys are. AQE sees to the rest.
+_LEAST_HOT_SHARE = 0.001
+# Hot keys are cut into pieces of this fraction of an average shuffle partition.
+_PIECE = 0.25
 _PROFILED_ROWS = 1_000_000
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Scalar]:
-    """The values of `key`, null included, that hold at least `HOT_SHARE` of the rows.
+def hot_keys(rows: DataFrame, key: str) -> dict[Scalar, int]:
+    """The values of `key` that would overload a task, hottest first, and the pieces each needs.
 
     They are judged from a sample, which can only affect how evenly a join is spread.
     """
     size = rows.count()
     if size == 0:
-        return []
-    fraction = min(1.0, _PROFILED_ROWS / size)
-    counts = summarise(rows.select(key).sample(fraction, seed=0), key, _rows="count(*)")
-    return [row[0] for row in counts.where(f"_rows >= {HOT_SHARE * size * fraction}").collect()]
+        return {}
+    sampled = min(size, _PROFILED_ROWS)
+    piece = sampled * _PIECE / shuffle_partitions(rows.sparkSession)
+    counts = summarise(project(rows, key).sample(sampled / size, seed=0), key, _rows="count(*)")
+    hot = counts.where(f"_rows > {max(piece, sampled * _LEAST_HOT_SHARE)}").collect()
+    return {value: math.ceil(found / piece) for value, found in sorted(hot, key=lambda row: -row[1])}
+
+
+def _pieces_of(key: str, hot: Mapping[Scalar, int]) -> str:
+    named = {value: pieces for value, pieces in hot.items() if value is not None}
+    branches = " ".join(f"WHEN {key} <=> {literal(value)} THEN {n}" for value, n in hot.items())
+    return f"IF({one_of(key, named)} OR {key} IS NULL, CASE {branches} ELSE 1 END, 1)"
 
 
 def lookup(
@@ -44,8 +59,8 @@ def lookup(
     """Join many facts to a dimension that has one row per key.
 
     A dimension that passes the size check is broadcast. Otherwise both sides are shuffled, and
-    the facts of each hot key are dealt over all partitions, each getting a copy of the key's
-    dimension row. The result is that of a plain join either way.
+    the facts of each hot key are dealt into pieces that each get a copy of the key's dimension
+    row. The result is that of a plain join either way.
 
     Args:
         facts: The large side, in which keys repeat.
@@ -62,20 +77,24 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     profile = facts if profile is None else profile
-    hot = [] if fits_broadcast(profile) else hot_keys(profile, key)
+    hot = {} if fits_broadcast(profile) else hot_keys(profile, key)
     if not hot:
         return facts.join(dimension, key, how)
 
-    ways = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = one_of(key, [value for value in hot if value is not None])
-    salt = f"CAST(pmod(xxhash64({', '.join(spread_by)}), {ways}) AS INT)"
-    dealt = project(facts, "*", _salt=f"IF({is_hot} OR {key} IS NULL, {salt}, 0)")
-    copied = project(dimension, "*", _salt=f"explode(sequence(0, IF({is_hot}, {ways - 1}, 0)))")
+    pieces = _pieces_of(key, hot)
+    salt = f"CAST(pmod(xxhash64({', '.join(spread_by)}), {pieces}) AS INT)"
+    dealt = project(facts, "*", _salt=salt)
+    copied = project(dimension, "*", _salt=f"explode(sequence(0, {pieces} - 1))")
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on shared columns in which null matches null."""
+def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join on a shared key.
+
+    The first key column is never null. In the others, null is a value that matches itself.
+    """
+    if len(key) == 1:
+        return left.join(right, key[0], how)
     aliases = {column: f"_right_{column}" for column in key}
     matches = " AND ".join(f"{quoted(name)} <=> {quoted(alias)}" for name, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(matches), how)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.operators.frames import project, summarise
-from balcao.operators.joins import join_null_safe
+from balcao.operators.joins import join_on_key
 from balcao.scratch import materialize
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
@@ -68,36 +68,37 @@ class Ordered:
     """
 
     _sliced: DataFrame
+    _extended: DataFrame
 
     @classmethod
     def by(cls, rows: DataFrame, *order: str) -> Ordered:
         """Sort `rows` now. Slice bounds come from a sample, so the result is pinned in storage."""
         in_order = rows.orderBy(*_sort_columns(order))
-        sliced = project(in_order, "*", _slice="spark_partition_id()", _row=_ROW_IN_PARTITION)
-        return cls(materialize(sliced))
+        sliced = materialize(
+            project(in_order, "*", _slice="spark_partition_id()", _row=_ROW_IN_PARTITION)
+        )
+        return cls(sliced, sliced)
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop("_slice", "_row")
+        return self._extended.drop("_slice", "_row")
 
     def rank(self, name: str, within: Sequence[str] = ()) -> Ordered:
         """Number the rows from 1, overall or within each group, without ties or gaps."""
         if within:
             return self.running_sum("1", name, within)
-        ranked = project(self._with_offsets("1", ()), "*", **{name: "_before + _row + 1"})
-        return Ordered(ranked.drop("_before", "_total"))
+        return self._extend("1", (), {name: "_before + _row + 1"})
 
     def running_sum(
         self, value: str, name: str, within: Sequence[str] = (), total: str | None = None
     ) -> Ordered:
         """Add up a non-null `value` to each row, itself included; `total` names the final sum."""
-        in_slice = f"sum({value}) OVER ({_partitioned(['_slice', *within])} ORDER BY _row {_SO_FAR})"
-        added = {name: f"_before + {in_slice}"} | ({total: "_total"} if total else {})
-        summed = project(self._with_offsets(value, within), "*", **added)
-        return Ordered(summed.drop("_before", "_total"))
+        in_slice = f"{_partitioned(['_slice', *within])} ORDER BY _row {_SO_FAR}"
+        added = {name: f"_before + sum({value}) OVER ({in_slice})"}
+        return self._extend(value, within, added | {total: "_total"} if total else added)
 
-    def _with_offsets(self, value: str, within: Sequence[str]) -> DataFrame:
-        """The rows with their group's sum over the earlier slices and over all of them."""
+    def _extend(self, value: str, within: Sequence[str], added: dict[str, str]) -> Ordered:
+        """Add columns that may use the group's sum `_before` this slice and its `_total`."""
         sums = summarise(self._sliced, "_slice", *within, _sum=f"sum({value})")
         offsets = project(
             sums if within else sums.coalesce(1),
@@ -106,7 +107,8 @@ class Ordered:
             _before=f"sum(_sum) OVER ({_partitioned(within)} ORDER BY _slice {_SO_FAR}) - _sum",
             _total=f"sum(_sum) OVER ({_partitioned(within)})",
         )
-        if within:
-            return join_null_safe(self._sliced, offsets, ["_slice", *within], "inner")
-        # One row per shuffle partition, however large the table is.
-        return self._sliced.join(F.broadcast(offsets), "_slice")
+        if not within:
+            # One row per shuffle partition, however large the table is.
+            offsets = F.broadcast(offsets)
+        joined = join_on_key(self._extended, offsets, ["_slice", *within], "inner")
+        return Ordered(self._sliced, project(joined, "* EXCEPT (_before, _total)", **added))

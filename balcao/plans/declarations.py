@@ -284,13 +284,6 @@ SCOREBOARD = Declaration(
     ),
 )
 
+# Every table comes after those it needs.
 SILVER = (PRODUCTS, CUSTOMERS, COMPETITOR_PRICES, SALES)
 GOLD = (TIME_CHANNEL, PRODUCT_SALES, CUSTOMER_SEGMENTS, SALES_WIDE, PRICE_POSITION, SCOREBOARD)
-
-# The order of a refresh. The tables of one wave need only earlier waves and are built together.
-WAVES = (
-    (PRODUCTS, CUSTOMERS),
-    (SALES, COMPETITOR_PRICES),
-    (TIME_CHANNEL, PRODUCT_SALES, CUSTOMER_SEGMENTS),
-    (SALES_WIDE, PRICE_POSITION, SCOREBOARD),
-)

@@ -1,0 +1,252 @@
+"""Answers, in Portuguese, to the directors' free-text questions.
+
+A question is matched against a fixed vocabulary of subjects, dimensions and filter values. Those
+pick a gold table and the shared measures, so an answer always agrees with the dashboards. Every
+answer states how the question was read, and one that the data cannot answer is declined.
+"""
+
+import re
+import unicodedata
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from balcao.functions.dates import in_period
+from balcao.functions.literals import literal, one_of
+from balcao.functions.money import in_reais
+from balcao.operators.frames import project, union_all
+from balcao.operators.measures import Grain
+from balcao.operators.ranking import place, top
+from balcao.plans import declarations
+from balcao.plans.tables import Source, Tables
+from balcao.policy import Period
+from balcao.reports import measures, pricing
+from balcao.reports.filters import CHANNEL_LABEL
+
+# What the directors ask at every weekly meeting.
+STANDING_QUESTIONS = (
+    "Quanto faturamos em cada canal?",
+    "Qual dia da semana vende mais?",
+    "Quais são os 5 produtos de maior receita?",
+    "Qual região gera mais receita?",
+    "Qual é o canal preferido dos clientes VIP?",
+    "Quantos produtos estão mais caros que todos os concorrentes?",
+    "Dos 10 produtos que mais faturam, quais estão acima da média do mercado?",
+    "Que problemas de qualidade os dados têm?",
+    "Qual foi a nossa margem de lucro?",
+    "Quanto vendemos ontem?",
+)
+
+# The vocabulary: patterns over lower-case text without accents.
+_PROFIT = r"lucr\w+|marge[mn]s?|custos?|rentab\w+|prejuizos?"
+_RELATIVE_DATE = (
+    r"hoje|ontem|anteontem|amanha|[nd]?es[st]a semana|(semana|mes|ano) (passad[ao]|que vem)"
+    r"|(ultim|proxim)[ao]s? (\d+ )?(dias?|semanas?|mes|meses|horas?)"
+)
+_QUALITY = r"qualidade|problemas?|erros?|nao cadastrados?|marca diferente|pronome"
+_SALES = r"receitas?|vend\w+|fatur\w+|tickets?|tiquetes?|compr\w+|gast\w+|clientes?|itens|melhor\w*"
+_RANKING = r"mais|maior\w*|melhor\w*|top(?![ _]tier)|principa\w+"
+_FROM_THE_BOTTOM = r"menos|menor\w*|pior\w*"
+_PRICE_SUBJECTS = {
+    "classificacao_preco = 'MAIS_CARO_QUE_TODOS'": r"car[oa]s? (do )?que todos",
+    "classificacao_preco = 'MAIS_BARATO_QUE_TODOS'": r"barat[oa]s? (do )?que todos",
+    "possui_preco_suspeito": r"suspeit[oa]s?",
+    pricing.ABOVE_MARKET: r"car[oa]s? (do )?que (a media|o mercado)|acima d(a media d)?o mercado",
+    "diferenca_pct_vs_media < 0": (
+        r"barat[oa]s? (do )?que (a media|o mercado)|abaixo d(a media d)?o mercado"
+    ),
+}
+_DIMENSIONS = {
+    "dia_semana": r"dias? da semana",
+    "data": r"diari[ao]s?|(por|cada|qual|que|melhor|pior) dia(?! da semana)",
+    "hora": r"horas?|horarios?",
+    "canal_venda": r"canal|canais",
+    "regiao": r"regiao|regioes",
+    "estado": r"estados?|uf",
+    "segmento_cliente": r"segmentos?",
+    "categoria": r"categorias?",
+    "marca": r"marcas?",
+    "faixa_preco": r"faixas? de preco",
+    "id_produto": r"(?<!de )produtos?",
+    "id_cliente": r"(\d+|qual|quais|por|cada|melhor\w*|maior\w*|principais|top) clientes?",
+}
+_VALUES = {
+    "canal_venda": {"ecommerce": r"e-?commerce|online|site", "loja_fisica": r"lojas?"},
+    "segmento_cliente": {"VIP": r"vips?", "TOP_TIER": r"top[ _]tier", "REGULAR": r"regular(es)?"},
+    "regiao": {name: name.lower() for name in ("Norte", "Nordeste", "Centro-Oeste", "Sudeste", "Sul")},
+}
+_NAME_OF = {"id_produto": "nome_produto", "id_cliente": "nome_cliente"}
+_DEFAULT_COUNT = 10
+
+
+class _Question:
+    """A question, and the vocabulary found in it."""
+
+    def __init__(self, text: str) -> None:
+        self._plain = unicodedata.normalize("NFKD", text.lower()).encode("ascii", "ignore").decode()
+
+    def says(self, pattern: str) -> bool:
+        return re.search(rf"\b(?:{pattern})\b", self._plain) is not None
+
+    def picks(self, patterns: Mapping[str, str]) -> list[str]:
+        return [choice for choice, pattern in patterns.items() if self.says(pattern)]
+
+    @property
+    def count(self) -> int:
+        number = re.search(r"(?<![\d/])[1-9]\d{0,2}(?![\d/])", self._plain)
+        return int(number[0]) if number else _DEFAULT_COUNT
+
+    @property
+    def period(self) -> Period | None:
+        """From the first to the last date written as dd/mm/yyyy. Raises on an impossible one."""
+        written = re.findall(r"(\d\d?)/(\d\d?)/(\d{4})", self._plain)
+        days = [date(int(year), int(month), int(day)) for day, month, year in written]
+        return Period(min(days), max(days)) if days else None
+
+
+def _sentences(ranked: DataFrame, reading: str, subject: str, *facts: str) -> DataFrame:
+    """Word the ranked rows. An answer without rows says so instead of vanishing."""
+    found = project(ranked, "posicao", resposta=f"{subject} || ': ' || concat_ws('; ', {', '.join(facts)})")
+    nothing = ranked.sparkSession.sql("SELECT 0 AS posicao, 'Nenhum resultado.' AS resposta")
+    rows = project(found.union(nothing).coalesce(1), "*", alone="count(*) OVER () = 1")
+    return project(
+        rows.where("posicao > 0 OR alone"),
+        situacao="'RESPONDIDA'",
+        interpretacao=literal(reading),
+        posicao="greatest(posicao, 1)",
+        resposta="resposta",
+    )
+
+
+def _declined(spark: SparkSession, reading: str, reply: str) -> DataFrame:
+    return spark.sql(
+        "SELECT 'RECUSADA' AS situacao, :reading AS interpretacao, 1 AS posicao, :reply AS resposta",
+        {"reading": reading, "reply": reply},
+    )
+
+
+def _smallest_table(tables: Tables, columns: set[str]) -> tuple[str, DataFrame, Grain]:
+    """The most aggregated gold table that still has all the columns."""
+    for declared, view, grain in (
+        (declarations.TIME_CHANNEL, "time_channel", measures.PER_HOUR),
+        (declarations.PRODUCT_SALES, "product_totals", measures.PER_PRODUCT),
+        (declarations.CUSTOMER_SEGMENTS, "customer_totals", measures.PER_CUSTOMER),
+    ):
+        if columns <= set(declared.schema.names):
+            return declared.name, getattr(tables, view), grain
+    about_products = columns & set(declarations.PRODUCT_SALES.schema.names)
+    sales = tables.sales_wide if about_products else tables.sales_with_customer
+    return declarations.SALES_WIDE.name, sales, measures.PER_SALE
+
+
+def _about_sales(tables: Tables, question: _Question, period: Period | None) -> DataFrame:
+    dimensions = question.picks(_DIMENSIONS)
+    chosen = {column: question.picks(values) for column, values in _VALUES.items()}
+    filters = {column: one_of(column, values) for column, values in chosen.items() if values}
+    if period:
+        filters["data"] = in_period("data", period)
+    table, rows, grain = _smallest_table(tables, {*dimensions, *filters})
+
+    wanted = {"receita": measures.REVENUE_OR_ZERO, "vendas": measures.SALES, "ticket": measures.TICKET}
+    facts = [
+        f"'receita de ' || {in_reais('receita')}",
+        "vendas || ' vendas'",
+        f"'ticket médio de ' || {in_reais('ticket')}",
+    ]
+    if people := [m for m in (measures.CUSTOMERS, measures.BUYERS) if not grain.objection(m)]:
+        wanted["clientes"] = people[0]
+        facts.append("clientes || ' clientes'")
+    # A period has more of some weekdays than of others, so they are compared per day.
+    if "dia_semana" in dimensions:
+        wanted["por_dia"] = measures.REVENUE_PER_DAY
+        facts.insert(0, f"'média por dia de ' || {in_reais('por_dia')}")
+
+    keys = [*(_NAME_OF[column] for column in dimensions if column in _NAME_OF), *dimensions]
+    figures = grain.evaluate(rows, *keys, where=" AND ".join(filters.values()), **wanted)
+    measure = "por_dia" if "por_dia" in wanted else "receita"
+    order = [measure if question.says(_FROM_THE_BOTTOM) else f"{measure} DESC", *dimensions]
+    if question.says(f"{_RANKING}|{_FROM_THE_BOTTOM}") or {"marca", *_NAME_OF} & set(dimensions):
+        ranked = top(figures, order, question.count, "posicao")
+    else:
+        ranked = project(figures, "*", posicao=place(dimensions if "data" in dimensions else order))
+
+    shown = (CHANNEL_LABEL if key == "canal_venda" else key for key in keys)
+    labels = " || ' / ' || ".join(f"coalesce(string({key}), 'desconhecido')" for key in shown)
+    reading = [table, *(f"por {column}" for column in dimensions), *filters.values()]
+    return _sentences(ranked, ", ".join(reading), labels or "'Total'", *facts)
+
+
+def _about_prices(spark: SparkSession, tables: Tables, question: _Question, subject: str) -> DataFrame:
+    reading = f"{declarations.PRICE_POSITION.name}, {subject}"
+    products = tables.price_position.where(subject)
+    if question.says(r"(mais|maior) (vend|fatur|receita)\w*"):
+        leaders = top(tables.product_totals, ["receita DESC", "id_produto"], question.count, "place")
+        products = products.join(leaders, "id_produto", "left_semi")
+        reading += f", entre os {question.count} de maior receita"
+
+    if subject == pricing.ABOVE_MARKET and question.says(_DIMENSIONS["categoria"]):
+        dearer = pricing.category_price_gap(spark, tables).where("mais_cara")
+        gap = "replace(format_number(100 * dif_confirmados, '0.00'), '.', ',')"
+        fact = f"{gap} || '% acima do mercado, sem contar ' || suspeitos || ' a confirmar'"
+        return _sentences(dearer, f"{reading}, por categoria", "coalesce(categoria, 'Sem categoria')", fact)
+    revenue = f"'receita de ' || {in_reais('receita')}"
+    if question.says(r"quant[oa]s?"):
+        counts = project(pricing.count_by_situation(products), "*", posicao=place(["situacao DESC"]))
+        return _sentences(counts, reading, "situacao", "produtos || ' produtos'", revenue, "nullif(categorias, '')")
+    return _sentences(
+        top(products, ["receita DESC", "id_produto"], question.count, "posicao"),
+        f"{reading}, até {question.count} produtos",
+        "concat_ws(' / ', nome_produto, id_produto)",
+        f"'nosso preço de ' || {in_reais('nosso_preco')}",
+        f"'média do mercado de ' || {in_reais('preco_medio_concorrentes')}",
+        revenue,
+        pricing.SITUATION,
+    )
+
+
+def _about_quality(tables: Tables) -> DataFrame:
+    return _sentences(
+        project(tables.scoreboard, "*", posicao=place(["linhas_afetadas DESC", "regra"])),
+        declarations.SCOREBOARD.name,
+        "regra",
+        "linhas_afetadas || ' casos'",
+        f"{in_reais('receita_afetada')} || ', que continuam na receita total'",
+    )
+
+
+def answer(spark: SparkSession, tables: Tables, text: str) -> DataFrame:
+    """The lines of one answer: `situacao`, `interpretacao`, `posicao` and `resposta`."""
+    question, covered = _Question(text), tables.policy.period
+    if question.says(_PROFIT):
+        reply = "Os dados têm só a receita bruta, sem custo, margem ou lucro. Quer ver a receita?"
+        return _declined(spark, "lucro", reply)
+    ask_for_date = (
+        f"Os dados vão de {covered.start:%d/%m/%Y} a {covered.end:%d/%m/%Y}, e não até hoje. "
+        "Diga a data no formato dd/mm/aaaa."
+    )
+    if question.says(_RELATIVE_DATE):
+        return _declined(spark, "data relativa", ask_for_date)
+    try:
+        period = question.period
+    except ValueError:
+        return _declined(spark, "data impossível", ask_for_date)
+
+    if subjects := question.picks(_PRICE_SUBJECTS):
+        return _about_prices(spark, tables, question, subjects[0])
+    if question.says(_QUALITY):
+        return _about_quality(tables)
+    if question.says(_SALES):
+        return _about_sales(tables, question, period)
+    reply = "Sei responder sobre vendas, clientes, preços da concorrência e qualidade dos dados."
+    return _declined(spark, "assunto desconhecido", reply)
+
+
+def free_text_question_answers(
+    spark: SparkSession, source: Source, questions: Sequence[str] = STANDING_QUESTIONS
+) -> DataFrame:
+    """Answer each question from the gold tables, or say why it cannot be answered."""
+    tables = Tables.of(spark, source)
+    return union_all(
+        project(answer(spark, tables, text), f"{literal(text)} AS pergunta", "*") for text in questions
+    )

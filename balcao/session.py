@@ -1,7 +1,8 @@
 """Session set-up and concurrent Spark actions."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -17,6 +18,9 @@ _DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column costs several JVM calls each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates several hundred classes, and no session adds jars of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -26,14 +30,18 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent actions side by side and return their results in order.
+@contextmanager
+def side_by_side(spark: SparkSession, actions: int) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """Give a function that starts up to `actions` actions at once; leave when all have ended.
 
-    All of them end before the first error, if any, is raised. Each keeps the caller's job group,
-    scheduler pool and tags.
+    Each action keeps the caller's job group, scheduler pool and tags.
     """
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(max(actions, 1)) as pool:
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """The results of independent actions, in order. All end before any error is raised."""
+    with side_by_side(spark, len(actions)) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

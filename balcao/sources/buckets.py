@@ -1,0 +1,47 @@
+"""Parquet folders bucketed by a key, so that a join on it shuffles only the other side.
+
+Spark learns of buckets only through a catalog table. The external tables made here last just long
+enough to write or open a folder, and dropping them leaves the files alone.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from balcao.functions.literals import literal
+from balcao.operators.joins import fits_broadcast, shuffle_partitions
+
+
+def bucket_count(rows: DataFrame, key: Sequence[str]) -> int:
+    """How many buckets suit the rows: none if they are few or their key is not one column."""
+    return 0 if len(key) != 1 or fits_broadcast(rows) else shuffle_partitions(rows.sparkSession)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    name = f"balcao_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write(rows: DataFrame, location: str, key: str, count: int) -> None:
+    """Write one sorted file per bucket."""
+    with _passing_table(rows.sparkSession) as name:
+        writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+        writer.saveAsTable(name, format="parquet", path=location)
+
+
+def read(spark: SparkSession, location: str, schema: StructType, key: str, count: int) -> DataFrame:
+    """Open what `write` wrote, with its bucketing known to the optimizer."""
+    with _passing_table(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count:d} BUCKETS "
+            f"LOCATION {literal(location)}"
+        )
+        return spark.table(name)

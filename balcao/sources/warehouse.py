@@ -25,8 +25,9 @@ from balcao.files import Files
 from balcao.operators.changes import SIGN
 from balcao.operators.dedupe import keep_greatest
 from balcao.operators.frames import project
-from balcao.operators.joins import join_null_safe
+from balcao.operators.joins import join_on_key
 from balcao.scratch import scratch_folder
+from balcao.sources import buckets
 
 LAYERS = ("bronze", "silver", "gold")
 # Change sets are folded into the table once this many have piled up on it.
@@ -52,6 +53,7 @@ class Version:
         change_sets: Folders of later changes to those rows, oldest first.
         key: The columns by which change sets address rows.
         partition_by: The columns that `folders` are laid out by.
+        buckets: Into how many buckets of `key` the plain rows are divided; 0 if they are not.
         comment: What the table is for.
         notes: What the writing job wants to remember, such as its run or its progress.
     """
@@ -63,6 +65,7 @@ class Version:
     change_sets: Sequence[str] = ()
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    buckets: int = 0
     comment: str | None = None
     notes: Notes = field(default_factory=dict)
 
@@ -135,15 +138,12 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
         version = version or self.require()
-        rows = self._scan(version.folders, version.schema)
-        if version.partition_by:
-            # Partition columns come back last and without their comments.
-            rows = rows.to(version.schema)
+        rows = self._plain_rows(version)
         if not version.change_sets:
             return rows
         changes = self._scan_changes(version.change_sets, version)
         latest = keep_greatest(changes, version.key, [_VERSION, SIGN])
-        untouched = join_null_safe(rows, changes.select(*version.key), version.key, "left_anti")
+        untouched = join_on_key(rows, changes.select(*version.key), version.key, "left_anti")
         return untouched.unionByName(latest.where(f"{SIGN} = 1").drop(SIGN, _VERSION))
 
     def changes_since(self, number: int, until: Version) -> DataFrame:
@@ -158,21 +158,26 @@ class Table:
         *,
         comment: str | None = None,
         partition_by: Sequence[str] = (),
+        key: Sequence[str] = (),
         notes: Notes | None = None,
     ) -> Version:
-        """Write new contents, schema included, that nobody sees until they are published."""
+        """Write new contents, schema included, that nobody sees until they are published.
+
+        Give the `key` of a table that will take change sets: a large one is then bucketed by it.
+        """
         current = self.current()
         number = current.number + 1 if current else 1
-        folders = [self._write(rows, partition_by)]
-        return Version(
+        version = Version(
             number,
             origin=number,
             schema=rows.schema.toNullable(),
-            folders=folders,
+            folders=[],
+            key=key,
             partition_by=partition_by,
             comment=comment,
             notes=notes or {},
         )
+        return self._filled(version, rows)
 
     def publish(self, version: Version) -> Version:
         """Switch readers to a staged version. Fails if another was published in between."""
@@ -206,8 +211,7 @@ class Table:
     def compact(self) -> Version:
         """Rewrite the table as one folder of plain rows, with the same contents."""
         current = self.require()
-        folder = self._write(self.read(current), current.partition_by)
-        return self.publish(current.followed_by(None, folders=[folder], change_sets=[]))
+        return self.publish(self._filled(current.followed_by(None), self.read(current)))
 
     def _record(self, number: int) -> str:
         return f"{self._home}/versions/{number:08d}.json"
@@ -215,12 +219,29 @@ class Table:
     def _version(self, number: int) -> Version:
         return Version.from_json(self._files.read(self._record(number)))
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = uuid.uuid4().hex
-        if partition_by:
+    def _filled(self, version: Version, rows: DataFrame) -> Version:
+        """Write `rows` in the version's layout, as its only contents."""
+        folder, count = uuid.uuid4().hex, 0
+        if by := list(version.partition_by):
             # Rebalancing gives each value few files, yet splits a large value over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.parquet(self.location(folder), partitionBy=list(partition_by) or None)
+            rows.hint("rebalance", *by).write.parquet(self.location(folder), partitionBy=by)
+        elif count := buckets.bucket_count(rows, version.key):
+            buckets.write(rows, self.location(folder), version.key[0], count)
+        else:
+            rows.write.parquet(self.location(folder))
+        return replace(version, folders=[folder], change_sets=[], buckets=count)
+
+    def _plain_rows(self, version: Version) -> DataFrame:
+        if version.buckets:
+            location = self.location(version.folders[0])
+            return buckets.read(self.spark, location, version.schema, version.key[0], version.buckets)
+        rows = self._scan(version.folders, version.schema)
+        # Partition columns come back last and without their comments.
+        return rows.to(version.schema) if version.partition_by else rows
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = uuid.uuid4().hex
+        rows.write.parquet(self.location(folder))
         return folder
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -66,7 +66,7 @@ def follow_latest(
         if version := latest.current():
             latest.apply(upsert_changes(latest.read(version), batch, key, precedence), key)
         else:
-            latest.publish(latest.stage(keep_greatest(batch, key, precedence)))
+            latest.publish(latest.stage(keep_greatest(batch, key, precedence), key=key))
         follower.catch_up()
 
     drain_batches(versions, warehouse, follower.target.name, handle)
