@@ -1,4 +1,4 @@
-"""Folders and small text files on any store that Spark can reach, through Hadoop's file system API."""
+"""Folders and small text files on any store that Spark can reach, through Hadoop's file API."""
 
 import uuid
 
@@ -13,9 +13,11 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
+        """The path with its scheme, which means the same to every process."""
         return self._system.makeQualified(self._path(path)).toString()
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
     def make_temporary_folder(self, parent: str) -> str:
@@ -31,7 +33,18 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[-1].getPath().toString() if matches else None
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path, in one step where the store can rename.
+
+        Raises:
+            FileExistsError: The path is taken.
+        """
+        path = self._path(target)
+        if self._system.exists(path) or not self._system.rename(self._path(source), path):
+            raise FileExistsError(target)
+
     def read(self, path: str) -> str:
+        """The text of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -44,11 +57,10 @@ class Files:
         Raises:
             FileExistsError: The path is taken.
         """
-        target, draft = self._path(path), self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(path)
+        self.move(draft, path)

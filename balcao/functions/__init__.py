@@ -1,6 +1 @@
-"""Scalar and aggregate expressions, written as Spark SQL text.
-
-Every function takes expressions and returns one, ready for `selectExpr`, `where` or `F.expr`.
-Text needs no session, so rules and measures can be declared as plain constants, and a whole
-expression reaches the JVM in one call. Values enter only through `literals.literal`.
-"""
+"""Column expressions for money, dates, labels and text, all made of Spark's built-in functions."""

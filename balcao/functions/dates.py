@@ -1,40 +1,45 @@
 """Calendar expressions. Times are UTC without a zone, so the session's zone never matters."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from balcao.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from balcao.functions.columns import ColumnOrName, column
 from balcao.policy import Period
 
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?\z"
 
 
-def parse_utc(text: str) -> str:
+def utc_literal(time: datetime | None) -> Column:
+    """A constant time. `lit` alone would read it in the zone of the machine."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
+def parse_utc(text: ColumnOrName) -> Column:
     """ISO text as a UTC time; null for any other text and for impossible dates.
 
     The time of day, its fraction and its offset are optional. No offset means UTC.
     """
-    text = f"trim({text})"
-    wall_clock = f"try_cast({text} AS TIMESTAMP_NTZ)"
-    has_offset = f"length({text}) > 19 AND substring({text}, -6, 1) IN ('+', '-')"
-    shifted = f"convert_timezone(substring({text}, -6), 'UTC', {wall_clock})"
-    return (
-        f"CASE WHEN {text} RLIKE {literal(_ISO_TIME)} "
-        f"THEN IF({has_offset}, {shifted}, {wall_clock}) END"
-    )
+    text = F.trim(text)
+    wall_clock = text.try_cast("timestamp_ntz")
+    ending = F.substring(text, -6, 6)
+    has_offset = ending.contains(":") & (ending.startswith("+") | ending.startswith("-"))
+    shifted = F.convert_timezone(ending, F.lit("UTC"), wall_clock)
+    return F.when(text.rlike(_ISO_TIME), F.when(has_offset, shifted).otherwise(wall_clock))
 
 
-def weekday_name(day: str, names: Sequence[str]) -> str:
+def weekday_name(day: ColumnOrName, names: Sequence[str]) -> Column:
     """The weekday from a list that starts on Sunday, whatever the JVM's locale."""
-    return f"element_at(array({', '.join(map(literal, names))}), dayofweek({day}))"
+    return F.element_at(F.lit(list(names)), F.dayofweek(day))
 
 
-def hour_start(time: str) -> str:
+def hour_start(time: ColumnOrName) -> Column:
     """The start of the hour. `date_trunc` would pass through the session's zone."""
-    return f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time}))"
+    return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))
 
 
-def in_period(day: str, period: Period | None) -> str:
+def in_period(day: ColumnOrName, period: Period | None) -> Column:
     """Whether a date lies in the period, both ends included. No period means any date."""
-    if period is None:
-        return "TRUE"
-    return f"({day} >= {literal(period.start)} AND {day} <= {literal(period.end)})"
+    return column(day).between(period.start, period.end) if period else F.lit(True)

@@ -1,35 +1,46 @@
-"""Tiers, display labels and display order."""
+"""Tiers, display labels, display order and pick lists."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from decimal import Decimal
 
-from balcao.functions.literals import Scalar, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from balcao.functions.columns import ColumnOrName, column
 
-def first_that_holds(conditions: Mapping[str, str], default: str) -> str:
-    """The first label whose condition is true."""
-    branches = " ".join(f"WHEN {test} THEN {literal(label)}" for label, test in conditions.items())
-    return f"CASE {branches} ELSE {literal(default)} END"
 
+def first_that_holds(cases: Iterable[tuple[Column, str]], default: Column | str) -> Column:
+    """The label of the first case whose condition is true."""
+    first, *others = cases
+    label = F.when(*first)
+    for case in others:
+        label = label.when(*case)
+    return label.otherwise(default)
 
-def tier(value: str, limits: Mapping[str, Decimal], default: str, *, inclusive: bool) -> str:
+
+def tier(
+    value: ColumnOrName, limits: Mapping[str, Decimal], default: str, *, inclusive: bool
+) -> Column:
     """The label of the highest limit that `value` passes, or merely reaches if `inclusive`."""
-    sign = ">=" if inclusive else ">"
+    value = column(value)
     highest_first = sorted(limits.items(), key=lambda item: item[1], reverse=True)
-    conditions = {label: f"{value} {sign} {literal(limit)}" for label, limit in highest_first}
-    return first_that_holds(conditions, default)
+    return first_that_holds(
+        ((value >= limit if inclusive else value > limit, label) for label, limit in highest_first),
+        default,
+    )
 
 
-def _mapped(code: str, values: Mapping[str, Scalar], otherwise: str) -> str:
-    branches = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in values.items())
-    return f"CASE {code} {branches} ELSE {otherwise} END"
+def relabel(code: ColumnOrName, labels: Mapping[str, str]) -> Column:
+    """The display label of a code. A code without one shows as itself."""
+    code = column(code)
+    return first_that_holds(((code == known, label) for known, label in labels.items()), code)
 
 
-def relabel(code: str, labels: Mapping[str, str]) -> str:
-    """The display label of a code. A code without one shows as itself."""
-    return _mapped(code, labels, otherwise=code)
+def position_in(value: ColumnOrName, order: Iterable[str]) -> Column:
+    """The place of `value` in a display order, from 1; 0 if it has none."""
+    return F.array_position(F.lit(list(order)), column(value)).cast("int")
 
 
-def position_in(value: str, order: Iterable[str]) -> str:
-    """The place of `value` in a display order, from 1; null if it has none."""
-    return _mapped(value, {item: place for place, item in enumerate(order, 1)}, otherwise="NULL")
+def picked(value: ColumnOrName, choices: Collection[str]) -> Column:
+    """A pick list as dashboards use it: choosing nothing means choosing everything."""
+    return column(value).isin(*choices) if choices else F.lit(True)

@@ -1,64 +1,70 @@
 """Exact money: prices and sums are decimals, and every rounding is half away from zero."""
 
-PRICE = "DECIMAL(10,2)"
-AMOUNT = "DECIMAL(18,2)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from balcao.functions.columns import ColumnOrName, column
 
-def is_price(raw: str) -> str:
-    """Whether a raw double becomes 0.01 to 99,999,999.99 in cents. NaN and infinity do not.
-
-    The test is on the raw value, so it reaches the Parquet scan.
-    """
-    return f"({raw} >= 0.005D AND {raw} < 99999999.995D)"
+PRICE = "decimal(10,2)"
+AMOUNT = "decimal(18,2)"
 
 
-def to_price(raw: str) -> str:
-    """A raw double as the price a person reading it would state; null if it is no price.
+def to_price(raw: ColumnOrName) -> Column:
+    """A number as a price in cents; null for NaN, infinity and whatever is too large.
 
-    1.005 is stored as 1.00499..., yet must become 1.01. Comparing the value with the double
-    nearest to the half cent gives that answer without printing the number first.
+    Spark rounds a double from its printed form, so 1.005 becomes 1.01 although it is stored as
+    1.00499...
     """
-    cents = f"floor({raw} * 100)"
-    rounded = f"{cents} + CAST({raw} >= ({cents} + 0.5D) / 100 AS INT)"
-    return f"CASE WHEN {is_price(raw)} THEN CAST(({rounded}) * 0.01 AS {PRICE}) END"
+    return column(raw).try_cast(PRICE)
 
 
-def amount(value: str) -> str:
+def amount(value: ColumnOrName) -> Column:
     """`value` in cents, wide enough for sums."""
-    return f"CAST({value} AS {AMOUNT})"
+    return column(value).cast(AMOUNT)
 
 
-def total(value: str) -> str:
-    """Aggregate: the sum in cents, null over no rows."""
-    return amount(f"sum({value})")
+def or_zero(value: ColumnOrName) -> Column:
+    """A count or an amount, 0 where it is missing."""
+    return F.coalesce(value, F.lit(0))
 
 
-def total_or_zero(value: str) -> str:
-    """Aggregate: the sum in cents, 0 over no rows."""
-    return amount(f"coalesce(sum({value}), 0)")
+def total(value: ColumnOrName) -> Column:
+    """Aggregate: the sum in cents, null over no rows."""
+    return amount(F.sum(value))
 
 
-def per(value: str, count: str) -> str:
+def per(value: ColumnOrName, count: ColumnOrName) -> Column:
     """An amount divided by a count, in cents; null for a count of 0."""
-    return amount(f"try_divide({amount(value)}, {count})")
+    return amount(F.try_divide(amount(value), count))
 
 
-def fraction(part: str, whole: str) -> str:
+def mean_price(price: ColumnOrName) -> Column:
+    """Aggregate: the mean of the non-null prices, in cents. `avg` would pass through doubles."""
+    return to_price(per(F.sum(price), F.count(price)))
+
+
+def fraction(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """An unrounded share; null if the whole is 0."""
-    return f"try_divide(CAST({part} AS DOUBLE), CAST({whole} AS DOUBLE))"
+    return F.try_divide(column(part).cast("double"), whole)
 
 
-def percent(part: str, whole: str, decimals: int) -> str:
+def percent(part: ColumnOrName, whole: ColumnOrName, decimals: int) -> Column:
     """The share of one amount in another, from 0 to 100; null if the whole is 0."""
-    share = f"try_divide(100 * {amount(part)}, {amount(whole)})"
-    return f"CAST({share} AS DECIMAL({decimals + 3},{decimals}))"
+    share = F.try_divide(100 * amount(part), amount(whole))
+    return share.cast(f"decimal({decimals + 3},{decimals})")
+
+
+def percent_gap(price: ColumnOrName, base: ColumnOrName) -> Column:
+    """How far `price` lies above `base` in percentage points, so that 10 means 10% dearer."""
+    base = column(base)
+    return amount(F.try_divide(100 * (column(price) - base), base))
 
 
-def percent_gap(price: str, base: str) -> str:
-    """How far `price` lies above `base` in percentage points, so 10 means 10% dearer."""
-    return amount(f"try_divide(100 * ({price} - {base}), {base})")
+def brazilian(value: ColumnOrName, decimals: int) -> Column:
+    """A number as Brazilians write it, such as 1.234,50."""
+    return F.translate(F.format_number(value, decimals), ",.", ".,")
 
 
-def in_reais(value: str) -> str:
-    """An amount as Brazilians write it, such as R$ 1.234,50."""
-    return f"'R$ ' || translate(format_number({value}, 2), ',.', '.,')"
+def in_reais(value: ColumnOrName) -> Column:
+    """An amount with its currency, such as R$ 1.234,50."""
+    return F.concat(F.lit("R$ "), brazilian(value, 2))

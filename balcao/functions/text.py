@@ -3,48 +3,51 @@
 import re
 from collections.abc import Iterable
 
-from balcao.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from balcao.functions.columns import ColumnOrName, column
 
 # The characters of a word, as the inside of a character class.
 WORD_CHARACTERS = r"\p{L}\p{Nd}_"
 
 
 def _honorific_pattern(honorifics: Iterable[str]) -> str:
-    return literal(rf"^\s*(?:{'|'.join(map(re.escape, honorifics))})\.\s*")
+    return rf"^\s*(?:{'|'.join(map(re.escape, honorifics))})\.\s*"
 
 
-def has_honorific(name: str, honorifics: Iterable[str]) -> str:
+def has_honorific(name: ColumnOrName, honorifics: Iterable[str]) -> Column:
     """Whether `strip_honorific` would remove something from the name."""
-    return f"{name} RLIKE {_honorific_pattern(honorifics)}"
+    return column(name).rlike(_honorific_pattern(honorifics))
 
 
-def strip_honorific(name: str, honorifics: Iterable[str]) -> str:
+def strip_honorific(name: ColumnOrName, honorifics: Iterable[str]) -> Column:
     """The name without one leading honorific. The dot is required and case matters."""
-    return f"regexp_replace({name}, {_honorific_pattern(honorifics)}, '')"
+    return F.regexp_replace(name, _honorific_pattern(honorifics), "")
 
 
-def title_name(name: str, particles: Iterable[str]) -> str:
+def title_name(name: ColumnOrName, particles: Iterable[str]) -> Column:
     """The trimmed name with capital initials, except for particles between two spaces."""
-    titled = f"initcap(trim({name}))"
+    titled = F.initcap(F.trim(name))
     for particle in particles:
         between_spaces = f"(?<= ){re.escape(particle.capitalize())}(?= )"
-        titled = f"regexp_replace({titled}, {literal(between_spaces)}, {literal(particle)})"
+        titled = F.regexp_replace(titled, between_spaces, particle)
     return titled
 
 
-def words(text: str) -> str:
-    """The distinct lower-cased words of a text, as an array."""
-    return f"array_distinct(regexp_extract_all(lower({text}), {literal(f'[{WORD_CHARACTERS}]+')}, 0))"
+def words(text: ColumnOrName) -> Column:
+    """The lower-cased words of a text, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
 
 
-def listed(value: str, separator: str = ", ") -> str:
-    """Aggregate: the distinct non-null values in code point order, as one text.
+def listed(value: ColumnOrName) -> Column:
+    """Aggregate: the distinct non-null values in code point order, separated by commas.
 
     Meant for small vocabularies, such as categories or competitors.
     """
-    return f"array_join(sort_array(collect_set({value})), {literal(separator)})"
+    return F.array_join(F.sort_array(F.collect_set(value)), ", ")
 
 
-def null_as_value(text: str) -> str:
+def null_as_value(text: ColumnOrName) -> Column:
     """A join key that is never null, and in which null differs from every text."""
-    return f"coalesce('=' || {text}, '')"
+    return F.coalesce(F.concat(F.lit("="), text), F.lit(""))

@@ -1,23 +1,26 @@
 """The date, hour and channel table, kept current as new, late and corrected sales arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from balcao.functions.dates import hour_start
 from balcao.incremental.deliveries import in_increments
 from balcao.incremental.following import Follower
 from balcao.incremental.sales import LIVE_SALES, merge_sales, start_live_sales
-from balcao.operators.changes import difference
-from balcao.operators.frames import project
+from balcao.operators.changes import replacing
 from balcao.operators.joins import lookup
 from balcao.operators.schemas import conform
 from balcao.plans import gold, silver
 from balcao.plans.declarations import TIME_CHANNEL
 from balcao.plans.tables import Source, Tables
-from balcao.session import run_together
+from balcao.scratch import materialize
 from balcao.sources.warehouse import Warehouse
 
 LIVE_TIME_CHANNEL = "live.vendas_temporais"
 
-_HOUR_NUMBER = "unix_date(data) * 24 + hora"
+
+def _hour_of_row() -> Column:
+    return F.timestamp_add("HOUR", "hora", F.col("data").cast("timestamp_ntz"))
 
 
 class LiveTimeChannel(Follower):
@@ -26,22 +29,24 @@ class LiveTimeChannel(Follower):
     Distinct buyers cannot be adjusted by differences, so those hours are counted afresh.
     """
 
-    key = gold.TIME_CHANNEL_KEY
+    key = TIME_CHANNEL.key
     comment = TIME_CHANNEL.comment
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse[LIVE_SALES], warehouse[LIVE_TIME_CHANNEL])
 
     def build(self, rows: DataFrame) -> DataFrame:
-        return conform(gold.time_channel(project(rows, "*", **silver.CALENDAR)), TIME_CHANNEL.schema)
+        hours = gold.time_channel(rows.withColumns(silver.calendar_columns()))
+        return conform(hours, TIME_CHANNEL.schema)
 
     def adjust(self, changes: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        hour_of_sale = "unix_date(CAST(data_venda AS DATE)) * 24 + hour(data_venda)"
-        touched = project(changes, _hour=hour_of_sale).distinct()
-        sales = project(rows, "*", _hour=hour_of_sale)
-        recounted = self.build(lookup(sales, touched, "_hour", "left_semi", spread_by=["id_venda"]))
-        outdated = project(stored, "*", _hour=_HOUR_NUMBER).join(touched, "_hour", "left_semi")
-        return difference(outdated.drop("_hour"), recounted)
+        hour = hour_start("data_venda").alias("hour")
+        touched = materialize(changes.select(hour).distinct())
+        # This filter reaches the scan, which then skips all sales before the first touched hour.
+        recent = rows.where(F.col("data_venda") >= touched.agg(F.min("hour")).scalar())
+        sales = lookup(recent.select("*", hour), touched, "hour", "inner", spread_by=["id_venda"])
+        outdated = stored.join(touched, _hour_of_row() == F.col("hour"), "left_semi")
+        return replacing(outdated, self.build(sales))
 
 
 def incremental_time_channel_refresh(
@@ -50,13 +55,9 @@ def incremental_time_channel_refresh(
     """Work the backlog of sale deliveries into the live time table, and return that table."""
     tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
     hours = LiveTimeChannel(warehouse)
-    _, backlog = run_together(
-        spark,
-        lambda: start_live_sales(warehouse, tables),
-        lambda: in_increments(tables.raw("vendas_lotes"), increments),
-    )
+    start_live_sales(warehouse, tables)
     hours.catch_up()
-    for increment in backlog:
+    for increment in in_increments(tables.raw("vendas_lotes"), increments):
         merge_sales(warehouse, increment)
         hours.catch_up()
     return hours.target.read()

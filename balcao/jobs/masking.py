@@ -1,12 +1,14 @@
 """The customer table for readers who may not see personal names."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from balcao.operators.frames import project
 from balcao.plans import gold
 from balcao.plans.tables import Source, Tables
 from balcao.sources.warehouse import Warehouse
 
+MASKED_CUSTOMERS = "shared.clientes"
+
 
 def masked_customer_export(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
@@ -16,12 +18,10 @@ def masked_customer_export(
     Initials or a length would narrow a name down, and a hash could be matched against a list of
     names. The mask only tells whether there was one.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    tables = Tables.of(spark, source)
-    masked = project(
-        tables.customer_totals,
+    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    masked = tables.customer_totals.select(
         "id_cliente",
-        "IF(nome_cliente IS NULL, NULL, '***') AS nome_mascarado",
+        F.when(F.isnotnull("nome_cliente"), "***").alias("nome_mascarado"),
         "estado",
         "regiao",
         "segmento_cliente",
@@ -29,9 +29,5 @@ def masked_customer_export(
         "receita",
     )
     # Ranking pins its input in the shared folder, so the names have to go first.
-    ranked = project(
-        gold.rank_customers(masked),
-        "* EXCEPT (ranking_receita)",
-        ranking_receita="CAST(ranking_receita AS INT)",
-    )
-    return warehouse["shared.clientes"].replace(ranked, comment="All customers, without names.")
+    ranked = gold.rank_customers(masked)
+    return warehouse[MASKED_CUSTOMERS].replace(ranked, comment="All customers, unnamed.").read()

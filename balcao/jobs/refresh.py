@@ -1,31 +1,31 @@
 """Building the silver and gold tables in dependency order."""
 
-from __future__ import annotations
-
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass, field
 from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from balcao.functions.literals import literal
+from balcao.concurrency import job_pool, run_together
 from balcao.jobs.runs import Run
 from balcao.jobs.screening import set_aside, store_tallies
-from balcao.operators.expectations import Meter, Tally
-from balcao.operators.frames import summarise, union_all
+from balcao.operators.expectations import Tally, expect
+from balcao.operators.frames import union_all
 from balcao.operators.schemas import conform
 from balcao.plans.declarations import GOLD, SILVER, Declaration, SilverDeclaration
 from balcao.plans.tables import Tables
-from balcao.session import run_together, side_by_side
-from balcao.sources.warehouse import Table, Version, Warehouse
+from balcao.sources.warehouse import Notes, Table, Version, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 class Status(Enum):
+    """A table is BUILT, STOPPED by its own invalid rows, or SKIPPED for want of one it needs."""
+
     BUILT = "OK"
     STOPPED = "FALHOU"
     SKIPPED = "IGNORADA"
@@ -36,7 +36,7 @@ class Outcome:
     """What became of one table.
 
     Attributes:
-        status: STOPPED by its own invalid rows, SKIPPED for want of a table it needs, or BUILT.
+        status: Whether it was built.
         version: What was built.
         screening: The fail-rule counts of a silver table's source, if this attempt took them.
     """
@@ -63,6 +63,19 @@ def raise_if_stopped(outcomes: Mapping[str, Outcome]) -> None:
         raise InvalidRowsError("; ".join(broken))
 
 
+def stage_declared(
+    warehouse: Warehouse, table: Declaration, rows: DataFrame, notes: Notes | None = None
+) -> Version:
+    """Write `rows` as the next, still unpublished version of a table, in its declared shape."""
+    return warehouse[table.name].stage(
+        conform(rows, table.schema),
+        key=table.key,
+        layout=table.layout,
+        comment=table.comment,
+        notes=notes,
+    )
+
+
 @dataclass(frozen=True)
 class Refresh:
     """Builds tables from the raw data of `tables` into `warehouse`.
@@ -93,12 +106,12 @@ class Refresh:
             log.info("%s: %s", table.name, outcome.status.name.lower())
             return outcome
 
-        with side_by_side(self.warehouse.spark, len(tables)) as start:
+        with job_pool(self.warehouse.spark, len(tables)) as start:
             for table in tables:
                 builds[table.name] = start(partial(when_ready, table))
         return {name: build.result() for name, build in builds.items()}
 
-    def build(self, table: Declaration, stored: Mapping[str, DataFrame]) -> Outcome:
+    def build(self, table: Declaration, stored: Mapping[str, DataFrame | None]) -> Outcome:
         """Build one table, unless this run already has. Needs not in `stored` are derived."""
         target = self.warehouse[table.name]
         if version := self.run.written(target):
@@ -106,15 +119,15 @@ class Refresh:
         inputs = self.tables.built_on(stored)
         if isinstance(table, SilverDeclaration):
             return self._build_silver(table, inputs)
-        version = self._stage(table, table.plan(inputs))
+        version = stage_declared(self.warehouse, table, table.plan(inputs), self.run.notes)
         return Outcome(Status.BUILT, version if self.hold_gold else target.publish(version))
 
     def _build_silver(self, table: SilverDeclaration, inputs: Tables) -> Outcome:
         screen = partial(set_aside, self.warehouse, inputs, table)
 
         def write() -> tuple[Version, Tally]:
-            meter = Meter(table.plan(inputs), table.warnings)
-            return self._stage(table, meter.rows), meter.tally()
+            rows, meter = expect(table.plan(inputs), table.warnings)
+            return stage_declared(self.warehouse, table, rows, self.run.notes), meter.tally()
 
         if not self.strict:
             screening, (version, warnings) = run_together(self.warehouse.spark, screen, write)
@@ -134,34 +147,24 @@ class Refresh:
         store_tallies(self.warehouse, table, [screening])
         return Outcome(Status.SKIPPED, screening=screening)
 
-    def _stage(self, table: Declaration, rows: DataFrame) -> Version:
-        return self.warehouse[table.name].stage(
-            conform(rows, table.schema),
-            comment=table.comment,
-            partition_by=table.partition_by,
-            notes=self.run.notes,
-        )
-
 
-def visible_rows(table: Table, name: str, /, **constants: str) -> DataFrame:
-    """One row: the constants, then the rows that a reader finds, null if there is no table."""
+def visible_rows(table: Table) -> DataFrame:
+    """One row with the `linhas` that a reader finds, null if there is no table."""
     if version := table.current():
-        return summarise(table.read(version), **constants, **{name: "count(*)"})
-    return summarise(table.spark.range(0), **constants, **{name: "max(id)"})
+        return table.read(version).agg(F.count("*").alias("linhas"))
+    return table.spark.sql("SELECT CAST(NULL AS BIGINT) AS linhas")
 
 
 def refresh_report(warehouse: Warehouse, outcomes: Mapping[str, Outcome]) -> DataFrame:
     """One row per table: its status, its source's invalid rows and the rows now visible."""
 
-    def rows() -> Iterable[DataFrame]:
-        for name, outcome in outcomes.items():
-            offending = outcome.screening.offending if outcome.screening else None
-            yield visible_rows(
-                warehouse[name],
-                "linhas",
-                tabela=literal(name),
-                status=literal(outcome.status.value),
-                linhas_invalidas=f"CAST({literal(offending)} AS BIGINT)",
-            )
-
-    return union_all(rows())
+    def describe(name: str, outcome: Outcome) -> DataFrame:
+        offending = outcome.screening.offending if outcome.screening else None
+        return visible_rows(warehouse[name]).select(
+            F.lit(name).alias("tabela"),
+            F.lit(outcome.status.value).alias("status"),
+            F.lit(offending).cast("bigint").alias("linhas_invalidas"),
+            "linhas",
+        )
+
+    return union_all(describe(name, outcome) for name, outcome in outcomes.items())

@@ -4,14 +4,15 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from balcao.functions.literals import literal, quoted
+from balcao.concurrency import run_together
+from balcao.functions.columns import quoted
 from balcao.operators.expectations import Meter, Tally, invalid, rule_counts
-from balcao.operators.frames import literal_rows, project, union_all
+from balcao.operators.frames import literal_rows, union_all
 from balcao.plans.declarations import SILVER, SilverDeclaration
 from balcao.plans.tables import Source, Tables
-from balcao.session import run_together
-from balcao.sources.warehouse import Warehouse
+from balcao.sources.warehouse import Table, Warehouse
 
 _METRICS = "regra string, acao string, avaliadas bigint, falhas bigint"
 
@@ -20,19 +21,16 @@ def set_aside(warehouse: Warehouse, tables: Tables, table: SilverDeclaration) ->
     """Store the raw rows that break a fail rule in `rejected.<table>`, counting on the way."""
     meter = Meter(table.tested(tables), table.rules)
     raw_columns = map(quoted, tables.raw(table.short_name).columns)
-    target = warehouse[f"rejected.{table.short_name}"]
-    target.publish(
-        target.stage(
-            project(invalid(meter.rows, table.rules), *raw_columns, "regras"),
-            comment=f"Raw rows kept out of {table.name}, with the rules they break.",
-        )
+    warehouse[f"rejected.{table.short_name}"].replace(
+        invalid(meter.rows, table.rules).select(*raw_columns, "regras"),
+        comment=f"Raw rows kept out of {table.name}, with the rules they break.",
     )
     return meter.tally()
 
 
-def _store_metrics(warehouse: Warehouse, table: SilverDeclaration, counts: DataFrame) -> DataFrame:
+def _store_metrics(warehouse: Warehouse, table: SilverDeclaration, counts: DataFrame) -> Table:
     return warehouse[f"metrics.{table.short_name}"].replace(
-        counts.selectExpr(f"{literal(table.short_name)} AS tabela", "*").coalesce(1),
+        counts.select(F.lit(table.short_name).alias("tabela"), "*"),
         comment=f"How many rows each rule of {table.name} tested, and how many broke it.",
     )
 
@@ -57,19 +55,22 @@ def expectation_metrics(
         counts = [rule_counts(table.tested(tables), table.rules)]
         if table.warnings:
             counts.append(rule_counts(table.plan(tables), table.warnings))
-        return _store_metrics(warehouse, table, union_all(counts))
+        return _store_metrics(warehouse, table, union_all(counts)).read()
 
     return union_all(run_together(spark, *(partial(measure, table) for table in SILVER)))
 
 
-def rejected_rows(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+def rejected_rows(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store every raw row that breaks a fail rule, and list its table, key and rules."""
     tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
 
     def reject(table: SilverDeclaration) -> DataFrame:
         set_aside(warehouse, tables, table)
         stored = warehouse[f"rejected.{table.short_name}"].read()
-        key = table.schema.names[0]
-        return project(stored, tabela=literal(table.short_name), chave=key, regras="regras")
+        return stored.select(
+            F.lit(table.short_name).alias("tabela"), F.col(table.key[0]).alias("chave"), "regras"
+        )
 
     return union_all(run_together(spark, *(partial(reject, table) for table in SILVER)))

@@ -25,11 +25,9 @@ def rebuild(
     Raises:
         InvalidRowsError: In strict mode, a row of a silver table's source breaks a fail rule.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    stored = {}
-    if isinstance(source, Warehouse):
-        stored = {need: source[need].read() for need in table.needs}
-    outcome = Refresh(warehouse, Tables.of(spark, source), strict).build(table, stored)
+    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    stored = {need: tables.stored(need) for need in table.needs}
+    outcome = Refresh(warehouse, tables, strict).build(table, stored)
     raise_if_stopped({table.name: outcome})
     return warehouse[table.name].read(outcome.version)
 

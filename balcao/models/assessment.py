@@ -2,25 +2,30 @@
 
 import logging
 from collections.abc import Callable
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from balcao.policy import Period
+from balcao.policy import Period, Policy
 from balcao.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The last week of the export. Models learn from earlier sales only, and are judged on this week.
-HELD_OUT_WEEK = Period(date(2026, 1, 5), date(2026, 1, 11))
+
+def held_out_week(policy: Policy) -> Period:
+    """The last week of the export. Models learn from earlier sales only, and are judged on it."""
+    return Period(policy.period.end - timedelta(6), policy.period.end)
 
 
 def publish_predictions(
-    warehouse: Warehouse, name: str, predictions: DataFrame, assess: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    name: str,
+    predictions: DataFrame,
+    assess: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Store `models.<name>`; store and log its one-row assessment as `metrics.<name>`."""
-    stored = warehouse[f"models.{name}"].replace(predictions)
+    stored = warehouse[f"models.{name}"].replace(predictions).read()
     quality = warehouse[f"metrics.{name}"].replace(assess(stored))
     if log.isEnabledFor(logging.INFO):
-        log.info("%s: %s", name, quality.first().asDict())
+        log.info("%s: %s", name, quality.read().first().asDict())
     return stored

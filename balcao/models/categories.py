@@ -1,11 +1,11 @@
 """Categories learned from product names, to fill missing ones and point out likely errors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balcao.functions.money import fraction
 from balcao.functions.text import words
 from balcao.models.assessment import publish_predictions
-from balcao.operators.frames import project, summarise
 from balcao.operators.joins import lookup
 from balcao.operators.ranking import place
 from balcao.plans.tables import Source, Tables
@@ -14,24 +14,31 @@ from balcao.sources.warehouse import Warehouse
 # A word's vote is its smoothed purity raised to this power, so telling words drown out vague ones.
 _SHARPNESS = 4
 _SMOOTHING = 2
-_VOTE_SCALE = 10**9
+# Votes are whole numbers, so that their sums do not depend on the order of the rows.
+_FULL_VOTE = 10**9
+# Counted against every suggestion, so that one weak vote alone gives little confidence.
+_DOUBT = _FULL_VOTE // 20
 
 
 def _leading_categories(mentions: DataFrame) -> DataFrame:
-    """Per word: how many categorised products use it, and its two most frequent categories."""
-    counts = summarise(mentions.where("categoria IS NOT NULL"), "word", "categoria", n="count(*)")
-    ranked = project(counts, "*", place=place(["n DESC", "categoria"], within=["word"]))
-    return summarise(
-        ranked,
-        "word",
-        uses="sum(n)",
-        first="max(IF(place = 1, categoria, NULL))",
-        first_uses="max(IF(place = 1, n, 0))",
-        second="max(IF(place = 2, categoria, NULL))",
-        second_uses="max(IF(place = 2, n, 0))",
+    """Per word: its `uses` in categorised products, and its `first` and `second` category."""
+    counts = mentions.where(F.isnotnull("categoria")).groupBy("word", "categoria").count()
+    ranked = counts.withColumn("place", place([F.desc("count"), "categoria"], within=["word"]))
+    counted = F.struct("categoria", "count")
+    return ranked.groupBy("word").agg(
+        F.sum("count").alias("uses"),
+        F.max(F.when(F.col("place") == 1, counted)).alias("first"),
+        F.max(F.when(F.col("place") == 2, counted)).alias("second"),
     )
 
 
+def _without_own_use(leader: str) -> Column:
+    """A leading category less the product's own use. The strongest sorts lowest; null if unused."""
+    category = F.col(f"{leader}.categoria")
+    support = F.col(f"{leader}.count") - category.eqNullSafe(F.col("categoria")).cast("int")
+    return F.when(support > 0, F.struct((-support).alias("deficit"), category.alias("categoria")))
+
+
 def suggest_categories(catalogue: DataFrame) -> DataFrame:
     """Let each word of a product's name vote for the category in which it is most common.
 
@@ -39,54 +46,35 @@ def suggest_categories(catalogue: DataFrame) -> DataFrame:
     model trained on all other products. That can only swap a word's two leading categories. Every
     product also has the empty word, whose vote for the largest category settles nameless ones.
     """
-    mentions = project(
-        catalogue,
-        "id_produto",
-        "categoria",
-        word=f"explode(array_append({words('''coalesce(nome_produto, '')''')}, ''))",
-    )
-    known = lookup(mentions, _leading_categories(mentions), "word", spread_by=["id_produto"])
-    others = project(
-        known,
-        "id_produto",
-        "categoria",
-        "first",
-        "second",
-        uses="uses - CAST(categoria IS NOT NULL AS INT)",
-        first_uses="first_uses - CAST(categoria <=> first AS INT)",
-        second_uses="second_uses - CAST(categoria <=> second AS INT)",
-    )
-    support = "greatest(first_uses, second_uses)"
-    overtaken = "second_uses > first_uses OR (second_uses = first_uses AND second < first)"
-    votes = summarise(
-        others,
-        "id_produto",
-        "categoria",
-        f"IF({support} > 0, IF({overtaken}, second, first), NULL) AS candidate",
-        score=f"sum(ceil({_VOTE_SCALE} * pow({support} / (uses + {_SMOOTHING}), {_SHARPNESS})))",
+    own_words = F.array_union(words(F.coalesce("nome_produto", F.lit(""))), F.lit([""]))
+    mentions = catalogue.select("id_produto", "categoria", F.explode(own_words).alias("word"))
+
+    favourite = F.least(_without_own_use("first"), _without_own_use("second"))
+    other_uses = F.col("uses") - F.isnotnull("categoria").cast("int")
+    purity = -favourite["deficit"] / (other_uses + _SMOOTHING)
+    votes = (
+        lookup(mentions, _leading_categories(mentions), "word", spread_by=["id_produto"])
+        .groupBy("id_produto", "categoria", favourite["categoria"].alias("candidate"))
+        .agg(F.sum(F.ceil(_FULL_VOTE * purity**_SHARPNESS)).alias("score"))
     )
-    return summarise(
-        project(votes, "* EXCEPT (score)", score="IF(candidate IS NULL, NULL, score)"),
-        "id_produto",
-        "categoria",
-        categoria_sugerida="min(IF(score > 0, struct(-score, candidate), NULL)).candidate",
-        confianca=fraction("max(score)", f"sum(score) + {_VOTE_SCALE // 20}"),
+    standing = F.when(F.isnotnull("candidate"), F.struct(-F.col("score"), "candidate"))
+    return votes.groupBy("id_produto", "categoria").agg(
+        F.min(standing)["candidate"].alias("categoria_sugerida"),
+        fraction(F.max("score"), F.sum("score") + _DOUBT).alias("confianca"),
     )
 
 
 def suggestion_accuracy(suggestions: DataFrame) -> DataFrame:
     """How often the suggestion equals a category that the model did not see."""
-    return summarise(
-        suggestions,
-        categorizados="count(categoria)",
-        acuracia=fraction("count_if(categoria_sugerida = categoria)", "count(categoria)"),
-    )
+    right = F.count_if(F.col("categoria_sugerida") == F.col("categoria"))
+    known = F.count("categoria")
+    return suggestions.agg(known.alias("categorizados"), fraction(right, known).alias("acuracia"))
 
 
 def category_suggestion(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Suggest a category for every product. The accuracy goes to `metrics.categorias`."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    suggestions = suggest_categories(Tables.of(spark, source).catalogue)
+    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    suggestions = suggest_categories(tables.catalogue)
     return publish_predictions(warehouse, "categorias", suggestions, suggestion_accuracy)

@@ -1,41 +1,45 @@
 """Distinct buyers for any period, from hourly sketches instead of another pass over the sales."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balcao.functions.dates import weekday_name
-from balcao.functions.literals import literal
-from balcao.operators.frames import as_rows, summarise
 from balcao.plans.gold import TIME_CHANNEL_KEY
 from balcao.plans.tables import Source, Tables
 from balcao.sources.warehouse import Warehouse
-from balcao.vocabulary import WEEKDAYS
+from balcao.vocabulary import TOTAL, WEEKDAYS
+
+BUYER_SKETCHES = "models.compradores_por_hora"
 
 # 2^14 registers: at most 16 KiB per sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-LEVELS = {
-    "dia": "CAST(data AS STRING)",
-    "dia_semana": weekday_name("data", WEEKDAYS),
-    "canal": "canal_venda",
-    "total": "'Total'",
-}
-
 
 def buyer_sketches(sales: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the buyers, and the exact sales, per date, hour and channel."""
-    sketch = f"hll_sketch_agg(xxhash64(id_cliente), {_REGISTER_BITS})"
-    return summarise(sales, *TIME_CHANNEL_KEY, total_vendas="count(*)", compradores=sketch)
+    # The sketch would pass over an empty id, but not over its hash.
+    buyers = F.hll_sketch_agg(F.xxhash64("id_cliente"), _REGISTER_BITS)
+    return sales.groupBy(*TIME_CHANNEL_KEY).agg(
+        F.count("*").alias("total_vendas"), buyers.alias("compradores")
+    )
 
 
 def estimate_buyers(sketches: DataFrame) -> DataFrame:
     """Combine the sketches by day, weekday, channel and overall."""
-    levels = as_rows({"nivel": literal(name), "valor": value} for name, value in LEVELS.items())
-    return summarise(
-        sketches.selectExpr("*", levels),
-        "nivel",
-        "valor",
-        total_vendas="sum(total_vendas)",
-        clientes_estimados="hll_sketch_estimate(hll_union_agg(compradores))",
+    levels = {
+        "dia": F.col("data").cast("string"),
+        "dia_semana": weekday_name("data", WEEKDAYS),
+        "canal": F.col("canal_venda"),
+        "total": F.lit(TOTAL),
+    }
+    return (
+        sketches.withColumns(levels)
+        .unpivot(["total_vendas", "compradores"], list(levels), "nivel", "valor")
+        .groupBy("nivel", "valor")
+        .agg(
+            F.sum("total_vendas").alias("total_vendas"),
+            F.hll_sketch_estimate(F.hll_union_agg("compradores")).alias("clientes_estimados"),
+        )
     )
 
 
@@ -43,9 +47,9 @@ def distinct_customers_estimate(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the hourly sketches, and answer every level from them alone."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    sketches = warehouse["models.compradores_por_hora"].replace(
-        buyer_sketches(Tables.of(spark, source).sale_lines),
+    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    sketches = warehouse[BUYER_SKETCHES].replace(
+        buyer_sketches(tables.sale_lines),
         comment="Combinable sketches of the buyers of each date, hour and channel.",
     )
-    return estimate_buyers(sketches)
+    return estimate_buyers(sketches.read())

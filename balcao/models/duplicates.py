@@ -1,53 +1,53 @@
 """Products that are probably one article registered several times."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balcao.operators.components import connected_components
-from balcao.operators.frames import project, summarise
 from balcao.operators.joins import lookup
 from balcao.operators.typos import one_edit_links
 from balcao.plans.tables import Source, Tables
 from balcao.scratch import materialize
 
 
+def _spelled(catalogue: DataFrame) -> DataFrame:
+    """Each product's lower-cased brand and name, and both as one `spelling`; null without either."""
+    brand, name = F.lower("marca"), F.lower("nome_produto")
+    spelling = F.when((brand != "") & (name != ""), F.concat_ws(":", F.length(brand), brand, name))
+    return catalogue.select(
+        "id_produto", brand.alias("brand"), name.alias("name"), spelling.alias("spelling")
+    )
+
+
+def _grouped(spellings: DataFrame) -> DataFrame:
+    """Each spelling with the smallest id and the size of the group that typos chain it into."""
+    components = connected_components(one_edit_links(spellings, "node", "brand", "name"))
+    placed = materialize(
+        spellings.join(components, "node", "left").select(
+            "spelling", "node", "products", F.coalesce("component", "node").alias("component")
+        )
+    )
+    groups = placed.groupBy("component").agg(
+        F.min("node").alias("id_grupo"), F.sum("products").alias("tamanho")
+    )
+    return lookup(placed, groups, "component", spread_by=["node"])
+
+
 def duplicate_product_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group products of one brand whose names are equal, or chained by single typos.
 
     Case does not matter. Every product is returned, with the smallest id and the size of its
     group; one without a name or a brand stands alone.
     """
-    lowered = project(
-        Tables.of(spark, source).catalogue, "id_produto", brand="lower(marca)", name="lower(nome_produto)"
-    )
-    spelling = "IF(brand <> '' AND name <> '', concat(length(brand), ':', brand, name), NULL)"
-    products = materialize(project(lowered, "*", spelling=spelling))
-
+    products = materialize(_spelled(Tables.of(spark, source).catalogue))
     # Products with the same spelling become one node, however many of them there are.
-    nodes = materialize(
-        summarise(
-            products.where("spelling IS NOT NULL"),
-            "spelling",
-            "brand",
-            "name",
-            node="min(id_produto)",
-            products="count(*)",
-        )
-    )
-    components = connected_components(one_edit_links(nodes, "node", "brand", "name"))
-    placed = materialize(
-        project(
-            nodes.join(components, "node", "left"),
-            "spelling",
-            "node",
-            "products",
-            component="coalesce(component, node)",
-        )
+    spellings = materialize(
+        products.where(F.isnotnull("spelling"))
+        .groupBy("spelling", "brand", "name")
+        .agg(F.min("id_produto").alias("node"), F.count("*").alias("products"))
     )
-    groups = summarise(placed, "component", smallest="min(node)", size="sum(products)")
-    spellings = lookup(placed, groups, "component", spread_by=["node"])
-    return project(
-        lookup(products, spellings, "spelling", spread_by=["id_produto"]),
+    return lookup(products, _grouped(spellings), "spelling", spread_by=["id_produto"]).select(
         "id_produto",
-        id_grupo="coalesce(smallest, id_produto)",
-        tamanho="coalesce(size, 1)",
+        F.coalesce("id_grupo", "id_produto").alias("id_grupo"),
+        F.coalesce("tamanho", F.lit(1)).alias("tamanho"),
     )

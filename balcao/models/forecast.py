@@ -1,15 +1,19 @@
-"""Hourly sales for a coming period, from the pattern of weekdays, channels and hours."""
+"""Hourly sales for a coming period, from the pattern of weekdays, channels and hours.
+
+The model works on one row per hour and channel. There are as many whatever the volume of sales, so
+its windows stay small.
+"""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from balcao.functions.dates import in_period
-from balcao.functions.literals import literal, one_of
-from balcao.functions.money import fraction
-from balcao.models.assessment import HELD_OUT_WEEK, publish_predictions
-from balcao.operators.frames import project, summarise, union_all
+from balcao.functions.money import fraction, or_zero
+from balcao.models.assessment import held_out_week, publish_predictions
+from balcao.operators.frames import union_all
 from balcao.plans.gold import TIME_CHANNEL_KEY
 from balcao.plans.tables import Source, Tables
 from balcao.policy import Period
@@ -21,16 +25,34 @@ HOLIDAYS = ("01-01", "12-25")
 
 
 def _every_hour(spark: SparkSession, period: Period) -> DataFrame:
-    return spark.sql(
-        f"""
-        SELECT data, hora, canal_venda, 0L AS total_vendas
-        FROM explode(sequence({literal(period.start)}, {literal(period.end)})) AS days(data)
-        LATERAL VIEW explode(sequence(0, 23)) AS hora
-        LATERAL VIEW explode(array({", ".join(map(literal, CHANNELS))})) AS canal_venda
-        """
+    return (
+        spark.range(1, numPartitions=1)
+        .select(F.explode(F.sequence(F.lit(period.start), F.lit(period.end))).alias("data"))
+        .withColumn("hora", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("canal_venda", F.explode(F.lit(list(CHANNELS))))
     )
 
 
+def _sum_by(value: Column, *group: str) -> Column:
+    return F.sum(value).over(Window.partitionBy(*group))
+
+
+def _with_usual_day(cells: DataFrame, ordinary_sales: Column) -> DataFrame:
+    """Add each day's `day_total`, on one of its rows only, and its weekday's median as `usual`."""
+    in_day = F.row_number().over(Window.partitionBy("data").orderBy("hora", "canal_venda"))
+    of_weekday = F.median("day_total").over(Window.partitionBy(F.dayofweek("data")))
+    of_any_day = F.median("day_total").over(Window.partitionBy())
+    days = cells.withColumn("day_total", F.when(in_day == 1, _sum_by(ordinary_sales, "data")))
+    return days.withColumn("usual", F.coalesce(of_weekday, of_any_day))
+
+
+def _drift(start: date) -> Column:
+    """How the week before `start` compared with the usual; 1 if nothing is known of it."""
+    lately = F.isnotnull("day_total") & (F.col("data") >= start - timedelta(7))
+    sold, expected = (_sum_by(F.when(lately, F.col(name))) for name in ("day_total", "usual"))
+    return F.coalesce(fraction(sold, expected), F.lit(1))
+
+
 def forecast_hours(
     hours: DataFrame, since: date, period: Period, holidays: Collection[str] = HOLIDAYS
 ) -> DataFrame:
@@ -38,46 +60,37 @@ def forecast_hours(
 
     A day's sales are the median for its weekday, scaled by how the last week compared with those
     medians, and are split by the past share of each channel and hour. `vendas_base` is the forecast
-    to beat: each channel's mean per hour from `since` on. The input has a row per hour and channel
-    whatever the volume, so the windows are small.
+    to beat: each channel's mean per hour from `since` on.
     """
-    padded = union_all([hours, _every_hour(hours.sparkSession, period)])
-    cells = summarise(padded, *TIME_CHANNEL_KEY, sold="sum(total_vendas)").coalesce(1)
-
-    start = literal(period.start)
-    is_holiday = one_of("date_format(data, 'MM-dd')", holidays)
-    ordinary = f"IF(data < {start} AND NOT ({is_holiday}), sold, NULL)"
-    first_of_day = "row_number() OVER (PARTITION BY data ORDER BY hora, canal_venda) = 1"
-    shares = project(
-        cells,
-        "*",
-        day_total=f"IF({first_of_day}, sum({ordinary}) OVER (PARTITION BY data), NULL)",
-        share=fraction(f"sum({ordinary}) OVER (PARTITION BY canal_venda, hora)", f"sum({ordinary}) OVER ()"),
-        vendas_base=fraction(
-            f"sum(IF(data >= {literal(since)} AND data < {start}, sold, 0)) OVER (PARTITION BY canal_venda)",
-            literal(24 * (period.start - since).days),
-        ),
+    cells = (
+        union_all([hours, _every_hour(hours.sparkSession, period)])
+        .groupBy(*TIME_CHANNEL_KEY)
+        .agg(or_zero(F.sum("total_vendas")).alias("vendas_reais"))
+        .repartition(1)
+    )
+    day, sales = F.col("data"), F.col("vendas_reais")
+    past = day < period.start
+    ordinary = F.when(past & ~F.date_format(day, "MM-dd").isin(*holidays), sales)
+    share = fraction(_sum_by(ordinary, "canal_venda", "hora"), _sum_by(ordinary))
+    baseline = fraction(
+        _sum_by(F.when(past & (day >= since), sales), "canal_venda"),
+        F.lit(24 * (period.start - since).days),
     )
-    of_weekday = "median(day_total) OVER (PARTITION BY dayofweek(data))"
-    levels = project(shares, "*", usual=f"coalesce({of_weekday}, median(day_total) OVER ())")
-    lately = f"day_total IS NOT NULL AND data >= date_sub({start}, 7)"
-    drift = fraction(f"sum(IF({lately}, day_total, 0)) OVER ()", f"sum(IF({lately}, usual, 0)) OVER ()")
-    forecast = project(
-        levels,
+    forecast = _with_usual_day(cells, ordinary).select(
         *TIME_CHANNEL_KEY,
-        vendas_reais="sold",
-        vendas_previstas=f"coalesce(usual * coalesce({drift}, 1) * share, 0)",
-        vendas_base="vendas_base",
+        sales,
+        or_zero(F.col("usual") * _drift(period.start) * share).alias("vendas_previstas"),
+        or_zero(baseline).alias("vendas_base"),
     )
-    return forecast.where(in_period("data", period))
+    return forecast.where(in_period(day, period))
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
     """The mean absolute error of the model and of the baseline."""
-    return summarise(
-        forecast,
-        erro_modelo="avg(abs(vendas_previstas - vendas_reais))",
-        erro_base="avg(abs(vendas_base - vendas_reais))",
+    real = F.col("vendas_reais")
+    return forecast.agg(
+        F.avg(F.abs(F.col("vendas_previstas") - real)).alias("erro_modelo"),
+        F.avg(F.abs(F.col("vendas_base") - real)).alias("erro_base"),
     )
 
 
@@ -85,9 +98,14 @@ def hourly_sales_forecast(
     spark: SparkSession,
     source: Source,
     warehouse: Warehouse | None = None,
-    period: Period = HELD_OUT_WEEK,
+    period: Period | None = None,
 ) -> DataFrame:
-    """Forecast a period beside what really happened. The errors go to `metrics.previsao_horaria`."""
+    """Forecast a period, by default the export's last week, beside what really happened.
+
+    The errors go to `metrics.previsao_horaria`.
+    """
     tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    period = period or held_out_week(tables.policy)
     forecast = forecast_hours(tables.time_channel, tables.policy.period.start, period)
-    return publish_predictions(warehouse, "previsao_horaria", forecast, forecast_errors).drop("vendas_base")
+    stored = publish_predictions(warehouse, "previsao_horaria", forecast, forecast_errors)
+    return stored.drop("vendas_base")

@@ -3,29 +3,31 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from balcao.functions.literals import literal
 from balcao.functions.money import fraction
 from balcao.functions.text import null_as_value
-from balcao.operators.frames import project, summarise
 from balcao.operators.joins import lookup
-from balcao.operators.medians import lower_medians, percentiles
+from balcao.operators.quantiles import lower_medians, percentiles
 from balcao.plans.silver import QUOTE_KEY
 from balcao.plans.tables import Source, Tables
 from balcao.scratch import materialize
 from balcao.sources.warehouse import Warehouse
 
+PRICE_BANDS = "models.faixas_de_preco"
+
 # Spreads below this count as none at all.
-_NO_SPREAD = "1e-9"
+_NO_SPREAD = 1e-9
 # Iglewicz and Hoaglin's modified z-score: its scale, and the score that marks an outlier.
 _SCORE_SCALE = 0.6745
-OUTLIER_SCORE = 3.5
+_OUTLIER_SCORE = 3.5
 
 
 def _ratios(tables: Tables) -> DataFrame:
     """The quotes of registered products, with their price over ours as `razao`."""
-    registered = tables.priced_quotes.where("preco_atual IS NOT NULL")
-    return project(registered, "*", razao=fraction("preco_concorrente", "preco_atual"))
+    registered = tables.priced_quotes.where(F.isnotnull("preco_atual"))
+    ratio = fraction("preco_concorrente", "preco_atual").alias("razao")
+    return registered.select(*QUOTE_KEY, "categoria", ratio, "preco_suspeito")
 
 
 def competitor_ratio_quantiles(
@@ -33,48 +35,14 @@ def competitor_ratio_quantiles(
 ) -> DataFrame:
     """The usual band of each competitor's prices relative to ours, to review the suspect limit."""
     return percentiles(
-        _ratios(Tables.of(spark, source)).where("nome_concorrente IS NOT NULL"),
+        _ratios(Tables.of(spark, source)).where(F.isnotnull("nome_concorrente")),
         "nome_concorrente",
         "razao",
         points,
-        precos="count(*)",
-        suspeitos="count_if(preco_suspeito)",
-    )
-
-
-def competitor_price_index(spark: SparkSession, source: Source, iterations: int = 10) -> DataFrame:
-    """How dear each competitor is, fairly although each lists other products; above 1 is dearer.
-
-    A log price is taken as a product's level plus a competitor's effect, and the two are averaged
-    out in turn. Products listed by the same competitors respond to the effects in the same way, so
-    one pass over the quotes sums them by line-up, and the iterations run on those sums.
-    """
-    quotes = Tables.of(spark, source).competitor_prices
-    log_price = "ln(CAST(preco_concorrente AS DOUBLE))"
-    products = summarise(
-        quotes.where("nome_concorrente IS NOT NULL AND NOT preco_suspeito"),
-        "id_produto",
-        offers=f"sort_array(collect_list(struct(nome_concorrente, {log_price} AS price)))",
-        mean=f"avg({log_price})",
-    )
-    offers = project(products, "mean", "inline(offers)", lineup="offers.nome_concorrente")
-    sums = materialize(
-        summarise(offers, "lineup", "nome_concorrente", n="count(*)", excess="sum(price - mean)")
+        precos=F.count("*"),
+        suspeitos=F.count_if("preco_suspeito"),
     )
 
-    def refit(lineup_effect: str) -> DataFrame:
-        effect = f"sum(excess + n * {lineup_effect}) / sum(n)"
-        return summarise(sums, "nome_concorrente", produtos="sum(n)", effect=effect)
-
-    fitted = refit("0")
-    for _ in range(iterations - 1):
-        known = [f"{literal(row.nome_concorrente)}, {literal(row.effect)}" for row in fitted.collect()]
-        if not known:
-            break
-        effects = f"map({', '.join(known)})"
-        fitted = refit(f"aggregate(lineup, 0D, (sum, name) -> sum + {effects}[name]) / size(lineup)")
-    return project(fitted, "nome_concorrente", "produtos", indice="exp(effect)")
-
 
 def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """Per category, the least-squares line of log quantity on log price relative to list price.
@@ -84,23 +52,41 @@ def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables.of(spark, source)
     sales = lookup(
         tables.sale_lines,
-        project(tables.catalogue, "id_produto", "categoria", "preco_atual"),
+        tables.catalogue.select("id_produto", "categoria", "preco_atual"),
         "id_produto",
         "inner",
         spread_by=["id_venda"],
         profile=tables.sale_profile,
     )
-    points = project(sales, "categoria", x=f"ln({fraction('preco_unitario', 'preco_atual')})", y="ln(quantidade)")
-    varies = f"max(x) - min(x) >= {_NO_SPREAD}"
-    return summarise(
-        points,
+    points = sales.select(
         "categoria",
-        vendas="count(*)",
-        elasticidade=f"IF({varies}, regr_slope(y, x), NULL)",
-        intercepto=f"IF({varies}, regr_intercept(y, x), NULL)",
+        F.ln(fraction("preco_unitario", "preco_atual")).alias("x"),
+        F.ln("quantidade").alias("y"),
+    )
+    varies = F.max("x") - F.min("x") >= _NO_SPREAD
+    return points.groupBy("categoria").agg(
+        F.count("*").alias("vendas"),
+        F.when(varies, F.regr_slope("y", "x")).alias("elasticidade"),
+        F.when(varies, F.regr_intercept("y", "x")).alias("intercepto"),
     )
 
 
+def _beside_band(quotes: DataFrame, figures: DataFrame) -> DataFrame:
+    return lookup(quotes, figures, "grupo", "inner", spread_by=QUOTE_KEY)
+
+
+def _price_bands(quotes: DataFrame) -> DataFrame:
+    """Per category, the median ratio (`centro`) and the median distance from it (`dispersao`)."""
+    medians = lower_medians(quotes, "grupo", "razao", QUOTE_KEY)
+    centres = materialize(medians.withColumnRenamed("median", "centro"))
+    distance = F.abs(F.col("razao") - F.col("centro"))
+    distances = _beside_band(quotes, centres).withColumn("distance", distance)
+    spreads = lower_medians(distances, "grupo", "distance", QUOTE_KEY)
+    categories = quotes.select("grupo", "categoria").distinct()
+    bands = categories.join(centres, "grupo").join(spreads, "grupo")
+    return bands.select("categoria", "centro", F.col("median").alias("dispersao"))
+
+
 def price_anomaly_scores(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -110,33 +96,20 @@ def price_anomaly_scores(
     suspect limit, it also catches quotes that are far too high.
     """
     tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
-    columns = (*QUOTE_KEY, "categoria", "razao")
-    quotes = materialize(
-        project(_ratios(tables), *columns, "preco_suspeito", grupo=null_as_value("categoria"))
-    )
-
-    def beside(figures: DataFrame) -> DataFrame:
-        return lookup(quotes, figures, "grupo", "inner", spread_by=QUOTE_KEY)
-
-    centres = materialize(lower_medians(quotes, "grupo", "razao", QUOTE_KEY).toDF("grupo", "centro"))
-    distances = project(beside(centres), "*", distance="abs(razao - centro)")
-    spreads = lower_medians(distances, "grupo", "distance", QUOTE_KEY)
-    bands = warehouse["models.faixas_de_preco"].replace(
-        project(
-            centres.join(spreads, "grupo"),
-            "IF(grupo = '', NULL, substring(grupo, 2)) AS categoria",
-            "centro",
-            dispersao="median",
-        ),
-        comment="Per category, the median ratio of quotes to our price and the median distance.",
+    group = null_as_value("categoria").alias("grupo")
+    quotes = materialize(_ratios(tables).select("*", group))
+    bands = warehouse[PRICE_BANDS].replace(
+        _price_bands(quotes), comment="The normal ratio of quotes to our price, per category."
     )
-
-    score = f"IF(dispersao < {_NO_SPREAD}, NULL, {_SCORE_SCALE}D * (razao - centro) / dispersao)"
-    return beside(project(bands, "centro", "dispersao", grupo=null_as_value("categoria"))).selectExpr(
-        *columns,
+    spread = F.when(F.col("dispersao") >= _NO_SPREAD, F.col("dispersao"))
+    score = _SCORE_SCALE * (F.col("razao") - F.col("centro")) / spread
+    return _beside_band(quotes, bands.read().select(group, "centro", "dispersao")).select(
+        *QUOTE_KEY,
+        "categoria",
+        "razao",
         "centro",
         "dispersao",
-        f"{score} AS escore",
-        f"coalesce(abs({score}) > {OUTLIER_SCORE}, FALSE) AS anomalo",
+        score.alias("escore"),
+        F.coalesce(F.abs(score) > _OUTLIER_SCORE, F.lit(False)).alias("anomalo"),
         "preco_suspeito",
     )

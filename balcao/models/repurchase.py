@@ -4,16 +4,15 @@ The model looks at the period just before: how well did recent activity and the
 rate tell who would buy then? The same logistic curve is then applied one period later.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from balcao.functions.dates import in_period
-from balcao.functions.literals import literal
 from balcao.functions.money import fraction
-from balcao.models.assessment import HELD_OUT_WEEK, publish_predictions
-from balcao.operators.frames import project, summarise
+from balcao.models.assessment import held_out_week, publish_predictions
 from balcao.plans.tables import Source, Tables
 from balcao.policy import Period
 from balcao.scratch import materialize
@@ -22,89 +21,83 @@ from balcao.sources.warehouse import Warehouse
 # Purchases are weighed by their age on two scales, each with this many days as its half-life.
 HALF_LIVES = (2, 7)
 
+_TRAINING_FEATURES = [f"activity_then_{days}" for days in HALF_LIVES]
+_SCORING_FEATURES = [f"activity_now_{days}" for days in HALF_LIVES]
 # Weights are whole numbers, so that their sums do not depend on the order of the rows.
 _FULL_WEIGHT = 2**20
+# Activity is measured in units of a purchase that is five half-lives old.
+_FAINT_WEIGHT = _FULL_WEIGHT // 32
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
 
 
-def _activity(cut: date, half_life: int) -> str:
+def _activity(cut: date, half_life: int) -> Column:
     """Aggregate: the log of a customer's age-weighted purchases before `cut`, in quarter steps."""
-    age = f"datediff({literal(cut)}, data)"
-    weight = f"IF({age} > 0, CAST({_FULL_WEIGHT} * pow(0.5, {age} / {half_life}) AS BIGINT), 0)"
-    return f"floor(4 * log2(1 + 32 * (sum({weight}) / {_FULL_WEIGHT}))) / 4"
+    age = F.datediff(F.lit(cut), "data")
+    weight = F.when(age > 0, F.floor(_FULL_WEIGHT * 0.5 ** (age / half_life))).otherwise(0)
+    return F.floor(4 * F.log2(1 + F.sum(weight) / _FAINT_WEIGHT)) / 4
 
 
 def _histories(sales: DataFrame, customers: DataFrame, period: Period) -> DataFrame:
-    """Per customer: features and outcome for the period (`now`) and for the one before (`then`)."""
-    earlier = Period(period.start - timedelta(period.days), period.start - timedelta(1))
-    features = {
-        name: f"array({', '.join(_activity(cut, half_life) for half_life in HALF_LIVES)})"
-        for name, cut in (("then", earlier.start), ("now", period.start))
-    }
-    bought = summarise(
-        sales,
-        "id_cliente",
-        before=f"count_if(data < {literal(period.start)})",
-        features_then=features["then"],
-        features_now=features["now"],
-        bought_then=f"bool_or({in_period('data', earlier)})",
-        bought_now=f"bool_or({in_period('data', period)})",
-    )
-    inactive = f"array_repeat(0D, {len(HALF_LIVES)})"
-    return project(
-        project(customers, "id_cliente").join(bought, "id_cliente", "left"),
-        "id_cliente",
-        compras_antes="coalesce(before, 0)",
-        features_then=f"coalesce(features_then, {inactive})",
-        features_now=f"coalesce(features_now, {inactive})",
-        bought_then="coalesce(bought_then, FALSE)",
-        comprou="coalesce(bought_now, FALSE)",
+    """Per customer: the features and the outcome, for the period and for the one before it."""
+    features = [
+        _activity(when.start, half_life).alias(name)
+        for when, names in ((period.previous, _TRAINING_FEATURES), (period, _SCORING_FEATURES))
+        for half_life, name in zip(HALF_LIVES, names, strict=True)
+    ]
+    bought = sales.groupBy("id_cliente").agg(
+        *features,
+        F.count_if(F.col("data") < period.start).alias("compras_antes"),
+        F.bool_or(in_period("data", period.previous)).alias("bought_then"),
+        F.bool_or(in_period("data", period)).alias("comprou"),
     )
+    return customers.select("id_cliente").join(bought, "id_cliente", "left").fillna(0).fillna(False)
 
 
-def _fit(histories: DataFrame) -> np.ndarray:
+def _fit(histories: DataFrame) -> list[float]:
     """The intercept and slopes of a ridge logistic regression, by Newton's method.
 
     The features move in quarter steps of a logarithm, so any number of customers falls into a few
-    thousand cells at most, and the counts per cell are all that the fit needs.
+    thousand cells at most, and one pass that counts the cells is all that the fit needs.
     """
-    cells = sorted(
-        summarise(histories, "features_then", n="count(*)", buyers="count_if(bought_then)").collect()
-    )
-    width = 1 + len(HALF_LIVES)
-    x = np.array([[1.0, *cell.features_then] for cell in cells]).reshape(-1, width)
-    customers = np.array([cell.n for cell in cells], dtype=float)
-    buyers = np.array([cell.buyers for cell in cells], dtype=float)
-    weights = np.zeros(width)
+    counted = histories.groupBy(*_TRAINING_FEATURES).agg(F.count("*"), F.count_if("bought_then"))
+    cells = np.array(sorted(counted.collect()), dtype=float).reshape(-1, len(HALF_LIVES) + 2)
+    customers, buyers = cells[:, -2], cells[:, -1]
+    x = np.column_stack([np.ones(len(cells)), cells[:, :-2]])
+    weights, ridge = np.zeros(x.shape[1]), _RIDGE * np.eye(x.shape[1])
     for _ in range(_NEWTON_STEPS):
         chance = 0.5 + 0.5 * np.tanh(x @ weights / 2)
-        gradient = x.T @ (buyers - customers * chance) - _RIDGE * weights
-        curvature = (x.T * (customers * chance * (1 - chance))) @ x + _RIDGE * np.eye(width)
+        gradient = x.T @ (buyers - customers * chance) - ridge @ weights
+        curvature = (x.T * (customers * chance * (1 - chance))) @ x + ridge
         weights += np.linalg.solve(curvature, gradient)
-    return weights
+    return weights.tolist()
 
 
 def score_customers(sales: DataFrame, customers: DataFrame, period: Period) -> DataFrame:
     """Every customer's `probabilidade` of buying in `period`, beside whether they did."""
     histories = materialize(_histories(sales, customers, period))
-    intercept, *slopes = _fit(histories).tolist()
-    terms = [f"{literal(slope)} * features_now[{index}]" for index, slope in enumerate(slopes)]
-    chance = f"1 / (1 + exp(-({literal(intercept)} + {' + '.join(terms)})))"
-    return histories.selectExpr("id_cliente", "compras_antes", f"{chance} AS probabilidade", "comprou")
+    log_odds, *slopes = _fit(histories)
+    for slope, feature in zip(slopes, _SCORING_FEATURES, strict=True):
+        log_odds += slope * F.col(feature)
+    chance = 1 / (1 + F.exp(-log_odds))
+    return histories.select("id_cliente", "compras_antes", chance.alias("probabilidade"), "comprou")
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
-    """The area under the ROC curve, ties counting half, and the mean chance beside the real share."""
-    levels = summarise(
-        scores, "probabilidade", yes="CAST(count_if(comprou) AS DOUBLE)", no="count_if(NOT comprou)"
+    """The area under the ROC curve, ties counting half, and the mean chance beside the real share.
+
+    There is one score per cell of the features, so the window over distinct scores is small.
+    """
+    levels = scores.groupBy("probabilidade").agg(
+        F.count_if("comprou").cast("double").alias("yes"), F.count_if(~F.col("comprou")).alias("no")
     )
-    ranked = project(levels, "*", beaten="sum(no) OVER (ORDER BY probabilidade) - no / 2")
-    return summarise(
-        ranked,
-        auc=fraction("sum(yes * beaten)", "sum(yes) * sum(no)"),
-        probabilidade_media=fraction("sum(probabilidade * (yes + no))", "sum(yes + no)"),
-        fracao_comprou=fraction("sum(yes)", "sum(yes + no)"),
+    chance, yes, no = F.col("probabilidade"), F.col("yes"), F.col("no")
+    beaten = F.sum(no).over(Window.orderBy(chance)) - no / 2
+    everyone = F.sum(yes + no)
+    return levels.withColumn("beaten", beaten).agg(
+        fraction(F.sum(yes * F.col("beaten")), F.sum(yes) * F.sum(no)).alias("auc"),
+        fraction(F.sum(chance * (yes + no)), everyone).alias("probabilidade_media"),
+        fraction(F.sum(yes), everyone).alias("fracao_comprou"),
     )
 
 
@@ -112,9 +105,13 @@ def repurchase_propensity(
     spark: SparkSession,
     source: Source,
     warehouse: Warehouse | None = None,
-    period: Period = HELD_OUT_WEEK,
+    period: Period | None = None,
 ) -> DataFrame:
-    """Score all customers. The quality on the period itself goes to `metrics.recompra`."""
+    """Score all customers for a period, by default the export's last week.
+
+    The quality on the period itself goes to `metrics.recompra`.
+    """
     tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    period = period or held_out_week(tables.policy)
     scores = score_customers(tables.sale_lines, tables.customers, period)
     return publish_predictions(warehouse, "recompra", scores, score_quality)

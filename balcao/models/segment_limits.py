@@ -5,15 +5,16 @@ from decimal import Decimal
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from balcao.functions.literals import literal, one_of
-from balcao.operators.frames import literal_rows, project, summarise
-from balcao.operators.medians import percentiles
+from balcao.operators.frames import literal_rows
+from balcao.operators.joins import fits_broadcast
+from balcao.operators.quantiles import percentiles
 from balcao.operators.ranking import Ordered
 from balcao.plans.tables import Source, Tables
 from balcao.scratch import materialize
-from balcao.vocabulary import SEGMENTS
+from balcao.vocabulary import SEGMENTS, TOTAL
 
 _REFIT_COLUMNS = (
     "segmento string, centro decimal(18,2), clientes bigint, receita_minima decimal(18,2), "
@@ -33,28 +34,36 @@ def customer_revenue_quantiles(
 ) -> DataFrame:
     """Percentiles of revenue per customer, by region and in total. Non-buyers count with 0."""
     customers = Tables.of(spark, source).customer_totals
-    grouped = project(customers, "receita", regiao="explode(array(regiao, 'Total'))")
-    return percentiles(grouped, "regiao", "receita", points, clientes="count(*)")
+    twice = customers.withColumn("regiao", F.explode(F.array("regiao", F.lit(TOTAL))))
+    return percentiles(twice, "regiao", "receita", points, clientes=F.count("*"))
 
 
-def _count_upto(ladder: DataFrame, conditions: Sequence[str]) -> list[int]:
-    """For each condition, which holds on a lower end of the ladder, the customers it covers."""
-    counts = ", ".join(f"coalesce(max(IF({condition}, upto, 0)), 0)" for condition in conditions)
-    return ladder.selectExpr(f"array({counts})").collect()[0][0]
+def _ladder(buyers: DataFrame) -> DataFrame:
+    """Each distinct `receita`, with the number of buyers who spent `upto` that amount."""
+    amounts = Ordered.by(buyers.groupBy("receita").count(), ["receita"])
+    ladder = materialize(amounts.running_sum("count", "upto").rows.drop("count"))
+    # A short ladder is searched faster by one task than through a shuffle.
+    return ladder.coalesce(1) if fits_broadcast(ladder) else ladder
 
 
-def _clusters(ladder: DataFrame, ends: Mapping[str, int]) -> dict[str, _Cluster]:
-    """Describe the non-empty runs of customers that end at the given positions of the ladder."""
-    runs = {name: run for name, run in zip(ends, pairwise([0, *ends.values()])) if run[0] < run[1]}
-    if not runs:
-        return {}
-    at = "min(IF(upto >= {}, receita, NULL))".format
-    described = (
-        f"struct({at((before + end + 1) // 2)}, {end - before}L, {at(before + 1)}, {at(end)})"
-        for before, end in runs.values()
-    )
-    found = ladder.selectExpr(*described).collect()[0]
-    return {name: _Cluster(*values) for name, values in zip(runs, found)}
+def _describe(ladder: DataFrame, runs: Mapping[str, range]) -> dict[str, _Cluster]:
+    """The clusters that take up these runs of positions on the ladder."""
+    positions = [(run[(len(run) - 1) // 2], run[0], run[-1]) for run in runs.values()]
+    upto, revenue = F.col("upto"), F.col("receita")
+    amounts = [F.array(*(F.min(F.when(upto > at, revenue)) for at in three)) for three in positions]
+    (found,) = ladder.groupBy().agg(F.array(*amounts)).first()
+    return {
+        name: _Cluster(centre, len(run), lowest, highest)
+        for (name, run), (centre, lowest, highest) in zip(runs.items(), found, strict=True)
+    }
+
+
+def _cut(ladder: DataFrame, names: Sequence[str], below: Sequence[Column]) -> dict[str, _Cluster]:
+    """Split the ladder into named clusters where each condition ceases to hold; omit empty ones."""
+    upto = F.col("upto")
+    ends = ladder.agg(*(F.max(F.when(holds, upto)) for holds in below), F.max(upto)).first()
+    runs = [range(*bounds) for bounds in pairwise([0, *(end or 0 for end in ends)])]
+    return _describe(ladder, {name: run for name, run in zip(names, runs, strict=True) if run})
 
 
 def segment_limits_refit(
@@ -67,25 +76,20 @@ def segment_limits_refit(
 
     Medians keep a few giant accounts from dragging a centre along. In one dimension a cluster is a
     run of the sorted revenues, so customers are sorted and counted once, into a ladder of distinct
-    amounts. Each iteration only looks up a few positions on it.
+    amounts. Each iteration only looks up a few positions on it, until no centre moves by more than
+    `tolerance` times its value.
     """
-    buyers = Tables.of(spark, source).customer_totals.where("total_compras > 0")
-    amounts = summarise(buyers, "receita", "segmento_cliente", customers="count(*)")
-    ladder = materialize(Ordered.by(amounts, "receita").running_sum("customers", "upto").rows)
-
-    names = SEGMENTS[::-1]
-    so_far = [one_of("segmento_cliente", names[: place + 1]) for place in range(len(names))]
-    clusters = _clusters(ladder, dict(zip(names, _count_upto(ladder, so_far))))
+    tables = Tables.of(spark, source)
+    ladder = _ladder(tables.customer_totals.where("total_compras > 0"))
+    revenue, limits = F.col("receita"), tables.policy.segments
+    clusters = _cut(ladder, SEGMENTS[::-1], [revenue < limits.top_tier, revenue < limits.vip])
 
     iterations, settled = 0, not clusters
     while not settled and iterations < max_iterations:
-        borders = [(low.centre + high.centre) / 2 for low, high in pairwise(clusters.values())]
-        ends = _count_upto(ladder, [*(f"receita <= {literal(border)}" for border in borders), "TRUE"])
-        previous, clusters = clusters, _clusters(ladder, dict(zip(clusters, ends)))
-        settled = all(
-            abs(clusters[name].centre - old.centre) <= tolerance * old.centre
-            for name, old in previous.items()
-        )
-        iterations += 1
+        previous = {name: cluster.centre for name, cluster in clusters.items()}
+        nearer_lower = [revenue <= (low + high) / 2 for low, high in pairwise(previous.values())]
+        clusters = _cut(ladder, list(previous), nearer_lower)
+        moves = (abs(clusters[name].centre - old) / old for name, old in previous.items())
+        iterations, settled = iterations + 1, max(moves) <= tolerance
     rows = [(name, *cluster, iterations) for name, cluster in clusters.items()]
     return literal_rows(spark, _REFIT_COLUMNS, rows)

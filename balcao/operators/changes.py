@@ -5,83 +5,71 @@ A change set has the table's columns and `_sinal`: -1 on the version of a row th
 Summing a measure times the sign gives the measure's change.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from balcao.functions.columns import as_rows
+from balcao.functions.money import or_zero
 from balcao.operators.dedupe import keep_greatest
-from balcao.operators.frames import project
 from balcao.operators.joins import join_on_key
 
 SIGN = "_sinal"
+# A struct column that holds a row as it is stored, beside its new values.
+OLD = "_old"
 
 
-def _image(values: Mapping[str, str], sign: int) -> str:
-    fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
-    return f"struct({fields}, {sign} AS {SIGN})"
+def replacing(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The change set that withdraws the `old` rows and enters the `new` ones."""
+    return old.withColumn(SIGN, F.lit(-1)).unionByName(new.withColumn(SIGN, F.lit(1)))
 
 
-def restate(rows: DataFrame, old: Mapping[str, str], new: Mapping[str, str], existed: str) -> DataFrame:
-    """The change set that puts each row's `new` values in place of its `old` ones.
+def remember(stored: DataFrame) -> DataFrame:
+    """Copy each row into `OLD`, so that its columns can be edited and handed to `restate`."""
+    return stored.withColumn(OLD, F.struct("*"))
 
-    Where the condition `existed` is false there are no old values, and the row is an insert.
-    """
-    enters = _image(new, 1)
-    return rows.selectExpr(f"inline(IF({existed}, array({_image(old, -1)}, {enters}), array({enters})))")
+
+def restate(rows: DataFrame) -> DataFrame:
+    """The change set that puts each row in place of its `OLD`, or inserts it if that is null."""
+    new = F.struct(*rows.schema[OLD].dataType.names)
+    both = rows.select(as_rows([{"row": OLD, SIGN: F.lit(-1)}, {"row": new, SIGN: F.lit(1)}]))
+    return both.where(F.isnotnull("row")).select("row.*", SIGN)
 
 
-def upsert_changes(
-    stored: DataFrame,
-    incoming: DataFrame,
-    key: Sequence[str],
-    precedence: Sequence[str],
-    derived: Mapping[str, str] | None = None,
+def newer_versions(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], precedence: Sequence[str]
 ) -> DataFrame:
-    """The change set that leaves the greatest version of every key in the table.
+    """The incoming rows that beat all other versions of their key, with the stored one in `OLD`.
 
-    Taking a maximum is indifferent to order, grouping and repetition, so the same holds for the
-    increments. Only stored rows whose key comes in are carried past the first join.
+    Taking a maximum is indifferent to order, grouping and repetition, so the same holds for
+    increments that are merged this way.
 
     Args:
         stored: The table as it is, one row per key.
         incoming: New versions, any number per key.
         key: The columns that identify a row, as for `join_on_key`.
         precedence: Columns that order the versions of a key, nulls lowest.
-        derived: Expressions for stored columns that `incoming` lacks. They may use the struct
-            `_old`, which holds the replaced row and is null for a new key.
     """
-    columns = stored.columns
     best = keep_greatest(incoming, key, precedence)
+    # A semi join lets a small increment be broadcast over the table, which an outer join cannot.
     rivals = join_on_key(stored, best.select(*key), key, "left_semi")
-    pairs = join_on_key(best, project(rivals, *key, _old="struct(*)"), key, "left")
-    new_rank = ", ".join(precedence)
-    old_rank = ", ".join(f"_old.{column} AS {column}" for column in precedence)
-    winners = pairs.where(f"_old IS NULL OR struct({new_rank}) > struct({old_rank})")
-    return restate(
-        winners,
-        old={column: f"_old.{column}" for column in columns},
-        new={column: (derived or {}).get(column, column) for column in columns},
-        existed="_old IS NOT NULL",
-    )
-
-
-def difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The change set that turns `old` into `new`. Rows that are equal in both are left out."""
-    columns = old.columns
-    signed = project(old, "*", **{SIGN: "-1"}).union(project(new, *columns, **{SIGN: "1"}))
-    net = signed.groupBy(*columns).sum(SIGN).toDF(*columns, SIGN).where(f"{SIGN} <> 0")
-    return project(net, *columns, **{SIGN: f"CAST({SIGN} AS INT)"})
-
-
-def add_to_totals(stored: DataFrame, deltas: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    pairs = join_on_key(best, remember(rivals).select(*key, OLD), key, "left")
+    greater = F.struct(*precedence) > F.struct(*(f"{OLD}.{name}" for name in precedence))
+    return pairs.where(F.isnull(OLD) | greater)
+
+
+def add_to_totals(
+    stored: DataFrame, deltas: DataFrame, key: Sequence[str], count: str
+) -> DataFrame:
     """The change set that adds one row of `deltas` per key to a table of sums.
 
     A row whose column `count` falls to 0 stands for nothing any more, and leaves the table.
     """
-    pairs = join_on_key(deltas, project(stored, *key, _old="struct(*)"), key, "left")
-    new = {
-        name: name if name in key else f"CAST(coalesce(_old.{name}, 0) + {name} AS {kind})"
+    sums = {
+        name: (or_zero(f"{OLD}.{name}") + F.col(name)).cast(kind)
         for name, kind in stored.dtypes
+        if name not in key
     }
-    changes = restate(pairs, {name: f"_old.{name}" for name in new}, new, "_old IS NOT NULL")
-    return changes.where(f"{count} <> 0")
+    pairs = join_on_key(deltas, remember(stored).select(*key, OLD), key, "left")
+    return restate(pairs.withColumns(sums)).where(F.col(count) != 0)

@@ -1,14 +1,16 @@
 """Checks across tables. Each counts problems and passes at 0; together they form one query."""
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from balcao.functions.literals import literal, one_of
-from balcao.operators.frames import as_rows, project, summarise, union_all
+from balcao.functions.columns import as_rows
+from balcao.functions.money import or_zero
+from balcao.operators.frames import union_all
 from balcao.policy import Period
 
 PASSED, FAILED = "OK", "FALHOU"
@@ -18,58 +20,61 @@ PASSED, FAILED = "OK", "FALHOU"
 class Figure:
     """One aggregate over a table.
 
-    With a `key` it is taken over one row per key instead, whose column `copies` counts its rows.
+    With a `key` it is taken over one row per key instead, whose column `count` counts its rows.
     """
 
     table: str
-    aggregate: str
+    aggregate: Column
     key: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Check:
-    """`problems` is an expression in which {0}, {1}, ... stand for the `figures`."""
+    """`problems` takes one column per figure and gives the number of problems."""
 
     name: str
-    problems: str
     figures: Sequence[Figure]
+    problems: Callable[..., Column] = or_zero
 
 
-def holds(name: str, condition: str, *figures: Figure) -> Check:
+def verdict(passed: Column) -> Column:
+    """OK where the condition is true, else FALHOU."""
+    return F.when(passed, PASSED).otherwise(FAILED)
+
+
+def holds(name: str, figures: Sequence[Figure], condition: Callable[..., Column]) -> Check:
     """One problem unless the condition on the figures is true. Null is not true."""
-    return Check(name, f"IF({condition}, 0, 1)", figures)
+    return Check(name, figures, lambda *values: F.when(condition(*values), 0).otherwise(1))
 
 
-def every_row(name: str, table: str, condition: str) -> Check:
+def every_row(table: str, claim: str, condition: Column) -> Check:
     """One problem per row for which the condition is not true."""
-    return Check(name, "{0}", [Figure(table, f"count_if(({condition}) IS NOT TRUE)")])
+    return Check(f"{table}: {claim}", [Figure(table, F.count("*") - F.count_if(condition))])
 
 
 def not_null(table: str, *columns: str) -> Check:
     """One problem per row that lacks any of the columns."""
-    filled = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-    return every_row(f"{table}: every row has {' and '.join(columns)}", table, filled)
+    filled = F.least(F.lit(True), *map(F.isnotnull, columns))
+    return every_row(table, f"every row has {' and '.join(columns)}", filled)
 
 
 def in_domain(table: str, column: str, values: Collection[str]) -> Check:
     """One problem per row whose value is null or not listed."""
-    name = f"{table}: {column} is one of {', '.join(values)}"
-    return every_row(name, table, one_of(column, values))
+    return every_row(table, f"{column} is one of {', '.join(values)}", F.col(column).isin(*values))
 
 
-def unique(table: str, *key: str) -> Check:
+def unique(table: str, key: Sequence[str]) -> Check:
     """One problem per row beyond the first of its key."""
-    surplus = Figure(table, "coalesce(sum(copies - 1), 0)", key)
-    return Check(f"{table}: {' + '.join(key)} is unique", "{0}", [surplus])
+    surplus = Figure(table, F.sum("count") - F.count("*"), tuple(key))
+    return Check(f"{table}: {' + '.join(key)} is unique", [surplus])
 
 
-def rate_below(table: str, what: str, flag: str, limit: Decimal) -> Check:
+def rate_below(table: str, what: str, flag: Column, limit: Decimal) -> Check:
     """The flagged rows are a share below `limit`. An empty table fails."""
     return holds(
         f"{table}: under {float(100 * limit):g}% {what}",
-        f"{{0}} < {literal(limit)} * {{1}}",
-        Figure(table, f"count_if({flag})"),
-        Figure(table, "count(*)"),
+        [Figure(table, F.count_if(flag)), Figure(table, F.count("*"))],
+        lambda flagged, rows: flagged < rows * limit,
     )
 
 
@@ -77,46 +82,41 @@ def spans(table: str, column: str, period: Period) -> Check:
     """The dates start and end exactly with the period. An empty table fails."""
     return holds(
         f"{table}: {column} runs from {period.start} to {period.end}",
-        f"{{0}} = {literal(period.start)} AND {{1}} = {literal(period.end)}",
-        Figure(table, f"min({column})"),
-        Figure(table, f"max({column})"),
+        [Figure(table, F.min(column)), Figure(table, F.max(column))],
+        lambda first, last: (first == period.start) & (last == period.end),
     )
 
 
 def reconciles(name: str, left: Figure, right: Figure) -> Check:
     """Two sums are equal. The sum of nothing is 0."""
-    return holds(name, "coalesce({0}, 0) = coalesce({1}, 0)", left, right)
+    return holds(name, [left, right], lambda one, other: or_zero(one) == or_zero(other))
 
 
 def same_row_count(table: str, other: str) -> Check:
     """One problem per row that either table has more than the other."""
-    counts = [Figure(table, "count(*)"), Figure(other, "count(*)")]
-    return Check(f"{table}: as many rows as {other}", "abs({0} - {1})", counts)
+    counts = [Figure(table, F.count("*")), Figure(other, F.count("*"))]
+    return Check(f"{table}: as many rows as {other}", counts, lambda one, two: F.abs(one - two))
 
 
-def run_checks(checks: Mapping[int, Check], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per numbered check: `teste`, `nome`, `problemas` and `status`.
-
-    All plain figures of a table share one scan, and only the figures leave the executors.
-    """
-    figures = dict.fromkeys(figure for check in checks.values() for figure in check.figures)
-    columns = {figure: f"figure_{index}" for index, figure in enumerate(figures)}
-    passes: dict[tuple[str, tuple[str, ...]], dict[str, str]] = defaultdict(dict)
-    for figure, column in columns.items():
-        passes[figure.table, figure.key][column] = figure.aggregate
-
+def _measure(figures: Mapping[str, Figure], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All figures in one row. Those that read a table in the same way share a scan."""
+    scans: dict[tuple[str, tuple[str, ...]], list[Column]] = defaultdict(list)
+    for name, figure in figures.items():
+        scans[figure.table, figure.key].append(figure.aggregate.alias(name))
     measured = union_all(
-        summarise(summarise(tables[name], *key, copies="count(*)") if key else tables[name], **wanted)
-        for (name, key), wanted in passes.items()
+        (tables[table].groupBy(*key).count() if key else tables[table]).agg(*aggregates)
+        for (table, key), aggregates in scans.items()
     )
-    side_by_side = summarise(measured, **{column: f"max({column})" for column in columns.values()})
-    verdicts = [
-        {
-            "teste": literal(number),
-            "nome": literal(check.name),
-            "problemas": f"CAST({check.problems.format(*map(columns.get, check.figures))} AS BIGINT)",
-        }
-        for number, check in checks.items()
-    ]
-    status = f"IF(problemas = 0, {literal(PASSED)}, {literal(FAILED)})"
-    return project(side_by_side.selectExpr(as_rows(verdicts)), "*", status=status)
+    return measured.agg(*(F.max(name).alias(name) for name in figures))
+
+
+def run_checks(checks: Mapping[int, Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per numbered check: `teste`, `nome`, `problemas` and `status`."""
+    figures, results = {}, []
+    for number, check in checks.items():
+        own = {f"check_{number}_{index}": figure for index, figure in enumerate(check.figures)}
+        figures |= own
+        problems = check.problems(*map(F.col, own)).cast("bigint")
+        results.append({"teste": F.lit(number), "nome": F.lit(check.name), "problemas": problems})
+    counted = _measure(figures, tables).select(as_rows(results))
+    return counted.withColumn("status", verdict(F.col("problemas") == 0))

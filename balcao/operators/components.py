@@ -3,26 +3,34 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from balcao.operators.frames import as_rows, project, summarise
 from balcao.operators.joins import lookup
 from balcao.scratch import materialize
 
 
 def _representatives(links: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the one that hashes lowest among itself and its neighbours."""
-    ends = [{"node": node, "other": other} for node in "ab" for other in "ab"]
-    lowest = f"min(struct(xxhash64({seed}, other), other)).other"
-    return summarise(links.selectExpr(as_rows(ends)), "node", component=lowest)
+    """For each `node`, the `component` that hashes lowest among itself and its neighbours."""
+    a, b = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    )
+    return (
+        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))
+        .groupBy("node")
+        .agg(F.min("lower")["node"].alias("component"))
+    )
 
 
 def _contract(links: DataFrame, representatives: DataFrame) -> DataFrame:
     """Move both ends of every link to their representatives, and drop what collapses."""
-    for end, other in ("ab", "ba"):
-        renamed = project(representatives, "component", **{end: "node"})
-        moved = lookup(links, renamed, end, "inner", spread_by=[other])
-        links = project(moved, other, **{end: "component"})
-    return project(links.where("a <> b"), a="least(a, b)", b="greatest(a, b)").distinct()
+    moved = links
+    for end, other in (("a", "b"), ("b", "a")):
+        targets = representatives.withColumnRenamed("node", end)
+        joined = lookup(moved, targets, end, "inner", spread_by=[other], profile=links)
+        moved = joined.select(other, F.col("component").alias(end))
+    undirected = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    return moved.where("a <> b").select(*undirected).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = passes.pop()
     for merged in reversed(passes):
-        onward = project(labels, component="node", final="component")
-        joined = lookup(merged, materialize(onward), "component", spread_by=["node"])
-        labels = project(joined, "node", component="coalesce(final, component)")
+        onward = materialize(labels.toDF("component", "final"))
+        joined = lookup(merged, onward, "component", spread_by=["node"])
+        labels = joined.select("node", F.coalesce("final", "component").alias("component"))
     return labels

@@ -3,24 +3,25 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from balcao.functions.literals import quoted
-from balcao.operators.frames import summarise
-from balcao.operators.ranking import top_per_group
+from pyspark.sql import functions as F
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """The greatest row of each key, comparing the `precedence` columns in turn, nulls lowest.
 
-    If `precedence` covers every column in which copies can differ, the result depends on neither
-    row order nor partitioning. Null is a key value like any other. Each input task passes on a
-    single row per key, so a key repeated millions of times does not swamp one task.
+    The remaining columns break any tie, so the result depends on neither row order nor
+    partitioning. Null is a key value like any other. Each task takes its own maximum before the
+    shuffle, so a key that is repeated a billion times costs no more than any other.
     """
-    order = [f"{column} DESC" for column in precedence]
-    return top_per_group(rows, key, order, 1, "_place").drop("_place")
+    columns = rows.columns
+    remaining = [name for name in columns if name not in key and name not in precedence]
+    greatest = F.max(F.struct(*precedence, *remaining)).alias("_greatest")
+    return rows.groupBy(*key).agg(greatest).select(*key, "_greatest.*").select(*columns)
 
 
 def key_repetition(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key: its `copies` (rows) and `versions` (rows that differ in any column)."""
-    versions = summarise(rows, *map(quoted, rows.columns), _copies="count(*)")
-    return summarise(versions, *key, copies="sum(_copies)", versions="count(*)")
+    """Per key: its `copies` (rows) and its `versions` (rows that differ in any column)."""
+    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return versions.groupBy(*key).agg(
+        F.sum("_copies").alias("copies"), F.count("*").alias("versions")
+    )

@@ -7,11 +7,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from balcao.functions.literals import literal
-from balcao.operators.frames import as_rows, project, summarise
+from balcao.functions.columns import as_rows
 
 
 class Action(Enum):
@@ -31,59 +30,34 @@ class Rule:
     action: Action = Action.FAIL
 
     @property
-    def broken(self) -> str:
-        return f"({self.condition}) IS NOT TRUE"
+    def broken(self) -> Column:
+        return any_broken([self])
 
 
-@dataclass(frozen=True)
-class Tally:
-    """How many rows were tested, how many broke any rule, and how many broke each."""
-
-    tested: int
-    offending: int
-    failures: dict[Rule, int]
-
-
-class Meter:
-    """Counts broken rules while rows flow to a write, so that counting needs no pass of its own.
-
-    Write `rows` in full, then call `tally`. Put the meter after the last shuffle of the plan:
-    only there does Spark count a task once however often it is retried.
-    """
-
-    def __init__(self, rows: DataFrame, rules: Sequence[Rule]) -> None:
-        self._rules = rules
-        self._observation = Observation()
-        counters = [F.expr(f"{value} AS {name}") for name, value in _counters(rules).items()]
-        self.rows = rows.observe(self._observation, *counters)
-
-    def tally(self) -> Tally:
-        """The counts. Waits until an action on `rows` has ended."""
-        counts = self._observation.get
-        failures = {rule: counts[f"_rule_{index}"] for index, rule in enumerate(self._rules)}
-        return Tally(counts["_tested"], counts["_offending"], failures)
+def _conjunction(rules: Iterable[Rule]) -> str:
+    return " AND ".join(f"({rule.condition})" for rule in rules) or "TRUE"
 
 
-def _counters(rules: Sequence[Rule]) -> dict[str, str]:
-    each = {f"_rule_{index}": f"count_if({rule.broken})" for index, rule in enumerate(rules)}
-    return {"_tested": "count(*)", "_offending": f"count_if({all_hold(rules)} IS NOT TRUE)", **each}
+def all_hold(rules: Iterable[Rule]) -> Column:
+    """True for rows that break none of the rules, and false or null for the others."""
+    return F.expr(_conjunction(rules))
 
 
-def all_hold(rules: Iterable[Rule]) -> str:
-    """A condition that is true for rows that break none of the rules."""
-    return "(" + (" AND ".join(f"({rule.condition})" for rule in rules) or "TRUE") + ")"
+def any_broken(rules: Iterable[Rule]) -> Column:
+    """Whether a row breaks any of the rules; never null."""
+    return F.expr(f"({_conjunction(rules)}) IS NOT TRUE")
 
 
-def broken_names(rules: Iterable[Rule], *, by_any_row: bool = False) -> str:
+def broken_names(rules: Iterable[Rule], *, by_any_row: bool = False) -> Column:
     """The names of the broken rules, sorted and separated by commas.
 
     With `by_any_row` it is an aggregate over a group of rows.
     """
     names = [
-        f"IF({f'bool_or({rule.broken})' if by_any_row else rule.broken}, {literal(rule.name)}, NULL)"
+        F.when(F.bool_or(rule.broken) if by_any_row else rule.broken, rule.name)
         for rule in sorted(rules, key=lambda rule: rule.name)
     ]
-    return f"concat_ws(',', {', '.join(names)})"
+    return F.concat_ws(",", *names)
 
 
 def valid(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -93,7 +67,43 @@ def valid(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def invalid(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The other rows, with the names of the rules they break in `regras`."""
-    return project(rows.where(f"{all_hold(rules)} IS NOT TRUE"), "*", regras=broken_names(rules))
+    return rows.where(any_broken(rules)).withColumn("regras", broken_names(rules))
+
+
+@dataclass(frozen=True)
+class Tally:
+    """How many rows were tested, how many broke any rule, and how many broke each."""
+
+    tested: int
+    offending: int
+    failures: dict[Rule, int]
+
+
+def _counters(rules: Sequence[Rule]) -> list[Column]:
+    return [
+        F.count("*").alias("tested"),
+        F.count_if(any_broken(rules)).alias("offending"),
+        *(F.count_if(rule.broken).alias(f"rule_{index}") for index, rule in enumerate(rules)),
+    ]
+
+
+class Meter:
+    """Counts broken rules while rows flow to a write, so that counting needs no pass of its own.
+
+    Write `rows` in full, then call `tally`. Nothing may join or shuffle them in between: only in
+    the last stage does Spark count a task exactly once, however often it is retried.
+    """
+
+    def __init__(self, rows: DataFrame, rules: Sequence[Rule]) -> None:
+        self._rules = rules
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, *_counters(rules))
+
+    def tally(self) -> Tally:
+        """The counts. Waits until an action on `rows` has ended."""
+        counts = self._observation.get
+        failures = {rule: counts[f"rule_{index}"] for index, rule in enumerate(self._rules)}
+        return Tally(counts["tested"], counts["offending"], failures)
 
 
 def expect(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Meter]:
@@ -104,7 +114,8 @@ def expect(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Meter]:
     meter = Meter(rows, rules)
     keep = all_hold(rule for rule in rules if rule.action is Action.DROP)
     if fatal := [rule for rule in rules if rule.action is Action.FAIL]:
-        keep = f"IF({all_hold(fatal)}, {keep}, raise_error('row breaks ' || {broken_names(fatal)}))"
+        stop = F.raise_error(F.concat(F.lit("row breaks "), broken_names(fatal)))
+        keep = F.when(all_hold(fatal), keep).otherwise(stop)
     return meter.rows.where(keep), meter
 
 
@@ -112,11 +123,11 @@ def rule_counts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule, from a single pass: `regra`, `acao`, `avaliadas` and `falhas`."""
     records = [
         {
-            "regra": literal(rule.name),
-            "acao": literal(rule.action.value),
-            "avaliadas": "_tested",
-            "falhas": f"_rule_{index}",
+            "regra": F.lit(rule.name),
+            "acao": F.lit(rule.action.value),
+            "avaliadas": "tested",
+            "falhas": f"rule_{index}",
         }
         for index, rule in enumerate(rules)
     ]
-    return summarise(rows, **_counters(rules)).selectExpr(as_rows(records))
+    return rows.agg(*_counters(rules)).select(as_rows(records))

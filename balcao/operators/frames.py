@@ -1,29 +1,12 @@
-"""Small conveniences for working with SQL expression text."""
+"""Putting DataFrames together."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from balcao.functions.literals import Scalar, literal
-
-
-def _named(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
-
-
-def project(rows: DataFrame, /, *kept: str, **added: str) -> DataFrame:
-    """Select `kept`, then one column per keyword."""
-    return rows.selectExpr(*kept, *_named(added))
-
-
-def summarise(rows: DataFrame, /, *by: str, **aggregates: str) -> DataFrame:
-    """One row per value of the `by` expressions, or a single row if there are none."""
-    if not by:
-        return rows.selectExpr(*_named(aggregates))
-    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, _named(aggregates)))
+from pyspark.sql.types import ArrayType, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,18 +14,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def as_rows(records: Iterable[Mapping[str, str]]) -> str:
-    """A generator expression that turns each input row into one row per record of expressions."""
-    structs = ", ".join(f"struct({', '.join(_named(record))})" for record in records)
-    return f"inline(array({structs}))"
-
-
-def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[Scalar]]) -> DataFrame:
-    """A few rows of metadata as a DataFrame, without starting a Python worker to hold them.
+def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:
+    """A few rows of metadata as part of the plan.
 
-    `schema` is a flat DDL list whose columns are separated by a comma and a space.
+    `createDataFrame` would start Python workers to hand them over, and hide how few they are.
     """
-    names = [column.split()[0] for column in schema.split(", ")]
-    document = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
-    parsed = f"from_json({literal(document)}, {literal(f'array<struct<{schema}>>')})"
-    return spark.sql(f"SELECT inline({parsed})")
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    parsed = F.from_json(F.lit(json.dumps(records, default=str)), ArrayType(columns))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

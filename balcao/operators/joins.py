@@ -1,23 +1,18 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.functions.literals import Scalar, literal, one_of, quoted
-from balcao.operators.frames import project, summarise
+from balcao.session import shuffle_partitions
 
-# No key below this share of the rows is split, so at most 1,000 keys are. AQE sees to the rest.
+# Hot keys are sought in a sample of about this many rows.
+_SAMPLED_ROWS = 200_000
+# No key below this share of the rows counts as hot, so at most 1,000 do. AQE splits what is left.
 _LEAST_HOT_SHARE = 0.001
-# Hot keys are cut into pieces of this fraction of an average shuffle partition.
-_PIECE = 0.25
-_PROFILED_ROWS = 1_000_000
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# A hot key is dealt into this many pieces per task, since pieces fall on tasks unevenly.
+_PIECES_PER_TASK = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -26,25 +21,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[Scalar, int]:
-    """The values of `key` that would overload a task, hottest first, and the pieces each needs.
-
-    They are judged from a sample, which can only affect how evenly a join is spread.
-    """
+def hot_keys(rows: DataFrame, key: str, share: float) -> list[object]:
+    """The values of `key`, null included, that hold more than `share` of a sample of the rows."""
     size = rows.count()
     if size == 0:
-        return {}
-    sampled = min(size, _PROFILED_ROWS)
-    piece = sampled * _PIECE / shuffle_partitions(rows.sparkSession)
-    counts = summarise(project(rows, key).sample(sampled / size, seed=0), key, _rows="count(*)")
-    hot = counts.where(f"_rows > {max(piece, sampled * _LEAST_HOT_SHARE)}").collect()
-    return {value: math.ceil(found / piece) for value, found in sorted(hot, key=lambda row: -row[1])}
-
-
-def _pieces_of(key: str, hot: Mapping[Scalar, int]) -> str:
-    named = {value: pieces for value, pieces in hot.items() if value is not None}
-    branches = " ".join(f"WHEN {key} <=> {literal(value)} THEN {n}" for value, n in hot.items())
-    return f"IF({one_of(key, named)} OR {key} IS NULL, CASE {branches} ELSE 1 END, 1)"
+        return []
+    sampled = min(size, _SAMPLED_ROWS)
+    counts = rows.select(key).sample(sampled / size, seed=0).groupBy(key).count()
+    return [row[key] for row in counts.where(F.col("count") > share * sampled).collect()]
 
 
 def lookup(
@@ -58,9 +42,10 @@ def lookup(
 ) -> DataFrame:
     """Join many facts to a dimension that has one row per key.
 
-    A dimension that passes the size check is broadcast. Otherwise both sides are shuffled, and
-    the facts of each hot key are dealt into pieces that each get a copy of the key's dimension
-    row. The result is that of a plain join either way.
+    A dimension that passes the size check is left for Spark to broadcast. Otherwise both sides are
+    shuffled, and the facts of each hot key are dealt into pieces that each get a copy of the key's
+    dimension row. The result is that of a plain join either way: a key that the sample misjudges
+    only makes the tasks less even.
 
     Args:
         facts: The large side, in which keys repeat.
@@ -74,17 +59,17 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
     profile = facts if profile is None else profile
-    hot = {} if fits_broadcast(profile) else hot_keys(profile, key)
-    if not hot:
+    if fits_broadcast(dimension) or fits_broadcast(profile):
         return facts.join(dimension, key, how)
 
-    pieces = _pieces_of(key, hot)
-    salt = f"CAST(pmod(xxhash64({', '.join(spread_by)}), {pieces}) AS INT)"
-    dealt = project(facts, "*", _salt=salt)
-    copied = project(dimension, "*", _salt=f"explode(sequence(0, {pieces} - 1))")
+    pieces = _PIECES_PER_TASK * shuffle_partitions(facts.sparkSession)
+    hot = hot_keys(profile, key, max(1 / pieces, _LEAST_HOT_SHARE))
+    if not hot:
+        return facts.join(dimension, key, how)
+    spread = F.when(F.col(key).isin(hot) | F.isnull(key), pieces).otherwise(1)
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), spread).cast("int"))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
@@ -93,9 +78,10 @@ def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str)
 
     The first key column is never null. In the others, null is a value that matches itself.
     """
-    if len(key) == 1:
-        return left.join(right, key[0], how)
-    aliases = {column: f"_right_{column}" for column in key}
-    matches = " AND ".join(f"{quoted(name)} <=> {quoted(alias)}" for name, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(matches), how)
-    return joined.drop(*aliases.values())
+    first, *others = key
+    if not others:
+        return left.join(right, first, how)
+    renamed = {name: f"_right_{name}" for name in key}
+    matches = [F.col(name).eqNullSafe(F.col(renamed[name])) for name in others]
+    condition = [F.col(first) == F.col(renamed[first]), *matches]
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

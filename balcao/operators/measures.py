@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from string import Formatter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from balcao.operators.frames import summarise
+from balcao.functions.columns import ColumnOrName, column
 
 
 class GrainError(ValueError):
@@ -17,22 +17,27 @@ class GrainError(ValueError):
 
 @dataclass(frozen=True)
 class Measure:
-    """A formula over quantities, written as {name}, that each grain supplies in its own way."""
+    """A formula over quantities, such as revenue or sales, that each grain supplies in its own way.
 
-    formula: str
-    column: str | None = None
+    Attributes:
+        quantities: The quantities that the formula takes, in order.
+        formula: Combines them. By default the only quantity is the measure.
+        folds: The stored column that the measure sums or averages directly, if it does.
+    """
 
-    @classmethod
-    def sum_of(cls, column: str) -> Measure:
-        return cls(f"sum({column})", column)
+    quantities: Sequence[str]
+    formula: Callable[..., Column] = column
+    folds: str | None = None
 
     @classmethod
-    def mean_of(cls, column: str) -> Measure:
-        return cls(f"avg({column})", column)
+    def sum_of(cls, name: str) -> Measure:
+        """An ad hoc measure: the sum of a stored column."""
+        return cls((), lambda: F.sum(name), folds=name)
 
-    @property
-    def quantities(self) -> set[str]:
-        return {name for _, name, _, _ in Formatter().parse(self.formula) if name}
+    @classmethod
+    def mean_of(cls, name: str) -> Measure:
+        """An ad hoc measure: the plain mean of a stored column."""
+        return cls((), lambda: F.avg(name), folds=name)
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,7 @@ class Grain:
 
     Attributes:
         row: What one row is, for error messages.
-        quantities: The aggregate that yields each quantity these rows can support.
+        quantities: The SQL aggregate that yields each quantity these rows can support.
         non_additive: Columns that already are a ratio or a distinct count.
     """
 
@@ -51,21 +56,23 @@ class Grain:
 
     def objection(self, measure: Measure) -> str | None:
         """Why the measure cannot be taken on this grain, if it cannot."""
-        if measure.column in self.non_additive:
-            return f"{measure.column} cannot be summed or averaged across rows"
-        if missing := sorted(measure.quantities - self.quantities.keys()):
+        if measure.folds in self.non_additive:
+            return f"{measure.folds} cannot be summed or averaged across rows"
+        if missing := [name for name in measure.quantities if name not in self.quantities]:
             return f"one row per {self.row} does not tell {' or '.join(missing)}"
         return None
 
-    def express(self, measure: Measure) -> str:
-        """The measure as an aggregate over rows of this grain."""
+    def express(self, measure: Measure) -> Column:
+        """The measure as an aggregate over rows of this grain.
+
+        Raises:
+            GrainError: The grain has an objection.
+        """
         if objection := self.objection(measure):
             raise GrainError(objection)
-        return measure.formula.format(**self.quantities)
-
-    def evaluate(
-        self, rows: DataFrame, /, *by: str, where: str | None = None, **measures: Measure
-    ) -> DataFrame:
-        """One column per measure, grouped by the `by` expressions, over the rows that pass."""
-        aggregates = {name: self.express(measure) for name, measure in measures.items()}
-        return summarise(rows.where(where) if where else rows, *by, **aggregates)
+        return measure.formula(*(F.expr(self.quantities[name]) for name in measure.quantities))
+
+    def evaluate(self, rows: DataFrame, /, *by: ColumnOrName, **measures: Measure) -> DataFrame:
+        """One column per measure and one row per value of `by`, or a single row without `by`."""
+        aggregates = [self.express(measure).alias(name) for name, measure in measures.items()]
+        return rows.groupBy(*by).agg(*aggregates)

@@ -2,25 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from balcao.functions.literals import literal
 from balcao.functions.text import WORD_CHARACTERS
-from balcao.operators.frames import project, summarise
-from balcao.operators.joins import lookup
+from balcao.operators.joins import fits_broadcast, lookup
+from balcao.scratch import materialize
 
-_PIECE = literal(f"[^{WORD_CHARACTERS}][{WORD_CHARACTERS}]*")
+_PIECE = f"[^{WORD_CHARACTERS}][{WORD_CHARACTERS}]*"
 
 
-def _pieces(text: str) -> str:
+def _pieces(text: str) -> Column:
     """Cut a text before every non-word character, as if it started with a space."""
-    return f"regexp_extract_all(' ' || {text}, {_PIECE}, 0)"
+    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(_PIECE), 0)
 
 
 def find_phrases(
     rows: DataFrame, key: Sequence[str], text: str, phrases: DataFrame, phrase: str
 ) -> DataFrame:
-    """One row per input row and phrase that its text holds with no word character next to it.
+    """One row per occurrence of a phrase in a row's text with no word character next to it.
 
     Phrases are literal text of any number of words, signs included, and compare exactly.
 
@@ -30,21 +30,25 @@ def find_phrases(
     has, and the work follows the length of the texts, not texts times phrases.
 
     Args:
-        rows: The rows to search; all their columns are kept.
+        rows: The rows to search. All their columns but the text are kept.
         key: Columns that identify a row.
-        text: Expression over `rows` for the text.
+        text: The column of `rows` to search in.
         phrases: The phrases; they may repeat.
-        phrase: Column of `phrases`, and of the result, that holds the phrase.
+        phrase: The column of `phrases`, and of the result, that holds the phrase.
     """
-    vocabulary = phrases.select(phrase).where(f"{phrase} IS NOT NULL").distinct()
-    widths = summarise(vocabulary, widths=f"collect_set(size({_pieces(phrase)}))")
-    runs = """
-        flatten(transform(
-            filter(_widths, width -> width <= size(_pieces)),
-            width -> transform(
-                sequence(1, size(_pieces) - width + 1),
-                start -> substring(array_join(slice(_pieces, start, width), ''), 2))))
-    """
-    cut = project(rows, "*", _pieces=_pieces(text)).withColumn("_widths", widths.scalar())
-    offered = project(cut, "*", **{phrase: f"explode(array_distinct({runs}))"})
-    return lookup(offered.drop("_pieces", "_widths"), vocabulary, phrase, "inner", spread_by=key)
+    vocabulary = phrases.select(phrase).dropna().distinct()
+    if not fits_broadcast(vocabulary):
+        # Spark cannot foresee how few distinct phrases there are, but it knows a file's size.
+        vocabulary = materialize(vocabulary)
+    widths = vocabulary.agg(F.collect_set(F.size(_pieces(phrase)))).scalar()
+    last_start = F.size("_pieces") - F.col("_width") + 1
+    run = F.array_join(F.slice("_pieces", F.col("_start"), F.col("_width")), "")
+    runs = (
+        rows.withColumns({"_pieces": _pieces(text), "_widths": widths})
+        .withColumn("_width", F.explode("_widths"))
+        .where(last_start >= 1)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn(phrase, F.substr(run, F.lit(2)))
+        .drop(text, "_pieces", "_widths", "_width", "_start")
+    )
+    return lookup(runs, vocabulary, phrase, "left_semi", spread_by=key)

@@ -1,7 +1,6 @@
 """Ranks, running sums and top-k lists.
 
-An order is a list of column names, each optionally followed by ` DESC`. Nulls are lowest. End it
-with a unique column, or ties fall differently from run to run.
+End every order with a unique column, or ties fall differently from run to run.
 """
 
 from __future__ import annotations
@@ -9,51 +8,43 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balcao.operators.frames import project, summarise
+from balcao.functions.columns import ColumnOrName
 from balcao.operators.joins import join_on_key
 from balcao.scratch import materialize
 
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
-# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
-_ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
-
-
-def _sort_columns(order: Sequence[str]) -> list[Column]:
-    return [
-        F.desc(term.removesuffix(" DESC")) if term.endswith(" DESC") else F.asc(term)
-        for term in order
-    ]
+Order = Sequence[ColumnOrName]
 
-
-def _partitioned(by: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(by)}" if by else ""
+# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
+_ROW_BITS = 2**33 - 1
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def place(order: Sequence[str], within: Sequence[str] = ()) -> str:
-    """A window expression that numbers the rows of a summary from 1.
+def place(order: Order, within: Sequence[str] = ()) -> Column:
+    """Window expression: the rows of a summary, numbered from 1.
 
     One task sorts each group, so this suits hours, regions or categories. `Ordered` ranks whole
     tables.
     """
-    return f"row_number() OVER ({_partitioned(within)} ORDER BY {', '.join(order)})"
+    return F.row_number().over(Window.partitionBy(*within).orderBy(*order))
 
 
-def top(rows: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:
+def top(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
     """The first `count` rows, numbered in column `name`. Each task hands on only its best."""
-    return project(rows.orderBy(*_sort_columns(order)).limit(count), "*", **{name: place(order)})
+    return rows.orderBy(*order).limit(count).withColumn(name, place(order))
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int, name: str
+    rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str
 ) -> DataFrame:
     """The first `count` rows of every group, numbered in column `name`.
 
-    Spark cuts each group to `count` rows per task before the shuffle, whatever its size.
+    Spark cuts each group to `count` rows per task before the shuffle, whatever its size, as long as
+    `count` is within `spark.sql.optimizer.windowGroupLimitThreshold`.
     """
-    return project(rows, "*", **{name: place(order, group)}).where(f"{name} <= {count:d}")
+    return rows.withColumn(name, place(order, group)).where(F.col(name) <= count)
 
 
 @dataclass(frozen=True)
@@ -64,51 +55,52 @@ class Ordered:
     total of all earlier slices, and only those totals meet in one task. Ties in the leading sort
     column spread over slices like any other rows.
 
-        Ordered.by(products, "revenue DESC", "id").rank("overall").rank("local", ["shelf"]).rows
+        Ordered.by(products, [F.desc("revenue"), "id"]).rank("overall").rank("local", ["shelf"]).rows
     """
 
     _sliced: DataFrame
     _extended: DataFrame
 
     @classmethod
-    def by(cls, rows: DataFrame, *order: str) -> Ordered:
+    def by(cls, rows: DataFrame, order: Order) -> Ordered:
         """Sort `rows` now. Slice bounds come from a sample, so the result is pinned in storage."""
-        in_order = rows.orderBy(*_sort_columns(order))
-        sliced = materialize(
-            project(in_order, "*", _slice="spark_partition_id()", _row=_ROW_IN_PARTITION)
-        )
+        positions = {
+            "_slice": F.spark_partition_id(),
+            "_row": F.monotonically_increasing_id().bitwiseAND(_ROW_BITS),
+        }
+        sliced = materialize(rows.orderBy(*order).withColumns(positions))
         return cls(sliced, sliced)
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with every column added so far."""
         return self._extended.drop("_slice", "_row")
 
     def rank(self, name: str, within: Sequence[str] = ()) -> Ordered:
         """Number the rows from 1, overall or within each group, without ties or gaps."""
-        if within:
-            return self.running_sum("1", name, within)
-        return self._extend("1", (), {name: "_before + _row + 1"})
-
-    def running_sum(
-        self, value: str, name: str, within: Sequence[str] = (), total: str | None = None
-    ) -> Ordered:
-        """Add up a non-null `value` to each row, itself included; `total` names the final sum."""
-        in_slice = f"{_partitioned(['_slice', *within])} ORDER BY _row {_SO_FAR}"
-        added = {name: f"_before + sum({value}) OVER ({in_slice})"}
-        return self._extend(value, within, added | {total: "_total"} if total else added)
-
-    def _extend(self, value: str, within: Sequence[str], added: dict[str, str]) -> Ordered:
+        in_slice = place(["_row"], ["_slice", *within]) if within else F.col("_row") + 1
+        return self._add(F.lit(1), within, {name: (F.col("_before") + in_slice).cast("int")})
+
+    def running_sum(self, value: str, name: str, total: str | None = None) -> Ordered:
+        """Add up a non-null `value` to each row, itself included. `total` names the final sum."""
+        in_slice = Window.partitionBy("_slice").orderBy("_row").rowsBetween(*_SO_FAR)
+        added = {name: F.col("_before") + F.sum(value).over(in_slice)}
+        if total:
+            added[total] = F.col("_total")
+        return self._add(F.col(value), (), added)
+
+    def _add(self, value: Column, within: Sequence[str], added: dict[str, Column]) -> Ordered:
         """Add columns that may use the group's sum `_before` this slice and its `_total`."""
-        sums = summarise(self._sliced, "_slice", *within, _sum=f"sum({value})")
-        offsets = project(
-            sums if within else sums.coalesce(1),
+        sums = self._sliced.groupBy("_slice", *within).agg(F.sum(value).alias("_sum"))
+        group = Window.partitionBy(*within)
+        offsets = sums.select(
             "_slice",
             *within,
-            _before=f"sum(_sum) OVER ({_partitioned(within)} ORDER BY _slice {_SO_FAR}) - _sum",
-            _total=f"sum(_sum) OVER ({_partitioned(within)})",
+            (F.sum("_sum").over(group.orderBy("_slice")) - F.col("_sum")).alias("_before"),
+            F.sum("_sum").over(group).alias("_total"),
         )
         if not within:
             # One row per shuffle partition, however large the table is.
             offsets = F.broadcast(offsets)
         joined = join_on_key(self._extended, offsets, ["_slice", *within], "inner")
-        return Ordered(self._sliced, project(joined, "* EXCEPT (_before, _total)", **added))
+        return Ordered(self._sliced, joined.withColumns(added).drop("_before", "_total"))

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
-from balcao.functions.literals import quoted
+from balcao.functions.columns import quoted
 
 
 class SchemaError(ValueError):
@@ -44,4 +44,4 @@ def flatten_structs(rows: DataFrame, separator: str = "_") -> DataFrame:
     names = [separator.join(path) for path in paths]
     if clashes := sorted({name for name in names if names.count(name) > 1}):
         raise SchemaError(f"flattening gives the same name twice: {', '.join(clashes)}")
-    return rows.selectExpr(*(".".join(map(quoted, path)) for path in paths)).toDF(*names)
+    return rows.select(*(".".join(map(quoted, path)) for path in paths)).toDF(*names)

@@ -1,18 +1,35 @@
 """Finding texts that are one typo apart, without comparing pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from balcao.operators.frames import project, summarise
 from balcao.operators.joins import lookup
 
 
+def _blocks(texts: DataFrame, group: str, text: str) -> DataFrame:
+    """Each text's blocks of hole positions, with a hash of what lies around the block.
+
+    `_length` is that of the pattern: the text's own if the hole takes a character, else one more.
+    """
+    length, start = F.col("_length"), F.col("_start")
+    width = F.ceil(F.sqrt(length)).cast("int")
+    around = F.xxhash64(group, length, F.left(text, start), F.right(text, length - F.col("_end")))
+    return (
+        texts.withColumn("_length", F.explode(F.array(F.length(text), F.length(text) + 1)))
+        .where(length > 0)
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), length - 1, width)))
+        .withColumn("_end", F.least(start + width, length))
+        .withColumn("_block", around)
+    )
+
+
 def one_edit_links(texts: DataFrame, node: str, group: str, text: str) -> DataFrame:
     """Links (`a`, `b`) that connect all texts of a group that differ by one code point.
 
     Two texts are one insertion, deletion or replacement apart exactly when both fit some pattern
-    `head ? tail`, where the hole takes one character or none. All texts that fit a pattern are
-    within one edit of each other, so each is linked to the smallest node only: the links connect
-    the same texts as all pairs would.
+    `head ? tail`, where the hole takes one character or none. All texts that fit a pattern, at most
+    one per character, are within one edit of each other. So each is linked to the smallest node
+    only, and the links connect the same texts as all pairs would.
 
     A text fits about two patterns per character. To spare most of them, holes are first taken in
     blocks of the square root of the length, and a block is opened only if another text hashes the
@@ -24,21 +41,17 @@ def one_edit_links(texts: DataFrame, node: str, group: str, text: str) -> DataFr
         group: Only texts with the same value here can be linked.
         text: The column to compare.
     """
-    lengths = project(texts, node, group, text, _length=f"explode(array(length({text}), length({text}) + 1))")
-    width = "CAST(ceil(sqrt(_length)) AS INT)"
-    starts = project(lengths.where("_length > 0"), "*", _start=f"explode(sequence(0, _length - 1, {width}))")
-    end = f"least(_start + {width}, _length)"
-    around = f"xxhash64({group}, _length, left({text}, _start), right({text}, _length - {end}))"
-    blocks = project(starts, "*", _block=around)
-
-    shared = project(summarise(blocks, "_block", texts="count(*)").where("texts > 1"), "_block")
-    opened = lookup(blocks, shared, "_block", "left_semi", spread_by=[node])
-    patterns = project(
-        project(opened, "*", _hole=f"explode(sequence(_start, {end} - 1))"),
-        node,
-        group,
-        _head=f"left({text}, _hole)",
-        _tail=f"right({text}, _length - 1 - _hole)",
+    blocks = _blocks(texts.select(node, group, text), group, text)
+    shared = blocks.groupBy("_block").count().where("count > 1").select("_block")
+    patterns = (
+        lookup(blocks, shared, "_block", "left_semi", spread_by=[node])
+        .withColumn("_hole", F.explode(F.sequence("_start", F.col("_end") - 1)))
+        .select(
+            node,
+            group,
+            F.left(text, "_hole").alias("_head"),
+            F.right(text, F.col("_length") - F.col("_hole") - 1).alias("_tail"),
+        )
     )
-    links = project(patterns, a=f"min({node}) OVER (PARTITION BY {group}, _head, _tail)", b=node)
-    return links.where("a <> b").distinct()
+    smallest = F.min(node).over(Window.partitionBy(group, "_head", "_tail"))
+    return patterns.select(smallest.alias("a"), F.col(node).alias("b")).where("a <> b").distinct()

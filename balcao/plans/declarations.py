@@ -9,7 +9,10 @@ from pyspark.sql import types as T
 from balcao.operators.expectations import Rule
 from balcao.operators.schemas import documented
 from balcao.plans import rules
+from balcao.plans.gold import TIME_CHANNEL_KEY
+from balcao.plans.silver import QUOTE_KEY
 from balcao.plans.tables import Tables
+from balcao.sources.layouts import PLAIN, Layout
 
 TEXT, FLAG, INT, COUNT = T.StringType(), T.BooleanType(), T.IntegerType(), T.LongType()
 DATE, TIME = T.DateType(), T.TimestampNTZType()
@@ -23,18 +26,20 @@ class Declaration:
     Attributes:
         name: Its place in the warehouse.
         comment: What one row is, and what to keep in mind when using it.
+        key: The columns that identify a row.
         schema: Its columns in order, each with a comment.
         plan: Gives its rows.
         needs: The stored tables that it is built from.
-        partition_by: The columns that its files are laid out by.
+        layout: How its files are arranged.
     """
 
     name: str
     comment: str
+    key: Sequence[str]
     schema: T.StructType
     plan: Callable[[Tables], DataFrame]
     needs: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    layout: Layout = PLAIN
 
     @property
     def short_name(self) -> str:
@@ -97,6 +102,7 @@ _LABELLED_PRODUCT = {
 PRODUCTS = SilverDeclaration(
     name="silver.produtos",
     comment="The catalogue: one row per product.",
+    key=["id_produto"],
     plan=lambda tables: tables.products,
     tested=lambda tables: tables.raw("produtos"),
     rules=rules.PRODUCT_RULES,
@@ -114,6 +120,7 @@ PRODUCTS = SilverDeclaration(
 CUSTOMERS = SilverDeclaration(
     name="silver.clientes",
     comment="The customer register: one row per customer with a known state.",
+    key=["id_cliente"],
     plan=lambda tables: tables.customers,
     tested=lambda tables: tables.located_customers,
     rules=rules.CUSTOMER_RULES,
@@ -132,6 +139,7 @@ CUSTOMERS = SilverDeclaration(
 COMPETITOR_PRICES = SilverDeclaration(
     name="silver.preco_competidores",
     comment="The latest price of each product at each competitor.",
+    key=QUOTE_KEY,
     plan=lambda tables: tables.competitor_prices,
     needs=[PRODUCTS.name],
     tested=lambda tables: tables.raw("preco_competidores"),
@@ -149,6 +157,7 @@ COMPETITOR_PRICES = SilverDeclaration(
 SALES = SilverDeclaration(
     name="silver.vendas",
     comment="One row per valid sale. Doubtful sales are flagged and keep their revenue.",
+    key=["id_venda"],
     plan=lambda tables: tables.sales,
     needs=[PRODUCTS.name],
     tested=lambda tables: tables.raw("vendas"),
@@ -171,6 +180,7 @@ SALES = SilverDeclaration(
 TIME_CHANNEL = Declaration(
     name="gold.vendas_temporais",
     comment="One row per date, hour and channel with a sale. Use it to ask when and where we sell.",
+    key=TIME_CHANNEL_KEY,
     plan=lambda tables: tables.time_channel,
     needs=[SALES.name],
     schema=documented(
@@ -188,6 +198,7 @@ TIME_CHANNEL = Declaration(
 PRODUCT_SALES = Declaration(
     name="gold.vendas_produtos",
     comment="One row per sold product, unregistered ones included, ranked by revenue.",
+    key=["id_produto"],
     plan=lambda tables: tables.product_sales,
     needs=[SALES.name, PRODUCTS.name],
     schema=documented(
@@ -206,6 +217,7 @@ PRODUCT_SALES = Declaration(
 CUSTOMER_SEGMENTS = Declaration(
     name="gold.clientes_segmentacao",
     comment="One row per registered customer, buyer or not. Unknown customers' sales are absent.",
+    key=["id_cliente"],
     plan=lambda tables: tables.customer_segments,
     needs=[SALES.name, CUSTOMERS.name],
     schema=documented(
@@ -227,9 +239,10 @@ CUSTOMER_SEGMENTS = Declaration(
 SALES_WIDE = Declaration(
     name="gold.vendas_detalhadas",
     comment="One row per sale with product and customer beside it, for questions that cross them.",
+    key=["id_venda"],
     plan=lambda tables: tables.sales_wide,
     needs=[SALES.name, PRODUCTS.name, CUSTOMER_SEGMENTS.name],
-    partition_by=["data"],
+    layout=Layout(partition_by=["data"]),
     schema=documented(
         id_venda=_SALE_ID,
         data_venda=_SALE_TIME,
@@ -251,6 +264,7 @@ SALES_WIDE = Declaration(
 PRICE_POSITION = Declaration(
     name="gold.precos_competitividade",
     comment="One row per registered product with a competitor price: our price against theirs.",
+    key=["id_produto"],
     plan=lambda tables: tables.price_position,
     needs=[SALES.name, PRODUCTS.name, COMPETITOR_PRICES.name],
     schema=documented(
@@ -273,6 +287,7 @@ PRICE_POSITION = Declaration(
 SCOREBOARD = Declaration(
     name="gold.qualidade_dados",
     comment="One row per tolerated data problem. The affected revenue stays in every total.",
+    key=["regra"],
     plan=lambda tables: tables.scoreboard,
     needs=[SALES.name, PRODUCTS.name, CUSTOMERS.name, COMPETITOR_PRICES.name],
     schema=documented(

@@ -1,167 +1,152 @@
 """Gold: the tables that reports read.
 
-Sales are always totalled before they meet a register, so a best seller or a walk-in account
-reaches the join as one row.
+Totals are taken before sales meet a register, so a best seller or a walk-in account reaches the
+join as one row. Where every sale is kept, `lookup` splits such keys instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from balcao.functions.labels import first_that_holds, tier
-from balcao.functions.literals import literal
-from balcao.functions.money import PRICE, amount, per, percent_gap, total
-from balcao.operators.frames import project, summarise
+from balcao.functions.money import mean_price, or_zero, per, percent_gap, total
 from balcao.operators.joins import lookup
-from balcao.operators.ranking import Ordered
-from balcao.plans.silver import is_suspect
+from balcao.operators.ranking import Order, Ordered
+from balcao.plans.silver import is_suspect, weekday_columns
 from balcao.policy import Policy, SegmentLimits
 from balcao.vocabulary import UNREGISTERED_LABELS
 
 TIME_CHANNEL_KEY = ("data", "hora", "canal_venda")
 PRODUCT_ATTRIBUTES = tuple(UNREGISTERED_LABELS)
 CUSTOMER_ATTRIBUTES = ("nome_cliente", "estado", "regiao", "segmento_cliente")
-PRODUCT_ORDER = ("receita DESC", "id_produto")
-CUSTOMER_ORDER = ("receita DESC", "id_cliente")
 
-_SALES_TOTALS = {
-    "total_vendas": "count(*)",
-    "itens_vendidos": "sum(quantidade)",
-    "receita": total("receita"),
-}
+
+def by_revenue(*tie_breaks: str) -> Order:
+    """Most revenue first, then by the given columns."""
+    return [F.desc("receita"), *tie_breaks]
+
+
+def _sales_totals() -> list[Column]:
+    return [
+        F.count("*").alias("total_vendas"),
+        F.sum("quantidade").alias("itens_vendidos"),
+        total("receita").alias("receita"),
+    ]
 
 
 def time_channel(sales: DataFrame) -> DataFrame:
     """Sales, units, revenue and distinct buyers by date, hour and channel."""
-    return summarise(
-        sales,
-        *TIME_CHANNEL_KEY,
-        "dia_semana_num",
-        "dia_semana",
-        **_SALES_TOTALS,
-        clientes_unicos="count(DISTINCT id_cliente)",
+    return (
+        sales.groupBy(*TIME_CHANNEL_KEY)
+        .agg(*_sales_totals(), F.count_distinct("id_cliente").alias("clientes_unicos"))
+        .withColumns(weekday_columns("data"))
     )
 
 
 def label_unregistered(rows: DataFrame) -> DataFrame:
     """Give missing product attributes a label, so that no filter or grouping loses their sales."""
-    labelled = {
-        column: f"coalesce({column}, {literal(label)})"
-        for column, label in UNREGISTERED_LABELS.items()
-    }
-    return project(rows, f"* EXCEPT ({', '.join(labelled)})", **labelled)
+    return rows.fillna(UNREGISTERED_LABELS)
 
 
 def product_totals(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Totals of every sold product, registered or not."""
-    totals = summarise(sales, "id_produto", **_SALES_TOTALS)
-    attributes = project(catalogue, "id_produto", *PRODUCT_ATTRIBUTES, _found="TRUE")
-    return project(
-        label_unregistered(totals.join(attributes, "id_produto", "left")),
-        "* EXCEPT (_found)",
-        produto_cadastrado="_found IS NOT NULL",
-        ticket_medio=per("receita", "total_vendas"),
+    totals = sales.groupBy("id_produto").agg(*_sales_totals())
+    registered = catalogue.select(
+        "id_produto", *PRODUCT_ATTRIBUTES, F.lit(True).alias("produto_cadastrado")
+    )
+    return (
+        label_unregistered(totals.join(registered, "id_produto", "left"))
+        .fillna({"produto_cadastrado": False})
+        .withColumn("ticket_medio", per("receita", "total_vendas"))
     )
 
 
 def rank_products(totals: DataFrame) -> DataFrame:
     """Rank products by revenue, overall and within their category, from one sort."""
-    ordered = Ordered.by(totals, *PRODUCT_ORDER)
+    ordered = Ordered.by(totals, by_revenue("id_produto"))
     return ordered.rank("ranking_receita").rank("ranking_na_categoria", ["categoria"]).rows
 
 
-def segment(revenue: str, limits: SegmentLimits) -> str:
-    """The segment that a customer's revenue earns."""
-    return tier(revenue, {"VIP": limits.vip, "TOP_TIER": limits.top_tier}, "REGULAR", inclusive=True)
+def segment(limits: SegmentLimits) -> Column:
+    """The segment that a customer's `receita` earns."""
+    reached = {"VIP": limits.vip, "TOP_TIER": limits.top_tier}
+    return tier("receita", reached, "REGULAR", inclusive=True)
 
 
 def customer_totals(sales: DataFrame, customers: DataFrame, policy: Policy) -> DataFrame:
     """Every row of `customers`, buyer or not, with its purchase totals and segment."""
-    purchases = summarise(
-        sales,
-        "id_cliente",
-        _count="count(*)",
-        _spent=total("receita"),
-        primeira_compra="min(data_venda)",
-        ultima_compra="max(data_venda)",
+    purchases = sales.groupBy("id_cliente").agg(
+        F.count("*").alias("total_compras"),
+        total("receita").alias("receita"),
+        F.min("data_venda").alias("primeira_compra"),
+        F.max("data_venda").alias("ultima_compra"),
     )
-    return project(
-        customers.join(purchases, "id_cliente", "left"),
-        "* EXCEPT (_count, _spent)",
-        total_compras="coalesce(_count, 0)",
-        receita=amount("coalesce(_spent, 0)"),
-        ticket_medio=per("_spent", "_count"),
-        segmento_cliente=segment("coalesce(_spent, 0)", policy.segments),
+    return (
+        customers.join(purchases, "id_cliente", "left")
+        .withColumns({name: or_zero(name) for name in ("total_compras", "receita")})
+        .withColumn("ticket_medio", per("receita", "total_compras"))
+        .withColumn("segmento_cliente", segment(policy.segments))
     )
 
 
 def rank_customers(totals: DataFrame) -> DataFrame:
     """Rank all customers by revenue."""
-    return Ordered.by(totals, *CUSTOMER_ORDER).rank("ranking_receita").rows
+    return Ordered.by(totals, by_revenue("id_cliente")).rank("ranking_receita").rows
 
 
-def with_product(sales: DataFrame, products: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def with_product(
+    sales: DataFrame, products: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
     """Every sale with its product's attributes or their labels. For `profile` see `lookup`."""
-    attributes = project(products, "id_produto", *PRODUCT_ATTRIBUTES)
+    attributes = products.select("id_produto", *PRODUCT_ATTRIBUTES)
     joined = lookup(sales, attributes, "id_produto", spread_by=["id_venda"], profile=profile)
     return label_unregistered(joined)
 
 
-def with_customer(sales: DataFrame, segments: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def with_customer(
+    sales: DataFrame, segments: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
     """Every sale with its customer's attributes, null for an unknown customer."""
-    attributes = project(segments, "id_cliente", *CUSTOMER_ATTRIBUTES)
+    attributes = segments.select("id_cliente", *CUSTOMER_ATTRIBUTES)
     return lookup(sales, attributes, "id_cliente", spread_by=["id_venda"], profile=profile)
 
 
-def mean_price(price: str) -> str:
-    """Aggregate: the mean of the non-null prices in cents. `avg` would pass through doubles."""
-    return f"CAST({per(f'sum({price})', f'count({price})')} AS {PRICE})"
-
-
-def price_class(own: str, lowest: str, mean: str, highest: str) -> str:
+def price_class(own: str, lowest: str, mean: str, highest: str) -> Column:
     """Where our price stands. Beating every competitor outranks the comparison with the mean."""
-    conditions = {
-        "MAIS_CARO_QUE_TODOS": f"{own} > {highest}",
-        "MAIS_BARATO_QUE_TODOS": f"{own} < {lowest}",
-        "ACIMA_DA_MEDIA": f"{own} > {mean}",
-        "ABAIXO_DA_MEDIA": f"{own} < {mean}",
-    }
-    return first_that_holds(conditions, "NA_MEDIA")
+    ours = F.col(own)
+    cases = [
+        (ours > F.col(highest), "MAIS_CARO_QUE_TODOS"),
+        (ours < F.col(lowest), "MAIS_BARATO_QUE_TODOS"),
+        (ours > F.col(mean), "ACIMA_DA_MEDIA"),
+        (ours < F.col(mean), "ABAIXO_DA_MEDIA"),
+    ]
+    return first_that_holds(cases, "NA_MEDIA")
 
 
-def price_comparison(
-    catalogue: DataFrame, quotes: DataFrame, policy: Policy, **extra_aggregates: str
-) -> DataFrame:
+def price_comparison(catalogue: DataFrame, quotes: DataFrame, policy: Policy) -> DataFrame:
     """Our price against the market, for every registered product that has a quote."""
     lowest, mean, highest = (f"preco_{kind}_concorrentes" for kind in ("minimo", "medio", "maximo"))
-    market = summarise(
-        quotes,
-        "id_produto",
-        **{
-            lowest: "min(preco_concorrente)",
-            mean: mean_price("preco_concorrente"),
-            highest: "max(preco_concorrente)",
-        },
-        total_concorrentes="count(nome_concorrente)",
-        **extra_aggregates,
+    market = quotes.groupBy("id_produto").agg(
+        F.min("preco_concorrente").alias(lowest),
+        mean_price("preco_concorrente").alias(mean),
+        F.max("preco_concorrente").alias(highest),
+        F.count("nome_concorrente").alias("total_concorrentes"),
+        F.max("data_coleta").alias("ultima_coleta"),
     )
-    ours = project(
-        catalogue, "id_produto", "nome_produto", "categoria", "marca", nosso_preco="preco_atual"
+    ours = catalogue.selectExpr(
+        "id_produto", "nome_produto", "categoria", "marca", "preco_atual AS nosso_preco"
     )
-    return project(
-        ours.join(market, "id_produto"),
-        "*",
-        diferenca_pct_vs_media=percent_gap("nosso_preco", mean),
-        diferenca_pct_vs_minimo=percent_gap("nosso_preco", lowest),
-        classificacao_preco=price_class("nosso_preco", lowest, mean, highest),
-        possui_preco_suspeito=is_suspect(lowest, "nosso_preco", policy),
+    return ours.join(market, "id_produto").withColumns(
+        {
+            "diferenca_pct_vs_media": percent_gap("nosso_preco", mean),
+            "diferenca_pct_vs_minimo": percent_gap("nosso_preco", lowest),
+            "classificacao_preco": price_class("nosso_preco", lowest, mean, highest),
+            "possui_preco_suspeito": is_suspect(lowest, "nosso_preco", policy),
+        }
     )
 
 
 def price_position(comparison: DataFrame, sales: DataFrame) -> DataFrame:
     """Add what each compared product has sold, 0 if nothing."""
-    sold = summarise(sales, "id_produto", _revenue=total("receita"), _units="sum(quantidade)")
-    return project(
-        comparison.join(sold, "id_produto", "left"),
-        "* EXCEPT (_revenue, _units)",
-        receita=amount("coalesce(_revenue, 0)"),
-        itens_vendidos="coalesce(_units, 0)",
-    )
+    sold = sales.groupBy("id_produto").agg(*_sales_totals()).drop("total_vendas")
+    zero_if_unsold = {name: or_zero(name) for name in ("receita", "itens_vendidos")}
+    return comparison.join(sold, "id_produto", "left").withColumns(zero_if_unsold)

@@ -5,11 +5,13 @@ aside, or stops its table in strict mode. WARN rules describe doubtful rows and
 silver: such a row keeps its revenue and is only marked and counted.
 """
 
-from balcao.functions.literals import one_of
-from balcao.functions.money import is_price
 from balcao.operators.expectations import Action, Rule
 from balcao.vocabulary import CHANNELS
 
+# The doubles that round to 0.01 up to 99,999,999.99, which leaves out NaN and infinity. Testing the
+# raw value lets the filter reach the Parquet scan.
+_IS_PRICE = "{0} >= 0.005D AND {0} < 99999999.995D"
+
 SALE_RULES = (
     Rule("id_venda_preenchido", "id_venda IS NOT NULL"),
     Rule("data_venda_preenchida", "data_venda IS NOT NULL"),
@@ -18,8 +20,8 @@ SALE_RULES = (
     Rule("quantidade_preenchida", "quantidade IS NOT NULL"),
     Rule("preco_unitario_preenchido", "preco_unitario IS NOT NULL"),
     Rule("quantidade_positiva", "quantidade > 0"),
-    Rule("preco_unitario_positivo", is_price("preco_unitario")),
-    Rule("canal_venda_valido", one_of("canal_venda", CHANNELS)),
+    Rule("preco_unitario_positivo", _IS_PRICE.format("preco_unitario")),
+    Rule("canal_venda_valido", f"canal_venda IN {tuple(CHANNELS)}"),
 )
 SALE_WARNINGS = (
     Rule("produto_cadastrado", "produto_cadastrado", Action.WARN),
@@ -28,7 +30,7 @@ SALE_WARNINGS = (
 
 PRODUCT_RULES = (
     Rule("id_produto_preenchido", "id_produto IS NOT NULL"),
-    Rule("preco_atual_positivo", is_price("preco_atual")),
+    Rule("preco_atual_positivo", _IS_PRICE.format("preco_atual")),
 )
 PRODUCT_WARNINGS = (
     Rule("marca_consistente_com_nome", "NOT marca_divergente_do_nome", Action.WARN),
@@ -41,6 +43,6 @@ CUSTOMER_RULES = (
 
 QUOTE_RULES = (
     Rule("id_produto_preenchido", "id_produto IS NOT NULL"),
-    Rule("preco_concorrente_positivo", is_price("preco_concorrente")),
+    Rule("preco_concorrente_positivo", _IS_PRICE.format("preco_concorrente")),
 )
 QUOTE_WARNINGS = (Rule("preco_plausivel", "NOT preco_suspeito", Action.WARN),)

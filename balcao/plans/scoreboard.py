@@ -1,11 +1,12 @@
 """The scoreboard of tolerated data problems: one pass over each silver table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from balcao.functions.literals import literal
-from balcao.functions.money import amount, total
+from balcao.functions.columns import as_rows
+from balcao.functions.money import amount, or_zero
 from balcao.functions.text import has_honorific
-from balcao.operators.frames import as_rows, summarise, union_all
+from balcao.operators.frames import union_all
 from balcao.policy import Policy
 from balcao.vocabulary import HONORIFICS, SEVERITIES
 
@@ -21,74 +22,76 @@ HOMONYM = "Produto com nome igual ao de outro produto"
 HONORIFIC = "Nome de cliente com pronome de tratamento"
 
 
-def problem(name: str, table: str, severity: str, rows: str, revenue: str = "NULL") -> dict[str, str]:
-    """A scoreboard row, given expressions for the rows and the revenue that the problem affects."""
+def _problem(
+    name: str, severity: str, rows: Column, revenue: Column | None = None
+) -> dict[str, Column]:
+    """A scoreboard row, from aggregates of the rows and the revenue that the problem affects."""
     return {
-        "regra": literal(name),
-        "tabela": literal(table),
-        "severidade": literal(severity),
-        "linhas_afetadas": f"coalesce({rows}, 0)",
-        "receita_afetada": amount(revenue),
+        "regra": F.lit(name),
+        "severidade": F.lit(severity),
+        "linhas_afetadas": or_zero(rows),
+        "receita_afetada": amount(F.lit(revenue)),
     }
 
 
+def _score(table: str, rows: DataFrame, *problems: dict[str, Column]) -> DataFrame:
+    return rows.agg(as_rows(problems)).withColumn("tabela", F.lit(table))
+
+
 def _sale_problems(sales: DataFrame) -> DataFrame:
-    counts = summarise(
-        sales,
-        unregistered="count_if(NOT produto_cadastrado)",
-        unregistered_revenue=total("IF(produto_cadastrado, NULL, receita)"),
-        early="count_if(venda_antes_do_cadastro)",
-        early_revenue=total("IF(venda_antes_do_cadastro, receita, NULL)"),
-    )
+    flags = {
+        UNREGISTERED_SALE: ~F.col("produto_cadastrado"),
+        EARLY_SALE: F.col("venda_antes_do_cadastro"),
+    }
     problems = [
-        problem(UNREGISTERED_SALE, "silver.vendas", ALERT, "unregistered", "unregistered_revenue"),
-        problem(EARLY_SALE, "silver.vendas", ALERT, "early", "early_revenue"),
+        _problem(name, ALERT, F.count_if(flag), F.sum(F.when(flag, F.col("receita"))))
+        for name, flag in flags.items()
     ]
-    return counts.selectExpr(as_rows(problems))
+    return _score("silver.vendas", sales, *problems)
 
 
 def _quote_problems(quotes: DataFrame, policy: Policy) -> DataFrame:
-    per_product = summarise(
-        quotes, "id_produto", suspect="count_if(preco_suspeito)", named="count(nome_concorrente)"
-    )
-    counts = summarise(
-        per_product, suspects="sum(suspect)", thin=f"count_if(named < {policy.expected_competitors})"
+    per_product = quotes.groupBy("id_produto").agg(
+        F.count_if("preco_suspeito").alias("suspects"), F.count("nome_concorrente").alias("named")
     )
     suspect = SUSPECT_QUOTE.format(percent=float(100 * policy.suspect_ratio))
     thin = THIN_COVERAGE.format(competitors=policy.expected_competitors)
-    problems = [
-        problem(suspect, "silver.preco_competidores", ALERT, "suspects"),
-        problem(thin, "silver.preco_competidores", INFORMATIVE, "thin"),
-    ]
-    return counts.selectExpr(as_rows(problems))
+    return _score(
+        "silver.preco_competidores",
+        per_product,
+        _problem(suspect, ALERT, F.sum("suspects")),
+        _problem(thin, INFORMATIVE, F.count_if(F.col("named") < policy.expected_competitors)),
+    )
 
 
 def _product_problems(products: DataFrame) -> DataFrame:
-    per_name = summarise(
-        products, "nome_produto", sharing="count(*)", citing="count_if(marca_divergente_do_nome)"
+    per_name = products.groupBy("nome_produto").agg(
+        F.count("*").alias("sharing"), F.count_if("marca_divergente_do_nome").alias("citing")
+    )
+    sharing = F.col("sharing")
+    return _score(
+        "silver.produtos",
+        per_name,
+        _problem(FOREIGN_BRAND, ALERT, F.sum("citing")),
+        _problem(HOMONYM, INFORMATIVE, F.sum(F.when(sharing > 1, sharing))),
     )
-    counts = summarise(per_name, mismatches="sum(citing)", homonyms="sum(IF(sharing > 1, sharing, 0))")
-    problems = [
-        problem(FOREIGN_BRAND, "silver.produtos", ALERT, "mismatches"),
-        problem(HOMONYM, "silver.produtos", INFORMATIVE, "homonyms"),
-    ]
-    return counts.selectExpr(as_rows(problems))
 
 
 def _customer_problems(customers: DataFrame) -> DataFrame:
-    counts = summarise(customers, titled=f"count_if({has_honorific('nome_original', HONORIFICS)})")
-    return counts.selectExpr(as_rows([problem(HONORIFIC, "silver.clientes", CORRECTED, "titled")]))
+    titled = F.count_if(has_honorific("nome_original", HONORIFICS))
+    return _score("silver.clientes", customers, _problem(HONORIFIC, CORRECTED, titled))
 
 
 def scoreboard(
     sales: DataFrame, quotes: DataFrame, products: DataFrame, customers: DataFrame, policy: Policy
 ) -> DataFrame:
     """Seven rows, one per problem, from the four flagged silver tables."""
-    return union_all(
-        [
-            _sale_problems(sales),
-            _quote_problems(quotes, policy),
-            _product_problems(products),
-            _customer_problems(customers),
-        ]
+    problems = [
+        _sale_problems(sales),
+        _quote_problems(quotes, policy),
+        _product_problems(products),
+        _customer_problems(customers),
+    ]
+    return union_all(problems).select(
+        "regra", "tabela", "severidade", "linhas_afetadas", "receita_afetada"
     )

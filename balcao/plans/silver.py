@@ -6,16 +6,15 @@ that need a join. Work that does not use the flags starts from the first and sav
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from balcao.functions.dates import parse_utc, weekday_name
 from balcao.functions.labels import tier
-from balcao.functions.literals import literal
 from balcao.functions.money import amount, to_price
 from balcao.functions.text import strip_honorific, title_name
 from balcao.operators.dedupe import keep_greatest
 from balcao.operators.expectations import valid
-from balcao.operators.frames import project
 from balcao.operators.joins import lookup
 from balcao.operators.phrases import find_phrases
 from balcao.plans.rules import CUSTOMER_RULES, PRODUCT_RULES, QUOTE_RULES, SALE_RULES
@@ -32,39 +31,45 @@ SALE_PRECEDENCE = (
     "preco_unitario",
 )
 PRODUCT_PRECEDENCE = ("data_criacao", "preco_atual", "nome_recebido", "categoria", "marca")
-CUSTOMER_PRECEDENCE = ("data_cadastro", "nome_cliente", "sigla", "pais")
+CUSTOMER_PRECEDENCE = ("data_cadastro", "nome_original", "estado", "pais")
 QUOTE_KEY = ("id_produto", "nome_concorrente")
 QUOTE_PRECEDENCE = ("data_coleta", "preco_concorrente")
 
-REVENUE = amount("quantidade * preco_unitario")
-CALENDAR = {
-    "data": "CAST(data_venda AS DATE)",
-    "hora": "hour(data_venda)",
-    "dia_semana_num": "dayofweek(data_venda)",
-    "dia_semana": weekday_name("data_venda", WEEKDAYS),
-}
-SOLD_BEFORE_CREATION = "coalesce(data_venda < data_criacao, FALSE)"
+
+def revenue() -> Column:
+    """What a sale brought in, exact to the cent."""
+    return amount(F.col("quantidade") * F.col("preco_unitario"))
+
+
+def weekday_columns(day: str) -> dict[str, Column]:
+    """The number and the name of a day's weekday."""
+    return {"dia_semana_num": F.dayofweek(day), "dia_semana": weekday_name(day, WEEKDAYS)}
+
+
+def calendar_columns() -> dict[str, Column]:
+    """The date, hour and weekday of a sale."""
+    day_and_hour = {"data": F.to_date("data_venda"), "hora": F.hour("data_venda")}
+    return day_and_hour | weekday_columns("data_venda")
+
+
+def sold_before_creation() -> Column:
+    """Whether a sale precedes its product's creation; false if that date is unknown."""
+    return F.coalesce(F.col("data_venda") < F.col("data_criacao"), F.lit(False))
 
 
 def sale_versions(raw: DataFrame, *carried: str) -> DataFrame:
     """The valid rows of a sales export or delivery, repeats included, with prices in cents."""
-    return project(
-        valid(raw, SALE_RULES),
-        "id_venda",
-        *SALE_PRECEDENCE[:-1],
-        f"{to_price('preco_unitario')} AS preco_unitario",
-        *carried,
+    return (
+        valid(raw, SALE_RULES)
+        .select("id_venda", *SALE_PRECEDENCE, *carried)
+        .withColumn("preco_unitario", to_price("preco_unitario"))
     )
 
 
 def sale_lines(raw: DataFrame) -> DataFrame:
     """One row per sale, with its revenue and calendar columns."""
-    return project(
-        keep_greatest(sale_versions(raw), ["id_venda"], SALE_PRECEDENCE),
-        "*",
-        receita=REVENUE,
-        **CALENDAR,
-    )
+    sales = keep_greatest(sale_versions(raw), ["id_venda"], SALE_PRECEDENCE)
+    return sales.withColumns({"receita": revenue(), **calendar_columns()})
 
 
 def flag_sales(
@@ -77,94 +82,92 @@ def flag_sales(
 
     `carried` names catalogue columns to bring along in the same join; for `profile` see `lookup`.
     """
-    products = project(catalogue, "id_produto", "data_criacao", *carried, _found="TRUE")
-    joined = lookup(lines, products, "id_produto", spread_by=["id_venda"], profile=profile)
-    return project(
-        joined,
-        "* EXCEPT (_found, data_criacao)",
-        produto_cadastrado="_found IS NOT NULL",
-        venda_antes_do_cadastro=SOLD_BEFORE_CREATION,
+    products = catalogue.select("id_produto", "data_criacao", *carried, F.lit(True).alias("_found"))
+    return (
+        lookup(lines, products, "id_produto", spread_by=["id_venda"], profile=profile)
+        .withColumn("produto_cadastrado", F.isnotnull("_found"))
+        .withColumn("venda_antes_do_cadastro", sold_before_creation())
+        .drop("_found", "data_criacao")
     )
 
 
 def product_versions(raw: DataFrame, *carried: str) -> DataFrame:
     """The valid rows of a catalogue export or delivery. `nome_recebido` is the untrimmed name."""
-    return project(
-        valid(raw, PRODUCT_RULES),
+    return valid(raw, PRODUCT_RULES).select(
         "id_produto",
+        F.col("nome_produto").alias("nome_recebido"),
         "categoria",
         "marca",
+        to_price("preco_atual").alias("preco_atual"),
         "data_criacao",
         *carried,
-        nome_recebido="nome_produto",
-        preco_atual=to_price("preco_atual"),
     )
 
 
-def describe_products(versions: DataFrame, policy: Policy) -> DataFrame:
-    """Add the trimmed name and the price tier to product versions."""
+def product_descriptions(policy: Policy) -> dict[str, Column]:
+    """The trimmed name and the price tier of a product version."""
     limits = {"PREMIUM": policy.premium_above, "MEDIO": policy.medium_above}
-    return project(
-        versions,
-        "*",
-        nome_produto="trim(nome_recebido)",
-        faixa_preco=tier("preco_atual", limits, "BASICO", inclusive=False),
-    )
+    return {
+        "nome_produto": F.trim("nome_recebido"),
+        "faixa_preco": tier("preco_atual", limits, "BASICO", inclusive=False),
+    }
 
 
 def catalogue(raw: DataFrame, policy: Policy) -> DataFrame:
     """One row per product, with its price tier."""
-    kept = keep_greatest(product_versions(raw), ["id_produto"], PRODUCT_PRECEDENCE)
-    return describe_products(kept, policy).drop("nome_recebido")
+    products = keep_greatest(product_versions(raw), ["id_produto"], PRODUCT_PRECEDENCE)
+    return products.withColumns(product_descriptions(policy)).drop("nome_recebido")
 
 
 def foreign_brands(products: DataFrame) -> DataFrame:
-    """One row per product and other catalogue brand (`marca_citada`) that its name cites."""
-    brands = project(products.where("trim(marca) <> ''"), marca_citada="lower(marca)")
-    named = project(products, "id_produto", _name="lower(nome_produto)", _own="lower(marca)")
-    cited = find_phrases(named, ["id_produto"], "_name", brands, "marca_citada")
-    return project(cited.where("marca_citada <> _own"), "id_produto", "marca_citada")
+    """One row for every time that a product's name cites another catalogue brand."""
+    brands = products.where(F.trim("marca") != "").select(F.lower("marca").alias("marca_citada"))
+    names = products.select(
+        "id_produto", F.lower("nome_produto").alias("name"), F.lower("marca").alias("own")
+    )
+    cited = find_phrases(names, ["id_produto"], "name", brands, "marca_citada")
+    return cited.where("marca_citada <> own").select("id_produto", "marca_citada")
 
 
 def flag_products(products: DataFrame) -> DataFrame:
     """Mark the products whose name cites a brand other than their own."""
-    citing = project(foreign_brands(products), "id_produto", _cites="TRUE").distinct()
-    return project(
-        products.join(citing, "id_produto", "left"),
-        "* EXCEPT (_cites)",
-        marca_divergente_do_nome="_cites IS NOT NULL",
+    citations = foreign_brands(products).groupBy("id_produto").count()
+    return (
+        products.join(citations, "id_produto", "left")
+        .withColumn("marca_divergente_do_nome", F.isnotnull("count"))
+        .drop("count")
     )
 
 
 def locate_customers(raw: DataFrame, states: DataFrame) -> DataFrame:
     """Every raw customer row with its cleaned state code (`sigla`), state name and region."""
-    places = project(states, "sigla", nome_estado="nome", regiao="regiao_nome")
-    coded = project(raw, "*", sigla="upper(trim(estado))")
+    places = states.selectExpr("sigla", "nome AS nome_estado", "regiao_nome AS regiao")
+    coded = raw.withColumn("sigla", F.upper(F.trim("estado")))
     return lookup(coded, places, "sigla", spread_by=["id_cliente"])
 
 
 def customers(located: DataFrame) -> DataFrame:
     """One row per customer, with the name cleaned for display and the original kept beside it."""
-    return project(
-        keep_greatest(valid(located, CUSTOMER_RULES), ["id_cliente"], CUSTOMER_PRECEDENCE),
+    versions = valid(located, CUSTOMER_RULES).select(
         "id_cliente",
+        F.col("nome_cliente").alias("nome_original"),
+        F.col("sigla").alias("estado"),
         "nome_estado",
         "regiao",
         "pais",
         "data_cadastro",
-        estado="sigla",
-        nome_original="nome_cliente",
-        nome_cliente=title_name(strip_honorific("nome_cliente", HONORIFICS), NAME_PARTICLES),
     )
+    name = title_name(strip_honorific("nome_original", HONORIFICS), NAME_PARTICLES)
+    kept = keep_greatest(versions, ["id_cliente"], CUSTOMER_PRECEDENCE)
+    return kept.withColumn("nome_cliente", name)
 
 
 def quote_versions(raw: DataFrame) -> DataFrame:
     """The valid competitor prices, repeats included. An unreadable time becomes null."""
-    return project(
-        valid(raw, QUOTE_RULES),
+    return valid(raw, QUOTE_RULES).select(
         *QUOTE_KEY,
-        preco_concorrente=to_price("preco_concorrente"),
-        data_coleta=parse_utc("data_coleta"),
+        to_price("preco_concorrente").alias("preco_concorrente"),
+        parse_utc("data_coleta").alias("data_coleta"),
     )
 
 
@@ -173,16 +176,16 @@ def quotes(raw: DataFrame) -> DataFrame:
     return keep_greatest(quote_versions(raw), QUOTE_KEY, QUOTE_PRECEDENCE)
 
 
-def is_suspect(quote: str, own_price: str, policy: Policy) -> str:
+def is_suspect(quote: str, own_price: str, policy: Policy) -> Column:
     """Whether a competitor's price is implausibly far below ours, in exact decimals."""
-    return f"coalesce({quote} < {literal(policy.suspect_ratio)} * {own_price}, FALSE)"
+    return F.coalesce(F.col(quote) < F.col(own_price) * policy.suspect_ratio, F.lit(False))
 
 
 def price_quotes(quotes: DataFrame, catalogue: DataFrame, policy: Policy) -> DataFrame:
-    """Every quote with its suspect flag, our price and the category; null if not registered."""
-    ours = project(catalogue, "id_produto", "preco_atual", "categoria")
-    return project(
-        quotes.join(ours, "id_produto", "left"),
-        "*",
-        preco_suspeito=is_suspect("preco_concorrente", "preco_atual", policy),
-    )
+    """Every quote with its suspect flag, our price and the category; null if not registered.
+
+    A product has one quote per competitor by now, so no key of this join is hot.
+    """
+    ours = catalogue.select("id_produto", "preco_atual", "categoria")
+    suspect = is_suspect("preco_concorrente", "preco_atual", policy)
+    return quotes.join(ours, "id_produto", "left").withColumn("preco_suspeito", suspect)

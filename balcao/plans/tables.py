@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Container, Mapping
+from collections.abc import Callable, Mapping
 from functools import cache, cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +12,18 @@ from balcao.operators.schemas import flatten_structs
 from balcao.plans import gold, silver
 from balcao.plans.scoreboard import scoreboard
 from balcao.policy import DEFAULT_POLICY, Policy
-from balcao.sources.exports import read_export
+from balcao.sources.exports import CONTROL_COLUMNS, read_export
 from balcao.sources.warehouse import Warehouse
 
-Reader = Callable[[str], DataFrame]
 
-
-class _Everything:
-    def __contains__(self, name: object) -> bool:
-        return True
-
-
-def _held_by(table: str) -> Callable[[Callable[[Tables], DataFrame]], cached_property]:
-    """Declare a plan whose rows and columns are all found in `table`, if that is stored."""
+def _stored_in(table: str) -> Callable[[Callable[[Tables], DataFrame]], cached_property]:
+    """Declare a plan that need not run if `table`, which has all its rows and columns, is stored."""
 
     def declare(derive: Callable[[Tables], DataFrame]) -> cached_property:
         @wraps(derive)
         def resolve(tables: Tables) -> DataFrame:
-            return tables._read_stored(table) if table in tables._stored else derive(tables)
+            stored = tables.stored(table)
+            return derive(tables) if stored is None else stored
 
         return cached_property(resolve)
 
@@ -37,36 +31,45 @@ def _held_by(table: str) -> Callable[[Callable[[Tables], DataFrame]], cached_pro
 
 
 class Tables:
-    """The shop's tables as lazy DataFrames.
+    """The shop's tables as DataFrames.
 
     Several properties are narrower forms of one table: `sale_lines` is `sales` without its flags,
     and `customer_totals` is `customer_segments` without its rank. In a warehouse both forms read
     the same files. From the exports, the narrower one saves a join or a sort, so ask for the
     narrowest that has the columns you need.
+
+    Attributes:
+        raw: Gives an export by name, such as "vendas".
+        policy: The business thresholds.
+        stored: Gives a silver or gold table by name, or None if it has to be derived.
     """
 
     def __init__(
         self,
-        read_raw: Reader,
+        raw: Callable[[str], DataFrame],
         policy: Policy = DEFAULT_POLICY,
-        stored: Container[str] = (),
-        read_stored: Reader | None = None,
+        stored: Callable[[str], DataFrame | None] = lambda name: None,
     ) -> None:
-        self.raw = cache(read_raw)
+        self.raw = cache(raw)
         self.policy = policy
-        self._stored = stored
-        self._read_stored = read_stored
+        self.stored = cache(stored)
 
     @classmethod
-    def from_exports(cls, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> Tables:
+    def from_exports(
+        cls, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
+    ) -> Tables:
         """Derive everything from a folder of raw exports."""
         return cls(lambda name: read_export(spark, folder, name), policy)
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> Tables:
         """Read everything from a warehouse, each table in the version first asked for."""
-        read = cache(lambda name: warehouse[name].read())
-        return cls(lambda name: read(f"bronze.{name}"), policy, _Everything(), read)
+        as_delivered = {stored: name for name, stored in CONTROL_COLUMNS.items()}
+        return cls(
+            lambda name: warehouse[f"bronze.{name}"].read().withColumnsRenamed(as_delivered),
+            policy,
+            lambda name: warehouse[name].read(),
+        )
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Tables:
@@ -77,16 +80,18 @@ class Tables:
             return cls.from_warehouse(source)
         return cls.from_exports(spark, os.fspath(source))
 
-    def built_on(self, stored: Mapping[str, DataFrame]) -> Tables:
+    def built_on(self, stored: Mapping[str, DataFrame | None]) -> Tables:
         """The same raw data and policy, with just these tables taken as stored."""
-        return Tables(self.raw, self.policy, stored, stored.__getitem__)
+        return Tables(self.raw, self.policy, stored.get)
 
-    @_held_by("silver.produtos")
+    @_stored_in("silver.produtos")
     def catalogue(self) -> DataFrame:
+        """One row per product, without the brand flag."""
         return silver.catalogue(self.raw("produtos"), self.policy)
 
-    @_held_by("silver.produtos")
+    @_stored_in("silver.produtos")
     def products(self) -> DataFrame:
+        """One row per product."""
         return silver.flag_products(self.catalogue)
 
     @cached_property
@@ -94,97 +99,114 @@ class Tables:
         """The raw customers, invalid ones included, with the region that their rules test."""
         return silver.locate_customers(self.raw("clientes"), flatten_structs(self.raw("estados")))
 
-    @_held_by("silver.clientes")
+    @_stored_in("silver.clientes")
     def customers(self) -> DataFrame:
+        """One row per customer."""
         return silver.customers(self.located_customers)
 
-    @_held_by("silver.preco_competidores")
+    @_stored_in("silver.preco_competidores")
     def quotes(self) -> DataFrame:
+        """One price per product and competitor, without the suspect flag."""
         return silver.quotes(self.raw("preco_competidores"))
 
     @cached_property
     def priced_quotes(self) -> DataFrame:
         """The flagged quotes with our price and the category beside them."""
-        return silver.price_quotes(self.quotes.drop("preco_suspeito"), self.catalogue, self.policy)
+        return silver.price_quotes(self.quotes, self.catalogue, self.policy)
 
-    @_held_by("silver.preco_competidores")
+    @_stored_in("silver.preco_competidores")
     def competitor_prices(self) -> DataFrame:
+        """One price per product and competitor."""
         return self.priced_quotes.drop("preco_atual", "categoria")
 
-    @_held_by("silver.vendas")
+    @_stored_in("silver.vendas")
     def sale_profile(self) -> DataFrame:
         """The cheapest rows in which to look for hot products and customers."""
         return self.raw("vendas")
 
-    @_held_by("silver.vendas")
+    @_stored_in("silver.vendas")
     def sale_lines(self) -> DataFrame:
+        """One row per sale, without the catalogue flags."""
         return silver.sale_lines(self.raw("vendas"))
 
-    @_held_by("silver.vendas")
+    @_stored_in("silver.vendas")
     def sales(self) -> DataFrame:
+        """One row per sale."""
         return silver.flag_sales(self.sale_lines, self.catalogue, profile=self.sale_profile)
 
-    @_held_by("gold.vendas_temporais")
+    @_stored_in("gold.vendas_temporais")
     def time_channel(self) -> DataFrame:
+        """One row per date, hour and channel."""
         return gold.time_channel(self.sale_lines)
 
-    @_held_by("gold.vendas_produtos")
+    @_stored_in("gold.vendas_produtos")
     def product_labels(self) -> DataFrame:
         """The attributes of at least every registered product that has been sold."""
         return self.catalogue
 
-    @_held_by("gold.vendas_produtos")
+    @_stored_in("gold.vendas_produtos")
     def product_totals(self) -> DataFrame:
+        """One row per sold product, without the ranks."""
         return gold.product_totals(self.sale_lines, self.catalogue)
 
-    @_held_by("gold.vendas_produtos")
+    @_stored_in("gold.vendas_produtos")
     def product_sales(self) -> DataFrame:
+        """One row per sold product."""
         return gold.rank_products(self.product_totals)
 
-    @_held_by("gold.clientes_segmentacao")
+    @_stored_in("gold.clientes_segmentacao")
     def customer_regions(self) -> DataFrame:
+        """Each customer's name, state and region."""
         return self.customers.drop("nome_original", "pais", "data_cadastro")
 
-    @_held_by("gold.clientes_segmentacao")
+    @_stored_in("gold.clientes_segmentacao")
     def customer_totals(self) -> DataFrame:
+        """Each customer's totals and segment, without the rank."""
         return gold.customer_totals(self.sale_lines, self.customer_regions, self.policy)
 
-    @_held_by("gold.clientes_segmentacao")
+    @_stored_in("gold.clientes_segmentacao")
     def customer_segments(self) -> DataFrame:
+        """Each customer's totals, segment and rank."""
         return gold.rank_customers(self.customer_totals)
 
-    @_held_by("gold.vendas_detalhadas")
+    @_stored_in("gold.vendas_detalhadas")
     def reported_sales(self) -> DataFrame:
         """`sale_lines` as published to readers, where a period filter skips other dates."""
         return self.sale_lines
 
-    @_held_by("gold.vendas_detalhadas")
+    @_stored_in("gold.vendas_detalhadas")
     def sales_with_product(self) -> DataFrame:
-        if "silver.vendas" in self._stored:
+        """Each sale with its flags and its product's attributes."""
+        if self.stored("silver.vendas") is not None:
             return gold.with_product(self.sales, self.catalogue)
         flagged = silver.flag_sales(
             self.sale_lines, self.catalogue, gold.PRODUCT_ATTRIBUTES, self.sale_profile
         )
         return gold.label_unregistered(flagged)
 
-    @_held_by("gold.vendas_detalhadas")
+    @_stored_in("gold.vendas_detalhadas")
     def sales_with_customer(self) -> DataFrame:
+        """Each sale with its customer's attributes and segment."""
         return gold.with_customer(self.sale_lines, self.customer_totals, self.sale_profile)
 
-    @_held_by("gold.vendas_detalhadas")
+    @_stored_in("gold.vendas_detalhadas")
     def sales_wide(self) -> DataFrame:
+        """Each sale with its flags, product, customer and segment."""
         return gold.with_customer(self.sales_with_product, self.customer_totals, self.sale_profile)
 
-    @_held_by("gold.precos_competitividade")
+    @_stored_in("gold.precos_competitividade")
     def price_comparison(self) -> DataFrame:
-        return gold.price_comparison(self.catalogue, self.quotes, self.policy)
+        """Each monitored product against the market, without what it has sold."""
+        return gold.price_comparison(self.catalogue, self.quotes, self.policy).drop("ultima_coleta")
 
-    @_held_by("gold.precos_competitividade")
+    @_stored_in("gold.precos_competitividade")
     def price_position(self) -> DataFrame:
+        """Each monitored product against the market."""
         return gold.price_position(self.price_comparison, self.sale_lines)
 
-    @_held_by("gold.qualidade_dados")
+    @_stored_in("gold.qualidade_dados")
     def scoreboard(self) -> DataFrame:
+        """One row per tolerated data problem."""
         return scoreboard(
             self.sales, self.competitor_prices, self.products, self.customers, self.policy
         )

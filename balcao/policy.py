@@ -1,7 +1,10 @@
 """The business thresholds that the tables, checks and reports share."""
 
+from __future__ import annotations
+
+import tomllib
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 
@@ -20,6 +23,11 @@ class Period:
     def days(self) -> int:
         return (self.end - self.start).days + 1
 
+    @property
+    def previous(self) -> Period:
+        """The period of the same length that ends the day before this one starts."""
+        return Period(self.start - timedelta(self.days), self.start - timedelta(1))
+
 
 @dataclass(frozen=True)
 class SegmentLimits:
@@ -57,5 +65,21 @@ class Policy:
     unregistered_tolerance: Decimal = Decimal("0.01")
     brand_mismatch_tolerance: Decimal = Decimal("0.10")
 
+    @classmethod
+    def from_toml(cls, text: str) -> Policy:
+        """The defaults with the attributes that a TOML document sets.
+
+        Raises:
+            ValueError: The document is malformed or names an unknown attribute.
+        """
+        settings = tomllib.loads(text, parse_float=Decimal)
+        try:
+            for name, table in (("period", Period), ("segments", SegmentLimits)):
+                if name in settings:
+                    settings[name] = table(**settings[name])
+            return cls(**settings)
+        except TypeError as error:
+            raise ValueError(f"not a policy: {error}") from error
+
 
 DEFAULT_POLICY = Policy()

@@ -1,107 +1,52 @@
 """Audits: the rows behind each data problem, for the people who can correct them at the source."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from balcao.functions.labels import position_in
-from balcao.functions.literals import literal
-from balcao.functions.money import amount, percent, total, total_or_zero
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from balcao.functions.money import or_zero, total
 from balcao.functions.text import listed, null_as_value
 from balcao.operators.dedupe import key_repetition
-from balcao.operators.frames import project, summarise, union_all
+from balcao.operators.frames import union_all
 from balcao.operators.joins import lookup
-from balcao.operators.ranking import place
 from balcao.plans import silver
+from balcao.plans.declarations import SILVER
 from balcao.plans.tables import Source, Tables
-from balcao.vocabulary import SEVERITIES
-
-# The columns that are meant to identify a row of each export.
-EXPORT_KEYS = {
-    "vendas": ("id_venda",),
-    "produtos": ("id_produto",),
-    "clientes": ("id_cliente",),
-    "preco_competidores": silver.QUOTE_KEY,
-}
-
-
-def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Repeated keys in each raw export, telling harmless copies from conflicting versions."""
-    tables = Tables.of(spark, source)
-
-    def audit(name: str, key: tuple[str, ...]) -> DataFrame:
-        keyed = f"{key[0]} IS NOT NULL"
-        return summarise(
-            key_repetition(tables.raw(name), key),
-            tabela=literal(name),
-            linhas="coalesce(sum(copies), 0)",
-            sem_chave=f"coalesce(sum(IF({keyed}, 0, copies)), 0)",
-            chaves=f"count_if({keyed})",
-            chaves_repetidas=f"count_if({keyed} AND copies > 1)",
-            chaves_em_conflito=f"count_if({keyed} AND versions > 1)",
-            linhas_excedentes=f"coalesce(sum(IF({keyed}, copies - 1, 0)), 0)",
-        )
-
-    return union_all(audit(name, key) for name, key in EXPORT_KEYS.items())
-
-
-def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Sales and revenue according to each layer, and how far each lies from silver."""
-    tables = Tables.of(spark, source)
 
-    def totals(name: str, rows: DataFrame, sales: str = "1", revenue: str = "receita") -> DataFrame:
-        return summarise(
-            rows,
-            fonte=literal(name),
-            vendas=f"coalesce(sum({sales}), 0)",
-            receita=total_or_zero(revenue),
-        )
 
-    layers = union_all(
-        [
-            totals("bronze_validas", silver.sale_versions(tables.raw("vendas")), "1", silver.REVENUE),
-            totals("silver", tables.sale_lines),
-            totals("so_cadastrados", tables.sales.where("produto_cadastrado")),
-            totals("vendas_temporais", tables.time_channel, "total_vendas"),
-            totals("vendas_produtos", tables.product_totals, "total_vendas"),
-            totals("clientes_segmentacao", tables.customer_totals, "total_compras"),
-            totals("vendas_detalhadas", tables.sales_wide),
-        ]
+def _repeated_keys(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    keyed, copies = F.isnotnull(key[0]), F.col("copies")
+    return key_repetition(rows, key).agg(
+        F.lit(name).alias("tabela"),
+        or_zero(F.sum(copies)).alias("linhas"),
+        or_zero(F.sum(F.when(~keyed, copies))).alias("sem_chave"),
+        F.count_if(keyed).alias("chaves"),
+        F.count_if(keyed & (copies > 1)).alias("chaves_repetidas"),
+        F.count_if(keyed & (F.col("versions") > 1)).alias("chaves_em_conflito"),
+        or_zero(F.sum(F.when(keyed, copies - 1))).alias("linhas_excedentes"),
     )
-    in_silver = "max(IF(fonte = 'silver', {}, NULL)) OVER ()".format
-    compared = project(
-        layers,
-        "*",
-        diferenca_vendas=f"vendas - {in_silver('vendas')}",
-        diferenca_receita=amount(f"receita - {in_silver('receita')}"),
-    )
-    return project(compared, "*", confere="diferenca_vendas = 0 AND diferenca_receita = 0")
 
 
-def quality_revenue_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """The scoreboard, gravest first, with the percentage of revenue that each problem affects."""
+def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Repeated keys in each raw export, telling harmless copies from conflicting versions."""
     tables = Tables.of(spark, source)
-    all_revenue = summarise(tables.time_channel, receita=total("receita")).scalar()
-    return project(
-        tables.scoreboard.withColumn("all_revenue", all_revenue),
-        "* EXCEPT (all_revenue)",
-        pct_da_receita=percent("receita_afetada", "all_revenue", decimals=2),
-        ordem=place([position_in("severidade", SEVERITIES), "linhas_afetadas DESC", "regra"]),
-    )
+    keys = {table.short_name: table.key for table in SILVER}
+    return union_all(_repeated_keys(name, tables.raw(name), key) for name, key in keys.items())
 
 
-def _mentions(rows: DataFrame, relation: str, key: str, revenue: str) -> DataFrame:
-    return summarise(rows, key, relacao=literal(relation), linhas="count(*)", receita=revenue)
+def _mentions(rows: DataFrame, relation: str, key: str, *figures: Column) -> DataFrame:
+    counted = rows.groupBy(key).agg(F.count("*").alias("linhas"), *figures)
+    return counted.withColumn("relacao", F.lit(relation))
 
 
 def _orphans(mentions: DataFrame, key: str, register: DataFrame, export: DataFrame) -> DataFrame:
-    missing = mentions.join(project(register, key), key, "left_anti")
-    exported = project(export, key, exported="TRUE").distinct()
-    return project(
-        missing.join(exported, key, "left"),
-        "relacao",
-        f"{key} AS id_ausente",
-        "IF(exported, 'REJEITADO', 'AUSENTE') AS motivo",
-        "linhas",
-        "receita",
+    exported = export.select(key).distinct().withColumn("motivo", F.lit("REJEITADO"))
+    return (
+        mentions.join(register.select(key), key, "left_anti")
+        .join(exported, key, "left")
+        .fillna({"motivo": "AUSENTE"})
+        .select("relacao", F.col(key).alias("id_ausente"), "motivo", "linhas", "receita")
     )
 
 
@@ -111,17 +56,15 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     An id is REJEITADO if it was exported but only in invalid rows, and AUSENTE if it never was.
     """
     tables = Tables.of(spark, source)
-    products = union_all(
-        [
-            _mentions(tables.sale_lines, "venda_produto", "id_produto", total("receita")),
-            _mentions(tables.quotes, "preco_produto", "id_produto", amount("NULL")),
-        ]
-    )
-    customers = _mentions(tables.sale_lines, "venda_cliente", "id_cliente", total("receita"))
+    revenue = total("receita").alias("receita")
+    sold = _mentions(tables.sale_lines, "venda_produto", "id_produto", revenue)
+    quoted = _mentions(tables.quotes, "preco_produto", "id_produto")
+    buyers = _mentions(tables.sale_lines, "venda_cliente", "id_cliente", revenue)
+    products = union_all([sold, quoted])
     return union_all(
         [
             _orphans(products, "id_produto", tables.catalogue, tables.raw("produtos")),
-            _orphans(customers, "id_cliente", tables.customers, tables.raw("clientes")),
+            _orphans(buyers, "id_cliente", tables.customers, tables.raw("clientes")),
         ]
     )
 
@@ -129,53 +72,47 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
 def sales_before_creation(spark: SparkSession, source: Source) -> DataFrame:
     """Products that were sold before their creation date, which is therefore wrong."""
     tables = Tables.of(spark, source)
-    early = summarise(
-        tables.sales,
-        "id_produto",
-        primeira_venda="min(IF(venda_antes_do_cadastro, data_venda, NULL))",
-        vendas_antes="count_if(venda_antes_do_cadastro)",
-        receita_antes=total("IF(venda_antes_do_cadastro, receita, NULL)"),
-        total_vendas="count(*)",
+    early = F.col("venda_antes_do_cadastro")
+    sales = tables.sales.groupBy("id_produto").agg(
+        F.min(F.when(early, F.col("data_venda"))).alias("primeira_venda"),
+        F.count_if(early).alias("vendas_antes"),
+        total(F.when(early, F.col("receita"))).alias("receita_antes"),
+        F.count("*").alias("total_vendas"),
     )
-    products = project(tables.catalogue, "id_produto", "nome_produto", "data_criacao")
-    return products.join(early.where("vendas_antes > 0"), "id_produto")
+    products = tables.catalogue.select("id_produto", "nome_produto", "data_criacao")
+    return products.join(sales.where("vendas_antes > 0"), "id_produto")
 
 
 def brand_mismatch_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Every foreign brand that a product's name cites as a whole word."""
     catalogue = Tables.of(spark, source).catalogue
-    return silver.foreign_brands(catalogue).join(
-        project(catalogue, "id_produto", "nome_produto", "marca"), "id_produto"
-    )
+    cited = silver.foreign_brands(catalogue).distinct()
+    return cited.join(catalogue.select("id_produto", "nome_produto", "marca"), "id_produto")
 
 
 def homonym_products(spark: SparkSession, source: Source) -> DataFrame:
     """Products that share their name, and that any count by name would merge. Null is a name."""
-    products = project(
-        Tables.of(spark, source).catalogue,
-        "id_produto",
-        "nome_produto",
-        "categoria",
-        "marca",
-        name=null_as_value("nome_produto"),
+    products = (
+        Tables.of(spark, source)
+        .catalogue.select("id_produto", "nome_produto", "categoria", "marca")
+        .withColumn("name", null_as_value("nome_produto"))
     )
-    shared = summarise(products, "name", mesmo_nome="count(*)").where("mesmo_nome > 1")
+    shared = products.groupBy("name").agg(F.count("*").alias("mesmo_nome")).where("mesmo_nome > 1")
     return lookup(products, shared, "name", "inner", spread_by=["id_produto"]).drop("name")
 
 
 def thin_competitor_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Products quoted by fewer competitors than expected, those quoted by none included."""
     tables = Tables.of(spark, source)
-    coverage = summarise(
-        tables.quotes, "id_produto", named="count(nome_concorrente)", names=listed("nome_concorrente")
+    registered = tables.catalogue.select("id_produto", F.lit(True).alias("produto_cadastrado"))
+    coverage = tables.quotes.groupBy("id_produto").agg(
+        F.lit(True).alias("monitorado"),
+        F.count("nome_concorrente").alias("total_concorrentes"),
+        listed("nome_concorrente").alias("concorrentes"),
     )
-    registered = project(tables.catalogue, "id_produto", registered="TRUE")
-    products = project(
-        registered.join(coverage, "id_produto", "full"),
-        "id_produto",
-        produto_cadastrado="registered IS NOT NULL",
-        monitorado="named IS NOT NULL",
-        total_concorrentes="coalesce(named, 0)",
-        concorrentes="coalesce(names, '')",
+    return (
+        registered.join(coverage, "id_produto", "full")
+        .fillna(False)
+        .fillna({"total_concorrentes": 0, "concorrentes": ""})
+        .where(F.col("total_concorrentes") < tables.policy.expected_competitors)
     )
-    return products.where(f"total_concorrentes < {tables.policy.expected_competitors}")

@@ -1,58 +1,65 @@
 """Signals to alert on: warning rates by day, and whether deliveries still bring new sales."""
 
-from datetime import datetime
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from balcao.functions.literals import literal
+from balcao.functions.dates import utc_literal
 from balcao.functions.money import fraction
-from balcao.operators.checks import FAILED, PASSED
+from balcao.operators.checks import verdict
 from balcao.operators.expectations import all_hold, valid
-from balcao.operators.frames import project, summarise, union_all
+from balcao.operators.frames import union_all
 from balcao.operators.joins import lookup
 from balcao.plans.rules import SALE_RULES
 from balcao.plans.tables import Source, Tables
 from balcao.sources.warehouse import Warehouse
 
+ALERTS = "metrics.alertas"
 FRESHNESS = "metrics.frescor"
 
 
-def _daily_rates(rows: DataFrame, rule: str, day: str, failure: str, alert: str) -> DataFrame:
-    days = summarise(rows, f"{day} AS data", avaliadas="count(*)", falhas=f"count_if({failure})")
-    return project(
-        days.where("data IS NOT NULL"),
-        f"{literal(rule)} AS regra",
-        "*",
-        taxa=fraction("falhas", "avaliadas"),
-        alerta=alert,
+def _daily_rates(rows: DataFrame, rule: str, day: Column, failure: Column) -> DataFrame:
+    return (
+        rows.groupBy(F.lit(rule).alias("regra"), day.alias("data"))
+        .agg(F.count("*").alias("avaliadas"), F.count_if(failure).alias("falhas"))
+        .dropna(subset="data")
+        .withColumn("taxa", fraction("falhas", "avaliadas"))
+    )
+
+
+def _rate_has_grown() -> Column:
+    """Whether a day's rate is above that of the day before, cross-multiplied to stay exact."""
+    tested_before, failed_before = (
+        F.lag(count).over(Window.orderBy("data")).cast("decimal(18,0)")
+        for count in ("avaliadas", "falhas")
     )
+    grown = F.col("falhas") * tested_before > F.col("avaliadas") * failed_before
+    return F.coalesce(grown, F.lit(False))
 
 
-def quality_alerts(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+def quality_alerts(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store two daily warning rates in `metrics.alertas`, marking the days that call for an alert.
 
     Unregistered sales alert on reaching the tolerance; suspect quotes alert whenever their rate is
-    above that of the previous day with quotes. Rates compare as exact fractions.
+    above that of the previous day with quotes.
     """
     tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
-    previous = "CAST(lag({}) OVER (ORDER BY data) AS DECIMAL(18,0))".format
     unregistered = _daily_rates(
-        tables.sales,
-        rule="produto_cadastrado",
-        day="data",
-        failure="NOT produto_cadastrado",
-        alert=f"falhas >= {literal(tables.policy.unregistered_tolerance)} * avaliadas",
+        tables.sales, "produto_cadastrado", F.col("data"), ~F.col("produto_cadastrado")
     )
     suspect = _daily_rates(
         tables.competitor_prices,
-        rule="preco_plausivel",
-        day="CAST(data_coleta AS DATE)",
-        failure="preco_suspeito",
-        alert=f"coalesce(falhas * {previous('avaliadas')} > avaliadas * {previous('falhas')}, FALSE)",
-    )
-    return warehouse["metrics.alertas"].replace(
-        union_all([unregistered, suspect]), comment="Daily warning rates and their alerts."
+        "preco_plausivel",
+        F.to_date("data_coleta"),
+        F.col("preco_suspeito"),
     )
+    intolerable = F.col("falhas") >= F.col("avaliadas") * tables.policy.unregistered_tolerance
+    days = [
+        unregistered.withColumn("alerta", intolerable),
+        suspect.withColumn("alerta", _rate_has_grown()),
+    ]
+    return warehouse[ALERTS].replace(union_all(days), comment="Warning rates by day.").read()
 
 
 def assess_loads(deliveries: DataFrame, known: DataFrame) -> DataFrame:
@@ -60,25 +67,27 @@ def assess_loads(deliveries: DataFrame, known: DataFrame) -> DataFrame:
 
     `known` holds the sale times, in `data_venda`, seen before these loads. Only valid rows count.
     """
-    times = project(deliveries, "ingerido_em", time=f"IF({all_hold(SALE_RULES)}, data_venda, NULL)")
-    newest = union_all(
-        [
-            summarise(times, "ingerido_em", ultima_venda="max(time)"),
-            summarise(known, ultima_venda="max(data_venda)"),
-        ]
-    )
-    earlier = "ORDER BY ingerido_em ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    marks = project(newest, "*", marca_anterior=f"max(ultima_venda) OVER ({earlier})")
-    loads = summarise(
-        lookup(times, marks, "ingerido_em", "inner", spread_by=["time"]),
-        "ingerido_em",
-        linhas="count(time)",
-        ultima_venda="max(time)",
-        marca_anterior="max(marca_anterior)",
-        atrasadas="count_if(time <= marca_anterior)",
+    time = F.when(all_hold(SALE_RULES), F.col("data_venda"))
+    times = deliveries.select("ingerido_em", "id_venda", time.alias("data_venda"))
+    newest = F.max("data_venda").alias("ultima_venda")
+    # What is known has no load time, and so comes first.
+    loads = union_all([known.agg(newest), times.groupBy("ingerido_em").agg(newest)])
+    earlier = Window.orderBy("ingerido_em").rowsBetween(Window.unboundedPreceding, -1)
+    marks = loads.withColumn("marca_anterior", F.max("ultima_venda").over(earlier))
+
+    mark = F.col("marca_anterior")
+    advanced = F.coalesce(F.col("ultima_venda") > mark, F.isnotnull("ultima_venda"))
+    return (
+        lookup(times, marks, "ingerido_em", "inner", spread_by=["id_venda"])
+        .groupBy("ingerido_em")
+        .agg(
+            F.count("data_venda").alias("linhas"),
+            newest,
+            F.max(mark).alias("marca_anterior"),
+            F.count_if(F.col("data_venda") <= mark).alias("atrasadas"),
+        )
+        .withColumn("status", verdict(advanced))
     )
-    advanced = "coalesce(ultima_venda > marca_anterior, ultima_venda IS NOT NULL)"
-    return project(loads, "*", status=f"IF({advanced}, {literal(PASSED)}, {literal(FAILED)})")
 
 
 def delivery_freshness(
@@ -91,12 +100,11 @@ def delivery_freshness(
     """
     tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
     verdicts, deliveries = warehouse[FRESHNESS], tables.raw("vendas_lotes")
-    judged_until: datetime | None = None
-    if verdicts.current():
-        judged_until = summarise(verdicts.read(), until="max(ingerido_em)").first().until
-    if judged_until is None:
-        known = valid(tables.raw("vendas"), SALE_RULES)
+    judged_until = verdicts.current() and verdicts.read().agg(F.max("ingerido_em")).first()[0]
+    if judged_until:
+        seen = F.greatest("ultima_venda", "marca_anterior")
+        known = verdicts.read().select(seen.alias("data_venda"))
+        deliveries = deliveries.where(F.col("ingerido_em") > utc_literal(judged_until))
     else:
-        known = project(verdicts.read(), data_venda="greatest(ultima_venda, marca_anterior)")
-        deliveries = deliveries.where(f"ingerido_em > {literal(judged_until)}")
+        known = valid(tables.raw("vendas"), SALE_RULES)
     return verdicts.read(verdicts.append(assess_loads(deliveries, known)))

@@ -1,5 +1,5 @@
 """What the commercial, customer and pricing directors look at.
 
 Every report takes a session and a source, which is a folder of exports or a warehouse, and returns
-a lazy DataFrame. Rows are unordered; where order matters, a column gives the place.
+a DataFrame. Rows are unordered; where order matters, a column gives the place.
 """

@@ -4,20 +4,21 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from balcao.functions.literals import literal
-from balcao.functions.money import fraction
-from balcao.operators.frames import project, summarise, union_all
+from balcao.functions.money import fraction, or_zero
 from balcao.operators.ranking import place, top_per_group
 from balcao.plans import gold
+from balcao.plans.gold import by_revenue
 from balcao.plans.tables import Source, Tables
 from balcao.policy import Period, Policy
 from balcao.reports.filters import (
     ALL_SALES,
-    CHANNEL_LABEL,
     SalesFilter,
+    channel_label,
     every_selection,
     per_selection,
+    with_empty_groups,
 )
 from balcao.reports.measures import (
     DAYS,
@@ -30,6 +31,7 @@ from balcao.reports.measures import (
     TICKET,
     UNITS,
 )
+from balcao.vocabulary import TOTAL
 
 CHRISTMAS_WEEK = Period(date(2025, 12, 19), date(2025, 12, 25))
 
@@ -49,14 +51,14 @@ def commercial_dataset(
     """The sales behind the dashboard, labelled for display. Defaults to the documented period."""
     tables = Tables.of(spark, source)
     selection = selection or SalesFilter(tables.policy.period)
-    return tables.sales_with_product.where(selection.condition).selectExpr(
+    return tables.sales_with_product.where(selection.condition).select(
         "id_venda",
         "data_venda",
         "data",
         "dia_semana",
         "dia_semana_num",
         "hora",
-        f"{CHANNEL_LABEL} AS canal",
+        channel_label(),
         "id_produto",
         "nome_produto",
         "categoria",
@@ -90,19 +92,16 @@ def revenue_by_day_channel(
 ) -> DataFrame:
     """The daily revenue of each channel."""
     hours = _hours(spark, source, selection)
-    return PER_HOUR.evaluate(hours, "data", f"{CHANNEL_LABEL} AS canal", receita=REVENUE)
+    return PER_HOUR.evaluate(hours, "data", channel_label(), receita=REVENUE)
 
 
 def revenue_by_channel(
     spark: SparkSession, source: Source, selection: SalesFilter = ALL_SALES
 ) -> DataFrame:
     """The online shop against the stores."""
+    hours = _hours(spark, source, selection)
     return PER_HOUR.evaluate(
-        _hours(spark, source, selection),
-        f"{CHANNEL_LABEL} AS canal",
-        receita=REVENUE,
-        vendas=SALES,
-        ticket_medio=TICKET,
+        hours, channel_label(), receita=REVENUE, vendas=SALES, ticket_medio=TICKET
     )
 
 
@@ -112,7 +111,7 @@ def revenue_by_weekday(
     """Weekdays by revenue per selling day and by total.
 
     A period holds more of some weekdays than of others, so the two leaders can differ; the mean is
-    the fair comparison.
+    the fair comparison. Days without a sale do not count: `sales_period` shows whether any exist.
     """
     weekdays = PER_HOUR.evaluate(
         _hours(spark, source, selection),
@@ -122,11 +121,11 @@ def revenue_by_weekday(
         receita=REVENUE,
         receita_media_dia=REVENUE_PER_DAY,
     )
-    return project(
-        weekdays,
-        "*",
-        lider_media=f"{place(['receita_media_dia DESC', 'dia_semana_num'])} = 1",
-        lider_total=f"{place(['receita DESC', 'dia_semana_num'])} = 1",
+    return weekdays.withColumns(
+        {
+            "lider_media": place([F.desc("receita_media_dia"), "dia_semana_num"]) == 1,
+            "lider_total": place(by_revenue("dia_semana_num")) == 1,
+        }
     )
 
 
@@ -137,7 +136,7 @@ def revenue_by_hour(
     hours = PER_HOUR.evaluate(
         _hours(spark, source, selection), "hora", receita=REVENUE, vendas=SALES, ticket_medio=TICKET
     )
-    return project(hours, "*", posicao=place(["receita DESC", "hora"]))
+    return hours.withColumn("posicao", place(by_revenue("hora")))
 
 
 def revenue_by_category(
@@ -151,7 +150,7 @@ def revenue_by_category(
         selected = tables.reported_sales.where(selection.condition)
         products = gold.product_totals(selected, tables.product_labels)
     categories = PER_PRODUCT.evaluate(products, "categoria", receita=REVENUE)
-    return project(categories, "*", posicao=place(["receita DESC", "categoria"]))
+    return categories.withColumn("posicao", place(by_revenue("categoria")))
 
 
 def top_products_filtered(
@@ -162,67 +161,47 @@ def top_products_filtered(
 ) -> DataFrame:
     """The products with most revenue within each selection. The filter acts before the ranking."""
     tables = Tables.of(spark, source)
-    totals = PER_SALE.evaluate(
-        per_selection(tables.reported_sales, selections or standard_selections(tables.policy)),
-        "selecao",
-        "id_produto",
-        vendas=SALES,
-        itens_vendidos=UNITS,
-        receita=REVENUE,
-        ticket_medio=TICKET,
-    )
-    best = top_per_group(totals, ["selecao"], gold.PRODUCT_ORDER, count, "posicao")
-    labels = project(tables.product_labels, "id_produto", *gold.PRODUCT_ATTRIBUTES)
-    return gold.label_unregistered(best.join(labels, "id_produto", "left")).selectExpr(
-        "selecao",
-        "posicao",
-        "id_produto",
-        "nome_produto",
-        "categoria",
-        "vendas",
-        "itens_vendidos",
-        "receita",
-        "ticket_medio",
+    figures = {"vendas": SALES, "itens_vendidos": UNITS, "receita": REVENUE, "ticket_medio": TICKET}
+    sales = per_selection(tables.reported_sales, selections or standard_selections(tables.policy))
+    totals = PER_SALE.evaluate(sales, "selecao", "id_produto", **figures)
+    best = top_per_group(totals, ["selecao"], by_revenue("id_produto"), count, "posicao")
+    labels = tables.product_labels.select("id_produto", *gold.PRODUCT_ATTRIBUTES)
+    return gold.label_unregistered(best.join(labels, "id_produto", "left")).select(
+        "selecao", "posicao", "id_produto", "nome_produto", "categoria", *figures
     )
 
 
 def top_products_per_category(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """The best sellers of every category, each with its share of the whole category's revenue."""
     products = Tables.of(spark, source).product_totals
-    best = top_per_group(
-        project(products, "categoria", "id_produto", "nome_produto", "receita"),
-        ["categoria"],
-        gold.PRODUCT_ORDER,
-        count,
-        "ranking_na_categoria",
-    )
+    order = by_revenue("id_produto")
+    best = top_per_group(products, ["categoria"], order, count, "ranking_na_categoria")
     categories = PER_PRODUCT.evaluate(products, "categoria", category_revenue=REVENUE)
-    return project(
-        best.join(categories, "categoria"),
+    return best.join(categories, "categoria").select(
         "categoria",
         "ranking_na_categoria",
         "id_produto",
         "nome_produto",
         "receita",
-        participacao=fraction("receita", "category_revenue"),
+        fraction("receita", "category_revenue").alias("participacao"),
     )
 
 
 def sales_period(spark: SparkSession, source: Source) -> DataFrame:
     """The dates that each channel's sales cover, their gaps, and whether they are as documented."""
     tables = Tables.of(spark, source)
-    days = project(tables.time_channel, "data", canal_venda="explode(array(canal_venda, 'Total'))")
-    spans = summarise(
-        union_all([days, spark.sql("SELECT 'Total' AS canal_venda")]),
-        "canal_venda",
-        inicio="min(data)",
-        fim="max(data)",
-        dias_com_venda="count(DISTINCT data)",
-    )
-    documented = tables.policy.period
-    return project(
-        spans,
-        "*",
-        dias_sem_venda="coalesce(datediff(fim, inicio) + 1, 0) - dias_com_venda",
-        confere=f"inicio <=> {literal(documented.start)} AND fim <=> {literal(documented.end)}",
+    channel_and_total = F.explode(F.array("canal_venda", F.lit(TOTAL))).alias("canal_venda")
+    days = tables.time_channel.select(channel_and_total, "data")
+    first, last, documented = F.min("data"), F.max("data"), tables.policy.period
+    selling_days = F.count_distinct("data")
+    return (
+        with_empty_groups(days, "canal_venda", [TOTAL])
+        .groupBy("canal_venda")
+        .agg(
+            first.alias("inicio"),
+            last.alias("fim"),
+            selling_days.alias("dias_com_venda"),
+            (or_zero(F.datediff(last, first) + 1) - selling_days).alias("dias_sem_venda"),
+            (first.eqNullSafe(documented.start) & last.eqNullSafe(documented.end)).alias("confere"),
+        )
     )

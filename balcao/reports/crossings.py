@@ -4,14 +4,18 @@ Sales are first totalled per buyer and cell. Counting those rows counts distinct
 customer register is joined to them instead of to every sale.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from balcao.functions.literals import literal
-from balcao.functions.money import total_or_zero
-from balcao.operators.frames import as_rows, project, union_all
+from balcao.functions.columns import as_rows
+from balcao.functions.money import total
+from balcao.operators.frames import union_all
 from balcao.operators.joins import lookup
 from balcao.operators.measures import Grain, Measure
 from balcao.operators.ranking import top_per_group
+from balcao.plans.gold import by_revenue
 from balcao.plans.tables import Source, Tables
 from balcao.reports.measures import (
     BUYERS,
@@ -27,27 +31,23 @@ from balcao.reports.measures import (
 SALE_DIMENSIONS = ("canal_venda", "categoria", "marca", "faixa_preco")
 CUSTOMER_DIMENSIONS = ("estado", "regiao", "segmento_cliente")
 
-_CELL_TOTALS = {"revenue": "sum(receita)", "sales": "sum(vendas)", "units": "sum(itens_vendidos)"}
-_PER_BUYER = Grain("buyer in a cell", {**_CELL_TOTALS, "buyers": "count(*)"})
+_SUMS = {"vendas": SALES, "itens_vendidos": UNITS, "receita": REVENUE}
+_OF_SUMS = {"sales": "sum(vendas)", "units": "sum(itens_vendidos)", "revenue": "sum(receita)"}
+_PER_BUYER = Grain("buyer in a cell", {**_OF_SUMS, "buyers": "count(*)"})
 # A customer lives in one region, so buyers can be added across regions.
-_PER_REGION = Grain("region in a cell", {**_CELL_TOTALS, "buyers": "sum(clientes)"})
-
+_PER_REGION = Grain("region in a cell", {**_OF_SUMS, "buyers": "sum(clientes)"})
 
-def _per_buyer(sales: DataFrame, *cell: str) -> DataFrame:
-    return PER_SALE.evaluate(
-        sales, "id_cliente", *cell, vendas=SALES, itens_vendidos=UNITS, receita=REVENUE
-    )
 
-
-def _with_region(tables: Tables, buyers: DataFrame) -> DataFrame:
-    return buyers.join(project(tables.customer_regions, "id_cliente", "regiao"), "id_cliente", "left")
+def _buyers_with_region(tables: Tables, *cell: str) -> DataFrame:
+    """What each buyer bought in each cell, with the buyer's region."""
+    buyers = PER_SALE.evaluate(tables.sales_with_product, "id_cliente", *cell, **_SUMS)
+    return buyers.join(tables.customer_regions.select("id_cliente", "regiao"), "id_cliente", "left")
 
 
 def region_category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Sales, revenue, ticket and buyers by region and category. Unknown buyers have no region."""
-    tables = Tables.of(spark, source)
     return _PER_BUYER.evaluate(
-        _with_region(tables, _per_buyer(tables.sales_with_product, "categoria")),
+        _buyers_with_region(Tables.of(spark, source), "categoria"),
         "regiao",
         "categoria",
         vendas=SALES,
@@ -57,9 +57,8 @@ def region_category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _by_dimension(rows: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
-    records = [{"dimensao": literal(name), "valor": name} for name in dimensions]
-    return rows.selectExpr("*", as_rows(records)).where("valor IS NOT NULL")
+def _by_dimension(rows: DataFrame, kept: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
+    return rows.unpivot(kept, dimensions, "dimensao", "valor").where(F.isnotnull("valor"))
 
 
 def best_sellers_by_dimension(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
@@ -67,25 +66,27 @@ def best_sellers_by_dimension(spark: SparkSession, source: Source, count: int =
     tables = Tables.of(spark, source)
     cell = ("dimensao", "valor")
     figures = {"receita": REVENUE, "vendas": SALES, "ticket_medio": TICKET, "clientes": BUYERS}
-    purchases = _per_buyer(_by_dimension(tables.sales_with_product, SALE_DIMENSIONS), *cell)
-    buyers = _by_dimension(tables.customer_totals.where("total_compras > 0"), CUSTOMER_DIMENSIONS)
-    values = union_all(
-        [
-            _PER_BUYER.evaluate(purchases, *cell, **figures),
-            PER_CUSTOMER.evaluate(buyers, *cell, **figures),
-        ]
+
+    sales = _by_dimension(tables.sales_with_product, ["id_cliente", "receita"], SALE_DIMENSIONS)
+    buyers = _by_dimension(
+        tables.customer_totals.where("total_compras > 0"),
+        ["total_compras", "receita"],
+        CUSTOMER_DIMENSIONS,
     )
-    best = top_per_group(values, ["dimensao"], ["receita DESC", "valor"], count, "posicao")
-    return project(best, "dimensao", "posicao", "valor", *figures)
+    values = [
+        PER_SALE.evaluate(sales, *cell, **figures),
+        PER_CUSTOMER.evaluate(buyers, *cell, **figures),
+    ]
+    best = top_per_group(union_all(values), ["dimensao"], by_revenue("valor"), count, "posicao")
+    return best.select("dimensao", "posicao", "valor", *figures)
 
 
 def _with_subtotal(rows: DataFrame, column: str, weight: int) -> DataFrame:
     """Each row as it is, and once more with `column` totalled over and `weight` in its level."""
-    records = [
-        {column: column, "nivel": "nivel"},
-        {column: "CAST(NULL AS STRING)", "nivel": f"nivel + {weight}"},
-    ]
-    return rows.selectExpr(f"* EXCEPT ({column}, nivel)", as_rows(records))
+    detail = {column: column, "nivel": "nivel"}
+    subtotal = {column: F.lit(None).cast("string"), "nivel": F.col("nivel") + weight}
+    others = [name for name in rows.columns if name not in detail]
+    return rows.select(*others, as_rows([detail, subtotal]))
 
 
 def sales_subtotals(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,28 +94,26 @@ def sales_subtotals(spark: SparkSession, source: Source) -> DataFrame:
 
     A column that is totalled over is null and adds to `nivel`: 4 for the channel, 2 for the region
     and 1 for the category. That tells a subtotal from the null region of unknown customers.
+
+    `cube` would shuffle every sale eight times to count the buyers. Here a buyer's totals are only
+    multiplied once they sit together in one task.
     """
-    tables = Tables.of(spark, source)
     cell = ("nivel", "canal_venda", "regiao", "categoria")
-    sums = {"vendas": SALES, "itens_vendidos": UNITS, "receita": REVENUE}
+    finest = _buyers_with_region(Tables.of(spark, source), "canal_venda", "categoria")
+    levels = finest.repartition("id_cliente").withColumn("nivel", F.lit(0))
+    levels = _with_subtotal(_with_subtotal(levels, "canal_venda", 4), "categoria", 1)
 
-    finest = _with_region(tables, _per_buyer(tables.sales_with_product, "canal_venda", "categoria"))
-    levels = _with_subtotal(_with_subtotal(project(finest, "*", nivel="0"), "canal_venda", 4), "categoria", 1)
-    buyers = _PER_BUYER.evaluate(levels, "id_cliente", *cell, **sums)
-    regions = _PER_BUYER.evaluate(buyers, *cell, **sums, clientes=BUYERS)
-    return _PER_REGION.evaluate(_with_subtotal(regions, "regiao", 2), *cell, **sums, clientes=BUYERS)
+    buyers = _PER_BUYER.evaluate(levels, "id_cliente", *cell, **_SUMS)
+    regions = _PER_BUYER.evaluate(buyers, *cell, **_SUMS, clientes=BUYERS)
+    everywhere = _with_subtotal(regions, "regiao", 2)
+    return _PER_REGION.evaluate(everywhere, *cell, **_SUMS, clientes=BUYERS)
 
 
 def segment_price_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """What each segment spends in each price class, and how much of it above the market mean."""
     tables = Tables.of(spark, source)
-    market = project(
-        tables.price_comparison,
-        "id_produto",
-        price_class="classificacao_preco",
-        suspect="possui_preco_suspeito",
-        market_mean="preco_medio_concorrentes",
-    )
+    unmonitored = {"classificacao_preco": "SEM_COMPARACAO", "possui_preco_suspeito": False}
+    market = tables.price_comparison.select("id_produto", "preco_medio_concorrentes", *unmonitored)
     sales = lookup(
         tables.sales_with_customer,
         market,
@@ -122,16 +121,14 @@ def segment_price_exposure(spark: SparkSession, source: Source) -> DataFrame:
         spread_by=["id_venda"],
         profile=tables.sale_profile,
     )
+    premium = F.greatest(F.col("preco_unitario") - F.col("preco_medio_concorrentes"), F.lit(0))
     return PER_SALE.evaluate(
-        sales,
+        sales.fillna(unmonitored),
         "segmento_cliente",
-        "coalesce(price_class, 'SEM_COMPARACAO') AS classificacao_preco",
-        "coalesce(suspect, FALSE) AS possui_preco_suspeito",
+        *unmonitored,
         vendas=SALES,
         receita=REVENUE,
         clientes=BUYERS,
         produtos=PRODUCTS,
-        pago_acima_da_media=Measure(
-            total_or_zero("quantidade * greatest(preco_unitario - market_mean, 0)")
-        ),
+        pago_acima_da_media=Measure([], lambda: total(F.col("quantidade") * premium)),
     )

@@ -7,19 +7,19 @@ customers do not.
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from balcao.functions.labels import position_in
 from balcao.functions.money import amount, fraction, percent
-from balcao.operators.frames import project, summarise
 from balcao.operators.ranking import Ordered, place
-from balcao.plans import gold
+from balcao.plans.gold import by_revenue, segment
 from balcao.plans.tables import Source, Tables
 from balcao.policy import SegmentLimits
 from balcao.reports.filters import (
     ALL_CUSTOMERS,
-    CHANNEL_LABEL,
     CustomerFilter,
+    channel_label,
     every_selection,
     per_selection,
 )
@@ -62,29 +62,27 @@ def customer_kpis(
     )
 
 
-def _portfolio(spark: SparkSession, source: Source, selection: CustomerFilter, *by: str) -> DataFrame:
+def _portfolio(
+    spark: SparkSession, source: Source, selection: CustomerFilter, *by: Column | str
+) -> DataFrame:
+    customers = Tables.of(spark, source).customer_totals.where(selection.condition)
     return PER_CUSTOMER.evaluate(
-        Tables.of(spark, source).customer_totals,
-        *by,
-        where=selection.condition,
-        clientes=CUSTOMERS,
-        compras=SALES,
-        receita=REVENUE,
-        ticket_medio=TICKET,
+        customers, *by, clientes=CUSTOMERS, compras=SALES, receita=REVENUE, ticket_medio=TICKET
     )
 
 
+def _over_all_segments(figure: str) -> Column:
+    return F.sum(figure).over(Window.partitionBy())
+
+
 def segment_summary(
     spark: SparkSession, source: Source, selection: CustomerFilter = ALL_CUSTOMERS
 ) -> DataFrame:
     """Customers, purchases, revenue, ticket and share of revenue for each segment."""
-    return project(
-        _portfolio(spark, source, selection, "segmento_cliente"),
-        "segmento_cliente",
-        f"{position_in('segmento_cliente', SEGMENTS)} AS ordem",
-        "* EXCEPT (segmento_cliente)",
-        participacao_pct=percent("receita", "sum(receita) OVER ()", decimals=1),
-    )
+    display_order = position_in("segmento_cliente", SEGMENTS).alias("ordem")
+    segments = _portfolio(spark, source, selection, "segmento_cliente", display_order)
+    share = percent("receita", _over_all_segments("receita"), decimals=1)
+    return segments.withColumn("participacao_pct", share)
 
 
 def revenue_by_region(
@@ -92,7 +90,7 @@ def revenue_by_region(
 ) -> DataFrame:
     """Regions ranked by revenue, with their customers."""
     regions = _portfolio(spark, source, selection, "regiao")
-    return project(regions, "*", posicao=place(["receita DESC", "regiao"]))
+    return regions.withColumn("posicao", place(by_revenue("regiao")))
 
 
 def state_summary(
@@ -106,11 +104,10 @@ def region_segment_summary(
     spark: SparkSession, source: Source, selection: CustomerFilter = ALL_CUSTOMERS
 ) -> DataFrame:
     """The segments of each region, ranked by revenue."""
-    cells = _portfolio(spark, source, selection, "regiao", "segmento_cliente")
-    return project(
-        cells.withColumnRenamed("compras", "vendas"),
-        "*",
-        posicao_na_regiao=place(["receita DESC", "segmento_cliente"], within=["regiao"]),
+    return (
+        _portfolio(spark, source, selection, "regiao", "segmento_cliente")
+        .withColumnRenamed("compras", "vendas")
+        .withColumn("posicao_na_regiao", place(by_revenue("segmento_cliente"), within=["regiao"]))
     )
 
 
@@ -119,9 +116,9 @@ def customer_ranking(
 ) -> DataFrame:
     """The customers of each selection, with the rank they hold among all customers."""
     ranked = Tables.of(spark, source).customer_segments
-    return per_selection(ranked, selections or RANKING_SELECTIONS).selectExpr(
+    return per_selection(ranked, selections or RANKING_SELECTIONS).select(
         "selecao",
-        "CAST(ranking_receita AS INT) AS ranking_receita",
+        "ranking_receita",
         "id_cliente",
         "nome_cliente",
         "estado",
@@ -137,16 +134,15 @@ def customer_ranking(
 def customers_to_activate(spark: SparkSession, source: Source) -> DataFrame:
     """Registered customers who never bought, and the days from sign-up to the last sales date."""
     tables = Tables.of(spark, source)
-    buyers = project(tables.sale_lines, "id_cliente").distinct()
-    last_day = summarise(tables.time_channel, last_day="max(data)").scalar()
-    return project(
-        tables.customers.join(buyers, "id_cliente", "left_anti").withColumn("last_day", last_day),
+    buyers = tables.sale_lines.select("id_cliente").distinct()
+    last_day = tables.time_channel.agg(F.max("data")).scalar()
+    return tables.customers.join(buyers, "id_cliente", "left_anti").select(
         "id_cliente",
         "nome_cliente",
         "estado",
         "regiao",
         "data_cadastro",
-        dias_desde_cadastro="datediff(last_day, CAST(data_cadastro AS DATE))",
+        F.datediff(last_day, F.to_date("data_cadastro")).alias("dias_desde_cadastro"),
     )
 
 
@@ -156,18 +152,18 @@ def segment_channel_preference(spark: SparkSession, source: Source) -> DataFrame
     purchases = PER_SALE.evaluate(
         tables.reported_sales, "id_cliente", "canal_venda", total_compras=SALES, receita=REVENUE
     )
-    segments = project(tables.customer_totals, "id_cliente", "segmento_cliente")
+    segments = tables.customer_totals.select("id_cliente", "segmento_cliente")
     cells = PER_CUSTOMER.evaluate(
         purchases.join(segments, "id_cliente"),
         "segmento_cliente",
-        f"{CHANNEL_LABEL} AS canal",
+        channel_label(),
         vendas=SALES,
         receita=REVENUE,
         ticket_medio=TICKET,
         clientes=CUSTOMERS,
     )
-    first = place(["receita DESC", "canal"], within=["segmento_cliente"])
-    return project(cells, "*", preferido=f"{first} = 1")
+    preference = place(by_revenue("canal"), within=["segmento_cliente"])
+    return cells.withColumn("preferido", preference == 1)
 
 
 def segment_limit_comparison(
@@ -183,28 +179,28 @@ def segment_limit_comparison(
     tables = Tables.of(spark, source)
     moves = PER_CUSTOMER.evaluate(
         tables.customer_totals,
-        f"{gold.segment('receita', former)} AS segmento_antigo",
-        f"{gold.segment('receita', current or tables.policy.segments)} AS segmento_atual",
+        segment(former).alias("segmento_antigo"),
+        segment(current or tables.policy.segments).alias("segmento_atual"),
         clientes=CUSTOMERS,
         receita=REVENUE,
     )
-    return project(moves, "*", fracao_clientes=fraction("clientes", "sum(clientes) OVER ()"))
+    return moves.withColumn("fracao_clientes", fraction("clientes", _over_all_segments("clientes")))
 
 
 def revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """The running share of revenue down the whole customer ranking."""
     customers = Tables.of(spark, source).customer_totals
+    revenues = customers.select("id_cliente", "segmento_cliente", "receita")
     ranked = (
-        Ordered.by(project(customers, "id_cliente", "segmento_cliente", "receita"), *gold.CUSTOMER_ORDER)
-        .rank("place")
+        Ordered.by(revenues, by_revenue("id_cliente"))
+        .rank("ranking_receita")
         .running_sum("receita", "so_far", total="overall")
     )
-    return project(
-        ranked.rows,
+    return ranked.rows.select(
         "id_cliente",
-        "CAST(place AS INT) AS ranking_receita",
+        "ranking_receita",
         "segmento_cliente",
         "receita",
-        receita_acumulada=amount("so_far"),
-        fracao_acumulada=fraction("so_far", "overall"),
+        amount("so_far").alias("receita_acumulada"),
+        fraction("so_far", "overall").alias("fracao_acumulada"),
     )

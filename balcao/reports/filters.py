@@ -2,25 +2,28 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from typing import Protocol
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balcao.functions.dates import in_period
-from balcao.functions.labels import relabel
-from balcao.functions.literals import literal, picked
-from balcao.operators.frames import as_rows, literal_rows, project, summarise, union_all
+from balcao.functions.labels import picked, relabel
+from balcao.operators.frames import literal_rows, union_all
 from balcao.plans.tables import Source, Tables
 from balcao.policy import Period
 from balcao.vocabulary import CHANNELS, PRICE_CLASSES
 
-CHANNEL_LABEL = relabel("canal_venda", CHANNELS)
-CLASS_LABEL = relabel("classificacao_preco", PRICE_CLASSES)
 
+def channel_label() -> Column:
+    """A sale's channel as the dashboards show it, named `canal`."""
+    return relabel("canal_venda", CHANNELS).alias("canal")
 
-class Filter(Protocol):
-    @property
-    def condition(self) -> str: ...
+
+def class_label() -> Column:
+    """A product's price class as the dashboards show it, named `classificacao`."""
+    return relabel("classificacao_preco", PRICE_CLASSES).alias("classificacao")
 
 
 def _codes(choices: Collection[str], labels: Mapping[str, str]) -> list[str]:
@@ -37,9 +40,9 @@ class SalesFilter:
     channels: Collection[str] = ()
 
     @property
-    def condition(self) -> str:
+    def condition(self) -> Column:
         channels = picked("canal_venda", _codes(self.channels, CHANNELS))
-        return f"{in_period('data', self.period)} AND {channels}"
+        return in_period("data", self.period) & channels
 
 
 @dataclass(frozen=True)
@@ -50,8 +53,8 @@ class CustomerFilter:
     regions: Collection[str] = ()
 
     @property
-    def condition(self) -> str:
-        return f"{picked('segmento_cliente', self.segments)} AND {picked('regiao', self.regions)}"
+    def condition(self) -> Column:
+        return picked("segmento_cliente", self.segments) & picked("regiao", self.regions)
 
 
 @dataclass(frozen=True)
@@ -62,41 +65,49 @@ class PriceFilter:
     classes: Collection[str] = ()
 
     @property
-    def condition(self) -> str:
+    def condition(self) -> Column:
         classes = picked("classificacao_preco", _codes(self.classes, PRICE_CLASSES))
-        return f"{picked('categoria', self.categories)} AND {classes}"
+        return picked("categoria", self.categories) & classes
 
 
+Filter = SalesFilter | CustomerFilter | PriceFilter
 ALL_SALES, ALL_CUSTOMERS, ALL_PRICES = SalesFilter(), CustomerFilter(), PriceFilter()
 
 
 def per_selection(rows: DataFrame, selections: Mapping[str, Filter]) -> DataFrame:
     """Each row once for every named selection (`selecao`) that it passes, in a single scan."""
-    names = (f"IF({chosen.condition}, {literal(name)}, NULL)" for name, chosen in selections.items())
-    wanted = rows.where(" OR ".join(f"({chosen.condition})" for chosen in selections.values()))
-    tagged = project(wanted, "*", selecao=f"explode(array({', '.join(names)}))")
-    return tagged.where("selecao IS NOT NULL")
+    conditions = {name: selection.condition for name, selection in selections.items()}
+    passed = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
+    return (
+        rows.where(reduce(or_, conditions.values()))
+        .withColumn("selecao", F.explode(passed))
+        .where(F.isnotnull("selecao"))
+    )
+
+
+def with_empty_groups(rows: DataFrame, column: str, groups: Collection[str]) -> DataFrame:
+    """Add an otherwise null row for each group, so that it is reported even without data."""
+    placeholders = literal_rows(rows.sparkSession, f"{column} string", zip(groups))
+    return union_all([rows, placeholders])
 
 
 def every_selection(rows: DataFrame, selections: Mapping[str, Filter]) -> DataFrame:
-    """`per_selection` plus an all-null row for each, so that empty selections still form groups."""
-    names = literal_rows(rows.sparkSession, "selecao string", [(name,) for name in selections])
-    return union_all([per_selection(rows, selections), names])
+    """`per_selection`, in which a selection that no row passes still forms a group."""
+    return with_empty_groups(per_selection(rows, selections), "selecao", selections)
 
 
-def _choices(rows: DataFrame, weight: str = "1", **filters: str) -> DataFrame:
-    records = [{"filtro": literal(name), "valor": value} for name, value in filters.items()]
-    return project(rows, as_rows(records), weight=f"CAST({weight} AS BIGINT)")
+def _choices(rows: DataFrame, weight: Column, *filters: Column | str) -> DataFrame:
+    return rows.select(weight.alias("linhas"), *filters).unpivot("linhas", None, "filtro", "valor")
 
 
 def dashboard_filter_values(spark: SparkSession, source: Source) -> DataFrame:
     """The pick lists of all filters, with the number of rows behind each choice."""
     tables = Tables.of(spark, source)
-    choices = union_all(
-        [
-            _choices(tables.time_channel, "total_vendas", canal=CHANNEL_LABEL),
-            _choices(tables.customer_totals, segmento="segmento_cliente", regiao="regiao"),
-            _choices(tables.price_comparison, categoria="categoria", classificacao=CLASS_LABEL),
-        ]
-    )
-    return summarise(choices.where("valor IS NOT NULL"), "filtro", "valor", linhas="sum(weight)")
+    one, segment = F.lit(1), F.col("segmento_cliente").alias("segmento")
+    choices = [
+        _choices(tables.time_channel, F.col("total_vendas"), channel_label()),
+        _choices(tables.customer_totals, one, segment, "regiao"),
+        _choices(tables.price_comparison, one, "categoria", class_label()),
+    ]
+    counted = union_all(choices).groupBy("filtro", "valor").agg(F.sum("linhas").alias("linhas"))
+    return counted.where(F.isnotnull("valor"))

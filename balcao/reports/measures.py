@@ -1,33 +1,41 @@
 """The shop's measures, and the grains of the tables on which they are taken."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from balcao.functions.literals import literal
-from balcao.functions.money import amount, fraction, per
-from balcao.operators.frames import as_rows, union_all
+from balcao.functions.columns import as_rows
+from balcao.functions.money import amount, fraction, or_zero, per
+from balcao.operators.frames import union_all
 from balcao.operators.measures import Grain, Measure
 from balcao.plans.tables import Source, Tables
 
-REVENUE = Measure(amount("{revenue}"))
-REVENUE_OR_ZERO = Measure(amount("coalesce({revenue}, 0)"))
-SALES = Measure("coalesce({sales}, 0)")
-UNITS = Measure("{units}")
-TICKET = Measure(per("{revenue}", "{sales}"))
-DAYS = Measure("{days}")
-REVENUE_PER_DAY = Measure(per("{revenue}", "{days}"))
-BUYERS = Measure("{buyers}")
-
-CUSTOMERS = Measure("{customers}")
-VIPS = Measure("{vips}")
-VIP_SHARE = Measure(fraction("{vip_revenue}", "{revenue}"))
-
-PRODUCTS = Measure("{products}")
-CONFIRMED_DEAREST = Measure("{confirmed_dearest}")
-CONFIRMED_DEAREST_REVENUE = Measure(amount("{confirmed_dearest_revenue}"))
-SUSPECT_PRODUCTS = Measure("{suspects}")
-CONFIRMED_PRODUCTS = Measure("{products} - {suspects}")
-MARKET_GAP = Measure(fraction("100 * {gap}", "10000 * {products}"))
-CONFIRMED_MARKET_GAP = Measure(fraction("100 * {confirmed_gap}", "10000 * ({products} - {suspects})"))
+
+def _mean_gap(points: Column, products: Column) -> Column:
+    """A mean of percentage points as a fraction. Dividing whole numbers keeps equal means equal."""
+    return fraction(100 * points, 10_000 * products)
+
+
+REVENUE = Measure(["revenue"], amount)
+REVENUE_OR_ZERO = Measure(["revenue"], lambda revenue: amount(or_zero(revenue)))
+SALES = Measure(["sales"], or_zero)
+UNITS = Measure(["units"])
+UNITS_OR_ZERO = Measure(["units"], or_zero)
+TICKET = Measure(["revenue", "sales"], per)
+DAYS = Measure(["days"])
+REVENUE_PER_DAY = Measure(["revenue", "days"], per)
+BUYERS = Measure(["buyers"])
+
+CUSTOMERS = Measure(["customers"])
+VIPS = Measure(["vips"])
+VIP_SHARE = Measure(["vip_revenue", "revenue"], fraction)
+
+PRODUCTS = Measure(["products"])
+SUSPECT_PRODUCTS = Measure(["suspects"])
+CONFIRMED_PRODUCTS = Measure(["confirmed"])
+CONFIRMED_DEAREST = Measure(["confirmed_dearest"])
+CONFIRMED_DEAREST_REVENUE = Measure(["confirmed_dearest_revenue"], amount)
+MARKET_GAP = Measure(["gap", "products"], _mean_gap)
+CONFIRMED_MARKET_GAP = Measure(["confirmed_gap", "confirmed"], _mean_gap)
 
 IS_CONFIRMED_DEAREST = "classificacao_preco = 'MAIS_CARO_QUE_TODOS' AND NOT possui_preco_suspeito"
 
@@ -49,7 +57,11 @@ PER_HOUR = Grain(
     {**_TOTALS, "days": "count(DISTINCT data)"},
     non_additive=["clientes_unicos"],
 )
-PER_PRODUCT = Grain("sold product", {**_TOTALS, "products": "count(*)"}, ["ticket_medio"])
+PER_PRODUCT = Grain(
+    "sold product",
+    {**_TOTALS, "products": "count(*)"},
+    non_additive=["ticket_medio"],
+)
 PER_CUSTOMER = Grain(
     "customer",
     {
@@ -69,6 +81,7 @@ PER_MONITORED_PRODUCT = Grain(
         "units": "sum(itens_vendidos)",
         "products": "count(id_produto)",
         "suspects": "count_if(possui_preco_suspeito)",
+        "confirmed": "count_if(NOT possui_preco_suspeito)",
         "confirmed_dearest": f"count_if({IS_CONFIRMED_DEAREST})",
         "confirmed_dearest_revenue": f"sum(IF({IS_CONFIRMED_DEAREST}, receita, NULL))",
         "gap": "sum(diferenca_pct_vs_media)",
@@ -79,25 +92,22 @@ PER_MONITORED_PRODUCT = Grain(
 _SHARED = {
     "receita": REVENUE_OR_ZERO,
     "vendas": SALES,
-    "itens_vendidos": Measure("coalesce({units}, 0)"),
+    "itens_vendidos": UNITS_OR_ZERO,
     "ticket_medio": TICKET,
     "receita_media_dia": REVENUE_PER_DAY,
     "compradores": BUYERS,
 }
 
 
-def _on_table(name: str, rows: DataFrame, grain: Grain) -> DataFrame:
-    allowed = {key: measure for key, measure in _SHARED.items() if not grain.objection(measure)}
+def _on_table(table: str, rows: DataFrame, grain: Grain) -> DataFrame:
+    allowed = {name: measure for name, measure in _SHARED.items() if not grain.objection(measure)}
     records = [
-        {
-            "fonte": literal(name),
-            "medida": literal(key),
-            "permitida": literal(key in allowed),
-            "valor": amount(key if key in allowed else "NULL"),
-        }
-        for key in _SHARED
+        {"medida": F.lit(name), "valor": amount(name if name in allowed else F.lit(None))}
+        for name in _SHARED
     ]
-    return grain.evaluate(rows, **allowed).selectExpr(as_rows(records))
+    values = grain.evaluate(rows, **allowed).select(as_rows(records))
+    permitted = F.col("medida").isin(*allowed).alias("permitida")
+    return values.select(F.lit(table).alias("fonte"), "medida", permitted, "valor")
 
 
 def shared_measures_across_grains(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,63 +4,76 @@ A suspect quote is more likely a collection error than a bargain. It stays in ev
 products it touches are always shown apart, as prices to confirm before anyone reacts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balcao.functions.labels import position_in
-from balcao.functions.literals import literal
-from balcao.functions.money import percent_gap
+from balcao.functions.money import mean_price, or_zero, percent_gap
 from balcao.functions.text import listed
-from balcao.operators.frames import project, summarise, union_all
-from balcao.operators.measures import Measure
 from balcao.operators.ranking import Ordered, place, top
-from balcao.plans import gold
+from balcao.plans.gold import by_revenue, price_class
 from balcao.plans.tables import Source, Tables
 from balcao.reports import measures
-from balcao.reports.filters import ALL_PRICES, CLASS_LABEL, PriceFilter
+from balcao.reports.filters import ALL_PRICES, PriceFilter, class_label, with_empty_groups
 from balcao.reports.measures import IS_CONFIRMED_DEAREST, PER_MONITORED_PRODUCT
-from balcao.vocabulary import CONFIRMED, PRICE_CLASSES, TO_CONFIRM
+from balcao.vocabulary import CONFIRMED, PRICE_CLASSES, TO_CONFIRM, TOTAL
 
 ABOVE_MARKET = "diferenca_pct_vs_media > 0"
-SITUATION = f"IF(possui_preco_suspeito, {literal(TO_CONFIRM)}, {literal(CONFIRMED)})"
+DEAREST = "classificacao_preco = 'MAIS_CARO_QUE_TODOS'"
 
-_NEEDS_CONFIRMING = "IF(possui_preco_suspeito, 'Sim', 'Não') AS preco_a_confirmar"
-_GAPS_AS_FRACTIONS = (
-    "CAST(diferenca_pct_vs_media * 0.01 AS DECIMAL(20,4)) AS dif_vs_media",
-    "CAST(diferenca_pct_vs_minimo * 0.01 AS DECIMAL(20,4)) AS dif_vs_minimo",
-)
 _PRICES = ("nosso_preco", "preco_medio_concorrentes", "preco_minimo_concorrentes")
 
 
+def situation() -> Column:
+    """Whether a product's position is confirmed or rests on a suspect quote."""
+    return F.when(F.col("possui_preco_suspeito"), TO_CONFIRM).otherwise(CONFIRMED)
+
+
+def _needs_confirming() -> Column:
+    return F.when(F.col("possui_preco_suspeito"), "Sim").otherwise("Não").alias("preco_a_confirmar")
+
+
+def _gap_as_fraction(base: str) -> Column:
+    gap = F.col(f"diferenca_pct_vs_{base}") * Decimal("0.01")
+    return gap.cast("decimal(20,4)").alias(f"dif_vs_{base}")
+
+
 def pricing_dataset(
     spark: SparkSession, source: Source, selection: PriceFilter = ALL_PRICES
 ) -> DataFrame:
     """The products behind the dashboard, with display labels and the columns its counters use."""
-    return Tables.of(spark, source).price_position.where(selection.condition).selectExpr(
+    products = Tables.of(spark, source).price_position.where(selection.condition)
+    confirmed_dearest = F.expr(IS_CONFIRMED_DEAREST)
+    return products.select(
         "id_produto",
         "nome_produto",
         "categoria",
         "marca",
         "classificacao_preco",
-        f"{CLASS_LABEL} AS classificacao",
+        class_label(),
         "possui_preco_suspeito",
-        f"{SITUATION} AS situacao_preco",
-        _NEEDS_CONFIRMING,
+        situation().alias("situacao_preco"),
+        _needs_confirming(),
         *_PRICES,
         "total_concorrentes",
-        *_GAPS_AS_FRACTIONS,
+        _gap_as_fraction("media"),
+        _gap_as_fraction("minimo"),
         "receita",
         "itens_vendidos",
-        f"IF({IS_CONFIRMED_DEAREST}, id_produto, NULL) AS id_mais_caro_confirmado",
-        f"IF({IS_CONFIRMED_DEAREST}, receita, NULL) AS receita_mais_caro_confirmado",
-        "IF(possui_preco_suspeito, id_produto, NULL) AS id_suspeito",
+        F.when(confirmed_dearest, F.col("id_produto")).alias("id_mais_caro_confirmado"),
+        F.when(confirmed_dearest, F.col("receita")).alias("receita_mais_caro_confirmado"),
+        F.when(F.col("possui_preco_suspeito"), F.col("id_produto")).alias("id_suspeito"),
     )
 
 
-def pricing_kpis(spark: SparkSession, source: Source, selection: PriceFilter = ALL_PRICES) -> DataFrame:
+def pricing_kpis(
+    spark: SparkSession, source: Source, selection: PriceFilter = ALL_PRICES
+) -> DataFrame:
     """Monitored products, those confirmed dearest with their revenue, suspects and the mean gap."""
     return PER_MONITORED_PRODUCT.evaluate(
-        Tables.of(spark, source).price_position,
-        where=selection.condition,
+        Tables.of(spark, source).price_position.where(selection.condition),
         produtos=measures.PRODUCTS,
         mais_caros_confirmados=measures.CONFIRMED_DEAREST,
         receita_mais_caros_confirmados=measures.CONFIRMED_DEAREST_REVENUE,
@@ -74,11 +87,10 @@ def price_class_by_situation(
 ) -> DataFrame:
     """Products in each price class, confirmed apart from those still to confirm."""
     return PER_MONITORED_PRODUCT.evaluate(
-        Tables.of(spark, source).price_comparison,
-        f"{CLASS_LABEL} AS classificacao",
-        f"{SITUATION} AS situacao_preco",
-        f"{position_in('classificacao_preco', PRICE_CLASSES)} AS ordem",
-        where=selection.condition,
+        Tables.of(spark, source).price_comparison.where(selection.condition),
+        class_label(),
+        situation().alias("situacao_preco"),
+        position_in("classificacao_preco", PRICE_CLASSES).alias("ordem"),
         produtos=measures.PRODUCTS,
     )
 
@@ -88,19 +100,18 @@ def category_price_gap(
 ) -> DataFrame:
     """Categories ranked by their mean gap to the market, judged on confirmed products only."""
     categories = PER_MONITORED_PRODUCT.evaluate(
-        Tables.of(spark, source).price_comparison,
+        Tables.of(spark, source).price_comparison.where(selection.condition),
         "categoria",
-        where=selection.condition,
         confirmados=measures.CONFIRMED_PRODUCTS,
         suspeitos=measures.SUSPECT_PRODUCTS,
         dif_confirmados=measures.CONFIRMED_MARKET_GAP,
         dif_todos=measures.MARKET_GAP,
     )
-    return project(
-        categories,
-        "*",
-        mais_cara="coalesce(dif_confirmados > 0, FALSE)",
-        posicao=place(["dif_confirmados DESC", "categoria IS NULL", "categoria"]),
+    return categories.withColumns(
+        {
+            "mais_cara": or_zero("dif_confirmados") > 0,
+            "posicao": place([F.desc_nulls_last("dif_confirmados"), F.asc_nulls_last("categoria")]),
+        }
     )
 
 
@@ -108,34 +119,38 @@ def price_action_list(
     spark: SparkSession, source: Source, selection: PriceFilter = ALL_PRICES
 ) -> DataFrame:
     """Every product dearer than all its competitors, ranked by the revenue at stake."""
-    position = Tables.of(spark, source).price_position.where(selection.condition)
-    dearest = position.where("classificacao_preco = 'MAIS_CARO_QUE_TODOS'").selectExpr(
+    products = Tables.of(spark, source).price_position.where(selection.condition)
+    dearest = products.where(DEAREST).select(
         "id_produto",
         "nome_produto",
         "categoria",
         "receita",
         *_PRICES,
-        *_GAPS_AS_FRACTIONS,
-        _NEEDS_CONFIRMING,
+        _gap_as_fraction("media"),
+        _gap_as_fraction("minimo"),
+        _needs_confirming(),
     )
-    ranked = Ordered.by(dearest, "receita DESC", "nome_produto", "id_produto").rank("place")
-    return ranked.rows.selectExpr("CAST(place AS INT) AS posicao", "* EXCEPT (place)")
+    ranked = Ordered.by(dearest, by_revenue("nome_produto", "id_produto")).rank("posicao")
+    return ranked.rows.select("posicao", *dearest.columns)
 
 
 def count_by_situation(products: DataFrame) -> DataFrame:
-    """Count monitored products as confirmed, to confirm and in total, naming their categories."""
-    twice = project(products, "*", situacao=f"explode(array({SITUATION}, 'Total'))")
-    counted = PER_MONITORED_PRODUCT.evaluate(
-        union_all([twice, products.sparkSession.sql("SELECT 'Total' AS situacao")]),
-        "situacao",
-        produtos=measures.PRODUCTS,
-        receita=measures.REVENUE,
-        names=Measure("collect_set(IF(situacao <> 'Total' OR possui_preco_suspeito, categoria, NULL))"),
-    )
-    names = "array_join(sort_array(names), ', ')"
-    of_suspects = f"'Suspeitos: ' || IF(size(names) = 0, 'nenhum', {names})"
-    return project(
-        counted, "* EXCEPT (names)", categorias=f"IF(situacao = 'Total', {of_suspects}, {names})"
+    """Count monitored products as confirmed, to confirm and in total, naming their categories.
+
+    The total names only the categories that have suspect products.
+    """
+    twice = products.withColumn("situacao", F.explode(F.array(situation(), F.lit(TOTAL))))
+    suspect_category = F.when(F.col("possui_preco_suspeito"), F.col("categoria"))
+    suspects = F.when(F.count(suspect_category) > 0, listed(suspect_category)).otherwise("nenhum")
+    categories = F.when(F.col("situacao") == TOTAL, F.concat(F.lit("Suspeitos: "), suspects))
+    return (
+        with_empty_groups(twice, "situacao", [TOTAL])
+        .groupBy("situacao")
+        .agg(
+            PER_MONITORED_PRODUCT.express(measures.PRODUCTS).alias("produtos"),
+            PER_MONITORED_PRODUCT.express(measures.REVENUE).alias("receita"),
+            categories.otherwise(listed("categoria")).alias("categorias"),
+        )
     )
 
 
@@ -147,18 +162,22 @@ def above_market_summary(spark: SparkSession, source: Source) -> DataFrame:
 def suspect_price_review(spark: SparkSession, source: Source) -> DataFrame:
     """The products with a suspect quote: who quoted it, when, and the revenue at stake."""
     tables = Tables.of(spark, source)
-    quotes = summarise(
-        tables.competitor_prices,
-        "id_produto",
-        precos="count(*)",
-        precos_suspeitos="count_if(preco_suspeito)",
-        concorrentes=listed("IF(preco_suspeito, nome_concorrente, NULL)"),
-        ultima_coleta="max(IF(preco_suspeito, data_coleta, NULL))",
+    suspect = F.col("preco_suspeito")
+    quotes = tables.competitor_prices.groupBy("id_produto").agg(
+        F.count("*").alias("precos"),
+        F.count_if(suspect).alias("precos_suspeitos"),
+        listed(F.when(suspect, F.col("nome_concorrente"))).alias("concorrentes"),
+        F.max(F.when(suspect, F.col("data_coleta"))).alias("ultima_coleta"),
     )
-    suspects = tables.price_position.where("possui_preco_suspeito").selectExpr(
-        "id_produto", "nome_produto", "categoria", "nosso_preco", "preco_minimo_concorrentes", "receita"
+    products = tables.price_position.where("possui_preco_suspeito").select(
+        "id_produto",
+        "nome_produto",
+        "categoria",
+        "nosso_preco",
+        "preco_minimo_concorrentes",
+        "receita",
     )
-    return suspects.join(quotes, "id_produto")
+    return products.join(quotes, "id_produto")
 
 
 def top_sellers_above_market(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
@@ -167,43 +186,42 @@ def top_sellers_above_market(spark: SparkSession, source: Source, count: int = 1
     The ranking comes first and the filter after; the other way round would always find `count`.
     """
     tables = Tables.of(spark, source)
-    sold = project(tables.product_totals, "id_produto", "nome_produto", "receita")
-    best = top(sold, gold.PRODUCT_ORDER, count, "ranking_receita")
-    dearer = tables.price_comparison.where(ABOVE_MARKET).selectExpr(
+    best = top(tables.product_totals, by_revenue("id_produto"), count, "ranking_receita")
+    leaders = best.select("id_produto", "ranking_receita", "nome_produto", "receita")
+    dearer = tables.price_comparison.where(ABOVE_MARKET).select(
         "id_produto",
         "nosso_preco",
         "preco_medio_concorrentes",
         "diferenca_pct_vs_media",
         "possui_preco_suspeito",
     )
-    leaders = project(best, "id_produto", "ranking_receita", "nome_produto", "receita")
     return leaders.join(dearer, "id_produto")
 
 
 def price_class_without_suspects(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's price class as it would be if its suspect quotes proved to be errors."""
-    tables = Tables.of(spark, source)
-    confirmed = "IF(preco_suspeito, NULL, preco_concorrente)"
-    market = summarise(
-        tables.priced_quotes.where("preco_atual IS NOT NULL"),
-        "id_produto",
-        "preco_atual",
-        lowest="min(preco_concorrente)",
-        mean=gold.mean_price("preco_concorrente"),
-        highest="max(preco_concorrente)",
-        confirmed=f"count({confirmed})",
-        confirmed_lowest=f"min({confirmed})",
-        confirmed_mean=gold.mean_price(confirmed),
+    quotes = Tables.of(spark, source).priced_quotes.where(F.isnotnull("preco_atual"))
+    confirmed = F.when(~F.col("preco_suspeito"), F.col("preco_concorrente"))
+    market = quotes.groupBy("id_produto", "preco_atual").agg(
+        F.min("preco_concorrente").alias("lowest"),
+        mean_price("preco_concorrente").alias("mean"),
+        F.max("preco_concorrente").alias("highest"),
+        F.count(confirmed).alias("precos_confirmados"),
+        F.min(confirmed).alias("lowest_confirmed"),
+        mean_price(confirmed).alias("preco_medio_confirmado"),
+    )
+    as_is = price_class("preco_atual", "lowest", "mean", "highest")
+    # Suspect quotes are the lowest ones, so the highest is confirmed if any is.
+    cleaned = F.when(
+        F.col("precos_confirmados") > 0,
+        price_class("preco_atual", "lowest_confirmed", "preco_medio_confirmado", "highest"),
     )
-    as_is = gold.price_class("preco_atual", "lowest", "mean", "highest")
-    cleaned = gold.price_class("preco_atual", "confirmed_lowest", "confirmed_mean", "highest")
-    compared = project(
-        market,
+    return market.select(
         "id_produto",
-        classificacao_preco=as_is,
-        precos_confirmados="confirmed",
-        preco_medio_confirmado="confirmed_mean",
-        diferenca_pct_confirmada=percent_gap("preco_atual", "confirmed_mean"),
-        classificacao_confirmada=f"IF(confirmed > 0, {cleaned}, NULL)",
+        as_is.alias("classificacao_preco"),
+        "precos_confirmados",
+        "preco_medio_confirmado",
+        percent_gap("preco_atual", "preco_medio_confirmado").alias("diferenca_pct_confirmada"),
+        cleaned.alias("classificacao_confirmada"),
+        (~as_is.eqNullSafe(cleaned)).alias("mudou"),
     )
-    return project(compared, "*", mudou="classificacao_preco IS DISTINCT FROM classificacao_confirmada")

@@ -1,15 +1,9 @@
-"""Session set-up and concurrent Spark actions."""
+"""Session set-up."""
 
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 _DEFAULTS = {
     "spark.app.name": "balcao",
     "spark.sql.session.timeZone": "UTC",
@@ -18,7 +12,7 @@ _DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column costs several JVM calls each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A refresh generates several hundred classes, and no session adds jars of its own.
+    # A refresh generates several hundred classes. Without isolation, streams share them too.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -26,22 +20,9 @@ _DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to the deployment."""
-    conf = SparkConf().setAll(list({**_DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
-
-
-@contextmanager
-def side_by_side(spark: SparkSession, actions: int) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
-    """Give a function that starts up to `actions` actions at once; leave when all have ended.
-
-    Each action keeps the caller's job group, scheduler pool and tags.
-    """
-    with ThreadPoolExecutor(max(actions, 1)) as pool:
-        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
+    return SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """The results of independent actions, in order. All end before any error is raised."""
-    with side_by_side(spark, len(actions)) as start:
-        futures = [start(action) for action in actions]
-    return [future.result() for future in futures]
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks share the work after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,8 +2,19 @@
 
 from collections.abc import Iterable
 
-from balcao.functions.literals import literal, quoted
-from balcao.sources.warehouse import Warehouse
+from balcao.functions.columns import quoted
+from balcao.sources.warehouse import Table, Version, Warehouse
+
+
+def _point_view(view: str, table: Table, version: Version) -> None:
+    columns = [quoted(name) for name in version.schema.names]
+    comments = [column.metadata.get("comment", "") for column in version.schema]
+    table.spark.sql(
+        f"CREATE OR REPLACE VIEW {view} ({', '.join(f'{name} COMMENT ?' for name in columns)}) "
+        f"COMMENT ? AS SELECT {', '.join(columns)} "
+        f"FROM parquet.{quoted(table.location(version.folders[0]))}",
+        [*comments, version.comment or ""],
+    )
 
 
 def register(warehouse: Warehouse, names: Iterable[str]) -> list[str]:
@@ -13,21 +24,14 @@ def register(warehouse: Warehouse, names: Iterable[str]) -> list[str]:
     not published are passed over. Returns the names of the views.
     """
     views = []
-    for table in map(warehouse.__getitem__, names):
+    for name in names:
+        table = warehouse[name]
         if (version := table.current()) is None:
             continue
         if version.change_sets or len(version.folders) > 1:
             version = table.compact()
-        view = f"{warehouse.environment}_{table.name}"
-        described = ", ".join(
-            f"{quoted(column.name)} COMMENT {literal(column.metadata.get('comment', ''))}"
-            for column in version.schema
-        )
+        view = f"{warehouse.environment}_{name}"
         warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {view.partition('.')[0]}")
-        warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW {view} ({described}) COMMENT {literal(version.comment or '')} "
-            f"AS SELECT {', '.join(map(quoted, version.schema.names))} "
-            f"FROM parquet.{quoted(table.location(version.folders[0]))}"
-        )
+        _point_view(view, table, version)
         views.append(view)
     return views

@@ -1,8 +1,8 @@
 """The files that the shop's systems hand over. Executors read them straight from the store."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
-from py4j.protocol import Py4JJavaError
 
 _SALE = (
     "id_venda string, data_venda timestamp_ntz, id_cliente string, id_produto string, "
@@ -31,6 +31,9 @@ SCHEMAS = {
     "produtos_lotes": f"{_PRODUCT}, {_DELIVERY}",
 }
 
+# The two columns that the loader adds to every delivered row, and their names in bronze.
+CONTROL_COLUMNS = {"arquivo_origem": "_arquivo_origem", "ingerido_em": "_ingerido_em"}
+
 
 class SourceError(RuntimeError):
     """An export is empty or cannot be understood."""

@@ -12,28 +12,30 @@ A folder that no record names is never read, and nothing is ever deleted. Run on
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from balcao.files import Files
 from balcao.operators.changes import SIGN
 from balcao.operators.dedupe import keep_greatest
-from balcao.operators.frames import project
 from balcao.operators.joins import join_on_key
+from balcao.operators.schemas import conform
 from balcao.scratch import scratch_folder
-from balcao.sources import buckets
+from balcao.sources.layouts import PLAIN, Layout
 
 LAYERS = ("bronze", "silver", "gold")
 # Change sets are folded into the table once this many have piled up on it.
 MAX_CHANGE_SETS = 16
 
-_VERSION = "_versao"
+_SEQUENCE = "_versao"
 Notes = Mapping[str, Any]
 
 
@@ -50,10 +52,9 @@ class Version:
         origin: Number of the last version that replaced the contents in full.
         schema: Columns, with their comments.
         folders: Folders of plain rows.
+        layout: How the files in `folders` are arranged.
         change_sets: Folders of later changes to those rows, oldest first.
-        key: The columns by which change sets address rows.
-        partition_by: The columns that `folders` are laid out by.
-        buckets: Into how many buckets of `key` the plain rows are divided; 0 if they are not.
+        key: The columns that identify a row.
         comment: What the table is for.
         notes: What the writing job wants to remember, such as its run or its progress.
     """
@@ -62,23 +63,31 @@ class Version:
     origin: int
     schema: StructType
     folders: Sequence[str]
+    layout: Layout = PLAIN
     change_sets: Sequence[str] = ()
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    buckets: int = 0
     comment: str | None = None
     notes: Notes = field(default_factory=dict)
 
     def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()}, ensure_ascii=False)
+        nested = {"schema": self.schema.jsonValue(), "layout": vars(self.layout)}
+        return json.dumps(vars(self) | nested, ensure_ascii=False)
 
     @classmethod
     def from_json(cls, text: str) -> Version:
         record = json.loads(text)
-        return cls(**{**record, "schema": StructType.fromJson(record["schema"])})
+        schema, layout = StructType.fromJson(record.pop("schema")), Layout(**record.pop("layout"))
+        return cls(schema=schema, layout=layout, **record)
 
-    def followed_by(self, notes: Notes | None, **changed: Any) -> Version:
-        return replace(self, number=self.number + 1, notes={**self.notes, **(notes or {})}, **changed)
+    def followed_by(self, notes: Notes | None = None, **changed: Any) -> Version:
+        """The next version: the same but for the `changed` attributes and any further notes."""
+        notes = {**self.notes, **(notes or {})}
+        return dataclasses.replace(self, number=self.number + 1, notes=notes, **changed)
+
+    @property
+    def change_schema(self) -> StructType:
+        control = [StructField(SIGN, IntegerType()), StructField(_SEQUENCE, IntegerType())]
+        return StructType([*self.schema, *control])
 
 
 class Warehouse:
@@ -98,6 +107,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def path(self, *parts: str) -> str:
+        """A place within this environment."""
         return "/".join([self.root, self.environment, *parts])
 
     def create_layers(self) -> None:
@@ -133,124 +143,100 @@ class Table:
         return version
 
     def location(self, folder: str) -> str:
+        """The path of a folder that a version names."""
         return f"{self._home}/data/{folder}"
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
         version = version or self.require()
-        rows = self._plain_rows(version)
+        folders = [self.location(folder) for folder in version.folders]
+        rows = version.layout.read(self.spark, folders, version.schema)
         if not version.change_sets:
             return rows
-        changes = self._scan_changes(version.change_sets, version)
-        latest = keep_greatest(changes, version.key, [_VERSION, SIGN])
+        changes = self._read_changes(version.change_sets, version)
+        latest = keep_greatest(changes, version.key, [_SEQUENCE, SIGN])
+        entered = latest.where(F.col(SIGN) == 1).drop(SIGN, _SEQUENCE)
         untouched = join_on_key(rows, changes.select(*version.key), version.key, "left_anti")
-        return untouched.unionByName(latest.where(f"{SIGN} = 1").drop(SIGN, _VERSION))
+        return untouched.select(*version.schema.names).unionByName(entered)
 
     def changes_since(self, number: int, until: Version) -> DataFrame:
         """All change sets applied after version `number`, which must not precede `until.origin`."""
-        later = (self._version(n) for n in range(number + 1, until.number + 1))
+        records = (self._files.read(self._record(n)) for n in range(number + 1, until.number + 1))
+        later = map(Version.from_json, records)
         folders = [version.change_sets[-1] for version in later if version.change_sets]
-        return self._scan_changes(folders, until).drop(_VERSION)
+        return self._read_changes(folders, until).drop(_SEQUENCE)
 
     def stage(
         self,
         rows: DataFrame,
         *,
-        comment: str | None = None,
-        partition_by: Sequence[str] = (),
         key: Sequence[str] = (),
+        layout: Layout = PLAIN,
+        comment: str | None = None,
         notes: Notes | None = None,
     ) -> Version:
-        """Write new contents, schema included, that nobody sees until they are published.
-
-        Give the `key` of a table that will take change sets: a large one is then bucketed by it.
-        """
+        """Write new contents, schema included, that nobody sees until they are published."""
         current = self.current()
         number = current.number + 1 if current else 1
-        version = Version(
+        return Version(
             number,
             origin=number,
             schema=rows.schema.toNullable(),
-            folders=[],
+            folders=[self._write(rows, layout)],
+            layout=layout,
             key=key,
-            partition_by=partition_by,
             comment=comment,
             notes=notes or {},
         )
-        return self._filled(version, rows)
 
     def publish(self, version: Version) -> Version:
-        """Switch readers to a staged version. Fails if another was published in between."""
+        """Switch readers to a staged version.
+
+        Raises:
+            FileExistsError: Another version was published since this one was staged.
+        """
         self._files.create(self._record(version.number), version.to_json())
         return version
 
-    def replace(self, rows: DataFrame, **options: Any) -> DataFrame:
-        """Stage and publish in one go, and return the stored rows."""
-        return self.read(self.publish(self.stage(rows, **options)))
+    def replace(self, rows: DataFrame, **options: Any) -> Table:
+        """Stage with these options and publish at once. Returns the table, to read it back."""
+        self.publish(self.stage(rows, **options))
+        return self
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Add rows to an unpartitioned table without a key, creating it if need be."""
+        """Add rows to a plain table without a key, creating it if need be."""
         current = self.current()
         if current is None:
             return self.publish(self.stage(rows, notes=notes))
-        if current.key or current.partition_by:
-            raise ValueError(f"{self.name} is keyed or partitioned and cannot be appended to")
-        folder = self._write(rows.select(*current.schema.names).to(current.schema))
+        if current.key or current.layout.partition_by or current.layout.bucket_by:
+            raise ValueError(f"{self.name} has a key or a layout, and cannot be appended to")
+        folder = self._write(conform(rows, current.schema))
         return self.publish(current.followed_by(notes, folders=[*current.folders, folder]))
 
-    def apply(self, changes: DataFrame, key: Sequence[str], notes: Notes | None = None) -> Version:
+    def apply(self, changes: DataFrame, notes: Notes | None = None) -> Version:
         """Apply a change set. Only the changed rows are written, however large the table is."""
         current = self.require()
+        if not current.key:
+            raise ValueError(f"{self.name} has no key by which to change its rows")
         if len(current.change_sets) >= MAX_CHANGE_SETS:
             current = self.compact()
-        numbered = project(changes, *current.schema.names, SIGN, **{_VERSION: f"{current.number}"})
-        folder = self._write(numbered.to(self._change_schema(current)))
-        change_sets = [*current.change_sets, folder]
-        return self.publish(current.followed_by(notes, change_sets=change_sets, key=key))
+        numbered = changes.withColumn(_SEQUENCE, F.lit(current.number))
+        folder = self._write(conform(numbered, current.change_schema))
+        return self.publish(current.followed_by(notes, change_sets=[*current.change_sets, folder]))
 
     def compact(self) -> Version:
         """Rewrite the table as one folder of plain rows, with the same contents."""
         current = self.require()
-        return self.publish(self._filled(current.followed_by(None), self.read(current)))
+        folder = self._write(self.read(current), current.layout)
+        return self.publish(current.followed_by(folders=[folder], change_sets=[]))
 
     def _record(self, number: int) -> str:
         return f"{self._home}/versions/{number:08d}.json"
 
-    def _version(self, number: int) -> Version:
-        return Version.from_json(self._files.read(self._record(number)))
-
-    def _filled(self, version: Version, rows: DataFrame) -> Version:
-        """Write `rows` in the version's layout, as its only contents."""
-        folder, count = uuid.uuid4().hex, 0
-        if by := list(version.partition_by):
-            # Rebalancing gives each value few files, yet splits a large value over many tasks.
-            rows.hint("rebalance", *by).write.parquet(self.location(folder), partitionBy=by)
-        elif count := buckets.bucket_count(rows, version.key):
-            buckets.write(rows, self.location(folder), version.key[0], count)
-        else:
-            rows.write.parquet(self.location(folder))
-        return replace(version, folders=[folder], change_sets=[], buckets=count)
-
-    def _plain_rows(self, version: Version) -> DataFrame:
-        if version.buckets:
-            location = self.location(version.folders[0])
-            return buckets.read(self.spark, location, version.schema, version.key[0], version.buckets)
-        rows = self._scan(version.folders, version.schema)
-        # Partition columns come back last and without their comments.
-        return rows.to(version.schema) if version.partition_by else rows
-
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, layout: Layout = PLAIN) -> str:
         folder = uuid.uuid4().hex
-        rows.write.parquet(self.location(folder))
+        layout.write(rows, self.location(folder))
         return folder
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self.location, folders))
-
-    def _scan_changes(self, folders: Sequence[str], version: Version) -> DataFrame:
-        return self._scan(folders, self._change_schema(version))
-
-    @staticmethod
-    def _change_schema(version: Version) -> StructType:
-        control = [StructField(SIGN, IntegerType()), StructField(_VERSION, IntegerType())]
-        return StructType([*version.schema, *control])
+    def _read_changes(self, folders: Sequence[str], version: Version) -> DataFrame:
+        return self.spark.read.schema(version.change_schema).parquet(*map(self.location, folders))

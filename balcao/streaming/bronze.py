@@ -1,32 +1,40 @@
-"""Delivered sale files, appended to bronze exactly once."""
+"""Delivered files, appended to bronze exactly once."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from balcao.operators.frames import summarise
+from balcao.sources.exports import CONTROL_COLUMNS
 from balcao.sources.warehouse import Warehouse
-from balcao.streaming.landing import Landing, drain
-
-_CONTROL_COLUMNS = {"arquivo_origem": "_arquivo_origem", "ingerido_em": "_ingerido_em"}
+from balcao.streaming.landing import Landing, append_once, drain
 
 
-def append_deliveries(warehouse: Warehouse, landing: Landing) -> DataFrame:
-    """Append the new files unchanged, invalid rows and repeats included; return all stored rows.
+def append_deliveries(
+    warehouse: Warehouse, landing: Landing, export: str = "vendas_lotes"
+) -> DataFrame:
+    """Append the new files to `bronze.<export>` unchanged, and return all stored rows.
 
-    Spark's file sink logs the files of each finished batch, and readers follow that log.
+    Invalid rows and repeats stay. A file that the loader has not stamped takes its control columns
+    from its own name and time.
     """
-    spark, folder = warehouse.spark, warehouse.path("bronze", "vendas_lotes")
-    rows = landing.read(spark, "vendas_lotes").withColumnsRenamed(_CONTROL_COLUMNS)
-    drain(rows.writeStream.format("parquet").option("path", folder), warehouse, "vendas_lotes")
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = warehouse[f"bronze.{export}"]
+    landed_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+    stamps = {
+        "arquivo_origem": F.coalesce("arquivo_origem", "_metadata.file_name"),
+        "ingerido_em": F.coalesce("ingerido_em", landed_at),
+    }
+    files = landing.read(warehouse.spark, export)
+    rows = files.withColumns(stamps).withColumnsRenamed(CONTROL_COLUMNS)
+    drain(rows, warehouse, table.name, partial(append_once, table))
+    return table.read()
 
 
 def delivered_files(stored: DataFrame) -> DataFrame:
-    """One row per stored file: its rows, its distinct sales and its latest sale time."""
-    return summarise(
-        stored,
-        "_arquivo_origem AS arquivo_origem",
-        "_ingerido_em AS ingerido_em",
-        linhas="count(*)",
-        vendas_distintas="count(DISTINCT id_venda)",
-        ultima_venda="max(data_venda)",
+    """One row per stored sale file: its rows, its distinct sales and its latest sale time."""
+    file = [F.col(control).alias(name) for name, control in CONTROL_COLUMNS.items()]
+    return stored.groupBy(*file).agg(
+        F.count("*").alias("linhas"),
+        F.count_distinct("id_venda").alias("vendas_distintas"),
+        F.max("data_venda").alias("ultima_venda"),
     )

@@ -1,33 +1,34 @@
 """Each customer's revenue and segment, kept current as sales and corrections stream in."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from balcao.functions.labels import first_that_holds, position_in
 from balcao.incremental.following import Follower
 from balcao.incremental.sales import LIVE_SALES, merge_sales, start_live_sales
-from balcao.operators.changes import restate
-from balcao.operators.frames import project
+from balcao.operators.changes import replacing
 from balcao.operators.joins import lookup
 from balcao.plans import gold
 from balcao.plans.tables import Tables
 from balcao.sources.warehouse import Warehouse
-from balcao.streaming.landing import Landing, drain_batches
+from balcao.streaming.landing import Landing, drain
 from balcao.vocabulary import SEGMENTS
 
 LIVE_SEGMENTS = "live.clientes_segmentacao"
 
-_NOW, _AT_START = position_in("segmento_cliente", SEGMENTS), position_in("segmento_inicial", SEGMENTS)
-_COLUMNS = {
-    "id_cliente": "id_cliente",
-    "total_compras": "total_compras",
-    "receita": "receita",
-    "ultima_compra": "ultima_compra",
-    "segmento_inicial": "segmento_inicial",
-    "segmento_cliente": "segmento_cliente",
-    "movimento": first_that_holds(
-        {"SUBIU": f"{_NOW} < {_AT_START}", "DESCEU": f"{_NOW} > {_AT_START}"}, "IGUAL"
-    ),
-}
+
+def _with_movement(totals: DataFrame) -> DataFrame:
+    now, at_start = (position_in(f"segmento_{which}", SEGMENTS) for which in ("cliente", "inicial"))
+    movement = first_that_holds([(now < at_start, "SUBIU"), (now > at_start, "DESCEU")], "IGUAL")
+    return totals.select(
+        "id_cliente",
+        "total_compras",
+        "receita",
+        "ultima_compra",
+        "segmento_inicial",
+        "segmento_cliente",
+        movement.alias("movimento"),
+    )
 
 
 class LiveSegments(Follower):
@@ -44,21 +45,17 @@ class LiveSegments(Follower):
         self.tables = tables
 
     def build(self, rows: DataFrame) -> DataFrame:
-        customers = project(self.tables.customers, "id_cliente")
+        customers = self.tables.customers.select("id_cliente")
         totals = gold.customer_totals(rows, customers, self.tables.policy)
-        return project(project(totals, "*", segmento_inicial="segmento_cliente"), **_COLUMNS)
+        return _with_movement(totals.withColumn("segmento_inicial", F.col("segmento_cliente")))
 
     def adjust(self, changes: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        touched = project(changes, "id_cliente").distinct()
+        touched = changes.select("id_cliente").distinct()
         sales = lookup(rows, touched, "id_cliente", "left_semi", spread_by=["id_venda"])
         outdated = stored.join(touched, "id_cliente", "left_semi")
-        customers = project(outdated, "id_cliente", "segmento_inicial", _old="struct(*)")
-        return restate(
-            gold.customer_totals(sales, customers, self.tables.policy),
-            old={column: f"_old.{column}" for column in _COLUMNS},
-            new=_COLUMNS,
-            existed="TRUE",
-        )
+        customers = outdated.select("id_cliente", "segmento_inicial")
+        totals = gold.customer_totals(sales, customers, self.tables.policy)
+        return replacing(outdated, _with_movement(totals))
 
 
 def follow_customer_segments(warehouse: Warehouse, landing: Landing, tables: Tables) -> DataFrame:
@@ -74,5 +71,5 @@ def follow_customer_segments(warehouse: Warehouse, landing: Landing, tables: Tab
         merge_sales(warehouse, deliveries)
         segments.catch_up()
 
-    drain_batches(landing.read(warehouse.spark, "vendas_lotes"), warehouse, LIVE_SEGMENTS, handle)
+    drain(landing.read(warehouse.spark, "vendas_lotes"), warehouse, LIVE_SEGMENTS, handle)
     return segments.target.read()

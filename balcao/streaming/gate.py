@@ -1,70 +1,62 @@
 """The delivery gate: a sale file is accepted whole, or refused whole if any row is impossible."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from balcao.operators.expectations import all_hold, broken_names
-from balcao.operators.frames import project, summarise
+from balcao.operators.expectations import any_broken, broken_names
 from balcao.operators.joins import lookup
 from balcao.plans.rules import SALE_RULES
-from balcao.sources.exports import SCHEMAS
-from balcao.sources.warehouse import Table, Warehouse
-from balcao.streaming.landing import Landing, drain_batches
+from balcao.sources.warehouse import Warehouse
+from balcao.streaming.landing import Landing, append_once, drain
 
 VERDICTS = "metrics.arquivos"
 ACCEPTED = "live.vendas_aceitas"
 
 
 def judge_files(deliveries: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """One verdict per file. Unregistered products are counted but never refuse a file."""
-    registered = project(catalogue, "id_produto", registered="TRUE")
-    is_valid = f"{all_hold(SALE_RULES)} IS TRUE"
-    per_rule = ", ".join(f"'{rule.name}', count_if({rule.broken})" for rule in SALE_RULES)
-    files = summarise(
-        lookup(deliveries, registered, "id_produto", spread_by=["id_venda"]),
-        "arquivo_origem",
-        linhas="count(*)",
-        invalidas=f"count_if(NOT {is_valid})",
-        regras=broken_names(SALE_RULES, by_any_row=True),
-        nao_cadastradas=f"count_if({is_valid} AND registered IS NULL)",
-        falhas=f"map({per_rule})",
+    """One verdict per file, with the rows that break each rule in `falhas`.
+
+    Unregistered products are counted but never refuse a file.
+    """
+    registered = catalogue.select("id_produto", F.lit(True).alias("registered"))
+    is_invalid = any_broken(SALE_RULES)
+    per_rule = F.struct(*(F.count_if(rule.broken).alias(rule.name) for rule in SALE_RULES))
+    return (
+        lookup(deliveries, registered, "id_produto", spread_by=["id_venda", "data_venda"])
+        .groupBy("arquivo_origem")
+        .agg(
+            F.count("*").alias("linhas"),
+            F.count_if(is_invalid).alias("invalidas"),
+            broken_names(SALE_RULES, by_any_row=True).alias("regras"),
+            F.count_if(~is_invalid & F.isnull("registered")).alias("nao_cadastradas"),
+            per_rule.alias("falhas"),
+        )
+        .withColumn("status", F.when(F.col("invalidas") == 0, "ACEITO").otherwise("RECUSADO"))
     )
-    return project(files, "*", status="IF(invalidas = 0, 'ACEITO', 'RECUSADO')")
-
 
-def _append_once(table: Table, batch: int, rows: Callable[[], DataFrame]) -> None:
-    version = table.current()
-    if version is None or version.notes["batch"] < batch:
-        table.append(rows(), {"batch": batch})
 
-
-def gate_deliveries(warehouse: Warehouse, landing: Landing, catalogue: DataFrame) -> None:
-    """Record a verdict on every new file, and append the accepted files to their table."""
-    spark, verdicts, accepted = warehouse.spark, warehouse[VERDICTS], warehouse[ACCEPTED]
-
-    def admitted(files: DataFrame, batch: int) -> DataFrame:
-        passed = verdicts.read().where(f"lote = {batch} AND status = 'ACEITO'")
-        names = project(passed, "arquivo_origem")
-        rows = lookup(files, names, "arquivo_origem", "left_semi", spread_by=["id_venda"])
-        return project(rows, *files.columns)
+def gate_deliveries(warehouse: Warehouse, landing: Landing, catalogue: DataFrame) -> DataFrame:
+    """Record a verdict on every new file, append the accepted ones, and report on all files."""
+    verdicts = warehouse[VERDICTS]
 
     def handle(files: DataFrame, batch: int) -> None:
-        _append_once(
-            verdicts, batch, lambda: project(judge_files(files, catalogue), "*", lote=f"{batch}L")
-        )
-        _append_once(accepted, batch, lambda: admitted(files, batch))
+        judged = judge_files(files, catalogue).withColumn("lote", F.lit(batch).cast("bigint"))
+        append_once(verdicts, judged, batch)
+        passed = verdicts.read().where((F.col("lote") == batch) & (F.col("status") == "ACEITO"))
+        names = passed.select("arquivo_origem")
+        admitted = lookup(files, names, "arquivo_origem", "left_semi", spread_by=files.columns)
+        append_once(warehouse[ACCEPTED], admitted.select(*files.columns), batch)
 
-    drain_batches(landing.read(spark, "vendas_lotes"), warehouse, "portaria", handle)
-    if not accepted.current():
-        handle(spark.createDataFrame([], SCHEMAS["vendas_lotes"]), -1)
+    drain(landing.read(warehouse.spark, "vendas_lotes"), warehouse, ACCEPTED, handle)
+    return gate_report(warehouse)
 
 
 def gate_report(warehouse: Warehouse) -> DataFrame:
     """Every verdict, with the number of the file's rows that the accepted table really holds."""
-    published = summarise(warehouse[ACCEPTED].read(), "arquivo_origem", published="count(*)")
-    return project(
-        warehouse[VERDICTS].read().join(published, "arquivo_origem", "left"),
-        "* EXCEPT (falhas, lote, published)",
-        linhas_publicadas="coalesce(published, 0)",
+    accepted, verdicts = warehouse[ACCEPTED].read(), warehouse[VERDICTS].read()
+    published = accepted.groupBy("arquivo_origem").agg(F.count("*").alias("linhas_publicadas"))
+    return (
+        verdicts.drop("falhas", "lote")
+        .join(published, "arquivo_origem", "left")
+        .fillna({"linhas_publicadas": 0})
     )

@@ -1,12 +1,12 @@
 """Live hourly revenue by channel and category, from a sales stream with repeated and late rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from balcao.functions.dates import hour_start
 from balcao.functions.money import total
 from balcao.incremental.following import Follower
 from balcao.operators.changes import SIGN, add_to_totals
-from balcao.operators.frames import summarise
 from balcao.plans import gold, silver
 from balcao.sources.warehouse import Warehouse
 from balcao.streaming.landing import Landing, follow_latest
@@ -25,25 +25,27 @@ class HourlyRevenue(Follower):
         super().__init__(warehouse[STREAMED_SALES], warehouse[HOURLY_REVENUE])
         self.catalogue = catalogue
 
-    def _sums(self, sales: DataFrame, sign: str) -> DataFrame:
-        return summarise(
-            gold.with_product(sales, self.catalogue),
-            f"{hour_start('data_venda')} AS inicio_hora",
-            "canal_venda",
-            "categoria",
-            vendas=f"sum({sign})",
-            itens_vendidos=f"sum({sign} * quantidade)",
-            receita=total(f"{sign} * {silver.REVENUE}"),
+    def _sums(self, sales: DataFrame, sign: Column) -> DataFrame:
+        return (
+            gold.with_product(sales, self.catalogue)
+            .groupBy(hour_start("data_venda").alias("inicio_hora"), "canal_venda", "categoria")
+            .agg(
+                F.sum(sign).alias("vendas"),
+                F.sum(sign * F.col("quantidade")).alias("itens_vendidos"),
+                total(sign * silver.revenue()).alias("receita"),
+            )
         )
 
     def build(self, rows: DataFrame) -> DataFrame:
-        return self._sums(rows, "1")
+        return self._sums(rows, F.lit(1))
 
     def adjust(self, changes: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        return add_to_totals(stored, self._sums(changes, SIGN), self.key, count="vendas")
+        return add_to_totals(stored, self._sums(changes, F.col(SIGN)), self.key, count="vendas")
 
 
-def follow_hourly_revenue(warehouse: Warehouse, landing: Landing, catalogue: DataFrame) -> DataFrame:
+def follow_hourly_revenue(
+    warehouse: Warehouse, landing: Landing, catalogue: DataFrame
+) -> DataFrame:
     """Take in the waiting sales and return the hourly table.
 
     A repeat counts once, and a greater version of a sale replaces the earlier one's contribution.

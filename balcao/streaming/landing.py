@@ -1,52 +1,66 @@
-"""Landing folders as streams."""
+"""Landing folders as streams, and sinks that a repeated batch cannot harm."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from balcao.incremental.following import Follower
-from balcao.operators.changes import upsert_changes
+from balcao.operators.changes import newer_versions, restate
 from balcao.operators.dedupe import keep_greatest
+from balcao.operators.frames import literal_rows
 from balcao.sources.exports import SCHEMAS
-from balcao.sources.warehouse import Warehouse
+from balcao.sources.layouts import PLAIN, Layout
+from balcao.sources.warehouse import Table, Warehouse
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder into which finished Parquet files are moved.
+    """A folder into which finished Parquet files, or folders of them, are moved.
 
     Attributes:
         folder: Where the files arrive.
-        bytes_per_batch: A backlog is taken in batches of about this size. Files are never split.
+        bytes_per_batch: Take a backlog in batches of about this size instead of all at once. Files
+            are never split.
     """
 
     folder: str
-    bytes_per_batch: int = 2**38
+    bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession, export: str) -> DataFrame:
         """The files as a stream, under the agreed schema of `export`."""
         reader = spark.readStream.schema(SCHEMAS[export])
-        return reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(self.folder)
+        if self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
+
 
+def drain(stream: DataFrame, warehouse: Warehouse, target: str, handle: BatchHandler) -> None:
+    """Hand each waiting batch and its number to `handle`, which writes the table `target`.
 
-def drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-    """Run a stream until the waiting files are done. Its checkpoint lives with its tables."""
-    query = writer.trigger(availableNow=True).start(
-        checkpointLocation=warehouse.path("checkpoints", name)
+    Progress is kept in the warehouse. After a stop, the batch that was under way is handed over
+    again. If no file has ever come, an empty batch numbered -1 creates the table.
+    """
+    query = (
+        stream.writeStream.foreachBatch(handle)
+        .trigger(availableNow=True)
+        .start(checkpointLocation=warehouse.path("checkpoints", target))
     )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not warehouse[target].current():
+        handle(literal_rows(warehouse.spark, stream.schema.toDDL(), []), -1)
 
 
-def drain_batches(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
-) -> None:
-    """`drain` into a function of batch and batch number, which a restart may call once more."""
-    drain(stream.writeStream.foreachBatch(handle), warehouse, name)
+def append_once(table: Table, rows: DataFrame, batch: int) -> None:
+    """Append a batch, unless the table records that it has it already."""
+    version = table.current()
+    if version is None or version.notes["batch"] < batch:
+        table.append(rows, {"batch": batch})
 
 
 def follow_latest(
@@ -64,12 +78,11 @@ def follow_latest(
 
     def handle(batch: DataFrame, _: int) -> None:
         if version := latest.current():
-            latest.apply(upsert_changes(latest.read(version), batch, key, precedence), key)
+            latest.apply(restate(newer_versions(latest.read(version), batch, key, precedence)))
         else:
-            latest.publish(latest.stage(keep_greatest(batch, key, precedence), key=key))
+            layout = Layout.for_merging(batch, key[0]) if len(key) == 1 else PLAIN
+            latest.replace(keep_greatest(batch, key, precedence), key=key, layout=layout)
         follower.catch_up()
 
-    drain_batches(versions, warehouse, follower.target.name, handle)
-    if not follower.target.current():
-        handle(warehouse.spark.createDataFrame([], versions.schema), 0)
+    drain(versions, warehouse, follower.target.name, handle)
     return follower.target.read()

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from balcao.incremental.following import Follower
-from balcao.operators.changes import difference
-from balcao.operators.frames import project
+from balcao.operators.changes import replacing
 from balcao.plans import gold, silver
 from balcao.policy import DEFAULT_POLICY, Policy
 from balcao.sources.warehouse import Warehouse
@@ -26,8 +25,7 @@ class LivePricePosition(Follower):
         self.policy = policy
 
     def build(self, rows: DataFrame) -> DataFrame:
-        return project(
-            gold.price_comparison(self.catalogue, rows, self.policy, ultima_coleta="max(data_coleta)"),
+        return gold.price_comparison(self.catalogue, rows, self.policy).select(
             "id_produto",
             "nosso_preco",
             "preco_medio_concorrentes",
@@ -40,11 +38,9 @@ class LivePricePosition(Follower):
         )
 
     def adjust(self, changes: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        touched = project(changes, "id_produto")
-        return difference(
-            stored.join(touched, "id_produto", "left_semi"),
-            self.build(rows.join(touched, "id_produto", "left_semi")),
-        )
+        touched = changes.select("id_produto")
+        outdated = stored.join(touched, "id_produto", "left_semi")
+        return replacing(outdated, self.build(rows.join(touched, "id_produto", "left_semi")))
 
 
 def follow_price_position(

@@ -38,3 +38,6 @@ UNREGISTERED_LABELS = {
 
 # Severities of tolerated data problems, gravest first.
 SEVERITIES = ("ALERTA", "INFORMATIVO", "CORRIGIDO")
+
+# The label of a row that totals all others.
+TOTAL = "Total"
