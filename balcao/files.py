@@ -28,6 +28,10 @@ class Files:
         self._system.deleteOnExit(path)
         return folder
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of the files and folders directly inside a folder."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

@@ -17,11 +17,11 @@ _COLUMNS = (
 def data_dictionary(warehouse: Warehouse) -> DataFrame:
     """Every column of the published gold tables, with its type and comments."""
     entries = []
-    for declared in GOLD:
-        version = warehouse[declared.name].require()
+    for table in GOLD:
+        version = warehouse[table.name].require()
         for place, column in enumerate(version.schema, 1):
             kind, comment = column.dataType.simpleString(), column.metadata.get("comment")
-            entries.append((declared.short_name, column.name, place, kind, comment, version.comment))
+            entries.append((table.short_name, column.name, place, kind, comment, version.comment))
     return literal_rows(warehouse.spark, _COLUMNS, entries)
 
 

@@ -2,54 +2,61 @@
 
 A log price is taken as a product's level plus a competitor's effect, and the two are averaged out
 in turn. Products listed by the same line-up of competitors respond to the effects in the same way,
-so one pass over the quotes sums them by line-up, and the iterations run on those sums.
+so the quotes are summed by line-up once, and the iterations run on those sums.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balcao.operators.joins import lookup
+from balcao.plans.silver import QUOTE_KEY
 from balcao.plans.tables import Source, Tables
-from balcao.scratch import materialize
+from balcao.scratch import materialize, materialize_summary
+
+
+def _lineup() -> Column:
+    """Aggregate: 128 bits that stand for a set of competitors, however many they are."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "nome_concorrente")) for seed in (0, 1))
+    return F.concat_ws(":", *halves)
 
 
 def _lineup_sums(quotes: DataFrame) -> DataFrame:
     """Per line-up and competitor: the products, and the summed `excess` over each one's mean."""
-    log_price = F.ln("preco_concorrente")
-    products = quotes.groupBy("id_produto").agg(
-        F.collect_list(F.struct("nome_concorrente", log_price.alias("price"))).alias("offers"),
-        F.avg(log_price).alias("mean"),
+    prices = materialize(quotes.select(*QUOTE_KEY, F.ln("preco_concorrente").alias("price")))
+    products = prices.groupBy("id_produto").agg(
+        _lineup().alias("lineup"), F.avg("price").alias("mean")
     )
-    lineup = F.sort_array("offers.nome_concorrente").alias("lineup")
     return (
-        products.select(lineup, "mean", F.inline("offers"))
+        lookup(prices, products, "id_produto", "inner", spread_by=["nome_concorrente"])
         .groupBy("lineup", "nome_concorrente")
         .agg(F.count("*").alias("produtos"), F.sum(F.col("price") - F.col("mean")).alias("excess"))
     )
 
 
-def _refit(sums: DataFrame, lineup_effect: Column) -> DataFrame:
-    """Each competitor's next effect, given the mean effect of every line-up."""
-    residuals = F.sum(F.col("excess") + F.col("produtos") * lineup_effect)
+def _effects(sums: DataFrame) -> DataFrame:
+    """Each competitor's next `effect`, from sums that carry their `lineup_effect`."""
+    residuals = F.sum(F.col("excess") + F.col("produtos") * F.col("lineup_effect"))
     return sums.groupBy("nome_concorrente").agg(
         F.sum("produtos").alias("produtos"), (residuals / F.sum("produtos")).alias("effect")
     )
 
 
-def _lineup_effect(effects: dict[str, float]) -> Column:
-    known = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-    summed = F.aggregate("lineup", F.lit(0.0), lambda so_far, name: so_far + known[name])
-    return summed / F.size("lineup")
+def _with_lineup_effect(sums: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add the mean effect of the competitors in each line-up."""
+    lineups = (
+        lookup(sums, effects.drop("produtos"), "nome_concorrente", spread_by=["lineup"])
+        .groupBy("lineup")
+        .agg(F.avg("effect").alias("lineup_effect"))
+    )
+    return lookup(sums, lineups, "lineup", "inner", spread_by=["nome_concorrente"])
 
 
 def competitor_price_index(spark: SparkSession, source: Source, iterations: int = 10) -> DataFrame:
     """One index per competitor, from its confirmed quotes. Above 1 means dearer than the others."""
     quotes = Tables.of(spark, source).competitor_prices
     confirmed = quotes.where("nome_concorrente IS NOT NULL AND NOT preco_suspeito")
-    sums = materialize(_lineup_sums(confirmed))
-    fitted = _refit(sums, F.lit(0))
+    sums = materialize_summary(_lineup_sums(confirmed))
+    effects = _effects(sums.withColumn("lineup_effect", F.lit(0.0)))
     for _ in range(iterations - 1):
-        effects = {row.nome_concorrente: row.effect for row in fitted.collect()}
-        if not effects:
-            break
-        fitted = _refit(sums, _lineup_effect(effects))
-    return fitted.select("nome_concorrente", "produtos", F.exp("effect").alias("indice"))
+        effects = _effects(_with_lineup_effect(sums, materialize(effects)))
+    return effects.select("nome_concorrente", "produtos", F.exp("effect").alias("indice"))

@@ -11,7 +11,7 @@ from balcao.scratch import materialize
 
 
 def _spelled(catalogue: DataFrame) -> DataFrame:
-    """Each product's lower-cased brand and name, and both as one `spelling`; null without either."""
+    """Each product's lower-cased brand and name, and both as one `spelling` if it has both."""
     brand, name = F.lower("marca"), F.lower("nome_produto")
     spelling = F.when((brand != "") & (name != ""), F.concat_ws(":", F.length(brand), brand, name))
     return catalogue.select(

@@ -1,22 +1,22 @@
 """Hourly sales for a coming period, from the pattern of weekdays, channels and hours.
 
-The model works on one row per hour and channel. There are as many whatever the volume of sales, so
-its windows stay small.
+The model learns from one row per date, hour and channel, so after the first aggregation its work
+follows the length of the history and not the volume of sales.
 """
 
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.functions.dates import in_period
 from balcao.functions.money import fraction, or_zero
 from balcao.models.assessment import held_out_week, publish_predictions
-from balcao.operators.frames import union_all
+from balcao.operators.frames import every_date
 from balcao.plans.gold import TIME_CHANNEL_KEY
 from balcao.plans.tables import Source, Tables
 from balcao.policy import Period
+from balcao.scratch import materialize_summary
 from balcao.sources.warehouse import Warehouse
 from balcao.vocabulary import CHANNELS
 
@@ -24,33 +24,39 @@ from balcao.vocabulary import CHANNELS
 HOLIDAYS = ("01-01", "12-25")
 
 
-def _every_hour(spark: SparkSession, period: Period) -> DataFrame:
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.explode(F.sequence(F.lit(period.start), F.lit(period.end))).alias("data"))
-        .withColumn("hora", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .withColumn("canal_venda", F.explode(F.lit(list(CHANNELS))))
-    )
+def _expected_days(history: DataFrame, period: Period) -> DataFrame:
+    """The sales `expected` on each date of the period.
 
+    They are the median for its weekday, or for any day if that weekday has no history, scaled by
+    how the last week compared with those medians.
+    """
+    weekday = F.dayofweek("data").alias("weekday")
+    days = history.groupBy("data", weekday).agg(F.sum("total_vendas").alias("sold"))
+    weekdays = days.groupBy("weekday").agg(F.median("sold").alias("usual"))
+    last_week = days.where(F.col("data") >= period.start - timedelta(7)).join(weekdays, "weekday")
 
-def _sum_by(value: Column, *group: str) -> Column:
-    return F.sum(value).over(Window.partitionBy(*group))
+    usual = F.coalesce("usual", days.agg(F.median("sold")).scalar())
+    drift = F.coalesce(last_week.agg(fraction(F.sum("sold"), F.sum("usual"))).scalar(), F.lit(1))
+    return (
+        every_date(history.sparkSession, period.start, period.end, "data")
+        .select("data", weekday)
+        .join(weekdays, "weekday", "left")
+        .select("data", (usual * drift).alias("expected"))
+    )
 
 
-def _with_usual_day(cells: DataFrame, ordinary_sales: Column) -> DataFrame:
-    """Add each day's `day_total`, on one of its rows only, and its weekday's median as `usual`."""
-    in_day = F.row_number().over(Window.partitionBy("data").orderBy("hora", "canal_venda"))
-    of_weekday = F.median("day_total").over(Window.partitionBy(F.dayofweek("data")))
-    of_any_day = F.median("day_total").over(Window.partitionBy())
-    days = cells.withColumn("day_total", F.when(in_day == 1, _sum_by(ordinary_sales, "data")))
-    return days.withColumn("usual", F.coalesce(of_weekday, of_any_day))
+def _hourly_shares(history: DataFrame) -> DataFrame:
+    """The `share` of all sales that each hour of the day and channel has had."""
+    everything = history.agg(F.sum("total_vendas")).scalar()
+    slots = history.groupBy("hora", "canal_venda").agg(F.sum("total_vendas").alias("sold"))
+    return slots.select("hora", "canal_venda", fraction("sold", everything).alias("share"))
 
 
-def _drift(start: date) -> Column:
-    """How the week before `start` compared with the usual; 1 if nothing is known of it."""
-    lately = F.isnotnull("day_total") & (F.col("data") >= start - timedelta(7))
-    sold, expected = (_sum_by(F.when(lately, F.col(name))) for name in ("day_total", "usual"))
-    return F.coalesce(fraction(sold, expected), F.lit(1))
+def _baselines(past: DataFrame, since: date, until: date) -> DataFrame:
+    """Each channel's mean sales per hour, `vendas_base`, from `since` to just before `until`."""
+    per_hour = fraction(F.sum("total_vendas"), F.lit(24 * (until - since).days))
+    counted = past.where(F.col("data") >= since)
+    return counted.groupBy("canal_venda").agg(per_hour.alias("vendas_base"))
 
 
 def forecast_hours(
@@ -58,31 +64,26 @@ def forecast_hours(
 ) -> DataFrame:
     """Forecast every hour and channel of `period` from the `hours` before it.
 
-    A day's sales are the median for its weekday, scaled by how the last week compared with those
-    medians, and are split by the past share of each channel and hour. `vendas_base` is the forecast
-    to beat: each channel's mean per hour from `since` on.
+    A day's expected sales are split by the past share of each hour and channel. `vendas_base` is
+    the forecast to beat: each channel's mean per hour from `since` on.
     """
-    cells = (
-        union_all([hours, _every_hour(hours.sparkSession, period)])
-        .groupBy(*TIME_CHANNEL_KEY)
-        .agg(or_zero(F.sum("total_vendas")).alias("vendas_reais"))
-        .repartition(1)
-    )
-    day, sales = F.col("data"), F.col("vendas_reais")
-    past = day < period.start
-    ordinary = F.when(past & ~F.date_format(day, "MM-dd").isin(*holidays), sales)
-    share = fraction(_sum_by(ordinary, "canal_venda", "hora"), _sum_by(ordinary))
-    baseline = fraction(
-        _sum_by(F.when(past & (day >= since), sales), "canal_venda"),
-        F.lit(24 * (period.start - since).days),
-    )
-    forecast = _with_usual_day(cells, ordinary).select(
-        *TIME_CHANNEL_KEY,
-        sales,
-        or_zero(F.col("usual") * _drift(period.start) * share).alias("vendas_previstas"),
-        or_zero(baseline).alias("vendas_base"),
+    hours = materialize_summary(hours.select(*TIME_CHANNEL_KEY, "total_vendas"))
+    past = hours.where(F.col("data") < period.start)
+    ordinary = past.where(~F.date_format("data", "MM-dd").isin(*holidays))
+    return (
+        _expected_days(ordinary, period)
+        .withColumn("hora", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("canal_venda", F.explode(F.lit(list(CHANNELS))))
+        .join(_hourly_shares(ordinary), ["hora", "canal_venda"], "left")
+        .join(_baselines(past, since, period.start), "canal_venda", "left")
+        .join(hours, list(TIME_CHANNEL_KEY), "left")
+        .select(
+            *TIME_CHANNEL_KEY,
+            or_zero("total_vendas").alias("vendas_reais"),
+            or_zero(F.col("expected") * F.col("share")).alias("vendas_previstas"),
+            or_zero("vendas_base").alias("vendas_base"),
+        )
     )
-    return forecast.where(in_period(day, period))
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:

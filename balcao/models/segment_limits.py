@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.operators.frames import literal_rows
-from balcao.operators.joins import fits_broadcast
 from balcao.operators.quantiles import percentiles
 from balcao.operators.ranking import Ordered
 from balcao.plans.tables import Source, Tables
-from balcao.scratch import materialize
+from balcao.scratch import materialize_summary
 from balcao.vocabulary import SEGMENTS, TOTAL
 
 _REFIT_COLUMNS = (
@@ -41,9 +40,7 @@ def customer_revenue_quantiles(
 def _ladder(buyers: DataFrame) -> DataFrame:
     """Each distinct `receita`, with the number of buyers who spent `upto` that amount."""
     amounts = Ordered.by(buyers.groupBy("receita").count(), ["receita"])
-    ladder = materialize(amounts.running_sum("count", "upto").rows.drop("count"))
-    # A short ladder is searched faster by one task than through a shuffle.
-    return ladder.coalesce(1) if fits_broadcast(ladder) else ladder
+    return materialize_summary(amounts.running_sum("count", "upto").rows.drop("count"))
 
 
 def _describe(ladder: DataFrame, runs: Mapping[str, range]) -> dict[str, _Cluster]:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,3 +24,9 @@ def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[objec
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     parsed = F.from_json(F.lit(json.dumps(records, default=str)), ArrayType(columns))
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def every_date(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
+    """One row for each date from `first` to `last`, in column `name`."""
+    dates = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    return spark.range(1, numPartitions=1).select(dates.alias(name))

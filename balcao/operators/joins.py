@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.session import shuffle_partitions
+from balcao.session import fits_broadcast, shuffle_partitions
 
 # Hot keys are sought in a sample of about this many rows.
 _SAMPLED_ROWS = 200_000
@@ -15,12 +15,6 @@ _LEAST_HOT_SHARE = 0.001
 _PIECES_PER_TASK = 4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def hot_keys(rows: DataFrame, key: str, share: float) -> list[object]:
     """The values of `key`, null included, that hold more than `share` of a sample of the rows."""
     size = rows.count()

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.text import WORD_CHARACTERS
-from balcao.operators.joins import fits_broadcast, lookup
+from balcao.operators.joins import lookup
 from balcao.scratch import materialize
+from balcao.session import fits_broadcast
 
 _PIECE = f"[^{WORD_CHARACTERS}][{WORD_CHARACTERS}]*"
 

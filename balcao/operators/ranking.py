@@ -55,7 +55,8 @@ class Ordered:
     total of all earlier slices, and only those totals meet in one task. Ties in the leading sort
     column spread over slices like any other rows.
 
-        Ordered.by(products, [F.desc("revenue"), "id"]).rank("overall").rank("local", ["shelf"]).rows
+        ordered = Ordered.by(products, [F.desc("revenue"), "id"])
+        ordered.rank("overall").rank("on_shelf", within=["shelf"]).rows
     """
 
     _sliced: DataFrame

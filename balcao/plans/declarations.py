@@ -84,7 +84,7 @@ _SALE_VALUES = {
     "quantidade": (COUNT, "Units in the sale."),
     "preco_unitario": (PRICE, "Price charged per unit."),
     "receita": _REVENUE,
-    "produto_cadastrado": (FLAG, "False if the catalogue lacks the product. The sale still counts."),
+    "produto_cadastrado": (FLAG, "False if the catalogue lacks the product. It still counts."),
     "venda_antes_do_cadastro": (FLAG, "True if the sale precedes the product's creation."),
 }
 _PRODUCT = {
@@ -277,8 +277,8 @@ PRICE_POSITION = Declaration(
         total_concorrentes=(COUNT, "Named competitors that quote the product."),
         diferenca_pct_vs_media=(AMOUNT, "Our price over the mean in percent: 10 is 10% dearer."),
         diferenca_pct_vs_minimo=(AMOUNT, "Our price over the lowest in percent: 10 is 10% dearer."),
-        classificacao_preco=(TEXT, "Our position, from MAIS_CARO_QUE_TODOS to MAIS_BARATO_QUE_TODOS."),
-        possui_preco_suspeito=(FLAG, "True if a quote is suspect: confirm it before changing ours."),
+        classificacao_preco=(TEXT, "Our class, MAIS_CARO_QUE_TODOS to MAIS_BARATO_QUE_TODOS."),
+        possui_preco_suspeito=(FLAG, "True if a quote is suspect: confirm it before reacting."),
         receita=_REVENUE,
         itens_vendidos=_UNITS,
     ),

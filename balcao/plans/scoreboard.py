@@ -20,6 +20,10 @@ THIN_COVERAGE = "Produto monitorado em menos de {competitors} concorrentes"
 FOREIGN_BRAND = "Marca do produto diferente da marca citada no nome"
 HOMONYM = "Produto com nome igual ao de outro produto"
 HONORIFIC = "Nome de cliente com pronome de tratamento"
+UNKNOWN_BUYER = "Venda para cliente não cadastrado"
+UNREGISTERED_QUOTE = "Preço de concorrente para produto não cadastrado"
+
+_COLUMNS = ("regra", "tabela", "severidade", "linhas_afetadas", "receita_afetada")
 
 
 def _problem(
@@ -35,7 +39,7 @@ def _problem(
 
 
 def _score(table: str, rows: DataFrame, *problems: dict[str, Column]) -> DataFrame:
-    return rows.agg(as_rows(problems)).withColumn("tabela", F.lit(table))
+    return rows.agg(as_rows(problems)).withColumn("tabela", F.lit(table)).select(*_COLUMNS)
 
 
 def _sale_problems(sales: DataFrame) -> DataFrame:
@@ -92,6 +96,23 @@ def scoreboard(
         _product_problems(products),
         _customer_problems(customers),
     ]
-    return union_all(problems).select(
-        "regra", "tabela", "severidade", "linhas_afetadas", "receita_afetada"
+    return union_all(problems)
+
+
+def losses_to_registers(
+    sales: DataFrame, quotes: DataFrame, catalogue: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Two further rows, for what the customer table and the price table leave out of silver."""
+    buyers = sales.groupBy("id_cliente").agg(
+        F.count("*").alias("count"), F.sum("receita").alias("receita")
+    )
+    unknown = buyers.join(customers, "id_cliente", "left_anti")
+    unregistered = quotes.groupBy("id_produto").count().join(catalogue, "id_produto", "left_anti")
+    lost_sales = _problem(UNKNOWN_BUYER, ALERT, F.sum("count"), F.sum("receita"))
+    lost_quotes = _problem(UNREGISTERED_QUOTE, INFORMATIVE, F.sum("count"))
+    return union_all(
+        [
+            _score("silver.vendas", unknown, lost_sales),
+            _score("silver.preco_competidores", unregistered, lost_quotes),
+        ]
     )

@@ -12,12 +12,13 @@ from balcao.operators.schemas import flatten_structs
 from balcao.plans import gold, silver
 from balcao.plans.scoreboard import scoreboard
 from balcao.policy import DEFAULT_POLICY, Policy
+from balcao.scratch import materialize
 from balcao.sources.exports import CONTROL_COLUMNS, read_export
 from balcao.sources.warehouse import Warehouse
 
 
 def _stored_in(table: str) -> Callable[[Callable[[Tables], DataFrame]], cached_property]:
-    """Declare a plan that need not run if `table`, which has all its rows and columns, is stored."""
+    """Declare a plan that need not run if `table`, which has its rows and columns, is stored."""
 
     def declare(derive: Callable[[Tables], DataFrame]) -> cached_property:
         @wraps(derive)
@@ -84,6 +85,13 @@ class Tables:
         """The same raw data and policy, with just these tables taken as stored."""
         return Tables(self.raw, self.policy, stored.get)
 
+    def with_sales_cleaned(self) -> Tables:
+        """The same tables, for work that reads the sales many times: they are cleaned only once."""
+        if self.stored("silver.vendas") is not None:
+            return self
+        cleaned = {"silver.vendas": materialize(self.sales)}
+        return Tables(self.raw, self.policy, lambda name: cleaned.get(name, self.stored(name)))
+
     @_stored_in("silver.produtos")
     def catalogue(self) -> DataFrame:
         """One row per product, without the brand flag."""

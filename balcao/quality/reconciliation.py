@@ -1,17 +1,46 @@
-"""Where the revenue goes between the layers, and how much of it each data problem touches."""
+"""Where rows and revenue go between the layers, and how much each data problem touches."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balcao.functions.labels import position_in
 from balcao.functions.money import amount, or_zero, percent, total
+from balcao.operators.expectations import all_hold
 from balcao.operators.frames import union_all
 from balcao.operators.ranking import place
 from balcao.plans import silver
+from balcao.plans.declarations import SILVER, SilverDeclaration
+from balcao.plans.scoreboard import losses_to_registers
 from balcao.plans.tables import Source, Tables
 from balcao.vocabulary import SEVERITIES
 
 
+def _account_for(tables: Tables, table: SilverDeclaration) -> DataFrame:
+    received, usable = F.col("received"), F.col("usable")
+    keys = table.tested(tables).groupBy(*table.key)
+    counts = keys.agg(
+        F.count("*").alias("received"), F.count_if(all_hold(table.rules)).alias("usable")
+    )
+    return counts.agg(
+        F.lit(table.short_name).alias("tabela"),
+        or_zero(F.sum(received)).alias("recebidas"),
+        or_zero(F.sum(received - usable)).alias("rejeitadas"),
+        or_zero(F.sum(F.when(usable > 0, usable - 1))).alias("repetidas"),
+        table.plan(tables).agg(F.count("*")).scalar().alias("mantidas"),
+    )
+
+
+def row_accounting(spark: SparkSession, source: Source) -> DataFrame:
+    """What became of each export's rows: rejected, dropped as repeats of a key, or kept in silver.
+
+    The first two are counted in the export and the third in silver, so `confere` is false as soon
+    as silver has lost or gained a row.
+    """
+    tables = Tables.of(spark, source)
+    accounts = union_all(_account_for(tables, table) for table in SILVER)
+    return accounts.withColumn("confere", F.expr("recebidas = rejeitadas + repetidas + mantidas"))
+
+
 def _totals(name: str, rows: DataFrame, sales: str | None = None) -> DataFrame:
     """The sales and revenue that a table holds. Without a `sales` column, each row is a sale."""
     return rows.agg(
@@ -32,7 +61,7 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     Bronze exceeds silver by its repeated sales, `so_cadastrados` shows what an inner join with the
     catalogue would lose, and the customer table lacks exactly the sales to unknown customers.
     """
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source).with_sales_cleaned()
     exported = silver.sale_versions(tables.raw("vendas")).withColumn("receita", silver.revenue())
     layers = [
         _totals("bronze_validas", exported),
@@ -62,3 +91,14 @@ def quality_revenue_impact(spark: SparkSession, source: Source) -> DataFrame:
             "ordem": place(gravest_first),
         }
     )
+
+
+def extended_quality_scoreboard(spark: SparkSession, source: Source) -> DataFrame:
+    """The scoreboard, with sales to unknown customers and quotes of unregistered products added.
+
+    These are the only silver rows that a gold table leaves out, and the first of them is why the
+    customer table can fail to reconcile.
+    """
+    tables = Tables.of(spark, source)
+    lost = losses_to_registers(tables.sale_lines, tables.quotes, tables.catalogue, tables.customers)
+    return union_all([tables.scoreboard, lost])

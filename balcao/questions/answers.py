@@ -1,233 +1,64 @@
-"""Turning a question into a query on a gold table, and the query's rows into sentences."""
+"""Deciding what a question is about, or why it cannot be answered."""
 
-from collections.abc import Collection, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.functions.dates import in_period
-from balcao.functions.money import brazilian, in_reais, percent
-from balcao.operators.frames import literal_rows, union_all
-from balcao.operators.measures import Grain, Measure
-from balcao.operators.ranking import place, top
-from balcao.plans import declarations
-from balcao.plans.gold import by_revenue
+from balcao.operators.frames import union_all
 from balcao.plans.tables import Source, Tables
-from balcao.policy import Period
-from balcao.questions import wording
+from balcao.questions import topics, wording
+from balcao.questions.sentences import declined
 from balcao.questions.wording import Name, Question
-from balcao.reports import measures, pricing
-from balcao.reports.filters import channel_label
-from balcao.vocabulary import TOTAL
-
-_ANSWER = "situacao string, interpretacao string, posicao int, resposta string"
-_NAME_OF = {"id_produto": "nome_produto", "id_cliente": "nome_cliente"}
-# Dimensions with too many values to list, of which an answer shows the leaders.
-_RANKED_ONLY = {"marca", *_NAME_OF}
-
-
-class _Source(NamedTuple):
-    name: str
-    rows: DataFrame
-    grain: Grain
-
-
-def _fact(template: str, value: Column | str) -> Column:
-    """A phrase around a value; null if the value is."""
-    before, after = template.split("{}")
-    return F.concat(F.lit(before), value, F.lit(after))
-
-
-def _sentences(
-    ranked: DataFrame, reading: Sequence[str], subject: Column | str, *facts: Column
-) -> DataFrame:
-    """Word the ranked rows. An answer without rows says so instead of vanishing."""
-    sentence = F.concat_ws(": ", subject, F.concat_ws("; ", *facts))
-    nothing = literal_rows(ranked.sparkSession, "resposta string", [["Nenhum resultado."]])
-    return (
-        union_all([ranked.select("posicao", sentence.alias("resposta")), nothing])
-        .withColumn("alone", F.count("*").over(Window.partitionBy()) == 1)
-        .where("posicao IS NOT NULL OR alone")
-        .select(
-            F.lit("RESPONDIDA").alias("situacao"),
-            F.lit(", ".join(reading)).alias("interpretacao"),
-            F.coalesce("posicao", F.lit(1)).alias("posicao"),
-            "resposta",
-        )
-    )
-
-
-def _declined(spark: SparkSession, reading: str, reply: str) -> DataFrame:
-    return literal_rows(spark, _ANSWER, [("RECUSADA", reading, 1, reply)])
-
-
-def _narrowed(rows: DataFrame, choices: Mapping[str, Sequence[str]]) -> tuple[DataFrame, list[str]]:
-    """The rows that have one of the chosen values in each column, and a note on each choice."""
-    for column, values in choices.items():
-        rows = rows.where(F.col(column).isin(values))
-    return rows, [f"{column} = {' ou '.join(values)}" for column, values in choices.items()]
-
-
-def _smallest_table(tables: Tables, columns: set[str]) -> _Source:
-    """The most aggregated gold table that still has all the columns."""
-
-    def fits(table: declarations.Declaration) -> bool:
-        return columns <= set(table.schema.names)
-
-    if fits(declarations.TIME_CHANNEL):
-        return _Source(declarations.TIME_CHANNEL.name, tables.time_channel, measures.PER_HOUR)
-    if fits(declarations.PRODUCT_SALES):
-        return _Source(declarations.PRODUCT_SALES.name, tables.product_totals, measures.PER_PRODUCT)
-    if fits(declarations.CUSTOMER_SEGMENTS):
-        name = declarations.CUSTOMER_SEGMENTS.name
-        return _Source(name, tables.customer_totals, measures.PER_CUSTOMER)
-    return _Source(declarations.SALES_WIDE.name, tables.sales_wide, measures.PER_SALE)
-
-
-def _sales_measures(grain: Grain, dimensions: Collection[str]) -> dict[str, Measure]:
-    """The figures to give, led by the one to rank by."""
-    wanted = {
-        "receita": measures.REVENUE_OR_ZERO,
-        "vendas": measures.SALES,
-        "itens": measures.UNITS_OR_ZERO,
-        "ticket": measures.TICKET,
-        "clientes": measures.CUSTOMERS if grain is measures.PER_CUSTOMER else measures.BUYERS,
-    }
-    if grain is measures.PER_PRODUCT and "id_produto" not in dimensions:
-        wanted["produtos"] = measures.PRODUCTS
-    if "dia_semana" in dimensions:
-        # A period has more of some weekdays than of others, so they are compared per day.
-        wanted = {"por_dia": measures.REVENUE_PER_DAY, "dias": measures.DAYS, **wanted}
-    return {name: measure for name, measure in wanted.items() if not grain.objection(measure)}
-
-
-def _sales_fact(figure: str) -> Column:
-    amounts = {"por_dia": "média por dia", "receita": "receita", "ticket": "ticket médio"}
-    if figure in amounts:
-        return _fact(f"{amounts[figure]} de {{}}", in_reais(figure))
-    return _fact(f"{{}} {figure}", brazilian(figure, 0))
-
-
-def _ranked(
-    figures: DataFrame, question: Question, dimensions: Sequence[str], names: Sequence[str]
-) -> DataFrame:
-    """Number the rows in the order that the question asks for, and cut a ranking to its count."""
-    asked = [name for name in question.picks(wording.RANKED_FIGURES) if name in names]
-    figure = (asked or names)[0]
-    from_the_bottom = question.says(wording.FROM_THE_BOTTOM)
-    order = [F.asc_nulls_last(figure) if from_the_bottom else F.desc(figure), *dimensions]
-    if from_the_bottom or question.says(wording.FROM_THE_TOP) or _RANKED_ONLY & set(dimensions):
-        return top(figures, order, question.count, "posicao")
-    return figures.withColumn("posicao", place(dimensions if "data" in dimensions else order))
-
-
-def _about_sales(tables: Tables, question: Question, period: Period | None) -> DataFrame:
-    dimensions = question.picks(wording.DIMENSIONS)
-    counted = question.picks({"id_cliente": "quantos clientes", "id_produto": "quantos produtos"})
-    needed = {*dimensions, *counted, *question.choices, *(["data"] if period else [])}
-    table = _smallest_table(tables, needed)
-    rows, notes = _narrowed(table.rows.where(in_period("data", period)), question.choices)
-    if period:
-        notes.append(f"de {period.start:%d/%m/%Y} a {period.end:%d/%m/%Y}")
-
-    wanted = _sales_measures(table.grain, dimensions)
-    keys = [*(_NAME_OF[column] for column in dimensions if column in _NAME_OF), *dimensions]
-    figures = table.grain.evaluate(rows, *keys, **wanted)
-    facts = [_sales_fact(figure) for figure in wanted]
-    if question.says(wording.SHARE):
-        everything = table.grain.evaluate(table.rows, receita=measures.REVENUE).scalar()
-        facts.append(_fact("{}% da receita", brazilian(percent("receita", everything, 1), 1)))
-
-    shown = [channel_label() if key == "canal_venda" else F.col(key) for key in keys]
-    labels = [F.coalesce(value.cast("string"), F.lit("desconhecido")) for value in shown]
-    return _sentences(
-        _ranked(figures, question, dimensions, list(wanted)),
-        [table.name, *(f"por {column}" for column in dimensions), *notes],
-        F.concat_ws(" / ", *labels) if labels else F.lit(TOTAL),
-        *facts,
-    )
-
-
-def _dearer_categories(spark: SparkSession, tables: Tables) -> DataFrame:
-    return _sentences(
-        pricing.category_price_gap(spark, tables).where("mais_cara"),
-        [declarations.PRICE_POSITION.name, "por categoria", "sem preços suspeitos"],
-        F.coalesce("categoria", F.lit("Sem categoria")),
-        _fact("{}% acima do mercado", brazilian(100 * F.col("dif_confirmados"), 2)),
-        _fact("{} produtos a confirmar ficaram de fora", brazilian("suspeitos", 0)),
-    )
-
-
-def _about_prices(tables: Tables, question: Question, subject: str) -> DataFrame:
-    position = tables.price_position
-    choices = {name: values for name, values in question.choices.items() if name in position.columns}
-    products, notes = _narrowed(position.where(subject), choices)
-    reading = [declarations.PRICE_POSITION.name, subject, *notes]
-    if question.says(wording.BEST_SELLERS):
-        leaders = top(tables.product_totals, by_revenue("id_produto"), question.count, "place")
-        products = products.join(leaders, "id_produto", "left_semi")
-        reading.append(f"entre os {question.count} de maior receita")
-
-    if question.says(wording.HOW_MANY):
-        order = [F.col("situacao") == TOTAL, F.desc("situacao")]
-        counts = pricing.count_by_situation(products).withColumn("posicao", place(order))
-        categories = F.when(F.col("categorias") != "", F.col("categorias"))
-        facts = [_sales_fact("produtos"), _sales_fact("receita"), categories]
-        return _sentences(counts, reading, "situacao", *facts)
-    return _sentences(
-        top(products, by_revenue("id_produto"), question.count, "posicao"),
-        [*reading, f"até {question.count} produtos"],
-        F.concat_ws(" / ", "nome_produto", "id_produto"),
-        _fact("nosso preço de {}", in_reais("nosso_preco")),
-        _fact("média do mercado de {}", in_reais("preco_medio_concorrentes")),
-        _sales_fact("receita"),
-        pricing.situation(),
-    )
+from balcao.reports.pricing import ABOVE_MARKET
 
+# What the directors ask at every weekly meeting.
+STANDING_QUESTIONS = (
+    "Quanto faturamos em cada canal?",
+    "Qual dia da semana vende mais?",
+    "Quais são os 5 produtos de maior receita?",
+    "Em que região estão os clientes que mais gastam?",
+    "Qual é o canal preferido dos clientes VIP?",
+    "Quantos produtos estão mais caros que todos os concorrentes?",
+    "Entre os 10 produtos de maior receita, quais estão acima da média do mercado?",
+    "Que problemas de qualidade os dados têm?",
+    "Qual foi a nossa margem de lucro?",
+    "Como foram as vendas na semana passada?",
+)
 
-def _about_quality(tables: Tables, problems: Sequence[str]) -> DataFrame:
-    """Quote the scoreboard, so that no rule is ever counted in a second way."""
-    board = tables.scoreboard
-    if problems:
-        board = board.where(F.col("regra").startswith(problems[0].partition("{")[0]))
-    return _sentences(
-        board.withColumn("posicao", place([F.desc("linhas_afetadas"), "regra"])),
-        [declarations.SCOREBOARD.name],
-        "regra",
-        _fact("{} casos", brazilian("linhas_afetadas", 0)),
-        _fact("{}, que continuam na receita total", in_reais("receita_afetada")),
-    )
+_NO_COSTS = "Os dados têm só a receita bruta, sem custo, margem ou lucro. Quer ver a receita?"
+_WHICH_DATE = (
+    "Os dados vão de {0.start:%d/%m/%Y} a {0.end:%d/%m/%Y}, e não até hoje. "
+    "Diga a data no formato dd/mm/aaaa."
+)
+_KNOWN_TOPICS = "Sei responder sobre vendas, clientes, preços e qualidade dos dados."
 
 
 def answer(spark: SparkSession, tables: Tables, question: Question) -> DataFrame:
     """The lines of one answer: `situacao`, `interpretacao`, `posicao` and `resposta`."""
-    covered = tables.policy.period
-    ask_for_date = (
-        f"Os dados vão de {covered.start:%d/%m/%Y} a {covered.end:%d/%m/%Y}, e não até hoje. "
-        "Diga a data no formato dd/mm/aaaa."
-    )
+    which_date = _WHICH_DATE.format(tables.policy.period)
     if question.says(wording.PROFIT):
-        reply = "Os dados têm só a receita bruta, sem custo, margem ou lucro. Quer ver a receita?"
-        return _declined(spark, "lucro", reply)
+        return declined(spark, "lucro", _NO_COSTS)
     if question.says(wording.RELATIVE_DATE):
-        return _declined(spark, "data relativa", ask_for_date)
+        return declined(spark, "data relativa", which_date)
+    if question.says(wording.LOOSE_DATE):
+        return declined(spark, "data incompleta", which_date)
     try:
         period = question.period()
     except ValueError:
-        return _declined(spark, "data impossível", ask_for_date)
-
-    problems, subjects = question.picks(wording.PROBLEMS), question.picks(wording.PRICE_SUBJECTS)
-    if problems or (question.says(wording.QUALITY) and not subjects):
-        return _about_quality(tables, problems)
-    if subjects == [pricing.ABOVE_MARKET] and question.says("(qual|quais|que) categorias?"):
-        return _dearer_categories(spark, tables)
-    if subjects:
-        return _about_prices(tables, question, subjects[0])
+        return declined(spark, "data impossível", which_date)
+
+    if problems := question.picks(wording.PROBLEMS):
+        return topics.about_quality(tables, problems[0])
+    if conditions := question.picks(wording.PRICE_SUBJECTS):
+        if conditions == [ABOVE_MARKET] and question.says(wording.WHICH_CATEGORIES):
+            return topics.about_dearer_categories(spark, tables)
+        return topics.about_prices(tables, question, conditions[0])
+    if question.says(wording.QUALITY):
+        return topics.about_quality(tables, None)
     if question.says(wording.SALES):
-        return _about_sales(tables, question, period)
-    reply = "Sei responder sobre vendas, clientes, preços da concorrência e qualidade dos dados."
-    return _declined(spark, "assunto desconhecido", reply)
+        return topics.about_sales(tables, question, period)
+    return declined(spark, "assunto desconhecido", _KNOWN_TOPICS)
 
 
 def mentioned_names(tables: Tables, questions: Sequence[str]) -> list[Name]:
@@ -253,26 +84,11 @@ def mentioned_names(tables: Tables, questions: Sequence[str]) -> list[Name]:
     return sorted(Name(*row) for row in names.where(is_said & is_a_name).collect())
 
 
-# What the directors ask at every weekly meeting.
-STANDING_QUESTIONS = (
-    "Quanto faturamos em cada canal?",
-    "Qual dia da semana vende mais?",
-    "Quais são os 5 produtos de maior receita?",
-    "Em que região estão os clientes que mais gastam?",
-    "Qual é o canal preferido dos clientes VIP?",
-    "Quantos produtos estão mais caros que todos os concorrentes?",
-    "Entre os 10 produtos de maior receita, quais estão acima da média do mercado?",
-    "Que problemas de qualidade os dados têm?",
-    "Qual foi a nossa margem de lucro?",
-    "Como foram as vendas na semana passada?",
-)
-
-
 def free_text_question_answers(
     spark: SparkSession, source: Source, questions: Sequence[str] = STANDING_QUESTIONS
 ) -> DataFrame:
     """Answer each question from the gold tables, or say why it cannot be answered."""
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source).with_sales_cleaned()
     names = mentioned_names(tables, questions)
     return union_all(
         answer(spark, tables, Question(text, names)).select(F.lit(text).alias("pergunta"), "*")

@@ -18,13 +18,19 @@ RELATIVE_DATE = (
     r"hoje|ontem|anteontem|amanha|[nd]?es[st]a semana|(semana|mes|ano) (passad[ao]|que vem)"
     r"|(ultim|proxim)[ao]s? (\d+ )?(dias?|semanas?|mes|meses|horas?)"
 )
+LOOSE_DATE = (
+    r"janeiro|fevereiro|marco|abril|maio|junho|julho|agosto|setembro|outubro|novembro|dezembro"
+    r"|natal|ano novo|feriados?|\d+(_\d+)+"
+)
 SALES = r"receitas?|vend\w+|fatur\w+|tickets?|tiquetes?|compr\w+|gast\w+|clientes?|itens|melhor\w*"
 QUALITY = r"qualidade|problemas?|erros?"
 
 FROM_THE_TOP = r"mais|maior\w*|melhor\w*|top(?![ _]tier)|principa\w+"
 FROM_THE_BOTTOM = r"menos|menor\w*|pior\w*"
-BEST_SELLERS = r"(mais|maior) (vend|fatur|receita)\w*"
+BEST_SELLERS = r"(mais|maior) (vend|fatur|receita|gast|compr)\w*|melhores|maiores"
+AMONG_THE_FIRST = r"(dos|d?entre os) (\d+|produtos|clientes|mais|melhores|maiores)"
 HOW_MANY = r"quant[oa]s?"
+WHICH_CATEGORIES = r"(qual|quais|que) (a |as )?categorias?"
 SHARE = r"representam?|participacao|percentual|porcentagem"
 
 # Conditions on the price table.
@@ -62,6 +68,8 @@ DIMENSIONS = {
     "id_produto": r"(?<!de )(?<!quantos )produtos?",
     "id_cliente": r"(\d+|qual|quais|por|cada|melhor\w*|maior\w*|principais|top) clientes?",
 }
+# Columns whose values are to be counted.
+COUNTED = {"id_cliente": "quantos clientes", "id_produto": "quantos produtos"}
 # Figures to rank by instead of revenue.
 RANKED_FIGURES = {
     "ticket": r"tickets?|tiquetes?|valor medio",
@@ -72,6 +80,16 @@ RANKED_FIGURES = {
 _VALUES = {
     "canal_venda": {"ecommerce": r"e ?commerce|online|site", "loja_fisica": r"lojas?"},
     "segmento_cliente": {"VIP": r"vips?", "TOP_TIER": r"top[ _]tier", "REGULAR": r"regular(es)?"},
+    "faixa_preco": {"PREMIUM": "premium", "MEDIO": "faixa media", "BASICO": r"basic[oa]s?"},
+    "dia_semana": {
+        "Domingo": r"domingos?|fi(m|ns) de semana",
+        "Segunda": r"segundas? feiras?|(nas?|as) segundas?",
+        "Terça": r"tercas?",
+        "Quarta": r"quartas? feiras?|(nas?|as) quartas?",
+        "Quinta": r"quintas? feiras?|(nas?|as) quintas?",
+        "Sexta": r"sextas? feiras?|(nas?|as) sextas?",
+        "Sábado": r"sabados?|fi(m|ns) de semana",
+    },
     "regiao": {
         "Norte": "norte",
         "Nordeste": "nordeste",
@@ -110,7 +128,8 @@ class Question:
 
     def __init__(self, text: str, names: Iterable[Name] = ()) -> None:
         self.text = text
-        self._words = plain(re.sub(_WRITTEN_DATE, " ", text))
+        # What is left of a date without its year stays one word, for LOOSE_DATE to find.
+        self._words = plain(re.sub(r"(?<=\d)[/-](?=\d)", "_", re.sub(_WRITTEN_DATE, " ", text)))
         self._named = [name for name in names if self.says(name.wording)]
         # A state called Serra do Norte must not also be taken for the region.
         for name in self._named:
@@ -138,6 +157,11 @@ class Question:
         number = re.search(r"\b[1-9]\d{0,2}\b", self._words)
         return int(number[0]) if number else _DEFAULT_COUNT
 
+    @property
+    def is_about_leaders(self) -> bool:
+        """Whether it asks which of the best sellers do something, so that ranking comes first."""
+        return self.says(AMONG_THE_FIRST) and self.says(BEST_SELLERS)
+
     def period(self) -> Period | None:
         """From the first to the last date written as dd/mm/yyyy.
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.functions.money import fraction, or_zero
+from balcao.operators.frames import every_date, union_all
 from balcao.operators.ranking import place, top_per_group
 from balcao.plans import gold
 from balcao.plans.gold import by_revenue
+from balcao.plans.silver import weekday_columns
 from balcao.plans.tables import Source, Tables
 from balcao.policy import Period, Policy
 from balcao.reports.filters import (
@@ -106,15 +108,25 @@ def revenue_by_channel(
 
 
 def revenue_by_weekday(
-    spark: SparkSession, source: Source, selection: SalesFilter = ALL_SALES
+    spark: SparkSession,
+    source: Source,
+    selection: SalesFilter = ALL_SALES,
+    count_idle_days: bool = False,
 ) -> DataFrame:
-    """Weekdays by revenue per selling day and by total.
+    """Weekdays by revenue per day and by total.
 
     A period holds more of some weekdays than of others, so the two leaders can differ; the mean is
-    the fair comparison. Days without a sale do not count: `sales_period` shows whether any exist.
+    the fair comparison. Dates without a sale count only with `count_idle_days`, which adds those of
+    the selected period, or else of the documented one.
     """
+    tables = Tables.of(spark, source)
+    hours = _hours(spark, tables, selection)
+    if count_idle_days:
+        period = selection.period or tables.policy.period
+        dates = every_date(spark, period.start, period.end, "data").withColumn("receita", F.lit(0))
+        hours = union_all([hours, dates.withColumns(weekday_columns("data"))])
     weekdays = PER_HOUR.evaluate(
-        _hours(spark, source, selection),
+        hours,
         "dia_semana_num",
         "dia_semana",
         dias=DAYS,

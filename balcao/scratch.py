@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.files import Files
+from balcao.session import fits_broadcast
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +19,7 @@ def scratch_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if shared is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
     return Files(spark, shared).make_temporary_folder(shared)
@@ -32,3 +33,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_summary(rows: DataFrame) -> DataFrame:
+    """`materialize` an aggregate that will be aggregated again and again.
+
+    If its files pass the broadcast size check they are read as one partition, which spares each of
+    those steps a shuffle. A larger summary stays spread out.
+    """
+    stored = materialize(rows)
+    return stored.coalesce(1) if fits_broadcast(stored) else stored

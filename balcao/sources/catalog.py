@@ -6,13 +6,21 @@ from balcao.functions.columns import quoted
 from balcao.sources.warehouse import Table, Version, Warehouse
 
 
+def _select(table: Table, version: Version) -> str:
+    if version.layout.partition_by and not table.read(version).inputFiles():
+        # Without rows a partitioned table has no file to take its columns from.
+        nulls = (f"CAST(NULL AS {column.dataType.simpleString()})" for column in version.schema)
+        named = (f"{null} AS {quoted(name)}" for null, name in zip(nulls, version.schema.names))
+        return f"SELECT {', '.join(named)} WHERE FALSE"
+    columns = ", ".join(map(quoted, version.schema.names))
+    return f"SELECT {columns} FROM parquet.{quoted(table.location(version.folders[0]))}"
+
+
 def _point_view(view: str, table: Table, version: Version) -> None:
-    columns = [quoted(name) for name in version.schema.names]
+    columns = ", ".join(f"{quoted(name)} COMMENT ?" for name in version.schema.names)
     comments = [column.metadata.get("comment", "") for column in version.schema]
     table.spark.sql(
-        f"CREATE OR REPLACE VIEW {view} ({', '.join(f'{name} COMMENT ?' for name in columns)}) "
-        f"COMMENT ? AS SELECT {', '.join(columns)} "
-        f"FROM parquet.{quoted(table.location(version.folders[0]))}",
+        f"CREATE OR REPLACE VIEW {view} ({columns}) COMMENT ? AS {_select(table, version)}",
         [*comments, version.comment or ""],
     )
 
@@ -20,8 +28,9 @@ def _point_view(view: str, table: Table, version: Version) -> None:
 def register(warehouse: Warehouse, names: Iterable[str]) -> list[str]:
     """Point the view `<environment>_<layer>.<table>` at each table's current version.
 
-    The views carry the comments, and replacing one switches its readers at once. Tables that are
-    not published are passed over. Returns the names of the views.
+    The views carry the comments, and replacing one switches its readers at once. A table that has
+    been appended to or changed is compacted first, and one that is not published is passed over.
+    Returns the names of the views.
     """
     views = []
     for name in names:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from balcao.functions.columns import quoted
-from balcao.operators.joins import fits_broadcast
-from balcao.session import shuffle_partitions
+from balcao.session import fits_broadcast, shuffle_partitions
 
 
 @contextmanager

@@ -142,6 +142,10 @@ class Table:
             raise MissingTableError(f"{self.name} has not been published in {self._home}")
         return version
 
+    def version(self, number: int) -> Version:
+        """Any published version, which can be read for as long as its folders are kept."""
+        return Version.from_json(self._files.read(self._record(number)))
+
     def location(self, folder: str) -> str:
         """The path of a folder that a version names."""
         return f"{self._home}/data/{folder}"
@@ -161,8 +165,7 @@ class Table:
 
     def changes_since(self, number: int, until: Version) -> DataFrame:
         """All change sets applied after version `number`, which must not precede `until.origin`."""
-        records = (self._files.read(self._record(n)) for n in range(number + 1, until.number + 1))
-        later = map(Version.from_json, records)
+        later = map(self.version, range(number + 1, until.number + 1))
         folders = [version.change_sets[-1] for version in later if version.change_sets]
         return self._read_changes(folders, until).drop(_SEQUENCE)
 
@@ -230,6 +233,17 @@ class Table:
         folder = self._write(self.read(current), current.layout)
         return self.publish(current.followed_by(folders=[folder], change_sets=[]))
 
+    def unused_folders(self, versions_kept: int) -> list[str]:
+        """The data folders that none of the latest versions names, for housekeeping to remove.
+
+        Ask while no job writes the table, since a write under way is not named yet either.
+        """
+        latest = self.require().number
+        kept = map(self.version, range(1, latest + 1)[-versions_kept:])
+        used = {folder for version in kept for folder in (*version.folders, *version.change_sets)}
+        stored = self._files.names_in(f"{self._home}/data")
+        return sorted(self.location(folder) for folder in stored if folder not in used)
+
     def _record(self, number: int) -> str:
         return f"{self._home}/versions/{number:08d}.json"
 

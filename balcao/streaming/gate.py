@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from balcao.operators.expectations import any_broken, broken_names
 from balcao.operators.joins import lookup
 from balcao.plans.rules import SALE_RULES
+from balcao.plans.tables import Tables
 from balcao.sources.warehouse import Warehouse
 from balcao.streaming.landing import Landing, append_once, drain
 
@@ -35,9 +36,9 @@ def judge_files(deliveries: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def gate_deliveries(warehouse: Warehouse, landing: Landing, catalogue: DataFrame) -> DataFrame:
+def gate_deliveries(warehouse: Warehouse, landing: Landing, tables: Tables) -> DataFrame:
     """Record a verdict on every new file, append the accepted ones, and report on all files."""
-    verdicts = warehouse[VERDICTS]
+    verdicts, catalogue = warehouse[VERDICTS], tables.catalogue
 
     def handle(files: DataFrame, batch: int) -> None:
         judged = judge_files(files, catalogue).withColumn("lote", F.lit(batch).cast("bigint"))

@@ -8,6 +8,7 @@ from balcao.functions.money import total
 from balcao.incremental.following import Follower
 from balcao.operators.changes import SIGN, add_to_totals
 from balcao.plans import gold, silver
+from balcao.plans.tables import Tables
 from balcao.sources.warehouse import Warehouse
 from balcao.streaming.landing import Landing, follow_latest
 
@@ -43,13 +44,11 @@ class HourlyRevenue(Follower):
         return add_to_totals(stored, self._sums(changes, F.col(SIGN)), self.key, count="vendas")
 
 
-def follow_hourly_revenue(
-    warehouse: Warehouse, landing: Landing, catalogue: DataFrame
-) -> DataFrame:
+def follow_hourly_revenue(warehouse: Warehouse, landing: Landing, tables: Tables) -> DataFrame:
     """Take in the waiting sales and return the hourly table.
 
     A repeat counts once, and a greater version of a sale replaces the earlier one's contribution.
     """
-    hours = HourlyRevenue(warehouse, catalogue)
+    hours = HourlyRevenue(warehouse, tables.catalogue)
     sales = silver.sale_versions(landing.read(warehouse.spark, "vendas"))
     return follow_latest(warehouse, sales, hours, ["id_venda"], silver.SALE_PRECEDENCE)

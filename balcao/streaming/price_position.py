@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from balcao.incremental.following import Follower
 from balcao.operators.changes import replacing
 from balcao.plans import gold, silver
-from balcao.policy import DEFAULT_POLICY, Policy
+from balcao.plans.tables import Tables
+from balcao.policy import Policy
 from balcao.sources.warehouse import Warehouse
 from balcao.streaming.landing import Landing, follow_latest
 
@@ -43,10 +44,8 @@ class LivePricePosition(Follower):
         return replacing(outdated, self.build(rows.join(touched, "id_produto", "left_semi")))
 
 
-def follow_price_position(
-    warehouse: Warehouse, landing: Landing, catalogue: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
+def follow_price_position(warehouse: Warehouse, landing: Landing, tables: Tables) -> DataFrame:
     """Take in the waiting quotes and return the positions. A late, older quote changes nothing."""
-    positions = LivePricePosition(warehouse, catalogue, policy)
+    positions = LivePricePosition(warehouse, tables.catalogue, tables.policy)
     quotes = silver.quote_versions(landing.read(warehouse.spark, "preco_competidores"))
     return follow_latest(warehouse, quotes, positions, silver.QUOTE_KEY, silver.QUOTE_PRECEDENCE)
