@@ -17,6 +17,12 @@ def _policy_file(path: str) -> Policy:
         raise ArgumentTypeError(str(error)) from error
 
 
+def _plain_name(text: str) -> str:
+    if not text.isidentifier():
+        raise ArgumentTypeError(f"expected a plain name, not {text!r}")
+    return text
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -27,7 +33,7 @@ def _setting(text: str) -> tuple[str, str]:
 def _add_shared(command: ArgumentParser, *, needs_warehouse: bool = True) -> None:
     add = command.add_argument
     add("--warehouse", required=needs_warehouse, help="folder that holds the tables")
-    add("--environment", default="dev", help="keeps tables apart, such as dev and prod")
+    add("--environment", type=_plain_name, default="dev", help="set of tables, such as prod")
     add("--policy", type=_policy_file, default=DEFAULT_POLICY, help="TOML file of thresholds")
     add("--conf", type=_setting, action="append", default=[], help="Spark setting as NAME=VALUE")
 

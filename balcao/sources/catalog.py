@@ -17,11 +17,15 @@ def _select(table: Table, version: Version) -> str:
 
 
 def _point_view(view: str, table: Table, version: Version) -> None:
-    columns = ", ".join(f"{quoted(name)} COMMENT ?" for name in version.schema.names)
-    comments = [column.metadata.get("comment", "") for column in version.schema]
+    # The markers are named because Spark binds positional ones out of order in this statement.
+    columns, comments = [], {"on_table": version.comment or ""}
+    for index, column in enumerate(version.schema):
+        columns.append(f"{quoted(column.name)} COMMENT :on_{index}")
+        comments[f"on_{index}"] = column.metadata.get("comment", "")
     table.spark.sql(
-        f"CREATE OR REPLACE VIEW {view} ({columns}) COMMENT ? AS {_select(table, version)}",
-        [*comments, version.comment or ""],
+        f"CREATE OR REPLACE VIEW {view} ({', '.join(columns)}) "
+        f"COMMENT :on_table AS {_select(table, version)}",
+        comments,
     )
 
 

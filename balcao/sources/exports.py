@@ -2,7 +2,7 @@
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 _SALE = (
     "id_venda string, data_venda timestamp_ntz, id_cliente string, id_produto string, "
@@ -36,7 +36,7 @@ CONTROL_COLUMNS = {"arquivo_origem": "_arquivo_origem", "ingerido_em": "_ingerid
 
 
 class SourceError(RuntimeError):
-    """An export is empty or cannot be understood."""
+    """An export is missing, empty or cannot be understood."""
 
 
 def export_path(folder: str, name: str) -> str:
@@ -44,14 +44,21 @@ def export_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _open(reader: DataFrameReader, path: str) -> DataFrame:
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        raise SourceError(f"{path} is missing or holds no Parquet file") from error
+
+
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An export under its agreed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(export_path(folder, name))
+    return _open(spark.read.schema(SCHEMAS[name]), export_path(folder, name))
 
 
 def read_as_sent(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An export with whatever schema its files carry."""
-    return spark.read.parquet(export_path(folder, name))
+    return _open(spark.read, export_path(folder, name))
 
 
 def read_json_array(spark: SparkSession, path: str) -> DataFrame:

@@ -72,3 +72,8 @@ def write_exports(folder, **rows):
     for export in SCHEMAS:
         write_file(export_path(str(folder), export), export, (defaults | rows).get(export, []))
     return str(folder)
+
+
+def sales_over_the_period():
+    """Two sound sales that, with the default rows of the other exports, pass every check."""
+    return [sale("first", "2025-12-13 00:00:00"), sale("last", "2026-01-11 23:59:59")]

@@ -1,0 +1,108 @@
+"""The questions and the shop in this file are made up for the test."""
+
+from collections import defaultdict
+
+import pytest
+
+from balcao import Warehouse
+from balcao.jobs.daily import run_daily
+from balcao.questions.answers import STANDING_QUESTIONS, free_text_question_answers
+from tests.support.frames import bag
+from tests.support.shop import customer, product, quote, sale, write_exports
+
+SHOP = {
+    "clientes": [customer("c1", "Ana", "SN"), customer("c2", "Bia", "VA"), customer("c3", "Caio")],
+    "produtos": [
+        product("p1", "Sofá", "Casa", "Zeta", 12000.0),
+        product("p2", "Lupa", "Ótica", "Lume", 100.0),
+        product("p3", "Lente", "Ótica", "Lume", 100.0),
+    ],
+    "preco_competidores": [
+        quote("p1", price=13000.0),
+        quote("p2", price=80.0),
+        quote("p3", price=50.0),
+    ],
+    "vendas": [
+        sale("v1", "2025-12-13 10:00", "c1", "p1", "loja_fisica", price=9000.0),
+        sale("v2", "2025-12-20 10:00", "c1", "p1", "loja_fisica", price=9000.0),
+        sale("v3", "2025-12-22 15:00", "c1", "p1", price=12000.0),
+        sale("v4", "2025-12-23 15:00", "c2", "p2", units=2, price=100.0),
+        sale("v5", "2025-12-23 16:00", "c2", "unregistered", price=50.0),
+        sale("v6", units=0),
+    ],
+}
+
+# How each line of the answer has to start.
+ANSWERS = {
+    "Quanto vendemos até agora?": ["Total: receita de R$ 30.250,00; 5 vendas; 6 itens"],
+    "Quanto faturamos de 22/12/2025 a 23/12/2025?": ["Total: receita de R$ 12.250,00; 3 vendas"],
+    "Quanto vendemos aos sábados?": ["Total: receita de R$ 18.000,00; 2 vendas"],
+    "Qual a receita de OTICA?": ["Total: receita de R$ 200,00"],
+    "Quanto vende a marca Zeta online?": ["Total: receita de R$ 12.000,00"],
+    "Quantos clientes temos em Serra do Norte?": [
+        "Total: receita de R$ 30.000,00; 3 vendas; ticket médio de R$ 10.000,00; 2 clientes"
+    ],
+    "Quanto os VIPs representam da receita?": [
+        "Total: receita de R$ 30.000,00; 3 vendas; ticket médio de R$ 10.000,00; 1 clientes; 99,2%"
+    ],
+    "Qual é o canal preferido dos clientes VIP?": ["Loja física: ", "E-commerce: "],
+    "Qual horário vende menos?": ["16: ", "15: ", "10: "],
+    "Qual dia da semana vende mais?": [
+        "Segunda: média por dia de R$ 12.000,00",
+        "Sábado: média por dia de R$ 9.000,00; 2 dias; receita de R$ 18.000,00; 2 vendas; 2 itens; "
+        "ticket médio de R$ 9.000,00; maior receita total",
+        "Terça: ",
+    ],
+    "Quais são os 2 produtos de maior receita?": ["Sofá / p1: ", "Lupa / p2: "],
+    "Dos 2 melhores clientes, quais são do Sudeste?": ["Ana / c1: "],
+    "Dos 2 produtos que mais faturam, quais estão acima do mercado?": ["Lupa / p2: "],
+    "Entre os 1 produtos que mais faturam, quais estão acima do mercado?": ["Nenhum resultado."],
+    "Quantos produtos estão mais caros que todos?": [
+        "Confirmado: 1 produtos; receita de R$ 200,00",
+        "A confirmar (preço suspeito): 1 produtos",
+        "Total: 2 produtos; receita de R$ 200,00; Suspeitos: Ótica",
+    ],
+    "Que categorias estão acima do mercado?": ["Ótica: 25,00% acima do mercado; 1 produtos"],
+    "Que preços suspeitos devemos conferir?": ["Lente / p3: nosso preço de R$ 100,00"],
+    "Quantas vendas são de produtos não cadastrados?": [
+        "Venda de produto não cadastrado: 1 casos; R$ 50,00, que continuam na receita total"
+    ],
+}
+REFUSALS = {
+    "Qual produto dá mais lucro?": "lucro",
+    "Como foram as vendas de ontem?": "data relativa",
+    "Quanto vendemos nos últimos 7 dias?": "data relativa",
+    "Quanto vendemos em 25/12?": "data incompleta",
+    "Quanto vendemos em dezembro?": "data incompleta",
+    "Quanto vendemos em 30/02/2026?": "data impossível",
+    "Vai chover? '); DROP TABLE x": "assunto desconhecido",
+    "": "assunto desconhecido",
+}
+
+
+@pytest.fixture(scope="module")
+def replies(spark, tmp_path_factory):
+    warehouse = Warehouse.scratch(spark)
+    run_daily(warehouse, write_exports(tmp_path_factory.mktemp("questions"), **SHOP))
+    lines = free_text_question_answers(spark, warehouse, [*ANSWERS, *REFUSALS]).collect()
+    by_question = defaultdict(list)
+    for line in sorted(lines, key=lambda line: line.posicao):
+        by_question[line.pergunta].append(line)
+    return by_question
+
+
+@pytest.mark.parametrize("question", ANSWERS)
+def test_an_answer_states_the_right_figures(replies, question):
+    lines = zip(replies[question], ANSWERS[question], strict=True)
+    assert [line.resposta[: len(start)] for line, start in lines] == ANSWERS[question]
+
+
+@pytest.mark.parametrize("question", REFUSALS)
+def test_what_the_data_cannot_tell_is_declined(replies, question):
+    (line,) = replies[question]
+    assert (line.situacao, line.interpretacao) == ("RECUSADA", REFUSALS[question])
+
+
+def test_the_standing_questions_get_a_reply_straight_from_the_exports(spark, awkward_exports):
+    lines = bag(free_text_question_answers(spark, awkward_exports), "pergunta", "resposta")
+    assert {question for question, reply in lines if reply} == set(STANDING_QUESTIONS)
