@@ -18,7 +18,7 @@ from balcao.models import (
 )
 from balcao.quality import audits, monitoring, reconciliation
 from balcao.reports import commercial, crossings, customers, filters, measures, pricing
-from balcao.streaming import customer_segments, gate, hourly_revenue, price_position
+from balcao.streaming import customer_segments, gate, hourly_revenue, merges, price_position
 
 Query = Callable[..., DataFrame]
 
@@ -124,6 +124,8 @@ JOBS = _by_name(
 # Streams take (warehouse, landing, tables).
 STREAMS = _by_name(
     gate.gate_deliveries,
+    merges.follow_time_channel,
+    merges.follow_catalogue,
     hourly_revenue.follow_hourly_revenue,
     customer_segments.follow_customer_segments,
     price_position.follow_price_position,

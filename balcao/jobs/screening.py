@@ -1,6 +1,7 @@
 """Accounting for the row rules: the rows they keep out of silver, and how often each breaks."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,15 @@ _METRICS = "regra string, acao string, avaliadas bigint, falhas bigint"
 
 def set_aside(warehouse: Warehouse, tables: Tables, table: SilverDeclaration) -> Tally:
     """Store the raw rows that break a fail rule in `rejected.<table>`, counting on the way."""
-    meter = Meter(table.tested(tables), table.rules)
+    # A meter works outside generated code, so only the few invalid rows pass the one per rule.
+    received = Meter(table.tested(tables), rules=())
+    rejected = Meter(invalid(received.rows, table.rules), table.rules)
     raw_columns = map(quoted, tables.raw(table.short_name).columns)
     warehouse[f"rejected.{table.short_name}"].replace(
-        invalid(meter.rows, table.rules).select(*raw_columns, "regras"),
+        rejected.rows.select(*raw_columns, "regras"),
         comment=f"Raw rows kept out of {table.name}, with the rules they break.",
     )
-    return meter.tally()
+    return replace(rejected.tally(), tested=received.tally().tested)
 
 
 def _store_metrics(warehouse: Warehouse, table: SilverDeclaration, counts: DataFrame) -> Table:

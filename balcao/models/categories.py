@@ -9,6 +9,7 @@ from balcao.models.assessment import publish_predictions
 from balcao.operators.joins import lookup
 from balcao.operators.ranking import place
 from balcao.plans.tables import Source, Tables
+from balcao.scratch import with_known_size
 from balcao.sources.warehouse import Warehouse
 
 # A word's vote is its smoothed purity raised to this power, so telling words drown out vague ones.
@@ -48,12 +49,13 @@ def suggest_categories(catalogue: DataFrame) -> DataFrame:
     """
     own_words = F.array_union(words(F.coalesce("nome_produto", F.lit(""))), F.lit([""]))
     mentions = catalogue.select("id_produto", "categoria", F.explode(own_words).alias("word"))
+    leaders = with_known_size(_leading_categories(mentions))
 
     favourite = F.least(_without_own_use("first"), _without_own_use("second"))
     other_uses = F.col("uses") - F.isnotnull("categoria").cast("int")
     purity = -favourite["deficit"] / (other_uses + _SMOOTHING)
     votes = (
-        lookup(mentions, _leading_categories(mentions), "word", spread_by=["id_produto"])
+        lookup(mentions, leaders, "word", spread_by=["id_produto"])
         .groupBy("id_produto", "categoria", favourite["categoria"].alias("candidate"))
         .agg(F.sum(F.ceil(_FULL_VOTE * purity**_SHARPNESS)).alias("score"))
     )

@@ -2,53 +2,43 @@
 
 A log price is taken as a product's level plus a competitor's effect, and the two are averaged out
 in turn. Products listed by the same line-up of competitors respond to the effects in the same way,
-so the quotes are summed by line-up once, and the iterations run on those sums.
+so the quotes are summed by line-up once, and the iterations run on those sums. A product has one
+quote per competitor, which bounds every window here.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balcao.operators.joins import lookup
-from balcao.plans.silver import QUOTE_KEY
 from balcao.plans.tables import Source, Tables
 from balcao.scratch import materialize, materialize_summary
 
-
-def _lineup() -> Column:
-    """Aggregate: 128 bits that stand for a set of competitors, however many they are."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "nome_concorrente")) for seed in (0, 1))
-    return F.concat_ws(":", *halves)
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def _lineup_sums(quotes: DataFrame) -> DataFrame:
     """Per line-up and competitor: the products, and the summed `excess` over each one's mean."""
-    prices = materialize(quotes.select(*QUOTE_KEY, F.ln("preco_concorrente").alias("price")))
-    products = prices.groupBy("id_produto").agg(
-        _lineup().alias("lineup"), F.avg("price").alias("mean")
-    )
-    return (
-        lookup(prices, products, "id_produto", "inner", spread_by=["nome_concorrente"])
-        .groupBy("lineup", "nome_concorrente")
-        .agg(F.count("*").alias("produtos"), F.sum(F.col("price") - F.col("mean")).alias("excess"))
+    product, price = Window.partitionBy("id_produto"), F.ln("preco_concorrente")
+    # 128 bits stand for a set of competitors, however many they are.
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "nome_concorrente")) for seed in (0, 1)]
+    offers = quotes.select(
+        F.concat_ws(":", *(half.over(product) for half in halves)).alias("lineup"),
+        "nome_concorrente",
+        (price - F.avg(price).over(product)).alias("excess"),
     )
-
-
-def _effects(sums: DataFrame) -> DataFrame:
-    """Each competitor's next `effect`, from sums that carry their `lineup_effect`."""
-    residuals = F.sum(F.col("excess") + F.col("produtos") * F.col("lineup_effect"))
-    return sums.groupBy("nome_concorrente").agg(
-        F.sum("produtos").alias("produtos"), (residuals / F.sum("produtos")).alias("effect")
+    return offers.groupBy("lineup", "nome_concorrente").agg(
+        F.count("*").alias("produtos"), F.sum("excess").alias("excess")
     )
 
 
-def _with_lineup_effect(sums: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add the mean effect of the competitors in each line-up."""
-    lineups = (
-        lookup(sums, effects.drop("produtos"), "nome_concorrente", spread_by=["lineup"])
-        .groupBy("lineup")
-        .agg(F.avg("effect").alias("lineup_effect"))
+def _refit(sums: DataFrame) -> DataFrame:
+    """Each competitor's next `effect`, from the sums with the present one beside them."""
+    lineup_effect = F.avg("effect").over(Window.partitionBy("lineup"))
+    return (
+        sums.withColumn("residual", F.col("excess") + F.col("produtos") * lineup_effect)
+        .groupBy("nome_concorrente")
+        .agg((F.sum("residual") / F.sum("produtos")).alias("effect"))
     )
-    return lookup(sums, lineups, "lineup", "inner", spread_by=["nome_concorrente"])
 
 
 def competitor_price_index(spark: SparkSession, source: Source, iterations: int = 10) -> DataFrame:
@@ -56,7 +46,12 @@ def competitor_price_index(spark: SparkSession, source: Source, iterations: int
     quotes = Tables.of(spark, source).competitor_prices
     confirmed = quotes.where("nome_concorrente IS NOT NULL AND NOT preco_suspeito")
     sums = materialize_summary(_lineup_sums(confirmed))
-    effects = _effects(sums.withColumn("lineup_effect", F.lit(0.0)))
-    for _ in range(iterations - 1):
-        effects = _effects(_with_lineup_effect(sums, materialize(effects)))
-    return effects.select("nome_concorrente", "produtos", F.exp("effect").alias("indice"))
+    effects = _refit(sums.withColumn("effect", F.lit(0.0)))
+    for done in range(1, iterations):
+        if done % _ITERATIONS_PER_CHECKPOINT == 0:
+            effects = materialize(effects)
+        effects = _refit(lookup(sums, effects, "nome_concorrente", spread_by=["lineup"]))
+
+    listings = sums.groupBy("nome_concorrente").agg(F.sum("produtos").alias("produtos"))
+    indices = effects.select("nome_concorrente", F.exp("effect").alias("indice"))
+    return listings.join(indices, "nome_concorrente")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.text import WORD_CHARACTERS
 from balcao.operators.joins import lookup
-from balcao.scratch import materialize
-from balcao.session import fits_broadcast
+from balcao.scratch import with_known_size
 
 _PIECE = f"[^{WORD_CHARACTERS}][{WORD_CHARACTERS}]*"
 
@@ -37,10 +36,7 @@ def find_phrases(
         phrases: The phrases; they may repeat.
         phrase: The column of `phrases`, and of the result, that holds the phrase.
     """
-    vocabulary = phrases.select(phrase).dropna().distinct()
-    if not fits_broadcast(vocabulary):
-        # Spark cannot foresee how few distinct phrases there are, but it knows a file's size.
-        vocabulary = materialize(vocabulary)
+    vocabulary = with_known_size(phrases.select(phrase).dropna().distinct())
     widths = vocabulary.agg(F.collect_set(F.size(_pieces(phrase)))).scalar()
     last_start = F.size("_pieces") - F.col("_width") + 1
     run = F.array_join(F.slice("_pieces", F.col("_start"), F.col("_width")), "")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.columns import named
 from balcao.operators.joins import lookup
+from balcao.scratch import with_known_size
 
 # `percentile_approx` misses a rank by at most the group's size over this number.
 _ACCURACY = 10_000
@@ -45,7 +46,7 @@ def lower_medians(rows: DataFrame, group: str, value: str, spread_by: Sequence[s
     )
     enclosed = F.least(F.greatest(value, F.get("_bounds", 0)), F.get("_bounds", 1))
     counts = (
-        lookup(rows, bounds, group, "inner", spread_by=spread_by)
+        lookup(rows, with_known_size(bounds), group, "inner", spread_by=spread_by)
         .groupBy(group, enclosed.alias("median"))
         .count()
     )

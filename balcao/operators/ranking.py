@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from balcao.functions.columns import ColumnOrName
 from balcao.operators.joins import join_on_key
 from balcao.scratch import materialize
+from balcao.session import shuffle_partitions
 
 Order = Sequence[ColumnOrName]
 
@@ -80,7 +81,8 @@ class Ordered:
     def rank(self, name: str, within: Sequence[str] = ()) -> Ordered:
         """Number the rows from 1, overall or within each group, without ties or gaps."""
         in_slice = place(["_row"], ["_slice", *within]) if within else F.col("_row") + 1
-        return self._add(F.lit(1), within, {name: (F.col("_before") + in_slice).cast("int")})
+        ordered = self._slice_per_task() if within else self
+        return ordered._add(F.lit(1), within, {name: (F.col("_before") + in_slice).cast("int")})
 
     def running_sum(self, value: str, name: str, total: str | None = None) -> Ordered:
         """Add up a non-null `value` to each row, itself included. `total` names the final sum."""
@@ -88,7 +90,12 @@ class Ordered:
         added = {name: F.col("_before") + F.sum(value).over(in_slice)}
         if total:
             added[total] = F.col("_total")
-        return self._add(F.col(value), (), added)
+        return self._slice_per_task()._add(F.col(value), (), added)
+
+    def _slice_per_task(self) -> Ordered:
+        """Prepare for a window per slice. Hashing the slices would pile several on one task."""
+        tasks = shuffle_partitions(self._sliced.sparkSession)
+        return Ordered(self._sliced, self._extended.repartitionById(tasks, "_slice"))
 
     def _add(self, value: Column, within: Sequence[str], added: dict[str, Column]) -> Ordered:
         """Add columns that may use the group's sum `_before` this slice and its `_total`."""

@@ -11,6 +11,7 @@ from balcao.operators.frames import union_all
 from balcao.operators.joins import lookup
 from balcao.plans.rules import SALE_RULES
 from balcao.plans.tables import Source, Tables
+from balcao.scratch import with_known_size
 from balcao.sources.warehouse import Warehouse
 
 ALERTS = "metrics.alertas"
@@ -73,7 +74,7 @@ def assess_loads(deliveries: DataFrame, known: DataFrame) -> DataFrame:
     # What is known has no load time, and so comes first.
     loads = union_all([known.agg(newest), times.groupBy("ingerido_em").agg(newest)])
     earlier = Window.orderBy("ingerido_em").rowsBetween(Window.unboundedPreceding, -1)
-    marks = loads.withColumn("marca_anterior", F.max("ultima_venda").over(earlier))
+    marks = with_known_size(loads.withColumn("marca_anterior", F.max("ultima_venda").over(earlier)))
 
     mark = F.col("marca_anterior")
     advanced = F.coalesce(F.col("ultima_venda") > mark, F.isnotnull("ultima_venda"))

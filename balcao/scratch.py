@@ -35,6 +35,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Rows that Spark will broadcast if they are few, instead of shuffling the side they join.
+
+    Spark takes an aggregate to be about as large as its input, but it knows the size of a file. So
+    rows that seem too large are materialized, and judged by what was written.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def materialize_summary(rows: DataFrame) -> DataFrame:
     """`materialize` an aggregate that will be aggregated again and again.
 

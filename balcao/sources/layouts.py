@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,7 +35,7 @@ class Layout:
         partition_by: One folder per value of these columns, so that a filter on them skips files.
         sort_by: The order within each file, so that a filter on it skips pages.
         bucket_by: Hash buckets of this column, so that a join on it shuffles only the other side.
-        buckets: How many buckets there are.
+        buckets: How many buckets there are, as `sized_for` decides; 0 means none.
     """
 
     partition_by: Sequence[str] = ()
@@ -43,16 +43,14 @@ class Layout:
     bucket_by: str | None = None
     buckets: int = 0
 
-    @classmethod
-    def for_merging(cls, rows: DataFrame, key: str, sort_by: Sequence[str] = ()) -> Layout:
-        """Buckets of `key`, unless the rows are so few that shuffling them costs nothing."""
-        if fits_broadcast(rows):
-            return cls(sort_by=sort_by)
-        return cls(sort_by=sort_by, bucket_by=key, buckets=shuffle_partitions(rows.sparkSession))
+    def sized_for(self, rows: DataFrame) -> Layout:
+        """One bucket per shuffle task, unless the rows are so few that shuffling them is free."""
+        worthwhile = self.bucket_by and not fits_broadcast(rows)
+        return replace(self, buckets=shuffle_partitions(rows.sparkSession) if worthwhile else 0)
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write the rows to a new folder."""
-        if self.bucket_by:
+        if self.buckets:
             rows = rows.repartition(self.buckets, self.bucket_by)
             writer = rows.write.bucketBy(self.buckets, self.bucket_by)
             if self.sort_by:
@@ -69,7 +67,7 @@ class Layout:
 
     def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
         """Open what `write` wrote. Only a plain table may consist of several folders."""
-        if self.bucket_by:
+        if self.buckets:
             with _passing_table(spark) as name:
                 spark.sql(
                     f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "

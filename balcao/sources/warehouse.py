@@ -179,7 +179,7 @@ class Table:
         notes: Notes | None = None,
     ) -> Version:
         """Write new contents, schema included, that nobody sees until they are published."""
-        current = self.current()
+        current, layout = self.current(), layout.sized_for(rows)
         number = current.number + 1 if current else 1
         return Version(
             number,
@@ -230,8 +230,10 @@ class Table:
     def compact(self) -> Version:
         """Rewrite the table as one folder of plain rows, with the same contents."""
         current = self.require()
-        folder = self._write(self.read(current), current.layout)
-        return self.publish(current.followed_by(folders=[folder], change_sets=[]))
+        rows = self.read(current)
+        layout = current.layout.sized_for(rows)
+        folders = [self._write(rows, layout)]
+        return self.publish(current.followed_by(folders=folders, layout=layout, change_sets=[]))
 
     def unused_folders(self, versions_kept: int) -> list[str]:
         """The data folders that none of the latest versions names, for housekeeping to remove.

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from balcao.functions.labels import first_that_holds, position_in
 from balcao.incremental.following import Follower
-from balcao.incremental.sales import LIVE_SALES, merge_sales, start_live_sales
+from balcao.incremental.sales import LIVE_SALES
 from balcao.operators.changes import replacing
 from balcao.operators.joins import lookup
 from balcao.plans import gold
 from balcao.plans.tables import Tables
+from balcao.scratch import with_known_size
 from balcao.sources.warehouse import Warehouse
-from balcao.streaming.landing import Landing, drain
+from balcao.streaming.landing import Landing
+from balcao.streaming.merges import follow_sale_deliveries
 from balcao.vocabulary import SEGMENTS
 
 LIVE_SEGMENTS = "live.clientes_segmentacao"
@@ -50,7 +52,7 @@ class LiveSegments(Follower):
         return _with_movement(totals.withColumn("segmento_inicial", F.col("segmento_cliente")))
 
     def adjust(self, changes: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        touched = changes.select("id_cliente").distinct()
+        touched = with_known_size(changes.select("id_cliente").distinct())
         sales = lookup(rows, touched, "id_cliente", "left_semi", spread_by=["id_venda"])
         outdated = stored.join(touched, "id_cliente", "left_semi")
         customers = outdated.select("id_cliente", "segmento_inicial")
@@ -59,17 +61,5 @@ class LiveSegments(Follower):
 
 
 def follow_customer_segments(warehouse: Warehouse, landing: Landing, tables: Tables) -> DataFrame:
-    """Take in the waiting sale deliveries and return every customer, with who moved up or down.
-
-    The first call starts from the sales and customers of `tables`.
-    """
-    segments = LiveSegments(warehouse, tables)
-    start_live_sales(warehouse, tables)
-    segments.catch_up()
-
-    def handle(deliveries: DataFrame, _: int) -> None:
-        merge_sales(warehouse, deliveries)
-        segments.catch_up()
-
-    drain(landing.read(warehouse.spark, "vendas_lotes"), warehouse, LIVE_SEGMENTS, handle)
-    return segments.target.read()
+    """Take in the waiting sale deliveries and return every customer, with who moved up or down."""
+    return follow_sale_deliveries(warehouse, landing, tables, LiveSegments(warehouse, tables))

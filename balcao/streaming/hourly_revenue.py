@@ -10,7 +10,8 @@ from balcao.operators.changes import SIGN, add_to_totals
 from balcao.plans import gold, silver
 from balcao.plans.tables import Tables
 from balcao.sources.warehouse import Warehouse
-from balcao.streaming.landing import Landing, follow_latest
+from balcao.streaming.landing import Landing
+from balcao.streaming.merges import follow_latest
 
 STREAMED_SALES = "live.vendas_recebidas"
 HOURLY_REVENUE = "live.receita_por_hora"

@@ -1,20 +1,19 @@
 """Landing folders as streams, and sinks that a repeated batch cannot harm."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balcao.incremental.following import Follower
-from balcao.operators.changes import newer_versions, restate
-from balcao.operators.dedupe import keep_greatest
 from balcao.operators.frames import literal_rows
 from balcao.sources.exports import SCHEMAS
-from balcao.sources.layouts import PLAIN, Layout
 from balcao.sources.warehouse import Table, Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# By default Spark passes over a file that is dated a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -31,7 +30,7 @@ class Landing:
 
     def read(self, spark: SparkSession, export: str) -> DataFrame:
         """The files as a stream, under the agreed schema of `export`."""
-        reader = spark.readStream.schema(SCHEMAS[export])
+        reader = spark.readStream.schema(SCHEMAS[export]).option("maxFileAge", _ANY_AGE)
         if self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.parquet(self.folder, recursiveFileLookup=True)
@@ -57,32 +56,13 @@ def drain(stream: DataFrame, warehouse: Warehouse, target: str, handle: BatchHan
 
 
 def append_once(table: Table, rows: DataFrame, batch: int) -> None:
-    """Append a batch, unless the table records that it has it already."""
+    """Append a batch, unless the table records that it has it already.
+
+    Raises:
+        RuntimeError: The batch is older than the table's last, so the checkpoint was lost.
+    """
     version = table.current()
     if version is None or version.notes["batch"] < batch:
         table.append(rows, {"batch": batch})
-
-
-def follow_latest(
-    warehouse: Warehouse,
-    versions: DataFrame,
-    follower: Follower,
-    key: Sequence[str],
-    precedence: Sequence[str],
-) -> DataFrame:
-    """Keep the greatest streamed version of each key in the follower's source, and follow it.
-
-    Returns the follower's table once the waiting files are done.
-    """
-    latest = follower.source
-
-    def handle(batch: DataFrame, _: int) -> None:
-        if version := latest.current():
-            latest.apply(restate(newer_versions(latest.read(version), batch, key, precedence)))
-        else:
-            layout = Layout.for_merging(batch, key[0]) if len(key) == 1 else PLAIN
-            latest.replace(keep_greatest(batch, key, precedence), key=key, layout=layout)
-        follower.catch_up()
-
-    drain(versions, warehouse, follower.target.name, handle)
-    return follower.target.read()
+    elif version.notes["batch"] > batch:
+        raise RuntimeError(f"the checkpoint of {table.name} is behind the table; restore it")

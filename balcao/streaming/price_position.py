@@ -8,7 +8,8 @@ from balcao.plans import gold, silver
 from balcao.plans.tables import Tables
 from balcao.policy import Policy
 from balcao.sources.warehouse import Warehouse
-from balcao.streaming.landing import Landing, follow_latest
+from balcao.streaming.landing import Landing
+from balcao.streaming.merges import follow_latest
 
 LIVE_QUOTES = "live.preco_competidores"
 LIVE_POSITION = "live.precos_competitividade"

@@ -16,14 +16,17 @@ def test_a_partitioned_table_keeps_its_column_order_and_skips_other_dates(spark,
     assert "PartitionFilters: [isnotnull(day" in plan_of(stored.where("day = DATE '2026-01-02'"))
 
 
-def test_only_tables_too_large_to_broadcast_get_buckets(spark, spark_at_scale):
-    assert Layout.for_merging(days(spark), "id").buckets == 0
-    assert Layout.for_merging(days(spark_at_scale), "id").buckets == 8
+def test_a_table_gets_buckets_once_it_is_too_large_to_broadcast(spark, spark_at_scale, warehouse):
+    small = warehouse["live.days"].replace(days(spark), layout=Layout(bucket_by="id"))
+    assert small.require().layout.buckets == 0
+    grown = Warehouse(spark_at_scale, warehouse.root)["live.days"]
+    assert grown.compact().layout.buckets == 8
+    assert bag(grown.read()) == bag(days(spark))
 
 
 def test_a_bucketed_table_is_never_shuffled_to_meet_an_increment(spark_at_scale, tmp_path):
     rows, table = days(spark_at_scale), Warehouse(spark_at_scale, str(tmp_path))["live.days"]
-    table.replace(rows, key=["id"], layout=Layout.for_merging(rows, "id", sort_by=["day"]))
+    table.replace(rows, key=["id"], layout=Layout(bucket_by="id", sort_by=["day"]))
     table.apply(replacing(rows.where("id < 5"), rows.where("id < 3")))
 
     matched = table.read().join(spark_at_scale.range(10), "id", "left_semi")

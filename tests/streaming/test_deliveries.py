@@ -1,8 +1,12 @@
+import os
 from collections import Counter
 
+import pytest
+
 from balcao import Tables
 from balcao.streaming.bronze import append_deliveries, delivered_files
 from balcao.streaming.gate import ACCEPTED, VERDICTS, gate_deliveries
+from balcao.streaming.landing import append_once
 from tests.support.frames import bag, keyed
 from tests.support.shop import at, delivered, sale
 
@@ -34,6 +38,20 @@ def test_a_file_without_control_values_is_stamped_on_arrival(warehouse, landing,
     assert stored["_arquivo_origem"] == "0" and stored["_ingerido_em"] is not None
 
 
+def test_a_file_is_taken_however_old_its_date(warehouse, landing, land):
+    land("vendas_lotes", delivered(0, sale("fresh")))
+    append_deliveries(warehouse, landing)
+    land("vendas_lotes", delivered(1, sale("restored from an archive")))
+    os.utime(f"{landing.folder}/1", (1e9, 1e9))
+    assert append_deliveries(warehouse, landing).count() == 2
+
+
+def test_batches_are_not_skipped_in_silence_after_a_lost_checkpoint(spark, warehouse):
+    append_once(warehouse["bronze.numbers"], spark.range(1), batch=5)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        append_once(warehouse["bronze.numbers"], spark.range(1), batch=0)
+
+
 def test_the_gate_refuses_whole_files_and_survives_a_stop_between_its_two_writes(
     spark, warehouse, exports, landing, land, killed_after_writing
 ):
