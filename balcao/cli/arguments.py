@@ -30,81 +30,140 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _add_shared(command: ArgumentParser, *, needs_warehouse: bool = True) -> None:
+def _add_warehouse(command: ArgumentParser, *, required: bool = True) -> None:
     add = command.add_argument
-    add("--warehouse", required=needs_warehouse, help="folder that holds the tables")
+    add("--warehouse", required=required, help="folder that holds the tables")
     add("--environment", type=_plain_name, default="dev", help="set of tables, such as prod")
     add("--policy", type=_policy_file, default=DEFAULT_POLICY, help="TOML file of thresholds")
     add("--conf", type=_setting, action="append", default=[], help="Spark setting as NAME=VALUE")
 
 
 def _add_name(command: ArgumentParser, names: Collection[str]) -> None:
-    command.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+    command.add_argument("name", choices=names, metavar="NAME", help="see `balcao list`")
 
 
 def _add_source(command: ArgumentParser) -> None:
     command.add_argument("--source", help="folder of exports to read instead of the warehouse")
 
 
+def _add_landing(command: ArgumentParser) -> None:
+    command.add_argument("--landing", required=True, help="folder in which files arrive")
+    command.add_argument("--bytes-per-batch", type=int, help="take a backlog in batches")
+
+
 def _add_output(command: ArgumentParser) -> None:
     add = command.add_argument
-    add("--rows", type=int, default=40, help="how many rows to print")
+    add("--rows", type=int, default=100, help="how many rows to print")
     add("--output", help="new folder to write all rows to, instead of printing the first")
     add("--format", choices=("parquet", "csv", "json"), default="parquet")
 
 
-def _add_filters(command: ArgumentParser) -> None:
+def _daily(command: ArgumentParser) -> None:
+    """Replace bronze, silver and gold, then run the checks."""
+    add = command.add_argument
+    add("--source", required=True, help="folder that holds the exports")
+    add("--states-json", help="JSON file to take the state list from")
+    add("--run-id", help="names the run; give the same id again to resume it")
+    add("--strict", action="store_true", help="stop on any invalid row")
+    add("--check-first", action="store_true", help="hold back gold tables that fail a check")
+    add("--register", action="store_true", help="expose the tables as SQL views")
+    _add_warehouse(command)
+
+
+def _check(command: ArgumentParser) -> None:
+    """Run the cross-table checks on the published tables."""
+    _add_warehouse(command)
+
+
+def _report(command: ArgumentParser) -> None:
+    """Compute a report."""
+    _add_name(command, menu.REPORTS)
+    _add_warehouse(command, required=False)
+    _add_source(command)
+    _add_output(command)
     add = command.add_argument_group("dashboard filters").add_argument
     add("--period", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"))
     for pick_list in ("--channels", "--segments", "--regions", "--categories", "--classes"):
         add(pick_list, nargs="+", default=())
 
 
+def _ask(command: ArgumentParser) -> None:
+    """Answer questions written in Portuguese."""
+    command.add_argument("questions", nargs="+")
+    _add_warehouse(command, required=False)
+    _add_source(command)
+    _add_output(command)
+
+
+def _sql(command: ArgumentParser) -> None:
+    """Run SQL on the views <environment>_gold.<table>."""
+    command.add_argument("statement")
+    _add_warehouse(command)
+    _add_output(command)
+
+
+def _dictionary(command: ArgumentParser) -> None:
+    """Describe every column of the published gold tables."""
+    _add_warehouse(command)
+    _add_output(command)
+
+
+def _job(command: ArgumentParser) -> None:
+    """Run one job and show its result."""
+    _add_name(command, menu.JOBS)
+    _add_warehouse(command)
+    _add_source(command)
+    _add_output(command)
+
+
+def _receive(command: ArgumentParser) -> None:
+    """Append newly delivered files to bronze."""
+    command.add_argument("export", choices=("vendas_lotes", "produtos_lotes"))
+    _add_landing(command)
+    _add_warehouse(command)
+
+
+def _stream(command: ArgumentParser) -> None:
+    """Work newly landed files into a live table."""
+    _add_name(command, menu.STREAMS)
+    _add_landing(command)
+    _add_warehouse(command)
+    _add_source(command)
+    _add_output(command)
+
+
+def _compact(command: ArgumentParser) -> None:
+    """Rewrite tables that have taken many increments, so that they read faster."""
+    command.add_argument("tables", nargs="+", metavar="LAYER.TABLE")
+    _add_warehouse(command)
+
+
+def _unused(command: ArgumentParser) -> None:
+    """List the folders that tables no longer need."""
+    command.add_argument("tables", nargs="+", metavar="LAYER.TABLE")
+    command.add_argument("--keep", type=int, default=3, help="how many versions stay readable")
+    _add_warehouse(command)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="balcao", description="Retail tables and reports on Spark.")
-    command = parser.add_subparsers(dest="command", required=True).add_parser
-
-    daily = command("daily", help="replace bronze, silver and gold, then run the checks")
-    daily.add_argument("--source", required=True, help="folder that holds the exports")
-    daily.add_argument("--states-json", help="JSON file to take the state list from")
-    daily.add_argument("--run-id", help="names the run; give the same id again to resume it")
-    daily.add_argument("--strict", action="store_true", help="stop on any invalid row")
-    daily.add_argument("--check-first", action="store_true", help="hold back gold that fails")
-    daily.add_argument("--register", action="store_true", help="expose the tables as SQL views")
-    _add_shared(daily)
-
-    _add_shared(command("check", help="run the cross-table checks on the published tables"))
-
-    report = command("report", help="compute a report")
-    _add_name(report, menu.REPORTS)
-    _add_filters(report)
-    ask = command("ask", help="answer questions written in Portuguese")
-    ask.add_argument("questions", nargs="+")
-    for reader in (report, ask):
-        _add_shared(reader, needs_warehouse=False)
-
-    job = command("job", help="run one job and show its result")
-    _add_name(job, menu.JOBS)
-    receive = command("receive", help="append newly delivered files to bronze")
-    _add_name(receive, ("vendas_lotes", "produtos_lotes"))
-    stream = command("stream", help="work newly landed files into a live table")
-    _add_name(stream, menu.STREAMS)
-    for follower in (receive, stream):
-        follower.add_argument("--landing", required=True, help="folder in which files arrive")
-        follower.add_argument("--bytes-per-batch", type=int, help="take a backlog in batches")
-
-    sql = command("sql", help="run SQL on the views <environment>_gold.<table>")
-    sql.add_argument("statement")
-    unused = command("unused", help="list the folders that tables no longer need")
-    unused.add_argument("tables", nargs="+", metavar="LAYER.TABLE")
-    unused.add_argument("--keep", type=int, default=3, help="how many versions stay readable")
-
-    for stored in (job, receive, stream, sql, unused):
-        _add_shared(stored)
-    for reader in (report, ask, job, stream):
-        _add_source(reader)
-    for shown in (report, ask, job, stream, sql):
-        _add_output(shown)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("list", help="Say what each report, job and stream does.")
+    declared = {
+        "daily": _daily,
+        "check": _check,
+        "report": _report,
+        "ask": _ask,
+        "sql": _sql,
+        "dictionary": _dictionary,
+        "job": _job,
+        "receive": _receive,
+        "stream": _stream,
+        "compact": _compact,
+        "unused": _unused,
+    }
+    for name, declare in declared.items():
+        declare(commands.add_parser(name, help=declare.__doc__, description=declare.__doc__))
     return parser
 
 
@@ -129,7 +188,7 @@ def parse(arguments: Sequence[str] | None) -> Namespace:
     """The options of one call. A mistake in them ends the process before Spark starts."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if not options.warehouse and not options.source:
+    if "source" in options and not (options.source or options.warehouse):
         parser.error("give --warehouse or --source")
     if options.command == "report":
         try:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from balcao.cli import menu
 from balcao.cli.arguments import parse
 from balcao.jobs.daily import DAILY_TABLES, run_daily
+from balcao.jobs.dictionary import data_dictionary
 from balcao.jobs.publishing import ChecksFailedError, check_published, failed_checks
 from balcao.jobs.refresh import InvalidRowsError
 from balcao.plans.declarations import GOLD
@@ -24,7 +25,7 @@ from balcao.streaming.bronze import append_deliveries
 from balcao.streaming.landing import Landing
 
 # The columns by which results state their order, outermost first.
-_ORDERED_BY = ("pergunta", "selecao", "dimensao", "ordem", "tabela", "posicao", "ranking_receita")
+_ORDERED_BY = ("pergunta", "selecao", "dimensao", "ordem", "posicao", "ranking_receita")
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -97,7 +98,7 @@ def _job(spark: SparkSession, options: Namespace) -> None:
 
 
 def _receive(spark: SparkSession, options: Namespace) -> None:
-    append_deliveries(_warehouse(spark, options), _landing(options), options.name)
+    append_deliveries(_warehouse(spark, options), _landing(options), options.export)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -110,6 +111,16 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _deliver(spark.sql(options.statement), options, already_ordered=True)
 
 
+def _dictionary(spark: SparkSession, options: Namespace) -> None:
+    _deliver(data_dictionary(_warehouse(spark, options)), options, already_ordered=True)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    for name in options.tables:
+        warehouse[name].compact()
+
+
 def _unused(spark: SparkSession, options: Namespace) -> None:
     warehouse = _warehouse(spark, options)
     for name in options.tables:
@@ -126,6 +137,8 @@ _COMMANDS = {
     "receive": _receive,
     "stream": _stream,
     "sql": _sql,
+    "dictionary": _dictionary,
+    "compact": _compact,
     "unused": _unused,
 }
 
@@ -133,6 +146,9 @@ _COMMANDS = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in `spark` if a session is given, and return the exit status."""
     options = parse(arguments)
+    if options.command == "list":
+        print(menu.overview())
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("balcao").setLevel(logging.INFO)
     try:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from balcao.incremental import products, repair, sales, time_channel
-from balcao.jobs import dictionary, masking, publishing, screening, single_tables
+from balcao.jobs import masking, screening, single_tables
 from balcao.models import (
     categories,
     competitor_index,
@@ -101,9 +101,6 @@ JOBS = _by_name(
     single_tables.gold_sales_wide,
     single_tables.gold_price_position,
     single_tables.gold_quality_scoreboard,
-    publishing.quality_check_suite,
-    publishing.publish_after_checks,
-    dictionary.gold_data_dictionary,
     masking.masked_customer_export,
     screening.expectation_metrics,
     screening.rejected_rows,
@@ -130,3 +127,12 @@ STREAMS = _by_name(
     customer_segments.follow_customer_segments,
     price_position.follow_price_position,
 )
+
+
+def overview() -> str:
+    """Every name under its command, with the first line of its documentation."""
+    lines = []
+    for command, queries in (("report", REPORTS), ("job", JOBS), ("stream", STREAMS)):
+        lines.append(f"balcao {command}")
+        lines += [f"  {name:34}{query.__doc__.splitlines()[0]}" for name, query in queries.items()]
+    return "\n".join(lines)

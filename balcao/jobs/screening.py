@@ -1,6 +1,6 @@
 """Accounting for the row rules: the rows they keep out of silver, and how often each breaks."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from balcao.concurrency import run_together
 from balcao.functions.columns import quoted
-from balcao.operators.expectations import Meter, Tally, invalid, rule_counts
+from balcao.operators.expectations import Action, Meter, Rule, Tally, invalid, rule_counts
 from balcao.operators.frames import literal_rows, union_all
 from balcao.plans.declarations import SILVER, SilverDeclaration
 from balcao.plans.tables import Source, Tables
@@ -49,15 +49,24 @@ def store_tallies(warehouse: Warehouse, table: SilverDeclaration, tallies: Itera
 
 
 def expectation_metrics(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    extra_rules: Mapping[str, Sequence[Rule]] | None = None,
 ) -> DataFrame:
-    """Measure and store all 19 row rules without writing silver, say to vet a new export."""
+    """Measure and store all 19 row rules without writing silver, say to vet a new export.
+
+    `extra_rules` adds rules to try out, by export. Like the declared ones, those that warn are
+    tested on the silver rows, and those that drop or fail on the raw rows.
+    """
     tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
 
     def measure(table: SilverDeclaration) -> DataFrame:
-        counts = [rule_counts(table.tested(tables), table.rules)]
-        if table.warnings:
-            counts.append(rule_counts(table.plan(tables), table.warnings))
+        rules = [*table.rules, *table.warnings, *(extra_rules or {}).get(table.short_name, ())]
+        excluding = [rule for rule in rules if rule.action is not Action.WARN]
+        counts = [rule_counts(table.tested(tables), excluding)]
+        if warnings := [rule for rule in rules if rule.action is Action.WARN]:
+            counts.append(rule_counts(table.plan(tables), warnings))
         return _store_metrics(warehouse, table, union_all(counts)).read()
 
     return union_all(run_together(spark, *(partial(measure, table) for table in SILVER)))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balcao.functions.columns import quoted
+
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """The greatest row of each key, comparing the `precedence` columns in turn, nulls lowest.
@@ -20,8 +22,11 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]
 
 
 def key_repetition(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key: its `copies` (rows) and its `versions` (rows that differ in any column)."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    return versions.groupBy(*key).agg(
-        F.sum("_copies").alias("copies"), F.count("*").alias("versions")
+    """Per key: its number of `copies`, and whether they are `conflicting` in any other column.
+
+    Within a struct, null equals null and NaN equals NaN.
+    """
+    values = F.struct(*(quoted(name) for name in rows.columns if name not in key))
+    return rows.groupBy(*key).agg(
+        F.count("*").alias("copies"), (F.min(values) != F.max(values)).alias("conflicting")
     )

@@ -23,7 +23,7 @@ def _repeated_keys(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         or_zero(F.sum(F.when(~keyed, copies))).alias("sem_chave"),
         F.count_if(keyed).alias("chaves"),
         F.count_if(keyed & (copies > 1)).alias("chaves_repetidas"),
-        F.count_if(keyed & (F.col("versions") > 1)).alias("chaves_em_conflito"),
+        F.count_if(keyed & F.col("conflicting")).alias("chaves_em_conflito"),
         or_zero(F.sum(F.when(keyed, copies - 1))).alias("linhas_excedentes"),
     )
 

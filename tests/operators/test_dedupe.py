@@ -38,4 +38,5 @@ def test_copies_of_a_key_are_reduced_before_the_only_shuffle(spark):
 def test_copies_are_told_from_conflicting_versions(spark):
     rows = [("copy", nan), ("copy", nan), ("conflict", 1.0), ("conflict", None), ("alone", 1.0)]
     repeated = key_repetition(frame(spark, "key string, value double", rows), ["key"])
-    assert bag(repeated) == Counter([("copy", 2, 1), ("conflict", 2, 2), ("alone", 1, 1)])
+    expected = [("copy", 2, False), ("conflict", 2, True), ("alone", 1, False)]
+    assert bag(repeated) == Counter(expected)

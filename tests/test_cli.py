@@ -29,6 +29,8 @@ def test_a_day_from_exports_to_reports(spark, balcao, exports, tmp_path, capsys)
     assert "R$ 20,00" in capsys.readouterr().out
     assert balcao("sql", "SELECT sum(receita) FROM prod_gold.vendas_detalhadas", *prod) == 0
     assert "20.00" in capsys.readouterr().out
+    assert balcao("dictionary", *prod) == 0
+    assert "It cannot be added across rows." in capsys.readouterr().out
 
 
 def test_failed_checks_are_named_and_a_policy_can_move_them(balcao, exports, tmp_path, capsys):
@@ -63,11 +65,16 @@ def test_landed_files_reach_bronze_and_live_tables(balcao, warehouse, exports, t
     assert warehouse["live.precos_competitividade"].read().count() == 1
 
 
-def test_a_job_run_twice_leaves_one_unused_folder(balcao, warehouse, exports, capsys):
-    for _ in range(2):
-        assert balcao("job", "gold_time_channel", "--source", exports()) == 0
-    capsys.readouterr()
+def test_the_list_says_what_each_name_does(capsys):
+    assert main(["list"]) == 0
+    assert "The online shop against the stores." in capsys.readouterr().out
+
+
+def test_compacting_a_table_leaves_its_old_folder_unused(balcao, warehouse, exports, capsys):
     table = warehouse["gold.vendas_temporais"]
+    assert balcao("job", "gold_time_channel", "--source", exports()) == 0
+    assert balcao("compact", table.name) == 0
+    capsys.readouterr()
     assert balcao("unused", table.name, "--keep", 1) == 0
     assert capsys.readouterr().out.split() == [table.location(table.version(1).folders[0])]
 
