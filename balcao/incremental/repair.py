@@ -10,7 +10,7 @@ from balcao.operators.dedupe import keep_greatest
 from balcao.operators.joins import lookup
 from balcao.plans import silver
 from balcao.plans.declarations import PRODUCTS, SALES
-from balcao.plans.tables import Source, Tables
+from balcao.plans.tables import Source, open_job
 from balcao.sources.warehouse import Table, Warehouse
 
 
@@ -34,7 +34,7 @@ def late_registration_repair(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Update the flags in `silver.vendas` after catalogue deliveries, and list what changed."""
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
     sales = warehouse[SALES.name]
     if not sales.current():
         sales.publish(stage_declared(warehouse, SALES, tables.sales))

@@ -12,7 +12,7 @@ from balcao.operators.joins import lookup
 from balcao.operators.schemas import conform
 from balcao.plans import gold, silver
 from balcao.plans.declarations import TIME_CHANNEL
-from balcao.plans.tables import Source, Tables
+from balcao.plans.tables import Source, open_job
 from balcao.scratch import materialize
 from balcao.sources.warehouse import Warehouse
 
@@ -53,7 +53,7 @@ def incremental_time_channel_refresh(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, increments: int = 2
 ) -> DataFrame:
     """Work the backlog of sale deliveries into the live time table, and return that table."""
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
     hours = LiveTimeChannel(warehouse)
     start_live_sales(warehouse, tables)
     hours.catch_up()

@@ -1,4 +1,5 @@
 """Batch jobs that write warehouse tables.
 
-A job that is given no warehouse works in a new one under the cluster's shared folder.
+A job that is given a folder of exports and no warehouse works in a new warehouse under the
+cluster's shared folder, which is a safe way to try it out.
 """

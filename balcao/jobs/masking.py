@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.plans import gold
-from balcao.plans.tables import Source, Tables
+from balcao.plans.tables import Source, open_job
 from balcao.sources.warehouse import Warehouse
 
 MASKED_CUSTOMERS = "shared.clientes"
@@ -18,7 +18,7 @@ def masked_customer_export(
     Initials or a length would narrow a name down, and a hash could be matched against a list of
     names. The mask only tells whether there was one.
     """
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
     masked = tables.customer_totals.select(
         "id_cliente",
         F.when(F.isnotnull("nome_cliente"), "***").alias("nome_mascarado"),

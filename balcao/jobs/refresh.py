@@ -123,22 +123,24 @@ class Refresh:
         return Outcome(Status.BUILT, version if self.hold_gold else target.publish(version))
 
     def _build_silver(self, table: SilverDeclaration, inputs: Tables) -> Outcome:
+        """The table is published last, so one that is visible has its metrics and rejects too."""
         screen = partial(set_aside, self.warehouse, inputs, table)
-
-        def write() -> tuple[Version, Tally]:
-            rows, meter = expect(table.plan(inputs), table.warnings)
-            return stage_declared(self.warehouse, table, rows, self.run.notes), meter.tally()
-
-        if not self.strict:
-            screening, (version, warnings) = run_together(self.warehouse.spark, screen, write)
-        elif (screening := screen()).offending:
-            store_tallies(self.warehouse, table, [screening])
-            return Outcome(Status.STOPPED, screening=screening)
+        stage = partial(self._stage_silver, table, inputs)
+        if self.strict:
+            screening = screen()
+            if screening.offending:
+                store_tallies(self.warehouse, table, [screening])
+                return Outcome(Status.STOPPED, screening=screening)
+            version, warnings = stage()
         else:
-            version, warnings = write()
+            screening, (version, warnings) = run_together(self.warehouse.spark, screen, stage)
         store_tallies(self.warehouse, table, [screening, warnings])
         return Outcome(Status.BUILT, self.warehouse[table.name].publish(version), screening)
 
+    def _stage_silver(self, table: SilverDeclaration, inputs: Tables) -> tuple[Version, Tally]:
+        rows, meter = expect(table.plan(inputs), table.warnings)
+        return stage_declared(self.warehouse, table, rows, self.run.notes), meter.tally()
+
     def _skip(self, table: Declaration) -> Outcome:
         """A skipped table's source is screened all the same, so one run reports every fault."""
         if not isinstance(table, SilverDeclaration):

@@ -12,7 +12,7 @@ from balcao.functions.columns import quoted
 from balcao.operators.expectations import Action, Meter, Rule, Tally, invalid, rule_counts
 from balcao.operators.frames import literal_rows, union_all
 from balcao.plans.declarations import SILVER, SilverDeclaration
-from balcao.plans.tables import Source, Tables
+from balcao.plans.tables import Source, Tables, open_job
 from balcao.sources.warehouse import Table, Warehouse
 
 _METRICS = "regra string, acao string, avaliadas bigint, falhas bigint"
@@ -59,7 +59,7 @@ def expectation_metrics(
     `extra_rules` adds rules to try out, by export. Like the declared ones, those that warn are
     tested on the silver rows, and those that drop or fail on the raw rows.
     """
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
 
     def measure(table: SilverDeclaration) -> DataFrame:
         rules = [*table.rules, *table.warnings, *(extra_rules or {}).get(table.short_name, ())]
@@ -76,7 +76,7 @@ def rejected_rows(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store every raw row that breaks a fail rule, and list its table, key and rules."""
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
 
     def reject(table: SilverDeclaration) -> DataFrame:
         set_aside(warehouse, tables, table)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from balcao.jobs.refresh import Refresh, raise_if_stopped
 from balcao.plans import declarations
 from balcao.plans.declarations import Declaration
-from balcao.plans.tables import Source, Tables
+from balcao.plans.tables import Source, open_job
 from balcao.sources.warehouse import Warehouse
 
 
@@ -25,7 +25,7 @@ def rebuild(
     Raises:
         InvalidRowsError: In strict mode, a row of a silver table's source breaks a fail rule.
     """
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
     stored = {need: tables.stored(need) for need in table.needs}
     outcome = Refresh(warehouse, tables, strict).build(table, stored)
     raise_if_stopped({table.name: outcome})

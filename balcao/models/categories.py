@@ -8,7 +8,7 @@ from balcao.functions.text import words
 from balcao.models.assessment import publish_predictions
 from balcao.operators.joins import lookup
 from balcao.operators.ranking import place
-from balcao.plans.tables import Source, Tables
+from balcao.plans.tables import Source, open_job
 from balcao.scratch import with_known_size
 from balcao.sources.warehouse import Warehouse
 
@@ -77,6 +77,6 @@ def category_suggestion(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Suggest a category for every product. The accuracy goes to `metrics.categorias`."""
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
     suggestions = suggest_categories(tables.catalogue)
     return publish_predictions(warehouse, "categorias", suggestions, suggestion_accuracy)

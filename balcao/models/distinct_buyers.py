@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.dates import weekday_name
 from balcao.plans.gold import TIME_CHANNEL_KEY
-from balcao.plans.tables import Source, Tables
+from balcao.plans.tables import Source, open_job
 from balcao.sources.warehouse import Warehouse
 from balcao.vocabulary import TOTAL, WEEKDAYS
 
@@ -47,7 +47,7 @@ def distinct_customers_estimate(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the hourly sketches, and answer every level from them alone."""
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
     sketches = warehouse[BUYER_SKETCHES].replace(
         buyer_sketches(tables.sale_lines),
         comment="Combinable sketches of the buyers of each date, hour and channel.",

@@ -14,7 +14,7 @@ from balcao.functions.money import fraction, or_zero
 from balcao.models.assessment import held_out_week, publish_predictions
 from balcao.operators.frames import every_date
 from balcao.plans.gold import TIME_CHANNEL_KEY
-from balcao.plans.tables import Source, Tables
+from balcao.plans.tables import Source, open_job
 from balcao.policy import Period
 from balcao.scratch import materialize_summary
 from balcao.sources.warehouse import Warehouse
@@ -105,7 +105,7 @@ def hourly_sales_forecast(
 
     The errors go to `metrics.previsao_horaria`.
     """
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
     period = period or held_out_week(tables.policy)
     forecast = forecast_hours(tables.time_channel, tables.policy.period.start, period)
     stored = publish_predictions(warehouse, "previsao_horaria", forecast, forecast_errors)

@@ -10,7 +10,7 @@ from balcao.functions.text import null_as_value
 from balcao.operators.joins import lookup
 from balcao.operators.quantiles import lower_medians, percentiles
 from balcao.plans.silver import QUOTE_KEY
-from balcao.plans.tables import Source, Tables
+from balcao.plans.tables import Source, Tables, open_job
 from balcao.scratch import materialize
 from balcao.sources.warehouse import Warehouse
 
@@ -95,7 +95,7 @@ def price_anomaly_scores(
     The band is the median ratio to our price and the median distance from it. Unlike the fixed
     suspect limit, it also catches quotes that are far too high.
     """
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
     group = null_as_value("categoria").alias("grupo")
     quotes = materialize(_ratios(tables).select("*", group))
     bands = warehouse[PRICE_BANDS].replace(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from balcao.functions.dates import in_period
 from balcao.functions.money import fraction
 from balcao.models.assessment import held_out_week, publish_predictions
-from balcao.plans.tables import Source, Tables
+from balcao.plans.tables import Source, open_job
 from balcao.policy import Period
 from balcao.scratch import materialize
 from balcao.sources.warehouse import Warehouse
@@ -111,7 +111,7 @@ def repurchase_propensity(
 
     The quality on the period itself goes to `metrics.recompra`.
     """
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
     period = period or held_out_week(tables.policy)
     scores = score_customers(tables.sale_lines, tables.customers, period)
     return publish_predictions(warehouse, "recompra", scores, score_quality)

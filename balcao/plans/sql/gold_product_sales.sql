@@ -1,12 +1,11 @@
 WITH sold AS (
     SELECT id_produto, nome_produto, categoria, marca, faixa_preco, produto_cadastrado,
         count(*) AS total_vendas, sum(quantidade)::BIGINT AS itens_vendidos,
-        sum(receita)::DECIMAL(18, 2) AS receita
-    FROM labelled_sales GROUP BY ALL
+        sum(s.receita)::DECIMAL(18, 2) AS receita,
+        ((sum(s.receita) * 1000)::BIGINT // count(*) * 0.001)::DECIMAL(18, 2) AS ticket_medio
+    FROM labelled_sales s GROUP BY ALL
 ), ranked AS (
-    SELECT *, ((receita * 1000)::BIGINT // total_vendas * 0.001)::DECIMAL(18, 2) AS ticket_medio,
-        rank() OVER (ORDER BY -receita, id_produto)::INT AS ranking_receita
-    FROM sold
+    SELECT *, rank() OVER (ORDER BY -receita, id_produto)::INT AS ranking_receita FROM sold
 )
 SELECT *, count(*) OVER (PARTITION BY categoria ORDER BY ranking_receita)::INT AS ranking_na_categoria
 FROM ranked

@@ -222,3 +222,16 @@ class Tables:
 
 # What reports and jobs accept as their input: a folder of exports, a warehouse, or open tables.
 Source = str | os.PathLike | Warehouse | Tables
+
+
+def open_job(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None
+) -> tuple[Tables, Warehouse]:
+    """The tables that a job reads, and the warehouse that it writes to.
+
+    Unless one is given, that is the source if the source is a warehouse. Otherwise the job is a
+    trial, and works in a new warehouse that lasts as long as the application.
+    """
+    if warehouse is None:
+        warehouse = source if isinstance(source, Warehouse) else Warehouse.scratch(spark)
+    return Tables.of(spark, source), warehouse

@@ -10,7 +10,7 @@ from balcao.operators.expectations import all_hold, valid
 from balcao.operators.frames import union_all
 from balcao.operators.joins import lookup
 from balcao.plans.rules import SALE_RULES
-from balcao.plans.tables import Source, Tables
+from balcao.plans.tables import Source, open_job
 from balcao.scratch import with_known_size
 from balcao.sources.warehouse import Warehouse
 
@@ -45,7 +45,7 @@ def quality_alerts(
     Unregistered sales alert on reaching the tolerance; suspect quotes alert whenever their rate is
     above that of the previous day with quotes.
     """
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
     unregistered = _daily_rates(
         tables.sales, "produto_cadastrado", F.col("data"), ~F.col("produto_cadastrado")
     )
@@ -99,7 +99,7 @@ def delivery_freshness(
     The verdicts in `metrics.frescor` carry the newest sale time, so only the first call has to
     read the sales export.
     """
-    tables, warehouse = Tables.of(spark, source), warehouse or Warehouse.scratch(spark)
+    tables, warehouse = open_job(spark, source, warehouse)
     verdicts, deliveries = warehouse[FRESHNESS], tables.raw("vendas_lotes")
     judged_until = verdicts.current() and verdicts.read().agg(F.max("ingerido_em")).first()[0]
     if judged_until:
