@@ -1,14 +1,13 @@
 """The date, hour and channel table, kept current as new, late and corrected sales arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.functions.dates import hour_start
+from balcao.functions.money import or_zero
 from balcao.incremental.deliveries import in_increments
 from balcao.incremental.following import Follower
 from balcao.incremental.sales import LIVE_SALES, merge_sales, start_live_sales
-from balcao.operators.changes import replacing
-from balcao.operators.joins import lookup
+from balcao.operators.changes import add_to_totals, net_change
 from balcao.operators.schemas import conform
 from balcao.plans import gold, silver
 from balcao.plans.declarations import TIME_CHANNEL
@@ -18,15 +17,26 @@ from balcao.sources.warehouse import Warehouse
 
 LIVE_TIME_CHANNEL = "live.vendas_temporais"
 
+# A visit is what one customer bought in one row of the table.
+_VISIT = [*TIME_CHANNEL.key, "id_cliente"]
 
-def _hour_of_row() -> Column:
-    return F.timestamp_add("HOUR", "hora", F.col("data").cast("timestamp_ntz"))
+
+def _recount(sales: DataFrame, visits: DataFrame) -> DataFrame:
+    """The `count` of sales that each of the visits has now, if it has any.
+
+    The scan skips all sales before the first visit. If the visits are few enough to broadcast,
+    Spark also moves the semi join below the aggregation, so no other sale is shuffled.
+    """
+    first_day = visits.agg(F.min("data").cast("timestamp_ntz")).scalar()
+    recent = sales.where(F.col("data_venda") >= first_day).withColumns(silver.calendar_columns())
+    return recent.groupBy(_VISIT).count().join(visits, _VISIT, "left_semi")
 
 
 class LiveTimeChannel(Follower):
-    """Recomputes only the hours that a changed sale has left or entered.
+    """Moves only the rows that a changed sale has left or entered.
 
-    Distinct buyers cannot be adjusted by differences, so those hours are counted afresh.
+    The sums move by the change set alone. Distinct buyers move when a visit gains its first sale
+    or loses its last, which takes a count of the changed visits' sales.
     """
 
     key = TIME_CHANNEL.key
@@ -40,13 +50,23 @@ class LiveTimeChannel(Follower):
         return conform(hours, TIME_CHANNEL.schema)
 
     def adjust(self, changes: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        hour = hour_start("data_venda").alias("hour")
-        touched = materialize(changes.select(hour).distinct())
-        # This filter reaches the scan, which then skips all sales before the first touched hour.
-        recent = rows.where(F.col("data_venda") >= touched.agg(F.min("hour")).scalar())
-        sales = lookup(recent.select("*", hour), touched, "hour", "inner", spread_by=["id_venda"])
-        outdated = stored.join(touched, _hour_of_row() == F.col("hour"), "left_semi")
-        return replacing(outdated, self.build(sales))
+        summed = {"total_vendas": F.lit(1), "itens_vendidos": "quantidade", "receita": "receita"}
+        visits = materialize(
+            changes.withColumns(silver.calendar_columns())
+            .groupBy(_VISIT)
+            .agg(*(net_change(value).alias(name) for name, value in summed.items()))
+        )
+        sales_now = or_zero("count")
+        sales_before = sales_now - F.col("total_vendas")
+        buyers_gained = F.count_if(sales_now > 0) - F.count_if(sales_before > 0)
+        weekday = silver.weekday_columns("data")
+        deltas = (
+            visits.join(_recount(rows, visits.where("total_vendas <> 0")), _VISIT, "left")
+            .groupBy(*self.key)
+            .agg(buyers_gained.alias("clientes_unicos"), *(F.sum(n).alias(n) for n in summed))
+            .withColumns(weekday)
+        )
+        return add_to_totals(stored, deltas, [*self.key, *weekday], count="total_vendas")
 
 
 def incremental_time_channel_refresh(

@@ -2,15 +2,14 @@
 
 A change set has the table's columns and `_sinal`: -1 on the version of a row that is withdrawn,
 +1 on the version that takes its place. An insert has only the second and a delete only the first.
-Summing a measure times the sign gives the measure's change.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balcao.functions.columns import as_rows
+from balcao.functions.columns import ColumnOrName, as_rows, column
 from balcao.functions.money import or_zero
 from balcao.operators.dedupe import keep_greatest
 from balcao.operators.joins import join_on_key
@@ -20,6 +19,11 @@ SIGN = "_sinal"
 OLD = "_old"
 
 
+def net_change(value: ColumnOrName) -> Column:
+    """Aggregate over a change set: how far it moves the table's sum of `value`."""
+    return F.sum(F.col(SIGN) * column(value))
+
+
 def replacing(old: DataFrame, new: DataFrame) -> DataFrame:
     """The change set that withdraws the `old` rows and enters the `new` ones."""
     return old.withColumn(SIGN, F.lit(-1)).unionByName(new.withColumn(SIGN, F.lit(1)))

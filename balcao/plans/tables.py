@@ -182,15 +182,18 @@ class Tables:
         """`sale_lines` as published to readers, where a period filter skips other dates."""
         return self.sale_lines
 
+    def _with_product(self, lines: DataFrame) -> DataFrame:
+        """Add the product's attributes and, unless the lines have them, the flags, in one join."""
+        if self.stored("silver.vendas") is not None:
+            return gold.with_product(lines, self.catalogue, self.sale_profile)
+        return gold.label_unregistered(
+            silver.flag_sales(lines, self.catalogue, gold.PRODUCT_ATTRIBUTES, self.sale_profile)
+        )
+
     @_stored_in("gold.vendas_detalhadas")
     def sales_with_product(self) -> DataFrame:
         """Each sale with its flags and its product's attributes."""
-        if self.stored("silver.vendas") is not None:
-            return gold.with_product(self.sales, self.catalogue)
-        flagged = silver.flag_sales(
-            self.sale_lines, self.catalogue, gold.PRODUCT_ATTRIBUTES, self.sale_profile
-        )
-        return gold.label_unregistered(flagged)
+        return self._with_product(self.sale_lines)
 
     @_stored_in("gold.vendas_detalhadas")
     def sales_with_customer(self) -> DataFrame:
@@ -200,7 +203,7 @@ class Tables:
     @_stored_in("gold.vendas_detalhadas")
     def sales_wide(self) -> DataFrame:
         """Each sale with its flags, product, customer and segment."""
-        return gold.with_customer(self.sales_with_product, self.customer_totals, self.sale_profile)
+        return self._with_product(self.sales_with_customer)
 
     @_stored_in("gold.precos_competitividade")
     def price_comparison(self) -> DataFrame:

@@ -157,8 +157,9 @@ class Table:
         rows = version.layout.read(self.spark, folders, version.schema)
         if not version.change_sets:
             return rows
-        changes = self._read_changes(version.change_sets, version)
-        latest = keep_greatest(changes, version.key, [_SEQUENCE, SIGN])
+        latest = changes = self._read_changes(version.change_sets, version)
+        if len(version.change_sets) > 1:
+            latest = keep_greatest(changes, version.key, [_SEQUENCE, SIGN])
         entered = latest.where(F.col(SIGN) == 1).drop(SIGN, _SEQUENCE)
         untouched = join_on_key(rows, changes.select(*version.key), version.key, "left_anti")
         return untouched.select(*version.schema.names).unionByName(entered)

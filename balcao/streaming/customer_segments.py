@@ -1,16 +1,16 @@
 """Each customer's revenue and segment, kept current as sales and corrections stream in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.labels import first_that_holds, position_in
+from balcao.functions.money import amount
 from balcao.incremental.following import Follower
 from balcao.incremental.sales import LIVE_SALES
-from balcao.operators.changes import replacing
-from balcao.operators.joins import lookup
+from balcao.operators.changes import SIGN, net_change, remember, restate
 from balcao.plans import gold
 from balcao.plans.tables import Tables
-from balcao.scratch import with_known_size
+from balcao.scratch import materialize, with_known_size
 from balcao.sources.warehouse import Warehouse
 from balcao.streaming.landing import Landing
 from balcao.streaming.merges import follow_sale_deliveries
@@ -19,25 +19,49 @@ from balcao.vocabulary import SEGMENTS
 LIVE_SEGMENTS = "live.clientes_segmentacao"
 
 
-def _with_movement(totals: DataFrame) -> DataFrame:
-    now, at_start = (position_in(f"segmento_{which}", SEGMENTS) for which in ("cliente", "inicial"))
-    movement = first_that_holds([(now < at_start, "SUBIU"), (now > at_start, "DESCEU")], "IGUAL")
-    return totals.select(
-        "id_cliente",
-        "total_compras",
-        "receita",
-        "ultima_compra",
-        "segmento_inicial",
-        "segmento_cliente",
-        movement.alias("movimento"),
+def _movement() -> Column:
+    now = position_in("segmento_cliente", SEGMENTS)
+    at_start = position_in("segmento_inicial", SEGMENTS)
+    return first_that_holds([(now < at_start, "SUBIU"), (now > at_start, "DESCEU")], "IGUAL")
+
+
+def _add_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The customers whom the changed sales touch, with their totals moved.
+
+    `lost_latest` marks those whose `ultima_compra` may be the time of a withdrawn sale.
+    """
+    deltas = changes.groupBy("id_cliente").agg(
+        net_change(F.lit(1)).alias("sales"),
+        net_change("receita").alias("revenue"),
+        F.max("data_venda").alias("newest"),
+        F.max(F.when(F.col(SIGN) < 0, F.col("data_venda"))).alias("newest_withdrawn"),
+    )
+    latest = F.greatest("ultima_compra", "newest")
+    return customers.join(deltas, "id_cliente").withColumns(
+        {
+            "total_compras": F.col("total_compras") + F.col("sales"),
+            "receita": amount(F.col("receita") + F.col("revenue")),
+            "ultima_compra": latest,
+            "lost_latest": latest.eqNullSafe(F.col("newest_withdrawn")),
+        }
     )
 
 
-class LiveSegments(Follower):
-    """Totals again only the customers who gained or lost a sale.
+def _find_lost_latest(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Look up the latest purchase again for the customers marked `lost_latest`.
 
-    A correction can take away a customer's latest purchase, which differences cannot undo.
+    If they are few enough to broadcast, Spark moves the semi join below the aggregation, so no
+    other customer's sales are shuffled.
     """
+    marked = with_known_size(customers.where("lost_latest").select("id_cliente"))
+    latest = sales.groupBy("id_cliente").agg(F.max("data_venda").alias("found"))
+    found = latest.join(marked, "id_cliente", "left_semi")
+    time = F.when(F.col("lost_latest"), F.col("found")).otherwise(F.col("ultima_compra"))
+    return customers.join(found, "id_cliente", "left").withColumn("ultima_compra", time)
+
+
+class LiveSegments(Follower):
+    """Moves only the customers who gained or lost a sale."""
 
     key = ("id_cliente",)
     comment = "Every customer's current revenue and segment, beside the segment they started in."
@@ -49,15 +73,23 @@ class LiveSegments(Follower):
     def build(self, rows: DataFrame) -> DataFrame:
         customers = self.tables.customers.select("id_cliente")
         totals = gold.customer_totals(rows, customers, self.tables.policy)
-        return _with_movement(totals.withColumn("segmento_inicial", F.col("segmento_cliente")))
+        return totals.withColumn("segmento_inicial", F.col("segmento_cliente")).select(
+            "id_cliente",
+            "total_compras",
+            "receita",
+            "ultima_compra",
+            "segmento_inicial",
+            "segmento_cliente",
+            _movement().alias("movimento"),
+        )
 
     def adjust(self, changes: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        touched = with_known_size(changes.select("id_cliente").distinct())
-        sales = lookup(rows, touched, "id_cliente", "left_semi", spread_by=["id_venda"])
-        outdated = stored.join(touched, "id_cliente", "left_semi")
-        customers = outdated.select("id_cliente", "segmento_inicial")
-        totals = gold.customer_totals(sales, customers, self.tables.policy)
-        return replacing(outdated, _with_movement(totals))
+        touched = materialize(_add_changes(remember(stored), changes))
+        return restate(
+            _find_lost_latest(touched, rows)
+            .withColumn("segmento_cliente", gold.segment(self.tables.policy.segments))
+            .withColumn("movimento", _movement())
+        )
 
 
 def follow_customer_segments(warehouse: Warehouse, landing: Landing, tables: Tables) -> DataFrame:

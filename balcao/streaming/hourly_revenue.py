@@ -1,12 +1,12 @@
 """Live hourly revenue by channel and category, from a sales stream with repeated and late rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.dates import hour_start
-from balcao.functions.money import total
+from balcao.functions.money import amount
 from balcao.incremental.following import Follower
-from balcao.operators.changes import SIGN, add_to_totals
+from balcao.operators.changes import SIGN, add_to_totals, net_change
 from balcao.plans import gold, silver
 from balcao.plans.tables import Tables
 from balcao.sources.warehouse import Warehouse
@@ -27,22 +27,22 @@ class HourlyRevenue(Follower):
         super().__init__(warehouse[STREAMED_SALES], warehouse[HOURLY_REVENUE])
         self.catalogue = catalogue
 
-    def _sums(self, sales: DataFrame, sign: Column) -> DataFrame:
+    def _deltas(self, changes: DataFrame) -> DataFrame:
         return (
-            gold.with_product(sales, self.catalogue)
+            gold.with_product(changes, self.catalogue)
             .groupBy(hour_start("data_venda").alias("inicio_hora"), "canal_venda", "categoria")
             .agg(
-                F.sum(sign).alias("vendas"),
-                F.sum(sign * F.col("quantidade")).alias("itens_vendidos"),
-                total(sign * silver.revenue()).alias("receita"),
+                net_change(F.lit(1)).alias("vendas"),
+                net_change("quantidade").alias("itens_vendidos"),
+                amount(net_change(silver.revenue())).alias("receita"),
             )
         )
 
     def build(self, rows: DataFrame) -> DataFrame:
-        return self._sums(rows, F.lit(1))
+        return self._deltas(rows.withColumn(SIGN, F.lit(1)))
 
     def adjust(self, changes: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        return add_to_totals(stored, self._sums(changes, F.col(SIGN)), self.key, count="vendas")
+        return add_to_totals(stored, self._deltas(changes), self.key, count="vendas")
 
 
 def follow_hourly_revenue(warehouse: Warehouse, landing: Landing, tables: Tables) -> DataFrame:
