@@ -49,13 +49,13 @@ def answer(spark: SparkSession, tables: Tables, question: Question) -> DataFrame
         return declined(spark, "data impossível", which_date)
 
     if problems := question.picks(wording.PROBLEMS):
-        return topics.about_quality(tables, problems[0])
+        return topics.about_quality(spark, tables, problems[0])
     if conditions := question.picks(wording.PRICE_SUBJECTS):
         if conditions == [ABOVE_MARKET] and question.says(wording.WHICH_CATEGORIES):
             return topics.about_dearer_categories(spark, tables)
         return topics.about_prices(tables, question, conditions[0])
     if question.says(wording.QUALITY):
-        return topics.about_quality(tables, None)
+        return topics.about_quality(spark, tables, None)
     if question.says(wording.SALES):
         return topics.about_sales(tables, question, period)
     return declined(spark, "assunto desconhecido", _KNOWN_TOPICS)

@@ -21,6 +21,7 @@ from balcao.plans.declarations import (
 from balcao.plans.gold import by_revenue
 from balcao.plans.tables import Tables
 from balcao.policy import Period
+from balcao.quality.reconciliation import quality_revenue_impact
 from balcao.questions import wording
 from balcao.questions.sentences import answered, fact, figure
 from balcao.questions.wording import Question
@@ -170,16 +171,17 @@ def about_prices(tables: Tables, question: Question, condition: str) -> DataFram
     )
 
 
-def about_quality(tables: Tables, problem: str | None) -> DataFrame:
+def about_quality(spark: SparkSession, tables: Tables, problem: str | None) -> DataFrame:
     """Quote the scoreboard, or one problem on it, so that no rule is counted in a second way."""
-    board = tables.scoreboard
+    board = quality_revenue_impact(spark, tables)
     if problem:
         # A name may go on with a threshold, which the policy fills in.
         board = board.where(F.col("regra").startswith(problem.partition("{")[0]))
     return answered(
-        board.withColumn("posicao", place([F.desc("linhas_afetadas"), "regra"])),
+        board.withColumn("posicao", place(["ordem"])),
         [SCOREBOARD.name],
         "regra",
         fact("{} casos", brazilian("linhas_afetadas", 0)),
         fact("{}, que continuam na receita total", in_reais("receita_afetada")),
+        fact("{}% dela", brazilian("pct_da_receita", 2)),
     )

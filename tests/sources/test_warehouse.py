@@ -57,6 +57,8 @@ def test_of_two_writers_the_second_is_refused(table, stock):
 def test_environments_do_not_see_each_other(spark, warehouse, table, stock):
     table.replace(stock(a=1))
     assert Warehouse(spark, warehouse.root, "prod")[table.name].current() is None
+    with pytest.raises(ValueError, match="plain name"):
+        Warehouse(spark, warehouse.root, "prod/../dev")
 
 
 @pytest.mark.parametrize("name", ["stock", "live.a.b", "live/../x.y"])

@@ -81,6 +81,22 @@ class _Dice(random.Random):
         )
 
 
+def _extremes():
+    """Valid rows with ids, times and prices at the edge of what their types allow."""
+    edges = [
+        ("", "0001-01-01 00:00:00", 0.01),
+        ("'\"\\\0", "1582-10-10 12:00:00", 99999999.99),
+        ("😀", "9999-12-31 23:59:59.999999", 5.0),
+        ("\uffff", "1969-12-31 23:59:59.5", 5.0),
+    ]
+    return {
+        "vendas": [sale(key, time, key, key, units=10**5, price=n) for key, time, n in edges],
+        "produtos": [product(key, 600 * "Zeta ", key, key, n, time) for key, time, n in edges],
+        "clientes": [customer(key, key, joined=time) for key, time, _ in edges],
+        "preco_competidores": [quote(key, key, 0.01, time) for key, time, _ in edges],
+    }
+
+
 def awkward_shop(seed=1):
     """The rows of each export."""
     dice = _Dice(seed)
@@ -90,7 +106,7 @@ def awkward_shop(seed=1):
             rows = dice.spoil([dice.sale(ids=700, days=31 + load) for _ in range(20)])
             sale_files += delivered(load, *rows, file=f"{load}{part}")
         product_files += delivered(load, *dice.spoil([dice.product(ids=60) for _ in range(15)]))
-    return {
+    shop = {
         "vendas": dice.spoil([dice.sale(ids=500, days=30) for _ in range(900)]),
         "produtos": dice.spoil([dice.product(ids=55) for _ in range(110)]),
         "clientes": dice.spoil([dice.customer() for _ in range(130)]),
@@ -98,6 +114,7 @@ def awkward_shop(seed=1):
         "vendas_lotes": sale_files + delivered(5, sale("v1")) + delivered(6, sale("v2", units=0)),
         "produtos_lotes": product_files,
     }
+    return {export: rows + _extremes().get(export, []) for export, rows in shop.items()}
 
 
 def unusable_shop():

@@ -89,6 +89,7 @@ def test_compacting_a_table_leaves_its_old_folder_unused(balcao, warehouse, expo
         "report revenue_by_hour --source s --period 2026-01-02 2026-01-01",
         "check --warehouse w --policy missing.toml",
         "check --warehouse w --environment ../prod",
+        "check --warehouse w --conf spark.master",
     ],
 )
 def test_a_mistaken_command_line_ends_before_spark_starts(line):

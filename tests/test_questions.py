@@ -65,7 +65,7 @@ ANSWERS = {
     "Que categorias estão acima do mercado?": ["Ótica: 25,00% acima do mercado; 1 produtos"],
     "Que preços suspeitos devemos conferir?": ["Lente / p3: nosso preço de R$ 100,00"],
     "Quantas vendas são de produtos não cadastrados?": [
-        "Venda de produto não cadastrado: 1 casos; R$ 50,00, que continuam na receita total"
+        "Venda de produto não cadastrado: 1 casos; R$ 50,00, que continuam na receita total; 0,17%"
     ],
 }
 REFUSALS = {
