@@ -1,13 +1,23 @@
-"""Runs and their attempts: how a stopped job knows what it has already done."""
+"""Runs and their attempts: what a stopped job has already done, and how a finished one ended."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
+from balcao.operators.checks import FAILED, PASSED
+from balcao.operators.frames import literal_rows
 from balcao.sources.warehouse import Table, Version, Warehouse
 
+RUN_LOG = "metrics.execucoes"
+
+_LOG_COLUMNS = (
+    "execucao string, tentativa int, concluida_em timestamp_ntz, status string, "
+    "testes_falhos array<int>"
+)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -32,3 +42,9 @@ class Run:
         """The table's current version, if some attempt at this run published it."""
         version = table.current()
         return version if version and version.notes.get("run") == self.id else None
+
+    def record_end(self, warehouse: Warehouse, failed_checks: Collection[int]) -> None:
+        """Add a row to the log of finished runs. Any failed check marks the run as failed."""
+        now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+        ending = (self.id, self.attempt, now, FAILED if failed_checks else PASSED, [*failed_checks])
+        warehouse[RUN_LOG].append(literal_rows(warehouse.spark, _LOG_COLUMNS, [ending]))
