@@ -44,8 +44,8 @@ def answer(spark: SparkSession, tables: Tables, question: Question) -> DataFrame
     if question.says(wording.LOOSE_DATE):
         return declined(spark, "data incompleta", which_date)
     try:
-        period = question.period()
-    except ValueError:
+        period = question.period(tables.policy.period)
+    except (OverflowError, ValueError):
         return declined(spark, "data impossível", which_date)
 
     if problems := question.picks(wording.PROBLEMS):

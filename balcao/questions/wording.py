@@ -1,8 +1,8 @@
 """The words that a question may use. Patterns apply to lower-case words without accents."""
 
 import re
-from collections.abc import Iterable, Mapping
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -98,6 +98,11 @@ _VALUES = {
         "Sul": "sul",
     },
 }
+# Without its accent the state of Pará is a preposition, so it counts only after an article.
+_AMBIGUOUS_NAMES = {"para": "[dn]?o para"}
+# Words that make the date after them start or end a period, and by how many days they shift it.
+_STARTS = {r"desde( o)?|a partir d[eo]": 0, r"depois d[eo]|apos( o)?": 1}
+_ENDS = {r"ate( o)?": 0, r"antes d[eo]": -1}
 
 _ACCENTED, _UNACCENTED = "áàâãéêíóôõúüç", "aaaaeeiooouuc"
 _WRITTEN_DATE = r"(\d\d?)/(\d\d?)/(\d{4})"
@@ -126,14 +131,20 @@ class Name(NamedTuple):
 class Question:
     """A question, and the vocabulary found in it."""
 
-    def __init__(self, text: str, names: Iterable[Name] = ()) -> None:
+    def __init__(self, text: str, names: Sequence[Name] = ()) -> None:
         self.text = text
         # What is left of a date without its year stays one word, for LOOSE_DATE to find.
         self._words = plain(re.sub(r"(?<=\d)[/-](?=\d)", "_", re.sub(_WRITTEN_DATE, " ", text)))
-        self._named = [name for name in names if self.says(name.wording)]
-        # A state called Serra do Norte must not also be taken for the region.
-        for name in self._named:
-            self._words = re.sub(rf"\b{name.wording}\b", "_", self._words)
+        # Longest first: Mato Grosso do Sul names neither Mato Grosso nor the region Sul.
+        wordings = sorted(dict.fromkeys(name.wording for name in names), key=len, reverse=True)
+        said = [wording for wording in wordings if self._strike_out(wording)]
+        self._named = [name for name in names if name.wording in said]
+
+    def _strike_out(self, wording: str) -> bool:
+        """Remove a name from the words, so that nothing else matches it. False if it is absent."""
+        pattern = _AMBIGUOUS_NAMES.get(wording, wording)
+        self._words, found = re.subn(rf"\b{pattern}\b", "_", self._words)
+        return found > 0
 
     def says(self, pattern: str) -> bool:
         """Whether whole words of the question match the pattern."""
@@ -162,12 +173,24 @@ class Question:
         """Whether it asks which of the best sellers do something, so that ranking comes first."""
         return self.says(AMONG_THE_FIRST) and self.says(BEST_SELLERS)
 
-    def period(self) -> Period | None:
+    def period(self, covered: Period) -> Period | None:
         """From the first to the last date written as dd/mm/yyyy.
 
+        A single date after a word such as "desde" or "até" reaches to that end of `covered`.
+
         Raises:
-            ValueError: A date is impossible.
+            ValueError: A date is impossible, or the period ends before it starts.
         """
         written = re.findall(_WRITTEN_DATE, self.text)
         days = [date(int(year), int(month), int(day)) for day, month, year in written]
-        return Period(min(days), max(days)) if days else None
+        if len(days) != 1:
+            return Period(min(days), max(days)) if days else None
+        (day,) = days
+        lead_in = plain(re.split(_WRITTEN_DATE, self.text)[0]).removesuffix(" dia")
+        for words_before, shift in _STARTS.items():
+            if re.search(rf"\b({words_before})$", lead_in):
+                return Period(day + timedelta(shift), covered.end)
+        for words_before, shift in _ENDS.items():
+            if re.search(rf"\b({words_before})$", lead_in):
+                return Period(covered.start, day + timedelta(shift))
+        return Period(day, day)

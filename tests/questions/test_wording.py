@@ -1,0 +1,54 @@
+"""The questions in this file are made up for the test."""
+
+from datetime import date
+
+import pytest
+
+from balcao import Period
+from balcao.questions.wording import Name, Question
+
+STATES = [
+    Name("estado", "MT", "mato grosso"),
+    Name("estado", "MS", "mato grosso do sul"),
+    Name("estado", "PA", "para"),
+]
+
+
+@pytest.mark.parametrize(
+    ("text", "choices"),
+    [
+        ("Quanto vendemos no Mato Grosso do Sul?", {"estado": ["MS"]}),
+        ("Quanto vendemos no MATO GROSSO e no Pará?", {"estado": ["MT", "PA"]}),
+        ("Quanto vendemos para clientes do Sul?", {"regiao": ["Sul"]}),
+        ("Quanto vendemos no fim de semana?", {"dia_semana": ["Domingo", "Sábado"]}),
+        ("Qual é a segunda maior categoria?", {}),
+    ],
+)
+def test_a_word_filters_on_one_thing_at_most(text, choices):
+    assert Question(text, STATES).choices == choices
+
+
+def test_every_spelling_of_a_name_is_chosen():
+    names = [Name("categoria", "Ótica", "otica"), Name("categoria", "ótica ", "otica")]
+    assert Question("Receita de Ótica", names).choices == {"categoria": ["Ótica", "ótica "]}
+
+
+@pytest.mark.parametrize(
+    ("text", "first", "last"),
+    [
+        ("Vendas em 10/3/2026", 10, 10),
+        ("Vendas de 05/03/2026 até 10/03/2026", 5, 10),
+        ("Vendas desde 10/03/2026 até agora", 10, 31),
+        ("Vendas depois do dia 10/03/2026", 11, 31),
+        ("Vendas até o dia 10/03/2026", 1, 10),
+        ("Vendas antes de 10/03/2026", 1, 9),
+    ],
+)
+def test_dates_give_a_period_that_may_reach_an_end_of_the_data(text, first, last):
+    march = Period(date(2026, 3, 1), date(2026, 3, 31))
+    assert Question(text).period(march) == Period(date(2026, 3, first), date(2026, 3, last))
+
+
+def test_the_length_of_a_ranking_is_not_taken_from_a_date():
+    assert Question("Em 05/03/2026, quais foram os 3 melhores produtos?").count == 3
+    assert Question("Em 05/03/2026, quais foram os melhores produtos?").count == 10
