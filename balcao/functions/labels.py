@@ -11,11 +11,10 @@ from balcao.functions.columns import ColumnOrName, column
 
 def first_that_holds(cases: Iterable[tuple[Column, str]], default: Column | str) -> Column:
     """The label of the first case whose condition is true."""
-    first, *others = cases
-    label = F.when(*first)
-    for case in others:
-        label = label.when(*case)
-    return label.otherwise(default)
+    chosen = F.lit(default)
+    for condition, label in reversed(list(cases)):
+        chosen = F.when(condition, label).otherwise(chosen)
+    return chosen
 
 
 def tier(

@@ -3,30 +3,19 @@
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.operators.frames import literal_rows
+from balcao.functions.labels import tier
+from balcao.functions.money import amount
 from balcao.operators.quantiles import percentiles
 from balcao.operators.ranking import Ordered
+from balcao.plans import gold
 from balcao.plans.tables import Source, Tables
 from balcao.scratch import materialize_summary
 from balcao.vocabulary import SEGMENTS, TOTAL
 
-_REFIT_COLUMNS = (
-    "segmento string, centro decimal(18,2), clientes bigint, receita_minima decimal(18,2), "
-    "receita_maxima decimal(18,2), rodadas int"
-)
-
-
-class _Cluster(NamedTuple):
-    centre: Decimal
-    members: int
-    lowest: Decimal
-    highest: Decimal
-
 
 def customer_revenue_quantiles(
     spark: SparkSession, source: Source, points: Sequence[int] = (10, 25, 50, 75, 80, 90, 95, 99)
@@ -38,29 +27,28 @@ def customer_revenue_quantiles(
 
 
 def _ladder(buyers: DataFrame) -> DataFrame:
-    """Each distinct `receita`, with the number of buyers who spent `upto` that amount."""
+    """Each distinct `receita`, with the `count` of its buyers and of all who spent `upto` it."""
     amounts = Ordered.by(buyers.groupBy("receita").count(), ["receita"])
-    return materialize_summary(amounts.running_sum("count", "upto").rows.drop("count"))
+    return materialize_summary(amounts.running_sum("count", "upto").rows)
 
 
-def _describe(ladder: DataFrame, runs: Mapping[str, range]) -> dict[str, _Cluster]:
-    """The clusters that take up these runs of positions on the ladder."""
-    positions = [(run[(len(run) - 1) // 2], run[0], run[-1]) for run in runs.values()]
-    upto, revenue = F.col("upto"), F.col("receita")
-    amounts = [F.array(*(F.min(F.when(upto > at, revenue)) for at in three)) for three in positions]
-    (found,) = ladder.groupBy().agg(F.array(*amounts)).first()
-    return {
-        name: _Cluster(centre, len(run), lowest, highest)
-        for (name, run), (centre, lowest, highest) in zip(runs.items(), found, strict=True)
-    }
+def _medians(ladder: DataFrame, segment: Column) -> dict[str, Decimal]:
+    """The lower median of each segment that has members, lowest segment first."""
+    names = SEGMENTS[::-1]
+    sizes = ladder.agg(*(F.sum(F.when(segment == name, F.col("count"))) for name in names)).first()
+    medians, counted = [], 0
+    for name, size in zip(names, sizes, strict=True):
+        if size:
+            counted += size
+            from_the_middle = F.col("upto") >= counted - size // 2
+            medians.append(F.min(F.when(from_the_middle, F.col("receita"))).alias(name))
+    return ladder.agg(*medians).first().asDict() if medians else {}
 
 
-def _cut(ladder: DataFrame, names: Sequence[str], below: Sequence[Column]) -> dict[str, _Cluster]:
-    """Split the ladder into named clusters where each condition ceases to hold; omit empty ones."""
-    upto = F.col("upto")
-    ends = ladder.agg(*(F.max(F.when(holds, upto)) for holds in below), F.max(upto)).first()
-    runs = [range(*bounds) for bounds in pairwise([0, *(end or 0 for end in ends)])]
-    return _describe(ladder, {name: run for name, run in zip(names, runs, strict=True) if run})
+def _nearest(centres: Mapping[str, Decimal]) -> Column:
+    """The segment whose centre, of these ascending ones, is nearest. A tie goes to the lower."""
+    midpoints = {upper: (centres[lower] + centres[upper]) / 2 for lower, upper in pairwise(centres)}
+    return tier("receita", midpoints, default=next(iter(centres)), inclusive=False)
 
 
 def segment_limits_refit(
@@ -78,15 +66,24 @@ def segment_limits_refit(
     """
     tables = Tables.of(spark, source)
     ladder = _ladder(tables.customer_totals.where("total_compras > 0"))
-    revenue, limits = F.col("receita"), tables.policy.segments
-    clusters = _cut(ladder, SEGMENTS[::-1], [revenue < limits.top_tier, revenue < limits.vip])
+    segment = gold.segment(tables.policy.segments)
+    centres = _medians(ladder, segment)
 
-    iterations, settled = 0, not clusters
+    iterations, settled = 0, not centres
     while not settled and iterations < max_iterations:
-        previous = {name: cluster.centre for name, cluster in clusters.items()}
-        nearer_lower = [revenue <= (low + high) / 2 for low, high in pairwise(previous.values())]
-        clusters = _cut(ladder, list(previous), nearer_lower)
-        moves = (abs(clusters[name].centre - old) / old for name, old in previous.items())
-        iterations, settled = iterations + 1, max(moves) <= tolerance
-    rows = [(name, *cluster, iterations) for name, cluster in clusters.items()]
-    return literal_rows(spark, _REFIT_COLUMNS, rows)
+        segment, previous = _nearest(centres), centres
+        centres = _medians(ladder, segment)
+        settled = all(abs(centres[name] - old) <= tolerance * old for name, old in previous.items())
+        iterations += 1
+
+    centre_of = F.map_from_arrays(F.lit(list(SEGMENTS)), F.lit(list(map(centres.get, SEGMENTS))))
+    return (
+        ladder.withColumn("segmento", segment)
+        .groupBy("segmento", amount(centre_of[F.col("segmento")]).alias("centro"))
+        .agg(
+            F.sum("count").alias("clientes"),
+            F.min("receita").alias("receita_minima"),
+            F.max("receita").alias("receita_maxima"),
+            F.lit(iterations).alias("rodadas"),
+        )
+    )
