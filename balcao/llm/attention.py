@@ -1,7 +1,8 @@
 """A small causal self-attention network in NumPy: one layer, one head, and its gradients.
 
-The network predicts the class of the next token from a window of earlier ones. All its weights
-lie in one flat vector, so that tasks can update and average them as a whole.
+The network predicts the class of the next token from a window of earlier ones. With one head, the
+query and key projections only ever act as their product, so they are one matrix. All weights lie
+in one flat vector, which tasks can update and average as a whole.
 """
 
 from collections.abc import Iterator
@@ -42,8 +43,7 @@ class Shape:
         return {
             "embedding": (self.inputs, self.width),
             "position": (self.window, self.width),
-            "query": square,
-            "key": square,
+            "query_key": square,
             "value": square,
             "output": (self.classes, self.width),
             "bias": (self.classes, 1),
@@ -76,8 +76,8 @@ class _Activations(NamedTuple):
     embedded: np.ndarray
     queries: np.ndarray
     keys: np.ndarray
-    values: np.ndarray
     attention: np.ndarray
+    mixed: np.ndarray
     hidden: np.ndarray
 
 
@@ -114,39 +114,38 @@ class Network:
         slope["bias"][:, 0] = d_logits @ np.ones_like(share)
 
         d_embedded = (d_logits.T @ matrix["output"]) * (1 - seen.hidden * seen.hidden)
-        d_mixed = d_embedded.reshape(seen.values.shape)
-        d_scores = (d_mixed @ seen.values.mT) * seen.attention
+        embedded = seen.embedded.reshape(d_embedded.shape)
+        slope["value"][:] = seen.mixed.T @ d_embedded
+        d_mixed = (d_embedded @ matrix["value"].T.copy()).reshape(seen.embedded.shape)
+        d_scores = d_mixed @ seen.keys
+        d_scores *= seen.attention
         d_scores -= self._row_sums(d_scores) * seen.attention
-        projections = {
-            "query": d_scores @ seen.keys,
-            "key": d_scores.mT @ seen.queries,
-            "value": seen.attention.mT @ d_mixed,
-        }
-        for name, d_windows in projections.items():
-            d_projected = d_windows.reshape(d_embedded.shape)
-            slope[name][:] = seen.embedded.T @ d_projected
-            d_embedded += d_projected @ matrix[name].T.copy()
-
-        slope["position"][:] = d_embedded.reshape(seen.values.shape).sum(axis=0)
+        d_queries = (d_scores @ seen.embedded).reshape(embedded.shape)
+        slope["query_key"][:] = embedded.T @ d_queries
+        d_embedded += d_queries @ matrix["query_key"].T.copy()
+        d_windows = d_embedded.reshape(seen.embedded.shape)
+        d_windows += d_scores.mT @ seen.queries
+        d_windows += seen.attention.mT @ d_mixed
+
+        slope["position"][:] = d_windows.sum(axis=0)
         for column, d_column in enumerate(d_embedded.T):
             slope["embedding"][:, column] = np.bincount(inputs.ravel(), d_column, self.shape.inputs)
         return flat
 
     def _attend(self, inputs: np.ndarray) -> _Activations:
-        stacked = self._matrix["embedding"].take(inputs, axis=0)
-        stacked += self._matrix["position"]
-        embedded = stacked.reshape(-1, self.shape.width)
-        queries, keys, values = (
-            (embedded @ self._matrix[name]).reshape(stacked.shape)
-            for name in ("query", "key", "value")
-        )
-        attention = queries @ keys.mT
+        embedded = self._matrix["embedding"].take(inputs, axis=0)
+        embedded += self._matrix["position"]
+        rows = embedded.reshape(-1, self.shape.width)
+        queries = (rows @ self._matrix["query_key"]).reshape(embedded.shape)
+        keys = embedded.mT.copy()
+        attention = queries @ keys
         np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
         attention *= self._causal_mask
         attention /= self._row_sums(attention)
-        hidden = (attention @ values).reshape(embedded.shape)
-        hidden += embedded
-        return _Activations(embedded, queries, keys, values, attention, np.tanh(hidden, out=hidden))
+        mixed = (attention @ embedded).reshape(rows.shape)
+        hidden = mixed @ self._matrix["value"]
+        hidden += rows
+        return _Activations(embedded, queries, keys, attention, mixed, np.tanh(hidden, out=hidden))
 
     def _class_odds(self, hidden: np.ndarray) -> np.ndarray:
         """One column of unnormalised chances per position. `tanh` keeps them within range."""

@@ -91,11 +91,10 @@ WITH RECURSIVE state AS (
 SELECT word, token FROM state WHERE settled ORDER BY start
 """
 
-_CONCATENATE = """
-SELECT sequence, unhex(string_agg(hex, '' ORDER BY position)) AS decoded
-FROM occurrences LEFT JOIN spellings USING (token)
+_SPELL = """
+SELECT sequence, list(spelling ORDER BY position) AS pieces
+FROM occurrences JOIN spellings USING (token)
 GROUP BY sequence
-HAVING count(hex) = count(*)
 """
 
 
@@ -109,7 +108,7 @@ def _shared_tables(rows: DataFrame, ranks: dict[bytes, int]) -> Broadcast:
     ]
     columns = np.array(splits, np.int32).reshape(-1, 3).T
     merges = pa.table(list(columns), names=["token", "following", "merged"])
-    spellings = {"token": pa.array(ranks.values(), pa.int32()), "hex": [*map(bytes.hex, ranks)]}
+    spellings = {"token": pa.array(ranks.values(), pa.int32()), "spelling": [*ranks]}
     return rows.sparkSession.sparkContext.broadcast((ranks, merges, pa.table(spellings)))
 
 
@@ -146,9 +145,11 @@ class _Codec:
             "position": np.arange(len(tokens), dtype=np.int32),
             "token": tokens,
         }
-        found = self._query(_CONCATENATE, "occurrences", occurrences)
-        decoded = found["decoded"].take(pc.index_in(numbers, found["sequence"])).combine_chunks()
-        return pc.if_else(pc.equal(lengths, 0), b"", decoded)
+        found = self._query(_SPELL, "occurrences", occurrences)
+        pieces = found["pieces"].take(pc.index_in(numbers, found["sequence"])).combine_chunks()
+        pieces = pieces.fill_null([])
+        complete = pc.equal(pc.list_value_length(pieces), lengths)
+        return pc.if_else(complete, pc.binary_join(pieces, b""), None)
 
     def _learn(self, words: set[str]) -> None:
         short, long = [], []

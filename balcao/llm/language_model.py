@@ -19,11 +19,10 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from balcao.llm.attention import Adam, Network, Shape, windows
 from balcao.llm.batches import Batches, lists_of, offsets_of, ranges, slices
-from balcao.llm.corpus import whole_text
+from balcao.llm.corpus import version, whole_text
 from balcao.llm.words import TEXT_BYTES_AT_ONCE, Words
 
 _ID = np.dtype("<u2")
@@ -90,15 +89,15 @@ def end_mark(ranks: dict[bytes, int]) -> int:
     return max(ranks.values()) + 1
 
 
-def to_subwords(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """The rows with `subwords` in place of `text`: 16-bit ids, closed by the end mark.
+def to_subwords(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Each document's `doc_id`, `version` and `subwords`: 16-bit ids, closed by the end mark.
 
     A to Z are lower-cased, and each word between ASCII white space is encoded after one space.
     """
     end = end_mark(ranks)
     if end > np.iinfo(_ID).max:
         raise ValueError("the vocabulary must have fewer than 65,536 ids")
-    shared = rows.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     opens_word = _opens_word(ranks)
 
     def encode_partition(batches: Batches) -> Batches:
@@ -118,8 +117,8 @@ def to_subwords(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             subwords = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
             yield batch.drop_columns("text").append_column("subwords", subwords)
 
-    rows = rows.drop("subwords").withColumn("text", whole_text())
-    schema = StructType([*rows.drop("text").schema]).add("subwords", "binary")
+    rows = docs.select("doc_id", version(), whole_text().alias("text"))
+    schema = rows.schema[:2].add("subwords", "binary")
     return rows.mapInArrow(encode_partition, schema)
 
 
@@ -205,7 +204,7 @@ def _improved(model: LanguageModel, encoded: DataFrame, rate: float) -> Language
 def train(
     encoded: DataFrame, ranks: dict[bytes, int], training: Training = Training()
 ) -> LanguageModel:
-    """Learn from every subword of the rows of `to_subwords`, which need a `doc_id`.
+    """Learn from every subword of the rows of `to_subwords`.
 
     The rows are read once per round and once for counting, so they should be stored. The weights
     vary a little with their partitioning. Without rows, all subwords are about equally likely.
@@ -232,6 +231,6 @@ def score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
             scored = scored.append_column("n_subwords", pa.array(lengths, pa.int64()))
             yield scored.append_column("score", pa.array(sums / math.log(10)))
 
-    encoded = encoded.drop("n_subwords", "score")
-    schema = StructType([*encoded.drop("subwords").schema])
-    return encoded.mapInArrow(score_partition, schema.add("n_subwords", "long").add("score", "double"))
+    rows = encoded.select("doc_id", "version", "subwords")
+    schema = rows.schema[:2].add("n_subwords", "long").add("score", "double")
+    return rows.mapInArrow(score_partition, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.llm import bpe, language_model, toxicity, warc
-from balcao.llm.corpus import in_fold, read_table, version
+from balcao.llm.corpus import in_fold, read_table
 from balcao.llm.credentials import STRONG_PARTS, find_secrets
 from balcao.llm.decontamination import flag_contamination
 from balcao.llm.licence_templates import COMMON_NAMES
@@ -63,9 +63,9 @@ def attention_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability by the attention model, beside that by word counts."""
     docs, ranks = read_table(spark, folder, "documents"), load_ranks()
     held_out = in_fold(*_LANGUAGE_MODEL_FOLD)
-    encoded = materialize(language_model.to_subwords(docs.select("doc_id", version(), "text"), ranks))
+    encoded = materialize(language_model.to_subwords(docs, ranks))
     model = language_model.train(encoded.where(~held_out), ranks)
-    scores = language_model.score(encoded.drop("doc_id"), model).dropDuplicates(["version"])
+    scores = language_model.score(encoded, model).drop("doc_id").dropDuplicates(["version"])
     counts = "n_tokens", "n_known", "train_tokens"
     return (
         unigram_scores(docs, ~held_out)
