@@ -15,6 +15,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of all rows, whatever their order. It takes one scan and no shuffle of them."""
+    count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28,0)"))).first()
+    return f"{count}:{digest}"
+
+
 def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:
     """A few rows of metadata as part of the plan.
 

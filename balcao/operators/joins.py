@@ -1,28 +1,57 @@
-"""Joins that hold up when one key owns a large share of the rows."""
+"""Joins that hold up when one key owns a large share of the rows, or one side must not move."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.session import fits_broadcast, shuffle_partitions
 
-# Hot keys are sought in a sample of about this many rows.
-_SAMPLED_ROWS = 200_000
-# No key below this share of the rows counts as hot, so at most 1,000 do. AQE splits what is left.
-_LEAST_HOT_SHARE = 0.001
-# A hot key is dealt into this many pieces per task, since pieces fall on tasks unevenly.
+# A Bloom filter has at most this many cells of 64 bits, which is enough for five million keys.
+FILTER_CELLS = 1 << 20
+
+# Each task counts this many rows in full, and ever fewer of the later ones.
+_COUNTED_IN_FULL = 500
+# A hot key is dealt into pieces of this fraction of a task, since pieces fall on tasks unevenly.
 _PIECES_PER_TASK = 4
 
 
-def hot_keys(rows: DataFrame, key: str, share: float) -> list[object]:
-    """The values of `key`, null included, that hold more than `share` of a sample of the rows."""
-    size = rows.count()
-    if size == 0:
-        return []
-    sampled = min(size, _SAMPLED_ROWS)
-    counts = rows.select(key).sample(sampled / size, seed=0).groupBy(key).count()
-    return [row[key] for row in counts.where(F.col("count") > share * sampled).collect()]
+def hot_keys(rows: DataFrame, key: str, share: float) -> dict[object, float]:
+    """The share of each value of `key`, null included, that holds more than `share` of the rows.
+
+    The shares are estimated in one pass: a task keeps its n-th row with a chance in proportion to
+    1/n, and weighs it accordingly.
+    """
+    number = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    weighed = rows.select(key, F.greatest(number / _COUNTED_IN_FULL, F.lit(1)).alias("_weight"))
+    sampled = weighed.where(F.rand(0) * F.col("_weight") < 1)
+    sizes = sampled.groupBy(key).agg(F.sum("_weight").alias("_rows"))
+    all_rows = sizes.agg(F.sum("_rows")).scalar()
+    shares = sizes.select(key, (F.col("_rows") / all_rows).alias("_share"))
+    return dict(shares.where(F.col("_share") > share).collect())
+
+
+def overfull_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The keys that would overfill a task, and into how many pieces each has to be dealt.
+
+    Pieces follow a key's share, so there are at most eight per task in all.
+    """
+    pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    shares = hot_keys(rows, key, 1 / pieces)
+    return {value: 2 ** math.ceil(math.log2(share * pieces)) for value, share in shares.items()}
+
+
+def _pieces_of(key: str, overfull: Mapping[object, int]) -> Column:
+    """Counts are powers of two, so a few set lookups tell any number of keys apart."""
+    by_count = defaultdict(list)
+    for value, count in overfull.items():
+        by_count[count].append(value)
+    pieces = F.when(F.isnull(key), overfull.get(None, 1))
+    for count, values in by_count.items():
+        pieces = pieces.when(F.col(key).isin(values), count)
+    return pieces.otherwise(1)
 
 
 def lookup(
@@ -34,16 +63,16 @@ def lookup(
     spread_by: Sequence[str],
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many facts to a dimension that has one row per key.
+    """Join many facts to a dimension that has one row, or a few, per key.
 
     A dimension that passes the size check is left for Spark to broadcast. Otherwise both sides are
     shuffled, and the facts of each hot key are dealt into pieces that each get a copy of the key's
-    dimension row. The result is that of a plain join either way: a key that the sample misjudges
+    dimension rows. The result is that of a plain join either way: a key that the sample misjudges
     only makes the tasks less even.
 
     Args:
         facts: The large side, in which keys repeat.
-        dimension: The side with unique keys.
+        dimension: The side in which they do not.
         key: The column that both sides share.
         how: "left", "inner", "left_semi" or "left_anti".
         spread_by: Fact columns that vary within a key. Dealing by their hash, not at random,
@@ -54,28 +83,66 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     profile = facts if profile is None else profile
-    if fits_broadcast(dimension) or fits_broadcast(profile):
-        return facts.join(dimension, key, how)
-
-    pieces = _PIECES_PER_TASK * shuffle_partitions(facts.sparkSession)
-    hot = hot_keys(profile, key, max(1 / pieces, _LEAST_HOT_SHARE))
-    if not hot:
+    small = fits_broadcast(dimension) or fits_broadcast(profile)
+    if small or not (overfull := overfull_keys(profile, key)):
         return facts.join(dimension, key, how)
-    spread = F.when(F.col(key).isin(hot) | F.isnull(key), pieces).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), spread).cast("int"))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    pieces = _pieces_of(key, overfull)
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def likely_among(
+    rows: DataFrame, wanted: DataFrame, key: str, cells: int = FILTER_CELLS
+) -> DataFrame:
+    """The rows whose `key` is among those `wanted`, and a few others, without moving any row.
+
+    The test is a Bloom filter of at most `cells` rows, so it is safe to broadcast however many keys
+    are wanted. Too many only let more of the other rows through.
+    """
+    hashed = F.xxhash64(key)
+    cell = F.pmod(hashed, F.lit(cells))
+    bits = F.lit(0)
+    for shift in (40, 46, 52):
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    bloom = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on a shared key.
 
     The first key column is never null. In the others, null is a value that matches itself.
     """
+    return _join(left, right, key, how, lambda ours, theirs: ours.eqNullSafe(theirs))
+
+
+def join_in_buckets(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """`join_on_key` that leaves a side in place if it is bucketed by the first key column.
+
+    Spark would shuffle on every column that is compared for equality, so the others are compared
+    as a range. That suits keys with few rows per value of the first column.
+    """
+
+    def matches(ours: Column, theirs: Column) -> Column:
+        return F.array(ours).between(F.array(theirs), F.array(theirs))
+
+    return _join(left, right, key, how, matches)
+
+
+def _join(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    how: str,
+    matches: Callable[[Column, Column], Column],
+) -> DataFrame:
     first, *others = key
     if not others:
         return left.join(right, first, how)
     renamed = {name: f"_right_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(renamed[name])) for name in others]
-    condition = [F.col(first) == F.col(renamed[first]), *matches]
+    condition = [F.col(first) == F.col(renamed[first])]
+    condition += [matches(F.col(name), F.col(renamed[name])) for name in others]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.text import WORD_CHARACTERS
-from balcao.operators.joins import lookup
-from balcao.scratch import with_known_size
+from balcao.operators.joins import likely_among, lookup
+from balcao.scratch import materialize, with_known_size
+from balcao.session import fits_broadcast
 
 _PIECE = f"[^{WORD_CHARACTERS}][{WORD_CHARACTERS}]*"
 
@@ -48,4 +49,7 @@ def find_phrases(
         .withColumn(phrase, F.substr(run, F.lit(2)))
         .drop(text, "_pieces", "_widths", "_width", "_start")
     )
+    if not fits_broadcast(vocabulary):
+        # Few runs are phrases, so sifting them spares a shuffle of every text.
+        runs = materialize(likely_among(runs, vocabulary, phrase))
     return lookup(runs, vocabulary, phrase, "left_semi", spread_by=key)

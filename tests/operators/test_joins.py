@@ -3,7 +3,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from balcao.operators.joins import hot_keys, join_on_key, lookup
+from balcao.operators.joins import (
+    hot_keys,
+    join_in_buckets,
+    join_on_key,
+    likely_among,
+    lookup,
+    overfull_keys,
+)
 from tests.support.frames import bag, frame, plan_of
 
 FACTS = 3000
@@ -43,7 +50,32 @@ def test_a_small_dimension_is_broadcast_and_the_facts_stay_where_they_are(spark)
 
 def test_hot_keys_include_null_and_are_none_without_rows(spark):
     assert set(hot_keys(facts(spark), "key", share=0.1)) == {0, None}
-    assert hot_keys(facts(spark).where("id < 0"), "key", share=0.1) == []
+    assert hot_keys(facts(spark).where("id < 0"), "key", share=0.1) == {}
+
+
+def test_pieces_follow_the_share_of_each_key_and_bound_the_copied_rows(spark):
+    many_tasks = spark.newSession()
+    many_tasks.conf.set("spark.sql.shuffle.partitions", "2000")
+    # Key n holds 1 / (n (n + 1)) of the rows.
+    rows = many_tasks.range(400_000).selectExpr("400000 DIV (1 + id * 7919 % 400000) AS key")
+    pieces = overfull_keys(rows, "key")
+    for key in range(1, 30):
+        assert 0.5 <= pieces[key] / (8000 / (key * (key + 1))) <= 3
+    assert sum(pieces.values()) <= 8 * 2000
+
+
+def test_hot_keys_take_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: seen.add(1) or key, "bigint")
+    hot_keys(facts(spark).coalesce(2).select(counted("key").alias("key")), "key", 0.1)
+    assert seen.value == FACTS
+
+
+def test_sifting_keeps_all_wanted_rows_and_few_others_without_moving_any(spark_at_scale):
+    wanted = spark_at_scale.range(0, 5000, 50)
+    sifted = likely_among(spark_at_scale.range(5000), wanted, "id", cells=32)
+    assert bag(wanted) <= bag(sifted) and sifted.count() < 200
+    assert "Exchange" not in plan_of(sifted).partition("Range (0, 5000, step=1,")[0]
 
 
 def test_a_join_that_would_repeat_dimension_rows_is_refused(spark):
@@ -51,8 +83,9 @@ def test_a_join_that_would_repeat_dimension_rows_is_refused(spark):
         lookup(facts(spark), dimension(spark), "key", "full", spread_by=["id"])
 
 
-def test_null_matches_itself_in_the_later_columns_of_a_key(spark):
+@pytest.mark.parametrize("join", [join_on_key, join_in_buckets])
+def test_null_matches_itself_in_the_later_columns_of_a_key(spark, join):
     left = frame(spark, "id int, name string", [(1, None), (1, "a"), (2, None)])
     right = frame(spark, "id int, name string, price int", [(1, None, 10), (2, "a", 20)])
-    joined = join_on_key(left, right, ["id", "name"], "left")
+    joined = join(left, right, ["id", "name"], "left")
     assert bag(joined) == Counter([(1, None, 10), (1, "a", None), (2, None, None)])
