@@ -66,7 +66,6 @@ def _daily(command: ArgumentParser) -> None:
     add("--run-id", help="names the run; give the same id again to resume it")
     add("--strict", action="store_true", help="stop on any invalid row")
     add("--check-first", action="store_true", help="hold back gold tables that fail a check")
-    add("--register", action="store_true", help="expose the tables as SQL views")
     _add_warehouse(command)
 
 
@@ -132,17 +131,17 @@ def _stream(command: ArgumentParser) -> None:
     _add_output(command)
 
 
-def _compact(command: ArgumentParser) -> None:
-    """Rewrite tables that have taken many increments, so that they read faster."""
-    command.add_argument("tables", nargs="+", metavar="LAYER.TABLE")
+def _update(command: ArgumentParser) -> None:
+    """Work the received deliveries, or a new export beneath them, into silver and gold."""
+    command.add_argument("--source", help="folder that holds a new export")
     _add_warehouse(command)
+    _add_output(command)
 
 
-def _unused(command: ArgumentParser) -> None:
-    """List the folders that tables no longer need."""
-    command.add_argument("tables", nargs="+", metavar="LAYER.TABLE")
-    command.add_argument("--keep", type=int, default=3, help="how many versions stay readable")
+def _history(command: ArgumentParser) -> None:
+    """Compare the rule metrics of every run with those of the run before."""
     _add_warehouse(command)
+    _add_output(command)
 
 
 def _parser() -> ArgumentParser:
@@ -159,8 +158,8 @@ def _parser() -> ArgumentParser:
         "job": _job,
         "receive": _receive,
         "stream": _stream,
-        "compact": _compact,
-        "unused": _unused,
+        "update": _update,
+        "history": _history,
     }
     for name, declare in declared.items():
         declare(commands.add_parser(name, help=declare.__doc__, description=declare.__doc__))

@@ -10,22 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balcao.cli import menu
 from balcao.cli.arguments import parse
-from balcao.jobs.daily import DAILY_TABLES, run_daily
+from balcao.incremental.current import apply_deliveries, apply_export, movements, published
+from balcao.jobs.daily import run_daily
 from balcao.jobs.dictionary import data_dictionary
+from balcao.jobs.history import compare_runs
 from balcao.jobs.publishing import ChecksFailedError, check_published, failed_checks
 from balcao.jobs.refresh import InvalidRowsError
 from balcao.plans.declarations import GOLD
 from balcao.plans.tables import Tables
 from balcao.questions.answers import free_text_question_answers
 from balcao.session import build_session
-from balcao.sources.catalog import register
 from balcao.sources.exports import SourceError
 from balcao.sources.warehouse import MissingTableError, Warehouse
 from balcao.streaming.bronze import append_deliveries
 from balcao.streaming.landing import Landing
 
 # The columns by which results state their order, outermost first.
-_ORDERED_BY = ("pergunta", "selecao", "dimensao", "ordem", "posicao", "ranking_receita")
+_ORDERED_BY = ("id_pergunta", "selecao", "dimensao", "ordem", "posicao", "ranking_receita")
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -54,9 +55,8 @@ def _deliver(rows: DataFrame, options: Namespace, *, already_ordered: bool = Fal
 
 
 def _daily(spark: SparkSession, options: Namespace) -> None:
-    warehouse = _warehouse(spark, options)
     failed = run_daily(
-        warehouse,
+        _warehouse(spark, options),
         options.source,
         run_id=options.run_id,
         strict=options.strict,
@@ -64,8 +64,6 @@ def _daily(spark: SparkSession, options: Namespace) -> None:
         states_json=options.states_json,
         policy=options.policy,
     )
-    if options.register:
-        register(warehouse, DAILY_TABLES)
     if failed:
         raise ChecksFailedError(failed)
 
@@ -107,7 +105,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    register(_warehouse(spark, options), (table.name for table in GOLD))
+    """Without a metastore a new session has no views, so they are made again."""
+    warehouse = _warehouse(spark, options)
+    for table in (warehouse[declared.name] for declared in GOLD):
+        if version := table.current():
+            table.expose(version)
     _deliver(spark.sql(options.statement), options, already_ordered=True)
 
 
@@ -115,17 +117,26 @@ def _dictionary(spark: SparkSession, options: Namespace) -> None:
     _deliver(data_dictionary(_warehouse(spark, options)), options, already_ordered=True)
 
 
-def _compact(spark: SparkSession, options: Namespace) -> None:
+def _update(spark: SparkSession, options: Namespace) -> None:
     warehouse = _warehouse(spark, options)
-    for name in options.tables:
-        warehouse[name].compact()
+    before = published(warehouse)
+    if options.source:
+        failed = apply_export(warehouse, options.source, options.policy)
+    else:
+        raw = Tables.from_warehouse(warehouse).raw
+        received = [
+            raw(name) if warehouse[f"bronze.{name}"].current() else None
+            for name in ("vendas_lotes", "produtos_lotes")
+        ]
+        failed = apply_deliveries(warehouse, *received, options.policy)
+    _deliver(movements(before, published(warehouse)), options)
+    if failed:
+        raise ChecksFailedError(failed)
 
 
-def _unused(spark: SparkSession, options: Namespace) -> None:
-    warehouse = _warehouse(spark, options)
-    for name in options.tables:
-        for folder in warehouse[name].unused_folders(options.keep):
-            print(folder)
+def _history(spark: SparkSession, options: Namespace) -> None:
+    runs = compare_runs(_warehouse(spark, options), options.policy)
+    _deliver(runs.orderBy(runs.execucao.desc(), "tabela", "regra"), options, already_ordered=True)
 
 
 _COMMANDS = {
@@ -138,8 +149,8 @@ _COMMANDS = {
     "stream": _stream,
     "sql": _sql,
     "dictionary": _dictionary,
-    "compact": _compact,
-    "unused": _unused,
+    "update": _update,
+    "history": _history,
 }
 
 

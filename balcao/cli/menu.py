@@ -16,8 +16,16 @@ from balcao.models import (
     repurchase,
     segment_limits,
 )
-from balcao.quality import audits, monitoring, reconciliation
-from balcao.reports import commercial, crossings, customers, filters, measures, pricing
+from balcao.quality import audits, freshness, monitoring, reconciliation, restatements
+from balcao.reports import (
+    commercial,
+    crossings,
+    customers,
+    filters,
+    measures,
+    price_history,
+    pricing,
+)
 from balcao.streaming import customer_segments, gate, hourly_revenue, merges, price_position
 
 Query = Callable[..., DataFrame]
@@ -64,12 +72,15 @@ UNFILTERED_REPORTS = _by_name(
     pricing.suspect_price_review,
     pricing.top_sellers_above_market,
     pricing.price_class_without_suspects,
+    price_history.market_price_at_sale_time,
+    price_history.suspect_price_episodes,
     crossings.region_category_revenue,
     crossings.best_sellers_by_dimension,
     crossings.sales_subtotals,
     crossings.segment_price_exposure,
     filters.dashboard_filter_values,
     measures.shared_measures_across_grains,
+    audits.raw_column_profile,
     audits.duplicate_key_audit,
     audits.orphan_references,
     audits.sales_before_creation,
@@ -80,6 +91,7 @@ UNFILTERED_REPORTS = _by_name(
     reconciliation.revenue_reconciliation,
     reconciliation.quality_revenue_impact,
     reconciliation.extended_quality_scoreboard,
+    restatements.revenue_restatement_bridge,
     segment_limits.customer_revenue_quantiles,
     segment_limits.segment_limits_refit,
     prices.competitor_ratio_quantiles,
@@ -105,7 +117,7 @@ JOBS = _by_name(
     screening.expectation_metrics,
     screening.rejected_rows,
     monitoring.quality_alerts,
-    monitoring.delivery_freshness,
+    freshness.delivery_freshness,
     sales.merge_sale_deliveries,
     products.merge_product_deliveries,
     products.product_version_history,

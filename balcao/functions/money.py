@@ -29,8 +29,8 @@ def or_zero(value: ColumnOrName) -> Column:
 
 
 def total(value: ColumnOrName) -> Column:
-    """Aggregate: the sum in cents, null over no rows."""
-    return amount(F.sum(value))
+    """Aggregate: the sum in cents, null over no rows. A missing amount counts as 0."""
+    return amount(F.sum(or_zero(value)))
 
 
 def per(value: ColumnOrName, count: ColumnOrName) -> Column:

@@ -3,43 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.incremental.products import DELIVERY_PRECEDENCE
-from balcao.jobs.refresh import stage_declared
+from balcao.incremental.current import catalogue_tables
+from balcao.incremental.products import DELIVERY_PRECEDENCE, merge_product_deliveries
+from balcao.jobs.refresh import Refresh, stage_declared
 from balcao.operators.changes import SIGN, remember, restate
-from balcao.operators.dedupe import keep_greatest
-from balcao.operators.joins import lookup
+from balcao.operators.joins import likely_among, lookup
 from balcao.plans import silver
-from balcao.plans.declarations import PRODUCTS, SALES
-from balcao.plans.tables import Source, open_job
+from balcao.plans.declarations import GOLD, PRODUCTS, SALES, SILVER
+from balcao.plans.tables import Source, Tables, open_job
+from balcao.scratch import materialize
 from balcao.sources.warehouse import Table, Warehouse
 
 
-def repair_sale_flags(sales: Table, restated: DataFrame) -> DataFrame:
-    """Judge the stored sales of the `restated` products again, and return the change set.
+def redated_products(tables: Tables) -> DataFrame:
+    """The final `data_criacao` of each product that any delivery registered or dated anew.
 
-    Products are never withdrawn, so no other sale can be affected.
+    One that went back to its exported date is among them, since a repair may have run in between.
     """
-    before = sales.require()
-    created = restated.select("id_produto", "data_criacao")
-    early = silver.sold_before_creation()
-    corrected = (
-        lookup(remember(sales.read(before)), created, "id_produto", "inner", spread_by=SALES.key)
-        .where(~F.col("produto_cadastrado") | (F.col("venda_antes_do_cadastro") != early))
-        .withColumns({"produto_cadastrado": F.lit(True), "venda_antes_do_cadastro": early})
+    delivered = silver.product_versions(tables.raw("produtos_lotes"), "ingerido_em")
+    date = F.struct("data_criacao")
+    dates = delivered.groupBy("id_produto").agg(
+        F.max(F.struct(*DELIVERY_PRECEDENCE))["data_criacao"].alias("data_criacao"),
+        (F.min(date) == F.max(date)).alias("steady"),
     )
-    return sales.changes_since(before.number, sales.apply(restate(corrected)))
+    exported = tables.built_on({}).catalogue.select("id_produto", date.alias("exported"))
+    unchanged = F.col("steady") & date.eqNullSafe(F.col("exported"))
+    changed = dates.join(exported, "id_produto", "left").where(~unchanged)
+    return changed.select("id_produto", "data_criacao")
+
+
+def repair_sale_flags(sales: Table, redated: DataFrame) -> DataFrame:
+    """Judge the stored sales of the `redated` products again, and return the change set.
+
+    Products are never withdrawn, so no other sale can be affected, and those are sifted out where
+    they are read.
+    """
+    redated = materialize(redated)
+    affected = materialize(likely_among(sales.read(), redated, "id_produto"))
+    early = silver.sold_before_creation()
+    joined = lookup(affected, redated, "id_produto", "inner", spread_by=SALES.key)
+    wrong = joined.where(~F.col("produto_cadastrado") | (F.col("venda_antes_do_cadastro") != early))
+    flags = {"produto_cadastrado": F.lit(True), "venda_antes_do_cadastro": early}
+    return sales.latest_changes(sales.apply(restate(remember(wrong).withColumns(flags))))
+
+
+def _refresh_dependents(warehouse: Warehouse, tables: Tables) -> None:
+    """Publish the catalogue that the flags now rest on, and the gold tables that show either."""
+    merge_product_deliveries(warehouse.spark, tables, warehouse, increments=1)
+    dependents = [
+        table
+        for table in GOLD
+        if PRODUCTS.name in table.needs
+        and all(warehouse[name].current() for name in (table.name, *table.needs))
+    ]
+    Refresh(warehouse, tables).build_all([*catalogue_tables(warehouse), *dependents])
 
 
 def late_registration_repair(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Update the flags in `silver.vendas` after catalogue deliveries, and list what changed."""
+    """Update the flags in `silver.vendas` after catalogue deliveries, and list what changed.
+
+    In a warehouse that has all silver tables, those that rest on the catalogue follow.
+    """
     tables, warehouse = open_job(spark, source, warehouse)
     sales = warehouse[SALES.name]
     if not sales.current():
         sales.publish(stage_declared(warehouse, SALES, tables.sales))
-    delivered = silver.product_versions(tables.raw("produtos_lotes"), "ingerido_em")
-    changes = repair_sale_flags(sales, keep_greatest(delivered, PRODUCTS.key, DELIVERY_PRECEDENCE))
+    changes = repair_sale_flags(sales, redated_products(tables))
+    if all(warehouse[table.name].current() for table in SILVER):
+        _refresh_dependents(warehouse, tables)
     return changes.groupBy("id_venda", "id_produto", "data_venda", "receita").agg(
         F.min_by("produto_cadastrado", SIGN).alias("cadastrado_original"),
         F.min_by("venda_antes_do_cadastro", SIGN).alias("antes_original"),

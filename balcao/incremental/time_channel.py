@@ -1,72 +1,83 @@
-"""The date, hour and channel table, kept current as new, late and corrected sales arrive."""
+"""The date, hour and channel table, kept current as new, late and corrected sales arrive.
+
+Distinct buyers cannot be moved by the changed sales alone. So a table of visits stands between the
+sales and the hours: a visit is what one customer bought in one hour and channel, and an hour gains
+or loses a buyer exactly when a visit appears or vanishes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.functions.money import or_zero
+from balcao.functions.money import amount
 from balcao.incremental.deliveries import in_increments
-from balcao.incremental.following import Follower
+from balcao.incremental.following import Follower, settle
 from balcao.incremental.sales import LIVE_SALES, merge_sales, start_live_sales
-from balcao.operators.changes import add_to_totals, net_change
+from balcao.operators.changes import add_to_totals, entering, net_change
 from balcao.operators.schemas import conform
-from balcao.plans import gold, silver
+from balcao.plans import silver
 from balcao.plans.declarations import TIME_CHANNEL
 from balcao.plans.tables import Source, open_job
-from balcao.scratch import materialize
+from balcao.sources.layouts import Layout
 from balcao.sources.warehouse import Warehouse
 
+LIVE_VISITS = "live.visitas"
 LIVE_TIME_CHANNEL = "live.vendas_temporais"
 
-# A visit is what one customer bought in one row of the table.
-_VISIT = [*TIME_CHANNEL.key, "id_cliente"]
 
+class Visits(Follower):
+    """Bucketed by visit, so an increment shuffles only its own rows, and no customer is hot."""
 
-def _recount(sales: DataFrame, visits: DataFrame) -> DataFrame:
-    """The `count` of sales that each of the visits has now, if it has any.
+    key = ("visita", *TIME_CHANNEL.key)
+    layout = Layout(bucket_by="visita")
+    comment = "Sales, units and revenue of each customer in each hour and channel."
 
-    The scan skips all sales before the first visit. If the visits are few enough to broadcast,
-    Spark also moves the semi join below the aggregation, so no other sale is shuffled.
-    """
-    first_day = visits.agg(F.min("data").cast("timestamp_ntz")).scalar()
-    recent = sales.where(F.col("data_venda") >= first_day).withColumns(silver.calendar_columns())
-    return recent.groupBy(_VISIT).count().join(visits, _VISIT, "left_semi")
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse[LIVE_SALES], warehouse[LIVE_VISITS])
 
+    def _deltas(self, changes: DataFrame) -> DataFrame:
+        visit = F.concat_ws(" ", *TIME_CHANNEL.key, "id_cliente").alias("visita")
+        return (
+            changes.withColumns(silver.calendar_columns())
+            .groupBy(visit, *TIME_CHANNEL.key)
+            .agg(
+                net_change(F.lit(1)).alias("total_vendas"),
+                net_change("quantidade").alias("itens_vendidos"),
+                amount(net_change("receita")).alias("receita"),
+            )
+        )
 
-class LiveTimeChannel(Follower):
-    """Moves only the rows that a changed sale has left or entered.
+    def build(self, rows: DataFrame) -> DataFrame:
+        return self._deltas(entering(rows))
+
+    def adjust(self, changes: DataFrame) -> DataFrame:
+        return add_to_totals(self.target.read(), self._deltas(changes), self.key, "total_vendas")
 
-    The sums move by the change set alone. Distinct buyers move when a visit gains its first sale
-    or loses its last, which takes a count of the changed visits' sales.
-    """
+
+class LiveTimeChannel(Follower):
+    """Moves only the rows in which a visit has changed."""
 
     key = TIME_CHANNEL.key
     comment = TIME_CHANNEL.comment
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse[LIVE_SALES], warehouse[LIVE_TIME_CHANNEL])
+        super().__init__(warehouse[LIVE_VISITS], warehouse[LIVE_TIME_CHANNEL])
+        self.visits = Visits(warehouse)
+
+    def _deltas(self, changes: DataFrame) -> DataFrame:
+        sums = (net_change(n).alias(n) for n in ("total_vendas", "itens_vendidos", "receita"))
+        hours = changes.groupBy(*self.key).agg(net_change(F.lit(1)).alias("clientes_unicos"), *sums)
+        return conform(hours.withColumns(silver.weekday_columns("data")), TIME_CHANNEL.schema)
 
     def build(self, rows: DataFrame) -> DataFrame:
-        hours = gold.time_channel(rows.withColumns(silver.calendar_columns()))
-        return conform(hours, TIME_CHANNEL.schema)
+        return self._deltas(entering(rows))
 
-    def adjust(self, changes: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        summed = {"total_vendas": F.lit(1), "itens_vendidos": "quantidade", "receita": "receita"}
-        visits = materialize(
-            changes.withColumns(silver.calendar_columns())
-            .groupBy(_VISIT)
-            .agg(*(net_change(value).alias(name) for name, value in summed.items()))
-        )
-        sales_now = or_zero("count")
-        sales_before = sales_now - F.col("total_vendas")
-        buyers_gained = F.count_if(sales_now > 0) - F.count_if(sales_before > 0)
-        weekday = silver.weekday_columns("data")
-        deltas = (
-            visits.join(_recount(rows, visits.where("total_vendas <> 0")), _VISIT, "left")
-            .groupBy(*self.key)
-            .agg(buyers_gained.alias("clientes_unicos"), *(F.sum(n).alias(n) for n in summed))
-            .withColumns(weekday)
-        )
-        return add_to_totals(stored, deltas, [*self.key, *weekday], count="total_vendas")
+    def adjust(self, changes: DataFrame) -> DataFrame:
+        key = [*self.key, *silver.weekday_columns("data")]
+        return add_to_totals(self.target.read(), self._deltas(changes), key, "total_vendas")
+
+    def catch_up(self) -> None:
+        self.visits.catch_up()
+        super().catch_up()
 
 
 def incremental_time_channel_refresh(
@@ -80,4 +91,5 @@ def incremental_time_channel_refresh(
     for increment in in_increments(tables.raw("vendas_lotes"), increments):
         merge_sales(warehouse, increment)
         hours.catch_up()
+    settle(warehouse[LIVE_SALES], hours)
     return hours.target.read()

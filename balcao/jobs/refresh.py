@@ -1,9 +1,9 @@
 """Building the silver and gold tables in dependency order."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import Enum
 from functools import partial
 
@@ -91,13 +91,20 @@ class Refresh:
     hold_gold: bool = False
     run: Run = field(default_factory=Run)
 
-    def build_all(self) -> dict[str, Outcome]:
-        """Build all ten tables, each as soon as the tables it needs are stored."""
-        tables = (*SILVER, *GOLD)
+    def build_all(self, tables: Sequence[Declaration] = (*SILVER, *GOLD)) -> dict[str, Outcome]:
+        """Build the tables, each as soon as those it needs are stored.
+
+        A table must come after its needs. Needs that are not listed are read as they are.
+        """
         builds: dict[str, Future[Outcome]] = {}
 
+        def version_of(name: str) -> Version | None:
+            if name in builds:
+                return builds[name].result().version
+            return self.warehouse[name].require()
+
         def when_ready(table: Declaration) -> Outcome:
-            needs = {need: builds[need].result().version for need in table.needs}
+            needs = {need: version_of(need) for need in table.needs}
             if all(needs.values()):
                 stored = {need: self.warehouse[need].read(built) for need, built in needs.items()}
                 outcome = self.build(table, stored)
@@ -115,6 +122,7 @@ class Refresh:
         """Build one table, unless this run already has. Needs not in `stored` are derived."""
         target = self.warehouse[table.name]
         if version := self.run.written(target):
+            target.expose(version)
             return Outcome(Status.BUILT, version)
         inputs = self.tables.built_on(stored)
         if isinstance(table, SilverDeclaration):
@@ -138,8 +146,16 @@ class Refresh:
         return Outcome(Status.BUILT, self.warehouse[table.name].publish(version), screening)
 
     def _stage_silver(self, table: SilverDeclaration, inputs: Tables) -> tuple[Version, Tally]:
-        rows, meter = expect(table.plan(inputs), table.warnings)
-        return stage_declared(self.warehouse, table, rows, self.run.notes), meter.tally()
+        rows, meter = expect(table.plan(inputs), [*table.warnings, *table.watched.values()])
+        version, tally = stage_declared(self.warehouse, table, rows, self.run.notes), meter.tally()
+        for name, rule in table.watched.items():
+            if count := tally.failures[rule]:
+                log.warning("%s: %d rows break %s; see %s", table.name, count, rule.name, name)
+            if count or self.warehouse[name].current():
+                stored = self.warehouse[table.name].read(version)
+                self.warehouse[name].replace(stored.where(rule.broken))
+        warnings = {rule: tally.failures[rule] for rule in table.warnings}
+        return version, replace(tally, failures=warnings)
 
     def _skip(self, table: Declaration) -> Outcome:
         """A skipped table's source is screened all the same, so one run reports every fault."""

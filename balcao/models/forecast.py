@@ -16,7 +16,7 @@ from balcao.operators.frames import every_date
 from balcao.plans.gold import TIME_CHANNEL_KEY
 from balcao.plans.tables import Source, open_job
 from balcao.policy import Period
-from balcao.scratch import materialize_summary
+from balcao.scratch import materialize
 from balcao.sources.warehouse import Warehouse
 from balcao.vocabulary import CHANNELS
 
@@ -67,7 +67,7 @@ def forecast_hours(
     A day's expected sales are split by the past share of each hour and channel. `vendas_base` is
     the forecast to beat: each channel's mean per hour from `since` on.
     """
-    hours = materialize_summary(hours.select(*TIME_CHANNEL_KEY, "total_vendas"))
+    hours = materialize(hours.select(*TIME_CHANNEL_KEY, "total_vendas"))
     past = hours.where(F.col("data") < period.start)
     ordinary = past.where(~F.date_format("data", "MM-dd").isin(*holidays))
     return (

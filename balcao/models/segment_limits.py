@@ -13,7 +13,7 @@ from balcao.operators.quantiles import percentiles
 from balcao.operators.ranking import Ordered
 from balcao.plans import gold
 from balcao.plans.tables import Source, Tables
-from balcao.scratch import materialize_summary
+from balcao.scratch import materialize
 from balcao.vocabulary import SEGMENTS, TOTAL
 
 
@@ -29,7 +29,7 @@ def customer_revenue_quantiles(
 def _ladder(buyers: DataFrame) -> DataFrame:
     """Each distinct `receita`, with the `count` of its buyers and of all who spent `upto` it."""
     amounts = Ordered.by(buyers.groupBy("receita").count(), ["receita"])
-    return materialize_summary(amounts.running_sum("count", "upto").rows)
+    return materialize(amounts.running_sum("count", "upto").rows)
 
 
 def _medians(ladder: DataFrame, segment: Column) -> dict[str, Decimal]:

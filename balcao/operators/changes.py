@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balcao.functions.columns import ColumnOrName, as_rows, column
+from balcao.functions.columns import ColumnOrName, as_rows
 from balcao.functions.money import or_zero
 from balcao.operators.dedupe import keep_greatest
 from balcao.operators.joins import join_on_key
@@ -21,12 +21,17 @@ OLD = "_old"
 
 def net_change(value: ColumnOrName) -> Column:
     """Aggregate over a change set: how far it moves the table's sum of `value`."""
-    return F.sum(F.col(SIGN) * column(value))
+    return F.sum(F.col(SIGN) * or_zero(value))
+
+
+def entering(rows: DataFrame) -> DataFrame:
+    """The change set that fills an empty table with these rows."""
+    return rows.withColumn(SIGN, F.lit(1))
 
 
 def replacing(old: DataFrame, new: DataFrame) -> DataFrame:
     """The change set that withdraws the `old` rows and enters the `new` ones."""
-    return old.withColumn(SIGN, F.lit(-1)).unionByName(new.withColumn(SIGN, F.lit(1)))
+    return old.withColumn(SIGN, F.lit(-1)).unionByName(entering(new))
 
 
 def remember(stored: DataFrame) -> DataFrame:
@@ -41,6 +46,15 @@ def restate(rows: DataFrame) -> DataFrame:
     return both.where(F.isnotnull("row")).select("row.*", SIGN)
 
 
+def rows_among(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The stored rows that share a value of `column` with those wanted.
+
+    Narrow a table this way before it meets an increment. Spark pushes a semi join down to each scan
+    of the table, so one that is bucketed by the column is never shuffled.
+    """
+    return stored.join(wanted.select(column), column, "left_semi").select(*stored.columns)
+
+
 def newer_versions(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], precedence: Sequence[str]
 ) -> DataFrame:
@@ -56,9 +70,7 @@ def newer_versions(
         precedence: Columns that order the versions of a key, nulls lowest.
     """
     best = keep_greatest(incoming, key, precedence)
-    # A semi join lets a small increment be broadcast over the table, which an outer join cannot.
-    rivals = join_on_key(stored, best.select(*key), key, "left_semi")
-    pairs = join_on_key(best, remember(rivals).select(*key, OLD), key, "left")
+    pairs = _beside_stored(best, stored, key)
     greater = F.struct(*precedence) > F.struct(*(f"{OLD}.{name}" for name in precedence))
     return pairs.where(F.isnull(OLD) | greater)
 
@@ -75,5 +87,10 @@ def add_to_totals(
         for name, kind in stored.dtypes
         if name not in key
     }
-    pairs = join_on_key(deltas, remember(stored).select(*key, OLD), key, "left")
-    return restate(pairs.withColumns(sums)).where(F.col(count) != 0)
+    return restate(_beside_stored(deltas, stored, key).withColumns(sums)).where(F.col(count) != 0)
+
+
+def _beside_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row with the stored row of its key in `OLD`, or null."""
+    rivals = remember(rows_among(stored, rows, key[0]))
+    return join_on_key(rows, rivals.select(*key, OLD), key, "left")

@@ -1,7 +1,7 @@
 """The ten silver and gold tables as they are stored: columns, comments, inputs and layout."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -45,6 +45,11 @@ class Declaration:
     def short_name(self) -> str:
         return self.name.partition(".")[2]
 
+    def derived_by(self, plan: Callable[[Tables], DataFrame]) -> "Declaration":
+        """The same table from rows that are clean already, so that no export is screened for it."""
+        shared = {each.name: getattr(self, each.name) for each in fields(Declaration)}
+        return Declaration(**shared | {"plan": plan})
+
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class SilverDeclaration(Declaration):
@@ -53,11 +58,13 @@ class SilverDeclaration(Declaration):
     Attributes:
         rules: What a raw row must satisfy to be used.
         warnings: What is counted on the finished rows.
+        watched: Further rules on those rows, by the table that lists the rows that break them.
         tested: Gives the raw rows with any further column that `rules` test.
     """
 
     rules: Sequence[Rule]
     warnings: Sequence[Rule] = ()
+    watched: Mapping[str, Rule] = field(default_factory=dict)
     tested: Callable[[Tables], DataFrame]
 
 
@@ -163,6 +170,7 @@ SALES = SilverDeclaration(
     tested=lambda tables: tables.raw("vendas"),
     rules=rules.SALE_RULES,
     warnings=rules.SALE_WARNINGS,
+    watched={"metrics.vendas_sem_receita": rules.REVENUE_FITS},
     schema=documented(
         id_venda=_SALE_ID,
         data_venda=_SALE_TIME,

@@ -18,6 +18,7 @@ from balcao.vocabulary import UNREGISTERED_LABELS
 TIME_CHANNEL_KEY = ("data", "hora", "canal_venda")
 PRODUCT_ATTRIBUTES = tuple(UNREGISTERED_LABELS)
 CUSTOMER_ATTRIBUTES = ("nome_cliente", "estado", "regiao", "segmento_cliente")
+LOWEST, MEAN, HIGHEST = (f"preco_{kind}_concorrentes" for kind in ("minimo", "medio", "maximo"))
 
 
 def by_revenue(*tie_breaks: str) -> Order:
@@ -122,25 +123,29 @@ def price_class(own: str, lowest: str, mean: str, highest: str) -> Column:
     return first_that_holds(cases, "NA_MEDIA")
 
 
+def market_figures() -> list[Column]:
+    """Aggregates over the quotes in force for one product."""
+    return [
+        F.min("preco_concorrente").alias(LOWEST),
+        mean_price("preco_concorrente").alias(MEAN),
+        F.max("preco_concorrente").alias(HIGHEST),
+        F.count("nome_concorrente").alias("total_concorrentes"),
+    ]
+
+
 def price_comparison(catalogue: DataFrame, quotes: DataFrame, policy: Policy) -> DataFrame:
     """Our price against the market, for every registered product that has a quote."""
-    lowest, mean, highest = (f"preco_{kind}_concorrentes" for kind in ("minimo", "medio", "maximo"))
-    market = quotes.groupBy("id_produto").agg(
-        F.min("preco_concorrente").alias(lowest),
-        mean_price("preco_concorrente").alias(mean),
-        F.max("preco_concorrente").alias(highest),
-        F.count("nome_concorrente").alias("total_concorrentes"),
-        F.max("data_coleta").alias("ultima_coleta"),
-    )
+    latest = F.max("data_coleta").alias("ultima_coleta")
+    market = quotes.groupBy("id_produto").agg(*market_figures(), latest)
     ours = catalogue.selectExpr(
         "id_produto", "nome_produto", "categoria", "marca", "preco_atual AS nosso_preco"
     )
     return ours.join(market, "id_produto").withColumns(
         {
-            "diferenca_pct_vs_media": percent_gap("nosso_preco", mean),
-            "diferenca_pct_vs_minimo": percent_gap("nosso_preco", lowest),
-            "classificacao_preco": price_class("nosso_preco", lowest, mean, highest),
-            "possui_preco_suspeito": is_suspect(lowest, "nosso_preco", policy),
+            "diferenca_pct_vs_media": percent_gap("nosso_preco", MEAN),
+            "diferenca_pct_vs_minimo": percent_gap("nosso_preco", LOWEST),
+            "classificacao_preco": price_class("nosso_preco", LOWEST, MEAN, HIGHEST),
+            "possui_preco_suspeito": is_suspect(LOWEST, "nosso_preco", policy),
         }
     )
 

@@ -27,6 +27,8 @@ SALE_WARNINGS = (
     Rule("produto_cadastrado", "produto_cadastrado", Action.WARN),
     Rule("venda_depois_do_cadastro", "NOT venda_antes_do_cadastro", Action.WARN),
 )
+# A revenue too large to store is null. The sale stays, and is listed apart from the rule metrics.
+REVENUE_FITS = Rule("receita_preenchida", "receita IS NOT NULL", Action.WARN)
 
 PRODUCT_RULES = (
     Rule("id_produto_preenchido", "id_produto IS NOT NULL"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.columns import as_rows
-from balcao.functions.money import amount, or_zero
+from balcao.functions.money import amount, or_zero, total
 from balcao.functions.text import has_honorific
 from balcao.operators.frames import union_all
 from balcao.policy import Policy
@@ -48,7 +48,7 @@ def _sale_problems(sales: DataFrame) -> DataFrame:
         EARLY_SALE: F.col("venda_antes_do_cadastro"),
     }
     problems = [
-        _problem(name, ALERT, F.count_if(flag), F.sum(F.when(flag, F.col("receita"))))
+        _problem(name, ALERT, F.count_if(flag), F.sum(F.when(flag, or_zero("receita"))))
         for name, flag in flags.items()
     ]
     return _score("silver.vendas", sales, *problems)
@@ -104,7 +104,7 @@ def losses_to_registers(
 ) -> DataFrame:
     """Two further rows, for what the customer table and the price table leave out of silver."""
     buyers = sales.groupBy("id_cliente").agg(
-        F.count("*").alias("count"), F.sum("receita").alias("receita")
+        F.count("*").alias("count"), total("receita").alias("receita")
     )
     unknown = buyers.join(customers, "id_cliente", "left_anti")
     unregistered = quotes.groupBy("id_produto").count().join(catalogue, "id_produto", "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.dates import parse_utc, weekday_name
 from balcao.functions.labels import tier
-from balcao.functions.money import amount, to_price
+from balcao.functions.money import AMOUNT, to_price
 from balcao.functions.text import strip_honorific, title_name
 from balcao.operators.dedupe import keep_greatest
 from balcao.operators.expectations import valid
@@ -37,8 +37,8 @@ QUOTE_PRECEDENCE = ("data_coleta", "preco_concorrente")
 
 
 def revenue() -> Column:
-    """What a sale brought in, exact to the cent."""
-    return amount(F.col("quantidade") * F.col("preco_unitario"))
+    """What a sale brought in, to the cent. From 10^16 on it is null, which sums count as 0."""
+    return (F.col("quantidade") * F.col("preco_unitario")).try_cast(AMOUNT)
 
 
 def weekday_columns(day: str) -> dict[str, Column]:
@@ -104,12 +104,17 @@ def product_versions(raw: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def price_tier(price: str, policy: Policy) -> Column:
+    """The tier that a list price belongs to."""
+    limits = {"PREMIUM": policy.premium_above, "MEDIO": policy.medium_above}
+    return tier(price, limits, "BASICO", inclusive=False)
+
+
 def product_descriptions(policy: Policy) -> dict[str, Column]:
     """The trimmed name and the price tier of a product version."""
-    limits = {"PREMIUM": policy.premium_above, "MEDIO": policy.medium_above}
     return {
         "nome_produto": F.trim("nome_recebido"),
-        "faixa_preco": tier("preco_atual", limits, "BASICO", inclusive=False),
+        "faixa_preco": price_tier("preco_atual", policy),
     }
 
 
@@ -119,9 +124,17 @@ def catalogue(raw: DataFrame, policy: Policy) -> DataFrame:
     return products.withColumns(product_descriptions(policy)).drop("nome_recebido")
 
 
-def foreign_brands(products: DataFrame) -> DataFrame:
-    """One row for every time that a product's name cites another catalogue brand."""
-    brands = products.where(F.trim("marca") != "").select(F.lower("marca").alias("marca_citada"))
+def citable_brand() -> Column:
+    """A product's brand as names are searched for it, in `marca_citada`; null if it is blank."""
+    return F.when(F.trim("marca") != "", F.lower("marca")).alias("marca_citada")
+
+
+def foreign_brands(products: DataFrame, brands: DataFrame | None = None) -> DataFrame:
+    """One row for every time that a product's name cites another brand.
+
+    `brands` holds them in `marca_citada`. By default they are those of the products themselves.
+    """
+    brands = products.select(citable_brand()) if brands is None else brands
     names = products.select(
         "id_produto", F.lower("nome_produto").alias("name"), F.lower("marca").alias("own")
     )
@@ -129,9 +142,9 @@ def foreign_brands(products: DataFrame) -> DataFrame:
     return cited.where("marca_citada <> own").select("id_produto", "marca_citada")
 
 
-def flag_products(products: DataFrame) -> DataFrame:
+def flag_products(products: DataFrame, brands: DataFrame | None = None) -> DataFrame:
     """Mark the products whose name cites a brand other than their own."""
-    citations = foreign_brands(products).groupBy("id_produto").count()
+    citations = foreign_brands(products, brands).groupBy("id_produto").count()
     return (
         products.join(citations, "id_produto", "left")
         .withColumn("marca_divergente_do_nome", F.isnotnull("count"))

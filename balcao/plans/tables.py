@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
-from functools import cache, cached_property, wraps
+from functools import cache, cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balcao.operators.frames import fingerprint
 from balcao.operators.schemas import flatten_structs
 from balcao.plans import gold, silver
 from balcao.plans.scoreboard import scoreboard
 from balcao.policy import DEFAULT_POLICY, Policy
 from balcao.scratch import materialize
-from balcao.sources.exports import CONTROL_COLUMNS, read_export
+from balcao.sources.exports import CONTROL_COLUMNS, read_as_sent, read_export
 from balcao.sources.warehouse import Warehouse
 
 
@@ -43,6 +44,8 @@ class Tables:
         raw: Gives an export by name, such as "vendas".
         policy: The business thresholds.
         stored: Gives a silver or gold table by name, or None if it has to be derived.
+        as_sent: Gives an export with whatever columns it came with; by default, as `raw` does.
+        edition: Gives a text that changes whenever an export does; by default, a digest of it.
     """
 
     def __init__(
@@ -50,27 +53,37 @@ class Tables:
         raw: Callable[[str], DataFrame],
         policy: Policy = DEFAULT_POLICY,
         stored: Callable[[str], DataFrame | None] = lambda name: None,
+        *,
+        as_sent: Callable[[str], DataFrame] | None = None,
+        edition: Callable[[str], str] | None = None,
     ) -> None:
         self.raw = cache(raw)
         self.policy = policy
         self.stored = cache(stored)
+        self.as_sent = as_sent or self.raw
+        self.edition = cache(edition or (lambda name: fingerprint(self.raw(name))))
 
     @classmethod
     def from_exports(
         cls, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
     ) -> Tables:
         """Derive everything from a folder of raw exports."""
-        return cls(lambda name: read_export(spark, folder, name), policy)
+        as_sent = partial(read_as_sent, spark, folder)
+        return cls(partial(read_export, spark, folder), policy, as_sent=as_sent)
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> Tables:
         """Read everything from a warehouse, each table in the version first asked for."""
         as_delivered = {stored: name for name, stored in CONTROL_COLUMNS.items()}
-        return cls(
-            lambda name: warehouse[f"bronze.{name}"].read().withColumnsRenamed(as_delivered),
-            policy,
-            lambda name: warehouse[name].read(),
-        )
+        landed = cache(lambda name: warehouse[f"bronze.{name}"].require())
+
+        def raw(name: str) -> DataFrame:
+            return warehouse[f"bronze.{name}"].read(landed(name)).withColumnsRenamed(as_delivered)
+
+        def stored(name: str) -> DataFrame:
+            return warehouse[name].read()
+
+        return cls(raw, policy, stored, edition=lambda name: landed(name).folders[0])
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Tables:

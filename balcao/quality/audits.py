@@ -10,6 +10,7 @@ from balcao.functions.text import listed, null_as_value
 from balcao.operators.dedupe import key_repetition
 from balcao.operators.frames import union_all
 from balcao.operators.joins import lookup
+from balcao.operators.profiles import profile_columns
 from balcao.plans import silver
 from balcao.plans.declarations import SILVER
 from balcao.plans.tables import Source, Tables
@@ -83,6 +84,18 @@ def sales_before_creation(spark: SparkSession, source: Source) -> DataFrame:
     return products.join(sales.where("vendas_antes > 0"), "id_produto")
 
 
+def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Gaps, distinct values, spelling variants and ranges of every column that the exports carry.
+
+    Nothing is cleaned first, so this shows what rules a new export would need.
+    """
+    tables = Tables.of(spark, source)
+    return union_all(
+        profile_columns(tables.as_sent(name)).select(F.lit(name).alias("tabela"), "*")
+        for name in (table.short_name for table in SILVER)
+    )
+
+
 def brand_mismatch_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Every foreign brand that a product's name cites as a whole word."""
     catalogue = Tables.of(spark, source).catalogue

@@ -1,21 +1,14 @@
-"""Signals to alert on: warning rates by day, and whether deliveries still bring new sales."""
+"""Signals to alert on: the rates of two warnings, day by day."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balcao.functions.dates import utc_literal
 from balcao.functions.money import fraction
-from balcao.operators.checks import verdict
-from balcao.operators.expectations import all_hold, valid
 from balcao.operators.frames import union_all
-from balcao.operators.joins import lookup
-from balcao.plans.rules import SALE_RULES
 from balcao.plans.tables import Source, open_job
-from balcao.scratch import with_known_size
 from balcao.sources.warehouse import Warehouse
 
 ALERTS = "metrics.alertas"
-FRESHNESS = "metrics.frescor"
 
 
 def _daily_rates(rows: DataFrame, rule: str, day: Column, failure: Column) -> DataFrame:
@@ -61,51 +54,3 @@ def quality_alerts(
         suspect.withColumn("alerta", _rate_has_grown()),
     ]
     return warehouse[ALERTS].replace(union_all(days), comment="Warning rates by day.").read()
-
-
-def assess_loads(deliveries: DataFrame, known: DataFrame) -> DataFrame:
-    """One row per load: whether it moved the newest sale time on, and how many rows came late.
-
-    `known` holds the sale times, in `data_venda`, seen before these loads. Only valid rows count.
-    """
-    time = F.when(all_hold(SALE_RULES), F.col("data_venda"))
-    times = deliveries.select("ingerido_em", "id_venda", time.alias("data_venda"))
-    newest = F.max("data_venda").alias("ultima_venda")
-    # What is known has no load time, and so comes first.
-    loads = union_all([known.agg(newest), times.groupBy("ingerido_em").agg(newest)])
-    earlier = Window.orderBy("ingerido_em").rowsBetween(Window.unboundedPreceding, -1)
-    marks = with_known_size(loads.withColumn("marca_anterior", F.max("ultima_venda").over(earlier)))
-
-    mark = F.col("marca_anterior")
-    advanced = F.coalesce(F.col("ultima_venda") > mark, F.isnotnull("ultima_venda"))
-    return (
-        lookup(times, marks, "ingerido_em", "inner", spread_by=["id_venda"])
-        .groupBy("ingerido_em")
-        .agg(
-            F.count("data_venda").alias("linhas"),
-            newest,
-            F.max(mark).alias("marca_anterior"),
-            F.count_if(F.col("data_venda") <= mark).alias("atrasadas"),
-        )
-        .withColumn("status", verdict(advanced))
-    )
-
-
-def delivery_freshness(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Judge the loads that came since the last call, and return the verdicts on all loads so far.
-
-    The verdicts in `metrics.frescor` carry the newest sale time, so only the first call has to
-    read the sales export.
-    """
-    tables, warehouse = open_job(spark, source, warehouse)
-    verdicts, deliveries = warehouse[FRESHNESS], tables.raw("vendas_lotes")
-    judged_until = verdicts.current() and verdicts.read().agg(F.max("ingerido_em")).first()[0]
-    if judged_until:
-        seen = F.greatest("ultima_venda", "marca_anterior")
-        known = verdicts.read().select(seen.alias("data_venda"))
-        deliveries = deliveries.where(F.col("ingerido_em") > utc_literal(judged_until))
-    else:
-        known = valid(tables.raw("vendas"), SALE_RULES)
-    return verdicts.read(verdicts.append(assess_loads(deliveries, known)))

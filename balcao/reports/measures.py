@@ -44,7 +44,7 @@ _TOTALS = {"revenue": "sum(receita)", "sales": "sum(total_vendas)", "units": "su
 PER_SALE = Grain(
     "sale",
     {
-        "revenue": "sum(receita)",
+        "revenue": "sum(coalesce(receita, 0))",
         "sales": "count(*)",
         "units": "sum(quantidade)",
         "days": "count(DISTINCT data)",

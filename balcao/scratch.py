@@ -42,13 +42,3 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     rows that seem too large are materialized, and judged by what was written.
     """
     return rows if fits_broadcast(rows) else materialize(rows)
-
-
-def materialize_summary(rows: DataFrame) -> DataFrame:
-    """`materialize` an aggregate that will be aggregated again and again.
-
-    If its files pass the broadcast size check they are read as one partition, which spares each of
-    those steps a shuffle. A larger summary stays spread out.
-    """
-    stored = materialize(rows)
-    return stored.coalesce(1) if fits_broadcast(stored) else stored

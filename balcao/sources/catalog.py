@@ -1,50 +1,27 @@
-"""Warehouse tables as catalog views, for dashboards and anyone else who speaks SQL."""
+"""Views in Spark's catalog, through which dashboards and other SQL readers find tables by name."""
 
-from collections.abc import Iterable
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from balcao.functions.columns import quoted
-from balcao.sources.warehouse import Table, Version, Warehouse
 
 
-def _select(table: Table, version: Version) -> str:
-    if version.layout.partition_by and not table.read(version).inputFiles():
-        # Without rows a partitioned table has no file to take its columns from.
-        nulls = (f"CAST(NULL AS {column.dataType.simpleString()})" for column in version.schema)
-        named = (f"{null} AS {quoted(name)}" for null, name in zip(nulls, version.schema.names))
-        return f"SELECT {', '.join(named)} WHERE FALSE"
-    columns = ", ".join(map(quoted, version.schema.names))
-    return f"SELECT {columns} FROM parquet.{quoted(table.location(version.folders[0]))}"
+def point_view(
+    spark: SparkSession, view: str, folder: str | None, schema: StructType, comment: str | None
+) -> None:
+    """Make a view show a Parquet folder, or no rows if there is none, with all its comments.
 
-
-def _point_view(view: str, table: Table, version: Version) -> None:
+    Replacing a view switches its readers at once, and they need not refresh anything.
+    """
+    if folder:
+        rows = f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(folder)}"
+    else:
+        nulls = (f"NULL::{each.dataType.simpleString()} AS {quoted(each.name)}" for each in schema)
+        rows = f"SELECT {', '.join(nulls)} WHERE FALSE"
     # The markers are named because Spark binds positional ones out of order in this statement.
-    columns, comments = [], {"on_table": version.comment or ""}
-    for index, column in enumerate(version.schema):
+    columns, comments = [], {"on_table": comment or ""}
+    for index, column in enumerate(schema):
         columns.append(f"{quoted(column.name)} COMMENT :on_{index}")
         comments[f"on_{index}"] = column.metadata.get("comment", "")
-    table.spark.sql(
-        f"CREATE OR REPLACE VIEW {view} ({', '.join(columns)}) "
-        f"COMMENT :on_table AS {_select(table, version)}",
-        comments,
-    )
-
-
-def register(warehouse: Warehouse, names: Iterable[str]) -> list[str]:
-    """Point the view `<environment>_<layer>.<table>` at each table's current version.
-
-    The views carry the comments, and replacing one switches its readers at once. A table that has
-    been appended to or changed is compacted first, and one that is not published is passed over.
-    Returns the names of the views.
-    """
-    views = []
-    for name in names:
-        table = warehouse[name]
-        if (version := table.current()) is None:
-            continue
-        if version.change_sets or len(version.folders) > 1:
-            version = table.compact()
-        view = f"{warehouse.environment}_{name}"
-        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {view.partition('.')[0]}")
-        _point_view(view, table, version)
-        views.append(view)
-    return views
+    heading = f"CREATE OR REPLACE VIEW {view} ({', '.join(columns)}) COMMENT :on_table"
+    spark.sql(f"{heading} AS {rows}", comments)

@@ -29,6 +29,7 @@ SCHEMAS = {
     ),
     "vendas_lotes": f"{_SALE}, {_DELIVERY}",
     "produtos_lotes": f"{_PRODUCT}, {_DELIVERY}",
+    "perguntas": "id_pergunta bigint, pergunta string",
 }
 
 # The two columns that the loader adds to every delivered row, and their names in bronze.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from balcao.functions.columns import quoted
-from balcao.session import fits_broadcast, shuffle_partitions
+from balcao.session import shuffle_partitions
 
 
 @contextmanager
@@ -43,10 +43,9 @@ class Layout:
     bucket_by: str | None = None
     buckets: int = 0
 
-    def sized_for(self, rows: DataFrame) -> Layout:
-        """One bucket per shuffle task, unless the rows are so few that shuffling them is free."""
-        worthwhile = self.bucket_by and not fits_broadcast(rows)
-        return replace(self, buckets=shuffle_partitions(rows.sparkSession) if worthwhile else 0)
+    def sized_for(self, spark: SparkSession) -> Layout:
+        """The layout with one bucket per shuffle task, if it has buckets at all."""
+        return replace(self, buckets=shuffle_partitions(spark) if self.bucket_by else 0)
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write the rows to a new folder."""
@@ -65,18 +64,23 @@ class Layout:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(folder)
 
-    def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """Open what `write` wrote. Only a plain table may consist of several folders."""
+    def read(
+        self, spark: SparkSession, parent: str, folders: Sequence[str], schema: StructType
+    ) -> DataFrame:
+        """Open what `write` wrote to folders of `parent`; only one, if there are partitions.
+
+        The same bucket of all folders is read by one task.
+        """
         if self.buckets:
             with _passing_table(spark) as name:
                 spark.sql(
                     f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
                     f"CLUSTERED BY ({quoted(self.bucket_by)}) INTO {self.buckets:d} BUCKETS "
                     "LOCATION :folder",
-                    {"folder": folders[0]},
+                    {"folder": f"{parent}/{{{','.join(folders)}}}"},
                 )
                 return spark.table(name)
-        rows = spark.read.schema(schema).parquet(*folders)
+        rows = spark.read.schema(schema).parquet(*(f"{parent}/{name}" for name in folders))
         # Partition columns come back last and without their comments.
         return rows.to(schema) if self.partition_by else rows
 

@@ -7,7 +7,7 @@ then names the folders that make up the table:
     <root>/<environment>/<layer>/<table>/data/<id>/part-*.parquet
     <root>/<environment>/<layer>/<table>/versions/00000001.json
 
-A folder that no record names is never read, and nothing is ever deleted. Run one writer per table.
+Only the latest record counts, and nothing is ever deleted. Run one writer per table.
 """
 
 from __future__ import annotations
@@ -26,14 +26,13 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from balcao.files import Files
 from balcao.operators.changes import SIGN
 from balcao.operators.dedupe import keep_greatest
-from balcao.operators.joins import join_on_key
+from balcao.operators.joins import join_in_buckets, join_on_key
 from balcao.operators.schemas import conform
 from balcao.scratch import scratch_folder
+from balcao.sources.catalog import point_view
 from balcao.sources.layouts import PLAIN, Layout
 
 LAYERS = ("bronze", "silver", "gold")
-# Change sets are folded into the table once this many have piled up on it.
-MAX_CHANGE_SETS = 16
 
 _SEQUENCE = "_versao"
 Notes = Mapping[str, Any]
@@ -49,18 +48,16 @@ class Version:
 
     Attributes:
         number: Counts the table's versions from 1.
-        origin: Number of the last version that replaced the contents in full.
         schema: Columns, with their comments.
-        folders: Folders of plain rows.
-        layout: How the files in `folders` are arranged.
-        change_sets: Folders of later changes to those rows, oldest first.
+        folders: Folders of plain rows. The first changes only when the table is replaced.
+        layout: How the files of all folders are arranged.
+        change_sets: Folders of upserts to those rows, oldest first.
         key: The columns that identify a row.
         comment: What the table is for.
         notes: What the writing job wants to remember, such as its run or its progress.
     """
 
     number: int
-    origin: int
     schema: StructType
     folders: Sequence[str]
     layout: Layout = PLAIN
@@ -75,7 +72,8 @@ class Version:
 
     @classmethod
     def from_json(cls, text: str) -> Version:
-        record = json.loads(text)
+        stored = json.loads(text)
+        record = {attribute.name: stored[attribute.name] for attribute in dataclasses.fields(cls)}
         schema, layout = StructType.fromJson(record.pop("schema")), Layout(**record.pop("layout"))
         return cls(schema=schema, layout=layout, **record)
 
@@ -91,20 +89,27 @@ class Version:
 
 
 class Warehouse:
-    """The tables of one environment, addressed as `warehouse["gold.vendas_temporais"]`."""
+    """The tables of one environment, addressed as `warehouse["gold.vendas_temporais"]`.
 
-    def __init__(self, spark: SparkSession, root: str, environment: str = "dev") -> None:
+    Unless `views` is off, publishing a gold table also makes `<environment>_gold.<table>` show it
+    in Spark's catalog.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, environment: str = "dev", views: bool = True
+    ) -> None:
         if not environment.isidentifier():
             raise ValueError(f"environment must be a plain name, not {environment!r}")
         self.spark = spark
         self.environment = environment
+        self.views = views
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark))
+        """A new, empty warehouse that lasts as long as the application and takes no one's names."""
+        return cls(spark, scratch_folder(spark), views=False)
 
     def path(self, *parts: str) -> str:
         """A place within this environment."""
@@ -128,8 +133,10 @@ class Table:
             raise ValueError(f"a table is named layer.table, not {name!r}")
         self.name = name
         self.spark = warehouse.spark
+        self._warehouse = warehouse
         self._files = warehouse.files
         self._home = warehouse.path(*parts)
+        self._is_gold = parts[0] == "gold"
 
     def current(self) -> Version | None:
         """The version that readers see now, if there is one."""
@@ -142,33 +149,29 @@ class Table:
             raise MissingTableError(f"{self.name} has not been published in {self._home}")
         return version
 
-    def version(self, number: int) -> Version:
-        """Any published version, which can be read for as long as its folders are kept."""
-        return Version.from_json(self._files.read(self._record(number)))
-
-    def location(self, folder: str) -> str:
-        """The path of a folder that a version names."""
-        return f"{self._home}/data/{folder}"
-
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not affect them."""
+        """The current rows, or those of a staged version. Later writes do not affect them."""
         version = version or self.require()
-        folders = [self.location(folder) for folder in version.folders]
-        rows = version.layout.read(self.spark, folders, version.schema)
+        rows = self._open(version, version.folders, version.schema)
         if not version.change_sets:
             return rows
-        latest = changes = self._read_changes(version.change_sets, version)
+        latest = changes = self._open(version, version.change_sets, version.change_schema)
         if len(version.change_sets) > 1:
             latest = keep_greatest(changes, version.key, [_SEQUENCE, SIGN])
         entered = latest.where(F.col(SIGN) == 1).drop(SIGN, _SEQUENCE)
-        untouched = join_on_key(rows, changes.select(*version.key), version.key, "left_anti")
+        join = join_in_buckets if version.layout.bucket_by else join_on_key
+        untouched = join(rows, changes.select(*version.key), version.key, "left_anti")
         return untouched.select(*version.schema.names).unionByName(entered)
 
-    def changes_since(self, number: int, until: Version) -> DataFrame:
-        """All change sets applied after version `number`, which must not precede `until.origin`."""
-        later = map(self.version, range(number + 1, until.number + 1))
-        folders = [version.change_sets[-1] for version in later if version.change_sets]
-        return self._read_changes(folders, until).drop(_SEQUENCE)
+    def latest_changes(self, version: Version, count: int = 1) -> DataFrame:
+        """The last `count` change sets that were applied to give this version."""
+        folders = version.change_sets[-count:]
+        return self._open(version, folders, version.change_schema).drop(_SEQUENCE)
+
+    def latest_addition(self) -> DataFrame:
+        """The rows that were appended last."""
+        version = self.require()
+        return self._open(version, version.folders[-1:], version.schema)
 
     def stage(
         self,
@@ -180,11 +183,9 @@ class Table:
         notes: Notes | None = None,
     ) -> Version:
         """Write new contents, schema included, that nobody sees until they are published."""
-        current, layout = self.current(), layout.sized_for(rows)
-        number = current.number + 1 if current else 1
+        current, layout = self.current(), layout.sized_for(self.spark)
         return Version(
-            number,
-            origin=number,
+            current.number + 1 if current else 1,
             schema=rows.schema.toNullable(),
             folders=[self._write(rows, layout)],
             layout=layout,
@@ -199,61 +200,52 @@ class Table:
         Raises:
             FileExistsError: Another version was published since this one was staged.
         """
-        self._files.create(self._record(version.number), version.to_json())
+        if self._is_gold and (version.change_sets or len(version.folders) > 1):
+            raise ValueError(f"{self.name} is read by name, so it can only be replaced whole")
+        self._files.create(f"{self._home}/versions/{version.number:08d}.json", version.to_json())
+        self.expose(version)
         return version
 
+    def expose(self, version: Version) -> None:
+        """Make the view of a gold table show this version. Publishing does so by itself."""
+        if not (self._is_gold and self._warehouse.views):
+            return
+        environment, place = self._warehouse.environment, self._warehouse.path("catalog")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {environment}_gold LOCATION ?", [place])
+        # Without rows, a partitioned table has no file to take its columns from.
+        has_files = not version.layout.partition_by or self.read(version).inputFiles()
+        folder = f"{self._home}/data/{version.folders[0]}" if has_files else None
+        view = f"{environment}_{self.name}"
+        point_view(self.spark, view, folder, version.schema, version.comment)
+
     def replace(self, rows: DataFrame, **options: Any) -> Table:
         """Stage with these options and publish at once. Returns the table, to read it back."""
         self.publish(self.stage(rows, **options))
         return self
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Add rows to a plain table without a key, creating it if need be."""
+        """Add rows to a table without a key or partitions, creating it if need be."""
         current = self.current()
         if current is None:
             return self.publish(self.stage(rows, notes=notes))
-        if current.key or current.layout.partition_by or current.layout.bucket_by:
-            raise ValueError(f"{self.name} has a key or a layout, and cannot be appended to")
-        folder = self._write(conform(rows, current.schema))
+        if current.key or current.layout.partition_by:
+            raise ValueError(f"{self.name} has a key or partitions, and cannot be appended to")
+        folder = self._write(conform(rows, current.schema), current.layout)
         return self.publish(current.followed_by(notes, folders=[*current.folders, folder]))
 
     def apply(self, changes: DataFrame, notes: Notes | None = None) -> Version:
-        """Apply a change set. Only the changed rows are written, however large the table is."""
+        """Upsert a change set. Only the changed rows are written, into the table's own buckets."""
         current = self.require()
         if not current.key:
             raise ValueError(f"{self.name} has no key by which to change its rows")
-        if len(current.change_sets) >= MAX_CHANGE_SETS:
-            current = self.compact()
         numbered = changes.withColumn(_SEQUENCE, F.lit(current.number))
-        folder = self._write(conform(numbered, current.change_schema))
+        folder = self._write(conform(numbered, current.change_schema), current.layout)
         return self.publish(current.followed_by(notes, change_sets=[*current.change_sets, folder]))
 
-    def compact(self) -> Version:
-        """Rewrite the table as one folder of plain rows, with the same contents."""
-        current = self.require()
-        rows = self.read(current)
-        layout = current.layout.sized_for(rows)
-        folders = [self._write(rows, layout)]
-        return self.publish(current.followed_by(folders=folders, layout=layout, change_sets=[]))
-
-    def unused_folders(self, versions_kept: int) -> list[str]:
-        """The data folders that none of the latest versions names, for housekeeping to remove.
-
-        Ask while no job writes the table, since a write under way is not named yet either.
-        """
-        latest = self.require().number
-        kept = map(self.version, range(1, latest + 1)[-versions_kept:])
-        used = {folder for version in kept for folder in (*version.folders, *version.change_sets)}
-        stored = self._files.names_in(f"{self._home}/data")
-        return sorted(self.location(folder) for folder in stored if folder not in used)
-
-    def _record(self, number: int) -> str:
-        return f"{self._home}/versions/{number:08d}.json"
-
-    def _write(self, rows: DataFrame, layout: Layout = PLAIN) -> str:
+    def _write(self, rows: DataFrame, layout: Layout) -> str:
         folder = uuid.uuid4().hex
-        layout.write(rows, self.location(folder))
+        layout.write(rows, f"{self._home}/data/{folder}")
         return folder
 
-    def _read_changes(self, folders: Sequence[str], version: Version) -> DataFrame:
-        return self.spark.read.schema(version.change_schema).parquet(*map(self.location, folders))
+    def _open(self, version: Version, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return version.layout.read(self.spark, f"{self._home}/data", folders, schema)

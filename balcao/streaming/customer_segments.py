@@ -7,16 +7,54 @@ from balcao.functions.labels import first_that_holds, position_in
 from balcao.functions.money import amount
 from balcao.incremental.following import Follower
 from balcao.incremental.sales import LIVE_SALES
-from balcao.operators.changes import SIGN, net_change, remember, restate
+from balcao.operators.changes import SIGN, entering, net_change, remember, restate, rows_among
 from balcao.plans import gold
 from balcao.plans.tables import Tables
-from balcao.scratch import materialize, with_known_size
+from balcao.scratch import materialize
+from balcao.sources.layouts import Layout
 from balcao.sources.warehouse import Warehouse
 from balcao.streaming.landing import Landing
 from balcao.streaming.merges import follow_sale_deliveries
 from balcao.vocabulary import SEGMENTS
 
 LIVE_SEGMENTS = "live.clientes_segmentacao"
+PURCHASE_TIMES = "live.horarios_de_compra"
+
+# Each customer's purchases are dealt into this many drawers, so that no account fills a bucket.
+_DRAWERS = 64
+
+
+def _drawer(number: Column) -> Column:
+    return F.xxhash64("id_cliente", number.cast("int")).alias("gaveta")
+
+
+class PurchaseTimes(Follower):
+    """A narrow ledger in which the purchases of a few customers are found without a shuffle."""
+
+    layout = Layout(bucket_by="gaveta")
+    comment = "One row for each purchase time that was entered (+1) or withdrawn (-1)."
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse[LIVE_SALES], warehouse[PURCHASE_TIMES])
+
+    def build(self, rows: DataFrame) -> DataFrame:
+        return self.adjust(entering(rows))
+
+    def adjust(self, changes: DataFrame) -> DataFrame:
+        drawer = _drawer(F.pmod(F.xxhash64("data_venda"), F.lit(_DRAWERS)))
+        return changes.select(drawer, "id_cliente", "data_venda", SIGN)
+
+    def latest_of(self, customers: DataFrame) -> DataFrame:
+        """The time `found` of the latest purchase of each of these customers who has any."""
+        numbered = customers.withColumn("number", F.explode(F.lit(list(range(_DRAWERS)))))
+        return (
+            rows_among(self.target.read(), numbered.select(_drawer(F.col("number"))), "gaveta")
+            .groupBy("gaveta", "id_cliente", "data_venda")
+            .agg(F.sum(SIGN).alias("purchases"))
+            .where("purchases > 0")
+            .groupBy("id_cliente")
+            .agg(F.max("data_venda").alias("found"))
+        )
 
 
 def _movement() -> Column:
@@ -25,55 +63,51 @@ def _movement() -> Column:
     return first_that_holds([(now < at_start, "SUBIU"), (now > at_start, "DESCEU")], "IGUAL")
 
 
-def _add_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
+def _add_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The customers whom the changed sales touch, with their totals moved.
 
     `lost_latest` marks those whose `ultima_compra` may be the time of a withdrawn sale.
     """
-    deltas = changes.groupBy("id_cliente").agg(
-        net_change(F.lit(1)).alias("sales"),
-        net_change("receita").alias("revenue"),
-        F.max("data_venda").alias("newest"),
-        F.max(F.when(F.col(SIGN) < 0, F.col("data_venda"))).alias("newest_withdrawn"),
+    at_one_time = changes.groupBy("id_cliente", "data_venda").agg(
+        net_change(F.lit(1)).alias("sales"), net_change("receita").alias("revenue")
+    )
+    deltas = at_one_time.groupBy("id_cliente").agg(
+        F.sum("sales").alias("sales"),
+        F.sum("revenue").alias("revenue"),
+        F.max(F.when(F.col("sales") > 0, F.col("data_venda"))).alias("newest"),
+        F.max(F.when(F.col("sales") < 0, F.col("data_venda"))).alias("newest_withdrawn"),
     )
+    touched = remember(rows_among(stored, changes, "id_cliente"))
     latest = F.greatest("ultima_compra", "newest")
-    return customers.join(deltas, "id_cliente").withColumns(
+    return touched.join(deltas, "id_cliente").withColumns(
         {
             "total_compras": F.col("total_compras") + F.col("sales"),
             "receita": amount(F.col("receita") + F.col("revenue")),
             "ultima_compra": latest,
-            "lost_latest": latest.eqNullSafe(F.col("newest_withdrawn")),
+            "lost_latest": latest == F.col("newest_withdrawn"),
         }
     )
 
 
-def _find_lost_latest(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """Look up the latest purchase again for the customers marked `lost_latest`.
-
-    If they are few enough to broadcast, Spark moves the semi join below the aggregation, so no
-    other customer's sales are shuffled.
-    """
-    marked = with_known_size(customers.where("lost_latest").select("id_cliente"))
-    latest = sales.groupBy("id_cliente").agg(F.max("data_venda").alias("found"))
-    found = latest.join(marked, "id_cliente", "left_semi")
-    time = F.when(F.col("lost_latest"), F.col("found")).otherwise(F.col("ultima_compra"))
-    return customers.join(found, "id_cliente", "left").withColumn("ultima_compra", time)
-
-
 class LiveSegments(Follower):
     """Moves only the customers who gained or lost a sale."""
 
     key = ("id_cliente",)
+    layout = Layout(bucket_by="id_cliente")
     comment = "Every customer's current revenue and segment, beside the segment they started in."
 
     def __init__(self, warehouse: Warehouse, tables: Tables) -> None:
-        super().__init__(warehouse[LIVE_SALES], warehouse[LIVE_SEGMENTS])
+        editions = [tables.edition("clientes")]
+        super().__init__(warehouse[LIVE_SALES], warehouse[LIVE_SEGMENTS], editions)
         self.tables = tables
+        self.times = PurchaseTimes(warehouse)
 
     def build(self, rows: DataFrame) -> DataFrame:
-        customers = self.tables.customers.select("id_cliente")
-        totals = gold.customer_totals(rows, customers, self.tables.policy)
-        return totals.withColumn("segmento_inicial", F.col("segmento_cliente")).select(
+        """The starting segment is that of the gold table, whatever has been merged since."""
+        start = self.tables.customer_totals.selectExpr(
+            "id_cliente", "segmento_cliente AS segmento_inicial"
+        )
+        return gold.customer_totals(rows, start, self.tables.policy).select(
             "id_cliente",
             "total_compras",
             "receita",
@@ -83,14 +117,21 @@ class LiveSegments(Follower):
             _movement().alias("movimento"),
         )
 
-    def adjust(self, changes: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        touched = materialize(_add_changes(remember(stored), changes))
+    def adjust(self, changes: DataFrame) -> DataFrame:
+        touched = materialize(_add_changes(self.target.read(), changes))
+        found = self.times.latest_of(touched.where("lost_latest").select("id_cliente"))
+        latest = F.when(F.col("lost_latest"), F.col("found")).otherwise(F.col("ultima_compra"))
         return restate(
-            _find_lost_latest(touched, rows)
+            touched.join(found, "id_cliente", "left")
+            .withColumn("ultima_compra", latest)
             .withColumn("segmento_cliente", gold.segment(self.tables.policy.segments))
             .withColumn("movimento", _movement())
         )
 
+    def catch_up(self) -> None:
+        self.times.catch_up()
+        super().catch_up()
+
 
 def follow_customer_segments(warehouse: Warehouse, landing: Landing, tables: Tables) -> DataFrame:
     """Take in the waiting sale deliveries and return every customer, with who moved up or down."""

@@ -43,8 +43,7 @@ def gate_deliveries(warehouse: Warehouse, landing: Landing, tables: Tables) -> D
     def handle(files: DataFrame, batch: int) -> None:
         judged = judge_files(files, catalogue).withColumn("lote", F.lit(batch).cast("bigint"))
         append_once(verdicts, judged, batch)
-        passed = verdicts.read().where((F.col("lote") == batch) & (F.col("status") == "ACEITO"))
-        names = passed.select("arquivo_origem")
+        names = verdicts.latest_addition().where("status = 'ACEITO'").select("arquivo_origem")
         admitted = lookup(files, names, "arquivo_origem", "left_semi", spread_by=files.columns)
         append_once(warehouse[ACCEPTED], admitted.select(*files.columns), batch)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from balcao.functions.dates import hour_start
 from balcao.functions.money import amount
 from balcao.incremental.following import Follower
-from balcao.operators.changes import SIGN, add_to_totals, net_change
+from balcao.operators.changes import add_to_totals, entering, net_change
 from balcao.plans import gold, silver
 from balcao.plans.tables import Tables
 from balcao.sources.warehouse import Warehouse
@@ -23,9 +23,10 @@ class HourlyRevenue(Follower):
     key = ("inicio_hora", "canal_venda", "categoria")
     comment = "Sales, units and revenue by hour, channel and category."
 
-    def __init__(self, warehouse: Warehouse, catalogue: DataFrame) -> None:
-        super().__init__(warehouse[STREAMED_SALES], warehouse[HOURLY_REVENUE])
-        self.catalogue = catalogue
+    def __init__(self, warehouse: Warehouse, tables: Tables) -> None:
+        editions = [tables.edition("produtos")]
+        super().__init__(warehouse[STREAMED_SALES], warehouse[HOURLY_REVENUE], editions)
+        self.catalogue = tables.catalogue
 
     def _deltas(self, changes: DataFrame) -> DataFrame:
         return (
@@ -39,10 +40,10 @@ class HourlyRevenue(Follower):
         )
 
     def build(self, rows: DataFrame) -> DataFrame:
-        return self._deltas(rows.withColumn(SIGN, F.lit(1)))
+        return self._deltas(entering(rows))
 
-    def adjust(self, changes: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        return add_to_totals(stored, self._deltas(changes), self.key, count="vendas")
+    def adjust(self, changes: DataFrame) -> DataFrame:
+        return add_to_totals(self.target.read(), self._deltas(changes), self.key, count="vendas")
 
 
 def follow_hourly_revenue(warehouse: Warehouse, landing: Landing, tables: Tables) -> DataFrame:
@@ -50,6 +51,6 @@ def follow_hourly_revenue(warehouse: Warehouse, landing: Landing, tables: Tables
 
     A repeat counts once, and a greater version of a sale replaces the earlier one's contribution.
     """
-    hours = HourlyRevenue(warehouse, tables.catalogue)
+    hours = HourlyRevenue(warehouse, tables)
     sales = silver.sale_versions(landing.read(warehouse.spark, "vendas"))
     return follow_latest(warehouse, sales, hours, ["id_venda"], silver.SALE_PRECEDENCE)

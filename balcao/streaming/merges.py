@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from balcao.incremental.following import Follower
+from balcao.incremental.following import Follower, settle
 from balcao.incremental.products import (
     LIVE_PRODUCTS,
     live_products,
     merge_products,
     start_live_products,
 )
-from balcao.incremental.sales import merge_sales, start_live_sales
+from balcao.incremental.sales import LIVE_SALES, merge_sales, start_live_sales
 from balcao.incremental.time_channel import LiveTimeChannel
 from balcao.operators.changes import newer_versions, restate
 from balcao.operators.dedupe import keep_greatest
@@ -43,6 +43,7 @@ def follow_latest(
         follower.catch_up()
 
     drain(versions, warehouse, follower.target.name, handle)
+    settle(latest, follower)
     return follower.target.read()
 
 
@@ -51,7 +52,7 @@ def follow_sale_deliveries(
 ) -> DataFrame:
     """Merge the waiting deliveries into the live sales, and return the table that follows those.
 
-    The first call starts from the sales of `tables`.
+    The live sales start from the export of `tables`, and start again whenever that changes.
     """
     start_live_sales(warehouse, tables)
     follower.catch_up()
@@ -61,6 +62,7 @@ def follow_sale_deliveries(
         follower.catch_up()
 
     drain(landing.read(warehouse.spark, "vendas_lotes"), warehouse, follower.target.name, handle)
+    settle(warehouse[LIVE_SALES], follower)
     return follower.target.read()
 
 
@@ -77,4 +79,5 @@ def follow_catalogue(warehouse: Warehouse, landing: Landing, tables: Tables) ->
         merge_products(warehouse, deliveries, tables.policy)
 
     drain(landing.read(warehouse.spark, "produtos_lotes"), warehouse, LIVE_PRODUCTS, handle)
+    settle(warehouse[LIVE_PRODUCTS])
     return live_products(warehouse)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from balcao.incremental.following import Follower
-from balcao.operators.changes import replacing
+from balcao.operators.changes import replacing, rows_among
+from balcao.operators.joins import likely_among
 from balcao.plans import gold, silver
 from balcao.plans.tables import Tables
-from balcao.policy import Policy
+from balcao.sources.layouts import Layout
 from balcao.sources.warehouse import Warehouse
 from balcao.streaming.landing import Landing
 from balcao.streaming.merges import follow_latest
@@ -19,15 +20,16 @@ class LivePricePosition(Follower):
     """Compares again only the products whose quotes changed, from all their current quotes."""
 
     key = ("id_produto",)
+    layout = Layout(bucket_by="id_produto")
     comment = "Our price against the current competitor quotes, per product."
 
-    def __init__(self, warehouse: Warehouse, catalogue: DataFrame, policy: Policy) -> None:
-        super().__init__(warehouse[LIVE_QUOTES], warehouse[LIVE_POSITION])
-        self.catalogue = catalogue
-        self.policy = policy
+    def __init__(self, warehouse: Warehouse, tables: Tables) -> None:
+        editions = [tables.edition("produtos")]
+        super().__init__(warehouse[LIVE_QUOTES], warehouse[LIVE_POSITION], editions)
+        self.tables = tables
 
-    def build(self, rows: DataFrame) -> DataFrame:
-        return gold.price_comparison(self.catalogue, rows, self.policy).select(
+    def _compare(self, catalogue: DataFrame, quotes: DataFrame) -> DataFrame:
+        return gold.price_comparison(catalogue, quotes, self.tables.policy).select(
             "id_produto",
             "nosso_preco",
             "preco_medio_concorrentes",
@@ -39,14 +41,18 @@ class LivePricePosition(Follower):
             "ultima_coleta",
         )
 
-    def adjust(self, changes: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        touched = changes.select("id_produto")
-        outdated = stored.join(touched, "id_produto", "left_semi")
-        return replacing(outdated, self.build(rows.join(touched, "id_produto", "left_semi")))
+    def build(self, rows: DataFrame) -> DataFrame:
+        return self._compare(self.tables.catalogue, rows)
+
+    def adjust(self, changes: DataFrame) -> DataFrame:
+        outdated = rows_among(self.target.read(), changes, "id_produto")
+        quotes = rows_among(self.source.read(), changes, "id_produto")
+        products = likely_among(self.tables.catalogue, changes, "id_produto")
+        return replacing(outdated, self._compare(products, quotes))
 
 
 def follow_price_position(warehouse: Warehouse, landing: Landing, tables: Tables) -> DataFrame:
     """Take in the waiting quotes and return the positions. A late, older quote changes nothing."""
-    positions = LivePricePosition(warehouse, tables.catalogue, tables.policy)
+    positions = LivePricePosition(warehouse, tables)
     quotes = silver.quote_versions(landing.read(warehouse.spark, "preco_competidores"))
     return follow_latest(warehouse, quotes, positions, silver.QUOTE_KEY, silver.QUOTE_PRECEDENCE)

@@ -1,31 +1,109 @@
+"""With broadcasts off, an increment may shuffle its own rows but never a whole stored table."""
+
+import re
+
 import pytest
 
-from balcao import Tables
-from balcao.incremental.sales import start_live_sales
+from balcao import Tables, Warehouse
+from balcao.incremental import following
+from balcao.incremental.sales import LIVE_SALES, merge_sales, start_live_sales
 from balcao.incremental.time_channel import LiveTimeChannel
-from balcao.operators.changes import replacing
+from balcao.scratch import materialize
+from balcao.sources.exports import SCHEMAS
+from balcao.sources.layouts import Layout
+from balcao.sources.warehouse import Table
 from balcao.streaming.customer_segments import LiveSegments
-from tests.support.frames import plan_of
+from balcao.streaming.landing import Landing
+from balcao.streaming.price_position import follow_price_position
+from tests.support.frames import bag, frame, plan_of
+from tests.support.shop import delivered, quote, sale, write_file
 
 
-@pytest.fixture(params=["hours", "customers"])
-def follower(request, spark, warehouse, exports):
-    tables = Tables.from_exports(spark, exports())
-    start_live_sales(warehouse, tables)
-    followers = {"hours": LiveTimeChannel(warehouse), "customers": LiveSegments(warehouse, tables)}
-    followers[request.param].catch_up()
-    return followers[request.param]
+@pytest.fixture
+def warehouse(spark_at_scale, tmp_path):
+    return Warehouse(spark_at_scale, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def tables(spark_at_scale, exports):
+    return Tables.from_exports(spark_at_scale, exports())
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of everything that is written to a table or kept in between.
+
+    The increment's own change set is copied first, so that its scan looks like no stored table's.
+    """
+    plans, write, changes = [], Layout.write, Table.latest_changes
+
+    def record(layout, rows, folder):
+        plans.append(plan_of(rows))
+        write(layout, rows, folder)
+
+    def record_kept(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(Layout, "write", record)
+    monkeypatch.setattr("balcao.streaming.customer_segments.materialize", record_kept)
+    monkeypatch.setattr(Table, "latest_changes", lambda *given: materialize(changes(*given)))
+    return plans
 
 
-def test_a_small_change_sifts_the_sales_before_any_is_shuffled(follower):
-    sales = follower.source.read()
-    marked = sales.where("id_venda <> 'marks this scan'")
-    plan = plan_of(follower.adjust(replacing(sales, sales), marked, follower.target.read()))
-    stage_of_the_scan = plan.partition("marks this scan")[0].rpartition("Exchange hash")[2]
-    assert "BroadcastHashJoin" in stage_of_the_scan and "LeftSemi" in stage_of_the_scan
+def merge(warehouse, load, row):
+    merge_sales(warehouse, frame(warehouse.spark, SCHEMAS["vendas_lotes"], delivered(load, row)))
 
 
-def test_a_replaced_source_is_followed_from_scratch(follower):
-    follower.source.replace(follower.source.read().replace(10, 25, "receita"), key=["id_venda"])
+def assert_stored_tables_stay_in_their_buckets(plans):
+    """Between each scan of a bucketed table and the first join above it, nothing is shuffled."""
+    scans = 0
+    for plan in plans:
+        above = []
+        for line in plan.splitlines():
+            depth = re.match(r"[ :+-]*", line).end()
+            above = [(level, node) for level, node in above if level < depth]
+            if "FileScan parquet spark_catalog" in line:
+                scans += 1
+                first = next(n for _, n in reversed(above) if re.match(r"\w*Join|Exchange", n))
+                assert "Bucketed: true" in line and "Join" in first, plan
+            above.append((depth, line[depth:]))
+    assert scans
+
+
+@pytest.mark.parametrize("follow", [lambda warehouse, _: LiveTimeChannel(warehouse), LiveSegments])
+def test_sales_and_their_followers_are_not_shuffled(warehouse, tables, written_plans, follow):
+    start_live_sales(warehouse, tables)
+    follower = follow(warehouse, tables)
     follower.catch_up()
-    assert [row.receita for row in follower.target.read().collect()] == [25]
+    written_plans.clear()
+    for load in range(3):
+        merge(warehouse, load, sale("v1", f"2025-12-1{5 - load} 10:00"))
+        follower.catch_up()
+    assert_stored_tables_stay_in_their_buckets(written_plans)
+
+
+def test_stored_quotes_are_not_shuffled(warehouse, tables, written_plans, tmp_path_factory):
+    landing = Landing(str(tmp_path_factory.mktemp("landing")))
+    for number in range(4):
+        if number == 1:
+            written_plans.clear()
+        rows = [quote("p1", None, 90 + number)]
+        write_file(f"{landing.folder}/{number}", "preco_competidores", rows)
+        follow_price_position(warehouse, landing, tables)
+    assert_stored_tables_stay_in_their_buckets(written_plans)
+
+
+def test_a_job_ends_by_folding_very_many_change_sets(warehouse, tables, monkeypatch):
+    monkeypatch.setattr(following, "MAX_CHANGE_SETS", 1)
+    live, hours = warehouse[LIVE_SALES], LiveTimeChannel(warehouse)
+    start_live_sales(warehouse, tables)
+    hours.catch_up()
+    merge(warehouse, 0, sale("v2"))
+    before = bag(live.read())
+
+    following.settle(live, hours)
+    start_live_sales(warehouse, tables)
+    assert (live.require().number, live.require().change_sets) == (3, [])
+    assert bag(live.read()) == before
+    assert list(bag(hours.target.read(), "total_vendas", "clientes_unicos")) == [(2, 1)]

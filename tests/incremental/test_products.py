@@ -17,7 +17,7 @@ def test_loads_may_come_out_of_order_and_twice(spark, warehouse, awkward_exports
 
     live = warehouse[products.LIVE_PRODUCTS].read().drop("nome_recebido")
     expected = statement("merge_product_deliveries")
-    assert_equals_sql(live.columns, live.collect(), awkward_exports, expected)
+    assert_equals_sql(live.dtypes, live.collect(), awkward_exports, expected)
 
 
 def test_a_renamed_brand_flips_the_flags_of_untouched_products(spark, exports):
@@ -33,6 +33,13 @@ def test_a_renamed_brand_flips_the_flags_of_untouched_products(spark, exports):
     }
 
 
+def test_a_repair_is_undone_when_a_product_gets_its_old_date_back(spark, warehouse, exports):
+    loads = delivered(0, product("p1", created="2026-01-12"))
+    for delivery, early in ((loads, True), (loads + delivered(1, product("p1")), False)):
+        changed = late_registration_repair(spark, exports(produtos_lotes=delivery), warehouse)
+        assert keyed(changed, "id_venda", "venda_antes_do_cadastro") == {"v1": early}
+
+
 def test_history_skips_restatements_but_not_a_return_to_old_values(spark, exports):
     prices = {0: 100.0, 1: 80.0, 2: -1.0, 3: 100.0}
     loads = [delivered(load, product("p1", price=price))[0] for load, price in prices.items()]

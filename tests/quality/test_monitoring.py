@@ -1,8 +1,8 @@
 from datetime import date
 
-from balcao.quality.monitoring import delivery_freshness, quality_alerts
+from balcao.quality.monitoring import quality_alerts
 from tests.support.frames import keyed
-from tests.support.shop import delivered, load_time, quote, sale
+from tests.support.shop import quote, sale
 
 
 def test_alerts_fire_at_the_tolerance_or_on_growth_and_are_stored_once(spark, warehouse, exports):
@@ -24,18 +24,3 @@ def test_alerts_fire_at_the_tolerance_or_on_growth_and_are_stored_once(spark, wa
         "produto_cadastrado": date(2026, 1, 1),
         "preco_plausivel": date(2026, 1, 5),
     }
-
-
-def test_freshness_goes_on_from_the_stored_newest_sale(spark, warehouse, exports):
-    newest, late = sale("newest", "2026-01-12 01:00"), sale("late", "2025-12-01 01:00")
-    loads = [*delivered(0, newest, late), *delivered(1, sale("broken", "2027-01-01", units=0))]
-    delivery_freshness(spark, exports(vendas_lotes=loads), warehouse)
-
-    loads = [*delivered(2, newest), *delivered(3, sale("newer", "2026-01-12 01:01"))]
-    verdicts = delivery_freshness(spark, exports(vendas=[], vendas_lotes=loads), warehouse)
-    assert keyed(verdicts, "ingerido_em", "linhas", "atrasadas", "status") == {
-        load_time(0): (2, 1, "OK"),
-        load_time(1): (0, 0, "FALHOU"),
-        load_time(2): (1, 1, "FALHOU"),
-        load_time(3): (1, 0, "OK"),
-    }

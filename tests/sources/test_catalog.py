@@ -1,30 +1,40 @@
+import pytest
+
 from balcao import Warehouse
 from balcao.jobs.refresh import stage_declared
 from balcao.plans.declarations import SALES_WIDE
-from balcao.sources.catalog import register
 from tests.support.frames import bag, frame
 
 
-def test_a_view_has_the_rows_and_comments_of_its_table(spark, sample_warehouse):
-    (view,) = register(sample_warehouse, [SALES_WIDE.name, "gold.never_built"])
-    assert view == "dev_gold.vendas_detalhadas"
-    assert bag(spark.table(view)) == bag(sample_warehouse[SALES_WIDE.name].read())
+def publish(spark, folder, environment, rows):
+    warehouse = Warehouse(spark, str(folder), environment)
+    warehouse[SALES_WIDE.name].publish(stage_declared(warehouse, SALES_WIDE, rows))
+    return f"{environment}_{SALES_WIDE.name}"
+
+
+def test_a_view_has_the_rows_and_comments_of_its_table(spark, tmp_path, sample_warehouse):
+    rows = sample_warehouse[SALES_WIDE.name].read()
+    view = publish(spark, tmp_path, "busy", rows)
+    assert bag(spark.table(view)) == bag(rows) and spark.table(view).dtypes == rows.dtypes
     assert spark.catalog.getTable(view).description == SALES_WIDE.comment
     comments = [column.description for column in spark.catalog.listColumns(view)]
     assert comments == [column.metadata["comment"] for column in SALES_WIDE.schema]
 
 
-def test_registering_again_shows_what_was_added_since(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), "growing")
-    for expected in (3, 6):
-        warehouse["bronze.numbers"].append(spark.range(3))
-        (view,) = register(warehouse, ["bronze.numbers"])
-        assert spark.table(view).count() == expected
+def test_another_session_sees_every_publish_of_its_environment_and_nothing_else(spark, tmp_path):
+    reader = spark.newSession()
+    ours, theirs = (Warehouse(spark, str(tmp_path), name)["gold.n"] for name in ("dev", "other"))
+    for count in (3, 6):
+        ours.replace(spark.range(count))
+        ours.stage(spark.range(7))
+        theirs.replace(spark.range(8))
+        Warehouse.scratch(spark)["gold.n"].replace(spark.range(9))
+        assert reader.sql("SELECT count(*) FROM dev_gold.n").first()[0] == count
+    with pytest.raises(ValueError, match="replaced whole"):
+        ours.append(spark.range(1))
 
 
 def test_a_partitioned_table_without_rows_still_has_its_columns(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), "idle")
     nothing = frame(spark, SALES_WIDE.schema.toDDL(), [])
-    warehouse[SALES_WIDE.name].publish(stage_declared(warehouse, SALES_WIDE, nothing))
-    (view,) = register(warehouse, [SALES_WIDE.name])
+    view = publish(spark, tmp_path, "idle", nothing)
     assert spark.table(view).dtypes == nothing.dtypes and spark.table(view).isEmpty()

@@ -16,12 +16,11 @@ def test_a_partitioned_table_keeps_its_column_order_and_skips_other_dates(spark,
     assert "PartitionFilters: [isnotnull(day" in plan_of(stored.where("day = DATE '2026-01-02'"))
 
 
-def test_a_table_gets_buckets_once_it_is_too_large_to_broadcast(spark, spark_at_scale, warehouse):
+def test_a_table_declared_bucketed_has_buckets_however_small_it_is(spark, warehouse):
     small = warehouse["live.days"].replace(days(spark), layout=Layout(bucket_by="id"))
-    assert small.require().layout.buckets == 0
-    grown = Warehouse(spark_at_scale, warehouse.root)["live.days"]
-    assert grown.compact().layout.buckets == 8
-    assert bag(grown.read()) == bag(days(spark))
+    assert small.require().layout.buckets == 8
+    small.append(days(spark))
+    assert bag(small.read().groupBy("id").count(), "count") == {(2,): 60}
 
 
 def test_a_bucketed_table_is_never_shuffled_to_meet_an_increment(spark_at_scale, tmp_path):

@@ -4,7 +4,6 @@ import pytest
 
 from balcao import Warehouse
 from balcao.operators.changes import replacing
-from balcao.sources import warehouse as storage
 from balcao.sources.warehouse import MissingTableError
 from tests.support.frames import bag, frame, keyed
 
@@ -19,8 +18,8 @@ def stock(spark):
     return lambda **units: frame(spark, "key string, units int", units.items())
 
 
-def contents(table, version=None):
-    return keyed(table.read(version), "key", "units")
+def contents(table):
+    return keyed(table.read(), "key", "units")
 
 
 def test_a_table_that_was_only_staged_cannot_be_read(table, stock):
@@ -35,7 +34,7 @@ def test_readers_keep_the_version_they_opened(table, stock):
     assert contents(table) == {"a": 1}
     table.publish(staged)
     assert contents(table) == {"b": 2}
-    assert keyed(opened, "key", "units") == contents(table, table.version(1)) == {"a": 1}
+    assert keyed(opened, "key", "units") == {"a": 1}
 
 
 def test_a_write_that_dies_halfway_changes_nothing(spark, table, stock):
@@ -88,20 +87,9 @@ def test_change_sets_update_insert_and_delete_without_rewriting_the_table(table,
     assert latest.folders == start.folders
 
 
-def test_piled_up_change_sets_are_folded_in_and_can_still_be_followed(table, stock, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_CHANGE_SETS", 2)
+def test_the_latest_change_sets_can_be_read_back(table, stock):
     table.replace(stock(a=0, b=0), key=["key"])
     for units in range(3):
         latest = table.apply(replacing(stock(a=units), stock(a=units + 1)))
-    assert len(latest.change_sets) == 1
-    assert contents(table) == {"a": 3, "b": 0}
-    followed = bag(table.changes_since(2, latest), "units", "_sinal")
+    followed = bag(table.latest_changes(latest, 2), "units", "_sinal")
     assert followed == Counter([(1, -1), (2, 1), (2, -1), (3, 1)])
-
-
-def test_unused_folders_are_old_versions_and_abandoned_writes(table, stock):
-    oldest = table.replace(stock(a=1)).require()
-    abandoned = table.stage(stock(a=2))
-    table.replace(stock(a=3)).replace(stock(a=4))
-    expected = sorted(table.location(version.folders[0]) for version in (oldest, abandoned))
-    assert table.unused_folders(versions_kept=2) == expected

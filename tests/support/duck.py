@@ -5,14 +5,17 @@ import pytest
 
 from balcao.sources.exports import SCHEMAS, export_path
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 
 def query_exports(folder, sql):
-    """The column names and rows of a statement over views of the exports."""
+    """The column names, their types as Spark calls them, and the rows of a statement."""
     with duckdb.connect() as connection:
         for export in SCHEMAS:
             connection.read_parquet(export_path(str(folder), export)).create_view(export)
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, kinds)), result.fetchall()
 
 
 def _by_exact_values(row):
@@ -27,7 +30,7 @@ def _with_tolerance(row):
 
 
 def assert_equals_sql(columns, rows, folder, sql):
-    """Same columns and same rows, in any order. Only doubles may differ, in their last digits."""
+    """Same names, types and rows, in any order. Only doubles may differ, in their last digits."""
     expected_columns, expected = query_exports(folder, sql)
     assert columns == expected_columns
     found = sorted(map(tuple, rows), key=_by_exact_values)

@@ -14,8 +14,8 @@ def balcao(spark, warehouse):
 def test_a_day_from_exports_to_reports(spark, balcao, exports, tmp_path, capsys):
     prod = ("--environment", "prod")
     folder = exports(vendas=sales_over_the_period())
-    assert balcao("daily", "--source", folder, "--strict", "--register", *prod) == 0
-    assert spark.table("prod_silver.vendas").count() == 2
+    assert balcao("daily", "--source", folder, "--strict", *prod) == 0
+    assert spark.table("prod_gold.vendas_detalhadas").count() == 2
     assert balcao("check", *prod) == 0
 
     january = ("--period", "2026-01-01", "2026-01-31")
@@ -31,6 +31,14 @@ def test_a_day_from_exports_to_reports(spark, balcao, exports, tmp_path, capsys)
     assert "20.00" in capsys.readouterr().out
     assert balcao("dictionary", *prod) == 0
     assert "It cannot be added across rows." in capsys.readouterr().out
+    assert balcao("history", *prod) == 0
+    assert "preco_plausivel" in capsys.readouterr().out
+
+    (tmp_path / "inbox").mkdir()
+    write_file(tmp_path / "inbox" / "file", "vendas_lotes", delivered(0, sale("delivered")))
+    assert balcao("receive", "vendas_lotes", "--landing", tmp_path / "inbox", *prod) == 0
+    assert balcao("update", *prod) == 0
+    assert spark.table("prod_gold.vendas_detalhadas").count() == 3
 
 
 def test_failed_checks_are_named_and_a_policy_can_move_them(balcao, exports, tmp_path, capsys):
@@ -70,15 +78,6 @@ def test_the_list_says_what_each_name_does(capsys):
     assert "The online shop against the stores." in capsys.readouterr().out
 
 
-def test_compacting_a_table_leaves_its_old_folder_unused(balcao, warehouse, exports, capsys):
-    table = warehouse["gold.vendas_temporais"]
-    assert balcao("job", "gold_time_channel", "--source", exports()) == 0
-    assert balcao("compact", table.name) == 0
-    capsys.readouterr()
-    assert balcao("unused", table.name, "--keep", 1) == 0
-    assert capsys.readouterr().out.split() == [table.location(table.version(1).folders[0])]
-
-
 @pytest.mark.parametrize(
     "line",
     [
