@@ -1,6 +1,7 @@
 """Answers, in Portuguese, to the directors' free-text questions.
 
-A question is matched against a fixed vocabulary, which picks a gold table and the shared measures,
-so an answer always agrees with the dashboards. Every answer states how the question was read, and
-one that the data cannot answer is declined.
+A question is read against a fixed vocabulary, which picks a gold table and the shared measures, so
+an answer always agrees with the dashboards. Every word has to be accounted for: a question with a
+word, number or negation left over is declined, since a wrong figure is worse than none. Every
+answer states how the question was read, and only a ranking is ever cut short.
 """

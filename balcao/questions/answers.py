@@ -1,96 +1,101 @@
-"""Deciding what a question is about, or why it cannot be answered."""
+"""Answering a list of questions side by side, or saying why one cannot be answered."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.operators.frames import union_all
+from balcao.concurrency import job_pool
+from balcao.functions.columns import as_rows
+from balcao.jobs.refresh import Refresh
+from balcao.operators.frames import literal_rows, union_all
+from balcao.operators.ranking import Ordered
+from balcao.plans.declarations import SALES_WIDE
 from balcao.plans.tables import Source, Tables
 from balcao.questions import topics, wording
-from balcao.questions.sentences import declined
-from balcao.questions.wording import Name, Question
-from balcao.reports.pricing import ABOVE_MARKET
-
-# What the directors ask at every weekly meeting.
-STANDING_QUESTIONS = (
-    "Quanto faturamos em cada canal?",
-    "Qual dia da semana vende mais?",
-    "Quais são os 5 produtos de maior receita?",
-    "Em que região estão os clientes que mais gastam?",
-    "Qual é o canal preferido dos clientes VIP?",
-    "Quantos produtos estão mais caros que todos os concorrentes?",
-    "Entre os 10 produtos de maior receita, quais estão acima da média do mercado?",
-    "Que problemas de qualidade os dados têm?",
-    "Qual foi a nossa margem de lucro?",
-    "Como foram as vendas na semana passada?",
-)
-
-_NO_COSTS = "Os dados têm só a receita bruta, sem custo, margem ou lucro. Quer ver a receita?"
-_WHICH_DATE = (
-    "Os dados vão de {0.start:%d/%m/%Y} a {0.end:%d/%m/%Y}, e não até hoje. "
-    "Diga a data no formato dd/mm/aaaa."
-)
-_KNOWN_TOPICS = "Sei responder sobre vendas, clientes, preços e qualidade dos dados."
-
-
-def answer(spark: SparkSession, tables: Tables, question: Question) -> DataFrame:
-    """The lines of one answer: `situacao`, `interpretacao`, `posicao` and `resposta`."""
-    which_date = _WHICH_DATE.format(tables.policy.period)
-    if question.says(wording.PROFIT):
-        return declined(spark, "lucro", _NO_COSTS)
-    if question.says(wording.RELATIVE_DATE):
-        return declined(spark, "data relativa", which_date)
-    if question.says(wording.LOOSE_DATE):
-        return declined(spark, "data incompleta", which_date)
-    try:
-        period = question.period(tables.policy.period)
-    except (OverflowError, ValueError):
-        return declined(spark, "data impossível", which_date)
-
-    if problems := question.picks(wording.PROBLEMS):
-        return topics.about_quality(spark, tables, problems[0])
-    if conditions := question.picks(wording.PRICE_SUBJECTS):
-        if conditions == [ABOVE_MARKET] and question.says(wording.WHICH_CATEGORIES):
-            return topics.about_dearer_categories(spark, tables)
-        return topics.about_prices(tables, question, conditions[0])
-    if question.says(wording.QUALITY):
-        return topics.about_quality(spark, tables, None)
-    if question.says(wording.SALES):
-        return topics.about_sales(tables, question, period)
-    return declined(spark, "assunto desconhecido", _KNOWN_TOPICS)
+from balcao.questions.reading import Name, Unanswerable, read_question
+from balcao.questions.sentences import FIGURE
+from balcao.scratch import materialize
+from balcao.sources.warehouse import Warehouse
+
+_QUESTIONS_AT_ONCE = 8
+_LINE = f"resposta string, chave string, valor {FIGURE}, ordem {FIGURE}"
+_HEADING = "id_pergunta bigint, pergunta string, situacao string, interpretacao string"
 
 
 def mentioned_names(tables: Tables, questions: Sequence[str]) -> list[Name]:
-    """The categories, brands and states that occur in the questions, whatever case and accents.
+    """The products, categories, brands and states that the questions name, in any spelling.
 
-    Brands can be ordinary words, so one counts only after the word "marca".
+    Only names that occur in the questions are collected, however large the catalogue is.
     """
 
-    def candidates(rows: DataFrame, column: str, spoken: Column) -> DataFrame:
-        return rows.select(F.lit(column), column, spoken).distinct().toDF(*Name._fields)
+    def candidates(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+        records = ({"column": F.lit(c), "value": c, "wording": spoken} for c, spoken in pairs)
+        return rows.select(as_rows(records))
 
-    products = tables.product_labels
+    attributes = ((column, column) for column in ("nome_produto", "categoria", "marca"))
     names = union_all(
         [
-            candidates(products, "categoria", F.col("categoria")),
-            candidates(products, "marca", F.concat(F.lit("marca "), "marca")),
-            candidates(tables.customer_regions, "estado", F.col("nome_estado")),
+            candidates(tables.catalogue, *attributes),
+            candidates(tables.customer_regions, ("estado", "nome_estado"), ("estado", "estado")),
         ]
-    ).withColumn("wording", wording.plain_column(F.col("wording")))
+    )
     said = F.lit(f" {wording.plain(' '.join(questions))} ")
-    is_said = said.contains(F.concat(F.lit(" "), "wording", F.lit(" ")))
-    is_a_name = ~F.col("wording").isin("", "marca", "nao cadastrado")
-    return sorted(Name(*row) for row in names.where(is_said & is_a_name).collect())
+    found = (
+        names.withColumn("wording", wording.plain_column(F.col("wording")))
+        .where(said.contains(F.concat(F.lit(" "), "wording", F.lit(" "))))
+        .where("wording <> ''")
+    )
+    return sorted(Name(*row) for row in found.distinct().collect())
+
+
+def _with_gold_stored(spark: SparkSession, tables: Tables) -> Tables:
+    """Many questions read the same few tables, so those are built once if they are not stored."""
+    if tables.stored(SALES_WIDE.name) is not None:
+        return tables
+    warehouse = Warehouse.scratch(spark)
+    Refresh(warehouse, tables).build_all()
+    return Tables.from_warehouse(warehouse, tables.policy)
+
+
+def _reply(
+    spark: SparkSession, tables: Tables, names: Sequence[Name], number: int, text: str | None
+) -> DataFrame:
+    """The stored lines of one answer. One that has no rows, or is declined, says so in one line."""
+    try:
+        reading = read_question(text, names, tables.policy)
+        table, lines = topics.answer(tables, reading)
+    except Unanswerable as refusal:
+        outcome = "RECUSADA", refusal.reason
+        lines = literal_rows(spark, _LINE, [(str(refusal), None, None, None)])
+    else:
+        outcome = "RESPONDIDA", ", ".join([table, *reading.notes])
+        lines = materialize(lines)
+        if lines.isEmpty():
+            lines = literal_rows(spark, _LINE, [("Nenhum resultado.", None, None, None)])
+    heading = F.struct(*map(F.lit, (number, text, *outcome))).cast(f"struct<{_HEADING}>")
+    return lines.select(F.inline(F.array(heading)), "*")
 
 
 def free_text_question_answers(
-    spark: SparkSession, source: Source, questions: Sequence[str] = STANDING_QUESTIONS
+    spark: SparkSession, source: Source, questions: Sequence[str | None] | None = None
 ) -> DataFrame:
-    """Answer each question from the gold tables, or say why it cannot be answered."""
-    tables = Tables.of(spark, source).with_sales_cleaned()
-    names = mentioned_names(tables, questions)
-    return union_all(
-        answer(spark, tables, Question(text, names)).select(F.lit(text).alias("pergunta"), "*")
-        for text in questions
-    )
+    """Answer each question from the gold tables, or say why it cannot be answered.
+
+    The questions are those given, numbered from 1, or else those of the export `perguntas`. An
+    answer has one line per `posicao`. Beside its sentence, a line has the ids or values that it is
+    about in `chave`, and its leading figure in `valor`.
+    """
+    tables = Tables.of(spark, source)
+    asked = tables.raw("perguntas").collect() if questions is None else [*enumerate(questions, 1)]
+    tables = _with_gold_stored(spark, tables)
+    names = mentioned_names(tables, [text for _, text in asked if text])
+    with job_pool(spark, _QUESTIONS_AT_ONCE) as start:
+        replies = [start(partial(_reply, spark, tables, names, *question)) for question in asked]
+
+    nothing = literal_rows(spark, f"{_HEADING}, {_LINE}", [])
+    lines = materialize(union_all([nothing, *(reply.result() for reply in replies)]))
+    ordered = Ordered.by(lines, ["id_pergunta", F.asc_nulls_last("ordem"), "chave"])
+    numbered = ordered.rank("posicao", within=["id_pergunta"]).rows
+    return numbered.select(*nothing.columns[:4], "posicao", "resposta", "chave", "valor")

@@ -1,17 +1,34 @@
-"""Wording the rows of an answer."""
+"""Wording the rows of an answer, and saying in which order they come."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.columns import ColumnOrName
 from balcao.functions.money import brazilian, in_reais
-from balcao.operators.frames import literal_rows, union_all
+from balcao.operators.ranking import top_per_group
+from balcao.questions.reading import Reading
+from balcao.reports.filters import channel_label, class_label
+from balcao.vocabulary import TOTAL
+
+FIGURE = "decimal(22,2)"
+# The longest ranking that Spark can cut.
+MOST_ROWS = 2**31 - 1
+# The name that is shown beside each id.
+NAME_OF = {"id_produto": "nome_produto", "id_cliente": "nome_cliente"}
 
-_ANSWER = "situacao string, interpretacao string, posicao int, resposta string"
 # The figures that are money, and what they are called. All others are counts.
 _AMOUNTS = {"por_dia": "média por dia", "receita": "receita", "ticket": "ticket médio"}
+_LABELS = {"canal_venda": channel_label, "classificacao_preco": class_label}
+
+
+class Answer(NamedTuple):
+    """The table that was asked, and one line per row: `resposta`, `chave`, `valor` and `ordem`."""
+
+    table: str
+    lines: DataFrame
 
 
 def fact(template: str, value: ColumnOrName) -> Column:
@@ -27,25 +44,36 @@ def figure(name: str) -> Column:
     return fact(f"{{}} {name}", brazilian(name, 0))
 
 
-def answered(
-    ranked: DataFrame, reading: Sequence[str], subject: ColumnOrName, *facts: Column
-) -> DataFrame:
-    """One line per ranked row. An answer without rows says so instead of vanishing."""
-    sentence = F.concat_ws(": ", subject, F.concat_ws("; ", *facts))
-    nothing = literal_rows(ranked.sparkSession, "resposta string", [["Nenhum resultado."]])
-    return (
-        union_all([ranked.select("posicao", sentence.alias("resposta")), nothing])
-        .withColumn("alone", F.count("*").over(Window.partitionBy()) == 1)
-        .where("posicao IS NOT NULL OR alone")
-        .select(
-            F.lit("RESPONDIDA").alias("situacao"),
-            F.lit(", ".join(reading)).alias("interpretacao"),
-            F.coalesce("posicao", F.lit(1)).alias("posicao"),
-            "resposta",
-        )
-    )
-
-
-def declined(spark: SparkSession, reading: str, reply: str) -> DataFrame:
-    """The one line that says why a question gets no figures."""
-    return literal_rows(spark, _ANSWER, [("RECUSADA", reading, 1, reply)])
+def with_names(dimensions: Sequence[str]) -> list[str]:
+    """The dimensions, each id preceded by its name."""
+    return [column for name in dimensions for column in (NAME_OF.get(name), name) if column]
+
+
+def worded(rows: DataFrame, reading: Reading, leading: str, *facts: Column) -> DataFrame:
+    """One line per row: its dimensions, then the facts.
+
+    Dates and hours come in their own order, and all else by the figure `leading`. Only a ranking
+    is cut, to the places that it asks for.
+    """
+    dimensions, ranking = reading.dimensions, reading.ranking
+    shown = (_LABELS[name]() if name in _LABELS else F.col(name) for name in with_names(dimensions))
+    labels = [F.coalesce(value.cast("string"), F.lit("desconhecido")) for value in shown]
+    subject = F.concat_ws(" / ", *labels) if labels else F.lit(TOTAL)
+    keys = (F.lpad(name, 2, "0") if name == "hora" else F.col(name) for name in dimensions)
+    value = F.col(leading).cast(FIGURE)
+    order = value if ranking and ranking.from_the_bottom else -value
+    if not ranking and dimensions[:1] in (("data",), ("hora",)):
+        order = F.lit(0).cast(FIGURE)
+
+    columns = {
+        "resposta": F.concat_ws(": ", subject, F.concat_ws("; ", *facts)),
+        "chave": F.concat_ws(" / ", *(F.coalesce(key.cast("string"), F.lit("")) for key in keys)),
+        "valor": value,
+        "ordem": order,
+    }
+    lines, best_first = rows.withColumns(columns), [F.asc_nulls_last("ordem"), "chave"]
+    if ranking and ranking.within:
+        lines = top_per_group(lines, ranking.within, best_first, ranking.places, "lugar")
+    elif ranking and ranking.places <= MOST_ROWS:
+        lines = lines.orderBy(*best_first).limit(ranking.places)
+    return lines.select(*columns)

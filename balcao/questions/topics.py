@@ -1,169 +1,227 @@
 """The query behind each kind of question: sales, prices or data quality."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.dates import in_period
-from balcao.functions.money import brazilian, in_reais, percent
+from balcao.functions.labels import first_that_holds, position_in
+from balcao.functions.money import brazilian, in_reais, percent, total
+from balcao.functions.text import listed
 from balcao.operators.measures import Grain, Measure
 from balcao.operators.ranking import place, top
+from balcao.plans import gold, silver
 from balcao.plans.declarations import (
     CUSTOMER_SEGMENTS,
     PRICE_POSITION,
     PRODUCT_SALES,
+    PRODUCTS,
     SALES_WIDE,
     SCOREBOARD,
     TIME_CHANNEL,
+    Declaration,
 )
-from balcao.plans.gold import by_revenue
 from balcao.plans.tables import Tables
 from balcao.policy import Period
-from balcao.quality.reconciliation import quality_revenue_impact
-from balcao.questions import wording
-from balcao.questions.sentences import answered, fact, figure
-from balcao.questions.wording import Question
+from balcao.questions.reading import COUNTED_AS, Choice, Reading, Unanswerable
+from balcao.questions.sentences import FIGURE, MOST_ROWS, Answer, fact, figure, with_names, worded
 from balcao.reports import measures, pricing
-from balcao.reports.filters import channel_label
-from balcao.vocabulary import TOTAL
+from balcao.vocabulary import CONFIRMED, TO_CONFIRM, TOTAL
 
-_NAME_OF = {"id_produto": "nome_produto", "id_cliente": "nome_cliente"}
-# Dimensions with too many values to list, of which an answer shows the leaders.
-_RANKED_ONLY = {"marca", *_NAME_OF}
+_QUALITY_COLUMNS = {"regra", "severidade", "tabela"}
+_PRICE_COLUMNS = {"classificacao_preco", "possui_preco_suspeito", "lado_do_mercado"}
+_PRODUCT_COLUMNS = {"id_produto", *gold.PRODUCT_ATTRIBUTES}
 
+_SALES_FIGURES = {
+    "receita": measures.REVENUE_OR_ZERO,
+    "vendas": measures.SALES,
+    "itens": measures.UNITS_OR_ZERO,
+    "ticket": measures.TICKET,
+    "clientes": measures.CUSTOMERS,
+    "compradores": measures.BUYERS,
+    "produtos": measures.PRODUCTS,
+    "por_dia": measures.REVENUE_PER_DAY,
+    "dias": measures.DAYS,
+}
 
-class _Gold(NamedTuple):
-    name: str
-    rows: DataFrame
+
+class _Source(NamedTuple):
+    table: Declaration
     grain: Grain
 
 
-def _smallest_table(tables: Tables, columns: set[str]) -> _Gold:
-    """The most aggregated gold table that still has all the columns."""
-    if columns <= set(TIME_CHANNEL.schema.names):
-        return _Gold(TIME_CHANNEL.name, tables.time_channel, measures.PER_HOUR)
-    if columns <= set(PRODUCT_SALES.schema.names):
-        return _Gold(PRODUCT_SALES.name, tables.product_totals, measures.PER_PRODUCT)
-    if columns <= set(CUSTOMER_SEGMENTS.schema.names):
-        return _Gold(CUSTOMER_SEGMENTS.name, tables.customer_totals, measures.PER_CUSTOMER)
-    return _Gold(SALES_WIDE.name, tables.sales_wide, measures.PER_SALE)
+# The tables that know about sales, from the most aggregated.
+_SOURCES = (
+    _Source(TIME_CHANNEL, measures.PER_HOUR),
+    _Source(PRODUCT_SALES, measures.PER_PRODUCT),
+    _Source(CUSTOMER_SEGMENTS, measures.PER_CUSTOMER),
+    _Source(SALES_WIDE, measures.PER_SALE),
+)
+_REGISTERS = {"id_produto": _SOURCES[1], "id_cliente": _SOURCES[2]}
+
+
+def answer(tables: Tables, reading: Reading) -> Answer:
+    """The lines that answer a question.
+
+    Raises:
+        Unanswerable: No table relates all that the question names.
+    """
+    if reading.about_quality or reading.columns & _QUALITY_COLUMNS or "regras" in reading.figures:
+        return _about_quality(tables, reading)
+    if reading.columns & _PRICE_COLUMNS:
+        return _about_prices(tables, reading)
+    return _about_sales(tables, reading)
 
 
-def _narrowed(rows: DataFrame, choices: Mapping[str, Sequence[str]]) -> tuple[DataFrame, list[str]]:
-    """The rows that have one of the chosen values in each column, and a note on each choice."""
-    for column, values in choices.items():
-        rows = rows.where(F.col(column).isin(values))
-    return rows, [f"{column} = {' ou '.join(values)}" for column, values in choices.items()]
+def _require(possible: object, reading: Reading) -> None:
+    if not possible:
+        asked = ", ".join([*reading.figures, *reading.notes])
+        raise Unanswerable("cruzamento indisponível", f"Nenhuma tabela responde a: {asked}.")
 
 
-def _among_leaders(rows: DataFrame, tables: Tables, key: str, count: int) -> DataFrame:
+def _fits(reading: Reading, columns: Collection[str], figures: Collection[str]) -> bool:
+    return reading.columns <= {*columns} and {*reading.figures} <= {*figures} and not reading.idle
+
+
+def _chosen(rows: DataFrame, choices: Iterable[Choice]) -> DataFrame:
+    for column, values, negated in choices:
+        if isinstance(values, Period):
+            holds = in_period(column, values)
+        else:
+            holds = F.col(column).cast("string").isin(*values)
+        rows = rows.where(~holds if negated else holds)
+    return rows
+
+
+def _among_leaders(rows: DataFrame, tables: Tables, reading: Reading) -> DataFrame:
     """The rows of the products or customers with most revenue, ranked before any filter."""
+    if not reading.leaders:
+        return rows
+    key, count = reading.leaders
     totals = tables.product_totals if key == "id_produto" else tables.customer_totals
-    return rows.join(top(totals, by_revenue(key), count, "place").select(key), key, "left_semi")
-
-
-def _sales_measures(
-    grain: Grain, dimensions: Collection[str], counted: Collection[str]
-) -> dict[str, Measure]:
-    """The figures to give, led by the one to rank by."""
-    wanted = {
-        "receita": measures.REVENUE_OR_ZERO,
-        "vendas": measures.SALES,
-        "itens": measures.UNITS_OR_ZERO,
-        "ticket": measures.TICKET,
-    }
-    if "id_cliente" not in dimensions:
-        registered = grain is measures.PER_CUSTOMER
-        wanted["clientes"] = measures.CUSTOMERS if registered else measures.BUYERS
-    if "id_produto" in counted:
-        wanted["produtos"] = measures.PRODUCTS
+    leaders = top(totals, gold.by_revenue(key), min(count, MOST_ROWS), "place")
+    return rows.join(leaders.select(key), key, "left_semi")
+
+
+def _all_products(tables: Tables) -> DataFrame:
+    """The whole catalogue in the shape of the product totals, unsold products included."""
+    sums = ["total_vendas", "itens_vendidos", "receita"]
+    sold = tables.product_totals.select("id_produto", *sums)
+    catalogue = gold.label_unregistered(tables.catalogue)
+    return catalogue.join(sold, "id_produto", "left").fillna(0, sums)
+
+
+def _measure(name: str, grain: Grain) -> Measure:
+    """Where rows are sales, the customers that can be counted are the buyers."""
+    if name == "clientes" and grain is measures.PER_SALE:
+        return measures.BUYERS
+    return _SALES_FIGURES[name]
+
+
+def _without_sales(tables: Tables, reading: Reading) -> tuple[_Source, DataFrame]:
+    """The registered products or customers that have no sale under the question's other filters."""
+    key, source = reading.idle, _REGISTERS[reading.idle]
+    own = {*source.table.schema.names}
+    counted = {*reading.figures} <= {COUNTED_AS[key]}
+    _require(counted and replace(reading, choices=()).columns <= own, reading)
+    rows = _all_products(tables) if key == "id_produto" else tables.customer_totals
+    rows = _chosen(rows, (choice for choice in reading.choices if choice.column in own))
+    if others := [choice for choice in reading.choices if choice.column not in own]:
+        active = _chosen(tables.sales_wide, others).select(key).distinct()
+        return source, rows.join(active, key, "left_anti")
+    return source, rows.where("total_vendas = 0" if key == "id_produto" else "total_compras = 0")
+
+
+def _with_sales(tables: Tables, reading: Reading) -> tuple[_Source, DataFrame]:
+    """The filtered rows of the most aggregated table that has all columns and figures asked for."""
+    source = next(
+        source
+        for source in _SOURCES
+        if reading.columns <= {*source.table.schema.names}
+        and not any(source.grain.objection(_measure(n, source.grain)) for n in reading.figures)
+    )
+    counts_only = {*reading.figures} <= {"produtos"} and (reading.figures or not reading.ranking)
+    if source.table is TIME_CHANNEL:
+        rows = tables.time_channel
+    elif source.table is PRODUCT_SALES:
+        rows = tables.product_totals
+        if counts_only and not (reading.about_sales or reading.leaders):
+            source, rows = source._replace(table=PRODUCTS), _all_products(tables)
+    elif source.table is CUSTOMER_SEGMENTS:
+        buyers_only = reading.about_sales and "id_cliente" in reading.dimensions
+        rows = tables.customer_totals.where(F.col("total_compras") >= int(buyers_only))
+    else:
+        rows = tables.sales_wide
+    return source, _chosen(rows, reading.choices)
+
+
+def _about_sales(tables: Tables, reading: Reading) -> Answer:
+    """Revenue, sales and ticket, and whatever else is asked for, grouped and filtered as said."""
+    asked, dimensions = reading.figures, reading.dimensions
+    _require({*asked} <= ({"receita"} if reading.share else {*_SALES_FIGURES}), reading)
+    (table, grain), rows = (_without_sales if reading.idle else _with_sales)(tables, reading)
+
+    usual = ["receita", "vendas", "itens", "ticket"]
+    if "id_cliente" not in dimensions and "compradores" not in asked:
+        usual.append("clientes")
     if "dia_semana" in dimensions:
         # A period has more of some weekdays than of others, so they are compared per day.
-        wanted = {"por_dia": measures.REVENUE_PER_DAY, "dias": measures.DAYS, **wanted}
-    return {name: measure for name, measure in wanted.items() if not grain.objection(measure)}
-
-
-def _ranked(
-    figures: DataFrame, question: Question, dimensions: Sequence[str], names: Sequence[str]
-) -> DataFrame:
-    """Number the rows in the order that the question asks for, and cut a ranking to its count."""
-    asked = [name for name in question.picks(wording.RANKED_FIGURES) if name in names]
-    leading = (asked or names)[0]
-    from_the_bottom = question.says(wording.FROM_THE_BOTTOM)
-    order = [F.asc_nulls_last(leading) if from_the_bottom else F.desc(leading), *dimensions]
-    if from_the_bottom or question.says(wording.FROM_THE_TOP) or _RANKED_ONLY & set(dimensions):
-        return top(figures, order, question.count, "posicao")
-    return figures.withColumn("posicao", place(dimensions if "data" in dimensions else order))
-
-
-def about_sales(tables: Tables, question: Question, period: Period | None) -> DataFrame:
-    """Revenue, sales and ticket, grouped and filtered as the question says."""
-    dimensions = question.picks(wording.DIMENSIONS)
-    counted = question.picks(wording.COUNTED)
-    needed = {*dimensions, *counted, *question.choices, *(["data"] if period else [])}
-    table = _smallest_table(tables, needed)
-    rows, notes = _narrowed(table.rows.where(in_period("data", period)), question.choices)
-    if period:
-        notes.append(f"de {period.start:%d/%m/%Y} a {period.end:%d/%m/%Y}")
-    ids = [column for column in dimensions if column in _NAME_OF]
-    if ids and question.is_about_leaders:
-        rows = _among_leaders(rows, tables, ids[0], question.count)
-        notes.append(f"entre os {question.count} de maior receita")
-
-    wanted = _sales_measures(table.grain, dimensions, counted)
-    keys = [*(_NAME_OF[column] for column in ids), *dimensions]
-    figures = table.grain.evaluate(rows, *keys, **wanted)
+        usual = ["por_dia", "dias", *usual]
+        asked = [name for name in asked if name != "receita"]
+    wanted = {name: _measure(name, grain) for name in (*asked, *usual)}
+    wanted = {name: measure for name, measure in wanted.items() if not grain.objection(measure)}
+
+    rows = _among_leaders(rows, tables, reading)
+    figures = grain.evaluate(rows, *with_names(dimensions), **wanted)
     facts = [figure(name) for name in wanted]
-    if dimensions == ["dia_semana"]:
-        figures = figures.withColumn("by_total", place(by_revenue("dia_semana")))
+    if dimensions == ("dia_semana",):
+        figures = figures.withColumn("by_total", place(gold.by_revenue("dia_semana")))
         facts.append(F.when(F.col("by_total") == 1, "maior receita total"))
-    if question.says(wording.SHARE):
-        everything = table.grain.evaluate(table.rows, receita=measures.REVENUE).scalar()
+    if reading.share:
+        period = (choice for choice in reading.choices if choice.column == "data")
+        everything = _chosen(tables.time_channel, period).agg(total("receita")).scalar()
         facts.append(fact("{}% da receita", brazilian(percent("receita", everything, 1), 1)))
+    return Answer(table.name, worded(figures, reading, next(iter(wanted)), *facts))
 
-    shown = [channel_label() if key == "canal_venda" else F.col(key) for key in keys]
-    labels = [F.coalesce(value.cast("string"), F.lit("desconhecido")) for value in shown]
-    return answered(
-        _ranked(figures, question, dimensions, list(wanted)),
-        [table.name, *(f"por {column}" for column in dimensions), *notes],
-        F.concat_ws(" / ", *labels) if labels else F.lit(TOTAL),
-        *facts,
-    )
 
+def _side_of_market(gap: str) -> Column:
+    return first_that_holds([(F.col(gap) > 0, "acima"), (F.col(gap) < 0, "abaixo")], "igual")
+
+
+def _monitored_products(tables: Tables) -> DataFrame:
+    """The price table with the further columns that questions filter on."""
+    added = {
+        "faixa_preco": silver.price_tier("nosso_preco", tables.policy),
+        "lado_do_mercado": _side_of_market("diferenca_pct_vs_media"),
+    }
+    return gold.label_unregistered(tables.price_position.withColumns(added))
 
-def about_dearer_categories(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The categories whose confirmed prices lie above the market."""
-    return answered(
-        pricing.category_price_gap(spark, tables).where("mais_cara"),
-        [PRICE_POSITION.name, "por categoria", "sem preços suspeitos"],
-        F.coalesce("categoria", F.lit("Sem categoria")),
-        fact("{}% acima do mercado", brazilian(100 * F.col("dif_confirmados"), 2)),
-        fact("{} produtos a confirmar ficaram de fora", brazilian("suspeitos", 0)),
-    )
 
+def _about_prices(tables: Tables, reading: Reading) -> Answer:
+    """The monitored products that meet the conditions: listed, counted, or compared by group."""
+    fits = _fits(reading, _PRICE_COLUMNS | _PRODUCT_COLUMNS, ("produtos", "receita"))
+    _require(fits and not reading.share, reading)
+    products = _among_leaders(_monitored_products(tables), tables, reading)
+    sides = [choice for choice in reading.choices if choice.column == "lado_do_mercado"]
+    totalled = reading.figures or reading.about_sales
+    if "id_produto" in reading.dimensions or not (reading.dimensions or totalled):
+        lines = _price_list(_chosen(products, reading.choices), reading)
+    elif sides and not totalled:
+        others = (choice for choice in reading.choices if choice not in sides)
+        lines = _group_gaps(_chosen(products, others), reading, sides)
+    else:
+        lines = _price_counts(_chosen(products, reading.choices), reading)
+    return Answer(PRICE_POSITION.name, lines)
 
-def about_prices(tables: Tables, question: Question, condition: str) -> DataFrame:
-    """The monitored products that meet a condition, counted or listed by revenue."""
-    known = PRICE_POSITION.schema.names
-    choices = {name: values for name, values in question.choices.items() if name in known}
-    products, notes = _narrowed(tables.price_position.where(condition), choices)
-    reading = [PRICE_POSITION.name, condition, *notes]
-    if question.is_about_leaders:
-        products = _among_leaders(products, tables, "id_produto", question.count)
-        reading.append(f"entre os {question.count} de maior receita")
-
-    if question.says(wording.HOW_MANY):
-        order = [F.col("situacao") == TOTAL, F.desc("situacao")]
-        counts = pricing.count_by_situation(products).withColumn("posicao", place(order))
-        categories = F.when(F.col("categorias") != "", F.col("categorias"))
-        facts = [figure("produtos"), figure("receita"), categories]
-        return answered(counts, reading, "situacao", *facts)
-    return answered(
-        top(products, by_revenue("id_produto"), question.count, "posicao"),
-        [*reading, f"até {question.count} produtos"],
-        F.concat_ws(" / ", "nome_produto", "id_produto"),
+
+def _price_list(products: DataFrame, reading: Reading) -> DataFrame:
+    return worded(
+        products,
+        replace(reading, dimensions=reading.dimensions or ("id_produto",)),
+        "receita",
         fact("nosso preço de {}", in_reais("nosso_preco")),
         fact("média do mercado de {}", in_reais("preco_medio_concorrentes")),
         figure("receita"),
@@ -171,17 +229,68 @@ def about_prices(tables: Tables, question: Question, condition: str) -> DataFram
     )
 
 
-def about_quality(spark: SparkSession, tables: Tables, problem: str | None) -> DataFrame:
-    """Quote the scoreboard, or one problem on it, so that no rule is counted in a second way."""
-    board = quality_revenue_impact(spark, tables)
-    if problem:
-        # A name may go on with a threshold, which the policy fills in.
-        board = board.where(F.col("regra").startswith(problem.partition("{")[0]))
-    return answered(
-        board.withColumn("posicao", place(["ordem"])),
-        [SCOREBOARD.name],
-        "regra",
-        fact("{} casos", brazilian("linhas_afetadas", 0)),
-        fact("{}, que continuam na receita total", in_reais("receita_afetada")),
-        fact("{}% dela", brazilian("pct_da_receita", 2)),
+def _group_gaps(products: DataFrame, reading: Reading, sides: Iterable[Choice]) -> DataFrame:
+    """The groups whose confirmed prices lie, on average, on the chosen side of the market."""
+    groups = measures.PER_MONITORED_PRODUCT.evaluate(
+        products,
+        *reading.dimensions,
+        gap=measures.CONFIRMED_MARKET_GAP,
+        suspeitos=measures.SUSPECT_PRODUCTS,
+    )
+    added = {"lado_do_mercado": _side_of_market("gap"), "points": 100 * F.abs("gap")}
+    return worded(
+        _chosen(groups.withColumns(added), sides),
+        reading,
+        "points",
+        F.format_string("%s%% %s do mercado", brazilian("points", 2), "lado_do_mercado"),
+        fact("{} produtos a confirmar ficaram de fora", brazilian("suspeitos", 0)),
+    )
+
+
+def _price_counts(products: DataFrame, reading: Reading) -> DataFrame:
+    """Every count tells confirmed products from those that rest on a suspect quote."""
+    leading = next(iter(reading.figures), "receita" if reading.about_sales else "produtos")
+    if not reading.dimensions:
+        counts = pricing.count_by_situation(products)
+        facts = figure("produtos"), figure("receita"), F.nullif("categorias", F.lit(""))
+        lines = worded(counts, replace(reading, dimensions=("situacao",)), leading, *facts)
+        order = position_in("chave", (CONFIRMED, TO_CONFIRM, TOTAL))
+        return lines.withColumn("ordem", order.cast(FIGURE))
+    suspect_category = F.when(F.col("possui_preco_suspeito"), F.col("categoria"))
+    counts = measures.PER_MONITORED_PRODUCT.evaluate(
+        products,
+        *reading.dimensions,
+        produtos=measures.PRODUCTS,
+        confirmados=measures.CONFIRMED_PRODUCTS,
+        suspeitos=measures.SUSPECT_PRODUCTS,
+        receita=measures.REVENUE_OR_ZERO,
+        categorias=Measure([], lambda: F.nullif(listed(suspect_category), F.lit(""))),
+    )
+    facts = map(figure, ("produtos", "confirmados", "suspeitos", "receita"))
+    return worded(counts, reading, leading, *facts, fact("Suspeitos: {}", "categorias"))
+
+
+def _about_quality(tables: Tables, reading: Reading) -> Answer:
+    """Quote the scoreboard, so that no problem is ever counted in a second way."""
+    one_problem = any(choice.column == "regra" for choice in reading.choices)
+    figures = reading.figures if one_problem else ("linhas", "receita", "regras")
+    _require(_fits(reading, _QUALITY_COLUMNS, figures), reading)
+    if one_problem or not reading.figures:
+        reading = replace(reading, dimensions=tuple(dict.fromkeys([*reading.dimensions, "regra"])))
+    problems = _chosen(tables.scoreboard, reading.choices).groupBy(*reading.dimensions)
+    board = problems.agg(
+        F.count("*").alias("regras"),
+        F.coalesce(F.sum("linhas_afetadas"), F.lit(0)).alias("linhas"),
+        F.sum("receita_afetada").alias("receita"),
+        listed("severidade").alias("severidades"),
+        listed("tabela").alias("tabelas"),
     )
+    everything = tables.time_channel.agg(total("receita")).scalar()
+    facts = [
+        fact("{} casos", brazilian("linhas", 0)),
+        fact("{}, que continuam na receita total", in_reais("receita")),
+        fact("{}% dela", brazilian(percent("receita", everything, 2), 2)),
+        *(["severidades", "tabelas"] if "regra" in reading.dimensions else [figure("regras")]),
+    ]
+    leading = next((name for name in reading.figures if name in board.columns), "linhas")
+    return Answer(SCOREBOARD.name, worded(board, reading, leading, *facts))

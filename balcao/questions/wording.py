@@ -1,196 +1,205 @@
 """The words that a question may use. Patterns apply to lower-case words without accents."""
 
 import re
-from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
-from typing import NamedTuple
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from balcao.functions.text import words
 from balcao.plans import scoreboard
-from balcao.policy import Period
-from balcao.reports.pricing import ABOVE_MARKET, DEAREST
 
 PROFIT = r"lucr\w+|marge[mn]s?|custos?|rentab\w+|prejuizos?"
 RELATIVE_DATE = (
-    r"hoje|ontem|anteontem|amanha|[nd]?es[st]a semana|(semana|mes|ano) (passad[ao]|que vem)"
-    r"|(ultim|proxim)[ao]s? (\d+ )?(dias?|semanas?|mes|meses|horas?)"
+    r"hoje|ontem|anteontem|amanha|recente\w*|[nd]?es[st][ae] (semana|mes|ano|trimestre)"
+    r"|\w+ passad[ao]|(semana|mes|ano) (atual|anterior|que vem)"
+    r"|((ultim|proxim)[ao]s?|ha) (\w+ )?(dias?|semanas?|mes|meses|horas?|anos?|trimestres?)"
+    r"|(dias?|semanas?|mes|meses|anos?) atras"
 )
-LOOSE_DATE = (
-    r"janeiro|fevereiro|marco|abril|maio|junho|julho|agosto|setembro|outubro|novembro|dezembro"
-    r"|natal|ano novo|feriados?|\d+(_\d+)+"
+WHOLE_PERIOD = r"ate (agora|o momento)|[nd]o (mes|periodo)(?! de)( todo| inteiro)?"
+MONTHS = (
+    *("janeiro", "fevereiro", "marco", "abril", "maio", "junho"),
+    *("julho", "agosto", "setembro", "outubro", "novembro", "dezembro"),
 )
-SALES = r"receitas?|vend\w+|fatur\w+|tickets?|tiquetes?|compr\w+|gast\w+|clientes?|itens|melhor\w*"
-QUALITY = r"qualidade|problemas?|erros?"
-
-FROM_THE_TOP = r"mais|maior\w*|melhor\w*|top(?![ _]tier)|principa\w+"
-FROM_THE_BOTTOM = r"menos|menor\w*|pior\w*"
-BEST_SELLERS = r"(mais|maior) (vend|fatur|receita|gast|compr)\w*|melhores|maiores"
-AMONG_THE_FIRST = r"(dos|d?entre os) (\d+|produtos|clientes|mais|melhores|maiores)"
-HOW_MANY = r"quant[oa]s?"
-WHICH_CATEGORIES = r"(qual|quais|que) (a |as )?categorias?"
-SHARE = r"representam?|participacao|percentual|porcentagem"
+LOOSE_DATE = "|".join([*MONTHS, r"natal|ano novo|feriados?|\d+(_\d+)+"])
+# Words that make the date after them start or end a period, and whether they include that date.
+STARTS = {r"desde|a partir d[eo]": True, r"depois d[eo]|apos": False}
+ENDS = {r"ate": True, r"antes d[eo]": False}
 
-# Conditions on the price table.
-PRICE_SUBJECTS = {
-    DEAREST: r"car[oa]s? (do )?que todos",
-    "classificacao_preco = 'MAIS_BARATO_QUE_TODOS'": r"barat[oa]s? (do )?que todos",
-    "possui_preco_suspeito": r"suspeit[oa]s?",
-    ABOVE_MARKET: r"car[oa]s? (do )?que (a media|o mercado)|acima d(a media d)?o mercado",
-    "diferenca_pct_vs_media < 0": (
-        r"barat[oa]s? (do )?que (a media|o mercado)|abaixo d(a media d)?o mercado"
-    ),
-}
-# Rows of the scoreboard.
-PROBLEMS = {
-    scoreboard.UNREGISTERED_SALE: r"nao cadastrad[oa]s?|sem cadastro",
-    scoreboard.EARLY_SALE: r"(antes d[oa]|anterior(es)? ao?) (cadastro|criacao)",
-    scoreboard.SUSPECT_QUOTE: r"quantos precos (\w+ )*suspeitos",
-    scoreboard.THIN_COVERAGE: r"(menos de \w+|poucos) concorrentes",
-    scoreboard.FOREIGN_BRAND: r"marca (diferente|divergente|errada)",
-    scoreboard.HOMONYM: r"nomes? (igual|iguais|repetidos?)|mesmo nome",
-    scoreboard.HONORIFIC: r"pronomes?",
-}
-# Columns to group by.
-DIMENSIONS = {
+# The columns to group or list by, under the nouns that name them. Longer nouns come first.
+NOUNS = {
     "dia_semana": r"dias? da semana",
-    "data": r"diari[ao]s?|(por|cada|qual|que|melhor|pior) dia(?! da semana)",
-    "hora": r"horas?|horarios?",
-    "canal_venda": r"canal|canais",
+    "faixa_preco": r"faixas?( de precos?)?",
+    "classificacao_preco": r"(posicao|posicoes|classes?|classificacao) de precos?|classificacao",
+    "segmento_cliente": r"(segmentos?|perfil|perfis)( de clientes?)?",
+    "hora": r"(horas?|horarios?)( do dia)?",
+    "data": r"datas?|dias?|diari[ao]s?",
+    "canal_venda": r"(canal|canais)( de vendas?)?",
     "regiao": r"regiao|regioes",
     "estado": r"estados?|ufs?",
-    "segmento_cliente": r"segmentos?|perfil|perfis",
     "categoria": r"categorias?",
     "marca": r"marcas?",
-    "faixa_preco": r"faixas? de preco",
-    "id_produto": r"(?<!de )(?<!quantos )produtos?",
-    "id_cliente": r"(\d+|qual|quais|por|cada|melhor\w*|maior\w*|principais|top) clientes?",
-}
-# Columns whose values are to be counted.
-COUNTED = {"id_cliente": "quantos clientes", "id_produto": "quantos produtos"}
-# Figures to rank by instead of revenue.
-RANKED_FIGURES = {
-    "ticket": r"tickets?|tiquetes?|valor medio",
-    "itens": r"itens|unidades",
-    "clientes": r"(mais|menos) clientes",
+    "severidade": r"severidades?|gravidades?",
+    "tabela": r"tabelas?",
+    "regra": r"regras?",
+    "id_produto": r"produtos?",
+    "id_cliente": r"clientes?",
 }
-# Values to filter on. Categories, brands and states come from the data instead.
-_VALUES = {
-    "canal_venda": {"ecommerce": r"e ?commerce|online|site", "loja_fisica": r"lojas?"},
-    "segmento_cliente": {"VIP": r"vips?", "TOP_TIER": r"top[ _]tier", "REGULAR": r"regular(es)?"},
-    "faixa_preco": {"PREMIUM": "premium", "MEDIO": "faixa media", "BASICO": r"basic[oa]s?"},
+
+_MARKET = r"(d?a media (d?o mercado|dos concorrentes|da concorrencia)|d?o mercado)"
+_EVERYONE = r"que todos( os concorrentes)?"
+# Values to filter on, longer wordings first. Other names come from the data.
+VALUES = {
+    "lado_do_mercado": {
+        "acima": rf"mais car[oa]s? (do )?que ({_MARKET}|a media)|acima {_MARKET}",
+        "abaixo": rf"mais barat[oa]s? (do )?que ({_MARKET}|a media)|abaixo {_MARKET}",
+    },
+    "classificacao_preco": {
+        "MAIS_CARO_QUE_TODOS": rf"mais car[oa]s? (do )?{_EVERYONE}",
+        "ACIMA_DA_MEDIA": r"acima da media",
+        "NA_MEDIA": r"na media( do mercado| dos concorrentes)?",
+        "ABAIXO_DA_MEDIA": r"abaixo da media",
+        "MAIS_BARATO_QUE_TODOS": rf"mais barat[oa]s? (do )?{_EVERYONE}",
+    },
+    "possui_preco_suspeito": {
+        "true": r"(precos? )?(de concorrentes? )?suspeit[oa]s?|(precos? )?a confirmar",
+        "false": r"(precos? )?confirmados?",
+    },
+    "canal_venda": {
+        "ecommerce": r"e ?commerce|(lojas? )?(online|virtual)|site",
+        "loja_fisica": r"lojas?( fisicas?)?",
+    },
+    "segmento_cliente": {"VIP": r"vips?", "TOP_TIER": r"top tier", "REGULAR": r"regular(es)?"},
+    "faixa_preco": {
+        "PREMIUM": r"premium",
+        "MEDIO": r"faixa (de preco )?medi[ao]",
+        "BASICO": r"basic[oa]s?",
+    },
     "dia_semana": {
-        "Domingo": r"domingos?|fi(m|ns) de semana",
-        "Segunda": r"segundas? feiras?|(nas?|as) segundas?",
-        "Terça": r"tercas?",
-        "Quarta": r"quartas? feiras?|(nas?|as) quartas?",
-        "Quinta": r"quintas? feiras?|(nas?|as) quintas?",
-        "Sexta": r"sextas? feiras?|(nas?|as) sextas?",
-        "Sábado": r"sabados?|fi(m|ns) de semana",
+        "Domingo": r"domingos?",
+        "Segunda": r"segundas?( feiras?)?(?! m[ae]\w+or)",
+        "Terça": r"tercas?( feiras?)?",
+        "Quarta": r"quartas?( feiras?)?(?! m[ae]\w+or)",
+        "Quinta": r"quintas?( feiras?)?(?! m[ae]\w+or)",
+        "Sexta": r"sextas?( feiras?)?(?! m[ae]\w+or)",
+        "Sábado": r"sabados?",
     },
     "regiao": {
-        "Norte": "norte",
-        "Nordeste": "nordeste",
-        "Centro-Oeste": "centro oeste",
-        "Sudeste": "sudeste",
-        "Sul": "sul",
+        "Norte": r"norte",
+        "Nordeste": r"nordeste",
+        "Centro-Oeste": r"centro oeste",
+        "Sudeste": r"sudeste",
+        "Sul": r"sul",
+    },
+    "severidade": {
+        scoreboard.ALERT: r"alertas?",
+        scoreboard.INFORMATIVE: r"informativ[oa]s?",
+        scoreboard.CORRECTED: r"corrigid[oa]s?",
+    },
+    "tabela": {
+        f"silver.{name}": rf"(silver|tabela( de)?) {name.replace('_', ' ')}"
+        for name in ("vendas", "produtos", "clientes", "preco_competidores")
     },
 }
-# Without its accent the state of Pará is a preposition, so it counts only after an article.
-_AMBIGUOUS_NAMES = {"para": "[dn]?o para"}
-# Words that make the date after them start or end a period, and by how many days they shift it.
-_STARTS = {r"desde( o)?|a partir d[eo]": 0, r"depois d[eo]|apos( o)?": 1}
-_ENDS = {r"ate( o)?": 0, r"antes d[eo]": -1}
+# Phrases that stand for several values.
+SHORTHANDS = {
+    r"fi(m|ns|nal|nais) de semana": "sabado ou domingo",
+    r"dias? ute?i[ls]": "segunda ou terca ou quarta ou quinta ou sexta",
+}
 
-_ACCENTED, _UNACCENTED = "áàâãéêíóôõúüç", "aaaaeeiooouuc"
-_WRITTEN_DATE = r"(\d\d?)/(\d\d?)/(\d{4})"
-_DEFAULT_COUNT = 10
+# Rows of the scoreboard: their wording, and what each of them counts.
+PROBLEMS = {
+    scoreboard.UNREGISTERED_SALE: (
+        r"((?<=produto )|(?<=produtos ))(nao cadastrados?|sem cadastro)",
+        "vendas",
+    ),
+    scoreboard.EARLY_SALE: (r"(antes d[oa]|anterior(es)? ao?) (cadastro|criacao)", "vendas"),
+    scoreboard.SUSPECT_QUOTE: (r"quantos precos (de concorrentes? )?(sao )?suspeitos", "precos"),
+    scoreboard.THIN_COVERAGE: (r"(menos de {competitors}|poucos) concorrentes", "produtos"),
+    scoreboard.FOREIGN_BRAND: (
+        r"marca (diferente|divergente|errada)( da que o nome cita| da citada no nome| do nome)?",
+        "produtos",
+    ),
+    scoreboard.HOMONYM: (r"nomes? (igual|iguais|repetidos?)( ao de outro)?|mesmo nome", "produtos"),
+    scoreboard.HONORIFIC: (r"pronomes? de tratamento( no nome)?", "clientes"),
+}
+QUALITY = r"(segundo o )?placar|qualidade|problemas?|erros?|afet\w+|verificad[ao]s?"
+
+# The figures that a question may ask for.
+_HOW_MANY = r"(quant[oa]s|(numero|quantidade|total) de)"
+FIGURES = {
+    "ticket": r"(tickets?|tiquetes?)( medios?)?|valor medio( (por|das?) (venda|compra)s?)?",
+    "por_dia": r"((receita|faturamento) )?medi[ao] (por dia|diari[ao])",
+    "itens": rf"({_HOW_MANY} )?(itens|unidades)",
+    "vendas": r"(quantas|(numero|quantidade) de) (vendas|compras)|(?<=mais )(vendas|compras)"
+    r"|(?<=menos )(vendas|compras)",
+    "compradores": rf"({_HOW_MANY} )?(compradores|clientes (unicos|distintos|diferentes))",
+    "clientes": rf"{_HOW_MANY} clientes|(?<=mais )clientes|(?<=menos )clientes",
+    "produtos": rf"{_HOW_MANY} produtos( distintos| diferentes)?|(?<=mais )produtos"
+    r"|(?<=menos )produtos",
+    "regras": rf"{_HOW_MANY} (regras|problemas)",
+    "linhas": rf"({_HOW_MANY} )?(linhas|casos)",
+    "receita": r"receitas?|faturamento",
+}
+SALES = r"vend(as?|e|em|eu|emos|eram|id[oa]s?)|fatur(a|am|ou|amos|aram)|compras?|compram|gast\w+"
+BUYING = r"(?<!mais )(?<!menos )compr(ou|aram)(?! mais| menos)"
+IDLE = {
+    "id_cliente": r"(nao|nunca) (compr(a|am|ou|aram)|f(ez|izeram) (nenhuma )?compras?)( nada)?"
+    r"|sem (nenhuma )?compras?",
+    "id_produto": r"(nao|nunca) (vend(e|em|eu|eram)|(foi|foram) vendidos?)( nada)?"
+    r"|sem (nenhuma )?vendas?",
+}
+SHARE = r"representam?|participacao|percentual|porcentagem"
+
+FROM_THE_TOP = r"mais|maior(es)?|melhor(es)?|top|principa(l|is)|preferid[oa]s?"
+FROM_THE_BOTTOM = r"menos|menor(es)?|pior(es)?"
+BEST_SELLING = r"(que )?mais (vend|fatur|gast|compr)\w+|(de|com) maior (receita|faturamento)"
+NEGATION = r"nao( (esta|estao|tem|ficam?|moram?|pertencem?))?|fora|exceto|excluindo|tirando|sem"
+
+# Words that ask for a list, and the small words that may stand between them and its noun.
+LISTING = r"qual|quais|que|quem|liste|listar|lista|mostre|mostrar|exiba|ranking"
+LINKING = r"[oa]s?|aos?|[dn][oa]s?|de|em|com|para|e|sao|foi|foram|noss[oa]s?|todos|todas"
+# Words that never change what is asked.
+FILLERS = (
+    rf"{LISTING}|{LINKING}|por|cada|pel[oa]s?|entre|quant[oa]|um|uma|me|ja|ainda|como|total"
+    r"|ha|tem|temos|tivemos|teve|tiveram|houve|existem|esta|estao|estamos|ficam?|geram?|gerou"
+    r"|fizemos|fez|fizeram|feitas?|favor|diga|dados|devemos|conferir|monitorados?|cadastrados?"
+)
+
+# Number words and their values.
+_NUMBERS = {
+    **dict(zip("um dois tres quatro cinco seis sete oito nove dez".split(), range(1, 11))),
+    **dict(zip("onze doze treze quatorze quinze dezesseis dezessete".split(), range(11, 18))),
+    **{"uma": 1, "duas": 2, "catorze": 14, "dezoito": 18, "dezenove": 19},
+    **dict(zip("vinte trinta quarenta cinquenta sessenta setenta".split(), range(20, 80, 10))),
+    **{"oitenta": 80, "noventa": 90, "cem": 100, "cento": 100, "duzentos": 200, "trezentos": 300},
+    **{"quatrocentos": 400, "quinhentos": 500, "mil": 1000},
+}
+_NUMBER_WORD = rf"(?:{'|'.join(_NUMBERS)})\b"
+
+_ACCENTED, _UNACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ_", "aaaaaeeeeiiiiooooouuuucn "
 
 
 def plain(text: str) -> str:
     """The words of a text in lower case and without accents, separated by single spaces."""
-    unaccented = text.lower().translate(str.maketrans(_ACCENTED, _UNACCENTED))
-    return " ".join(re.findall(r"\w+", unaccented))
+    unmarked = "".join(char for char in text.lower() if not unicodedata.combining(char))
+    return " ".join(re.findall(r"\w+", unmarked.translate(str.maketrans(_ACCENTED, _UNACCENTED))))
 
 
 def plain_column(text: Column) -> Column:
     """`plain` for a column."""
-    return F.translate(F.array_join(words(text), " "), _ACCENTED, _UNACCENTED)
-
-
-class Name(NamedTuple):
-    """A value of a column, and the plain words by which a question names it."""
-
-    column: str
-    value: str
-    wording: str
-
-
-class Question:
-    """A question, and the vocabulary found in it."""
-
-    def __init__(self, text: str, names: Sequence[Name] = ()) -> None:
-        self.text = text
-        # What is left of a date without its year stays one word, for LOOSE_DATE to find.
-        self._words = plain(re.sub(r"(?<=\d)[/-](?=\d)", "_", re.sub(_WRITTEN_DATE, " ", text)))
-        # Longest first: Mato Grosso do Sul names neither Mato Grosso nor the region Sul.
-        wordings = sorted(dict.fromkeys(name.wording for name in names), key=len, reverse=True)
-        said = [wording for wording in wordings if self._strike_out(wording)]
-        self._named = [name for name in names if name.wording in said]
-
-    def _strike_out(self, wording: str) -> bool:
-        """Remove a name from the words, so that nothing else matches it. False if it is absent."""
-        pattern = _AMBIGUOUS_NAMES.get(wording, wording)
-        self._words, found = re.subn(rf"\b{pattern}\b", "_", self._words)
-        return found > 0
-
-    def says(self, pattern: str) -> bool:
-        """Whether whole words of the question match the pattern."""
-        return re.search(rf"\b(?:{pattern})\b", self._words) is not None
-
-    def picks(self, patterns: Mapping[str, str]) -> list[str]:
-        """The keys whose patterns the question says."""
-        return [choice for choice, pattern in patterns.items() if self.says(pattern)]
-
-    @property
-    def choices(self) -> dict[str, list[str]]:
-        """The values that the question is limited to, by column."""
-        chosen = {column: self.picks(values) for column, values in _VALUES.items()}
-        for name in self._named:
-            chosen.setdefault(name.column, []).append(name.value)
-        return {column: values for column, values in chosen.items() if values}
-
-    @property
-    def count(self) -> int:
-        """How many places of a ranking are wanted."""
-        number = re.search(r"\b[1-9]\d{0,2}\b", self._words)
-        return int(number[0]) if number else _DEFAULT_COUNT
-
-    @property
-    def is_about_leaders(self) -> bool:
-        """Whether it asks which of the best sellers do something, so that ranking comes first."""
-        return self.says(AMONG_THE_FIRST) and self.says(BEST_SELLERS)
-
-    def period(self, covered: Period) -> Period | None:
-        """From the first to the last date written as dd/mm/yyyy.
-
-        A single date after a word such as "desde" or "até" reaches to that end of `covered`.
-
-        Raises:
-            ValueError: A date is impossible, or the period ends before it starts.
-        """
-        written = re.findall(_WRITTEN_DATE, self.text)
-        days = [date(int(year), int(month), int(day)) for day, month, year in written]
-        if len(days) != 1:
-            return Period(min(days), max(days)) if days else None
-        (day,) = days
-        lead_in = plain(re.split(_WRITTEN_DATE, self.text)[0]).removesuffix(" dia")
-        for words_before, shift in _STARTS.items():
-            if re.search(rf"\b({words_before})$", lead_in):
-                return Period(day + timedelta(shift), covered.end)
-        for words_before, shift in _ENDS.items():
-            if re.search(rf"\b({words_before})$", lead_in):
-                return Period(covered.start, day + timedelta(shift))
-        return Period(day, day)
+    unmarked = F.regexp_replace(F.lower(text), r"\p{M}", "")
+    return F.array_join(words(F.translate(unmarked, _ACCENTED, _UNACCENTED)), " ")
+
+
+def in_digits(text: str) -> str:
+    """Plain words in which numbers such as "vinte e cinco" are written in digits."""
+
+    def digits(match: re.Match) -> str:
+        number = 0
+        for value in filter(None, map(_NUMBERS.get, match[0].split())):
+            number = max(number, 1) * value if value == 1000 else number + value
+        # Alone, "um" and "uma" are articles.
+        return match[0] if number == 1 else str(number)
+
+    return re.sub(rf"\b{_NUMBER_WORD}(?:(?: e)? {_NUMBER_WORD})*", digits, text)

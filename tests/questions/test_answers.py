@@ -6,9 +6,10 @@ import pytest
 
 from balcao import Warehouse
 from balcao.jobs.daily import run_daily
-from balcao.questions.answers import STANDING_QUESTIONS, free_text_question_answers
-from tests.support.frames import bag
-from tests.support.shop import customer, product, quote, sale, write_exports
+from balcao.questions.answers import free_text_question_answers
+from balcao.statements import with_inputs
+from tests.support.duck import query_exports
+from tests.support.shop import customer, product, quote, sale, write_exports, write_file
 
 SHOP = {
     "clientes": [customer("c1", "Ana", "SN"), customer("c2", "Bia", "VA"), customer("c3", "Caio")],
@@ -40,7 +41,7 @@ ANSWERS = {
     "Qual a receita de OTICA?": ["Total: receita de R$ 200,00"],
     "Quanto vende a marca Zeta online?": ["Total: receita de R$ 12.000,00"],
     "Quantos clientes temos em Serra do Norte?": [
-        "Total: receita de R$ 30.000,00; 3 vendas; ticket médio de R$ 10.000,00; 2 clientes"
+        "Total: 2 clientes; receita de R$ 30.000,00; 3 vendas; ticket médio de R$ 10.000,00"
     ],
     "Quanto os VIPs representam da receita?": [
         "Total: receita de R$ 30.000,00; 3 vendas; ticket médio de R$ 10.000,00; 1 clientes; 99,2%"
@@ -67,6 +68,29 @@ ANSWERS = {
     "Quantas vendas são de produtos não cadastrados?": [
         "Venda de produto não cadastrado: 1 casos; R$ 50,00, que continuam na receita total; 0,17%"
     ],
+    "Quais clientes nunca compraram?": ["Caio / c3: "],
+    "Quantos clientes compraram?": ["Total: 2 compradores"],
+    "Quantos clientes não compraram?": ["Total: 1 clientes"],
+    "Quais clientes não compraram na loja física?": ["Bia / c2: ", "Caio / c3: "],
+    "Quais produtos nunca foram vendidos?": ["Lente / p3: "],
+    "Quantos produtos temos na categoria Ótica?": ["Total: 2 produtos"],
+    "Quantos VIPs temos?": ["Total: 1 clientes"],
+    "Qual foi a receita em 2025?": ["Total: receita de R$ 30.250,00"],
+    "Qual foi a receita em 2026?": ["Total: receita de R$ 0,00; 0 vendas"],
+    "Qual foi a receita fora do Sudeste?": ["Total: receita de R$ 250,00"],
+    "Qual foi a receita do produto LUPA?": ["Total: receita de R$ 200,00"],
+    "Quantos produtos premium estão mais caros que todos os concorrentes?": ["Total: 0 produtos"],
+    "Qual canal teve o maior número de vendas?": ["E-commerce: 3 vendas", "Loja física: 2 vendas"],
+    "Quais são os dois produtos de menor receita?": ["Produto não cadastrado", "Lupa / p2: "],
+    "Quantos produtos há em cada posição de preço?": [
+        "Mais caro que todos: 2 produtos; 1 confirmados; 1 suspeitos",
+        "Mais barato que todos: 1 produtos",
+    ],
+    "Quantas regras de qualidade têm severidade alerta, por tabela?": [
+        "silver.vendas: 1 casos",
+        "silver.preco_competidores: 1 casos",
+        "silver.produtos: 0 casos",
+    ],
 }
 REFUSALS = {
     "Qual produto dá mais lucro?": "lucro",
@@ -77,6 +101,14 @@ REFUSALS = {
     "Quanto vendemos em 30/02/2026?": "data impossível",
     "Vai chover? '); DROP TABLE x": "assunto desconhecido",
     "": "assunto desconhecido",
+    None: "assunto desconhecido",
+    "Quanto vendemos há 3 dias?": "data relativa",
+    "Quanto vendemos este ano?": "data relativa",
+    "Qual foi a receita do produto XYZ123?": "nome desconhecido",
+    "Qual foi a receita da marca Inexistente?": "nome desconhecido",
+    "Qual a receita por forma de pagamento?": "palavras desconhecidas",
+    "Quantos produtos estão mais caros que todos em 2025?": "cruzamento indisponível",
+    "Quantas vendas são de produtos não cadastrados no Sul?": "cruzamento indisponível",
 }
 
 
@@ -103,6 +135,30 @@ def test_what_the_data_cannot_tell_is_declined(replies, question):
     assert (line.situacao, line.interpretacao) == ("RECUSADA", REFUSALS[question])
 
 
-def test_the_standing_questions_get_a_reply_straight_from_the_exports(spark, awkward_exports):
-    lines = bag(free_text_question_answers(spark, awkward_exports), "pergunta", "resposta")
-    assert {question for question, reply in lines if reply} == set(STANDING_QUESTIONS)
+def test_the_exported_questions_are_answered_in_full_and_in_order(spark, samples, tmp_path):
+    expected = {
+        "Qual a receita por marca?": """
+            SELECT marca, sum(receita) FROM gold_sales_wide GROUP BY 1 ORDER BY 2 DESC, 1""",
+        "Quais os 1000 melhores clientes?": """
+            SELECT id_cliente, receita FROM gold_customer_segments ORDER BY 2 DESC, 1 LIMIT 1000""",
+        "Quais produtos não têm preço suspeito?": """
+            SELECT id_produto, receita FROM gold_price_position
+            WHERE NOT possui_preco_suspeito ORDER BY 2 DESC, 1""",
+        "Quantos clientes compraram por hora em janeiro de 2026?": """
+            SELECT printf('%02d', hora), count(DISTINCT id_cliente) FROM silver_sales
+            WHERE year(data) = 2026 GROUP BY 1 ORDER BY 1""",
+        "Quais os 2 produtos com mais vendas em cada faixa de preço?": """
+            SELECT faixa_preco || ' / ' || id_produto, total_vendas FROM gold_product_sales
+            QUALIFY rank() OVER (PARTITION BY faixa_preco ORDER BY -total_vendas, id_produto) <= 2
+            ORDER BY 2 DESC, 1""",
+    }
+    for export in (samples / "sf0.001").iterdir():
+        if export.stem != "perguntas":
+            (tmp_path / export.name).symlink_to(export)
+    write_file(tmp_path / "perguntas.parquet", "perguntas", enumerate(expected))
+
+    lines = free_text_question_answers(spark, str(tmp_path)).orderBy("posicao").collect()
+    for question, sql in expected.items():
+        _, rows = query_exports(tmp_path, with_inputs(sql))
+        found = [(row.posicao, (row.chave, row.valor)) for row in lines if row.pergunta == question]
+        assert found == list(enumerate(rows, 1))
