@@ -1,7 +1,7 @@
 """From raw documents to token ids that are fit to train on.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
-Every result is written as Parquet and read again, so a lost executor repeats part of one stage only.
+Every result is written as Parquet and read again, so a lost executor costs part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
