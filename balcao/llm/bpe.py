@@ -55,7 +55,7 @@ WITH RECURSIVE state AS (
     ) USING (word)
     WHERE NOT settled AND start IS DISTINCT FROM pair_start
 )
-SELECT word, token FROM state WHERE settled ORDER BY start
+SELECT start, token FROM state WHERE settled ORDER BY start
 """
 
 # A token ranks after the two that it was trained from, so the repeats of a word's lowest pair are
@@ -88,7 +88,7 @@ WITH RECURSIVE state AS (
         ANTI JOIN (SELECT word, place + 1 AS place FROM chosen) USING (word, place)
     )
 )
-SELECT word, token FROM state WHERE settled ORDER BY start
+SELECT start, token FROM state WHERE settled ORDER BY start
 """
 
 _SPELL = """
@@ -112,12 +112,23 @@ def _shared_tables(rows: DataFrame, ranks: dict[bytes, int]) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast((ranks, merges, pa.table(spellings)))
 
 
+def _neighbouring_bytes(ranks: dict[bytes, int]) -> np.ndarray:
+    """For every two bytes, whether any token holds them side by side."""
+    spelt = np.frombuffer(b"".join(ranks), np.uint8)
+    inner = np.ones(len(spelt), bool)
+    inner[offsets_of([*map(len, ranks)])[:-1]] = False
+    table = np.zeros((256, 256), bool)
+    table[np.roll(spelt, 1)[inner], spelt[inner]] = True
+    return table
+
+
 class _Codec:
     """One task's in-memory database, and the words that it has merged so far."""
 
     def __init__(self, ranks: dict[bytes, int], merges: pa.Table, spellings: pa.Table) -> None:
         self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._inside_a_token = _neighbouring_bytes(ranks)
         self._known: dict[str, bytes] = {}
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(merges).create("merges")
@@ -164,20 +175,21 @@ class _Codec:
                 self._known.update(zip(map(bytes.decode, spellings), self._merge(spellings, query)))
 
     def _merge(self, words: list[bytes], query: str) -> list[bytes]:
-        """The packed ids of each word."""
-        lengths = [len(word) for word in words]
-        tokens = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        following = np.roll(tokens, -1)
-        following[offsets_of(lengths)[1:] - 1] = -1
+        """The packed ids of each word. Parts that no token could join are merged independently."""
+        bounds = offsets_of([*map(len, words)])
+        spelt = np.frombuffer(b"".join(words), np.uint8)
+        opens = ~self._inside_a_token[np.roll(spelt, 1), spelt]
+        opens[bounds[:-1]] = True
+        tokens = self._byte_ids[spelt]
         symbols = {
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), lengths),
+            "word": opens.cumsum(dtype=np.int32),
             "start": np.arange(len(tokens), dtype=np.int32),
             "token": tokens,
-            "following": following,
+            "following": np.roll(np.where(opens, -1, tokens), -1),
         }
         merged = self._query(query, "symbols", symbols)
         ids = merged["token"].to_numpy()
-        cuts = offsets_of(np.bincount(merged["word"].to_numpy())) * ids.itemsize
+        cuts = merged["start"].to_numpy().searchsorted(bounds) * ids.itemsize
         packed = ids.tobytes()
         return [packed[start:stop] for start, stop in pairwise(cuts.tolist())]
 

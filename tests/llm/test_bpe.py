@@ -1,5 +1,6 @@
 import hashlib
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -22,6 +23,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks, librar
     alphabets = ["ab", "acgt", " \n\t \x1c\x85a", "=-*.", "01 9", "étions' ", "漢字😀я", "aeinrst"]
     texts = ["".join(draw.choices(a, k=n)) for a in alphabets for n in (5, 47, 48, 49, 700)]
     texts += ["".join(chr(draw.randrange(0x800)) for _ in range(500)), "a" * 47, "a" * 1001]
+    texts.append("".join(draw.choices(string.ascii_lowercase, k=100_000)))
     rows = [*enumerate(texts, 100), *awkward_rows("I'll say it's 12,345.6%  DON'T\r\n\r\n")]
 
     encoded = bpe.encode(with_clashing_columns(spark, rows).coalesce(2), ranks, round_trip=True)
