@@ -11,7 +11,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to grow the trees. `penalty` shrinks leaf values, and a leaf holds `leaf_rows` or more."""
+    """How to grow the trees. `penalty` shrinks leaf values; a leaf holds `leaf_rows` or more."""
 
     trees: int = 60
     depth: int = 4

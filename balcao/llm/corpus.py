@@ -45,11 +45,14 @@ def with_labels(rows: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -
     `labels` has `doc_id` and a `label` of 0 or 1. Other labels and null ids are ignored, and an id
     with both labels counts as 1. The bound is what allows the broadcast, so `rows` do not move.
     """
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+    # Only about twice the sample takes part in the final sort, however many labels there are.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     drawn = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+        usable.where(draw * usable.count() < 2 * most)
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(draw, "doc_id")
         .limit(most)
     )
     return rows.join(F.broadcast(materialize(drawn)), "doc_id")

@@ -172,12 +172,13 @@ def _gaps(found: DataFrame) -> DataFrame:
     covered = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.struct(F.coalesce("covered", F.lit(0)).alias("resume"), F.col("start").alias("stop"))
     opens_run = F.isnull("covered") | (F.col("start") > F.col("covered"))
+    before_runs = F.sort_array(F.collect_list(F.when(opens_run, gap)))
     tail = F.struct(F.max("end").alias("resume"), F.lit(None).cast("int").alias("stop"))
     return (
         found.select("version", F.inline("spans"))
         .withColumn("covered", covered)
         .groupBy("version")
-        .agg(F.array_append(F.sort_array(F.collect_list(F.when(opens_run, gap))), tail).alias("gaps"))
+        .agg(F.array_append(before_runs, tail).alias("gaps"))
     )
 
 

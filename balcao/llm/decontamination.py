@@ -15,12 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.llm.corpus import packed, version, whole_text
-from balcao.operators.joins import lookup
+from balcao.operators.joins import FILTER_CELLS, likely_among, lookup
 from balcao.scratch import materialize
 
-# The Bloom filter has at most this many cells of 64 bits. That is enough for 5 million seeds.
-FILTER_CELLS = 1 << 20
-
 
 @dataclass(frozen=True)
 class Overlap:
@@ -82,15 +79,6 @@ def _surroundings(overlap: Overlap) -> Column:
     return F.array(*map(_word_at, range(-overlap.slack, overlap.words)))
 
 
-def _likely_hits(seeds: DataFrame, wanted: DataFrame, cells: int) -> DataFrame:
-    """The rows of `seeds` that pass a Bloom filter of those `wanted`, of at most `cells` rows."""
-    cell = F.pmod("seed", F.lit(cells))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {shift} & 63))" for shift in (40, 46, 52)))
-    bloom = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
-    passes = (cell == F.col("cell")) & (bits.bitwiseAND(F.col("set_bits")) == bits)
-    return seeds.join(F.broadcast(bloom), passes, "left_semi")
-
-
 def _verified_starts(overlap: Overlap) -> Column:
     """The document positions at which an overlap around this hit starts."""
     allowed = F.when(F.col("length") == overlap.words, overlap.substitutions).otherwise(0)
@@ -126,7 +114,7 @@ def find_overlaps(
     )
     seeds = _with_seeds(docs.select(version(), _word_hashes()), overlap)
     likely = materialize(
-        _likely_hits(seeds, wanted, filter_cells).select(
+        likely_among(seeds, wanted, "seed", filter_cells).select(
             "seed", "version", "position", _surroundings(overlap).alias("ours")
         )
     )

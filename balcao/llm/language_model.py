@@ -10,6 +10,7 @@ input and on those weights, so a lost one is simply run again.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -26,6 +27,8 @@ from balcao.llm.corpus import version, whole_text
 from balcao.llm.words import TEXT_BYTES_AT_ONCE, Words
 
 _ID = np.dtype("<u2")
+# A word after its space. Merging takes quadratic time, so a very long one is encoded in stretches.
+_WORD = ".[^ ]{0,100}"
 _ID_BYTES_AT_ONCE = 1 << 20
 _WINDOWS_AT_ONCE = 192
 
@@ -74,7 +77,7 @@ class LanguageModel:
         of_classes = np.concatenate([network.log_probabilities(*batch) for batch in batches])
         return of_classes + self.log_share.take(ids)
 
-    def batches(self, ids: np.ndarray, lengths: np.ndarray, stride: int):
+    def batches(self, ids: np.ndarray, lengths: np.ndarray, stride: int) -> Iterator[tuple]:
         """Windows of inputs, their target classes, and which of those count.
 
         Every sequence closes with the end mark, so one shift gives each the end mark as its start.
@@ -102,19 +105,10 @@ def to_subwords(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def encode_partition(batches: Batches) -> Batches:
         encoder = tiktoken.Encoding(
-            "words", pat_str=" [^ ]*", mergeable_ranks=shared.value, special_tokens={}
+            "words", pat_str=_WORD, mergeable_ranks=shared.value, special_tokens={}
         )
         for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
-            words = Words.of(batch["text"])
-            spaced = pc.binary_join(lists_of(words.distinct, [len(words.distinct)]), " ")
-            pieces = encoder.encode_to_numpy(f" {spaced[0]}", disallowed_special=()).astype(_ID)
-            starts = np.flatnonzero(opens_word.take(pieces))
-            lengths = np.diff(starts, append=len(pieces))
-            pieces[starts[words.numbers[-1]]] = end
-            ids = pieces.take(ranges(starts.take(words.numbers), lengths.take(words.numbers)))
-            offsets = (offsets_of(words.totals(lengths)) * _ID.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-            subwords = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
+            subwords = _encode(Words.of(batch["text"]), encoder, opens_word, end)
             yield batch.drop_columns("text").append_column("subwords", subwords)
 
     rows = docs.select("doc_id", version(), whole_text().alias("text"))
@@ -122,6 +116,20 @@ def to_subwords(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return rows.mapInArrow(encode_partition, schema)
 
 
+def _encode(words: Words, encoder: tiktoken.Encoding, opens_word: np.ndarray, end: int) -> pa.Array:
+    """The packed ids of each text. Its distinct words are encoded once, in a single call."""
+    spaced = pc.binary_join(lists_of(words.distinct, [len(words.distinct)]), " ")
+    pieces = encoder.encode_to_numpy(f" {spaced[0]}", disallowed_special=()).astype(_ID)
+    starts = np.flatnonzero(opens_word.take(pieces))
+    lengths = np.diff(starts, append=len(pieces))
+    # The empty word that closes each text came out as a lone space.
+    pieces[starts[words.numbers[-1]]] = end
+    ids = pieces.take(ranges(starts.take(words.numbers), lengths.take(words.numbers)))
+    offsets = (offsets_of(words.totals(lengths)) * _ID.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def _opens_word(ranks: dict[bytes, int]) -> np.ndarray:
     opens = np.zeros(end_mark(ranks) + 1, bool)
     opens[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
@@ -158,7 +166,9 @@ def count_subwords(encoded: DataFrame, size: int) -> np.ndarray:
     return _summed(parts, size)
 
 
-def untrained_model(counts: np.ndarray, opens_word: np.ndarray, training: Training) -> LanguageModel:
+def untrained_model(
+    counts: np.ndarray, opens_word: np.ndarray, training: Training
+) -> LanguageModel:
     """A model that knows only how frequent subwords are.
 
     Classes hold about equal shares of the corpus, so the commonest subwords have one each. Those

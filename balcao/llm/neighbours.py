@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from balcao.llm.batches import runs
@@ -166,12 +166,11 @@ def nearest_neighbours(
     def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    def in_cells(vectors: DataFrame, shard: Column, block: Column):
-        dealt = _usable(vectors).select("*", shard.alias("shard"), block.alias("block"))
-        cell = ["shard", "block", "length"]
+    def in_cells(vectors: DataFrame, shard: Column, block: Column) -> GroupedData:
+        cell = {"shard": shard, "block": block, "length": F.size("embedding")}
         # A stated count keeps Spark from merging cells that are small in bytes but not in work.
         tasks = shuffle_partitions(vectors.sparkSession)
-        return dealt.withColumn("length", F.size("embedding")).repartition(tasks, *cell).groupBy(cell)
+        return _usable(vectors).withColumns(cell).repartition(tasks, *cell).groupBy(*cell)
 
     def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = []

@@ -1,4 +1,4 @@
-"""Add-one word probabilities: the baseline that a language model has to beat.
+"""Add-one word probabilities: the plainest language model, as a baseline for others.
 
 The vocabulary grows with the corpus, so it is never sent anywhere whole. A bounded number of the
 commonest words is broadcast and scored where the texts lie. That removes most tokens and every hot
@@ -93,7 +93,7 @@ def unigram_scores(
     )
     # A repeated row adds its sums once per copy, and is restored as often.
     copies = F.count("n_tokens")
-    log_counts = F.sum("log_counts") / copies
+    score = F.sum("log_counts") / copies - F.max("n_tokens") * math.log10(tokens + distinct + 1)
     return (
         partial.drop("rare")
         .unionByName(rare, allowMissingColumns=True)
@@ -102,7 +102,7 @@ def unigram_scores(
             F.max("n_tokens").alias("n_tokens"),
             (F.sum("n_known") / copies).cast("long").alias("n_known"),
             F.lit(tokens).cast("long").alias("train_tokens"),
-            (log_counts - F.max("n_tokens") * math.log10(tokens + distinct + 1)).alias("base_score"),
+            score.alias("base_score"),
             F.sequence(F.lit(1), copies).alias("copies"),
         )
         .select("version.doc_id", "*", F.explode("copies").alias("copy"))

@@ -167,7 +167,7 @@ def read_records(spark: SparkSession, folder: str, wanted: DataFrame | None = No
 
     The columns are `record_id`, `url`, `payload_bytes`, `payload_digest`, `refers_to`, `payload`
     and `record_type`. A revisit has the size and digest of its payload, but not the payload. Only
-    the frames that hold wanted records are fetched, and every payload is checked against its digest.
+    the frames that hold wanted records are fetched. Every payload is checked against its digest.
     """
     folder = Files(spark, folder).absolute(folder)
 

@@ -66,7 +66,8 @@ def strong_spans(text):
 
 def test_strong_spans_equal_those_of_a_plain_scan(spark, tmp_path):
     draw = random.Random(0)
-    pieces = [*"\"' :=\n😀é", "TOKEN", "secret=", "api_key: ", "toKen=", "AKIA", "AB12CD34", "0a1b2c3d"]
+    pieces = [*"\"' :=\n😀é", "TOKEN", "secret=", "api_key: ", "toKen=", "AKIA", "AB12CD34"]
+    pieces += ["0a1b2c3d"]
     rows = [(100 + n, "".join(draw.choices(pieces, k=200))) for n in range(200)]
     rows += [(99, "0123456789abcdef " * 3000), *awkward_rows(f"token = '{'5f' * 9}' {ACCESS_ID}")]
     scan = secret_scan(spark, write_corpus(tmp_path, documents=(DOCUMENTS, rows)))

@@ -61,7 +61,8 @@ def test_case_and_punctuation_do_not_hide_a_passage_and_equal_items_count_once(s
 def test_clean_rows_stay_as_they_are_even_if_the_item_has_no_id(spark):
     item = prose("item", 20)
     rows = awkward_rows(item)
-    kept = drop_contaminated(with_clashing_columns(spark, rows), frame(spark, ITEMS, [(None, item)]))
+    benchmark = frame(spark, ITEMS, [(None, item)])
+    kept = drop_contaminated(with_clashing_columns(spark, rows), benchmark)
     clean = [row for row in rows if item not in (row[1] or "")]
     assert bag(kept) == bag(with_clashing_columns(spark, clean))
 

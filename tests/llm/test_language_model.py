@@ -60,7 +60,7 @@ def test_every_row_gets_both_scores_from_the_rows_that_are_not_held_out(spark, t
 
 
 def test_subwords_spell_the_words_and_close_with_the_end_mark(spark, ranks):
-    library = tiktoken.Encoding("t", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("t", pat_str=".{1,101}", mergeable_ranks=ranks, special_tokens={})
     expected = Counter()
     for doc_id, text in ROWS:
         ids = [n for word in words_of(text) for n in library.encode_ordinary(f" {word.decode()}")]

@@ -77,7 +77,8 @@ def test_names_are_counted_wherever_their_words_stand_in_a_row(spark, tmp_path):
     found = licence_scan(spark, write_corpus(tmp_path, documents=(DOCUMENTS, rows))).collect()
     assert Counter(row[:6] for row in found) == expected
     assert all({*row.base_labels.split(",")} <= {"", *row.labels.split(",")} for row in found)
-    assert {row.labels for row in found if row.doc_id == 5} == {"apache,bsd,gpl,isc,mit,mpl,unlicense"}
+    (with_notices,) = (row for row in found if row.doc_id == 5)
+    assert with_notices.labels == "apache,bsd,gpl,isc,mit,mpl,unlicense"
 
 
 def test_other_columns_are_ignored_and_nothing_is_shuffled(spark):

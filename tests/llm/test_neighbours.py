@@ -20,7 +20,7 @@ def recall_of(found, ids, vectors, query_ids):
         del cosines[query_id]
         rows = sorted((row for row in found if row.query_id == query_id), key=lambda r: -r.score)
         assert [row.rank for row in rows] == [1, 2, 3, 4, 5]
-        assert [row.score for row in rows] == pytest.approx([cosines[r.vec_id] for r in rows], 1e-12)
+        assert [r.score for r in rows] == pytest.approx([cosines[r.vec_id] for r in rows], 1e-12)
         hits += len({row.vec_id for row in rows} & set(sorted(cosines, key=cosines.get)[-5:]))
     return hits / (5 * len(query_ids))
 

@@ -1,11 +1,9 @@
 """The abuse and the credentials in this file are made up for the test."""
 
 import pytest
-import tiktoken
 
 import corpus_pipeline
 from balcao.llm import queries
-from balcao.llm.vocabulary import SPLIT_PATTERN
 from balcao.scratch import materialize
 from tests.llm.support import awkward_rows, prose, with_clashing_columns, write_corpus
 from tests.support.frames import bag, keyed
@@ -32,7 +30,7 @@ def corpus(folder, **rows):
     return write_corpus(folder, **{n: (schema, rows.get(n, [])) for n, schema in SCHEMAS.items()})
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, ranks):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library):
     folder = corpus(tmp_path, benchmark=[(0, QUESTION)])
     docs = with_clashing_columns(spark, [*TEXTS.items(), *awkward_rows(prose("copied"))])
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
@@ -50,7 +48,6 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, ranks):
         "secrets": [11, 14],
         "tokens": [11, 14],
     }
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     ids = keyed(docs.where("doc_id IN (1, 14)"), "doc_id", "ids")
     assert library.decode(ids[14]) == f"{prose(15)} api_key = '[REDACTED]'" and ids[1] == []
 
