@@ -1,11 +1,12 @@
 """Exact Hamming self-joins of 64-bit fingerprints with vantage-point trees (Yianilos, 1993).
 
-A node splits its fingerprints at their median distance from one of them, the vantage point. By the
-triangle inequality, a query can have neighbours across that boundary only if it lies within the
-radius of it. Spark builds the upper levels, whose leaves are shards: a fingerprint is a member of
-one, and a visitor of those whose boundaries it overlaps. Each task builds the lower levels.
+A node splits its fingerprints by their distance from a vantage point. By the triangle inequality, a
+query can have neighbours across a boundary only if it lies within the radius of it. Spark builds
+the upper levels, whose leaves are shards: in a tree, a fingerprint is a member of one shard, and a
+visitor of those whose boundaries it overlaps. Each task builds the lower levels.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -28,11 +29,10 @@ _QUERIES_AT_ONCE = 8192
 
 @dataclass(frozen=True)
 class Sizes:
-    """How many fingerprints a leaf, a shard and a single tree hold. No result depends on them."""
+    """How many fingerprints a leaf and a shard hold. No result depends on them."""
 
     leaf: int = 96
     shard: int = 32_768
-    tree: int = 500_000
 
     def __post_init__(self) -> None:
         if min(self.leaf, self.shard) < 2:
@@ -82,31 +82,32 @@ class VantageTree:
         return _Node(vantage, boundary, self._grow(rows[inside]), self._grow(rows[~inside]))
 
 
-def _roots(fingerprints: DataFrame, radius: int, sizes: Sizes) -> DataFrame:
-    """Every fingerprint as a member of the root of each tree that it belongs to.
+def _top_levels(fingerprints: DataFrame, radius: int, sizes: Sizes) -> DataFrame:
+    """Every fingerprint as a member of one branch in each of `radius + 1` trees.
 
-    Unrelated fingerprints all lie about 32 bits apart, so the work in one tree grows almost with
-    the square of its size. More than `sizes.tree` are therefore spread over a forest. Two within
-    `radius` bits agree on one of `radius + 1` blocks of bits, so one tree per block and value
-    loses no pair.
+    Unrelated fingerprints all lie about 32 bits apart, so most overlap any boundary, and in a
+    single deep tree the visitors would grow almost with the square of the input. But two
+    fingerprints within `radius` have distance 0 on one of `radius + 1` blocks of bits. So each tree
+    starts by measuring on its own block, with one branch per distance, and the triangle bound then
+    rules out every other branch. Each such level leaves at most a quarter of the rows together.
     """
-    if fingerprints.count() <= sizes.tree:
-        roots = [F.lit(0).cast("long")]
-    else:
-        cuts = [64 * block // (radius + 1) for block in range(radius + 2)]
-        masks = [np.uint64((1 << stop) - (1 << start)) for start, stop in pairwise(cuts)]
-        roots = [
-            F.xxhash64(F.lit(block), F.col("fingerprint").bitwiseAND(int(mask.view(np.int64))))
-            for block, mask in enumerate(masks)
-        ]
-    shard = F.explode(F.array(*roots)).alias("shard")
+    depth = max(1, math.ceil(math.log(1 + fingerprints.count() / (2 * sizes.shard), 4)))
+    vantages = np.random.default_rng(0).integers(2**64, size=depth, dtype=np.uint64).view(np.int64)
+    differences = [F.col("fingerprint").bitwiseXOR(vantage) for vantage in vantages.tolist()]
+    branches = []
+    for start, stop in pairwise(64 * block // (radius + 1) for block in range(radius + 2)):
+        block = int(np.uint64((1 << stop) - (1 << start)).view(np.int64))
+        distances = (F.bit_count(difference.bitwiseAND(block)) for difference in differences)
+        branches.append(F.xxhash64(F.lit(block), *distances))
+    shard = F.explode(F.array_distinct(F.array(*branches))).alias("shard")
     return fingerprints.select(shard, F.lit(False).alias("visitor"), "fingerprint")
 
 
 def shards(fingerprints: DataFrame, radius: int, sizes: Sizes = Sizes()) -> DataFrame:
     """Rows of `shard`, `visitor` and `fingerprint`, with at most `sizes.shard` members per shard.
 
-    Any two fingerprints within `radius` meet in a shard of which at least one is a member.
+    Any two fingerprints within `radius` meet in a shard of which at least one is a member. A
+    crowded shard is split at the median distance from one of its members, again and again.
     """
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
     boundary, visitor = F.col("boundary"), F.col("visitor")
@@ -114,9 +115,11 @@ def shards(fingerprints: DataFrame, radius: int, sizes: Sizes = Sizes()) -> Data
     # Inner members visit the outer side, so outer members need not visit the inner one.
     goes_in = inside | visitor & (distance < boundary + radius)
     goes_out = distance + radius >= boundary
-    outward = F.explode(F.array_compact(F.array(F.when(goes_in, False), F.when(goes_out, True))))
+    sides = F.array_compact(F.array(F.when(goes_in, False), F.when(goes_out, True)))
+    child = F.when(boundary.isNull(), F.col("shard")).otherwise(F.xxhash64("shard", "outward"))
+    visits = visitor | (inside & F.col("outward")).eqNullSafe(True)
 
-    placed = _roots(fingerprints, radius, sizes)
+    placed = _top_levels(fingerprints, radius, sizes)
     while True:
         members = placed.where(~visitor)
         vantage = F.min_by("fingerprint", F.xxhash64("shard", "fingerprint")).alias("vantage")
@@ -129,14 +132,11 @@ def shards(fingerprints: DataFrame, radius: int, sizes: Sizes = Sizes()) -> Data
             .groupBy("shard", "vantage")
             .agg(F.floor(F.median(distance)).alias("boundary"))
         )
-        joined = lookup(placed, splits, "shard", spread_by=["fingerprint"])
-        moved = joined.withColumn("outward", outward).select(
-            F.xxhash64("shard", "outward").alias("shard"),
-            (visitor | inside & F.col("outward")).alias("visitor"),
-            "fingerprint",
+        placed = materialize(
+            lookup(placed, splits, "shard", spread_by=["fingerprint"])
+            .withColumn("outward", F.explode_outer(sides))
+            .select(child.alias("shard"), visits.alias("visitor"), "fingerprint")
         )
-        staying = joined.where(boundary.isNull()).select(*moved.columns)
-        placed = materialize(staying.union(moved))
 
 
 def _all_pairs(tree: VantageTree, visitors: Iterator[np.ndarray], radius: int) -> Pairs:

@@ -53,27 +53,28 @@ def test_votes_do_not_overflow_in_a_very_long_text():
     assert simhash("word " * 140_000) == simhash("word " * 4)
 
 
-@pytest.mark.parametrize("sizes", [Sizes(leaf=4, shard=200), Sizes(leaf=4, shard=140, tree=0)])
-def test_a_tree_and_a_forest_both_find_exactly_the_near_pairs(spark, points, sizes):
+@pytest.mark.parametrize("sizes", [Sizes(leaf=4), Sizes(leaf=4, shard=40)])
+def test_the_trees_find_exactly_the_near_pairs_however_shards_are_split(spark, points, sizes):
     expected = Counter(pair for pair in combinations(points, 2) if apart(*pair) <= 4)
     assert bag(near_pairs(frame(spark, "fingerprint long", zip(points)), 4, sizes)) == expected
 
 
-def test_each_fingerprint_is_a_member_of_one_bounded_shard(spark, points):
-    placed = shards(frame(spark, "fingerprint long", zip(points)), 4, Sizes(shard=250))
+def test_each_fingerprint_is_a_member_of_one_bounded_shard_per_tree(spark, points):
+    placed = shards(frame(spark, "fingerprint long", zip(points)), 4, Sizes(shard=110))
     members = placed.where("NOT visitor")
-    assert bag(members, "fingerprint") == Counter(zip(points))
-    assert max(bag(members, "shard").values()) <= 250
+    assert bag(members, "fingerprint") == Counter(zip(points * 5))
+    assert max(bag(members, "shard").values()) <= 110
+    assert not placed.where("visitor").isEmpty()
 
 
 def test_spanning_links_connect_the_same_groups_without_all_pairs(spark, points):
     small_batches = spark.newSession()
     small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     fingerprints = frame(small_batches, "fingerprint long", zip(points))
-    links = bag(spanning_links(fingerprints, 4, Sizes(leaf=4, shard=250)))
+    links = bag(spanning_links(fingerprints, 4, Sizes(leaf=4, shard=110)))
     pairs = [pair for pair in combinations(points, 2) if apart(*pair) <= 4]
     assert groups_of(links) == groups_of(pairs)
-    assert len(links) < 2 * len(points) < len(pairs) / 5
+    assert len(links) < 3 * len(points) < len(pairs) / 5
 
 
 def test_documents_get_the_smallest_id_that_links_reach(spark_at_scale, tmp_path):
