@@ -4,7 +4,7 @@ Texts become subword ids once. The chance of a subword is that of its class, whi
 predicts from the subwords before it, times its share of that class in the corpus (Goodman, "Classes
 for fast maximum entropy training"). So probabilities sum to one over the whole vocabulary.
 
-Training is one pass over every training token, in a few rounds. In each round every task improves
+Training is one pass over every training token, in a few phases. In each phase every task improves
 the current weights on its own texts, and Spark averages the results. A task depends only on its
 input and on those weights, so a lost one is simply run again.
 """
@@ -44,7 +44,7 @@ class Training:
         classes: About how many classes the subwords are dealt into.
         embedded: This many frequent subwords have an embedding; others share that of their class.
         rate: The optimiser's step size.
-        rounds: The share of the texts that is done after each round. Small first rounds give all
+        phases: The share of the texts that is done after each phase. Small first phases give all
             tasks a common start, without which their weights could not be averaged.
         seed: Fixes the first weights.
     """
@@ -55,7 +55,7 @@ class Training:
     classes: int = 48
     embedded: int = 1024
     rate: float = 0.01
-    rounds: tuple[float, ...] = (0.02, 0.15, 1.0)
+    phases: tuple[float, ...] = (0.02, 0.15, 1.0)
     seed: int = 0
 
 
@@ -216,13 +216,13 @@ def train(
 ) -> LanguageModel:
     """Learn from every subword of the rows of `to_subwords`.
 
-    The rows are read once per round and once for counting, so they should be stored. The weights
+    The rows are read once per phase and once for counting, so they should be stored. The weights
     vary a little with their partitioning. Without rows, all subwords are about equally likely.
     """
     opens_word = _opens_word(ranks)
     model = untrained_model(count_subwords(encoded, len(opens_word)), opens_word, training)
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(1000)) / 1000
-    for start, stop in pairwise([0, *training.rounds]):
+    for start, stop in pairwise([0, *training.phases]):
         model = _improved(model, encoded.where((turn >= start) & (turn < stop)), training.rate)
     return model
 
