@@ -96,14 +96,17 @@ class Tables:
 
     def built_on(self, stored: Mapping[str, DataFrame | None]) -> Tables:
         """The same raw data and policy, with just these tables taken as stored."""
-        return Tables(self.raw, self.policy, stored.get)
+        return self._with_stored(stored.get)
 
     def with_sales_cleaned(self) -> Tables:
         """The same tables, for work that reads the sales many times: they are cleaned only once."""
         if self.stored("silver.vendas") is not None:
             return self
         cleaned = {"silver.vendas": materialize(self.sales)}
-        return Tables(self.raw, self.policy, lambda name: cleaned.get(name, self.stored(name)))
+        return self._with_stored(lambda name: cleaned.get(name, self.stored(name)))
+
+    def _with_stored(self, stored: Callable[[str], DataFrame | None]) -> Tables:
+        return Tables(self.raw, self.policy, stored, as_sent=self.as_sent, edition=self.edition)
 
     @_stored_in("silver.produtos")
     def catalogue(self) -> DataFrame:

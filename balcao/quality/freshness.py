@@ -2,7 +2,8 @@
 
 Loads may be handed over in any order, in parts and repeatedly, or as one table that grows. A narrow
 ledger keeps the sale time of every row received, and the verdicts are made again from the earliest
-load that has gained rows. So they always equal those of one run over everything received.
+load that has gained rows. So they equal those of one run over everything received. A newer export
+raises the mark for the loads judged after it, and leaves the verdicts on earlier ones as they were.
 """
 
 from datetime import datetime

@@ -147,6 +147,7 @@ class _Reader:
         figures = self._figures(subject)
         self._take(r"total de (vendas|compras)", "vendas")
         about_quality = bool(self._take(wording.QUALITY) or unit)
+        picks_customers = self._find(wording.WHO_BOUGHT) and choices
         buying = bool(self._take(wording.BUYING))
         about_sales = bool(self._take(rf"{wording.SALES}|compr(ou|aram)") or buying)
         share = bool(self._take(wording.SHARE))
@@ -163,6 +164,9 @@ class _Reader:
         if buying:
             figures = ["compradores" if name == "clientes" else name for name in figures]
         dimensions = tuple(dict.fromkeys([*grouped, *listed]))
+        if picks_customers and "compradores" not in figures[:1] and "id_cliente" not in dimensions:
+            reply = "Posso contar ou listar esses clientes, mas não somar todas as suas compras."
+            raise Unanswerable("cruzamento indisponível", reply)
         flags = about_quality, about_sales, share
         return Reading(dimensions, choices, tuple(figures), ranking, leaders, idle, *flags)
 
@@ -191,8 +195,8 @@ class _Reader:
         spellings: dict[tuple[str, str], list[str]] = {}
         for name in sorted(names, key=lambda n: (-len(n.wording), n.column not in _NEEDS_NOUN)):
             spellings.setdefault((name.wording, name.column), []).append(name.value)
-        for (said, column), values in spellings.items():
-            pattern = said
+        for (spoken, column), values in spellings.items():
+            pattern = said = re.sub(r"(?<=\d) (?=\d)", "[ _]?", spoken)
             if column in _NEEDS_NOUN or len(said) <= 2:
                 pattern = f"(?:{_NEEDS_NOUN.get(column) or NOUNS[column]}) (?:d[aeo] )?{said}"
             elif re.fullmatch(wording.FILLERS, said):
@@ -251,8 +255,10 @@ class _Reader:
             "percent": float(100 * self._policy.suspect_ratio),
         }
         for name, (pattern, unit) in wording.PROBLEMS.items():
-            if self._choose(pattern.format(**limits), "regra", (name.format(**limits),)):
-                return unit
+            title = name.format(**limits)
+            for said in (wording.plain(title), pattern.format(**limits)):
+                if self._choose(said, "regra", (title,)):
+                    return unit
         return None
 
     def _values(self) -> None:

@@ -13,7 +13,8 @@ PROFIT = r"lucr\w+|marge[mn]s?|custos?|rentab\w+|prejuizos?"
 RELATIVE_DATE = (
     r"hoje|ontem|anteontem|amanha|recente\w*|[nd]?es[st][ae] (semana|mes|ano|trimestre)"
     r"|\w+ passad[ao]|(semana|mes|ano) (atual|anterior|que vem)"
-    r"|((ultim|proxim)[ao]s?|ha) (\w+ )?(dias?|semanas?|mes|meses|horas?|anos?|trimestres?)"
+    r"|(ultim[ao]s?|proxim[ao]s?|ha) (\d+ |uma? |algu\w+ |pouc\w+ )?"
+    r"(dias?|semanas?|mes|meses|horas?|anos?|trimestres?)"
     r"|(dias?|semanas?|mes|meses|anos?) atras"
 )
 WHOLE_PERIOD = r"ate (agora|o momento)|[nd]o (mes|periodo)(?! de)( todo| inteiro)?"
@@ -72,7 +73,7 @@ VALUES = {
     "segmento_cliente": {"VIP": r"vips?", "TOP_TIER": r"top tier", "REGULAR": r"regular(es)?"},
     "faixa_preco": {
         "PREMIUM": r"premium",
-        "MEDIO": r"faixa (de preco )?medi[ao]",
+        "MEDIO": r"faixa (de preco )?medi[ao]|(?<=produtos )medios?",
         "BASICO": r"basic[oa]s?",
     },
     "dia_semana": {
@@ -130,7 +131,7 @@ _HOW_MANY = r"(quant[oa]s|(numero|quantidade|total) de)"
 FIGURES = {
     "ticket": r"(tickets?|tiquetes?)( medios?)?|valor medio( (por|das?) (venda|compra)s?)?",
     "por_dia": r"((receita|faturamento) )?medi[ao] (por dia|diari[ao])",
-    "itens": rf"({_HOW_MANY} )?(itens|unidades)",
+    "itens": rf"({_HOW_MANY} )?(itens|unidades)|quantidades? vendidas?",
     "vendas": r"(quantas|(numero|quantidade) de) (vendas|compras)|(?<=mais )(vendas|compras)"
     r"|(?<=menos )(vendas|compras)",
     "compradores": rf"({_HOW_MANY} )?(compradores|clientes (unicos|distintos|diferentes))",
@@ -143,6 +144,8 @@ FIGURES = {
 }
 SALES = r"vend(as?|e|em|eu|emos|eram|id[oa]s?)|fatur(a|am|ou|amos|aram)|compras?|compram|gast\w+"
 BUYING = r"(?<!mais )(?<!menos )compr(ou|aram)(?! mais| menos)"
+# In "a receita dos clientes que compraram X", X picks the customers and not the sales to add up.
+WHO_BOUGHT = r"(que|quem) (ja )?compr(ou|aram)(?! mais| menos)"
 IDLE = {
     "id_cliente": r"(nao|nunca) (compr(a|am|ou|aram)|f(ez|izeram) (nenhuma )?compras?)( nada)?"
     r"|sem (nenhuma )?compras?",
@@ -163,7 +166,8 @@ LINKING = r"[oa]s?|aos?|[dn][oa]s?|de|em|com|para|e|sao|foi|foram|noss[oa]s?|tod
 FILLERS = (
     rf"{LISTING}|{LINKING}|por|cada|pel[oa]s?|entre|quant[oa]|um|uma|me|ja|ainda|como|total"
     r"|ha|tem|temos|tivemos|teve|tiveram|houve|existem|esta|estao|estamos|ficam?|geram?|gerou"
-    r"|fizemos|fez|fizeram|feitas?|favor|diga|dados|devemos|conferir|monitorados?|cadastrados?"
+    r"|fizemos|fez|fizeram|feitas?|favor|diga|brut[ao]"
+    r"|dados|devemos|conferir|monitorados?|cadastrados?"
 )
 
 # Number words and their values.
@@ -173,7 +177,8 @@ _NUMBERS = {
     **{"uma": 1, "duas": 2, "catorze": 14, "dezoito": 18, "dezenove": 19},
     **dict(zip("vinte trinta quarenta cinquenta sessenta setenta".split(), range(20, 80, 10))),
     **{"oitenta": 80, "noventa": 90, "cem": 100, "cento": 100, "duzentos": 200, "trezentos": 300},
-    **{"quatrocentos": 400, "quinhentos": 500, "mil": 1000},
+    **{"quatrocentos": 400, "quinhentos": 500, "seiscentos": 600, "setecentos": 700},
+    **{"oitocentos": 800, "novecentos": 900, "mil": 1000},
 }
 _NUMBER_WORD = rf"(?:{'|'.join(_NUMBERS)})\b"
 

@@ -7,10 +7,11 @@ import pytest
 from balcao import Period
 from balcao.questions.reading import Choice, Name, Unanswerable, read_question
 
-STATES = [
+NAMES = [
     Name("estado", "MT", "mato grosso"),
     Name("estado", "MS", "mato grosso do sul"),
     Name("estado", "PA", "para"),
+    Name("nome_produto", "Forno 110/220", "forno 110 220"),
 ]
 
 
@@ -21,6 +22,12 @@ STATES = [
         ("Quanto vendemos no MATO GROSSO e no Pará?", ["estado = MT ou PA"]),
         ("Quanto vendemos para clientes do Sul?", ["regiao = Sul"]),
         ("Quanto vendemos no fim de semana?", ["dia_semana = Sábado ou Domingo"]),
+        ("Quantas vendas há por dia da semana?", []),
+        ("Quanto vendeu o produto Forno 110/220?", ["nome_produto = Forno 110/220"]),
+        (
+            'Quantas linhas a regra "Preço de concorrente abaixo de 60% do nosso" afeta?',
+            ["regra = Preço de concorrente abaixo de 60% do nosso"],
+        ),
         ("Receita dos clientes que não são VIP", ["segmento_cliente fora de VIP"]),
         (
             "Receita fora do Sul e da região Norte na loja física",
@@ -29,7 +36,7 @@ STATES = [
     ],
 )
 def test_a_word_filters_on_one_thing_and_a_negation_reaches_only_its_list(text, choices):
-    assert [*map(str, read_question(text, STATES).choices)] == choices
+    assert [*map(str, read_question(text, NAMES).choices)] == choices
 
 
 def test_every_spelling_of_a_name_is_chosen():
@@ -84,6 +91,7 @@ def test_only_a_ranking_has_a_length_and_never_takes_it_from_a_date(text, places
         "Qual o produto mais caro?",
         "Qual canal vende mais e qual vende menos?",
         "Quanto vendemos em 05/01/2026 e 07/01/2026?",
+        "Qual a receita dos clientes que compraram na loja física?",
         "Quanto vendemos no Sul ou na loja física?",
     ],
 )
