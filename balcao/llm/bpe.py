@@ -209,6 +209,9 @@ def encode(
 
     Each match of `pattern` is encoded by itself, and the spelling of a special token is ordinary
     text. With `round_trip`, the same task decodes the ids again into the bytes `decoded`.
+
+    Long texts and long words are encoded whole. Every input row gets a row, also if it repeats or
+    its id is null. Other columns are ignored, and no rows give no rows.
     """
     tables = _shared_tables(docs, ranks)
 

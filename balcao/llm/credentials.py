@@ -148,7 +148,10 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 30
 
     A span has a `kind`, a `role`, a `start` and an exclusive `end` in code points, and says whether
     it is `linked` to a complementary part. Strong parts are always reported, weak ones only if they
-    are linked and no strong part of their role covers them. A null or empty text has no spans.
+    are linked and no strong part of their role covers them.
+
+    A null or empty text has no spans, and a long one is scanned whole. Every input row gets a row,
+    also if it repeats or its id is null. Other columns are ignored, and no rows give no rows.
     """
     searched = [_matches(whole_text(), part, n) for n, part in enumerate([*parts, _SCOPE_END])]
     found = F.filter(F.array(*searched), lambda part: part["steps"].isNotNull())
@@ -188,7 +191,7 @@ def redact_secrets(
     """All rows and columns of `docs`, with `mask` in place of each run of spans that touch.
 
     A row without spans, null text included, stays as it is. In the others, `length_column` is set
-    to the new number of characters.
+    to the new number of characters. Repeated rows stay repeated, and columns may have any names.
     """
 
     def masked(characters: Column) -> Column:

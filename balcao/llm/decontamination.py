@@ -130,6 +130,10 @@ def flag_contamination(
 
     `overlap_words` counts its words that lie in any overlap. `items` names the benchmark items,
     ascending and separated by commas; one with a null id contaminates but is not named.
+
+    A null or empty text is clean, as is every text beside an empty benchmark. Long texts are
+    searched whole. Every input row gets a row, also if it repeats or its id is null. Other columns
+    are ignored, and no rows give no rows.
     """
     word = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
     evidence = (
@@ -156,6 +160,9 @@ def flag_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, that overlap no benchmark item."""
+    """The rows of `docs`, with all their columns, that overlap no benchmark item.
+
+    Each row is judged by its text alone, so null and empty texts stay, and so do clean repeats.
+    """
     contaminated = materialize(find_overlaps(docs, benchmark, overlap).select("version").distinct())
     return packed(docs).join(contaminated, "version", "left_anti").select("row.*")

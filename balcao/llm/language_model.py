@@ -96,6 +96,7 @@ def to_subwords(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Each document's `doc_id`, `version` and `subwords`: 16-bit ids, closed by the end mark.
 
     A to Z are lower-cased, and each word between ASCII white space is encoded after one space.
+    A null text is empty. Other columns are ignored, and no rows give no rows.
     """
     end = end_mark(ranks)
     if end > np.iinfo(_ID).max:
@@ -230,7 +231,8 @@ def train(
 def score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of `to_subwords`, with `n_subwords` and the log10 probability `score` instead.
 
-    Each subword is scored once, and so is the end mark; that is all a null or empty text has.
+    Each subword is scored once, and so is the end mark; that is all a null or empty text has. A
+    long text only takes more windows. Every row gets a score, also if it repeats or has no id.
     """
 
     def score_partition(batches: Batches) -> Batches:

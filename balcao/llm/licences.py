@@ -118,6 +118,9 @@ def scan_licences(docs: DataFrame, scanner: LicenceScanner | None = None) -> Dat
     A span has a `start` and an exclusive `end` in words from 0, the name of its `template`, that
     one's `label`, and its `coverage` from 0 to 1. Spans of different templates may overlap. A null
     or empty text has no words and no spans. Nothing is shuffled.
+
+    Long texts are scanned whole. Every input row gets a row, also if it repeats or its id is null.
+    Other columns are ignored, and no rows give no rows.
     """
     findings = per_text(scanner or LicenceScanner(), _FINDINGS, whole_text())
     return docs.select("doc_id", findings.alias("findings")).select("doc_id", "findings.*")

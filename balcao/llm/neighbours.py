@@ -155,7 +155,8 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`. A query is never its own neighbour, only vectors of
     equal length are compared, and ties go to the smaller id. A vector takes no part if it or its id
     is null, if it is empty or zero, or if it holds a null or non-finite component. An id that
-    repeats counts once.
+    repeats counts once. With fewer than `k` candidates all are returned, and with none no row is.
+    Other columns are ignored.
     """
     shards = math.ceil(candidates.count() / search.shard_rows) or 1
     blocks = math.ceil(queries.count() / search.block_rows) or 1

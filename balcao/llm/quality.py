@@ -115,6 +115,8 @@ def score_quality(
     """Measure every document once, learn from those with a `label`, and `score` them all.
 
     An empty or null text is scored by statistics that are all 0. Without labels, all score a half.
+    Long texts are measured whole. Every input row gets a row, also if it repeats or its id is null.
+    Other columns are ignored, and no rows give no rows.
     """
     measured = materialize(measure(docs))
     return predict(measured, train(measured, labels, boosting, training_rows))

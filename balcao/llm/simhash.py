@@ -67,6 +67,9 @@ def near_duplicate_groups(
     Documents link if their fingerprints differ in at most `max_distance` bits. The component id is
     the smallest id that links reach, and null only if all those ids are null. All texts without
     words, null included, share fingerprint 0 and so form one group.
+
+    Long texts count whole, and a tied bit is 0. Every input row gets a row, also if it repeats.
+    Other columns are ignored, and no rows give no rows.
     """
     return _grouped(docs, shingle_words, max_distance, sizes).select(
         "version.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
@@ -76,7 +79,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Of each group, the row with the smallest id and all its columns; once even if it repeats."""
+    """Of each group, the row with the smallest id and all its columns.
+
+    A null id ranks last. Of rows with one id and text, the least by the other columns stays.
+    """
     grouped = _grouped(docs, shingle_words, max_distance, Sizes())
     kept = grouped.where(F.col("version") == F.col("first")).select("version")
     repeats = Window.partitionBy("version").orderBy(F.to_json(F.col("row").dropFields("text")))

@@ -91,6 +91,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
 
     A clause has a `start` and an exclusive `end` in code points, the `pattern` of its heaviest
     match, and the `probability` that it is toxic. A text without any, null included, scores 0.
+
+    Long texts are scored whole. Every input row gets a row, also if it repeats or its id is null.
+    Other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _verdict(lexicon).alias("verdict")).select("doc_id", "verdict.*")
 
@@ -98,7 +101,10 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
 def drop_toxic(
     docs: DataFrame, lexicon: Lexicon = ENGLISH, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, that score below `threshold`."""
+    """The rows of `docs`, with all their columns, that score below `threshold`.
+
+    Each row is judged by its text alone, so null and empty texts stay, and so do clean repeats.
+    """
     return docs.where(_verdict(lexicon)["score"] < threshold)
 
 

@@ -6,7 +6,6 @@ the upper levels, whose leaves are shards: in a tree, a fingerprint is a member
 visitor of those whose boundaries it overlaps. Each task builds the lower levels.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -89,9 +88,10 @@ def _top_levels(fingerprints: DataFrame, radius: int, sizes: Sizes) -> DataFrame
     single deep tree the visitors would grow almost with the square of the input. But two
     fingerprints within `radius` have distance 0 on one of `radius + 1` blocks of bits. So each tree
     starts by measuring on its own block, with one branch per distance, and the triangle bound then
-    rules out every other branch. Each such level leaves at most a quarter of the rows together.
+    rules out every other branch. The first such level leaves at most a quarter of the rows
+    together, and each further one about halves that.
     """
-    depth = max(1, math.ceil(math.log(1 + fingerprints.count() / (2 * sizes.shard), 4)))
+    depth = 1 + (fingerprints.count() // (8 * sizes.shard)).bit_length()
     vantages = np.random.default_rng(0).integers(2**64, size=depth, dtype=np.uint64).view(np.int64)
     differences = [F.col("fingerprint").bitwiseXOR(vantage) for vantage in vantages.tolist()]
     branches = []

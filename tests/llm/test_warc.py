@@ -8,6 +8,8 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from balcao.llm import warc
 from balcao.llm.queries import archive_round_trip
@@ -82,6 +84,23 @@ def test_all_pages_are_restored_also_from_revisits(spark, archive):
     assert bag(warc.restore_pages(spark, str(archive))) == expected
 
 
+def test_a_task_that_dies_halfway_leaves_no_record_twice(spark, tmp_path):
+    @F.arrow_udf("string")
+    def dies_once(ids: pa.Array) -> pa.Array:
+        if TaskContext.get().attemptNumber() == 0 and ids[-1].as_py() > 2500:
+            raise OSError("executor lost")
+        return pa.array([f"<p>{page_id}</p>" * 50 for page_id in ids.to_pylist()])
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    pages = session.range(3000, numPartitions=1).select("id", F.lit("u"), dies_once("id"))
+    warc.write_archive(pages.toDF("page_id", "url", "html"), str(tmp_path), bundle_bytes=100_000)
+
+    index = warc.read_index(spark, str(tmp_path))
+    assert bag(index, "page_id") == Counter(zip(range(3000)))
+    assert {(file.name,) for file in tmp_path.glob("bundles/*.zst")} == set(bag(index, "bundle"))
+
+
 def test_the_largest_id_of_equal_payloads_is_the_response(spark, tmp_path):
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in ROWS]
     expected = Counter()
