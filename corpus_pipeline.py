@@ -2,6 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
 Every result is written as Parquet and read again, so a lost executor costs part of one stage.
+
+All stages but the last pass on every column, whatever its name and nulls included. Texts are
+processed whole, and a null one counts as empty. Repeated rows become one among the near duplicates,
+where the smallest id wins and a null id ranks last. No documents give an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
