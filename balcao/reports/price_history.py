@@ -68,7 +68,10 @@ def market_price_at_sale_time(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _episodes(quotes: DataFrame) -> DataFrame:
-    """The suspect quotes after one plausible quote form an episode, which the next one ends."""
+    """The suspect quotes after one plausible quote form an episode, which the next one ends.
+
+    A window holds what was collected from one competitor's page, one quote per instant.
+    """
     in_time = Window.partitionBy(*QUOTE_KEY).orderBy("data_coleta")
     neighbours = {
         "episode": F.count_if(~F.col("preco_suspeito")).over(in_time),
