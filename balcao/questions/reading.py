@@ -21,6 +21,7 @@ _SUPERLATIVE = f"{wording.FROM_THE_TOP}|{wording.FROM_THE_BOTTOM}"
 # Brands and product names can be ordinary words, so they count only after these nouns.
 _NEEDS_NOUN = {"marca": "marcas?", "nome_produto": "produtos?"}
 _NO_COSTS = "Os dados têm só a receita bruta, sem custo, margem ou lucro. Quer ver a receita?"
+_ONE_CONDITION = "Só sei contar ou listar os clientes que compraram algo, ou os que não compraram."
 
 
 class Unanswerable(ValueError):
@@ -136,37 +137,38 @@ class _Reader:
         self._words = wording.in_digits(self._words)
         if self._find(wording.PROFIT):
             raise Unanswerable("lucro", _NO_COSTS)
+        if found := self._find(wording.MISLEADING):
+            raise Unanswerable("sem essa medida", f"Não sei calcular: {found[0]}.")
         self._period()
         leaders = self._leaders()
         unit = self._problem()
         self._values()
         idle = next(iter(self._take_each(wording.IDLE)), None)
         choices = self._join_choices()
+
         by_segment = any(choice.column == "segmento_cliente" for choice in choices)
         subject = idle or (leaders and leaders[0]) or ("id_cliente" if by_segment else None)
         figures = self._figures(subject)
-        self._take(r"total de (vendas|compras)", "vendas")
+        if unit and not {*figures} <= {unit, "linhas", "receita"}:
+            raise Unanswerable("sem essa medida", f"Nesse problema, o placar conta só {unit}.")
         about_quality = bool(self._take(wording.QUALITY) or unit)
         picks_customers = self._find(wording.WHO_BOUGHT) and choices
         buying = bool(self._take(wording.BUYING))
         about_sales = bool(self._take(rf"{wording.SALES}|compr(ou|aram)") or buying)
         share = bool(self._take(wording.SHARE))
+
         with_nouns = self._words
         grouped, listed = self._dimensions()
         if subject and not (grouped or listed or figures or about_sales or share):
             listed = [subject]
+        dimensions = tuple(dict.fromkeys([*grouped, *listed]))
         ranking = self._ranking(grouped, listed)
 
-        understood = bool(figures or grouped or listed or choices or about_sales or about_quality)
+        understood = bool(figures or dimensions or choices or about_sales or about_quality)
         self._require_all_read(with_nouns, understood)
-        if unit and not {*figures} <= {unit, "linhas", "receita"}:
-            raise Unanswerable("sem essa medida", f"Nesse problema, o placar conta só {unit}.")
-        if buying:
-            figures = ["compradores" if name == "clientes" else name for name in figures]
-        dimensions = tuple(dict.fromkeys([*grouped, *listed]))
-        if picks_customers and "compradores" not in figures[:1] and "id_cliente" not in dimensions:
-            reply = "Posso contar ou listar esses clientes, mas não somar todas as suas compras."
-            raise Unanswerable("cruzamento indisponível", reply)
+        about_customers = "compradores" in figures[:1] or "id_cliente" in dimensions
+        if (picks_customers and not about_customers) or (buying and idle):
+            raise Unanswerable("cruzamento indisponível", _ONE_CONDITION)
         flags = about_quality, about_sales, share
         return Reading(dimensions, choices, tuple(figures), ranking, leaders, idle, *flags)
 
@@ -300,7 +302,9 @@ class _Reader:
         figures = self._take_each(wording.FIGURES)
         if subject and self._take("quantos"):
             figures.insert(0, COUNTED_AS[subject])
-        return sorted(figures, key=lambda name: name not in ranked)
+        figures.sort(key=lambda name: name not in ranked)
+        buyers = {"clientes": "compradores"} if self._find(wording.BUYING) else {}
+        return [buyers.get(name, name) for name in figures]
 
     def _dimensions(self) -> tuple[list[str], list[str]]:
         """The columns after "por" or "cada", and those whose values are asked for.

@@ -116,7 +116,10 @@ PROBLEMS = {
     ),
     scoreboard.EARLY_SALE: (r"(antes d[oa]|anterior(es)? ao?) (cadastro|criacao)", "vendas"),
     scoreboard.SUSPECT_QUOTE: (r"quantos precos (de concorrentes? )?(sao )?suspeitos", "precos"),
-    scoreboard.THIN_COVERAGE: (r"(menos de {competitors}|poucos) concorrentes", "produtos"),
+    scoreboard.THIN_COVERAGE: (
+        r"(monitorados? em )?(menos de {competitors}|poucos) concorrentes",
+        "produtos",
+    ),
     scoreboard.FOREIGN_BRAND: (
         r"marca (diferente|divergente|errada)( da que o nome cita| da citada no nome| do nome)?",
         "produtos",
@@ -143,7 +146,7 @@ FIGURES = {
     "receita": r"receitas?|faturamento",
 }
 SALES = r"vend(as?|e|em|eu|emos|eram|id[oa]s?)|fatur(a|am|ou|amos|aram)|compras?|compram|gast\w+"
-BUYING = r"(?<!mais )(?<!menos )compr(ou|aram)(?! mais| menos)"
+BUYING = r"(?<!mais )(?<!menos )compr(am|ou|aram)(?! mais| menos)|(fez|fizeram|tem) compras"
 # In "a receita dos clientes que compraram X", X picks the customers and not the sales to add up.
 WHO_BOUGHT = r"(que|quem) (ja )?compr(ou|aram)(?! mais| menos)"
 IDLE = {
@@ -152,6 +155,11 @@ IDLE = {
     "id_produto": r"(nao|nunca) (vend(e|em|eu|eram)|(foi|foram) vendidos?)( nada)?"
     r"|sem (nenhuma )?vendas?",
 }
+# Known words that together ask for something else: single sales, or sales against their mean.
+MISLEADING = (
+    r"(maior|menor|melhor|pior)(es)? (venda|compra)s?"
+    rf"|(receita|faturamento|{SALES})( \w+)? (acima da|abaixo da|na) media"
+)
 SHARE = r"representam?|participacao|percentual|porcentagem"
 
 FROM_THE_TOP = r"mais|maior(es)?|melhor(es)?|top|principa(l|is)|preferid[oa]s?"
@@ -164,10 +172,10 @@ LISTING = r"qual|quais|que|quem|liste|listar|lista|mostre|mostrar|exiba|ranking"
 LINKING = r"[oa]s?|aos?|[dn][oa]s?|de|em|com|para|e|sao|foi|foram|noss[oa]s?|todos|todas"
 # Words that never change what is asked.
 FILLERS = (
-    rf"{LISTING}|{LINKING}|por|cada|pel[oa]s?|entre|quant[oa]|um|uma|me|ja|ainda|como|total"
+    rf"{LISTING}|{LINKING}|por|cada|pel[oa]s?|entre|quant[oa]|me|ja|ainda|como|total"
     r"|ha|tem|temos|tivemos|teve|tiveram|houve|existem|esta|estao|estamos|ficam?|geram?|gerou"
     r"|fizemos|fez|fizeram|feitas?|favor|diga|brut[ao]"
-    r"|dados|devemos|conferir|monitorados?|cadastrados?"
+    r"|dados|devemos|conferir"
 )
 
 # Number words and their values.

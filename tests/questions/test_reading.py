@@ -1,5 +1,7 @@
 """The questions in this file are made up for the test."""
 
+import random
+from contextlib import suppress
 from datetime import date
 
 import pytest
@@ -92,9 +94,24 @@ def test_only_a_ranking_has_a_length_and_never_takes_it_from_a_date(text, places
         "Qual canal vende mais e qual vende menos?",
         "Quanto vendemos em 05/01/2026 e 07/01/2026?",
         "Qual a receita dos clientes que compraram na loja física?",
+        "Quais clientes compraram na loja física e nunca compraram no e-commerce?",
+        "Quantos clientes foram cadastrados em 2025?",
+        "Quantos clientes fizeram uma compra?",
+        "Quantos produtos têm receita acima da média?",
+        "Qual a maior venda por canal?",
         "Quanto vendemos no Sul ou na loja física?",
     ],
 )
 def test_a_word_number_or_negation_that_is_left_over_is_never_ignored(text):
     with pytest.raises(Unanswerable):
         read_question(text)
+
+
+def test_any_jumble_of_words_is_read_or_declined():
+    words = """quais quantos dos de a em e por cada não fora mais menos melhores que 0 3 mil 2025
+        31/12/9999 00/00/0000 1/2 ٣ dezembro antes depois entre clientes produtos região sul para
+        vip receita vendas compraram faturam suspeitos qualidade ( \\ _1 İ""".split()
+    draw = random.Random(0)
+    for _ in range(3000):
+        with suppress(Unanswerable):
+            read_question(" ".join(draw.choices(words, k=draw.randint(1, 7))), NAMES)
