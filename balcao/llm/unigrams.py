@@ -23,6 +23,8 @@ from balcao.scratch import materialize
 COMMON_WORDS = 500_000
 # Only words of up to this many bytes are broadcast, which bounds the size of the common ones.
 _LONGEST_COMMON_WORD = 64
+# Rarer words do not compete to be common, which bounds the number that one task has to sort.
+_LEAST_COMMON_SHARE = 5e-8
 
 
 def count_words(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -82,9 +84,10 @@ def unigram_scores(
     `base_score`, the log10 probability. No result depends on `common_words`.
     """
     counts = materialize(count_words(docs, learn_from))
-    tokens, distinct = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
-    tokens = tokens or 0
-    partial = materialize(_score_common_words(docs, counts, common_words))
+    totals = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("uses")).first()
+    tokens, distinct, uses = (total or 0 for total in totals)
+    frequent = counts.where(F.col("uses") >= uses * _LEAST_COMMON_SHARE)
+    partial = materialize(_score_common_words(docs, frequent, common_words))
 
     rare_words = partial.select("version", F.explode("rare").alias("word"))
     known = counts.where("count > 0").select("word", "count")
