@@ -20,7 +20,7 @@ from balcao.llm.words import TEXT_BYTES_AT_ONCE, Words
 from balcao.operators.joins import lookup
 from balcao.scratch import materialize
 
-COMMON_WORDS = 500_000
+COMMON_WORDS = 250_000
 # Only words of up to this many bytes are broadcast, which bounds the size of the common ones.
 _LONGEST_COMMON_WORD = 64
 # Rarer words do not compete to be common, which bounds the number that one task has to sort.

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from balcao.llm.batches import offsets_of
 
 # The more text is split at once, the more often its words repeat and the less is done per word.
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 class Words(NamedTuple):
