@@ -3,27 +3,38 @@
 Unit vectors are projected onto a few Gaussian directions. Those are 2-stable: a pair's squared
 projected distance, over its true one, follows a chi-square law. A kd-tree hands out projected
 neighbours from near to far and each is verified on the original vector, until a better one would
-have shown up by now with the chosen confidence.
+have shown up by now with the chosen confidence. That projected distance is the query's horizon.
 
-Candidates are dealt into shards and queries into blocks by their ids, so that a task's memory is
-bounded whatever the vectors are, and a vector with very many copies is spread like any other.
+The top of the tree divides the candidates into regions, and tasks build the rest. A query first
+searches where it lies itself, and then travels only to the regions within the horizon found there.
+A crowded region is dealt into shards and its queries into blocks by their ids, so a task's memory
+is bounded whatever the vectors are.
 """
 
 import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from balcao.llm.batches import runs
+from balcao.llm.batches import Batches, lists_of, ranges, runs, slices
+from balcao.llm.kd_trees import KdTree, Regions
+from balcao.scratch import materialize
 from balcao.session import shuffle_partitions
 
-_NO_ID = np.iinfo(np.int64).max
 # Rounding must not hide a copy of the query, whose distance is zero.
 _TOLERANCE = 1e-9
+_SAMPLED_PER_REGION = 16
+_COMPONENTS_AT_ONCE = 1 << 20
+_VISITS_AT_ONCE = 1 << 17
+_CELL = "region", "shard", "block", "length"
 
 
 @dataclass(frozen=True)
@@ -36,6 +47,8 @@ class Search:
         leaf_rows: The most vectors in a leaf of the kd-tree.
         shard_rows: About how many candidates a task indexes.
         block_rows: About how many queries a task answers.
+        sample_rows: The most candidates to whose projections the regions are fitted. There is at
+            most one region for every 16 of these, which bounds all that is broadcast.
         seed: Fixes the projections.
     """
 
@@ -44,8 +57,17 @@ class Search:
     leaf_rows: int = 128
     shard_rows: int = 16_384
     block_rows: int = 4_096
+    sample_rows: int = 65_536
     seed: int = 0
 
+    def horizon(self, floor: np.ndarray) -> np.ndarray:
+        """The squared projected distance beyond which a cosine of `floor` or more is unlikely."""
+        return self._quantile * (2 - 2 * floor) + _TOLERANCE
+
+    @cached_property
+    def _quantile(self) -> float:
+        return chi_square_quantile(self.confidence, self.projections)
+
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The inverse of the chi-square distribution, which has a closed form for even degrees."""
@@ -59,38 +81,13 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-class KdTree:
-    """Points split at the median of their widest dimension, down to leaves with bounding boxes."""
-
-    def __init__(self, points: np.ndarray, leaf_rows: int) -> None:
-        self.points = points
-        self.leaves = self._split(np.arange(len(points)), leaf_rows)
-
-    def lower_bounds(self, queries: np.ndarray) -> np.ndarray:
-        """The squared distance from each query to each leaf's box."""
-        boxes = ((self.points[leaf].min(0), self.points[leaf].max(0)) for leaf in self.leaves)
-        return np.stack([((queries.clip(*box) - queries) ** 2).sum(1) for box in boxes], axis=1)
-
-    def distances(self, queries: np.ndarray, leaf: int) -> np.ndarray:
-        """The squared distance from each query to each point of a leaf."""
-        points = self.points[self.leaves[leaf]]
-        return (queries**2).sum(1)[:, None] + (points**2).sum(1) - 2 * queries @ points.T
-
-    def _split(self, rows: np.ndarray, leaf_rows: int) -> list[np.ndarray]:
-        if len(rows) <= leaf_rows:
-            return [rows]
-        axis, middle = np.ptp(self.points[rows], axis=0).argmax(), len(rows) // 2
-        rows = rows[self.points[rows, axis].argpartition(middle)]
-        return self._split(rows[:middle], leaf_rows) + self._split(rows[middle:], leaf_rows)
-
-
 class _Vectors:
-    """Vectors of one length, in the order of their ids, with their norms and projections."""
+    """Rows with vectors of one length, in the order of their ids, with norms and projections."""
 
     def __init__(self, rows: pa.Table, search: Search) -> None:
-        rows = rows.sort_by("vec_id")
-        self.ids = rows["vec_id"].to_numpy()
-        values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
+        self.rows = rows.sort_by("vec_id")
+        self.ids = self.rows["vec_id"].to_numpy()
+        values = pc.list_flatten(self.rows["embedding"]).to_numpy().astype(np.float64)
         values = values.reshape(len(self.ids), -1)
         # Scaling by a power of two changes no cosine, and keeps the squares within range.
         self.values = np.ldexp(values, -np.frexp(abs(values).max(axis=1))[1][:, None])
@@ -99,31 +96,54 @@ class _Vectors:
         directions = np.random.default_rng(search.seed).standard_normal(shape)
         self.projected = self.values @ directions / self.norms[:, None]
 
+    @classmethod
+    def stream(cls, batches: Batches, search: Search) -> Iterator["_Vectors"]:
+        """The rows of a task, a bounded number of one length at a time."""
+        for batch in slices(batches, "embedding", _COMPONENTS_AT_ONCE):
+            lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+            for length in np.unique(lengths):
+                yield cls(pa.table(batch).filter(lengths == length), search)
+
+    def earlier_copies(self) -> np.ndarray:
+        """For each row, how many rows with a smaller id hold the same vector."""
+        whole = self.values.view(f"V{self.values[0].nbytes}").ravel()
+        _, group, sizes = np.unique(whole, return_inverse=True, return_counts=True)
+        earlier = np.empty_like(group)
+        earlier[group.argsort(kind="stable")] = ranges(np.zeros_like(sizes), sizes)
+        return earlier
+
 
 class _Best:
     """Each query's `k` best candidates so far, and the `floor` that a better one has to reach."""
 
-    def __init__(self, queries: int, k: int) -> None:
-        self.heaps = [[(-math.inf, -_NO_ID)] * k for _ in range(queries)]
-        self.floor = np.full(queries, -math.inf)
+    def __init__(self, floor: np.ndarray, k: int) -> None:
+        self._heaps = [[(score, -math.inf)] * k for score in floor.tolist()]
+        self.floor = floor.copy()
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         contends = scores >= self.floor[queries]
         columns = (column[contends].tolist() for column in (queries, ids, scores))
         for query, vec_id, score in zip(*columns):
-            heapq.heappushpop(self.heaps[query], (score, -vec_id))
-            self.floor[query] = self.heaps[query][0][0]
+            heapq.heappushpop(self._heaps[query], (score, -vec_id))
+            self.floor[query] = self._heaps[query][0][0]
 
+    def found(self, query_ids: np.ndarray) -> list[dict]:
+        return [
+            {"query_id": query_id, "vec_id": -negated_id, "score": score}
+            for query_id, heap in zip(query_ids, self._heaps)
+            for score, negated_id in heap
+            if negated_id > -math.inf
+        ]
 
-def _search_shard(queries: _Vectors, shard: _Vectors, k: int, search: Search) -> _Best:
+
+def _search_shard(queries: _Vectors, shard: _Vectors, k: int, search: Search) -> list[dict]:
     """Visit leaves in each query's own order of distance, all queries in step."""
     tree = KdTree(shard.projected, search.leaf_rows)
     bounds = tree.lower_bounds(queries.projected)
-    ratio = chi_square_quantile(search.confidence, search.projections)
-    best = _Best(len(queries.ids), k)
+    best = _Best(queries.rows["floor"].to_numpy(), k)
     active = np.arange(len(queries.ids))
     for next_leaf in bounds.argsort(axis=1).T:
-        horizon = ratio * (2 - 2 * best.floor) + _TOLERANCE
+        horizon = search.horizon(best.floor)
         active = active[bounds[active, next_leaf[active]] <= horizon[active]]
         active = active[next_leaf[active].argsort()]
         for start, stop in runs(next_leaf[active]):
@@ -134,17 +154,155 @@ def _search_shard(queries: _Vectors, shard: _Vectors, k: int, search: Search) ->
             asked, found = asking[asked], tree.leaves[leaf][found]
             dots = np.einsum("ij,ij->i", queries.values[asked], shard.values[found])
             best.offer(asked, shard.ids[found], dots / (queries.norms[asked] * shard.norms[found]))
-    return best
+    return best.found(queries.ids)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """One row per id among the vectors that have a direction; the greatest where an id repeats."""
+    """The vectors that have an id and a direction."""
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    return (
-        vectors.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max("embedding").alias("embedding"))
+    usable = F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0)
+    return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
+
+
+def _once_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+
+
+def _extended(rows: DataFrame, column: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(column)])
+
+
+def _one_of(count: str) -> Column:
+    """A number below the column `count`, drawn by the row's id."""
+    return F.pmod(F.xxhash64(F.lit(count), "vec_id"), count).cast("int")
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count).cast("int") - 1))
+
+
+def _fit_regions(vectors: DataFrame, rows: int, search: Search) -> Regions:
+    """About one region per shard of `rows` vectors, as far as the sample allows."""
+
+    def project_partition(batches: Batches) -> Batches:
+        for some in _Vectors.stream(batches, search):
+            points = lists_of(some.projected.ravel(), np.full(len(some.ids), search.projections))
+            yield pa.record_batch({"vec_id": some.ids, "point": points})
+
+    draw = F.xxhash64("vec_id") / 2.0**64 + 0.5
+    sample = (
+        vectors.where(draw * rows < search.sample_rows)
+        .mapInArrow(project_partition, "vec_id long, point array<double>")
+        .orderBy(draw, "point")
+        .limit(search.sample_rows)
+        .toArrow()
     )
+    points = pc.list_flatten(sample["point"]).to_numpy().reshape(-1, search.projections)
+    needed = (rows // search.shard_rows).bit_length()
+    allowed = (len(points) // (2 * _SAMPLED_PER_REGION)).bit_length()
+    return Regions(points, min(needed, allowed))
+
+
+class NeighbourIndex:
+    """Candidates stored by region, among which any number of query tables can seek `k` neighbours.
+
+    Ties go to the smaller id, so only the first `k + 1` copies of a vector can ever be returned,
+    one more than `k` since the query may be among them. Each task lets those stand for the rest.
+    """
+
+    def __init__(self, candidates: DataFrame, k: int, search: Search = Search()) -> None:
+        self._k, self._search = k, search
+        self._regions = _fit_regions(_usable(candidates), candidates.count(), search)
+        placed = self._placed(candidates, copies=k + 1)
+        shards = F.ceil(F.count("*") / search.shard_rows).alias("shards")
+        self._shards = F.broadcast(materialize(placed.groupBy("region").agg(shards)))
+        self._members = placed.join(self._shards, "region").withColumn("shard", _one_of("shards"))
+
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """Each query's nearest candidates found: `query_id`, `rank`, `vec_id` and `score`."""
+        at_home, visits = self.first_pass(queries)
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (
+            at_home.unionByName(self._answers(visits))
+            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= self._k)
+        )
+
+    def first_pass(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What each query finds in one shard of its own region, and its visits to other shards.
+
+        The number of visits tells what the rest of the search will cost.
+        """
+        placed = self._placed(queries)
+        start = {"shard": _one_of("shards"), "floor": F.lit(-math.inf)}
+        found = materialize(self._answers(placed.join(self._shards, "region").withColumns(start)))
+        last = F.when(F.count("*") == self._k, F.min("score")).alias("floor")
+        floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(last)
+        travelling = placed.join(floors, "vec_id", "left").fillna(-math.inf, "floor")
+        visits = (
+            self._within_horizon(travelling.withColumnRenamed("region", "home"))
+            .join(self._shards, "region")
+            .withColumn("shard", _each_of("shards"))
+            .where((F.col("region") != F.col("home")) | (F.col("shard") != _one_of("shards")))
+        )
+        return found, visits
+
+    def _placed(self, vectors: DataFrame, copies: float = math.inf) -> DataFrame:
+        """The usable vectors, stored with their `region`."""
+        regions, search = self._regions, self._search
+
+        def place_partition(batches: Batches) -> Batches:
+            for some in _Vectors.stream(batches, search):
+                placed = some.rows.append_column("region", pa.array(regions.homes(some.projected)))
+                yield from placed.filter(some.earlier_copies() < copies).to_batches()
+
+        rows = _once_per_id(_usable(vectors))
+        return materialize(rows.mapInArrow(place_partition, _extended(rows, "region int")))
+
+    def _within_horizon(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every `region` that may hold a cosine of its `floor` or more."""
+        regions, search = self._regions, self._search
+        step = max(1, _VISITS_AT_ONCE >> regions.depth)
+
+        def route_partition(batches: Batches) -> Batches:
+            few = (batch.slice(n, step) for batch in batches for n in range(0, len(batch), step))
+            for some in _Vectors.stream(few, search):
+                horizon = search.horizon(some.rows["floor"].to_numpy())
+                asking, reached = regions.within(some.projected, horizon)
+                routes = lists_of(reached, np.bincount(asking, minlength=len(some.ids)))
+                yield from some.rows.append_column("route", routes).to_batches()
+
+        routed = queries.mapInArrow(route_partition, _extended(queries, "route array<int>"))
+        return materialize(routed).withColumn("region", F.explode("route")).drop("route")
+
+    def _answers(self, visits: DataFrame) -> DataFrame:
+        """For each visit, the best `k` members of its shard that reach its `floor`."""
+        k, search = self._k, self._search
+        blocks = F.ceil(F.count("*") / F.max("shards") / search.block_rows).alias("blocks")
+        demand = F.broadcast(materialize(visits.groupBy("region").agg(blocks)))
+
+        def in_cells(vectors: DataFrame, block: Column, *more: str) -> GroupedData:
+            return (
+                vectors.join(demand, "region")
+                .withColumns({"block": block, "length": F.size("embedding")})
+                .select(*_CELL, "vec_id", "embedding", *more)
+                # A stated count keeps Spark from merging cells that are small only in bytes.
+                .repartition(shuffle_partitions(vectors.sparkSession), *_CELL)
+                .groupBy(*_CELL)
+            )
+
+        def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
+            found = []
+            if len(block) and len(shard):
+                found = _search_shard(_Vectors(block, search), _Vectors(shard, search), k, search)
+            columns = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
+            return pa.Table.from_pylist(found, pa.schema(columns))
+
+        return (
+            in_cells(visits, _one_of("blocks"), "floor")
+            .cogroup(in_cells(self._members, _each_of("blocks")))
+            .applyInArrow(search_cell, "query_id long, vec_id long, score double")
+        )
 
 
 def nearest_neighbours(
@@ -155,43 +313,7 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`. A query is never its own neighbour, only vectors of
     equal length are compared, and ties go to the smaller id. A vector takes no part if it or its id
     is null, if it is empty or zero, or if it holds a null or non-finite component. An id that
-    repeats counts once. With fewer than `k` candidates all are returned, and with none no row is.
-    Other columns are ignored.
+    repeats counts once, with its greatest vector. With fewer than `k` candidates all are returned,
+    and with none no row is. Other columns are ignored.
     """
-    shards = math.ceil(candidates.count() / search.shard_rows) or 1
-    blocks = math.ceil(queries.count() / search.block_rows) or 1
-
-    def one_of(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def in_cells(vectors: DataFrame, shard: Column, block: Column) -> GroupedData:
-        cell = {"shard": shard, "block": block, "length": F.size("embedding")}
-        # A stated count keeps Spark from merging cells that are small in bytes but not in work.
-        tasks = shuffle_partitions(vectors.sparkSession)
-        return _usable(vectors).withColumns(cell).repartition(tasks, *cell).groupBy(*cell)
-
-    def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = []
-        if len(block) and len(shard):
-            asking = _Vectors(block, search)
-            best = _search_shard(asking, _Vectors(shard, search), k, search)
-            found = [
-                {"query_id": query_id, "vec_id": -negated_id, "score": score}
-                for query_id, heap in zip(asking.ids, best.heaps)
-                for score, negated_id in heap
-                if score > -math.inf
-            ]
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-        return pa.Table.from_pylist(found, schema)
-
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        in_cells(queries, each_of(shards), one_of(blocks))
-        .cogroup(in_cells(candidates, one_of(shards), each_of(blocks)))
-        .applyInArrow(search_cell, "query_id long, vec_id long, score double")
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    return NeighbourIndex(candidates, k, search).nearest(queries)

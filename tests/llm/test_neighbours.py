@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from balcao.llm.neighbours import KdTree, Search, chi_square_quantile, nearest_neighbours
+from balcao.llm.kd_trees import KdTree, Regions
+from balcao.llm.neighbours import NeighbourIndex, Search, chi_square_quantile, nearest_neighbours
 from balcao.llm.queries import embedding_neighbours
 from tests.llm.support import sample_table
 from tests.support.frames import frame
@@ -38,6 +39,15 @@ def test_no_point_is_nearer_than_the_bound_of_its_leaf():
         assert (bounds <= tree.distances(queries, leaf).min(axis=1) + 1e-9).all()
 
 
+@pytest.mark.parametrize("sampled", [0, 3, 100])
+def test_a_horizon_reaches_the_region_of_every_point_within_it(sampled):
+    points, queries = np.random.default_rng(0).normal(size=(2, 400, 3))
+    regions = Regions(points[:sampled], depth=5)
+    reached = set(zip(*regions.within(queries, np.full(len(queries), 0.3))))
+    asked, found = (((queries[:, None] - points) ** 2).sum(2) <= 0.3).nonzero()
+    assert reached >= set(zip(asked, regions.homes(points)[found]))
+
+
 def test_recall_on_the_sample_reaches_nine_in_ten(spark, samples):
     rows = sample_table(samples, "embeddings", "sf0.1")
     ids, vectors = [row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows])
@@ -55,6 +65,36 @@ def test_shards_and_blocks_lose_nothing_and_confidence_sets_the_recall(spark):
     assert recalls[0] == 1 and recalls[1] < 0.5
 
 
+def test_queries_among_clusters_visit_few_shards(spark_at_scale):
+    draw = np.random.default_rng(2)
+    vectors = np.tile(draw.normal(size=(255, 32)), (8, 1)) + draw.normal(0, 0.03, (2040, 32))
+    table = frame(spark_at_scale, VECTORS, enumerate(vectors.tolist()))
+    index, queries = NeighbourIndex(table, 5, Search(shard_rows=64)), table.where("vec_id < 100")
+    _, visits = index.first_pass(queries)
+    assert 0 < visits.count() < 100 * (2040 / 64) / 4
+    assert recall_of(index.nearest(queries).collect(), [*range(2040)], vectors, range(100)) >= 0.9
+
+
+def test_a_much_copied_vector_answers_with_its_smallest_ids(spark):
+    vectors = np.random.default_rng(3).normal(size=(900, 8))
+    vectors[::3] = vectors[0]
+    table = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    search = Search(shard_rows=50, block_rows=40, sample_rows=64)
+    found = nearest_neighbours(table.where("vec_id % 3 = 0"), table, 3, search)
+    expected = [
+        (query_id, rank, vec_id)
+        for query_id in range(0, 900, 3)
+        for rank, vec_id in enumerate([n for n in (0, 3, 6, 9) if n != query_id][:3], 1)
+    ]
+    assert sorted(row[:3] for row in found.collect()) == expected
+
+
+def test_a_query_whose_own_shard_is_too_small_searches_all_others(spark):
+    table = frame(spark, VECTORS, enumerate(np.random.default_rng(4).normal(size=(70, 4)).tolist()))
+    found = nearest_neighbours(table.where("vec_id = 0"), table, 100, Search(shard_rows=5))
+    assert sorted(row.vec_id for row in found.collect()) == [*range(1, 70)]
+
+
 def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (9, [1.0, 0.0, 0.0])]
