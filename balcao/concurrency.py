@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,10 +16,10 @@ Job = Callable[[], Any]
 def job_pool(spark: SparkSession, size: int) -> Iterator[Callable[[Job], Future]]:
     """Give a function that starts up to `size` jobs at once, and leave when all have ended.
 
-    Each job keeps the caller's job group, scheduler pool and tags.
+    Each job keeps the caller's job group, scheduler pool, tags and scratch step.
     """
     with ThreadPoolExecutor(max(size, 1)) as pool:
-        yield lambda job: pool.submit(inheritable_thread_target(spark)(job))
+        yield lambda job: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
 
 
 def run_together(spark: SparkSession, *jobs: Job) -> list[Any]:

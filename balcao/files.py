@@ -11,6 +11,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._temporary = []
 
     def absolute(self, path: str) -> str:
         """The path with its scheme, which means the same to every process."""
@@ -26,8 +27,16 @@ class Files:
         path = self._path(folder)
         self._system.mkdirs(path)
         self._system.deleteOnExit(path)
+        self._temporary.append(path)
         return folder
 
+    def remove_temporary_folders(self) -> None:
+        """Remove early what `make_temporary_folder` of this very object created."""
+        while self._temporary:
+            path = self._temporary.pop()
+            self._system.delete(path, True)
+            self._system.cancelDeleteOnExit(path)
+
     def names_in(self, folder: str) -> list[str]:
         """The names of the files and folders directly inside a folder."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]

@@ -13,11 +13,16 @@ from balcao.operators.schemas import flatten_structs
 from balcao.plans import gold, silver
 from balcao.plans.scoreboard import scoreboard
 from balcao.policy import DEFAULT_POLICY, Policy
-from balcao.scratch import materialize
+from balcao.scratch import lasting_scratch, materialize
 from balcao.sources.exports import CONTROL_COLUMNS, read_as_sent, read_export
 from balcao.sources.warehouse import Warehouse
 
 
+def _kept(derive: Callable[[Tables], DataFrame]) -> cached_property:
+    """Declare a plan that is built once, and so has to outlive the step that first asks for it."""
+    return cached_property(lasting_scratch()(derive))
+
+
 def _stored_in(table: str) -> Callable[[Callable[[Tables], DataFrame]], cached_property]:
     """Declare a plan that need not run if `table`, which has its rows and columns, is stored."""
 
@@ -27,7 +32,7 @@ def _stored_in(table: str) -> Callable[[Callable[[Tables], DataFrame]], cached_p
             stored = tables.stored(table)
             return derive(tables) if stored is None else stored
 
-        return cached_property(resolve)
+        return _kept(resolve)
 
     return declare
 
@@ -118,7 +123,7 @@ class Tables:
         """One row per product."""
         return silver.flag_products(self.catalogue)
 
-    @cached_property
+    @_kept
     def located_customers(self) -> DataFrame:
         """The raw customers, invalid ones included, with the region that their rules test."""
         return silver.locate_customers(self.raw("clientes"), flatten_structs(self.raw("estados")))
@@ -133,7 +138,7 @@ class Tables:
         """One price per product and competitor, without the suspect flag."""
         return silver.quotes(self.raw("preco_competidores"))
 
-    @cached_property
+    @_kept
     def priced_quotes(self) -> DataFrame:
         """The flagged quotes with our price and the category beside them."""
         return silver.price_quotes(self.quotes, self.catalogue, self.policy)

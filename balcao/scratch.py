@@ -1,6 +1,9 @@
 """Intermediate results, kept in the folder that the cluster shares so they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +12,43 @@ from balcao.session import fits_broadcast
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Who made the folders of the step under way, if there is one.
+_step: ContextVar[list[Files] | None] = ContextVar("scratch_step", default=None)
+
+
+@contextmanager
+def _within(makers: list[Files] | None) -> Iterator[None]:
+    token = _step.set(makers)
+    try:
+        yield
+    finally:
+        _step.reset(token)
+
+
+@contextmanager
+def scratch_step() -> Iterator[None]:
+    """A step of a long job, at whose end the scratch folders that it made are removed.
+
+    The step has to store its results elsewhere. Other threads' folders are left alone.
+    """
+    makers: list[Files] = []
+    try:
+        with _within(makers):
+            yield
+    finally:
+        for files in makers:
+            files.remove_temporary_folders()
+
+
+@contextmanager
+def lasting_scratch() -> Iterator[None]:
+    """Make scratch folders outlive the step under way, for rows that later steps will reuse."""
+    with _within(None):
+        yield
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder, visible to every executor, that lasts as long as the application.
+    """A new folder, visible to every executor, that lasts as long as the step or the application.
 
     A cluster must name the place in `spark.checkpoint.dir`. Only a local session may do without,
     since all its tasks run on one machine.
@@ -22,7 +59,10 @@ def scratch_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return Files(spark, shared).make_temporary_folder(shared)
+    files = Files(spark, shared)
+    if (makers := _step.get()) is not None:
+        makers.append(files)
+    return files.make_temporary_folder(shared)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.operators.frames import literal_rows
+from balcao.scratch import scratch_step
 from balcao.sources.exports import SCHEMAS
 from balcao.sources.warehouse import Table, Warehouse
 
@@ -40,8 +41,10 @@ def drain(stream: DataFrame, warehouse: Warehouse, target: str, handle: BatchHan
     """Hand each waiting batch and its number to `handle`, which writes the table `target`.
 
     Progress is kept in the warehouse. After a stop, the batch that was under way is handed over
-    again. If no file has ever come, an empty batch numbered -1 creates the table.
+    again. If no file has ever come, an empty batch numbered -1 creates the table. What a batch
+    materializes is removed when it ends, so a long backlog needs no more room than one batch.
     """
+    handle = scratch_step()(handle)
     query = (
         stream.writeStream.foreachBatch(handle)
         .trigger(availableNow=True)

@@ -4,9 +4,10 @@ from collections import Counter
 import pytest
 
 from balcao import Tables
+from balcao.scratch import materialize
 from balcao.streaming.bronze import append_deliveries, delivered_files
 from balcao.streaming.gate import ACCEPTED, VERDICTS, gate_deliveries
-from balcao.streaming.landing import append_once
+from balcao.streaming.landing import append_once, drain
 from tests.support.frames import bag, keyed
 from tests.support.shop import at, delivered, sale
 
@@ -71,3 +72,17 @@ def test_the_gate_refuses_whole_files_and_survives_a_stop_between_its_two_writes
         ("spoiled", 3, 2, "id_venda_preenchido,quantidade_positiva", 0, "RECUSADO", 0),
     ]
     assert bag(warehouse[ACCEPTED].read()) == Counter(sound + later)
+
+
+def test_batches_leave_nothing_in_the_shared_folder(spark, warehouse, landing, land):
+    shared, table = spark.conf.get("spark.checkpoint.dir"), warehouse["bronze.vendas"]
+    before = set(os.listdir(shared))
+    for number in range(3):
+        land("vendas", [sale(f"v{number}")])
+
+    def handle(rows, batch):
+        append_once(table, materialize(rows), batch)
+        assert len(set(os.listdir(shared)) - before) == 1
+
+    drain(landing.read(spark, "vendas"), warehouse, table.name, handle)
+    assert table.read().count() == 3 and set(os.listdir(shared)) == before

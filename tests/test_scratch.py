@@ -1,8 +1,11 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from balcao.scratch import materialize, scratch_folder
+from balcao import Tables
+from balcao.concurrency import run_together
+from balcao.scratch import lasting_scratch, materialize, scratch_folder, scratch_step
 from tests.support.frames import bag, plan_of
 
 
@@ -19,3 +22,26 @@ def test_a_cluster_has_to_name_a_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)
+
+
+def test_a_step_removes_only_what_it_made_even_if_it_fails(spark):
+    earlier = scratch_folder(spark)
+    with pytest.raises(OSError, match="stopped"), scratch_step():
+        own = [scratch_folder(spark), *run_together(spark, lambda: scratch_folder(spark))]
+        with scratch_step():
+            inner = scratch_folder(spark)
+            with lasting_scratch():
+                lasting = scratch_folder(spark)
+        assert all(Path(folder).exists() for folder in own) and not Path(inner).exists()
+        raise OSError("stopped")
+    assert not any(Path(folder).exists() for folder in own)
+    assert Path(earlier).exists() and Path(lasting).exists()
+
+
+def test_tables_first_asked_for_within_a_step_can_be_read_after_it(spark_at_scale, samples):
+    tables = Tables.from_exports(spark_at_scale, str(samples / "sf0.001"))
+    with scratch_step():
+        rows = tables.products.count()
+    shared = spark_at_scale.conf.get("spark.checkpoint.dir")
+    assert any(shared in file for file in tables.products.inputFiles())
+    assert len(tables.products.collect()) == rows
