@@ -8,9 +8,15 @@ processed whole, and a null one counts as empty. Repeated rows become one among
 where the smallest id wins and a null id ranks last. No documents give an empty result.
 """
 
+import argparse
+import json
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balcao import Warehouse, build_session
 from balcao.llm import bpe
 from balcao.llm.corpus import read_table
 from balcao.llm.credentials import redact_secrets
@@ -19,7 +25,7 @@ from balcao.llm.queries import training_labels
 from balcao.llm.simhash import drop_near_duplicates
 from balcao.llm.toxicity import drop_toxic, learn_lexicon
 from balcao.llm.vocabulary import load_ranks
-from balcao.scratch import materialize
+from balcao.scratch import scratch_step
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +67,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents.parquet` of the folder."""
+def run(
+    spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Apply all stages to `documents.parquet` of the folder, and return the last one's result.
+
+    Each result is kept as the table `corpus.<stage>`; without a warehouse, only as long as the
+    application lasts. Repeating a `run_id` on one folder resumes after its last finished stage.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    notes = {"run": run_id or uuid.uuid4().hex, "input": str(sf_dir)}
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = warehouse[f"corpus.{name}"]
+        version = table.current()
+        if version is None or version.notes != notes:
+            with scratch_step():
+                version = table.publish(table.stage(stage(spark, docs, sf_dir), notes=notes))
+        docs, notes = table.read(version), notes | {"input": version.folders[0]}
     return docs
+
+
+def documents_kept(sf_dir: str, warehouse: Warehouse) -> dict[str, int]:
+    """How many documents a finished run took in, and how many were left after each stage."""
+    given = read_table(warehouse.spark, sf_dir, "documents").count()
+    kept = {name: warehouse[f"corpus.{name}"].read().count() for name, _ in STAGES}
+    return {"documents": given} | kept
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline into a warehouse, and print what each stage kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--source", required=True, help="the corpus folder")
+    parser.add_argument("--warehouse", required=True, help="where the stages' results are kept")
+    parser.add_argument("--run-id", help="repeat it to resume a stopped run")
+    options = parser.parse_args(arguments)
+    warehouse = Warehouse(spark or build_session(), options.warehouse)
+    run(warehouse.spark, options.source, warehouse, options.run_id)
+    print(json.dumps(documents_kept(options.source, warehouse)))
+
+
+if __name__ == "__main__":
+    main()
