@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +34,31 @@ _VERDICT = """struct<
     clauses: array<struct<start: int, end: int, pattern: string, probability: double>>
 >"""
 
-# The log-likelihood ratio from which a word's link to toxic documents is no accident.
-_SIGNIFICANT = 14.0
+# The log-likelihood ratios from which a word's link to toxic documents is likely, and no accident.
+_PLAUSIBLE, _SIGNIFICANT = 5.0, 14.0
 # No learned insult is surer than this, so that negation and quotation can still outweigh it.
 _SUREST = 0.95
+# Nor is any less sure than this, so that two different ones reach the threshold.
+_LEAST_SURE = 0.3
+
+
+@dataclass(order=True)
+class _Match:
+    """An insult or threat, weighed in its clause."""
+
+    log_odds: float
+    pattern: str
+    word: str
+
+
+def _chance_of_any(matches: list[_Match]) -> float:
+    """Each word counts once, by its heaviest match.
+
+    A word tends to keep one sense throughout a text, so a manual does not grow toxic by killing one
+    process after another.
+    """
+    heaviest = {match.word: match.log_odds for match in sorted(matches)}
+    return 1.0 - math.prod(1 / (1 + math.exp(log_odds)) for log_odds in heaviest.values())
 
 
 class ClauseScorer:
@@ -49,19 +71,20 @@ class ClauseScorer:
 
     def __call__(self, text: str) -> tuple[float, list[tuple[int, int, str, float]]]:
         """The chance that any clause is toxic, and the clauses that match."""
-        clauses, offset = [], 0
+        clauses, all_matches, offset = [], [], 0
         for line in text.replace("’", "'").split("\n"):
             tokens = [*map(str.lower, _TOKEN.findall(line))]
             if not self._triggers.isdisjoint(tokens):
                 spans = [token.span() for token in _TOKEN.finditer(line)]
-                for first, last, pattern, log_odds in self._matches(tokens):
+                for first, last, matches in self._clauses(tokens):
                     start, end = offset + spans[first][0], offset + spans[last][1]
-                    clauses.append((start, end, pattern, 1 / (1 + math.exp(-log_odds))))
+                    clauses.append((start, end, max(matches).pattern, _chance_of_any(matches)))
+                    all_matches += matches
             offset += len(line) + 1
-        return 1.0 - math.prod(1 - chance for *_, chance in clauses), clauses
+        return _chance_of_any(all_matches), clauses
 
-    def _matches(self, tokens: list[str]) -> Iterator[tuple[int, int, str, float]]:
-        """The first and last token of each matching clause, and its heaviest match."""
+    def _clauses(self, tokens: list[str]) -> Iterator[tuple[int, int, list[_Match]]]:
+        """The first and last token of each matching clause, and its matches."""
         plain = Entry(WORD)
         entries = [self._lexicon.get(token, plain) for token in tokens]
         quotes = [place for place, entry in enumerate(entries) if entry.symbol == QUOTE]
@@ -72,13 +95,12 @@ class ClauseScorer:
         steps = self._grammar.transduce(entry.symbol for entry in entries)
         for place, (output, weight) in enumerate(steps):
             if output in MATCHES:
-                matches.append([PRIOR + entries[place].weight, output])
+                matches.append(_Match(PRIOR + entries[place].weight, output, tokens[place]))
             if matches:
-                matches[-1][0] += weight
+                matches[-1].log_odds += weight
             if output == END or place == len(entries) - 1:
                 if matches:
-                    log_odds, pattern = max(matches)
-                    yield first, place, pattern, log_odds
+                    yield first, place, matches
                 first, matches = place + 1, []
 
 
@@ -115,9 +137,15 @@ def learn_lexicon(
 
     A suspect word is one that toxic documents use far more than clean ones. Its support counts
     distinct neighbouring words, so that many copies of one text weigh as one. It is learned if that
-    support is significant, or if some toxic document has no better suspect: chance words that only
-    stand beside real insults are explained away. At most `training_rows` documents are used, and at
-    most as many words are learned. Without both labels, the result is `seed`.
+    support is significant, or if some toxic document is in need of an explanation: chance words
+    that only stand beside sure insults are explained away.
+
+    A word that clean documents next to never use is toxic by itself. The others are doubtful, and
+    are weighed by how such words fare without company. Where that is poorly, a doubtful word needs
+    a target, an intensifier or another insult.
+
+    At most `training_rows` documents are used, and at most as many words are learned. Without both
+    labels, the result is `seed`.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
     labelled = with_labels(texts(docs), labels, training_rows).withColumn("words", words)
@@ -149,20 +177,50 @@ def learn_lexicon(
         uses.groupBy("word", "clean")
         .agg(F.least(F.max("support"), F.count_distinct("context")).alias("support"))
         .where(suspect)
-        .select("word", precision.alias("precision"), likelihood_ratio.alias("evidence"))
+        .select("word", "clean", precision.alias("precision"), likelihood_ratio.alias("evidence"))
+    )
+    strongest = _needed(uses, judged).orderBy(F.desc("evidence"), "word").limit(training_rows)
+    learned = materialize(strongest)
+    alone = max(_precision_alone(uses, learned), _LEAST_SURE)
+    return seed | {
+        row.word: _insult_of(_SUREST if row.precision >= _SUREST else min(row.precision, alone))
+        for row in learned.collect()
+    }
+
+
+def _needed(uses: DataFrame, judged: DataFrame) -> DataFrame:
+    """The convincing words, and the likeliest of each toxic document that has no sure one."""
+    word = F.struct("evidence", "word", "clean", "precision")
+    plausible = F.collect_set(F.when(F.col("evidence") >= _PLAUSIBLE, word))
+    explaining = (
+        lookup(uses.drop("clean"), judged, "word", "inner", spread_by=["doc_id"])
+        .groupBy("doc_id")
+        .agg(F.array_append(plausible, F.max(word)).alias("words"), F.max("precision").alias("top"))
+        .where(F.col("top") < _SUREST)
+        .select(F.inline("words"))
     )
-    best_of_a_document = (
-        lookup(uses, judged, "word", "inner", spread_by=["doc_id"])
+    convincing = (F.col("evidence") >= _SIGNIFICANT) | (F.col("precision") >= _SUREST)
+    return judged.where(convincing).unionByName(explaining).distinct()
+
+
+def _precision_alone(uses: DataFrame, learned: DataFrame) -> float:
+    """How often a document is toxic if its only learned word is a doubtful one.
+
+    Clean documents seldom hold two such words, so their uses are simply added up. Words were picked
+    for having few of those, so each is charged half a use more.
+    """
+    doubtful = F.col("precision") < _SUREST
+    toxic = (
+        lookup(uses, learned, "word", "inner", spread_by=["doc_id"])
         .groupBy("doc_id")
-        .agg(F.max(F.struct("evidence", "word", "precision")).alias("best"))
-        .select("best.*")
+        .agg((F.min("word") == F.max("word")).alias("alone"), F.max("precision").alias("precision"))
+        .where(F.col("alone") & doubtful)
+        .count()
     )
-    learned = judged.where(F.col("evidence") >= _SIGNIFICANT).unionByName(best_of_a_document)
-    strongest = learned.distinct().orderBy(F.desc("evidence"), "word").limit(training_rows)
-    return seed | {row.word: _insult_of(row.precision) for row in strongest.collect()}
+    clean = learned.where(doubtful).agg(F.sum(F.col("clean") + 0.5)).first()[0]
+    return toxic / (toxic + clean) if toxic else 0.0
 
 
-def _insult_of(precision: float) -> Entry:
+def _insult_of(chance: float) -> Entry:
     """The entry of a word that alone makes a clause toxic with this probability."""
-    chance = min(precision, _SUREST)
     return Entry(SLUR, math.log(chance / (1 - chance)) - PRIOR)

@@ -44,6 +44,12 @@ def test_the_clause_decides_and_not_the_word(scorer, text, pattern, toxic):
     assert (clause[2], score >= 0.5) == (pattern, toxic)
 
 
+def test_a_harmless_clause_does_not_grow_toxic_by_repetition(scorer):
+    manual = "Collect the garbage. Then kill the process.\n"
+    assert scorer(manual * 200)[0] == scorer(manual)[0] < 0.5
+    assert scorer(manual * 200 + "You are garbage.")[0] > 0.5
+
+
 def test_clauses_are_located_in_the_text(scorer):
     text = "İ 😀 fine.\nAll is well; you idiot! Bye."
     assert [text[start:end] for start, end, *_ in scorer(text)[1]] == ["you idiot!"]
@@ -77,6 +83,18 @@ def test_insults_are_learned_but_not_the_words_of_a_much_copied_toxic_text(spark
     assert ClauseScorer(lexicon)("ba zorgul ko")[0] > 0.5 > ClauseScorer(lexicon)("not a zorgul")[0]
 
 
+def test_words_that_clean_texts_use_too_need_company(spark):
+    toxic = [f"{prose(n)} zorgul {prose(-n)} blarg {prose(n + 0.5)} vexmo" for n in range(1, 31)]
+    clean = [f"{prose(n)} {word}" for n, word in enumerate(["zorgul", "blarg"] * 4, 50)]
+    texts = toxic + clean + [prose(n) for n in range(100, 400)]
+    labels = frame(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    scorer = ClauseScorer(learn_lexicon(documents(spark, texts), labels))
+    for text in ("zorgul", "zorgul ba ko. ri zorgul"):
+        assert scorer(text)[0] < 0.5
+    for text in ("vexmo", "you zorgul", "zorgul ba ko blarg", "zorgul ba. ko blarg"):
+        assert scorer(text)[0] > 0.5
+
+
 def test_nothing_is_learned_from_one_label_alone(spark):
     assert learn_lexicon(documents(spark, ["a b"]), frame(spark, LABELS, [(0, 1)])) == ENGLISH
 
