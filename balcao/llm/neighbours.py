@@ -15,7 +15,6 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -62,11 +61,7 @@ class Search:
 
     def horizon(self, floor: np.ndarray) -> np.ndarray:
         """The squared projected distance beyond which a cosine of `floor` or more is unlikely."""
-        return self._quantile * (2 - 2 * floor) + _TOLERANCE
-
-    @cached_property
-    def _quantile(self) -> float:
-        return chi_square_quantile(self.confidence, self.projections)
+        return chi_square_quantile(self.confidence, self.projections) * (2 - 2 * floor) + _TOLERANCE
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
