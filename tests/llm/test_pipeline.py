@@ -1,5 +1,8 @@
 """The abuse and the credentials in this file are made up for the test."""
 
+import json
+import os
+
 import pytest
 
 import corpus_pipeline
@@ -52,6 +55,37 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library):
     assert library.decode(ids[14]) == f"{prose(15)} api_key = '[REDACTED]'" and ids[1] == []
 
 
+def test_the_command_reports_each_stage_and_leaves_no_scratch(spark, tmp_path, capsys):
+    rows = [(doc_id, text, "en", "web", 0) for doc_id, text in TEXTS.items()]
+    folder = corpus(tmp_path, documents=rows, benchmark=[(0, QUESTION)])
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    corpus_pipeline.main(["--source", folder, "--warehouse", str(tmp_path / "lake")], spark)
+    assert [*json.loads(capsys.readouterr().out).values()] == [6, 5, 4, 3, 3, 3]
+    assert set(os.listdir(shared)) == before
+
+
+def test_a_stopped_run_resumes_and_another_starts_afresh(spark, tmp_path, warehouse, monkeypatch):
+    folder = corpus(tmp_path, documents=[(n, "", "en", "web", 0) for n in range(4)])
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [0, 1]:
+                raise OSError("job killed")
+            return docs.where(docs["doc_id"] != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(dropping, range(3))])
+    with pytest.raises(OSError, match="job killed"):
+        corpus_pipeline.run(spark, folder, warehouse, "monday")
+    for run_id in ("monday", "monday", "tuesday"):
+        assert [*bag(corpus_pipeline.run(spark, folder, warehouse, run_id), "doc_id")] == [(3,)]
+    assert started == [0, 1, 1, 2, 0, 1, 2]
+
+
 @pytest.mark.parametrize(
     "query",
     [
