@@ -72,18 +72,21 @@ _SCOPE_END = Part("scope_end", None, "", r"\n(?=[ \t\r]*\n|\[[\w .-]+\])")
 
 
 def _matches(text: Column, part: Part, order: int) -> Column:
-    """For each match, its `length` and how far its end lies beyond the previous match's.
+    """Per match: its value's `length`, its `whole` length, and the `step` from the last one's end.
 
     Spark returns matches without positions, so they are matched a second time together with the
     text before them. That keeps the work linear in a text that has very many.
     """
     values = F.regexp_extract_all(text, F.lit(f"{part.lead}({part.value})"), 1)
     stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?){part.lead}(?:{part.value})"), 0)
-    steps = F.zip_with(
-        stretches,
-        values,
-        lambda stretch, value: F.struct(
-            F.length(stretch).alias("step"), F.length(value).alias("length")
+    wholes = F.regexp_extract_all(text, F.lit(f"{part.lead}(?:{part.value})"), 0)
+    matched = {"step": stretches, "length": values, **({"whole": wholes} if part.lead else {})}
+    steps = F.transform(
+        F.arrays_zip(*(pieces.alias(name) for name, pieces in matched.items())),
+        lambda match: F.struct(
+            F.length(match["step"]).alias("step"),
+            F.length(match["length"]).alias("length"),
+            F.length(match["whole" if part.lead else "length"]).alias("whole"),
         ),
     )
     return F.struct(
@@ -97,7 +100,7 @@ def _matches(text: Column, part: Part, order: int) -> Column:
 
 
 def _candidates(scanned: DataFrame) -> DataFrame:
-    """One row per part, with its `start`, its `end` and the number of its `scope`."""
+    """One row per part, with its `lead_start`, `start`, `end` and the number of its `scope`."""
     matches = (
         scanned.select("version", F.inline("matches"))
         .repartition("version")
@@ -112,11 +115,12 @@ def _candidates(scanned: DataFrame) -> DataFrame:
     return (
         matches.withColumn("end", F.sum("match.step").over(of_kind).cast("int"))
         .withColumn("start", F.col("end") - F.col("match.length"))
+        .withColumn("lead_start", F.col("end") - F.col("match.whole"))
         .where(F.col("match.length") >= F.col("shortest"))
         .withColumn("scope", F.count_if(F.isnull("role")).over(in_text))
         .withColumn("redundant", ~F.col("strong") & (F.col("end") <= strong_end))
         .where(F.isnotnull("role") & ~F.col("redundant"))
-        .select("version", "scope", "start", "order", "end", "kind", "role", "strong")
+        .select("version", "scope", "start", "order", "end", "lead_start", "kind", "role", "strong")
     )
 
 
@@ -148,7 +152,8 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 30
 
     A span has a `kind`, a `role`, a `start` and an exclusive `end` in code points, and says whether
     it is `linked` to a complementary part. Strong parts are always reported, weak ones only if they
-    are linked and no strong part of their role covers them.
+    are linked and no strong part of their role covers them. `start` is where the value begins, and
+    `lead_start` where the whole match does, with the name that the value is assigned to.
 
     A null or empty text has no spans, and a long one is scanned whole. Every input row gets a row,
     also if it repeats or its id is null. Other columns are ignored, and no rows give no rows.
@@ -157,7 +162,7 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 30
     found = F.filter(F.array(*searched), lambda part: part["steps"].isNotNull())
     scanned = materialize(docs.select(version(), found.alias("matches")))
 
-    span = F.struct("kind", "role", "start", "end", "linked").alias("span")
+    span = F.struct("kind", "role", "start", "end", "linked", "lead_start").alias("span")
     reported = (
         _link(_candidates(scanned), reach)
         .where(F.col("strong") | F.col("linked"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from balcao.llm import bpe, language_model, toxicity, warc
 from balcao.llm.corpus import in_fold, read_table
-from balcao.llm.credentials import STRONG_PARTS, find_secrets
+from balcao.llm.credentials import PARTS, STRONG_PARTS, find_secrets
 from balcao.llm.decontamination import flag_contamination
 from balcao.llm.licence_templates import COMMON_NAMES
 from balcao.llm.licences import scan_licences
@@ -40,16 +40,24 @@ def _decisions(scored: DataFrame, threshold: float, *more: Column) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of the strong ones, and all spans."""
+    """The secrets in each document: counts and a digest of the strong ones, and all spans.
+
+    A strong span is listed as its whole match, so that of an assignment starts at the name.
+    """
+    strong = [part.kind for part in STRONG_PARTS]
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    def placed(span: Column) -> Column:
+        start = F.when(span["kind"].isin(strong), span["lead_start"]).otherwise(span["start"])
+        order = F.array_position(F.lit([part.kind for part in PARTS]), span["kind"])
+        place = F.concat_ws(":", span["kind"], start, span["end"])
+        return F.struct(start.alias("start"), order.alias("order"), place.alias("place"))
+
     def listed(spans: Column) -> Column:
-        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(places, ",")
+        return F.array_join(F.sort_array(F.transform(spans, placed))["place"], ",")
 
-    strong = [part.kind for part in STRONG_PARTS]
     return find_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in strong),

@@ -56,7 +56,7 @@ def strong_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(kinds)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -81,6 +81,13 @@ def test_strong_spans_equal_those_of_a_plain_scan(spark, tmp_path):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(scan))
 
 
+def test_an_assignment_is_listed_from_its_name_and_so_before_what_its_value_holds(spark, tmp_path):
+    rows = [(1, f"😀 user=alice Token: '{'5f' * 8}'")]
+    scan = secret_scan(spark, write_corpus(tmp_path, documents=(DOCUMENTS, rows))).first()
+    assert scan.spans == "login:7:12,assign:13:37,hex:21:37"
+    assert scan.base_sha256 == hashlib.sha256(b"assign:13:37,hex:21:37").hexdigest()
+
+
 @pytest.fixture(scope="module")
 def linked(spark_at_scale):
     return keyed(find_secrets(documents(spark_at_scale, LINKS)), "doc_id", "spans")
