@@ -1,3 +1,9 @@
+import time
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+
 from balcao import Warehouse
 from balcao.operators.changes import replacing
 from balcao.sources.layouts import Layout
@@ -33,3 +39,26 @@ def test_a_bucketed_table_is_never_shuffled_to_meet_an_increment(spark_at_scale,
     assert scan and "Exchange" not in above_table
     assert sorted(number for (number,) in bag(matched, "id")) == [0, 1, 2, 5, 6, 7, 8, 9]
     assert spark_at_scale.catalog.listTables("default") == []
+
+
+@pytest.mark.parametrize("layout", [Layout(), Layout(partition_by=["day"]), Layout(bucket_by="id")])
+def test_tables_are_stored_densely(spark, warehouse, layout):
+    files = warehouse["live.days"].replace(days(spark), layout=layout).read().inputFiles()
+    codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
+    assert codecs == {"ZSTD"}
+
+
+def test_a_stored_table_leaves_no_shuffle_files_and_no_setting_behind(spark, warehouse):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    stored = warehouse["live.days"].replace(days(spark).repartition(3, "id"))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - earlier
+    assert spark.conf.getAll == settings
+    assert bag(stored.read()) == bag(days(spark))
