@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.columns import quoted
+from balcao.operators.joins import sift
+from balcao.scratch import materialize
+from balcao.session import fits_broadcast
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -21,6 +24,22 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]
     return rows.groupBy(*key).agg(greatest).select(*key, "_greatest.*").select(*columns)
 
 
+def drop_lesser_repeats(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str]
+) -> DataFrame:
+    """The rows of `keep_greatest`, for a table that is cheap to read and whose keys seldom repeat.
+
+    Hashes of the keys are counted now, and only rows whose hash may repeat are shuffled. Those are
+    compared by their real keys, so a collision never changes the result.
+    """
+    if fits_broadcast(rows):
+        return keep_greatest(rows, key, precedence)
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    contested, alone = (part.drop("_hash") for part in sift(hashed, repeated, "_hash"))
+    return alone.unionByName(keep_greatest(contested, key, precedence))
+
+
 def key_repetition(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key: its number of `copies`, and whether they are `conflicting` in any other column.
 

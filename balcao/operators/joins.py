@@ -100,6 +100,13 @@ def likely_among(
     The test is a Bloom filter of at most `cells` rows, so it is safe to broadcast however many keys
     are wanted. Too many only let more of the other rows through.
     """
+    return sift(rows, wanted, key, cells)[0]
+
+
+def sift(
+    rows: DataFrame, wanted: DataFrame, key: str, cells: int = FILTER_CELLS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are `likely_among` those wanted, and all the rest, which certainly are not."""
     hashed = F.xxhash64(key)
     cell = F.pmod(hashed, F.lit(cells))
     bits = F.lit(0)
@@ -108,7 +115,8 @@ def likely_among(
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
     bloom = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
     passes = (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    likely, rest = (rows.join(F.broadcast(bloom), passes, how) for how in ("semi", "anti"))
+    return likely, rest
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

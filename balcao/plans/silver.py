@@ -13,7 +13,7 @@ from balcao.functions.dates import parse_utc, weekday_name
 from balcao.functions.labels import tier
 from balcao.functions.money import AMOUNT, to_price
 from balcao.functions.text import strip_honorific, title_name
-from balcao.operators.dedupe import keep_greatest
+from balcao.operators.dedupe import drop_lesser_repeats, keep_greatest
 from balcao.operators.expectations import valid
 from balcao.operators.joins import lookup
 from balcao.operators.phrases import find_phrases
@@ -68,7 +68,7 @@ def sale_versions(raw: DataFrame, *carried: str) -> DataFrame:
 
 def sale_lines(raw: DataFrame) -> DataFrame:
     """One row per sale, with its revenue and calendar columns."""
-    sales = keep_greatest(sale_versions(raw), ["id_venda"], SALE_PRECEDENCE)
+    sales = drop_lesser_repeats(sale_versions(raw), ["id_venda"], SALE_PRECEDENCE)
     return sales.withColumns({"receita": revenue(), **calendar_columns()})
 
 

@@ -4,8 +4,8 @@ from math import nan
 
 import pytest
 
-from balcao.operators.dedupe import keep_greatest, key_repetition
-from tests.support.frames import bag, frame, plan_of
+from balcao.operators.dedupe import drop_lesser_repeats, keep_greatest, key_repetition
+from tests.support.frames import bag, frame, plan_of, shuffled_rows
 
 SCHEMA = "key string, time int, note string"
 VERSIONS = [
@@ -35,6 +35,13 @@ def test_copies_of_a_key_are_reduced_before_the_only_shuffle(spark):
     assert "partial_max" in before_shuffle
 
 
+def test_only_rows_whose_key_repeats_are_shuffled_to_drop_repeats(spark_at_scale):
+    rows = frame(spark_at_scale, SCHEMA, [*VERSIONS, *((f"k{n}", n, "") for n in range(2000))])
+    kept = drop_lesser_repeats(rows, ["key"], ["time"])
+    assert bag(kept) == bag(keep_greatest(rows, ["key"], ["time"]))
+    assert 0 < sum(shuffled_rows(kept)) < 50
+
+
 def test_copies_are_told_from_conflicting_versions(spark):
     rows = [("copy", nan), ("copy", nan), ("conflict", 1.0), ("conflict", None), ("alone", 1.0)]
     repeated = key_repetition(frame(spark, "key string, value double", rows), ["key"])

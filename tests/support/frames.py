@@ -43,3 +43,20 @@ def plan_of(rows):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows):
+    """Run `rows`, and count the rows that each of its shuffles wrote."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from written(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from written(node.plan())
+        elif node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for place in range(node.children().size()):
+            yield from written(node.children().apply(place))
+
+    rows.collect()
+    return list(written(rows._jdf.queryExecution().executedPlan()))
