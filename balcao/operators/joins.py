@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balcao.scratch import with_known_size
 from balcao.session import fits_broadcast, shuffle_partitions
 
 # A Bloom filter has at most this many cells of 64 bits, which is enough for five million keys.
@@ -92,6 +93,21 @@ def lookup(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def sparse_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A left `lookup` for a dimension that few of the facts match. The others are not shuffled.
+
+    The facts are read more than once, so they should be cheap to read.
+    """
+    dimension = with_known_size(dimension)
+    if fits_broadcast(dimension):
+        return facts.join(dimension, key, "left")
+    likely, rest = sift(facts, dimension, key)
+    matched = lookup(likely, dimension, key, spread_by=spread_by)
+    return matched.unionByName(rest, allowMissingColumns=True)
+
+
 def likely_among(
     rows: DataFrame, wanted: DataFrame, key: str, cells: int = FILTER_CELLS
 ) -> DataFrame:

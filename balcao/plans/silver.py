@@ -15,10 +15,11 @@ from balcao.functions.money import AMOUNT, to_price
 from balcao.functions.text import strip_honorific, title_name
 from balcao.operators.dedupe import drop_lesser_repeats, keep_greatest
 from balcao.operators.expectations import valid
-from balcao.operators.joins import lookup
+from balcao.operators.joins import lookup, sparse_lookup
 from balcao.operators.phrases import find_phrases
 from balcao.plans.rules import CUSTOMER_RULES, PRODUCT_RULES, QUOTE_RULES, SALE_RULES
 from balcao.policy import Policy
+from balcao.session import fits_broadcast
 from balcao.vocabulary import HONORIFICS, NAME_PARTICLES, WEEKDAYS
 
 # Among the versions of a key, the greatest by these columns is kept.
@@ -72,6 +73,17 @@ def sale_lines(raw: DataFrame) -> DataFrame:
     return sales.withColumns({"receita": revenue(), **calendar_columns()})
 
 
+def _doubtful_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The sold products that are not `_found`, or that were first sold before their creation."""
+    first_sales = sales.groupBy("id_produto").agg(F.min("data_venda").alias("data_venda"))
+    return (
+        first_sales.join(products, "id_produto", "left")
+        .fillna({"_found": False})
+        .where(~F.col("_found") | sold_before_creation())
+        .drop("data_venda")
+    )
+
+
 def flag_sales(
     lines: DataFrame,
     catalogue: DataFrame,
@@ -80,12 +92,21 @@ def flag_sales(
 ) -> DataFrame:
     """Mark sales of unregistered products and sales that precede their product's creation.
 
-    `carried` names catalogue columns to bring along in the same join; for `profile` see `lookup`.
+    `carried` names catalogue columns to bring along in the same join. Without any, only the sales
+    of doubtful products have to meet a large catalogue. `profile` is cheaper to read than `lines`,
+    and has at least every pair of `id_produto` and `data_venda` that they have.
     """
     products = catalogue.select("id_produto", "data_criacao", *carried, F.lit(True).alias("_found"))
+    profile = lines if profile is None else profile
+    if carried or fits_broadcast(products) or fits_broadcast(profile):
+        joined = lookup(lines, products, "id_produto", spread_by=["id_venda"], profile=profile)
+        registered = F.isnotnull("_found")
+    else:
+        doubtful = _doubtful_products(profile, products)
+        joined = sparse_lookup(lines, doubtful, "id_produto", spread_by=["id_venda"])
+        registered = F.coalesce("_found", F.lit(True))
     return (
-        lookup(lines, products, "id_produto", spread_by=["id_venda"], profile=profile)
-        .withColumn("produto_cadastrado", F.isnotnull("_found"))
+        joined.withColumn("produto_cadastrado", registered)
         .withColumn("venda_antes_do_cadastro", sold_before_creation())
         .drop("_found", "data_criacao")
     )

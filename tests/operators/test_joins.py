@@ -10,8 +10,9 @@ from balcao.operators.joins import (
     likely_among,
     lookup,
     overfull_keys,
+    sparse_lookup,
 )
-from tests.support.frames import bag, frame, plan_of
+from tests.support.frames import bag, frame, plan_of, shuffled_rows
 
 FACTS = 3000
 
@@ -78,6 +79,15 @@ def test_sifting_keeps_all_wanted_rows_and_few_others_without_moving_any(spark_a
     assert "Exchange" not in plan_of(sifted).partition("Range (0, 5000, step=1,")[0]
 
 
+def test_a_sparse_lookup_equals_a_left_join_and_moves_only_likely_matches(spark_at_scale):
+    left, right = facts(spark_at_scale), dimension(spark_at_scale)
+    few = right.where("key BETWEEN 10 AND 20")
+    for known in (right, few):
+        joined = sparse_lookup(left, known, "key", spread_by=["id"])
+        assert bag(joined) == bag(left.join(known, "key", "left"))
+    assert sum(shuffled_rows(joined)) < FACTS / 10
+
+
 def test_a_join_that_would_repeat_dimension_rows_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(facts(spark), dimension(spark), "key", "full", spread_by=["id"])
