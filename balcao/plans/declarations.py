@@ -250,7 +250,7 @@ SALES_WIDE = Declaration(
     key=["id_venda"],
     plan=lambda tables: tables.sales_wide,
     needs=[SALES.name, PRODUCTS.name, CUSTOMER_SEGMENTS.name],
-    layout=Layout(partition_by=["data"]),
+    layout=Layout(partition_by=["data"], files_per_task=100),
     schema=documented(
         id_venda=_SALE_ID,
         data_venda=_SALE_TIME,

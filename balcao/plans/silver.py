@@ -53,6 +53,11 @@ def calendar_columns() -> dict[str, Column]:
     return day_and_hour | weekday_columns("data_venda")
 
 
+def derived_columns() -> dict[str, Column]:
+    """What follows from a sale's own values: its revenue and its calendar columns."""
+    return {"receita": revenue(), **calendar_columns()}
+
+
 def sold_before_creation() -> Column:
     """Whether a sale precedes its product's creation; false if that date is unknown."""
     return F.coalesce(F.col("data_venda") < F.col("data_criacao"), F.lit(False))
@@ -70,7 +75,7 @@ def sale_versions(raw: DataFrame, *carried: str) -> DataFrame:
 def sale_lines(raw: DataFrame) -> DataFrame:
     """One row per sale, with its revenue and calendar columns."""
     sales = drop_lesser_repeats(sale_versions(raw), ["id_venda"], SALE_PRECEDENCE)
-    return sales.withColumns({"receita": revenue(), **calendar_columns()})
+    return sales.withColumns(derived_columns())
 
 
 def _doubtful_products(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -223,8 +223,11 @@ class Tables:
 
     @_stored_in("gold.vendas_detalhadas")
     def sales_wide(self) -> DataFrame:
-        """Each sale with its flags, product, customer and segment."""
-        return self._with_product(self.sales_with_customer)
+        """Each sale with its flags, product, customer and segment.
+
+        Revenue and calendar are derived anew after the joins, which keeps them out of the shuffles.
+        """
+        return self._with_product(self.sales_with_customer).withColumns(silver.derived_columns())
 
     @_stored_in("gold.precos_competitividade")
     def price_comparison(self) -> DataFrame:

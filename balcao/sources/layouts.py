@@ -37,12 +37,15 @@ class Layout:
         sort_by: The order within each file, so that a filter on it skips pages.
         bucket_by: Hash buckets of this column, so that a join on it shuffles only the other side.
         buckets: How many buckets there are, as `sized_for` decides; 0 means none.
+        files_per_task: With at most this many partitions, every task writes its own file in each,
+            which saves shuffling all rows. Finding that out takes a pass over those columns.
     """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     bucket_by: str | None = None
     buckets: int = 0
+    files_per_task: int = 0
 
     def sized_for(self, spark: SparkSession) -> Layout:
         """The layout with one bucket per shuffle task, if it has buckets at all."""
@@ -58,13 +61,18 @@ class Layout:
             with _passing_table(rows.sparkSession) as name:
                 writer.saveAsTable(name, format="parquet", path=folder, compression=DENSE_CODEC)
             return
-        if self.partition_by:
+        if self.partition_by and not self._has_few_partitions(rows):
             # Rebalancing gives each value few files, yet splits a large value over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(folder, compression=DENSE_CODEC)
 
+    def _has_few_partitions(self, rows: DataFrame) -> bool:
+        if not self.files_per_task:
+            return False
+        return rows.select(*self.partition_by).distinct().count() <= self.files_per_task
+
     def read(
         self, spark: SparkSession, parent: str, folders: Sequence[str], schema: StructType
     ) -> DataFrame:

@@ -22,6 +22,15 @@ def test_a_partitioned_table_keeps_its_column_order_and_skips_other_dates(spark,
     assert "PartitionFilters: [isnotnull(day" in plan_of(stored.where("day = DATE '2026-01-02'"))
 
 
+@pytest.mark.parametrize(("files_per_task", "files"), [(3, 6), (2, 3)])
+def test_rows_are_gathered_only_if_partitions_are_many(spark, warehouse, files_per_task, files):
+    layout = Layout(partition_by=["day"], files_per_task=files_per_task)
+    stored = warehouse["gold.days"].replace(days(spark).repartition(2), layout=layout).read()
+    assert bag(stored) == bag(days(spark))
+    assert len(stored.inputFiles()) == files
+    assert "PartitionFilters: [isnotnull(day" in plan_of(stored.where("day = DATE '2026-01-02'"))
+
+
 def test_a_table_declared_bucketed_has_buckets_however_small_it_is(spark, warehouse):
     small = warehouse["live.days"].replace(days(spark), layout=Layout(bucket_by="id"))
     assert small.require().layout.buckets == 8
