@@ -16,6 +16,12 @@ def test_intermediate_rows_are_read_back_from_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_intermediate_rows_can_be_stored_with_another_codec(spark):
+    stored = materialize(spark.range(5), "zstd")
+    assert bag(stored) == bag(spark.range(5))
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
