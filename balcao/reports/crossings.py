@@ -14,7 +14,7 @@ from balcao.functions.money import total
 from balcao.operators.frames import union_all
 from balcao.operators.joins import lookup
 from balcao.operators.measures import Grain, Measure
-from balcao.operators.ranking import top_per_group
+from balcao.operators.ranking import place, top_per_group
 from balcao.plans.gold import by_revenue
 from balcao.plans.tables import Source, Tables
 from balcao.reports.measures import (
@@ -27,6 +27,7 @@ from balcao.reports.measures import (
     TICKET,
     UNITS,
 )
+from balcao.scratch import materialize
 
 SALE_DIMENSIONS = ("canal_venda", "categoria", "marca", "faixa_preco")
 CUSTOMER_DIMENSIONS = ("estado", "regiao", "segmento_cliente")
@@ -61,11 +62,34 @@ def _by_dimension(rows: DataFrame, kept: Sequence[str], dimensions: Sequence[str
     return rows.unpivot(kept, dimensions, "dimensao", "valor").where(F.isnotnull("valor"))
 
 
+def _with_buyers(cells: DataFrame, sales: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A few `cells` of the sales, each with its exact number of distinct buyers in `clientes`.
+
+    Each cell is one bit, so a task holds one row per buyer for every 64 cells, not for each.
+    """
+    number = place(key) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % 64)
+    marked = materialize(cells.withColumns({"_word": F.floor(number / 64), "_bit": bit}))
+    marks = F.broadcast(marked.select(*key, "_word", "_bit"))
+    buyers = (
+        sales.join(marks, list(key))
+        .groupBy("id_cliente", "_word")
+        .agg(F.bit_or("_bit").alias("_bought"))
+        .join(marks, "_word")
+        .where(F.col("_bought").bitwiseAND(F.col("_bit")) != 0)
+    )
+    counts = _PER_BUYER.evaluate(buyers, *key, clientes=BUYERS)
+    return counts.join(F.broadcast(marked), list(key)).drop("_word", "_bit")
+
+
 def best_sellers_by_dimension(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """Which channel, category, brand, tier, state, region and segment sells most."""
     tables = Tables.of(spark, source)
     cell = ("dimensao", "valor")
-    figures = {"receita": REVENUE, "vendas": SALES, "ticket_medio": TICKET, "clientes": BUYERS}
+    figures = {"receita": REVENUE, "vendas": SALES, "ticket_medio": TICKET}
+
+    def leaders(values: DataFrame) -> DataFrame:
+        return top_per_group(values, ["dimensao"], by_revenue("valor"), count, "posicao")
 
     sales = _by_dimension(tables.sales_with_product, ["id_cliente", "receita"], SALE_DIMENSIONS)
     buyers = _by_dimension(
@@ -73,12 +97,11 @@ def best_sellers_by_dimension(spark: SparkSession, source: Source, count: int =
         ["total_compras", "receita"],
         CUSTOMER_DIMENSIONS,
     )
-    values = [
-        PER_SALE.evaluate(sales, *cell, **figures),
-        PER_CUSTOMER.evaluate(buyers, *cell, **figures),
+    best = [
+        _with_buyers(leaders(PER_SALE.evaluate(sales, *cell, **figures)), sales, cell),
+        leaders(PER_CUSTOMER.evaluate(buyers, *cell, **figures, clientes=BUYERS)),
     ]
-    best = top_per_group(union_all(values), ["dimensao"], by_revenue("valor"), count, "posicao")
-    return best.select("dimensao", "posicao", "valor", *figures)
+    return union_all(best).select("dimensao", "posicao", "valor", *figures, "clientes")
 
 
 def _with_subtotal(rows: DataFrame, column: str, weight: int) -> DataFrame:
