@@ -1,4 +1,4 @@
-"""Exact statistics of every column of a table, from one scan."""
+"""Exact statistics of every column of a table, taken column by column."""
 
 import math
 
@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from balcao.functions.columns import as_rows, quoted
-from balcao.operators.frames import literal_rows, union_all
+from balcao.functions.columns import quoted
+from balcao.functions.money import or_zero
+from balcao.operators.frames import union_all
 
 # Every value travels in the slots that suit its type. `spelling` tells the others apart exactly.
 _SLOTS = {"text": "string", "number": "double", "time": "timestamp_ntz", "spelling": "string"}
@@ -32,64 +33,47 @@ def _slots(field: T.StructField) -> dict[str, Column]:
             return {"spelling": F.when(value.isNotNull(), F.to_json(F.array(value)))}
 
 
-def _value_counts(rows: DataFrame) -> DataFrame:
-    """The `count` of each value of each `coluna`. All NaNs are one value, as are both zeros."""
-    records = []
-    for field in rows.schema:
-        filled = _slots(field)
-        slots = {name: F.lit(filled.get(name)).cast(kind) for name, kind in _SLOTS.items()}
-        records.append({"coluna": F.lit(field.name), **slots})
-    return rows.select(as_rows(records)).groupBy("coluna", *_SLOTS).count()
+def _profile_column(rows: DataFrame, field: T.StructField) -> DataFrame:
+    """The figures of one column; for text, spread over two rows.
+
+    All NaNs are one value, as are both zeros.
+    """
+    filled = _slots(field)
+    values = rows.select(*(value.cast(_SLOTS[name]).alias(name) for name, value in filled.items()))
+    unused = {name: F.lit(None).cast(kind) for name, kind in _SLOTS.items() if name not in filled}
+    counts = values.groupBy(*filled).count().withColumns(unused)
+
+    count, number, column = F.col("count"), F.col("number"), F.lit(field.name).alias("coluna")
+    present = F.greatest(*map(F.isnotnull, _SLOTS))
+    finite = F.abs(number) < math.inf
+    commonest = F.min(F.when(present, F.struct((-count).alias("lack"), "text")))
+    not_finite = F.when(F.lit("number" in filled), or_zero(F.sum(F.when(~finite, count))))
+    figures = counts.agg(
+        column,
+        or_zero(F.sum(count)).alias("linhas"),
+        or_zero(F.sum(F.when(~present, count))).alias("nulos"),
+        F.count_if(present).alias("distintos"),
+        or_zero(-commonest["lack"]).alias("maior_frequencia"),
+        commonest["text"].alias("texto_mais_comum"),
+        F.lit(None).cast("bigint").alias("distintos_normalizados"),
+        not_finite.alias("nao_finitos"),
+        F.min(F.when(finite, number)).alias("minimo"),
+        F.max(F.when(finite, number)).alias("maximo"),
+        F.min("time").alias("primeiro"),
+        F.max("time").alias("ultimo"),
+    )
+    if "text" not in filled:
+        return figures
+    variants = F.count_distinct(F.lower(F.trim("text"))).alias("distintos_normalizados")
+    return union_all([figures, values.agg(column, variants)])
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its gaps, distinct and dominant values, spelling variants and range.
 
     Values are counted before they are shuffled, so a dominant one costs no more than any other.
-    Figures that do not suit a column's type are null.
+    Each column is read by itself, so a task holds the bare values of only one, and `rows` should
+    come from columnar files. Figures that do not suit a column's type are null.
     """
-    count, number = F.col("count"), F.col("number")
-    present = F.greatest(*map(F.isnotnull, _SLOTS))
-    finite = F.abs(number) < math.inf
-    # Each figure is taken twice with the same aggregate: per normalised text, then per column.
-    figures = {
-        "linhas": (F.sum, count),
-        "nulos": (F.sum, F.when(~present, count)),
-        "distintos": (F.sum, present.cast("int")),
-        "commonest": (F.min, F.when(present, F.struct((-count).alias("lack"), "text"))),
-        "nao_finitos": (F.sum, F.when(~finite, count)),
-        "minimo": (F.min, F.when(finite, number)),
-        "maximo": (F.max, F.when(finite, number)),
-        "primeiro": (F.min, F.col("time")),
-        "ultimo": (F.max, F.col("time")),
-    }
-    variants = (
-        _value_counts(rows)
-        .groupBy("coluna", F.lower(F.trim("text")).alias("normalised"))
-        .agg(*(fold(value).alias(name) for name, (fold, value) in figures.items()))
-    )
-    kinds = [(field.name, next(iter(_slots(field)))) for field in rows.schema]
-    return (
-        union_all([variants, literal_rows(rows.sparkSession, "coluna string, kind string", kinds)])
-        .groupBy("coluna")
-        .agg(
-            F.max("kind").alias("kind"),
-            F.count("normalised").alias("variants"),
-            *(fold(name).alias(name) for name, (fold, _) in figures.items()),
-        )
-        .fillna(0, ["linhas", "nulos", "distintos", "nao_finitos"])
-        .selectExpr(
-            "coluna",
-            "linhas",
-            "nulos",
-            "distintos",
-            "coalesce(-commonest.lack, 0) AS maior_frequencia",
-            "commonest.text AS texto_mais_comum",
-            "IF(kind = 'text', variants, NULL) AS distintos_normalizados",
-            "IF(kind = 'number', nao_finitos, NULL) AS nao_finitos",
-            "minimo",
-            "maximo",
-            "primeiro",
-            "ultimo",
-        )
-    )
+    parts = union_all(_profile_column(rows, field) for field in rows.schema)
+    return parts.groupBy("coluna").agg(*(F.max(name).alias(name) for name in parts.columns[1:]))
