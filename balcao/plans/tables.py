@@ -8,6 +8,7 @@ from functools import cache, cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balcao.files import DENSE_CODEC
 from balcao.operators.frames import fingerprint
 from balcao.operators.schemas import flatten_structs
 from balcao.plans import gold, silver
@@ -107,7 +108,7 @@ class Tables:
         """The same tables, for work that reads the sales many times: they are cleaned only once."""
         if self.stored("silver.vendas") is not None:
             return self
-        cleaned = {"silver.vendas": materialize(self.sales)}
+        cleaned = {"silver.vendas": materialize(self.sales, DENSE_CODEC)}
         return self._with_stored(lambda name: cleaned.get(name, self.stored(name)))
 
     def _with_stored(self, stored: Callable[[str], DataFrame | None]) -> Tables:
