@@ -146,7 +146,10 @@ class Refresh:
         return Outcome(Status.BUILT, self.warehouse[table.name].publish(version), screening)
 
     def _stage_silver(self, table: SilverDeclaration, inputs: Tables) -> tuple[Version, Tally]:
-        rows, meter = expect(table.plan(inputs), [*table.warnings, *table.watched.values()])
+        rows = table.plan(inputs)
+        # A meter is exact only behind the last shuffle.
+        rows = table.layout.sized_for(rows).gathered(rows)
+        rows, meter = expect(rows, [*table.warnings, *table.watched.values()])
         version, tally = stage_declared(self.warehouse, table, rows, self.run.notes), meter.tally()
         for name, rule in table.watched.items():
             if count := tally.failures[rule]:

@@ -18,6 +18,9 @@ _COUNTED_IN_FULL = 500
 # A hot key is dealt into pieces of this fraction of a task, since pieces fall on tasks unevenly.
 _PIECES_PER_TASK = 4
 
+# `lookup`, or another left join that is called in the same way.
+Lookup = Callable[..., DataFrame]
+
 
 def hot_keys(rows: DataFrame, key: str, share: float) -> dict[object, float]:
     """The share of each value of `key`, null included, that holds more than `share` of the rows.
@@ -93,6 +96,30 @@ def lookup(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def lookup_in_place(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    *,
+    spread_by: Sequence[str],
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """A left `lookup` that neither shuffles nor sorts facts that are stored in buckets of `key`.
+
+    The facts of hot keys are read apart, by file instead of by bucket, and their few dimension
+    rows are broadcast. Facts without such buckets give the same result, at the cost of a shuffle.
+    """
+    profile = facts if profile is None else profile
+    if fits_broadcast(dimension) or fits_broadcast(profile):
+        return lookup(facts, dimension, key, spread_by=spread_by, profile=profile)
+    hashed = dimension.hint("shuffle_hash")
+    if not (overfull := overfull_keys(profile, key)):
+        return facts.join(hashed, key, "left")
+    hot = F.col(key).isin([value for value in overfull if value is not None]) | F.isnull(key)
+    crowded = facts.where(hot).join(F.broadcast(dimension.where(hot)), key, "left")
+    return facts.where(~hot).join(hashed, key, "left").unionByName(crowded)
+
+
 def sparse_lookup(
     facts: DataFrame, dimension: DataFrame, key: str, *, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from balcao.plans import rules
 from balcao.plans.gold import TIME_CHANNEL_KEY
 from balcao.plans.silver import QUOTE_KEY
 from balcao.plans.tables import Tables
-from balcao.sources.layouts import PLAIN, Layout
+from balcao.sources.layouts import DIRECT_BUCKETS, PLAIN, Layout
 
 TEXT, FLAG, INT, COUNT = T.StringType(), T.BooleanType(), T.IntegerType(), T.LongType()
 DATE, TIME = T.DateType(), T.TimestampNTZType()
@@ -167,6 +167,7 @@ SALES = SilverDeclaration(
     key=["id_venda"],
     plan=lambda tables: tables.sales,
     needs=[PRODUCTS.name],
+    layout=Layout(bucket_by="id_cliente", files_per_task=DIRECT_BUCKETS),
     tested=lambda tables: tables.raw("vendas"),
     rules=rules.SALE_RULES,
     warnings=rules.SALE_WARNINGS,
@@ -248,7 +249,7 @@ SALES_WIDE = Declaration(
     name="gold.vendas_detalhadas",
     comment="One row per sale with product and customer beside it, for questions that cross them.",
     key=["id_venda"],
-    plan=lambda tables: tables.sales_wide,
+    plan=lambda tables: tables.sales_wide_in_full,
     needs=[SALES.name, PRODUCTS.name, CUSTOMER_SEGMENTS.name],
     layout=Layout(partition_by=["data"], files_per_task=100),
     schema=documented(

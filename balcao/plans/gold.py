@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.labels import first_that_holds, tier
 from balcao.functions.money import mean_price, or_zero, per, percent_gap, total
-from balcao.operators.joins import lookup
+from balcao.operators.joins import Lookup, lookup
 from balcao.operators.ranking import Order, Ordered
 from balcao.plans.silver import is_suspect, weekday_columns
 from balcao.policy import Policy, SegmentLimits
@@ -104,11 +104,11 @@ def with_product(
 
 
 def with_customer(
-    sales: DataFrame, segments: DataFrame, profile: DataFrame | None = None
+    sales: DataFrame, segments: DataFrame, profile: DataFrame | None = None, join: Lookup = lookup
 ) -> DataFrame:
     """Every sale with its customer's attributes, null for an unknown customer."""
     attributes = segments.select("id_cliente", *CUSTOMER_ATTRIBUTES)
-    return lookup(sales, attributes, "id_cliente", spread_by=["id_venda"], profile=profile)
+    return join(sales, attributes, "id_cliente", spread_by=["id_venda"], profile=profile)
 
 
 def price_class(own: str, lowest: str, mean: str, highest: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balcao.files import DENSE_CODEC
 from balcao.operators.frames import fingerprint
+from balcao.operators.joins import lookup, lookup_in_place
 from balcao.operators.schemas import flatten_structs
 from balcao.plans import gold, silver
 from balcao.plans.scoreboard import scoreboard
@@ -230,6 +231,15 @@ class Tables:
         """
         return self._with_product(self.sales_with_customer).withColumns(silver.derived_columns())
 
+    @_stored_in("gold.vendas_detalhadas")
+    def sales_wide_in_full(self) -> DataFrame:
+        """`sales_wide` for a job that takes all its rows and columns, say to store them."""
+        derived = silver.derived_columns()
+        join = lookup if self.stored("silver.vendas") is None else lookup_in_place
+        lines = self.sale_lines.drop(*derived)
+        lines = gold.with_customer(lines, self.customer_totals, self.sale_profile, join)
+        return self._with_product(lines).withColumns(derived)
+
     @_stored_in("gold.precos_competitividade")
     def price_comparison(self) -> DataFrame:
         """Each monitored product against the market, without what it has sold."""

@@ -1,5 +1,6 @@
 """Starting a session, and asking it how it will size its work."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,12 @@ _DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
+# About a million narrow rows in Parquet, which one task can sort in memory even after a join.
+_TASK_BYTES = 24 << 20
+# Rows that no join has widened take about half the memory.
+_SCAN_BYTES = 2 * _TASK_BYTES
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,6 +49,34 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
+@contextmanager
+def short_scans(spark: SparkSession) -> Iterator[None]:
+    """Have the scans planned in here give no task more than it can sort without spilling."""
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= _SCAN_BYTES:
+        yield
+        return
+    earlier = spark.conf.get(_SPLIT_BYTES, None)
+    spark.conf.set(_SPLIT_BYTES, _SCAN_BYTES)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_SPLIT_BYTES)
+        else:
+            spark.conf.set(_SPLIT_BYTES, earlier)
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Enough tasks to use the cores, and to give each a bounded part of the largest table read."""
+    spark = rows.sparkSession
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    largest = max((size for size in sizes if size < unknown), default=0)
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(cores, math.ceil(largest / _TASK_BYTES))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,10 @@ from pyspark.sql.types import StructType
 
 from balcao.files import DENSE_CODEC
 from balcao.functions.columns import quoted
-from balcao.session import shuffle_partitions
+from balcao.session import short_scans, shuffle_partitions, tasks_for
+
+# Beyond this many buckets, a file per task and bucket is too small to be worth the shuffle saved.
+DIRECT_BUCKETS = 256
 
 
 @contextmanager
@@ -37,8 +40,9 @@ class Layout:
         sort_by: The order within each file, so that a filter on it skips pages.
         bucket_by: Hash buckets of this column, so that a join on it shuffles only the other side.
         buckets: How many buckets there are, as `sized_for` decides; 0 means none.
-        files_per_task: With at most this many partitions, every task writes its own file in each,
-            which saves shuffling all rows. Finding that out takes a pass over those columns.
+        files_per_task: With at most this many partitions or buckets, every task writes its own
+            file in each, which saves shuffling all rows. Counting the partitions takes a pass over
+            their columns.
     """
 
     partition_by: Sequence[str] = ()
@@ -47,19 +51,33 @@ class Layout:
     buckets: int = 0
     files_per_task: int = 0
 
-    def sized_for(self, spark: SparkSession) -> Layout:
-        """The layout with one bucket per shuffle task, if it has buckets at all."""
-        return replace(self, buckets=shuffle_partitions(spark) if self.bucket_by else 0)
+    def sized_for(self, rows: DataFrame) -> Layout:
+        """The layout with one bucket per shuffle task, if it has buckets at all.
+
+        Where every task writes to every bucket, there are only as many as the rows call for.
+        """
+        if not self.bucket_by:
+            return replace(self, buckets=0)
+        buckets = tasks_for(rows) if self.files_per_task else shuffle_partitions(rows.sparkSession)
+        return replace(self, buckets=buckets)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows with one task per bucket, if there are more than a task may write by itself.
+
+        Spark does not repeat that shuffle when the rows are then written.
+        """
+        if self.buckets <= self.files_per_task:
+            return rows
+        return rows.repartition(self.buckets, self.bucket_by)
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write the rows to a new folder."""
+        if self.buckets > self.files_per_task:
+            self._write_buckets(self.gathered(rows), folder)
+            return
         if self.buckets:
-            rows = rows.repartition(self.buckets, self.bucket_by)
-            writer = rows.write.bucketBy(self.buckets, self.bucket_by)
-            if self.sort_by:
-                writer = writer.sortBy(*self.sort_by)
-            with _passing_table(rows.sparkSession) as name:
-                writer.saveAsTable(name, format="parquet", path=folder, compression=DENSE_CODEC)
+            with short_scans(rows.sparkSession):
+                self._write_buckets(rows, folder)
             return
         if self.partition_by and not self._has_few_partitions(rows):
             # Rebalancing gives each value few files, yet splits a large value over many tasks.
@@ -68,6 +86,13 @@ class Layout:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(folder, compression=DENSE_CODEC)
 
+    def _write_buckets(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.bucketBy(self.buckets, self.bucket_by)
+        if self.sort_by:
+            writer = writer.sortBy(*self.sort_by)
+        with _passing_table(rows.sparkSession) as name:
+            writer.saveAsTable(name, format="parquet", path=folder, compression=DENSE_CODEC)
+
     def _has_few_partitions(self, rows: DataFrame) -> bool:
         if not self.files_per_task:
             return False

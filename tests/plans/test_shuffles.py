@@ -2,8 +2,14 @@
 
 from collections import Counter
 
-from balcao.plans import silver
-from tests.support.frames import bag, shuffled_rows
+import pytest
+
+from balcao import Warehouse
+from balcao.jobs.refresh import Refresh
+from balcao.plans import declarations, silver
+from balcao.plans.tables import Tables
+from balcao.sources.exports import SCHEMAS
+from tests.support.frames import bag, frame, plan_of, shuffled_rows
 
 SALES = 3000
 
@@ -31,3 +37,44 @@ def test_only_the_sales_of_doubtful_products_move_to_be_flagged(spark_at_scale):
     expected = Counter({(False, False): 30, (True, True): 10, (True, False): SALES - 40})
     assert bag(flagged, "produto_cadastrado", "venda_antes_do_cadastro") == expected
     assert sum(shuffled_rows(flagged)) < SALES / 10
+
+
+@pytest.fixture(scope="module")
+def shop(spark_at_scale):
+    """The sales with registers that lack the first customer and the first product."""
+    registers = {
+        "produtos": [(f"p{n}", f"Mesa {n}", "Casa", "Acme", 1.5, None) for n in range(1, 101)],
+        "clientes": [(f"c{n}", f"Ana {n}", "SP", "Brasil", None) for n in range(1, 1000)],
+        "preco_competidores": [(f"p{n}", "Feira", 2.0, "2026-01-01") for n in (0, 1, 100)],
+        "estados": [(1, "SP", "São Paulo", {"id": 1, "sigla": "SE", "nome": "Sudeste"})],
+    }
+    raw = {name: frame(spark_at_scale, SCHEMAS[name], rows) for name, rows in registers.items()}
+    number = "int(substr(id_venda, 2))"
+    raw["vendas"] = sales(spark_at_scale).selectExpr(
+        "* EXCEPT (id_cliente)", f"concat('c', IF({number} > 2499, 1, {number} % 997)) id_cliente"
+    )
+    return Tables(raw.get)
+
+
+@pytest.fixture(scope="module")
+def refreshed(spark_at_scale, shop, tmp_path_factory):
+    warehouse = Warehouse(spark_at_scale, str(tmp_path_factory.mktemp("refreshed")), views=False)
+    Refresh(warehouse, shop).build_all()
+    return warehouse
+
+
+def planned(table, shop, warehouse):
+    return table.plan(shop.built_on({need: warehouse[need].read() for need in table.needs}))
+
+
+def test_buyers_are_counted_where_their_sales_are_stored(shop, refreshed):
+    hours = planned(declarations.TIME_CHANNEL, shop, refreshed)
+    assert bag(hours) == bag(shop.time_channel)
+    assert sum(shuffled_rows(hours)) < SALES / 10
+
+
+def test_stored_sales_meet_their_customers_without_a_sort(shop, refreshed):
+    columns = declarations.SALES_WIDE.schema.names
+    wide = planned(declarations.SALES_WIDE, shop, refreshed)
+    assert bag(wide, *columns) == bag(shop.sales_wide, *columns)
+    assert "SortMergeJoin [id_cliente" not in plan_of(wide)

@@ -71,3 +71,17 @@ def test_a_stored_table_leaves_no_shuffle_files_and_no_setting_behind(spark, war
     assert not shuffle_files() - earlier
     assert spark.conf.getAll == settings
     assert bag(stored.read()) == bag(days(spark))
+
+
+@pytest.mark.parametrize(("files_per_task", "files_per_bucket"), [(12, 2), (11, 1)])
+def test_buckets_grow_with_the_rows_and_are_gathered_only_if_many(
+    spark, warehouse, monkeypatch, files_per_task, files_per_bucket
+):
+    monkeypatch.setattr("balcao.session._TASK_BYTES", 800)
+    rows, settings = spark.range(1200, numPartitions=2), spark.conf.getAll
+    layout = Layout(bucket_by="id", files_per_task=files_per_task)
+    table = warehouse["live.numbers"].replace(rows, layout=layout)
+    assert table.require().layout.buckets == 12
+    assert len(table.read().inputFiles()) == 12 * files_per_bucket
+    assert bag(table.read()) == bag(rows)
+    assert spark.conf.getAll == settings
