@@ -7,8 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balcao.scratch import with_known_size
-from balcao.session import fits_broadcast, shuffle_partitions
+from balcao.scratch import scratch_folder, with_known_size
+from balcao.session import fits_broadcast, shuffle_partitions, tasks_for
+from balcao.sources.layouts import DIRECT_BUCKETS, Layout
 
 # A Bloom filter has at most this many cells of 64 bits, which is enough for five million keys.
 FILTER_CELLS = 1 << 20
@@ -37,12 +38,12 @@ def hot_keys(rows: DataFrame, key: str, share: float) -> dict[object, float]:
     return dict(shares.where(F.col("_share") > share).collect())
 
 
-def overfull_keys(rows: DataFrame, key: str) -> dict[object, int]:
+def overfull_keys(rows: DataFrame, key: str, tasks: int | None = None) -> dict[object, int]:
     """The keys that would overfill a task, and into how many pieces each has to be dealt.
 
     Pieces follow a key's share, so there are at most eight per task in all.
     """
-    pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    pieces = _PIECES_PER_TASK * (tasks or shuffle_partitions(rows.sparkSession))
     shares = hot_keys(rows, key, 1 / pieces)
     return {value: 2 ** math.ceil(math.log2(share * pieces)) for value, share in shares.items()}
 
@@ -58,6 +59,20 @@ def _pieces_of(key: str, overfull: Mapping[object, int]) -> Column:
     return pieces.otherwise(1)
 
 
+def _salted(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    overfull: Mapping[object, int],
+    spread_by: Sequence[str],
+) -> tuple[DataFrame, DataFrame]:
+    """Each fact with its piece in `_salt`, and each dimension row once per piece of its key."""
+    pieces = _pieces_of(key, overfull)
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt, copied
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -90,9 +105,7 @@ def lookup(
     small = fits_broadcast(dimension) or fits_broadcast(profile)
     if small or not (overfull := overfull_keys(profile, key)):
         return facts.join(dimension, key, how)
-    pieces = _pieces_of(key, overfull)
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    dealt, copied = _salted(facts, dimension, key, overfull, spread_by)
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
@@ -113,13 +126,44 @@ def lookup_in_place(
     if fits_broadcast(dimension) or fits_broadcast(profile):
         return lookup(facts, dimension, key, spread_by=spread_by, profile=profile)
     hashed = dimension.hint("shuffle_hash")
-    if not (overfull := overfull_keys(profile, key)):
+    if not (overfull := overfull_keys(profile, key, tasks_for(profile))):
         return facts.join(hashed, key, "left")
     hot = F.col(key).isin([value for value in overfull if value is not None]) | F.isnull(key)
     crowded = facts.where(hot).join(F.broadcast(dimension.where(hot)), key, "left")
     return facts.where(~hot).join(hashed, key, "left").unionByName(crowded)
 
 
+def bulk_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    *,
+    spread_by: Sequence[str],
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """A left `lookup` for wide facts of which every row and column will be used.
+
+    Instead of being shuffled, the facts are written now to buckets in Parquet, which is much denser
+    than shuffle files. Only those that need too many buckets are shuffled. Either way the join
+    sorts nothing, and the number of its tasks grows with the facts.
+    """
+    profile = facts if profile is None else profile
+    if fits_broadcast(dimension) or fits_broadcast(profile):
+        return facts.join(dimension, key, "left")
+    spark, tasks, on = facts.sparkSession, tasks_for(profile), [key, "_salt"]
+    # Spark never splits a bucket that turns out large, so hot keys are dealt more finely.
+    overfull = overfull_keys(profile, key, _PIECES_PER_TASK * tasks)
+    dealt, copied = _salted(facts, dimension, key, overfull, spread_by)
+    if tasks > DIRECT_BUCKETS:
+        dealt = dealt.repartition(tasks, *on)
+    else:
+        layout = Layout(bucket_by=on, buckets=tasks, files_per_task=DIRECT_BUCKETS)
+        folder = scratch_folder(spark)
+        layout.write(dealt, f"{folder}/rows")
+        dealt = layout.read(spark, folder, ["rows"], dealt.schema.toNullable())
+    return dealt.join(copied.hint("shuffle_hash"), on, "left").drop("_salt")
+
+
 def sparse_lookup(
     facts: DataFrame, dimension: DataFrame, key: str, *, spread_by: Sequence[str]
 ) -> DataFrame:

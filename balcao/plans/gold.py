@@ -95,11 +95,11 @@ def rank_customers(totals: DataFrame) -> DataFrame:
 
 
 def with_product(
-    sales: DataFrame, products: DataFrame, profile: DataFrame | None = None
+    sales: DataFrame, products: DataFrame, profile: DataFrame | None = None, join: Lookup = lookup
 ) -> DataFrame:
     """Every sale with its product's attributes or their labels. For `profile` see `lookup`."""
     attributes = products.select("id_produto", *PRODUCT_ATTRIBUTES)
-    joined = lookup(sales, attributes, "id_produto", spread_by=["id_venda"], profile=profile)
+    joined = join(sales, attributes, "id_produto", spread_by=["id_venda"], profile=profile)
     return label_unregistered(joined)
 
 

@@ -15,7 +15,7 @@ from balcao.functions.money import AMOUNT, to_price
 from balcao.functions.text import strip_honorific, title_name
 from balcao.operators.dedupe import drop_lesser_repeats, keep_greatest
 from balcao.operators.expectations import valid
-from balcao.operators.joins import lookup, sparse_lookup
+from balcao.operators.joins import Lookup, lookup, sparse_lookup
 from balcao.operators.phrases import find_phrases
 from balcao.plans.rules import CUSTOMER_RULES, PRODUCT_RULES, QUOTE_RULES, SALE_RULES
 from balcao.policy import Policy
@@ -94,6 +94,7 @@ def flag_sales(
     catalogue: DataFrame,
     carried: Sequence[str] = (),
     profile: DataFrame | None = None,
+    join: Lookup = lookup,
 ) -> DataFrame:
     """Mark sales of unregistered products and sales that precede their product's creation.
 
@@ -104,7 +105,7 @@ def flag_sales(
     products = catalogue.select("id_produto", "data_criacao", *carried, F.lit(True).alias("_found"))
     profile = lines if profile is None else profile
     if carried or fits_broadcast(products) or fits_broadcast(profile):
-        joined = lookup(lines, products, "id_produto", spread_by=["id_venda"], profile=profile)
+        joined = join(lines, products, "id_produto", spread_by=["id_venda"], profile=profile)
         registered = F.isnotnull("_found")
     else:
         doubtful = _doubtful_products(profile, products)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balcao.files import DENSE_CODEC
 from balcao.operators.frames import fingerprint
-from balcao.operators.joins import lookup, lookup_in_place
+from balcao.operators.joins import Lookup, bulk_lookup, lookup, lookup_in_place
 from balcao.operators.schemas import flatten_structs
 from balcao.plans import gold, silver
 from balcao.plans.scoreboard import scoreboard
@@ -205,12 +205,13 @@ class Tables:
         """`sale_lines` as published to readers, where a period filter skips other dates."""
         return self.sale_lines
 
-    def _with_product(self, lines: DataFrame) -> DataFrame:
+    def _with_product(self, lines: DataFrame, join: Lookup = lookup) -> DataFrame:
         """Add the product's attributes and, unless the lines have them, the flags, in one join."""
+        profile = self.sale_profile
         if self.stored("silver.vendas") is not None:
-            return gold.with_product(lines, self.catalogue, self.sale_profile)
+            return gold.with_product(lines, self.catalogue, profile, join)
         return gold.label_unregistered(
-            silver.flag_sales(lines, self.catalogue, gold.PRODUCT_ATTRIBUTES, self.sale_profile)
+            silver.flag_sales(lines, self.catalogue, gold.PRODUCT_ATTRIBUTES, profile, join)
         )
 
     @_stored_in("gold.vendas_detalhadas")
@@ -231,14 +232,19 @@ class Tables:
         """
         return self._with_product(self.sales_with_customer).withColumns(silver.derived_columns())
 
-    @_stored_in("gold.vendas_detalhadas")
+    @property
     def sales_wide_in_full(self) -> DataFrame:
-        """`sales_wide` for a job that takes all its rows and columns, say to store them."""
+        """`sales_wide` for a job that takes all its rows and columns, say to store them.
+
+        It may rest on a scratch copy of the sales, so it lasts only as long as the step under way.
+        """
+        if (stored := self.stored("gold.vendas_detalhadas")) is not None:
+            return stored
         derived = silver.derived_columns()
-        join = lookup if self.stored("silver.vendas") is None else lookup_in_place
+        join = bulk_lookup if self.stored("silver.vendas") is None else lookup_in_place
         lines = self.sale_lines.drop(*derived)
         lines = gold.with_customer(lines, self.customer_totals, self.sale_profile, join)
-        return self._with_product(lines).withColumns(derived)
+        return self._with_product(lines, bulk_lookup).withColumns(derived)
 
     @_stored_in("gold.precos_competitividade")
     def price_comparison(self) -> DataFrame:

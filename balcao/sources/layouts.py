@@ -38,7 +38,8 @@ class Layout:
     Attributes:
         partition_by: One folder per value of these columns, so that a filter on them skips files.
         sort_by: The order within each file, so that a filter on it skips pages.
-        bucket_by: Hash buckets of this column, so that a join on it shuffles only the other side.
+        bucket_by: Hash buckets of this column, or of several, so that a join on them shuffles only
+            the other side.
         buckets: How many buckets there are, as `sized_for` decides; 0 means none.
         files_per_task: With at most this many partitions or buckets, every task writes its own
             file in each, which saves shuffling all rows. Counting the partitions takes a pass over
@@ -47,10 +48,14 @@ class Layout:
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
-    bucket_by: str | None = None
+    bucket_by: str | Sequence[str] | None = None
     buckets: int = 0
     files_per_task: int = 0
 
+    @property
+    def _bucket_columns(self) -> Sequence[str]:
+        return [self.bucket_by] if isinstance(self.bucket_by, str) else self.bucket_by
+
     def sized_for(self, rows: DataFrame) -> Layout:
         """The layout with one bucket per shuffle task, if it has buckets at all.
 
@@ -68,7 +73,7 @@ class Layout:
         """
         if self.buckets <= self.files_per_task:
             return rows
-        return rows.repartition(self.buckets, self.bucket_by)
+        return rows.repartition(self.buckets, *self._bucket_columns)
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write the rows to a new folder."""
@@ -87,7 +92,7 @@ class Layout:
         rows.write.partitionBy(*self.partition_by).parquet(folder, compression=DENSE_CODEC)
 
     def _write_buckets(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.bucketBy(self.buckets, self.bucket_by)
+        writer = rows.write.bucketBy(self.buckets, *self._bucket_columns)
         if self.sort_by:
             writer = writer.sortBy(*self.sort_by)
         with _passing_table(rows.sparkSession) as name:
@@ -106,10 +111,11 @@ class Layout:
         The same bucket of all folders is read by one task.
         """
         if self.buckets:
+            columns = ", ".join(map(quoted, self._bucket_columns))
             with _passing_table(spark) as name:
                 spark.sql(
                     f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-                    f"CLUSTERED BY ({quoted(self.bucket_by)}) INTO {self.buckets:d} BUCKETS "
+                    f"CLUSTERED BY ({columns}) INTO {self.buckets:d} BUCKETS "
                     "LOCATION :folder",
                     {"folder": f"{parent}/{{{','.join(folders)}}}"},
                 )

@@ -78,3 +78,12 @@ def test_stored_sales_meet_their_customers_without_a_sort(shop, refreshed):
     wide = planned(declarations.SALES_WIDE, shop, refreshed)
     assert bag(wide, *columns) == bag(shop.sales_wide, *columns)
     assert "SortMergeJoin [id_cliente" not in plan_of(wide)
+
+
+def test_no_sale_is_shuffled_to_meet_its_product(shop, refreshed):
+    table = declarations.SALES_WIDE
+    expected = bag(shop.sales_wide, *table.schema.names)
+    assert bag(refreshed[table.name].read()) == expected
+    for wide in planned(table, shop, refreshed), table.plan(shop):
+        assert bag(wide, *table.schema.names) == expected
+        assert sum(shuffled_rows(wide)) < SALES / 10
