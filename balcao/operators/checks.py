@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.columns import as_rows
 from balcao.functions.money import or_zero
+from balcao.operators.dedupe import repeated_keys
 from balcao.operators.frames import union_all
 from balcao.policy import Period
 
@@ -20,7 +21,7 @@ PASSED, FAILED = "OK", "FALHOU"
 class Figure:
     """One aggregate over a table.
 
-    With a `key` it is taken over one row per key instead, whose column `count` counts its rows.
+    With a `key` it is taken over one row per repeated key, whose column `count` counts its rows.
     """
 
     table: str
@@ -104,7 +105,7 @@ def _measure(figures: Mapping[str, Figure], tables: Mapping[str, DataFrame]) ->
     for name, figure in figures.items():
         scans[figure.table, figure.key].append(figure.aggregate.alias(name))
     measured = union_all(
-        (tables[table].groupBy(*key).count() if key else tables[table]).agg(*aggregates)
+        (repeated_keys(tables[table], key) if key else tables[table]).agg(*aggregates)
         for (table, key), aggregates in scans.items()
     )
     return measured.agg(*(F.max(name).alias(name) for name in figures))

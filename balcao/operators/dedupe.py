@@ -34,10 +34,23 @@ def drop_lesser_repeats(
     """
     if fits_broadcast(rows):
         return keep_greatest(rows, key, precedence)
+    contested, alone = _sift_repeats(rows, key)
+    return alone.unionByName(keep_greatest(contested, key, precedence))
+
+
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that several rows share, with their `count`. Of other keys, only hashes move."""
+    keys = rows.select(*key)
+    contested = keys if fits_broadcast(rows) else _sift_repeats(keys, key)[0]
+    return contested.groupBy(*key).count().where("count > 1")
+
+
+def _sift_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may repeat, and the rest, whose key certainly does not."""
     hashed = rows.withColumn("_hash", F.xxhash64(*key))
     repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
     contested, alone = (part.drop("_hash") for part in sift(hashed, repeated, "_hash"))
-    return alone.unionByName(keep_greatest(contested, key, precedence))
+    return contested, alone
 
 
 def key_repetition(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from balcao import Warehouse
 from balcao.jobs.refresh import Refresh
+from balcao.operators import checks
 from balcao.plans import declarations, silver
 from balcao.plans.tables import Tables
 from balcao.sources.exports import SCHEMAS
@@ -87,3 +88,12 @@ def test_no_sale_is_shuffled_to_meet_its_product(shop, refreshed):
     for wide in planned(table, shop, refreshed), table.plan(shop):
         assert bag(wide, *table.schema.names) == expected
         assert sum(shuffled_rows(wide)) < SALES / 10
+
+
+@pytest.mark.parametrize("surplus", [[], ["v1", "v1", "v2", None, None]])
+def test_only_ids_that_may_repeat_move_to_be_checked(spark_at_scale, surplus):
+    added = frame(spark_at_scale, "id_venda string", [(value,) for value in [None, *surplus]])
+    ids = sales(spark_at_scale).select("id_venda").union(added)
+    results = checks.run_checks({1: checks.unique("sales", ["id_venda"])}, {"sales": ids})
+    assert bag(results, "problemas") == {(len(surplus),): 1}
+    assert sum(shuffled_rows(results)) < SALES / 10
