@@ -105,7 +105,8 @@ class Refresh:
             return self.warehouse[name].require()
 
         def when_ready(table: Declaration) -> Outcome:
-            needs = {need: version_of(need) for need in table.needs}
+            reused = [name for name in table.reuses if name in builds]
+            needs = {need: version_of(need) for need in (*table.needs, *reused)}
             if all(needs.values()):
                 stored = {need: self.warehouse[need].read(built) for need, built in needs.items()}
                 outcome = self.build(table, stored)

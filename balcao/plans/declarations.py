@@ -30,6 +30,7 @@ class Declaration:
         schema: Its columns in order, each with a comment.
         plan: Gives its rows.
         needs: The stored tables that it is built from.
+        reuses: Earlier tables that spare it work, but only if the same refresh builds them.
         layout: How its files are arranged.
     """
 
@@ -39,6 +40,7 @@ class Declaration:
     schema: T.StructType
     plan: Callable[[Tables], DataFrame]
     needs: Sequence[str] = ()
+    reuses: Sequence[str] = ()
     layout: Layout = PLAIN
 
     @property
@@ -276,6 +278,7 @@ PRICE_POSITION = Declaration(
     key=["id_produto"],
     plan=lambda tables: tables.price_position,
     needs=[SALES.name, PRODUCTS.name, COMPETITOR_PRICES.name],
+    reuses=[PRODUCT_SALES.name],
     schema=documented(
         id_produto=_PRODUCT_ID,
         **_PRODUCT,

@@ -48,9 +48,14 @@ def label_unregistered(rows: DataFrame) -> DataFrame:
     return rows.fillna(UNREGISTERED_LABELS)
 
 
+def sold_per_product(sales: DataFrame) -> DataFrame:
+    """Sales, units and revenue of every sold product."""
+    return sales.groupBy("id_produto").agg(*_sales_totals())
+
+
 def product_totals(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Totals of every sold product, registered or not."""
-    totals = sales.groupBy("id_produto").agg(*_sales_totals())
+    totals = sold_per_product(sales)
     registered = catalogue.select(
         "id_produto", *PRODUCT_ATTRIBUTES, F.lit(True).alias("produto_cadastrado")
     )
@@ -150,8 +155,8 @@ def price_comparison(catalogue: DataFrame, quotes: DataFrame, policy: Policy) ->
     )
 
 
-def price_position(comparison: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add what each compared product has sold, 0 if nothing."""
-    sold = sales.groupBy("id_produto").agg(*_sales_totals()).drop("total_vendas")
+def price_position(comparison: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add what each compared product has sold according to `totals`, 0 if nothing."""
+    sold = totals.select("id_produto", "itens_vendidos", "receita")
     zero_if_unsold = {name: or_zero(name) for name in ("receita", "itens_vendidos")}
     return comparison.join(sold, "id_produto", "left").withColumns(zero_if_unsold)

@@ -175,6 +175,11 @@ class Tables:
         """The attributes of at least every registered product that has been sold."""
         return self.catalogue
 
+    @_stored_in("gold.vendas_produtos")
+    def sold_per_product(self) -> DataFrame:
+        """One row per sold product, with its totals only."""
+        return gold.sold_per_product(self.sale_lines)
+
     @_stored_in("gold.vendas_produtos")
     def product_totals(self) -> DataFrame:
         """One row per sold product, without the ranks."""
@@ -254,7 +259,7 @@ class Tables:
     @_stored_in("gold.precos_competitividade")
     def price_position(self) -> DataFrame:
         """Each monitored product against the market."""
-        return gold.price_position(self.price_comparison, self.sale_lines)
+        return gold.price_position(self.price_comparison, self.sold_per_product)
 
     @_stored_in("gold.qualidade_dados")
     def scoreboard(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """What has to move between tasks when no table is small. The sales are made up for the test."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -97,3 +98,19 @@ def test_only_ids_that_may_repeat_move_to_be_checked(spark_at_scale, surplus):
     results = checks.run_checks({1: checks.unique("sales", ["id_venda"])}, {"sales": ids})
     assert bag(results, "problemas") == {(len(surplus),): 1}
     assert sum(shuffled_rows(results)) < SALES / 10
+
+
+@pytest.mark.parametrize("earlier", [[declarations.PRODUCT_SALES], []])
+def test_the_price_table_reuses_only_product_totals_of_its_own_refresh(shop, refreshed, earlier):
+    files = []
+
+    def plan(tables):
+        files.extend(tables.price_position.inputFiles())
+        return tables.price_position
+
+    prices = replace(declarations.PRICE_POSITION, plan=plan)
+    Refresh(refreshed, shop).build_all([*earlier, prices])
+    sold = bag(refreshed[prices.name].read(), "id_produto", "itens_vendidos", "receita")
+    assert sold == {("p1", 60, 90): 1, ("p100", 0, 0): 1}
+    assert any("/gold/vendas_produtos/" in file for file in files) == bool(earlier)
+    assert any("/silver/vendas/" in file for file in files) != bool(earlier)
