@@ -63,12 +63,13 @@ def windows(
     counts = np.maximum(1, -((overlap - lengths) // stride))
     numbers = ranges(np.zeros_like(counts), counts)
     starts = np.repeat(bounds[:-1], counts) + numbers * stride
-    fresh = starts + np.where(numbers > 0, overlap, 0)
-    ends = np.repeat(bounds[1:], counts)
+    fresh = np.where(numbers > 0, overlap, 0)
+    filled = np.minimum(np.repeat(bounds[1:], counts) - starts, window)
+    before = np.tri(window + 1, window, -1, bool)
     for first in range(0, len(starts), batch):
         rows = slice(first, first + batch)
         positions = starts[rows, None] + np.arange(window)
-        counted = (positions >= fresh[rows, None]) & (positions < ends[rows, None])
+        counted = before.take(filled[rows], axis=0) & ~before.take(fresh[rows], axis=0)
         yield np.minimum(positions, bounds[-1] - 1), counted
 
 
@@ -90,21 +91,28 @@ class Network:
         self._matrix = shape.views(weights)
         self._ones = np.ones((shape.window, shape.window), weights.dtype)
         self._causal_mask = np.tril(self._ones)
+        self._gradient = np.empty_like(weights)
+        self._slope = shape.views(self._gradient)
+        # Taken as one complex number, two neighbouring cells of an embedding are added at once.
+        self._cell_type = np.float64 if shape.width % 2 else np.complex128
+        cells = np.empty((shape.inputs, shape.width)).view(self._cell_type)
+        self._cells_of_input = np.arange(cells.size).reshape(cells.shape)
 
     def log_probabilities(
         self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray
     ) -> np.ndarray:
-        """The natural logarithm of the chance of each counted target class, row after row."""
-        places = np.flatnonzero(counted)
-        odds = self._class_odds(self._attend(inputs).hidden.take(places, axis=0))
-        chosen = odds.ravel().take(_cells(targets.ravel().take(places)))
-        return np.log(chosen / odds.sum(axis=0))
+        """The natural logarithm of the chance of each counted target class, row after row.
+
+        `targets` and `counted` may cover only the last positions. The others are then just context.
+        """
+        odds = self._class_odds(self._attend(inputs, self.shape.window - targets.shape[1]).hidden)
+        chosen = odds.ravel().take(_cells(targets.ravel()))
+        return np.log(chosen / odds.sum(axis=0))[counted.ravel()]
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """How the mean negative log probability of the counted targets moves with each weight."""
-        flat = np.empty_like(self.weights)
-        slope, matrix, seen = self.shape.views(flat), self._matrix, self._attend(inputs)
-        share = counted.ravel().astype(flat.dtype)
+        slope, matrix, seen = self._slope, self._matrix, self._attend(inputs)
+        share = counted.ravel().astype(self.weights.dtype)
         share /= share.sum()
 
         d_logits = self._class_odds(seen.hidden)
@@ -113,7 +121,9 @@ class Network:
         slope["output"][:] = d_logits @ seen.hidden
         slope["bias"][:, 0] = d_logits @ np.ones_like(share)
 
-        d_embedded = (d_logits.T @ matrix["output"]) * (1 - seen.hidden * seen.hidden)
+        d_embedded = d_logits.T @ matrix["output"]
+        del d_logits
+        d_embedded *= np.subtract(1, np.square(seen.hidden, out=seen.hidden), out=seen.hidden)
         embedded = seen.embedded.reshape(d_embedded.shape)
         slope["value"][:] = seen.mixed.T @ d_embedded
         d_mixed = (d_embedded @ matrix["value"].T.copy()).reshape(seen.embedded.shape)
@@ -128,19 +138,22 @@ class Network:
         d_windows += seen.attention.mT @ d_mixed
 
         slope["position"][:] = d_windows.sum(axis=0)
-        for column, d_column in enumerate(d_embedded.T):
-            slope["embedding"][:, column] = np.bincount(inputs.ravel(), d_column, self.shape.inputs)
-        return flat
+        slope["embedding"][:] = self._sums_by_input(inputs, d_embedded)
+        return self._gradient.copy()
 
-    def _attend(self, inputs: np.ndarray) -> _Activations:
+    def _attend(self, inputs: np.ndarray, first: int = 0) -> _Activations:
+        """What the positions from `first` on make of themselves and of those before them."""
         embedded = self._matrix["embedding"].take(inputs, axis=0)
         embedded += self._matrix["position"]
-        rows = embedded.reshape(-1, self.shape.width)
-        queries = (rows @ self._matrix["query_key"]).reshape(embedded.shape)
+        asking = embedded[:, first:]
+        rows = asking.reshape(-1, self.shape.width)
+        queries = (rows @ self._matrix["query_key"]).reshape(asking.shape)
         keys = embedded.mT.copy()
         attention = queries @ keys
-        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
-        attention *= self._causal_mask
+        if max(attention.max(), -attention.min()) > _SCORE_LIMIT:
+            attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention)
+        np.exp(attention, out=attention)
+        attention *= self._causal_mask[first:]
         attention /= self._row_sums(attention)
         mixed = (attention @ embedded).reshape(rows.shape)
         hidden = mixed @ self._matrix["value"]
@@ -157,6 +170,14 @@ class Network:
         """Each row's sum in all its cells. For short rows, a product is far quicker than `sum`."""
         return (squares.reshape(-1, self.shape.window) @ self._ones).reshape(squares.shape)
 
+    def _sums_by_input(self, inputs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For each embedding, the sum of the rows at whose positions it is the input."""
+        sums = np.zeros((self.shape.inputs, self.shape.width))
+        cells = self._cells_of_input.take(inputs, axis=0).ravel()
+        terms = rows.astype(np.float64).view(self._cell_type).ravel()
+        np.add.at(sums.view(self._cell_type).ravel(), cells, terms)
+        return sums
+
 
 def _cells(classes: np.ndarray) -> np.ndarray:
     """Where each position's class lies in a flattened matrix of classes by positions."""

@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.llm.attention import Adam, Network, Shape, windows
-from balcao.llm.batches import Batches, lists_of, offsets_of, ranges, slices
+from balcao.llm.batches import (
+    Batches,
+    batches_of_size,
+    even_slices,
+    lists_of,
+    offsets_of,
+    ranges,
+    slices,
+)
 from balcao.llm.corpus import version, whole_text
 from balcao.llm.words import TEXT_BYTES_AT_ONCE, Words
 
@@ -73,18 +81,35 @@ class LanguageModel:
     def log_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural logarithm of the chance of every subword of consecutive sequences."""
         network = Network(self.shape, self.weights)
-        batches = self.batches(ids, lengths, self.stride)
-        of_classes = np.concatenate([network.log_probabilities(*batch) for batch in batches])
+        window, overlap = self.shape.window, self.shape.window - self.stride
+        inputs, targets = self._examples(ids)
+        of_classes = np.empty(len(ids), self.weights.dtype)
+        for positions, counted in windows(lengths, window, self.stride, _WINDOWS_AT_ONCE):
+            asked, counted = positions[:, overlap:].copy(), counted[:, overlap:].copy()
+            batch = inputs.take(positions), targets.take(asked), counted
+            of_classes[asked[counted]] = network.log_probabilities(*batch)
+
+        # The overlap is mere context in all windows but the first, so only there is it predicted.
+        opening = np.minimum(lengths, overlap)
+        openings = ranges(offsets_of(lengths)[:-1], opening)
+        for places, counted in windows(opening[opening > 0], window, window, _WINDOWS_AT_ONCE):
+            asked = openings.take(places)
+            batch = inputs.take(asked), targets.take(asked), counted
+            of_classes[asked[counted]] = network.log_probabilities(*batch)
         return of_classes + self.log_share.take(ids)
 
     def batches(self, ids: np.ndarray, lengths: np.ndarray, stride: int) -> Iterator[tuple]:
-        """Windows of inputs, their target classes, and which of those count.
+        """Windows of inputs, their target classes, and which of those count."""
+        inputs, targets = self._examples(ids)
+        for positions, counted in windows(lengths, self.shape.window, stride, _WINDOWS_AT_ONCE):
+            yield inputs.take(positions), targets.take(positions), counted
+
+    def _examples(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The input and the target class at every position.
 
         Every sequence closes with the end mark, so one shift gives each the end mark as its start.
         """
-        inputs, targets = np.roll(self.input_of.take(ids), 1), self.class_of.take(ids)
-        for positions, counted in windows(lengths, self.shape.window, stride, _WINDOWS_AT_ONCE):
-            yield inputs.take(positions), targets.take(positions), counted
+        return np.roll(self.input_of.take(ids), 1), self.class_of.take(ids)
 
 
 def end_mark(ranks: dict[bytes, int]) -> int:
@@ -145,7 +170,8 @@ def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _summed(parts: DataFrame, size: int) -> np.ndarray:
     """The sum of the tasks' vectors, which come as rows of `place` and `value`."""
-    sums = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    with batches_of_size(parts.sparkSession, _ID_BYTES_AT_ONCE):
+        sums = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     return np.bincount(sums["place"].to_numpy(), sums["value"].to_numpy(), size)
 
 
@@ -200,7 +226,7 @@ def _improved(model: LanguageModel, encoded: DataFrame, rate: float) -> Language
     def train_partition(batches: Batches) -> Batches:
         network, seen = Network(model.shape, model.weights.copy()), 0
         optimiser = Adam(network.weights, rate)
-        for batch in slices(batches, "subwords", _ID_BYTES_AT_ONCE):
+        for batch in even_slices(batches, "subwords", _ID_BYTES_AT_ONCE):
             ids, lengths = _sequences(batch)
             for examples in model.batches(ids, lengths, model.shape.window):
                 optimiser.step(network.gradient(*examples))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.llm import bpe, language_model, toxicity, warc
+from balcao.llm.batches import batches_of_size
 from balcao.llm.corpus import in_fold, read_table
 from balcao.llm.credentials import PARTS, STRONG_PARTS, find_secrets
 from balcao.llm.decontamination import flag_contamination
@@ -18,6 +19,7 @@ from balcao.llm.quality import score_quality
 from balcao.llm.simhash import near_duplicate_groups
 from balcao.llm.unigrams import unigram_scores
 from balcao.llm.vocabulary import load_ranks
+from balcao.llm.words import TEXT_BYTES_AT_ONCE
 from balcao.scratch import materialize, scratch_folder
 
 # The fold that is held out, and the number of folds.
@@ -71,9 +73,11 @@ def attention_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability by the attention model, beside that by word counts."""
     docs, ranks = read_table(spark, folder, "documents"), load_ranks()
     held_out = in_fold(*_LANGUAGE_MODEL_FOLD)
-    encoded = materialize(language_model.to_subwords(docs, ranks))
-    model = language_model.train(encoded.where(~held_out), ranks)
-    scores = language_model.score(encoded, model).drop("doc_id").dropDuplicates(["version"])
+    with batches_of_size(spark, TEXT_BYTES_AT_ONCE):
+        encoded = materialize(language_model.to_subwords(docs, ranks))
+        model = language_model.train(encoded.where(~held_out), ranks)
+        scored = language_model.score(encoded, model)
+        scores = materialize(scored.drop("doc_id").dropDuplicates(["version"]))
     counts = "n_tokens", "n_known", "train_tokens"
     return (
         unigram_scores(docs, ~held_out)

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from balcao.llm.batches import Batches, lists_of, slices
+from balcao.llm.batches import Batches, batches_of_size, lists_of, slices
 from balcao.llm.corpus import version, whole_text
-from balcao.llm.words import TEXT_BYTES_AT_ONCE, Words
+from balcao.llm.words import TEXT_BYTES_AT_ONCE, Words, split_words
 from balcao.operators.joins import lookup
 from balcao.scratch import materialize
 
@@ -53,19 +53,20 @@ def _score_common_words(docs: DataFrame, counts: DataFrame, most: int) -> DataFr
     common = docs.sparkSession.sparkContext.broadcast(commonest.toArrow())
 
     def score_partition(batches: Batches) -> Batches:
+        # The last place stands for every rare word.
+        count = np.append(common.value["count"].to_numpy(), 0)
+        known, log_count = np.sign(count), np.log10(count + 1)
         for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
-            words = Words.of(batch["text"])
-            places = pc.index_in(words.distinct, common.value["word"])
-            count = common.value["count"].take(places).fill_null(0).to_numpy()
-            is_rare = places.is_null().to_numpy(False)
-            rare = words.distinct.take(words.numbers[is_rare.take(words.numbers)])
+            words, bounds = split_words(batch["text"])
+            places = pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy()
+            rare = np.flatnonzero(places < 0)
             yield pa.record_batch(
                 {
                     "version": batch["version"],
-                    "n_tokens": np.diff(words.bounds),
-                    "n_known": words.totals(np.sign(count)),
-                    "log_counts": words.totals(np.log10(count + 1)),
-                    "rare": lists_of(rare, words.totals(is_rare.astype(np.int64))),
+                    "n_tokens": np.diff(bounds),
+                    "n_known": np.add.reduceat(known.take(places), bounds[:-1]),
+                    "log_counts": np.add.reduceat(log_count.take(places), bounds[:-1]),
+                    "rare": lists_of(words.take(rare), np.diff(rare.searchsorted(bounds))),
                 }
             )
 
@@ -83,11 +84,12 @@ def unigram_scores(
     `doc_id`, `version`, `n_tokens`, `n_known` (those seen in training), `train_tokens` and
     `base_score`, the log10 probability. No result depends on `common_words`.
     """
-    counts = materialize(count_words(docs, learn_from))
-    totals = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("uses")).first()
-    tokens, distinct, uses = (total or 0 for total in totals)
-    frequent = counts.where(F.col("uses") >= uses * _LEAST_COMMON_SHARE)
-    partial = materialize(_score_common_words(docs, frequent, common_words))
+    with batches_of_size(docs.sparkSession, TEXT_BYTES_AT_ONCE):
+        counts = materialize(count_words(docs, learn_from))
+        totals = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("uses")).first()
+        tokens, distinct, uses = (total or 0 for total in totals)
+        frequent = counts.where(F.col("uses") >= uses * _LEAST_COMMON_SHARE)
+        partial = materialize(_score_common_words(docs, frequent, common_words))
 
     rare_words = partial.select("version", F.explode("rare").alias("word"))
     known = counts.where("count > 0").select("word", "count")

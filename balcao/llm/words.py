@@ -12,6 +12,14 @@ from balcao.llm.batches import offsets_of
 TEXT_BYTES_AT_ONCE = 4 << 20
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words, and where each text starts among them. Each text ends in the empty word."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts)).cast(pa.string())
+    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, "", " "))
+    split = pc.ascii_split_whitespace(ended)
+    return split.flatten(), offsets_of(pc.list_value_length(split).to_numpy())
+
+
 class Words(NamedTuple):
     """The words of text `n` are `distinct[numbers[bounds[n]:bounds[n + 1]]]`."""
 
@@ -22,11 +30,8 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Lower-case A to Z and split at ASCII white space. Each text ends in the empty word."""
-        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts)).cast(pa.string())
-        ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, "", " "))
-        split = pc.ascii_split_whitespace(ended)
-        encoded = split.flatten().dictionary_encode()
-        bounds = offsets_of(pc.list_value_length(split).to_numpy())
+        words, bounds = split_words(texts)
+        encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
     def totals(self, values: np.ndarray) -> np.ndarray:

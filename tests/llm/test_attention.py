@@ -46,6 +46,19 @@ def test_the_gradient_equals_finite_differences(network):
     assert network.gradient(*batch) == pytest.approx(slopes, abs=1e-6)
 
 
+def test_the_gradient_is_right_for_an_odd_width_too():
+    shape = Shape(inputs=5, classes=5, width=3, window=6)
+    weights = 5 * shape.random_weights(0).astype(np.float64)
+    inputs, targets = np.random.default_rng(2).integers(5, size=(2, 3, 6))
+    batch = inputs, targets, inputs != 0
+
+    def loss(shift):
+        return -Network(shape, weights + shift).log_probabilities(*batch).mean()
+
+    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert Network(shape, weights).gradient(*batch) == pytest.approx(slopes, abs=1e-6)
+
+
 def test_training_learns_to_look_back_at_the_first_token():
     network, draw = Network(SHAPE, SHAPE.random_weights(0)), np.random.default_rng(3)
     optimiser = Adam(network.weights, 0.02)

@@ -8,9 +8,11 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from balcao.llm import language_model
+from balcao.llm.attention import Network
 from balcao.llm.corpus import read_table
 from balcao.llm.queries import attention_scores
 from balcao.llm.unigrams import unigram_scores
+from balcao.llm.words import TEXT_BYTES_AT_ONCE
 from balcao.scratch import materialize
 from tests.llm.support import DOCUMENTS, awkward_rows, prose, with_clashing_columns, write_corpus
 
@@ -59,6 +61,50 @@ def test_every_row_gets_both_scores_from_the_rows_that_are_not_held_out(spark, t
     assert all(row.held_out == held_out(row.doc_id) and -1e6 < row.score < 0 for row in scores)
 
 
+def test_long_texts_reach_python_in_small_batches_in_every_pass(spark, tmp_path, monkeypatch):
+    batches_seen, too_large = (spark.sparkContext.accumulator(0) for _ in range(2))
+    frame_type, text = type(spark.range(0)), prose("long", 6_000)
+    map_in_arrow, limit = frame_type.mapInArrow, TEXT_BYTES_AT_ONCE + 2 * len(text)
+
+    def watching(rows, function, schema):
+        def measured(batches):
+            for batch in batches:
+                batches_seen.add(1)
+                too_large.add(int(batch.nbytes > limit))
+                yield batch
+
+        return map_in_arrow(rows, lambda batches: function(measured(batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watching)
+    folder = write_corpus(tmp_path, documents=(DOCUMENTS, [(n, text) for n in range(300)]))
+    scores = attention_scores(spark, folder).collect()
+    assert [row.n_tokens for row in scores] == [6_001] * 300
+    assert batches_seen.value > 0
+    assert too_large.value == 0
+
+
+def test_the_weights_do_not_depend_on_how_rows_are_batched(spark, ranks):
+    def weights(rows_at_once):
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_at_once)
+        docs = with_clashing_columns(session, ROWS).coalesce(1)
+        return language_model.train(language_model.to_subwords(docs, ranks), ranks).weights
+
+    assert np.array_equal(weights(3), weights(1000))
+
+
+@pytest.mark.parametrize("stride", [1, 12, 16])
+def test_skipping_the_overlap_gives_the_chances_of_whole_windows(stride):
+    draw, lengths = np.random.default_rng(0), np.array([1, 3, 4, 5, 16, 17, 2, 3000, *[2] * 200])
+    training = language_model.Training(stride=stride, classes=8, embedded=20)
+    model = language_model.untrained_model(draw.zipf(1.5, 300), np.arange(300) % 2 == 0, training)
+    ids, network = draw.integers(300, size=lengths.sum()), Network(model.shape, model.weights)
+    whole = [network.log_probabilities(*batch) for batch in model.batches(ids, lengths, stride)]
+    assert model.log_probabilities(ids, lengths) == pytest.approx(
+        np.concatenate(whole) + model.log_share[ids]
+    )
+
+
 def test_subwords_spell_the_words_and_close_with_the_end_mark(spark, ranks):
     library = tiktoken.Encoding("t", pat_str=".{1,101}", mergeable_ranks=ranks, special_tokens={})
     expected = Counter()
